@@ -31,9 +31,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 class Counted:
-    """Rows computed once into a checkpoint, with their number and further aggregates taken on the way."""
+    """Rows computed once into a checkpoint, with their number and further aggregates taken on the way.
 
-    def __init__(self, rows: DataFrame, **measures: str) -> None:
+    Where the rows hold lists, pass a measure named ``rows`` that counts their elements instead.
+    """
+
+    def __init__(self, rows: DataFrame, /, **measures: str) -> None:
         rows, observation = observed(rows, {"rows": "count(*)", **measures})
         self.rows = pinned(rows)
         self.counts = observation.get

@@ -72,7 +72,7 @@ class Moments:
 def rolling(rows: DataFrame, key: str, position: str, length: int, **summaries: Count | Moments) -> DataFrame:
     """Add each summary, taken over the row and the ``length - 1`` rows of its key before it.
 
-    ``position`` must number a key's rows from 0 without gaps. Rows already partitioned by ``key`` stay put.
+    ``position`` must number a key's rows consecutively. Rows already partitioned by ``key`` stay put.
     """
     kept = rows.columns
     tail = f"PARTITION BY {key}, _block ORDER BY {position} DESC ROWS UNBOUNDED PRECEDING"

@@ -11,7 +11,6 @@ from panelwright import tables
 from panelwright.conventions import MONTH
 from panelwright.functions.frames import aggregate, exprs, union_all
 from panelwright.operators.calendars import DAY_MASK
-from panelwright.operators.cleaning import FLAG_COUNTS
 from panelwright.operators.universe import with_instrument
 from panelwright.operators.worklists import currencies_in_use
 from panelwright.settings import ScreenSettings
@@ -75,11 +74,15 @@ def missing_fx(assets: DataFrame, rates: DataFrame) -> DataFrame:
     return currencies_in_use(assets).join(quoted, "currency", "left_anti")
 
 
-def audit_metrics(prices: DataFrame, cleaned: DataFrame, actions: DataFrame, uncovered: DataFrame) -> DataFrame:
+def audit_metrics(prices: DataFrame, histories: DataFrame, actions: DataFrame, uncovered: DataFrame) -> DataFrame:
     """The profiles above as one row per metric. The last, ``issues``, counts those over their limit."""
     summaries = (
         prices.drop("first_date", "last_date"),
-        cleaned.selectExpr(*(f"{count} AS {flag}_rows" for flag, count in FLAG_COUNTS.items())),
+        histories.selectExpr(
+            f"{_total('n_obs - n_extreme - n_sentinel')} AS clean_rows",
+            f"{_total('n_extreme')} AS extreme_rows",
+            f"{_total('n_sentinel')} AS sentinel_rows",
+        ),
         actions,
         uncovered.selectExpr("count(*) AS missing_fx"),
     )

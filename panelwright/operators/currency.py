@@ -40,29 +40,27 @@ def with_currency_returns(monthly: DataFrame, rates: DataFrame) -> DataFrame:
 class UsdConverter:
     """Looks up the USD rate known on a day, for minor units and across redenominations too."""
 
-    _TERMS = ("currency", "successor", "successor_from", "units_per_successor")
+    _RETIREMENT = ("default_currency", "retired_currency", "retired_on", "retired_per_unit")
 
     def __init__(self, rates: DataFrame, assets: DataFrame, exchanges: DataFrame) -> None:
         self._rates = AsOfLookup(rates.where("quote_currency = 'USD'"), "base_currency", "date", "rate")
-        retirement = ("default_currency", "retired_currency", "retired_on", "retired_per_unit")
-        self._terms = with_exchange(assets, exchanges, *retirement).selectExpr(
-            "asset_id",
-            "currency",
-            "default_currency AS successor",
-            "IF(currency = retired_currency AND retired_per_unit > 0, retired_on, NULL) AS successor_from",
-            "retired_per_unit AS units_per_successor",
-        )
+        self._assets = assets
+        self._retirements = exchanges.where("retired_per_unit > 0")
 
     def with_instrument_rates(self, rows: DataFrame, **dates: str) -> DataFrame:
-        """For each ``name=date``, add the USD value on that date of one unit of the instrument's price."""
-        rows = with_instrument(rows, self._terms, *self._TERMS)
+        """For each ``name=date``, add the USD value on that date of one unit of the instrument's price.
+
+        The instrument's ``exchange_code`` and ``currency`` are added too, and unknown instruments drop out.
+        """
+        rows = with_instrument(rows, self._assets, "exchange_code", "currency")
+        rows = with_exchange(rows, self._retirements, *self._RETIREMENT)
         for name, date in dates.items():
-            is_converted = f"{date} >= successor_from"
-            quoted = f"IF({is_converted}, successor, {major_currency('currency')})"
-            units = f"IF({is_converted}, units_per_successor, {units_per_major('currency')})"
-            rows = self._rates.attach(rows, quoted, date, "_rate")
-            rows = rows.selectExpr("* EXCEPT (_rate)", f"IF({quoted} = 'USD', 1, _rate) / {units} AS {name}")
-        return rows.drop(*self._TERMS[1:])
+            is_converted = f"currency = retired_currency AND {date} >= retired_on"
+            quoted = f"IF({is_converted}, default_currency, {major_currency('currency')})"
+            units = f"IF({is_converted}, retired_per_unit, {units_per_major('currency')})"
+            rows = self._rates.attach(rows.selectExpr("*", f"{quoted} AS _quoted"), "_quoted", date, "_rate")
+            rows = rows.selectExpr("* EXCEPT (_quoted, _rate)", f"IF(_quoted = 'USD', 1, _rate) / {units} AS {name}")
+        return rows.drop(*self._RETIREMENT)
 
     def with_euro_rates(self, rows: DataFrame, **dates: str) -> DataFrame:
         """For each ``name=date``, add the USD value on that date of one euro."""

@@ -34,16 +34,15 @@ def history_stats(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def quality_scores(cleaned: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
-    """Six rows per instrument: five dimensions and their weighted total.
+def quality_scores(histories: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
+    """Six rows per instrument of :func:`history_stats`: five dimensions and their weighted total.
 
     Completeness is measured against all the trading days that the exchange ever had, so young instruments
     score low. :func:`panelwright.operators.gates.coverage_gates` measures over an instrument's own life.
     """
     sessions = calendar_spans(calendar).selectExpr("exchange_code", "trading_days")
     years, today = "datediff(last_date, first_date) / 365.25D", f"DATE '{as_of}'"
-    histories = history_stats(cleaned).join(sessions, "exchange_code", "left")
-    scores = histories.selectExpr(
+    scores = histories.join(sessions, "exchange_code", "left").selectExpr(
         "asset_id",
         f"""least(1, CASE WHEN coalesce(trading_days, 0) = 0
                           THEN n_obs / ({TRADING_DAYS_PER_YEAR} * greatest({years}, 0.1D))

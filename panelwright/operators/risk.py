@@ -8,7 +8,6 @@ its market has a value. The bars are shuffled once, by instrument, and the marke
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
@@ -22,6 +21,8 @@ from panelwright.settings import BetaSettings
 BETA_COLUMNS = ("beta_local", "beta_local_ts", "sigma_i", "sigma_m", "rho_im", "n_daily", "n_3day")
 
 _WORLD = literal(WORLD_REGION)
+# About one task per region. The series are so small that Spark would otherwise roll them all in one.
+_MARKET_TASKS = 8
 
 
 def market_sources(factors: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def market_series(factors: DataFrame, exchanges: DataFrame, betas: BetaSettings
         "market_region <> region AS borrowed",
         "stack(2, 'mkt_rf', market_region, 'rf', region) AS (factor_name, publisher)",
     )
-    served = values.join(broadcast_if_small(wanted), ["factor_name", "publisher"]).repartition(F.expr("region"))
+    served = values.join(broadcast_if_small(wanted), ["factor_name", "publisher"]).repartition(_MARKET_TASKS, "region")
     days = aggregate(served, ["region", "borrowed", "date"], *preferred_columns(["mkt_rf", "rf"]))
     by_date = "PARTITION BY region ORDER BY date"
     year = f"OVER ({by_date} ROWS {betas.vol_window - 1} PRECEDING)"
@@ -111,14 +112,16 @@ def monthly_betas(
 ) -> DataFrame:
     """Each month's last known beta and ingredients, for the months that have a beta."""
     paired = paired_with_market(returns, regions, market, max(betas.vol_min_obs, betas.corr_min_obs))
+    # No earlier bar can have a beta, and a month that has one takes nothing from before it.
+    first_beta = betas.corr_min_obs - 1
+    recent = with_correlation(paired, betas).where(f"position > {first_beta - betas.vol_window}")
     prior = (1 - betas.shrinkage_weight) * betas.beta_prior
-    daily = with_correlation(with_volatility(paired, betas), betas).selectExpr(
+    seasoned = with_volatility(recent, betas).where(f"position >= {first_beta}")
+    seasoned = seasoned.selectExpr(
         "*",
         "try_divide(rho_im * sigma_i, sigma_m) AS beta_local_ts",
         f"{betas.shrinkage_weight}D * beta_local_ts + {prior}D AS beta_local",
     )
-    # An earlier bar cannot have a beta, and a month that has one takes nothing from before it.
-    seasoned = daily.where(f"position >= {betas.corr_min_obs - 1}")
     last_known = (f"max_by({name}, IF({name} IS NULL, NULL, date)) AS {name}" for name in BETA_COLUMNS)
     return aggregate(seasoned, ["asset_id", MONTH], *last_known).where("beta_local IS NOT NULL")
 

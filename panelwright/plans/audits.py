@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from panelwright.functions.text import literal, literals
 from panelwright.operators import audit, coverage, gates, identity, panel, portfolios, quality, total_return
 from panelwright.operators.universe import with_instrument
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report, save_report
+from panelwright.plans.report import Report, render_sections, save_report
 from panelwright.session import concurrently, pinned
 from panelwright.settings import Anchors, Settings
 from panelwright.sources import legacy
@@ -43,25 +44,33 @@ def database_status(store: Store, derived: bool = False) -> Report:
 
 def audit_store(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
     """Audit prices, corporate actions and currency cover, and save a report. The rows are the metrics."""
-    data = Datasets(store, settings, exchanges)
-    metrics = audit.audit_metrics(
-        audit.raw_price_profile(data.prices, data.assets),
-        data.clean_prices,
-        audit.corporate_action_profile(data[tables.SPLITS], data[tables.DIVIDENDS], data.assets, settings.screens),
-        audit.missing_fx(data.assets, data[tables.FX]),
-    )
-    metrics = pinned(metrics)
-    issues = sorted(metrics.where("is_issue AND metric <> 'issues'").collect())
-    sections = {
-        "Tables": coverage.table_sizes({table.name: data[table] for table in tables.ALL_TABLES if store.has(table)}),
-        "Universe": coverage.universe_summary(data.assets),
-        "Load attempts": coverage.load_coverage(data[tables.LOAD_LOG]),
-        "Currencies": coverage.fx_coverage(data[tables.FX], data.assets),
-        "Factors": coverage.factor_coverage(data[tables.FACTORS]),
-        "Panel": panel.panel_profile(data.panel),
-        "Quality scores": quality.quality_distribution(data.quality_scores),
-        "Metrics": metrics,
+    data = Datasets(store, settings, exchanges, shared=["histories"])
+
+    def measure() -> DataFrame:
+        actions = audit.corporate_action_profile(data[tables.SPLITS], data[tables.DIVIDENDS], data.assets, settings.screens)
+        prices, uncovered = audit.raw_price_profile(data.prices, data.assets), audit.missing_fx(data.assets, data[tables.FX])
+        return pinned(audit.audit_metrics(prices, data.histories, actions, uncovered))
+
+    def describe_sources() -> list[str]:
+        return render_sections(
+            {
+                "Tables": coverage.table_sizes({table.name: data[table] for table in filter(store.has, tables.ALL_TABLES)}),
+                "Universe": coverage.universe_summary(data.assets),
+                "Load attempts": coverage.load_coverage(data[tables.LOAD_LOG]),
+                "Currencies": coverage.fx_coverage(data[tables.FX], data.assets),
+                "Factors": coverage.factor_coverage(data[tables.FACTORS]),
+            }
+        )
+
+    parts = {
+        "sources": describe_sources,
+        "panel": lambda: render_sections({"Panel": panel.panel_profile(data.panel)}),
+        "scores": lambda: render_sections({"Quality scores": quality.quality_distribution(data.quality_scores)}),
+        "metrics": measure,
     }
+    *described, metrics = concurrently(store.spark, parts).values()
+    sections = [*chain(*described), *render_sections({"Metrics": metrics})]
+    issues = sorted(metrics.where("is_issue AND metric <> 'issues'").collect())
     verdict = "FAIL" if issues else "PASS"
     findings = (f"- {row.metric}: {row.n}, where at most {audit.ISSUE_LIMITS[row.metric]} pass" for row in issues)
     path = save_report(store, "Audit", sections, "\n".join([verdict, *findings]))
@@ -75,7 +84,7 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
     nothing fails, and so does one that breaks. With ``enforce``, any failure then raises
     :class:`BuildRejected`. The rows give each gate's verdict and the overall one.
     """
-    checks = _acceptance_checks(Datasets(store, settings), anchors)
+    checks = _acceptance_checks(Datasets(store, settings, shared=["equity_months"]), anchors)
     gathered = concurrently(store.spark, {gate: partial(_evidence, store, gate, check) for gate, check in checks.items()})
     evidence = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
 
@@ -86,7 +95,7 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
     failed = sorted(row.gate for row in per_gate.where("NOT passed").collect())
 
     examples = aggregate(evidence.where("NOT passed"), ["gate"], "count(*) AS n_failed", "min(evidence) AS example")
-    sections = {"Gates": verdicts, f"Evidence (in full in {tables.GATE_EVIDENCE.name})": examples}
+    sections = render_sections({"Gates": verdicts, f"Evidence (in full in {tables.GATE_EVIDENCE.name})": examples})
     path = save_report(store, "Validation", sections, f"FAIL: {', '.join(failed)}" if failed else "PASS")
     report = Report("benchmark_suite", verdicts, {"failed_gates": failed, "report": path}, {"Gates": verdicts})
     if failed and enforce:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelwright import tables
 from panelwright.functions.frames import aggregate, union_all
-from panelwright.operators import calendars, cleaning, point_in_time, screens
+from panelwright.operators import calendars, cleaning, point_in_time, risk, screens
 from panelwright.operators.audit import as_metrics
 from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
@@ -56,21 +56,21 @@ def build_point_in_time_panel(store: Store, settings: Settings = Settings(), run
 def _build_daily_layer(store: Store, settings: Settings) -> Report:
     """Total returns, cleaning and screens read the same sorted bars, so they share one shuffle and one write."""
     data = Datasets(store, settings, rebuilding=[tables.CLEAN_PRICES])
-    cleaned = cleaning.with_daily_returns(data.bars_with_total_returns, settings.screens)
+    bars = with_instrument(data.bars_with_total_returns, data.assets, "exchange_code")
+    cleaned = cleaning.with_daily_returns(bars, settings.screens)
     screened = screens.with_screen_flags(cleaned, data[tables.EXCHANGES], settings.screens)
     written = store.replace(tables.DAILY_LAYER, screened, tally=screens.SCREEN_COUNTS)
     return Report("daily layer", written.rows, written.counts)
 
 
 def _build_equity_panel(store: Store, settings: Settings) -> Report:
-    data = Datasets(store, settings, rebuilding=[tables.CLEAN_PRICES, tables.CLEAN_FX])
-    assembled = point_in_time.equity_panel(
-        with_instrument(data.sized_months, data.assets, "exchange_code"),
-        data[tables.ASSET_SCREENS].where("is_common_equity"),
-        data.monthly_betas,
-        data.delisting_returns,
-        data[tables.DAILY_LAYER],
+    data = Datasets(store, settings, rebuilding=[tables.CLEAN_FX])
+    common_equity = data[tables.ASSET_SCREENS].where("is_common_equity")
+    daily = data[tables.DAILY_LAYER]
+    betas = risk.monthly_betas(
+        daily.join(common_equity, "asset_id", "left_semi"), data.regions, data.market_series, settings.betas
     )
+    assembled = point_in_time.equity_panel(data.sized_months, common_equity, betas, data.delisting_returns, daily)
     written = store.replace(tables.EQUITY_PANEL, assembled, tally={"in_clean_view": "count_if(in_clean_view)"})
     return Report("equity panel", written.rows, written.counts)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import wraps
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +33,27 @@ from panelwright.store import Store
 from panelwright.tables import Table
 
 
+def _dataset(derive: Callable[[Datasets], Any]) -> property:
+    """A property that is derived once, also when the concurrent actions of a job ask for it together."""
+    name = derive.__name__
+
+    @wraps(derive)
+    def get(self: Datasets) -> Any:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._derived:
+                self._derived[name] = pinned(derive(self)) if name in self._shared else derive(self)
+            return self._derived[name]
+
+    return property(get)
+
+
 class Datasets:
     """The tables of a store and everything that follows from them, as DataFrames.
 
     A derived table is read from the store once a job has built it there, and is computed from the raw
     tables until then. ``rebuilding`` names tables to compute even so. ``exchanges`` narrows the instruments,
-    and with them the bars, before anything is shuffled.
+    and with them the bars, before anything is shuffled. ``shared`` names the properties that several actions
+    will read, which are then computed once into a checkpoint.
     """
 
     def __init__(
@@ -45,12 +62,16 @@ class Datasets:
         settings: Settings = Settings(),
         exchanges: Sequence[str] | None = None,
         rebuilding: Sequence[Table] = (),
+        shared: Sequence[str] = (),
     ) -> None:
         self.store = store
         self.settings = settings
         self._exchange_codes = exchanges
         self._rebuilding = rebuilding
+        self._shared = shared
         self._read: dict[Table, DataFrame] = {}
+        self._derived: dict[str, Any] = {}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Datasets:
@@ -63,71 +84,71 @@ class Datasets:
             self._read[table] = self.store.read(table)
         return self._read[table]
 
-    @cached_property
+    @_dataset
     def assets(self) -> DataFrame:
         return where_in(self[tables.ASSETS], "exchange_code", self._exchange_codes)
 
-    @cached_property
+    @_dataset
     def regions(self) -> DataFrame:
         """The instruments with their factor region."""
         return with_factor_region(self.assets, self[tables.EXCHANGES])
 
-    @cached_property
+    @_dataset
     def prices(self) -> DataFrame:
         if self._exchange_codes is None:
             return self[tables.PRICES]
         return self[tables.PRICES].join(self.assets, "asset_id", "left_semi")
 
-    @cached_property
+    @_dataset
     def bars(self) -> DataFrame:
         """The bars with possible prices. Those of unknown instruments drop out where instruments are joined."""
         return self._stored_or(tables.CLEAN_PRICES, lambda: cleaning.valid_bars(self.prices))
 
-    @cached_property
+    @_dataset
     def daily_returns(self) -> DataFrame:
         """:attr:`bars` with their returns and flags."""
         return self._stored_or(
             tables.CLEAN_PRICES, lambda: cleaning.with_daily_returns(self.bars, self.settings.screens)
         )
 
-    @cached_property
+    @_dataset
     def clean_prices(self) -> DataFrame:
         return self._stored_or(
             tables.CLEAN_PRICES, lambda: cleaning.clean_prices(self.prices, self.assets, self.settings.screens)
         )
 
-    @cached_property
+    @_dataset
     def clean_fx(self) -> DataFrame:
         return self._stored_or(tables.CLEAN_FX, lambda: cleaning.clean_fx(self[tables.FX]))
 
-    @cached_property
+    @_dataset
     def calendar(self) -> DataFrame:
         return self._stored_or(tables.CALENDAR, lambda: calendars.trading_calendar(self.prices, self.assets))
 
-    @cached_property
+    @_dataset
     def monthly_returns(self) -> DataFrame:
         return returns.monthly_returns(self.bars, self.assets)
 
-    @cached_property
+    @_dataset
     def panel_returns(self) -> DataFrame:
         """The monthly returns of the panel's rows, without the cost of its other columns."""
         return outside(self.monthly_returns, NON_PANEL_EXCHANGES)
 
-    @cached_property
+    @_dataset
     def market_series(self) -> DataFrame:
         return risk.market_series(self[tables.FACTORS], self[tables.EXCHANGES], self.settings.betas)
 
-    @cached_property
+    @_dataset
     def market_days(self) -> DataFrame:
         """The daily returns paired with their market, for instruments with enough of them for a volatility."""
         minimum = self.settings.betas.vol_min_obs
         return risk.paired_with_market(self.daily_returns, self.regions, self.market_series, minimum)
 
-    @cached_property
+    @_dataset
     def monthly_betas(self) -> DataFrame:
         return risk.monthly_betas(self.daily_returns, self.regions, self.market_series, self.settings.betas)
 
-    @cached_property
+    @_dataset
     def panel(self) -> DataFrame:
         return self._stored_or(
             tables.PANEL,
@@ -141,87 +162,90 @@ class Datasets:
             ),
         )
 
-    @cached_property
+    @_dataset
+    def histories(self) -> DataFrame:
+        return quality.history_stats(self.clean_prices)
+
+    @_dataset
     def quality_scores(self) -> DataFrame:
         return self._stored_or(
-            tables.QUALITY_SCORES, lambda: quality.quality_scores(self.clean_prices, self.calendar, self.settings.as_of)
+            tables.QUALITY_SCORES, lambda: quality.quality_scores(self.histories, self.calendar, self.settings.as_of)
         )
 
-    @cached_property
+    @_dataset
     def converter(self) -> currency.UsdConverter:
         return currency.UsdConverter(self.clean_fx, self.assets, self[tables.EXCHANGES])
 
-    @cached_property
+    @_dataset
     def bars_with_total_returns(self) -> DataFrame:
-        """The known instruments' bars with their rebuilt returns, placeholder bars included."""
-        rebuilt = total_return.with_total_returns(
+        """:attr:`bars` with their rebuilt returns, placeholder bars included."""
+        return total_return.with_total_returns(
             self.bars.selectExpr("asset_id", "date", "close", "adjusted_close"),
             self[tables.SPLITS],
             self[tables.DIVIDENDS],
             self.settings.screens,
         )
-        return with_instrument(rebuilt, self.assets, "exchange_code")
 
-    @cached_property
+    @_dataset
     def total_returns(self) -> DataFrame:
-        return self.bars_with_total_returns.where("is_priced")
+        return with_instrument(self.bars_with_total_returns.where("is_priced"), self.assets)
 
-    @cached_property
+    @_dataset
     def compounded_months(self) -> DataFrame:
         """Monthly total returns in local currency."""
         daily = self._stored_or(tables.DAILY_LAYER, lambda: self.bars_with_total_returns)
         return total_return.compound_months(daily.where("is_priced"))
 
-    @cached_property
+    @_dataset
     def converted_months(self) -> DataFrame:
         """:attr:`compounded_months` with their USD returns."""
         return total_return.with_converted_returns(self.compounded_months, self.converter)
 
-    @cached_property
+    @_dataset
     def sized_months(self) -> DataFrame:
         """:attr:`converted_months` with the market value at each month's start."""
         return point_in_time.with_market_caps(
             self.converted_months, self[tables.STATEMENTS], self[tables.SPLITS], self.settings.lags
         )
 
-    @cached_property
+    @_dataset
     def equity_months(self) -> DataFrame:
         """The :attr:`sized_months` of equities, with their factor region: what portfolios are formed from."""
         return with_instrument(self.sized_months, self.regions.where("asset_class = 'equity'"), "region").selectExpr(
             "asset_id", "month", "region", "return_pit", "return_usd", "mktcap_local", "mktcap_beg"
         )
 
-    @cached_property
+    @_dataset
     def market_lead_lag(self) -> DataFrame:
         return portfolios.market_lead_lag(portfolios.value_weighted_returns(self.equity_months), self[tables.FACTORS])
 
-    @cached_property
+    @_dataset
     def delisting_returns(self) -> DataFrame:
         return self._stored_or(
             tables.DELISTING_RETURNS,
             lambda: delisting.delisting_returns(self.assets, self.compounded_months, self.settings.delisting),
         )
 
-    @cached_property
+    @_dataset
     def listings(self) -> DataFrame:
         return self._stored_or(
             tables.LISTINGS,
             lambda: pinned(identity.listing_intervals(self.bars, self.assets, self[tables.SYMBOL_HISTORY])),
         )
 
-    @cached_property
+    @_dataset
     def listing_matches(self) -> DataFrame:
         return pinned(identity.match_listings(self.listings))
 
-    @cached_property
+    @_dataset
     def entities(self) -> DataFrame:
         return self._stored_or(tables.ENTITIES, lambda: pinned(identity.resolve_entities(self.listing_matches)))
 
-    @cached_property
+    @_dataset
     def companies(self) -> DataFrame:
         return self._stored_or(tables.COMPANIES, lambda: identity.group_companies(self.listings, self.entities))
 
-    @cached_property
+    @_dataset
     def primary_listings(self) -> DataFrame:
         return identity.primary_listings(
             self.listings, self.entities, self.bars, self[tables.EXCHANGES], self.converter

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -61,9 +61,9 @@ def render_table(rows: DataFrame) -> str:
     return table if len(shown) <= SHOWN_ROWS else f"{table}\n\nOnly the first {SHOWN_ROWS} rows are shown."
 
 
-def save_report(store: Store, title: str, sections: Mapping[str, DataFrame], verdict: str) -> str:
+def save_report(store: Store, title: str, sections: Sequence[str], verdict: str) -> str:
     """Write a Markdown report that ends with its verdict into the store, and return its path."""
-    text = "\n\n".join([f"# {title}", *render_sections(sections), "## Verdict", verdict]) + "\n"
+    text = "\n\n".join([f"# {title}", *sections, "## Verdict", verdict]) + "\n"
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     return store.root.publish_text(f"reports/{title.lower().replace(' ', '-')}-{stamp}.md", text)
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
-from panelwright.operators import cleaning, currency, factors, loadings, panel, portfolios, quality, returns, risk
+from panelwright.operators import cleaning, currency, factors, loadings, panel, portfolios, returns, risk
 from panelwright.plans import builds, layers, research
 from panelwright.plans.datasets import Datasets
 from panelwright.store import Store
@@ -127,7 +127,7 @@ def beta_sorted_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span, length and flag counts of each cleaned history, from which it is scored."""
-    return quality.history_stats(Datasets.at(spark, data_dir).clean_prices)
+    return Datasets.at(spark, data_dir).histories
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

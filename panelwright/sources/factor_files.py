@@ -6,6 +6,7 @@ import io
 import zipfile
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +55,11 @@ def _unzipped(archive: str) -> Column:
         except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
             return None
 
-    return F.udf(first_csv, "string", useArrow=True)(archive)
+    @F.arrow_udf("string")
+    def unzip(archives: pa.Array) -> pa.Array:
+        return pa.array(map(first_csv, archives.to_pylist()), pa.string())
+
+    return unzip(archive)
 
 
 def _data_blocks(payloads: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from panelwright.files import Folder
 from panelwright.functions.frames import observed
 from panelwright.functions.keyed import not_stored
 from panelwright.functions.numeric import finite
-from panelwright.session import fresh_folder
+from panelwright.session import concurrently, fresh_folder
 from panelwright.tables import Table
 
 # Every partial replacement adds a step to the table's read plan. Beyond this many, it is rewritten whole.
@@ -104,11 +105,13 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, **options: Any) -> Written:
         """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``."""
-        path, written = self._write(table, rows, **options)
         segments = self._segments(table)
-        key_path, replaced = path, written
+        writes = {"rows": partial(self._write, table, rows, **options)}
         if segments and keys is not None:
-            key_path, replaced = self._write(_key_table(table), keys)
+            writes["keys"] = partial(self._write, _key_table(table), keys)
+        done = concurrently(self.spark, writes)
+        path, written = done["rows"]
+        key_path, replaced = done.get("keys", done["rows"])
         replaces = segments and replaced.counts["rows"]
         if replaces or written.counts["rows"] or not segments:
             self._publish(table, [*segments, _Segment(path, replaces_keys_in=key_path if replaces else None)])

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, MONTH
-from panelwright.functions.asof import asof_join
-from panelwright.functions.frames import aggregate
+from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
+from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.joins import Counted
-from panelwright.functions.keyed import KeyedBatch, first_per_key, not_stored
+from panelwright.functions.keyed import KeyedBatch, first_per_key
 from panelwright.operators import cleaning, returns
 from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
@@ -31,6 +30,7 @@ from panelwright.store import Store
 from panelwright.streaming.inbox import Inbox
 
 _BAR_KEY = list(tables.BAR_KEY)
+_BAR_VALUES = (*tables.PRICE_FIELDS, "volume")
 
 
 def stream_bulk_prices(store: Store, inbox: Inbox) -> StreamingQuery:
@@ -66,27 +66,34 @@ def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
 
 def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Settings()) -> None:
     """Apply one batch of staged bars: write each new bar, and the next bar, whose return it changes."""
-    raw = store.read(tables.PRICES)
+    earlier = store.read(tables.CLEANING_BAR_VERSIONS)
     arrived = store.append(tables.CLEANING_BAR_VERSIONS, staged).rows
-    versions = store.read(tables.CLEANING_BAR_VERSIONS).join(arrived.selectExpr("asset_id").distinct(), "asset_id")
-    streamed = pinned(not_stored(cleaning.first_versions(versions), raw, _BAR_KEY))
-    touched = streamed.join(arrived.selectExpr(*_BAR_KEY).distinct(), _BAR_KEY).selectExpr(*_BAR_KEY)
-    starts = Counted(aggregate(touched, ["asset_id"], "min(date) AS since"))
-    if not starts.counts["rows"]:
-        return
-
-    bars = cleaning.valid_bars(raw.unionByName(streamed, allowMissingColumns=True))
-    bars = bars.join(starts.broadcast_if_few(starts.rows), "asset_id")
-    # Of the history before the first touched day, only the last price is needed.
-    opening = aggregate(
-        bars.where("date < since"), ["asset_id"], "max(date) AS date", "max_by(adjusted_close, date) AS adjusted_close"
+    touched = aggregate(arrived, ["asset_id"], "sort_array(collect_set(trunc(date, 'month'))) AS months")
+    touched = Counted(touched, rows="coalesce(sum(size(months)), 0)")
+    instruments = touched.broadcast_if_few(touched.rows)
+
+    origins = {
+        "raw": _near_months(store.read(tables.PRICES).join(instruments, "asset_id")).selectExpr("*", "NULL AS arrival"),
+        "earlier": earlier.join(instruments, "asset_id"),
+        "arrived": arrived,
+    }
+    versions = union_all(
+        rows.selectExpr(*_BAR_KEY, *_BAR_VALUES, "arrival", f"'{name}' AS origin") for name, rows in origins.items()
     )
-    recent = bars.where("date >= since").unionByName(opening, allowMissingColumns=True)
-    recent = asof_join(recent, touched.selectExpr("*", "date AS last_touched"), key="asset_id", on="date")
-    is_affected = f"last_touched >= coalesce(lag(date) OVER ({BY_DATE}), last_touched) AS is_affected"
-    repaired = cleaning.with_daily_returns(recent, settings.screens).selectExpr("*", is_affected).where("is_affected")
-    repaired = pinned(with_instrument(repaired, store.read(tables.ASSETS), "exchange_code"))
-    store.upsert(tables.CLEAN_PRICES, repaired, keys=touched.unionByName(repaired.selectExpr(*_BAR_KEY)))
+    days = aggregate(
+        versions,
+        _BAR_KEY,
+        f"min_by(struct({', '.join(_BAR_VALUES)}), struct(origin <> 'raw', arrival)) AS bar",
+        "bool_or(origin = 'arrived') AND NOT bool_or(origin = 'raw') AS is_touched",
+        "bool_or(origin <> 'arrived') AS was_known",
+    ).selectExpr("* EXCEPT (bar)", "bar.*")
+    last_touched, last_valid = (
+        f"max(IF({test}, date, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})" for test in ("is_touched", cleaning.IS_VALID_BAR)
+    )
+    days = pinned(days.selectExpr("*", f"is_touched OR {last_touched} >= coalesce({last_valid}, {last_touched}) AS changes"))
+    repaired = cleaning.with_daily_returns(cleaning.valid_bars(days), settings.screens).where("changes")
+    repaired = with_instrument(repaired, store.read(tables.ASSETS), "exchange_code")
+    store.upsert(tables.CLEAN_PRICES, repaired, keys=days.where("changes AND was_known"))
 
 
 def update_months(store: Store, staged: DataFrame) -> None:
@@ -96,3 +103,24 @@ def update_months(store: Store, staged: DataFrame) -> None:
     versions = months.narrow(store.read(tables.MONTHLY_BAR_VERSIONS).selectExpr("*", MONTH)).drop("month")
     summaries = returns.month_summaries(cleaning.valid_bars(cleaning.first_versions(versions)))
     store.upsert(tables.MONTH_TO_DATE, with_instrument(summaries, store.read(tables.ASSETS)), keys=months.rows)
+
+
+def _near_months(prices: DataFrame) -> DataFrame:
+    """Thin the raw bars down to those that can be neighbours of a bar in their instrument's ``months``.
+
+    Elsewhere, each month keeps only its first and last valid bar, and so does all that precedes the first
+    of those months. Invalid bars stay, because they hide streamed versions. This happens before the shuffle.
+    """
+    stretch = f"""
+        CASE WHEN array_contains(months, trunc(date, 'month')) OR ({cleaning.IS_VALID_BAR}) IS NOT TRUE THEN NULL
+             WHEN date < months[0] THEN months[0] ELSE trunc(date, 'month') END"""
+    ends = (
+        f"struct({end}(date) AS date, {', '.join(f'{end}_by({name}, date) AS {name}' for name in _BAR_VALUES)})"
+        for end in ("min", "max")
+    )
+    stretches = aggregate(
+        prices.selectExpr("*", f"{stretch} AS stretch"),
+        ["asset_id", "stretch", "IF(stretch IS NULL, date, NULL)"],
+        f"array({', '.join(ends)}) AS ends",
+    )
+    return stretches.selectExpr("asset_id", "inline(array_distinct(ends))")

@@ -151,7 +151,7 @@ DAILY_LAYER = Table(
     "clean_point_in_time_daily",
     BAR_KEY,
     """asset_id string, date date, close double, is_priced boolean, previous_date date, return_pit double,
-    return_vendor double, screen_flags int""",
+    return_vendor double, daily_return double, screen_flags int""",
 )
 
 # The panel layer.
