@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], *measures: str | Column) -> Da
     return rows.groupBy(*exprs(*by)).agg(*exprs(*measures))
 
 
+def one_row(spark: SparkSession, *columns: str) -> DataFrame:
+    """A frame of constants. It has a single row, unless a column is a generator such as ``explode``."""
+    return spark.range(1, numPartitions=1).selectExpr(*columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -8,8 +8,8 @@ _WORD = r"r'[\p{L}\p{Nd}]+'"
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as a SQL string literal. ``${`` is broken up, because Spark would read it as a variable."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

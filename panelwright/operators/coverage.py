@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate, one_row, union_all
 from panelwright.functions.ranking import top_places
 from panelwright.functions.text import literal, literals
 from panelwright.operators.universe import with_exchange, with_instrument
@@ -128,7 +128,7 @@ def history_depth(prices: DataFrame, year_bins: int = 40, bar_bins: int = 50) ->
         "stack(2, 'years', bigint(year(last_date) - year(first_date)), 'bars', n_bars) AS (measure, length)"
     )
     bins = f"IF(measure = 'years', {year_bins:d}, {bar_bins:d})"
-    measures = prices.sparkSession.range(1, numPartitions=1).selectExpr("explode(array('years', 'bars')) AS measure")
+    measures = one_row(prices.sparkSession, "explode(array('years', 'bars')) AS measure")
     empty_bins = measures.selectExpr("measure", f"explode(sequence(0, {bins} - 1)) AS empty_bin", "0L AS n")
     frequencies = aggregate(lengths, ["measure", "length"], "count(*) AS n")
     whole = "OVER (PARTITION BY measure)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelwright import tables
 from panelwright.conventions import NON_PANEL_EXCHANGES
-from panelwright.functions.frames import aggregate
+from panelwright.functions.frames import aggregate, one_row
 from panelwright.functions.joins import broadcast_if_small
 from panelwright.functions.text import literal
 from panelwright.operators.currency import with_currency_returns
@@ -66,11 +66,13 @@ def panel_profile(panel: DataFrame) -> DataFrame:
         "sum(beta_local) AS beta_sum",
         "count(beta_local) AS n_betas",
     )
+    always = one_row(panel.sparkSession, "'(all)' AS exchange_code", "0L AS n_rows", "0L AS n_returns", "0L AS n_betas")
+    scoped = assets.selectExpr("*", "explode(array(exchange, '(all)')) AS exchange_code")
     return aggregate(
-        assets.selectExpr("*", "explode(array(exchange, '(all)')) AS exchange_code"),
+        scoped.unionByName(always, allowMissingColumns=True),
         ["exchange_code"],
         "sum(n_rows) AS n_rows",
-        "count(*) AS n_assets",
+        "count(asset_id) AS n_assets",
         "min(first_month) AS first_month",
         "max(last_month) AS last_month",
         "try_divide(sum(return_sum), sum(n_returns)) AS mean_return",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelwright.conventions import CORE_CURRENCIES, CURRENCY_EXCHANGES, SHARE_CLASSES, major_currency
-from panelwright.functions.frames import aggregate
+from panelwright.functions.frames import aggregate, one_row
 from panelwright.functions.joins import with_group_total
 from panelwright.functions.text import literals
 from panelwright.operators.universe import outside, with_exchange
@@ -72,7 +72,8 @@ def currencies_in_use(assets: DataFrame) -> DataFrame:
 
 def required_currencies(assets: DataFrame, core: Sequence[str] = CORE_CURRENCIES) -> DataFrame:
     """The currencies in use, and the core ones whether in use or not."""
-    always = assets.sparkSession.range(1, numPartitions=1).selectExpr(
+    always = one_row(
+        assets.sparkSession,
         f"explode(array({literals(core)})) AS currency", "true AS is_core", "0L AS n_assets"
     )
     both = currencies_in_use(assets).selectExpr("*", "false AS is_core").unionByName(always)

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate, one_row, union_all
 from panelwright.functions.text import literal, literals
 from panelwright.operators import audit, coverage, gates, identity, panel, portfolios, quality, total_return
 from panelwright.operators.universe import with_instrument
@@ -88,7 +88,7 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
     gathered = concurrently(store.spark, {gate: partial(_evidence, store, gate, check) for gate, check in checks.items()})
     evidence = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
 
-    expected = store.spark.range(1, numPartitions=1).selectExpr(f"explode(array({literals(checks)})) AS gate")
+    expected = one_row(store.spark, f"explode(array({literals(checks)})) AS gate")
     judged = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
     per_gate = pinned(aggregate(evidence.unionByName(expected, allowMissingColumns=True), ["gate"], *judged))
     verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *judged))
@@ -142,6 +142,7 @@ def _evidence(store: Store, gate: str, check: Callable[[], DataFrame]) -> DataFr
         return pinned(check().selectExpr(f"'{gate}' AS gate", "passed", "to_json(struct(*)) AS evidence"))
     except (PySparkException, Py4JJavaError) as error:
         logger.exception("The gate %s could not be evaluated.", gate)
-        return store.spark.range(1, numPartitions=1).selectExpr(
+        return one_row(
+            store.spark,
             f"'{gate}' AS gate", "false AS passed", f"{literal(str(error).splitlines()[0])} AS evidence"
         )

@@ -76,7 +76,7 @@ class Datasets:
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Datasets:
         """The datasets of an existing store, or of a plain folder of source tables, with default settings."""
-        return cls(Store(spark, root, seed=root))
+        return cls(Store.open(spark, root))
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The whole stored table, as it was when first asked for."""

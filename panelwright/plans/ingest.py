@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from panelwright import tables
 from panelwright.conventions import GOVERNMENT_BOND_EXCHANGE, INDEX_EXCHANGE, SHARE_CLASSES
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate, one_row, union_all
 from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators import provenance
@@ -77,7 +77,7 @@ def load_all_feeds(
     before = tagged(is_after=False)
     outcomes = run_stages(store, "load_all_feeds", stages, run_id)
     names = ", ".join(f"'{table.name}'" for table in LOADED_TABLES)
-    always = store.spark.range(1, numPartitions=1).selectExpr(f"explode(array({names})) AS table_name", "NULL AS is_after")
+    always = one_row(store.spark, f"explode(array({names})) AS table_name", "NULL AS is_after")
     sizes = aggregate(
         union_all([*before, *tagged(is_after=True), always]),
         ["table_name"],

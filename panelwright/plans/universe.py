@@ -16,7 +16,7 @@ from panelwright.operators.coverage import price_spans
 from panelwright.plans.report import Report
 from panelwright.session import pinned
 from panelwright.settings import SAMPLE_END
-from panelwright.sources.symbols import read_symbol_lists
+from panelwright.sources.symbols import read_registry, read_symbol_lists
 from panelwright.store import Store
 
 logger = logging.getLogger(__name__)
@@ -27,14 +27,16 @@ def build_universe(
     exchanges: Sequence[str] | None = None,
     tier: int | None = None,
     as_of: date = SAMPLE_END,
-    registry: DataFrame | None = None,
+    registry: str | None = None,
 ) -> Report:
     """Merge the landed lists of active and delisted symbols into the instrument universe.
 
-    Covers the listed exchanges, else those up to ``tier``, else all of ``registry``, which defaults to the
-    stored exchange table. The rows are the whole universe with each instrument's ``outcome``.
+    Covers the listed exchanges, else those up to ``tier``, else all. They are chosen from the stored exchange
+    table or from a ``registry`` file, whose chosen rows are added to that table without changing stored ones.
+    The rows are the whole universe with each instrument's ``outcome``.
     """
-    chosen = universe.choose_exchanges(store.read(tables.EXCHANGES) if registry is None else registry, exchanges, tier)
+    known = store.read(tables.EXCHANGES) if registry is None else read_registry(store.spark, registry)
+    chosen = universe.choose_exchanges(known, exchanges, tier)
     if registry is not None:
         store.insert_new(tables.EXCHANGES, chosen)
     symbols = pinned(read_symbol_lists(where_in(store.read(tables.PAYLOADS), "exchange_code", exchanges)))

@@ -18,19 +18,19 @@ RECENT = date(2020, 1, 1)
 
 def database_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each source table."""
-    return audits.database_status(Store(spark, data_dir)).rows
+    return audits.database_status(Store.open(spark, data_dir)).rows
 
 
 def price_history(spark: SparkSession, data_dir: str, asset_id: str = FEATURED_ASSET, start: date = RECENT) -> DataFrame:
     """One instrument's raw bars from a date on."""
-    return research.price_history(Store(spark, data_dir), asset_id, start).rows
+    return research.price_history(Store.open(spark, data_dir), asset_id, start).rows
 
 
 def corporate_action_history(
     spark: SparkSession, data_dir: str, asset_id: str = FEATURED_ASSET, start: date = RECENT
 ) -> DataFrame:
     """One instrument's splits and recent dividends."""
-    return research.corporate_action_history(Store(spark, data_dir), asset_id, start).rows
+    return research.corporate_action_history(Store.open(spark, data_dir), asset_id, start).rows
 
 
 def factors_wide(
@@ -42,7 +42,7 @@ def factors_wide(
     start: date = RECENT,
 ) -> DataFrame:
     """One factor model with a column per factor."""
-    return research.factors_wide(Store(spark, data_dir), model, region, frequency, start).rows
+    return research.factors_wide(Store.open(spark, data_dir), model, region, frequency, start).rows
 
 
 def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:

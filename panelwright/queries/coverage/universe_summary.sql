@@ -1,6 +1,10 @@
-SELECT scope, label, count(*) AS n_total, count(*) FILTER (is_active) AS n_active, n_total - n_active AS n_inactive
-FROM (SELECT is_active, unnest(['all', 'asset_class', 'exchange']) AS scope,
-             unnest(['all', coalesce(asset_class, '(none)'), exchange_code]) AS label
-      FROM dim_asset)
-GROUP BY scope, label
-QUALIFY scope <> 'exchange' OR row_number() OVER (PARTITION BY scope ORDER BY n_total DESC, label) <= 20
+WITH counts AS (
+    SELECT 'all' AS scope, 'all' AS label, count(*) AS n_total, count(*) FILTER (is_active) AS n_active FROM dim_asset
+    UNION ALL
+    SELECT 'asset_class', coalesce(asset_class, '(none)'), count(*), count(*) FILTER (is_active)
+    FROM dim_asset GROUP BY ALL
+    UNION ALL
+    (SELECT 'exchange', exchange_code, count(*), count(*) FILTER (is_active)
+     FROM dim_asset GROUP BY ALL ORDER BY 3 DESC, 2 LIMIT 20)
+)
+SELECT *, n_total - n_active AS n_inactive FROM counts

@@ -16,7 +16,7 @@ from panelwright.store import Store
 
 def classify_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed symbol lists as classified instruments, active listings shadowing delisted ones."""
-    store = Store(spark, data_dir)
+    store = Store.open(spark, data_dir)
     symbols = pinned(read_symbol_lists(store.read(tables.PAYLOADS)))
     return universe.classify_symbols(symbols, universe.choose_exchanges(store.read(tables.EXCHANGES)))
 
@@ -29,18 +29,18 @@ def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still to be fetched per instrument and feed."""
-    store = Store(spark, data_dir)
+    store = Store.open(spark, data_dir)
     return worklists.pending_downloads(*map(store.read, (tables.ASSETS, tables.LOAD_LOG, tables.EXCHANGES)))
 
 
 def required_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currencies whose USD rates must be loaded."""
-    return worklists.required_currencies(Store(spark, data_dir).read(tables.ASSETS))
+    return worklists.required_currencies(Store.open(spark, data_dir).read(tables.ASSETS))
 
 
 def payload_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed price, split and dividend response graded as ok, failed or empty."""
-    return market_data.payload_load_log(Store(spark, data_dir).read(tables.PAYLOADS))
+    return market_data.payload_load_log(Store.open(spark, data_dir).read(tables.PAYLOADS))
 
 
 def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def load_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's descriptive and snapshot fields, from its newest company document."""
-    return fundamentals.profiles(fundamentals.read_newest_documents(Store(spark, data_dir).read(tables.PAYLOADS)))
+    return fundamentals.profiles(fundamentals.read_newest_documents(Store.open(spark, data_dir).read(tables.PAYLOADS)))
 
 
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,13 @@ def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's history of reported against expected earnings."""
-    documents = fundamentals.read_documents(Store(spark, data_dir).read(tables.PAYLOADS))
+    documents = fundamentals.read_documents(Store.open(spark, data_dir).read(tables.PAYLOADS))
     return fundamentals.read_section(fundamentals.EARNINGS, documents)
 
 
 def load_shares_outstanding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's history of share counts, quarterly figures winning over annual ones."""
-    documents = fundamentals.read_documents(Store(spark, data_dir).read(tables.PAYLOADS))
+    documents = fundamentals.read_documents(Store.open(spark, data_dir).read(tables.PAYLOADS))
     return fundamentals.read_section(fundamentals.SHARE_COUNTS, documents)
 
 
@@ -121,7 +121,7 @@ def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_factor_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main data block of every zipped factor file as long rows."""
-    return factor_files.read_factor_archives(Store(spark, data_dir).read(tables.PAYLOADS))
+    return factor_files.read_factor_archives(Store.open(spark, data_dir).read(tables.PAYLOADS))
 
 
 def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:

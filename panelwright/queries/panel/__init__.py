@@ -111,7 +111,7 @@ def research_sample(
     spark: SparkSession, data_dir: str, exchange: str = "US", first_month: date = date(2020, 1, 1)
 ) -> DataFrame:
     """The usual sample from the panel: one exchange, recent months, plausible returns."""
-    return research.research_sample(Store(spark, data_dir), exchange, first_month).rows
+    return research.research_sample(Store.open(spark, data_dir), exchange, first_month).rows
 
 
 def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -108,3 +109,12 @@ class Settings:
     delisting: DelistingSettings = DelistingSettings()
     lags: PublicationLags = PublicationLags()
     gates: GateSettings = GateSettings()
+
+
+def load_settings(path: str) -> Settings:
+    """The defaults, changed by a TOML file with a table per group, such as ``[betas]`` and ``vol_window = 126``."""
+    with open(path, "rb") as file:
+        changes = tomllib.load(file)
+    defaults = Settings()
+    groups = {name: replace(getattr(defaults, name), **v) for name, v in changes.items() if isinstance(v, dict)}
+    return replace(defaults, **(changes | groups))

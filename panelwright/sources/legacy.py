@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.conventions import asset_class_of, asset_id_of
+from panelwright.functions.frames import one_row
 from panelwright.functions.text import literal
 from panelwright.sources.market_data import DATE_FIELD, LANDING_ORDER
 from panelwright.sources.records import Field, csv_records, of_type
@@ -17,7 +18,8 @@ _EXCHANGE = literal("US")
 
 def legacy_exchange(spark: SparkSession) -> DataFrame:
     """The registry row of the one exchange that the export covers."""
-    return spark.range(1, numPartitions=1).selectExpr(
+    return one_row(
+        spark,
         f"{_EXCHANGE} AS exchange_code",
         "'United States' AS exchange_name",
         "'US' AS country_iso2",

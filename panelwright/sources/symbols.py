@@ -1,9 +1,10 @@
-"""The exchanges' lists of active and delisted symbols."""
+"""The exchange registry, and the exchanges' lists of active and delisted symbols."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from panelwright import tables
 from panelwright.sources.records import Field, json_entries, of_type
 
 SYMBOL_FIELDS = (
@@ -16,6 +17,13 @@ SYMBOL_FIELDS = (
 )
 
 
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The exchanges in a Parquet file, or in a JSON array of objects with the exchange table's columns."""
+    reader = spark.read.schema(tables.EXCHANGES.schema)
+    rows = reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
+    return rows.where("exchange_code IS NOT NULL").dropDuplicates(["exchange_code"])
+
+
 def read_symbol_lists(payloads: DataFrame) -> DataFrame:
     """One row per list entry, as sent.
 

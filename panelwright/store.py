@@ -23,6 +23,8 @@ from panelwright.tables import Table
 # Every partial replacement adds a step to the table's read plan. Beyond this many, it is rewritten whole.
 MAX_REPLACEMENTS = 24
 
+_SEED_FILE = "_seed"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,15 +54,27 @@ class Store:
     table's folders. So a job that stops midway leaves the table as it was, a write costs what it changes
     rather than what the table holds, and a DataFrame keeps showing the version it was read from.
 
-    A table starts as ``<seed>/<name>.parquet`` if that exists, and empty otherwise. The seed is only read.
+    Until it is first written, a table is the plain ``<root>/<name>.parquet`` if that exists, else the table of
+    the store's seed, else empty. The seed is another store or plain folder. It is remembered and only read.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self._seed = self.root if seed in (None, root) else Folder(spark, seed)
-        if seed is not None and not self._seed.exists():
-            raise FileNotFoundError(f"There is no folder {seed}.")
+        remembered = self.root.read_text(_SEED_FILE) if self.root.exists(_SEED_FILE) else None
+        self._seed = Store.open(spark, seed or remembered) if seed or remembered else None
+        if seed and self._seed.root.location != remembered:
+            if remembered or self._seed.root.location == self.root.location:
+                raise ValueError(f"{root} cannot take {seed} as its seed.")
+            self.root.publish_text(_SEED_FILE, self._seed.root.location)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Store:
+        """A store or plain folder of tables that must exist already."""
+        store = cls(spark, root)
+        if not store.root.exists():
+            raise FileNotFoundError(f"There is no folder {root}.")
+        return store
 
     @classmethod
     def branch(cls, spark: SparkSession, seed: str) -> Store:
@@ -163,8 +177,10 @@ class Store:
     def _segments(self, table: Table) -> list[_Segment]:
         if version := self._version(table):
             return [_Segment(**entry) for entry in json.loads(self.root.read_text(_version_file(table, version)))]
-        seed = f"{table.name}.parquet"
-        return [_Segment(self._seed.path(seed))] if self._seed.exists(seed) else []
+        plain = f"{table.name}.parquet"
+        if self.root.exists(plain):
+            return [_Segment(self.root.path(plain))]
+        return self._seed._segments(table) if self._seed else []
 
     def _publish(self, table: Table, segments: Sequence[_Segment]) -> None:
         text = json.dumps([asdict(segment) for segment in segments], indent=1)
