@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from panelwright import tables
 from panelwright.plans import audits, builds, histories, identity, ingest, layers, prices, research, series, universe
 from panelwright.queries.catalogue import QUERIES
 from panelwright.session import build_session
@@ -25,7 +26,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     ingest.record_manifest,
     universe.build_universe,
     histories.backfill_prices,
-    histories.backfill_index_bond_prices,
+    histories.backfill_index_prices,
+    histories.backfill_bond_prices,
     prices.merge_staged_prices,
     prices.bulk_update_prices,
     histories.load_splits,
@@ -37,6 +39,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     ingest.load_all_feeds,
     ingest.migrate_legacy_csv,
     universe.purge_exchanges,
+    ingest.compact_table,
     layers.build_calendar,
     layers.clean_prices,
     layers.refresh_exchange,
@@ -90,8 +93,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "dates": {"type": _date_range, "metavar": "FIRST..LAST"},
     "resume": {**_SWITCH, "help": "skip the instruments that are logged as done"},
     "after_arrival": {"type": int, "help": "use only responses that landed after this one"},
-    "indices": _SWITCH,
-    "bonds": _SWITCH,
+    "table": {"choices": sorted(table.name for table in tables.ALL_TABLES), "metavar": "NAME"},
     "confirm": {**_SWITCH, "help": "really delete; otherwise only count"},
     "derived": {**_SWITCH, "help": "count the derived tables too"},
     "enforce": {**_SWITCH, "help": "exit with an error if a gate fails"},

@@ -9,8 +9,9 @@ CURRENCY_EXCHANGES = ("FOREX", "CC")
 UNLISTED_EXCHANGES = ("COMM", "BOND", "MONEY")
 INDEX_EXCHANGE = "INDX"
 GOVERNMENT_BOND_EXCHANGE = "GBOND"
+BENCHMARK_EXCHANGES = (INDEX_EXCHANGE, GOVERNMENT_BOND_EXCHANGE)
 # These publish one list of active symbols, without ISINs or domiciles.
-CATALOGUE_EXCHANGES = (*CURRENCY_EXCHANGES, INDEX_EXCHANGE, GOVERNMENT_BOND_EXCHANGE)
+CATALOGUE_EXCHANGES = (*CURRENCY_EXCHANGES, *BENCHMARK_EXCHANGES)
 # These have no trading calendar and no place in the research panel.
 NON_PANEL_EXCHANGES = (*CURRENCY_EXCHANGES, INDEX_EXCHANGE, *UNLISTED_EXCHANGES)
 PSEUDO_EXCHANGES = (*NON_PANEL_EXCHANGES, GOVERNMENT_BOND_EXCHANGE)

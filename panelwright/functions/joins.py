@@ -46,6 +46,11 @@ class Counted:
         return F.broadcast(keys) if self.counts["rows"] <= BROADCAST_ROWS else keys
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are about to be multiplied over all shuffle partitions; Spark sizes tasks by their input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.expr(key))
+
+
 def salt(spread_by: str) -> str:
     """A repeatable bucket number that splits a hot group by the value of ``spread_by``."""
     return f"pmod(xxhash64({spread_by}), {SALTS})"

@@ -38,7 +38,8 @@ def bucket(buckets: int) -> str:
 
 def percentile_of_ranked(value: str, share: float) -> str:
     """An aggregate over a group of :func:`ranked` rows: the exact, linearly interpolated percentile."""
-    position = f"{share}D * (n - 1)"
+    # In decimal arithmetic, a position that should be a whole number is one.
+    position = f"CAST({share} AS decimal(13, 12)) * (n - 1)"
     below = f"max(IF(rank - 1 = floor({position}), {value}, NULL))"
     above = f"max(IF(rank - 1 = ceil({position}), {value}, NULL))"
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"

@@ -56,9 +56,10 @@ class UsdConverter:
         rows = with_exchange(rows, self._retirements, *self._RETIREMENT)
         for name, date in dates.items():
             is_converted = f"currency = retired_currency AND {date} >= retired_on"
-            quoted = f"IF({is_converted}, default_currency, {major_currency('currency')})"
-            units = f"IF({is_converted}, retired_per_unit, {units_per_major('currency')})"
-            rows = self._rates.attach(rows.selectExpr("*", f"{quoted} AS _quoted"), "_quoted", date, "_rate")
+            in_force = f"IF({is_converted}, default_currency, currency)"
+            units = f"({units_per_major(in_force)} * IF({is_converted}, retired_per_unit, 1))"
+            rows = rows.selectExpr("*", f"{major_currency(in_force)} AS _quoted")
+            rows = self._rates.attach(rows, "_quoted", date, "_rate")
             rows = rows.selectExpr("* EXCEPT (_quoted, _rate)", f"IF(_quoted = 'USD', 1, _rate) / {units} AS {name}")
         return rows.drop(*self._RETIREMENT)
 

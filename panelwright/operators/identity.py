@@ -15,7 +15,7 @@ from panelwright.conventions import ALL_ROWS, BY_DATE, EARLIER_ROWS
 from panelwright.functions.asof import asof_join
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.graph import connected_components
-from panelwright.functions.joins import salt, with_group_total
+from panelwright.functions.joins import salt, spread, with_group_total
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
@@ -174,8 +174,8 @@ def primary_listings(
     listings: DataFrame, entities: DataFrame, bars: DataFrame, exchanges: DataFrame, converter: UsdConverter
 ) -> DataFrame:
     """Rank each entity's listings: home market first, then by median dollar volume."""
-    starts = listings.selectExpr("asset_id", "start_date AS date", "start_date")
-    traded = asof_join(bars.selectExpr("asset_id", "date", "close", "volume"), starts, key="asset_id", on="date")
+    traded = bars.join(listings.selectExpr("asset_id", "start_date", "end_date"), "asset_id")
+    traded = traded.where("date BETWEEN start_date AND end_date")
     # A listing has at most one bar a day, so the calendar bounds its list.
     volumes = aggregate(
         with_usd_prices(traded, converter), ["asset_id", "start_date"], "sort_array(collect_list(dollar_volume)) AS days"
@@ -194,21 +194,15 @@ def primary_listings(
     )
 
 
-def entity_returns(listings: DataFrame, primaries: DataFrame, bars: DataFrame, converter: UsdConverter) -> DataFrame:
+def entity_returns(listings: DataFrame, primaries: DataFrame, returns: DataFrame, converter: UsdConverter) -> DataFrame:
     """One daily return series per entity, taken each day from its best-ranked live listing.
 
     A listing's first bar is measured in USD against the entity's previous row, so a series survives a change
     of ticker or currency and never reaches back to a stranger that once had the ticker.
     """
-    days = asof_join(
-        bars.selectExpr("asset_id", "date", "close", "adjusted_close", "volume"),
-        _reigns(listings.join(primaries, "listing_id")),
-        key="asset_id",
-        on="date",
-    )
-    days = days.selectExpr("*", f"adjusted_close / lag(adjusted_close) OVER ({BY_DATE}) - 1 AS daily_return")
+    days = returns.join(_reigns(listings.join(primaries, "listing_id")), "asset_id")
     handover = "try_divide(close_usd, lag(close_usd) OVER (PARTITION BY entity_id ORDER BY date)) - 1"
-    return with_usd_prices(days.where("date <= reign_end"), converter).selectExpr(
+    return with_usd_prices(days.where("date BETWEEN reign_start AND reign_end"), converter).selectExpr(
         "entity_id",
         "date",
         f"{_LISTING_ID} AS listing_id",
@@ -255,21 +249,21 @@ def identity_violations(listings: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def _reigns(lines: DataFrame) -> DataFrame:
-    """The stretches, from ``date`` through ``reign_end``, in which a listing is its entity's best-ranked live one.
+    """The stretches of days on which each listing is its entity's best-ranked live one.
 
     The contest is held per entity and day with a partial aggregate, and only for entities that have rivals.
     """
-    line = ["entity_id", "asset_id", "start_date"]
-    primary = lines.where("is_primary").selectExpr(*line, "start_date AS date", "end_date AS reign_end")
-    claims = lines.where("n_listings > 1").selectExpr(
-        "entity_id", "listing_rank", "explode(sequence(start_date, end_date)) AS day"
+    primary = lines.where("is_primary").selectExpr(
+        "entity_id", "asset_id", "start_date", "start_date AS reign_start", "end_date AS reign_end"
     )
-    won = aggregate(claims, ["entity_id", "day"], "min(listing_rank) AS listing_rank").where("listing_rank > 1")
-    run = "day - row_number() OVER (PARTITION BY entity_id, listing_rank ORDER BY day)"
-    stretches = aggregate(
-        won.selectExpr("*", f"{run} AS run"), ["entity_id", "listing_rank", "run"], "min(day) AS date", "max(day) AS reign_end"
+    contender = ["entity_id", "listing_rank"]
+    claims = spread(lines.where("n_listings > 1"), "listing_id").selectExpr(
+        *contender, "explode(sequence(start_date, end_date)) AS day"
     )
-    return primary.unionByName(stretches.join(lines, ["entity_id", "listing_rank"]).selectExpr(*primary.columns))
+    won = aggregate(claims, ["entity_id", "day"], "min(listing_rank) AS listing_rank").where("listing_rank > 1")
+    runs = won.selectExpr("*", "day - row_number() OVER (PARTITION BY entity_id, listing_rank ORDER BY day) AS run")
+    stretches = aggregate(runs, [*contender, "run"], "min(day) AS reign_start", "max(day) AS reign_end")
+    return primary.unionByName(stretches.join(lines, contender).selectExpr(*primary.columns))
 
 
 def _with_entity(listings: DataFrame, entities: DataFrame) -> DataFrame:

@@ -46,10 +46,14 @@ def backfill_prices(
     return _load_feed(_Campaign(store, "prices", assets, exchanges, resume, after_arrival), PRICE_FEED, dates)
 
 
-def backfill_index_bond_prices(store: Store, indices: bool = True, bonds: bool = True, resume: bool = True) -> Report:
-    """Load the prices of indices, of government bonds or of both, which the blacklist otherwise holds back."""
-    wanted = {INDEX_EXCHANGE: indices, GOVERNMENT_BOND_EXCHANGE: bonds}
-    return backfill_prices(store, [code for code, is_wanted in wanted.items() if is_wanted], resume=resume)
+def backfill_index_prices(store: Store, resume: bool = True) -> Report:
+    """Load the price histories of indices, which the blacklist keeps out of the general backfill."""
+    return backfill_prices(store, [INDEX_EXCHANGE], resume=resume)
+
+
+def backfill_bond_prices(store: Store, resume: bool = True) -> Report:
+    """Load the price histories of government bonds, which the blacklist keeps out of the general backfill."""
+    return backfill_prices(store, [GOVERNMENT_BOND_EXCHANGE], resume=resume)
 
 
 def load_splits(

@@ -9,8 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.conventions import GOVERNMENT_BOND_EXCHANGE, INDEX_EXCHANGE, SHARE_CLASSES
-from panelwright.functions.frames import aggregate, one_row, union_all
+from panelwright.conventions import BENCHMARK_EXCHANGES, SHARE_CLASSES
+from panelwright.functions.frames import aggregate, one_row, union_all, where_in
 from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators import provenance
@@ -59,11 +59,11 @@ def load_all_feeds(
         chosen = choose_exchanges(store.read(tables.EXCHANGES), exchanges, tier)
         blacklisted = dict(chosen.selectExpr("exchange_code", "is_blacklisted").collect())
         scope, open_scope = list(blacklisted), [code for code in blacklisted if not blacklisted[code]]
-    indices, bonds = (scope is None or code in scope for code in (INDEX_EXCHANGE, GOVERNMENT_BOND_EXCHANGE))
+    benchmarks = [code for code in BENCHMARK_EXCHANGES if scope is None or code in scope]
     stages = {
         "universe": partial(build_universe, store, exchanges, tier, as_of),
         "prices": partial(histories.backfill_prices, store, open_scope, SHARE_CLASSES),
-        "indices_and_bonds": partial(histories.backfill_index_bond_prices, store, indices, bonds),
+        "indices_and_bonds": partial(histories.backfill_prices, store, benchmarks),
         "splits": partial(histories.load_splits, store, open_scope),
         "dividends": partial(histories.load_dividends, store, open_scope),
         "rates": partial(series.load_fx_rates, store),
@@ -104,8 +104,16 @@ def migrate_legacy_csv(store: Store, as_of: date = SAMPLE_END) -> Report:
         added = store.insert_new(table, first_per_key(lines.rows.where(f"NOT ({lacks_key})"), table.key, LANDING_ORDER))
         return Written(added.rows, {"added": added.counts["rows"], "rejected": lines.counts["rejected"]})
 
-    register = partial(store.insert_new, tables.EXCHANGES, legacy.legacy_exchange(store.spark))
-    loaded = concurrently(store.spark, {**{table: partial(load, table) for table in files}, tables.EXCHANGES: register})
+    if where_in(store.read(tables.EXCHANGES), "exchange_code", [legacy.EXCHANGE]).isEmpty():
+        store.append(tables.EXCHANGES, legacy.legacy_exchange(store.spark))
+    loaded = concurrently(store.spark, {table: partial(load, table) for table in files})
     added_rows = (loaded[table].rows.selectExpr(f"'{table.name}' AS target", "*") for table in files)
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), added_rows)
     return Report("migrate_legacy_csv", rows, {table.name: loaded[table].counts for table in files})
+
+
+def compact_table(store: Store, table: str) -> Report:
+    """Rewrite a table that many loads have added to as one folder, after which its other folders are unused."""
+    chosen = {known.name: known for known in tables.ALL_TABLES}[table]
+    written = store.compact(chosen)
+    return Report("compact_table", written.rows, {**written.counts, "folders_in_use": store.folders_in_use(chosen)})

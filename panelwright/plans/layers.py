@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from panelwright import tables
 from panelwright.functions.frames import aggregate
@@ -49,9 +51,11 @@ def build_panel(store: Store, exchanges: Sequence[str] | None = None, settings:
     return Report("build_panel", written.rows, written.counts, {"Panel": panel.panel_profile(written.rows)})
 
 
-def score_quality(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
-    """Score the instruments' price histories as of ``settings.as_of``, replacing their stored scores."""
-    data = Datasets(store, settings, exchanges, rebuilding=[tables.QUALITY_SCORES])
+def score_quality(
+    store: Store, exchanges: Sequence[str] | None = None, as_of: date | None = None, settings: Settings = Settings()
+) -> Report:
+    """Score the instruments' price histories as of a date, by default that of the settings, replacing old scores."""
+    data = Datasets(store, replace(settings, as_of=as_of or settings.as_of), exchanges, [tables.QUALITY_SCORES])
     total = "IF(dimension = 'total', score, NULL)"
     tally = {f"{name}_total": f"{name}({total})" for name in ("mean", "median", "min", "max")}
     written = store.upsert(tables.QUALITY_SCORES, data.quality_scores, tally=tally)

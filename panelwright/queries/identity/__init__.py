@@ -38,7 +38,7 @@ def group_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily return series per security, across ticker changes and without double-counted cross-listings."""
     data = Datasets.at(spark, data_dir)
-    return identity.entity_returns(data.listings, data.primary_listings, data.bars, data.converter)
+    return identity.entity_returns(data.listings, data.primary_listings, data.daily_returns, data.converter)
 
 
 def identity_report(spark: SparkSession, data_dir: str) -> DataFrame:

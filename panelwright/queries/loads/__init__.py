@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
+from panelwright.conventions import BENCHMARK_EXCHANGES
 from panelwright.operators import universe, worklists
 from panelwright.plans import histories, ingest, prices, series
 from panelwright.plans import universe as universe_jobs
@@ -50,7 +51,7 @@ def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_index_bond_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price histories of indices and government bonds."""
-    return histories.backfill_index_bond_prices(Store.branch(spark, data_dir)).rows.drop("downloaded_at")
+    return histories.backfill_prices(Store.branch(spark, data_dir), BENCHMARK_EXCHANGES).rows.drop("downloaded_at")
 
 
 def merge_staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:

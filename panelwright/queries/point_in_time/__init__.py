@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.operators import currency, delisting, factors, point_in_time, portfolios, screens, total_return
 from panelwright.operators.universe import with_factor_region
-from panelwright.plans import builds, layers
+from panelwright.plans import builds, layers, research
 from panelwright.plans.datasets import Datasets
 from panelwright.session import pinned
 from panelwright.sources.market_data import read_index_spells
@@ -73,6 +73,11 @@ def delisting_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return delisting.delisting_bias(months, delisting.delisting_returns(data.assets, months))
 
 
+def delisting_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each delisting was a failure, learned from how the prices of earlier ones ended."""
+    return research.classify_delistings(Store.open(spark, data_dir)).rows
+
+
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement series' leading placeholder zeros, and the date from which each can be trusted."""
     return point_in_time.backfill_runs(Datasets.at(spark, data_dir)[tables.STATEMENTS])

@@ -83,24 +83,26 @@ def _archive_values(payloads: DataFrame) -> DataFrame:
     blocks = _data_blocks(payloads).selectExpr("*", "array_max(transform(block, cells -> size(cells))) - 1 AS width")
     blocks = blocks.selectExpr(
         "arrival",
-        "width",
         "block",
         *(f"get(key_parts, {index}) AS {name}" for index, name in enumerate(("region", "model", "frequency"))),
         f"CASE width {layouts} ELSE {headings} END AS names",
     )
     digits = f"concat({stripped('cells[0]')}, IF(frequency = 'daily', '', '01'))"
-    dashed = rf"regexp_replace(regexp_substr({digits}, r'^\d{{8}}$'), '(....)(..)(..)', '$1-$2-$3')"
-    lines = blocks.selectExpr("* EXCEPT (block)", "posexplode_outer(block) AS (line_no, cells)")
-    cells = lines.selectExpr("*", f"{as_date(dashed)} AS date").selectExpr(
-        "* EXCEPT (cells)", "posexplode(slice(cells, 2, width)) AS (column_no, cell)"
+    dashed = rf"regexp_replace(regexp_extract({digits}, r'^\d{{8}}$', 0), '(....)(..)(..)', '$1-$2-$3')"
+    named = f"transform(names, (name, n) -> struct(name AS factor_name, {stripped('get(cells, n + 1)')} AS cell))"
+    # Later filters then see only generated columns. On a column of the file, they would repeat all the steps above.
+    lines = blocks.where("frequency IS NOT NULL").selectExpr(
+        "* EXCEPT (block, names)",
+        f"posexplode(transform(block, cells -> struct({as_date(dashed)} AS date, {named} AS cells))) AS (line_no, line)",
     )
-    values = cells.selectExpr(
+    values = lines.selectExpr("*", "posexplode(line.cells) AS (column_no, sent)").selectExpr(
         "*",
-        "line_no * width + column_no AS entry_no",
-        "get(names, column_no) AS factor_name",
-        f"{as_number(stripped('cell'))} AS percent",
+        "line.date",
+        "line_no * size(line.cells) + column_no AS entry_no",
+        "sent.factor_name",
+        f"{as_number('sent.cell')} AS percent",
     )
-    return _as_fractions(values.where("frequency IS NOT NULL AND factor_name IS NOT NULL"))
+    return _as_fractions(values)
 
 
 def _q_factor_values(payloads: DataFrame) -> DataFrame:

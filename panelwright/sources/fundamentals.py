@@ -185,10 +185,8 @@ def _ordered_members(section: str, name: str) -> str:
 
 def _dated_members(sections: DataFrame, day: Field, fields: Sequence[Field]) -> DataFrame:
     """The records of the map ``members``. One that leaves its date blank is dated by its key."""
-    members = sections.selectExpr("* EXCEPT (members)", "posexplode_outer(members) AS (entry_no, member_key, member)")
-    records = members.where("entry_no IS NOT NULL").selectExpr(
-        "* EXCEPT (member)", f"{extract('member', '$', (day, *fields))} AS record"
-    )
+    as_records = f"transform_values(members, (key, member) -> {extract('member', '$', (day, *fields))})"
+    records = sections.selectExpr("* EXCEPT (members)", f"posexplode({as_records}) AS (entry_no, member_key, record)")
     sent_day = f"coalesce(nullif(record.{day.column}, ''), member_key)"
     return records.selectExpr(
         "* EXCEPT (member_key, record)",

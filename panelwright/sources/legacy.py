@@ -13,7 +13,8 @@ from panelwright.functions.text import literal
 from panelwright.sources.market_data import DATE_FIELD, LANDING_ORDER
 from panelwright.sources.records import Field, csv_records, of_type
 
-_EXCHANGE = literal("US")
+EXCHANGE = "US"
+_EXCHANGE = literal(EXCHANGE)
 
 
 def legacy_exchange(spark: SparkSession) -> DataFrame:

@@ -68,7 +68,7 @@ def test_share_classes_are_one_company(store):
 
 def test_returns_follow_the_security_and_prefer_its_home_line(store):
     data = Datasets(store)
-    series = identity.entity_returns(data.listings, data.primary_listings, data.bars, data.converter)
+    series = identity.entity_returns(data.listings, data.primary_listings, data.daily_returns, data.converter)
     assert_rows(
         series.where("entity_return <> 0").selectExpr("split_part(listing_id, ':', 2)", "entity_return"),
         [("REUSED", -0.5), ("REUSED", 0.2), ("BEFORE", 0.1), ("AFTER", 1.0), ("AFTER", 0.5), ("HOME", 0.25), ("AWAY", 0.1)],

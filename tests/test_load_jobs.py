@@ -70,7 +70,7 @@ def test_a_stopped_backfill_logs_nothing_and_ends_the_same(campaign, stop_before
 
 
 def test_a_universe_without_indices_earns_a_warning(campaign, caplog):
-    assert histories.backfill_index_bond_prices(campaign, bonds=False).counts["attempts"] == 0
+    assert histories.backfill_index_prices(campaign).counts["attempts"] == 0
     assert "no instrument on ['INDX']" in caplog.text
 
 

@@ -128,7 +128,7 @@ def test_quality_scores_of_a_half_complete_history(make_store):
     sessions = [on.date() for on in pd.date_range("2024-01-01", periods=202)]
     prices = [bar(A, on, 10.0 if n < 50 else 40.0) for n, on in enumerate(sessions[:201:2])]
     store = make_store(dim_asset=[asset(A), asset(B)], raw_price_daily=[*prices, *(bar(B, on, None) for on in sessions)])
-    report = layers.score_quality(store, settings=Settings(as_of=day("2024-07-29")))
+    report = layers.score_quality(store, as_of=day("2024-07-29"))
     scores = {"completeness": 0.5, "consistency": 0.99, "timeliness": 0.8, "accuracy": 1.0, "depth": 0.1, "total": 0.7275}
     assert_rows(report.rows.select("dimension", "score"), scores.items())
     assert report.counts["median_total"] == 0.7275

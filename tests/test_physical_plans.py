@@ -54,6 +54,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_a_response_is_parsed_once(plan_of):
     assert plan_of("payload_load_log").count("parseJson") == 1
+    assert plan_of("parse_factor_archives").count("ArrowEvalPython") == 1
 
 
 def test_large_lookups_are_shuffled_instead_with_the_same_result(spark, data_dir, plan_of, monkeypatch):
