@@ -26,6 +26,8 @@ FRACTIONAL_SPLIT_LIMIT = 1.25
 LARGE_PAYOUT_YIELD = 0.10
 # How far the vendor's return must exceed the rebuilt one to suggest an event that it did not report.
 HIDDEN_ADJUSTMENT = 0.02
+# An unreported factor this close to 1.5, 2, 2.5 and so on is an ordinary split that the feed missed.
+SPLIT_TOLERANCE = 0.01
 
 
 def split_factors(splits: DataFrame) -> DataFrame:
@@ -108,17 +110,20 @@ def flag_spinoffs(daily: DataFrame) -> DataFrame:
 
     * ``fractional_split``: a ratio slightly above 1, which adjusts the price without splitting the share;
     * ``large_payout``: a dividend too large to be cash out of earnings;
-    * ``hidden_adjustment``: the price fell and the vendor rescaled its history without reporting any action.
+    * ``hidden_adjustment``: the price fell, and the vendor adjusted the fall away by a factor that is no split
+      ratio, without reporting any action.
 
     ``confidence`` is the share of the holder's value that stayed in the quoted price. The rest was paid in
     securities whose worth the vendor could only estimate.
     """
     hidden = "try_divide(1 + return_vendor, 1 + return_pit)"
-    no_action = "split_factor = 1 AND dividend = 0"
+    is_hidden = f"""
+        split_factor = 1 AND dividend = 0 AND abs(return_vendor) < -return_pit AND {hidden} > 1 + {HIDDEN_ADJUSTMENT}D
+        AND abs({hidden} - round(2 * {hidden}) / 2) > {SPLIT_TOLERANCE}D * {hidden}"""
     traces = {
         "fractional_split": (f"split_factor > 1 AND split_factor < {FRACTIONAL_SPLIT_LIMIT}D", "split_factor"),
         "large_payout": (f"dividend * split_factor >= {LARGE_PAYOUT_YIELD}D * previous_close", "1 + dividend / close"),
-        "hidden_adjustment": (f"{no_action} AND return_pit < 0 AND {hidden} > 1 + {HIDDEN_ADJUSTMENT}D", hidden),
+        "hidden_adjustment": (is_hidden, hidden),
     }
     cases = " ".join(
         f"WHEN {test} THEN struct('{reason}' AS reason, {factor} AS adjustment_factor)"

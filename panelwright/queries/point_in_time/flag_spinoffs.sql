@@ -2,9 +2,11 @@
 SELECT asset_id, date, return_pit, return_vendor,
        CASE WHEN split_factor > 1 AND split_factor < 1.25 THEN 'fractional_split'
             WHEN dividend * split_factor >= 0.1 * previous_close THEN 'large_payout'
-            WHEN split_factor = 1 AND dividend = 0 AND return_pit < 0 AND (1 + return_vendor) / (1 + return_pit) > 1.02
-                THEN 'hidden_adjustment' END AS reason,
+            WHEN split_factor = 1 AND dividend = 0 AND return_pit < -abs(return_vendor) AND implied > 1.02
+                 AND abs(round(2 * implied) / 2 / implied - 1) > 0.01 THEN 'hidden_adjustment' END AS reason,
        CASE reason WHEN 'fractional_split' THEN split_factor WHEN 'large_payout' THEN (close + dividend) / close
-            ELSE (1 + return_vendor) / (1 + return_pit) END AS adjustment_factor,
+            ELSE implied END AS adjustment_factor,
        1 / adjustment_factor AS confidence
-FROM total_return_index JOIN priced_bars USING (asset_id, date, close) WHERE reason IS NOT NULL
+FROM (SELECT *, (1 + return_vendor) / (1 + return_pit) AS implied
+      FROM total_return_index JOIN priced_bars USING (asset_id, date, close))
+WHERE reason IS NOT NULL

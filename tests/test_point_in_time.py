@@ -72,8 +72,9 @@ def test_a_missed_split_is_stored_as_a_divergent_day(make_store):
 
 
 def test_planted_spinoffs_are_flagged_and_ordinary_actions_are_not(make_store):
-    closes = [100.0, 50.0, 49.0, 46.0, 36.0, 27.0, 20.0]
-    adjusted = [20.0] * 6 + [20 * 20 / 27]
+    closes = [100.0, 50.0, 49.0, 46.0, 36.0, 27.0, 13.5, 10.0, 9.0]
+    # The last three days are a missed two-for-one split, a true loss and a placeholder.
+    adjusted = [20.0] * 7 + [20 * 10 / 13.5, 99_999.0]
     store = make_store(
         dim_asset=[asset(A)],
         raw_price_daily=[{**row, "adjusted_close": a} for row, a in zip(bars(A, "2024-01-01", closes), adjusted)],
