@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.plans import audits, builds, histories, identity, ingest, layers, prices, research, series, universe
+from panelwright.plans import (
+    acceptance,
+    audits,
+    builds,
+    histories,
+    identity,
+    ingest,
+    layers,
+    prices,
+    research,
+    series,
+    universe,
+)
 from panelwright.queries.catalogue import QUERIES
 from panelwright.session import build_session
 from panelwright.settings import Anchors, DateRange, load_settings
@@ -59,7 +71,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     builds.build_point_in_time_panel,
     audits.database_status,
     audits.audit_store,
-    audits.benchmark_suite,
+    acceptance.benchmark_suite,
     research.price_history,
     research.corporate_action_history,
     research.research_sample,
@@ -123,7 +135,9 @@ def build_parser() -> argparse.ArgumentParser:
             flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **_OPTIONS.get(name, {}))
             if name == "inbox":
-                command.add_argument("--interval", help="keep watching, such as '1 minute' (default: catch up and stop)")
+                command.add_argument(
+                    "--interval", help="keep watching, such as '1 minute' (default: catch up and stop)"
+                )
     query = commands.add_parser("query", help="Run one of the named queries on the store's folder")
     query.add_argument("query", choices=sorted(QUERIES), metavar="name")
     return parser
@@ -138,7 +152,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     store = Store(spark, root, seed)
     try:
         rows = QUERIES[options["query"]](spark, root) if "query" in options else _run(store, **options)
-    except audits.BuildRejected as rejection:
+    except acceptance.BuildRejected as rejection:
         print(rejection.report.render())
         return 1
     if rows is not None and output:

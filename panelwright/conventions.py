@@ -46,6 +46,9 @@ CORE_CURRENCIES = tuple(
 
 WORLD_REGION = "Global"
 
+# Which of two records came first: the response that landed earlier, then the position within it.
+LANDING_ORDER = ("arrival", "entry_no")
+
 # An instrument's rows in time order. It has at most one per day, so the calendar bounds these windows.
 BY_DATE = "PARTITION BY asset_id ORDER BY date"
 BY_MONTH = "PARTITION BY asset_id ORDER BY month"

@@ -27,6 +27,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def as_metrics(summary: DataFrame, name: str = "metric") -> DataFrame:
+    """Turn a row of counts into one row per count, with the count's column name and its value ``n``."""
+    pairs = ", ".join(f"'{column}', {column}" for column in summary.columns)
+    return summary.selectExpr(f"stack({len(summary.columns)}, {pairs}) AS ({name}, n)")
+
+
 def where_in(rows: DataFrame, column: str, values: Iterable[str] | None) -> DataFrame:
     """The rows whose ``column`` is one of ``values``; all rows if ``values`` is None."""
     if isinstance(values, str):

@@ -21,6 +21,7 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column])
     columns = exprs(*group, *order)
     in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
     sliced = pinned(in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
+    # This window sees one row per slice, never the data.
     whole_group = f"PARTITION BY {', '.join(group)}" if group else ""
     offsets = aggregate(sliced, [*group, "_slice"], "count(*) AS _size", "max(_id) AS _last_id").selectExpr(
         *group,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwright import tables
 from panelwright.conventions import MONTH
-from panelwright.functions.frames import aggregate, exprs, union_all
+from panelwright.functions.frames import aggregate, as_metrics, exprs, union_all
 from panelwright.operators.calendars import DAY_MASK
 from panelwright.operators.universe import with_instrument
 from panelwright.operators.worklists import currencies_in_use
@@ -18,6 +18,17 @@ from panelwright.settings import ScreenSettings
 # The count above which a metric becomes an issue.
 ISSUE_LIMITS = {"null_adjusted_close": 0, "nonpositive_adjusted_close": 100, "sentinel_dividends": 0, "missing_fx": 0}
 
+CHECKED_TABLES = (
+    tables.EXCHANGES,
+    tables.ASSETS,
+    tables.PRICES,
+    tables.STAGED_PRICES,
+    tables.SPLITS,
+    tables.DIVIDENDS,
+    tables.STATEMENTS,
+    tables.FX,
+)
+
 _PRICE_FAULTS = {
     "null_close": "close IS NULL",
     "null_adjusted_close": "adjusted_close IS NULL",
@@ -96,14 +107,8 @@ def audit_metrics(prices: DataFrame, histories: DataFrame, actions: DataFrame, u
     return with_verdict.selectExpr("coalesce(metric, 'issues') AS metric", "n", "is_issue")
 
 
-def as_metrics(summary: DataFrame, name: str = "metric", value: str = "n") -> DataFrame:
-    """Turn a row of counts into one row per count."""
-    pairs = ", ".join(f"'{column}', {column}" for column in summary.columns)
-    return summary.selectExpr(f"stack({len(summary.columns)}, {pairs}) AS ({name}, {value})")
-
-
 def integrity_checks(frames: Mapping[tables.Table, DataFrame], monthly: DataFrame) -> DataFrame:
-    """Repeated keys, rows of unknown instruments, missing months and missing closes, in one pass per table."""
+    """Repeated keys, rows of unknown instruments, missing months and missing closes in ``CHECKED_TABLES``."""
     assets = frames[tables.ASSETS]
     known = assets.selectExpr("asset_id", "true AS is_known")
     repeated = f"{_total('n_rows - n_keys')} AS duplicate_key"

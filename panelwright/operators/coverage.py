@@ -26,7 +26,9 @@ _SPAN = ("min(date) AS first_date", "max(date) AS last_date")
 
 
 def table_sizes(frames: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS n_rows") for name, rows in frames.items())
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS n_rows") for name, rows in frames.items()
+    )
 
 
 def universe_summary(assets: DataFrame, largest_exchanges: int = 20) -> DataFrame:
@@ -69,7 +71,11 @@ def load_coverage(log: DataFrame) -> DataFrame:
 def fx_coverage(rates: DataFrame, assets: DataFrame) -> DataFrame:
     """The span of raw rates per currency, including currencies that are in use and have none."""
     stored = aggregate(
-        rates, ["base_currency AS currency"], "count(*) AS n_rates", "count_if(quote_currency = 'USD') AS n_usd_rates", *_SPAN
+        rates,
+        ["base_currency AS currency"],
+        "count(*) AS n_rates",
+        "count_if(quote_currency = 'USD') AS n_usd_rates",
+        *_SPAN,
     )
     return stored.join(currencies_in_use(assets), "currency", "full").selectExpr(
         "currency",

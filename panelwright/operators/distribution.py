@@ -47,7 +47,9 @@ def return_histogram(monthly: DataFrame, bins: int = 200) -> DataFrame:
         f"{sample.counts[name]}D" if varies else "double(NULL)" for name in ("low", "high", "mean", "std")
     )
     width = f"(({high} - {low}) / {bins})"
-    filled = sample.rows.selectExpr(f"least(floor({bins} * (value - {low}) / ({high} - {low})), {bins - 1}) AS id", "1 AS n")
+    filled = sample.rows.selectExpr(
+        f"least(floor({bins} * (value - {low}) / ({high} - {low})), {bins - 1}) AS id", "1 AS n"
+    )
     empty = monthly.sparkSession.range(bins, numPartitions=1).selectExpr("id", "0 AS n")
     counts = aggregate(filled.unionByName(empty).where(str(varies)), ["int(id) AS bin"], "sum(n) AS n")
     z = f"({low} + (bin + 0.5D) * {width} - {mean}) / {std}"
@@ -74,7 +76,9 @@ def return_qq(monthly: DataFrame, points: int = 2000) -> DataFrame:
             "theoretical": pa.array(normal, pa.float64()),
         }
     )
-    in_order = ranked(sample.rows, [], ["value", "tie_break"]).selectExpr("rank - 1 AS sample_rank", "value AS observed")
+    in_order = ranked(sample.rows, [], ["value", "tie_break"]).selectExpr(
+        "rank - 1 AS sample_rank", "value AS observed"
+    )
     matched = in_order.join(F.broadcast(monthly.sparkSession.createDataFrame(grid)), "sample_rank")
     return matched.selectExpr("point", "sample_rank", "observed", "theoretical")
 

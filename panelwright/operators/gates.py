@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
+from panelwright.conventions import BY_DATE, EARLIER_ROWS, LANDING_ORDER, MONTH
 from panelwright.functions.asof import AsOfLookup
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.keyed import KeyedBatch, first_per_key
@@ -15,7 +15,6 @@ from panelwright.operators.cleaning import is_sentinel
 from panelwright.operators.universe import with_instrument
 from panelwright.session import pinned
 from panelwright.settings import Anchors, GateSettings, ScreenSettings
-from panelwright.sources.market_data import LANDING_ORDER
 
 SPLIT_FACTOR_TOLERANCE = 1e-9
 
@@ -27,7 +26,9 @@ def coverage_gates(
     bars: DataFrame, assets: DataFrame, exchanges: DataFrame, gates: GateSettings = GateSettings()
 ) -> DataFrame:
     """Each instrument's completeness over its own life, against its exchange's announced calendar."""
-    days = _with_session_numbers(with_instrument(bars.selectExpr("asset_id", "date"), assets, "exchange_code"), exchanges)
+    days = _with_session_numbers(
+        with_instrument(bars.selectExpr("asset_id", "date"), assets, "exchange_code"), exchanges
+    )
     last_present = f"max(IF(is_session, session, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})"
     before_life = f"min(sessions_before) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
     lives = aggregate(
@@ -82,10 +83,16 @@ def breadth_gates(
     )
     asset_months = pinned(with_instrument(asset_months, assets, "exchange_code"))
     present = aggregate(
-        asset_months, ["exchange_code", "month"], "count(*) AS assets", "sum(bars) AS bars", "sum(sentinels) AS sentinels"
+        asset_months,
+        ["exchange_code", "month"],
+        "count(*) AS assets",
+        "sum(bars) AS bars",
+        "sum(sentinels) AS sentinels",
     )
     # A running sum of births and deaths gives the instruments alive on each day.
-    lives = aggregate(asset_months, ["asset_id", "exchange_code"], "min(first_date) AS born", "max(last_date) + 1 AS gone")
+    lives = aggregate(
+        asset_months, ["asset_id", "exchange_code"], "min(first_date) AS born", "max(last_date) + 1 AS gone"
+    )
     events = lives.selectExpr("exchange_code", "stack(2, born, 1, gone, -1) AS (date, change)")
     changes = aggregate(events, ["exchange_code", "date"], "sum(change) AS change")
     days = calendar.join(changes, ["exchange_code", "date"], "left").selectExpr(

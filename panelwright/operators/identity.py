@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from panelwright import tables
 from panelwright.conventions import ALL_ROWS, BY_DATE, EARLIER_ROWS
 from panelwright.functions.asof import asof_join
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.functions.graph import connected_components
 from panelwright.functions.joins import salt, spread, with_group_total
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
-from panelwright.operators.audit import as_metrics
 from panelwright.operators.currency import UsdConverter, with_usd_prices
 from panelwright.operators.universe import with_exchange
 from panelwright.session import pinned
@@ -178,10 +177,12 @@ def primary_listings(
     traded = traded.where("date BETWEEN start_date AND end_date")
     # A listing has at most one bar a day, so the calendar bounds its list.
     volumes = aggregate(
-        with_usd_prices(traded, converter), ["asset_id", "start_date"], "sort_array(collect_list(dollar_volume)) AS days"
+        with_usd_prices(traded, converter),
+        ["asset_id", "start_date"],
+        "sort_array(collect_list(dollar_volume)) AS days",
     ).selectExpr(f"{_LISTING_ID} AS listing_id", f"{middle('days')} AS median_dollar_volume")
-    lines = with_exchange(_with_entity(listings, entities), exchanges, "country_iso2").join(volumes, "listing_id", "left")
-    lines = lines.selectExpr(
+    lines = with_exchange(_with_entity(listings, entities), exchanges, "country_iso2")
+    lines = lines.join(volumes, "listing_id", "left").selectExpr(
         "listing_id",
         "entity_id",
         "n_listings",

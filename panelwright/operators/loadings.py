@@ -30,7 +30,9 @@ def factor_loadings(
     """
     served = regions.join(broadcast_if_small(market_sources(factors, exchanges)), "region")
     daily = factor_table(factors, "daily", THREE_FACTORS).dropna().withColumnRenamed("region", "market_region")
-    usable = with_instrument(returns.where("return_flag = 'clean' AND daily_return IS NOT NULL"), served, "market_region")
+    usable = with_instrument(
+        returns.where("return_flag = 'clean' AND daily_return IS NOT NULL"), served, "market_region"
+    )
     observations = usable.join(broadcast_if_small(daily), ["market_region", "date"])
 
     variables = [*SLOPES, "excess"]

@@ -29,7 +29,9 @@ def vintage_snapshot(payloads: DataFrame) -> DataFrame:
     is_good = f"IF(data_type = 'fundamentals', {is_document('parsed')}, {array_length('parsed')} IS NOT NULL)"
     good = of_type(payloads, *HISTORY_TYPES, "fundamentals").where(f"exists(array({PARSED_BODY}), parsed -> {is_good})")
     fetches = aggregate(
-        good.selectExpr(*feed, "vintage_id", "struct(arrival, vintage_id, sha2(body, 256) AS response_sha256) AS response"),
+        good.selectExpr(
+            *feed, "vintage_id", "struct(arrival, vintage_id, sha2(body, 256) AS response_sha256) AS response"
+        ),
         [*feed, "vintage_id AS since"],
         "max(response) AS latest",
     )
@@ -51,7 +53,9 @@ def vendor_revisions(prices: DataFrame, staged: DataFrame) -> DataFrame:
     """The stored values that differ in the latest download of the same bar, which a merge would ignore."""
     fields = (*tables.PRICE_FIELDS, "volume")
     latest = first_per_key(staged, tables.BAR_KEY, ["-arrival"])
-    sent = KeyedBatch(latest.selectExpr(*tables.BAR_KEY, "arrival", f"struct({', '.join(fields)}) AS sent"), tables.BAR_KEY)
+    sent = KeyedBatch(
+        latest.selectExpr(*tables.BAR_KEY, "arrival", f"struct({', '.join(fields)}) AS sent"), tables.BAR_KEY
+    )
     compared = ", ".join(f"'{name}', double({name}), double(sent.{name}), {name} <=> sent.{name}" for name in fields)
     values = sent.narrow(prices).join(sent.rows, list(tables.BAR_KEY)).selectExpr(
         *tables.BAR_KEY, f"stack({len(fields)}, {compared}) AS (field, stored_value, staged_value, agrees)", "arrival"

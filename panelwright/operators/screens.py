@@ -48,7 +48,9 @@ def static_screens(assets: DataFrame, exchanges: DataFrame, tokens: Sequence[str
     )
 
 
-def with_screen_flags(cleaned: DataFrame, exchanges: DataFrame, screens: ScreenSettings = ScreenSettings()) -> DataFrame:
+def with_screen_flags(
+    cleaned: DataFrame, exchanges: DataFrame, screens: ScreenSettings = ScreenSettings()
+) -> DataFrame:
     """Add ``screen_flags`` to cleaned bars, and a ``screened_return`` that is null for reversed spikes."""
     lookback = screens.stale_run - 1
     repeats = " AND ".join(f"close = lag(close, {n + 1}) OVER ({BY_DATE})" for n in range(lookback))

@@ -17,7 +17,9 @@ LOWEST_TIER = 4
 
 _IS_CATALOGUE = f"exchange_code IN ({literals(CATALOGUE_EXCHANGES)})"
 # What a symbol list says about an instrument.
-_LISTED = "ticker exchange_code isin name asset_class vendor_type currency country_domicile is_active ticker_api".split()
+_LISTED = """
+    ticker exchange_code isin name asset_class vendor_type currency country_domicile is_active ticker_api
+""".split()
 
 
 def with_instrument(rows: DataFrame, assets: DataFrame, *columns: str) -> DataFrame:
@@ -77,7 +79,9 @@ def classify_symbols(symbols: DataFrame, exchanges: DataFrame) -> DataFrame:
         """CASE exchange_code WHEN 'FOREX' THEN 'Currency' WHEN 'CC' THEN 'Crypto'
                 WHEN 'INDX' THEN coalesce(vendor_type, 'Index') WHEN 'GBOND' THEN coalesce(vendor_type, 'Bond')
                 ELSE vendor_type END AS vendor_type""",
-    ).selectExpr("*", f"IF(exchange_code = 'INDX', 'index', {conventions.asset_class_of('vendor_type')}) AS asset_class")
+    )
+    asset_class = f"IF(exchange_code = 'INDX', 'index', {conventions.asset_class_of('vendor_type')})"
+    typed = typed.selectExpr("*", f"{asset_class} AS asset_class")
     return typed.selectExpr(
         "arrival",
         "entry_no",

@@ -1,75 +1,50 @@
-"""Jobs that judge the store. None of them changes its market data."""
+"""Status and audit of a store. Neither changes a table."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import chain
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.functions.frames import aggregate, one_row, union_all
-from panelwright.functions.text import literal, literals
-from panelwright.operators import audit, coverage, gates, identity, panel, portfolios, quality, total_return
-from panelwright.operators.universe import with_instrument
+from panelwright.operators import audit, coverage, panel, quality
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report, render_sections, save_report
+from panelwright.plans.report import Report, render_section, save_report
 from panelwright.session import concurrently, pinned
-from panelwright.settings import Anchors, Settings
-from panelwright.sources import legacy
+from panelwright.settings import Settings
 from panelwright.store import Store
 
-logger = logging.getLogger(__name__)
-
-
-class BuildRejected(Exception):
-    """An acceptance gate failed. ``report`` has every gate's verdict."""
-
-    def __init__(self, report: Report) -> None:
-        super().__init__(report.headline)
-        self.report = report
-
 
 def database_status(store: Store, derived: bool = False) -> Report:
     """Count the rows of the source tables, and with ``derived`` also of every other table that is built."""
-    others = [table for table in tables.ALL_TABLES if table not in tables.SOURCE_TABLES] if derived else []
     data = Datasets(store)
-    sizes = coverage.table_sizes({t.name: data[t] for t in (*tables.SOURCE_TABLES, *filter(store.has, others))})
-    return Report("database_status", sizes, details={"Tables": sizes, "Universe": coverage.universe_summary(data.assets)})
+    built = filter(store.has, tables.ALL_TABLES) if derived else ()
+    sizes = _table_sizes(data, (*tables.SOURCE_TABLES, *built))
+    details = {"Tables": sizes, "Universe": coverage.universe_summary(data.assets)}
+    return Report("database_status", sizes, details=details)
 
 
 def audit_store(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
     """Audit prices, corporate actions and currency cover, and save a report. The rows are the metrics."""
     data = Datasets(store, settings, exchanges, shared=["histories"])
+    overviews = {
+        "Panel": lambda: panel.panel_profile(data.panel),
+        "Quality scores": lambda: quality.quality_distribution(data.quality_scores),
+        "Tables": lambda: _table_sizes(data, filter(store.has, tables.ALL_TABLES)),
+        "Universe": lambda: coverage.universe_summary(data.assets),
+        "Load attempts": lambda: coverage.load_coverage(data[tables.LOAD_LOG]),
+        "Currencies": lambda: coverage.fx_coverage(data[tables.FX], data.assets),
+        "Factors": lambda: coverage.factor_coverage(data[tables.FACTORS]),
+    }
 
-    def measure() -> DataFrame:
-        actions = audit.corporate_action_profile(data[tables.SPLITS], data[tables.DIVIDENDS], data.assets, settings.screens)
-        prices, uncovered = audit.raw_price_profile(data.prices, data.assets), audit.missing_fx(data.assets, data[tables.FX])
-        return pinned(audit.audit_metrics(prices, data.histories, actions, uncovered))
+    def describe(title: str) -> str:
+        return render_section(title, overviews[title]())
 
-    def describe_sources() -> list[str]:
-        return render_sections(
-            {
-                "Tables": coverage.table_sizes({table.name: data[table] for table in filter(store.has, tables.ALL_TABLES)}),
-                "Universe": coverage.universe_summary(data.assets),
-                "Load attempts": coverage.load_coverage(data[tables.LOAD_LOG]),
-                "Currencies": coverage.fx_coverage(data[tables.FX], data.assets),
-                "Factors": coverage.factor_coverage(data[tables.FACTORS]),
-            }
-        )
+    actions = {title: partial(describe, title) for title in overviews} | {"Metrics": partial(_metrics, data)}
+    *sections, metrics = concurrently(store.spark, actions).values()
+    sections.append(render_section("Metrics", metrics))
 
-    parts = {
-        "sources": describe_sources,
-        "panel": lambda: render_sections({"Panel": panel.panel_profile(data.panel)}),
-        "scores": lambda: render_sections({"Quality scores": quality.quality_distribution(data.quality_scores)}),
-        "metrics": measure,
-    }
-    *described, metrics = concurrently(store.spark, parts).values()
-    sections = [*chain(*described), *render_sections({"Metrics": metrics})]
     issues = sorted(metrics.where("is_issue AND metric <> 'issues'").collect())
     verdict = "FAIL" if issues else "PASS"
     findings = (f"- {row.metric}: {row.n}, where at most {audit.ISSUE_LIMITS[row.metric]} pass" for row in issues)
@@ -77,72 +52,17 @@ def audit_store(store: Store, exchanges: Sequence[str] | None = None, settings:
     return Report("audit_store", metrics, {"verdict": verdict, "issues": len(issues), "report": path})
 
 
-def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Settings(), enforce: bool = True) -> Report:
-    """Run every acceptance gate and say whether the build is fit for publication.
-
-    What each gate checked is stored as evidence, and a validation report is saved. A gate that checks
-    nothing fails, and so does one that breaks. With ``enforce``, any failure then raises
-    :class:`BuildRejected`. The rows give each gate's verdict and the overall one.
-    """
-    checks = _acceptance_checks(Datasets(store, settings, shared=["equity_months"]), anchors)
-    gathered = concurrently(store.spark, {gate: partial(_evidence, store, gate, check) for gate, check in checks.items()})
-    evidence = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
-
-    expected = one_row(store.spark, f"explode(array({literals(checks)})) AS gate")
-    judged = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
-    per_gate = pinned(aggregate(evidence.unionByName(expected, allowMissingColumns=True), ["gate"], *judged))
-    verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *judged))
-    failed = sorted(row.gate for row in per_gate.where("NOT passed").collect())
-
-    examples = aggregate(evidence.where("NOT passed"), ["gate"], "count(*) AS n_failed", "min(evidence) AS example")
-    sections = render_sections({"Gates": verdicts, f"Evidence (in full in {tables.GATE_EVIDENCE.name})": examples})
-    path = save_report(store, "Validation", sections, f"FAIL: {', '.join(failed)}" if failed else "PASS")
-    report = Report("benchmark_suite", verdicts, {"failed_gates": failed, "report": path}, {"Gates": verdicts})
-    if failed and enforce:
-        raise BuildRejected(report)
-    return report
-
-
-def integrity_checks(data: Datasets) -> DataFrame:
-    return audit.integrity_checks(data, data.monthly_returns)
-
-
-def extract_crosscheck(data: Datasets) -> DataFrame:
-    extract = with_instrument(legacy.read_prices(data[tables.PAYLOADS]), data.assets)
-    return gates.benchmark_crosscheck(extract, data.bars, data.settings.gates)
-
-
-def _acceptance_checks(data: Datasets, anchors: Anchors) -> dict[str, Callable[[], DataFrame]]:
-    settings, factors = data.settings, data[tables.FACTORS]
-
-    def integrity() -> DataFrame:
-        stored = integrity_checks(data).where(f"table_name <> '{tables.STAGED_PRICES.name}'")
-        return stored.selectExpr("*", "n_violations = 0 AS passed")
-
-    def replicated_factors() -> DataFrame:
-        months = portfolios.factor_replication(
-            data.equity_months, data[tables.STATEMENTS], factors, settings.lags, settings.gates
-        )
-        return months.selectExpr("factor_name", "correlation", "passed").distinct()
-
-    return {
-        "integrity": integrity,
-        "identity": lambda: identity.identity_violations(data.listings, data.entities).selectExpr("*", "n = 0 AS passed"),
-        "completeness": lambda: gates.coverage_gates(data.bars, data.assets, data[tables.EXCHANGES], settings.gates),
-        "breadth": lambda: gates.breadth_gates(data.bars, data.assets, data.calendar, settings.screens, settings.gates),
-        "anchors": lambda: gates.anchor_checks(data.total_returns, factors, data.market_lead_lag, anchors, settings.gates),
-        "vendor_returns": lambda: total_return.reconcile_returns(data.total_returns, settings.gates),
-        "independent_extract": partial(extract_crosscheck, data),
-        "factors": replicated_factors,
-    }
+def _table_sizes(data: Datasets, counted: Iterable[tables.Table]) -> DataFrame:
+    return coverage.table_sizes({table.name: data[table] for table in counted})
 
 
-def _evidence(store: Store, gate: str, check: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return pinned(check().selectExpr(f"'{gate}' AS gate", "passed", "to_json(struct(*)) AS evidence"))
-    except (PySparkException, Py4JJavaError) as error:
-        logger.exception("The gate %s could not be evaluated.", gate)
-        return one_row(
-            store.spark,
-            f"'{gate}' AS gate", "false AS passed", f"{literal(str(error).splitlines()[0])} AS evidence"
+def _metrics(data: Datasets) -> DataFrame:
+    splits, dividends = data[tables.SPLITS], data[tables.DIVIDENDS]
+    return pinned(
+        audit.audit_metrics(
+            audit.raw_price_profile(data.prices, data.assets),
+            data.histories,
+            audit.corporate_action_profile(splits, dividends, data.assets, data.settings.screens),
+            audit.missing_fx(data.assets, data[tables.FX]),
         )
+    )

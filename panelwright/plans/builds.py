@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.operators import calendars, cleaning, point_in_time, risk, screens
-from panelwright.operators.audit import as_metrics
 from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
 from panelwright.plans.audits import audit_store

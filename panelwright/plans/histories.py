@@ -141,7 +141,9 @@ class _Campaign:
         is_skipped = "is_done" if resume else "false"
         self._due = Counted(due.selectExpr("asset_id", "exchange_code", "is_done"), skipped=f"count_if({is_skipped})")
         if not self._due.counts["rows"]:
-            logger.warning("The universe has no instrument on %s that is due for %s.", exchanges or "any exchange", data_type)
+            logger.warning(
+                "The universe has no instrument on %s that is due for %s.", exchanges or "any exchange", data_type
+            )
 
         pending = self._due.rows.where(f"NOT {is_skipped}").drop("is_done")
         payloads = of_type(store.read(tables.PAYLOADS), data_type)
@@ -166,7 +168,9 @@ class _Campaign:
         tally["rejected_records"] = "coalesce(sum(n_rejected), 0)"
         written = self.store.append(tables.LOAD_LOG, attempts, keep=["arrival", "n_rejected"], tally=tally)
         counts = {name: written.counts[name] for name in tally}
-        return Written(written.rows, {"attempts": written.counts["rows"], **counts, "skipped": self._due.counts["skipped"]})
+        return Written(
+            written.rows, {"attempts": written.counts["rows"], **counts, "skipped": self._due.counts["skipped"]}
+        )
 
 
 def _load_feed(campaign: _Campaign, feed: HistoryFeed, dates: DateRange) -> Report:

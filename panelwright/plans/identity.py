@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from panelwright import tables
 from panelwright.operators import identity
 from panelwright.plans.datasets import Datasets
@@ -17,23 +15,24 @@ _IS_DOUBTFUL = f"confidence < {identity.ISIN_CONFIDENCE}D"
 def build_listings(store: Store) -> Report:
     """Cut the instruments' histories into listings."""
     data = Datasets(store)
-    written = store.replace(tables.LISTINGS, identity.listing_intervals(data.bars, data.assets, data[tables.SYMBOL_HISTORY]))
+    written = store.replace(
+        tables.LISTINGS, identity.listing_intervals(data.bars, data.assets, data[tables.SYMBOL_HISTORY])
+    )
     return Report("build_listings", written.rows, written.counts)
 
 
 def build_entities(store: Store) -> Report:
     """Resolve listings into permanent securities, and store the links that this rests on."""
     matches = Datasets(store).listing_matches
-    results = {
-        tables.ENTITIES: (identity.resolve_entities, {"entities": "count_if(listing_id = entity_id)"}),
-        tables.ENTITY_LINKS: (identity.entity_links, {"low_confidence_links": f"count_if({_IS_DOUBTFUL})"}),
+    writes = {
+        "entities": lambda: store.replace(
+            tables.ENTITIES, identity.resolve_entities(matches), tally={"entities": "count_if(listing_id = entity_id)"}
+        ),
+        "links": lambda: store.replace(
+            tables.ENTITY_LINKS, identity.entity_links(matches), tally={"doubtful_links": f"count_if({_IS_DOUBTFUL})"}
+        ),
     }
-
-    def write(table: tables.Table):
-        operator, tally = results[table]
-        return store.replace(table, operator(matches), tally=tally)
-
-    entities, links = concurrently(store.spark, {table: partial(write, table) for table in results}).values()
+    entities, links = concurrently(store.spark, writes).values()
     details = {"Low-confidence links": links.rows.where(_IS_DOUBTFUL)}
     return Report("build_entities", entities.rows, {**links.counts, **entities.counts}, details)
 

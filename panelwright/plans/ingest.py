@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.conventions import BENCHMARK_EXCHANGES, SHARE_CLASSES
+from panelwright.conventions import BENCHMARK_EXCHANGES, LANDING_ORDER, SHARE_CLASSES
 from panelwright.functions.frames import aggregate, one_row, union_all, where_in
 from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import first_per_key
@@ -23,7 +23,6 @@ from panelwright.session import concurrently
 from panelwright.settings import SAMPLE_END
 from panelwright.sources import legacy
 from panelwright.sources.landing import read_landing_folder
-from panelwright.sources.market_data import LANDING_ORDER
 from panelwright.store import Store, Written
 
 LOADED_TABLES = (tables.ASSETS, tables.PRICES, tables.SPLITS, tables.DIVIDENDS, tables.FX, tables.FACTORS, tables.MACRO)

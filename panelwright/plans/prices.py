@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.conventions import PSEUDO_EXCHANGES
+from panelwright.conventions import LANDING_ORDER, PSEUDO_EXCHANGES
 from panelwright.functions.frames import aggregate, where_in
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators.cleaning import first_versions
@@ -22,7 +22,9 @@ from panelwright.store import Store
 def merge_staged_prices(store: Store) -> Report:
     """Add the first version of every staged bar that the price table lacks. The rows are the added bars."""
     staged = first_versions(store.read(tables.STAGED_PRICES))
-    added = store.insert_new(tables.PRICES, staged.selectExpr("*", "substring_index(asset_id, ':', 1) AS exchange_code"))
+    added = store.insert_new(
+        tables.PRICES, staged.selectExpr("*", "substring_index(asset_id, ':', 1) AS exchange_code")
+    )
     return Report("merge_staged_prices", added.rows, {"added": added.counts["rows"]})
 
 
@@ -47,4 +49,4 @@ def bulk_files(store: Store, payloads: DataFrame) -> DataFrame:
 def bulk_bars(store: Store, files: DataFrame) -> DataFrame:
     """The first version in ``files`` of each known instrument's bar."""
     bars = match_tickers(market_data.read_bulk_bars(files), store.read(tables.ASSETS))
-    return first_per_key(bars, tables.BAR_KEY, market_data.LANDING_ORDER)
+    return first_per_key(bars, tables.BAR_KEY, LANDING_ORDER)

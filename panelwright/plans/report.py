@@ -7,12 +7,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from panelwright.session import concurrently
 from panelwright.store import Store
 
 logger = logging.getLogger(__name__)
@@ -41,24 +39,17 @@ class Report:
         return f"{self.job}: {', '.join(f'{name}={value}' for name, value in self.counts.items()) or 'done'}"
 
     def render(self) -> str:
-        return "\n\n".join([self.headline, *render_sections(self.details)])
+        sections = (render_section(title, rows) for title, rows in self.details.items())
+        return "\n\n".join([self.headline, *sections])
 
 
-def render_sections(sections: Mapping[str, DataFrame]) -> list[str]:
-    """Each summary table as Markdown under its title."""
-    if not sections:
-        return []
-    spark = next(iter(sections.values())).sparkSession
-    rendered = concurrently(spark, {title: partial(render_table, rows) for title, rows in sections.items()})
-    return [f"## {title}\n\n{table}" for title, table in rendered.items()]
-
-
-def render_table(rows: DataFrame) -> str:
-    """A summary table as Markdown. One that is too long for a reader is cut, and says so."""
+def render_section(title: str, rows: DataFrame) -> str:
+    """A summary table as Markdown under its title. One that is too long for a reader is cut, and says so."""
     shown = rows.orderBy(*range(1, len(rows.columns) + 1)).take(SHOWN_ROWS + 1)
     lines = [rows.columns, ["---"] * len(rows.columns), *(map(_cell, row) for row in shown[:SHOWN_ROWS])]
     table = "\n".join(f"| {' | '.join(cells)} |" for cells in lines)
-    return table if len(shown) <= SHOWN_ROWS else f"{table}\n\nOnly the first {SHOWN_ROWS} rows are shown."
+    cut = [f"Only the first {SHOWN_ROWS} rows are shown."] if len(shown) > SHOWN_ROWS else []
+    return "\n\n".join([f"## {title}", table, *cut])
 
 
 def save_report(store: Store, title: str, sections: Sequence[str], verdict: str) -> str:

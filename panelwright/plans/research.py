@@ -19,7 +19,9 @@ def price_history(store: Store, asset_id: str, start: date) -> Report:
     summary = bars.selectExpr(
         "count(*) AS n_rows", "min(date) AS first_date", "max(date) AS last_date", "max_by(close, date) AS latest_close"
     )
-    return Report("price_history", bars.selectExpr("date", *tables.PRICE_FIELDS, "volume"), details={"Summary": summary})
+    return Report(
+        "price_history", bars.selectExpr("date", *tables.PRICE_FIELDS, "volume"), details={"Summary": summary}
+    )
 
 
 def corporate_action_history(store: Store, asset_id: str, start: date) -> Report:

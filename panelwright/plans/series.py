@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from panelwright import tables
+from panelwright.conventions import LANDING_ORDER
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators.worklists import required_currencies
 from panelwright.plans.report import Report
@@ -31,7 +32,7 @@ def load_factors(store: Store) -> Report:
     """Load the Fama-French archives, the q-factors and the TED spread."""
     files = of_type(store.read(tables.PAYLOADS), *factor_files.FACTOR_FILE_TYPES)
     values = factor_files.read_factor_values(files)
-    added = store.insert_new(tables.FACTORS, first_per_key(values, tables.FACTORS.key, market_data.LANDING_ORDER))
+    added = store.insert_new(tables.FACTORS, first_per_key(values, tables.FACTORS.key, LANDING_ORDER))
     unreadable = files.selectExpr("arrival", "data_type", "source_key").join(values, "arrival", "left_anti")
     return Report("load_factors", added.rows, {"added": added.counts["rows"]}, {"Unreadable files": unreadable})
 

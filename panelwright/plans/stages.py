@@ -12,7 +12,9 @@ from panelwright.store import Store
 logger = logging.getLogger(__name__)
 
 
-def run_stages(store: Store, job: str, stages: Mapping[str, Callable[[], Report]], run_id: str | None) -> dict[str, str]:
+def run_stages(
+    store: Store, job: str, stages: Mapping[str, Callable[[], Report]], run_id: str | None
+) -> dict[str, str]:
     """Run the stages in order, skipping those that an earlier attempt with the same ``run_id`` finished.
 
     Every stage can be repeated, so a restart under a new id is safe too and merely slower. Returns the id,

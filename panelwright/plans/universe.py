@@ -80,8 +80,11 @@ def purge_exchanges(store: Store, exchanges: Sequence[str] | None = None, confir
     return Report("purge_exchanges", rows, {"bars_deleted" if confirm else "bars_to_delete": doomed.counts["bars"]})
 
 
-def _rows_per_exchange(registry: DataFrame, assets: DataFrame, prices: DataFrame, log: DataFrame, suffix: str) -> DataFrame:
+def _rows_per_exchange(
+    registry: DataFrame, assets: DataFrame, prices: DataFrame, log: DataFrame, suffix: str
+) -> DataFrame:
     located = universe.with_instrument(price_spans(prices), assets, "exchange_code")
     bars = aggregate(located, ["exchange_code"], f"sum(n_bars) AS price_rows_{suffix}")
     attempts = aggregate(log, ["exchange_code"], f"count(*) AS log_rows_{suffix}")
-    return registry.selectExpr("exchange_code").join(bars, "exchange_code", "left").join(attempts, "exchange_code", "left")
+    codes = registry.selectExpr("exchange_code")
+    return codes.join(bars, "exchange_code", "left").join(attempts, "exchange_code", "left")

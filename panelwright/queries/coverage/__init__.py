@@ -21,7 +21,9 @@ def database_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.database_status(Store.open(spark, data_dir)).rows
 
 
-def price_history(spark: SparkSession, data_dir: str, asset_id: str = FEATURED_ASSET, start: date = RECENT) -> DataFrame:
+def price_history(
+    spark: SparkSession, data_dir: str, asset_id: str = FEATURED_ASSET, start: date = RECENT
+) -> DataFrame:
     """One instrument's raw bars from a date on."""
     return research.price_history(Store.open(spark, data_dir), asset_id, start).rows
 

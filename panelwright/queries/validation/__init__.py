@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
 from panelwright.operators import audit, calendars, currency, gates, provenance
-from panelwright.plans import audits, ingest
+from panelwright.plans import acceptance, audits, ingest
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.coverage import FEATURED_ASSET
 from panelwright.settings import Anchors
@@ -42,7 +42,7 @@ def missing_fx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, orphan rows, missing months and missing closes across the store."""
-    return audits.integrity_checks(Datasets.at(spark, data_dir))
+    return acceptance.integrity_checks(Datasets.at(spark, data_dir))
 
 
 def coverage_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def anchor_checks(spark: SparkSession, data_dir: str, anchors: Anchors = KNOWN_E
 
 def benchmark_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored returns against those of the independent legacy extract."""
-    return audits.extract_crosscheck(Datasets.at(spark, data_dir))
+    return acceptance.extract_crosscheck(Datasets.at(spark, data_dir))
 
 
 def benchmark_suite(spark: SparkSession, data_dir: str, anchors: Anchors = KNOWN_EVENTS) -> DataFrame:
     """Run every acceptance gate, and return the verdicts whether or not the build is fit for publication."""
-    return audits.benchmark_suite(Store.branch(spark, data_dir), anchors, enforce=False).rows
+    return acceptance.benchmark_suite(Store.branch(spark, data_dir), anchors, enforce=False).rows
 
 
 def payload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

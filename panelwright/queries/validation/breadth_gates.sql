@@ -1,6 +1,7 @@
 -- uses: asset_history_stats trading_calendar
 WITH expected AS (
-    SELECT c.exchange_code, date_trunc('month', date)::DATE AS month, count(asset_id) FILTER (is_trading_day) AS n_expected
+    SELECT c.exchange_code, date_trunc('month', date)::DATE AS month,
+           count(asset_id) FILTER (is_trading_day) AS n_expected
     FROM trading_calendar c
     LEFT JOIN asset_history_stats s ON s.exchange_code = c.exchange_code AND date BETWEEN first_date AND last_date
     GROUP BY ALL

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright import tables
+from panelwright.conventions import LANDING_ORDER
 from panelwright.functions.frames import union_all
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.parsing import as_date, as_number
 from panelwright.functions.text import literals, stripped
-from panelwright.sources.market_data import LANDING_ORDER
 from panelwright.sources.records import Field, csv_records, of_type
 
 FACTOR_FILE_TYPES = ("factor_archive", "q_factors", "ted_spread")
@@ -90,10 +90,10 @@ def _archive_values(payloads: DataFrame) -> DataFrame:
     digits = f"concat({stripped('cells[0]')}, IF(frequency = 'daily', '', '01'))"
     dashed = rf"regexp_replace(regexp_extract({digits}, r'^\d{{8}}$', 0), '(....)(..)(..)', '$1-$2-$3')"
     named = f"transform(names, (name, n) -> struct(name AS factor_name, {stripped('get(cells, n + 1)')} AS cell))"
-    # Later filters then see only generated columns. On a column of the file, they would repeat all the steps above.
+    dated = f"transform(block, cells -> struct({as_date(dashed)} AS date, {named} AS cells))"
+    # Only generated columns go on. A later filter on a column of the file would repeat all the steps above.
     lines = blocks.where("frequency IS NOT NULL").selectExpr(
-        "* EXCEPT (block, names)",
-        f"posexplode(transform(block, cells -> struct({as_date(dashed)} AS date, {named} AS cells))) AS (line_no, line)",
+        "* EXCEPT (block, names)", f"posexplode({dated}) AS (line_no, line)"
     )
     values = lines.selectExpr("*", "posexplode(line.cells) AS (column_no, sent)").selectExpr(
         "*",

@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.conventions import asset_class_of, asset_id_of
+from panelwright.conventions import LANDING_ORDER, asset_class_of, asset_id_of
 from panelwright.functions.frames import one_row
 from panelwright.functions.text import literal
-from panelwright.sources.market_data import DATE_FIELD, LANDING_ORDER
+from panelwright.sources.market_data import DATE_FIELD
 from panelwright.sources.records import Field, csv_records, of_type
 
 EXCHANGE = "US"

@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from panelwright import tables
+from panelwright.conventions import LANDING_ORDER
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.parsing import as_date, as_number
 from panelwright.settings import DateRange
 from panelwright.sources.records import PARSED_BODY, Field, array_length, json_entries, json_records, of_type
 
-LANDING_ORDER = ("arrival", "entry_no")
-
 DATE_FIELD = Field("date", "date")
 BAR_FIELDS = (DATE_FIELD, *(Field(name, "double") for name in tables.PRICE_FIELDS), Field("volume", "bigint"))
 

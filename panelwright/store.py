@@ -8,7 +8,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,17 @@ MAX_REPLACEMENTS = 24
 _SEED_FILE = "_seed"
 
 
+class Extras(TypedDict, total=False):
+    """What any write can do on the side.
+
+    ``keep`` names further columns to hand back with the written rows; they are no part of the table.
+    ``tally`` names aggregates to take while writing.
+    """
+
+    keep: Sequence[str]
+    tally: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Written:
     """The rows of one write, read back from its files, and the counts taken while they were written."""
@@ -96,31 +107,33 @@ class Store:
         columns = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items())
         return self._scan(table, paths, earlier).selectExpr(*columns)
 
-    def append(self, table: Table, rows: DataFrame, **options: Any) -> Written:
-        """Add the rows as they are. Like every write, this takes the ``keep`` and ``tally`` of :meth:`_write`."""
-        path, written = self._write(table, rows, **options)
+    def append(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
+        """Add the rows as they are. In every write, columns of the table that ``rows`` lack become null."""
+        path, written = self._write(table, rows, **extras)
         segments = self._segments(table)
         if written.counts["rows"] or not segments:
             self._publish(table, [*segments, _Segment(path)])
         return written
 
-    def insert_new(self, table: Table, rows: DataFrame, **options: Any) -> Written:
+    def insert_new(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Add those of the distinctly keyed rows whose key is not stored yet. Stored rows never change."""
         if self.has(table):
             rows = not_stored(rows, self.read(table), table.key)
-        return self.append(table, rows, **options)
+        return self.append(table, rows, **extras)
 
-    def replace(self, table: Table, rows: DataFrame, exchanges: Sequence[str] | None = None, **options: Any) -> Written:
+    def replace(
+        self, table: Table, rows: DataFrame, exchanges: Sequence[str] | None = None, **extras: Unpack[Extras]
+    ) -> Written:
         """Let the rows stand in for the given exchanges, or for the whole table if none are named."""
-        path, written = self._write(table, rows, **options)
+        path, written = self._write(table, rows, **extras)
         kept = [] if exchanges is None else self._segments(table)
         self._publish(table, [*kept, _Segment(path, replaces_exchanges=list(exchanges) if kept else ())])
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, **options: Any) -> Written:
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, **extras: Unpack[Extras]) -> Written:
         """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``."""
         segments = self._segments(table)
-        writes = {"rows": partial(self._write, table, rows, **options)}
+        writes = {"rows": partial(self._write, table, rows, **extras)}
         if segments and keys is not None:
             writes["keys"] = partial(self._write, _key_table(table), keys)
         done = concurrently(self.spark, writes)
@@ -143,11 +156,7 @@ class Store:
     def _write(
         self, table: Table, rows: DataFrame, keep: Sequence[str] = (), tally: Mapping[str, str] | None = None
     ) -> tuple[str, Written]:
-        """Write a new folder, sorted by key so that Parquet statistics can skip instruments and exchanges.
-
-        Columns that ``rows`` lack become null. ``keep`` names extra columns to hand back with the written
-        rows; they are no part of the table. ``tally`` names aggregates to take on the way.
-        """
+        """Write a new folder, sorted by key so that Parquet statistics can skip instruments and exchanges."""
         path = self.root.path(f"{table.name}/{uuid.uuid4().hex}")
         rows = rows.selectExpr(*_conformed(table, rows.columns), *keep)
         if table.key:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
+from panelwright.conventions import BY_DATE, EARLIER_ROWS, LANDING_ORDER, MONTH
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import KeyedBatch, first_per_key
@@ -25,7 +25,6 @@ from panelwright.plans import layers
 from panelwright.plans.prices import bulk_bars, bulk_files
 from panelwright.session import pinned
 from panelwright.settings import Settings
-from panelwright.sources.market_data import LANDING_ORDER
 from panelwright.store import Store
 from panelwright.streaming.inbox import Inbox
 
@@ -90,7 +89,9 @@ def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Se
     last_touched, last_valid = (
         f"max(IF({test}, date, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})" for test in ("is_touched", cleaning.IS_VALID_BAR)
     )
-    days = pinned(days.selectExpr("*", f"is_touched OR {last_touched} >= coalesce({last_valid}, {last_touched}) AS changes"))
+    days = pinned(
+        days.selectExpr("*", f"is_touched OR {last_touched} >= coalesce({last_valid}, {last_touched}) AS changes")
+    )
     repaired = cleaning.with_daily_returns(cleaning.valid_bars(days), settings.screens).where("changes")
     repaired = with_instrument(repaired, store.read(tables.ASSETS), "exchange_code")
     store.upsert(tables.CLEAN_PRICES, repaired, keys=days.where("changes AND was_known"))

@@ -24,7 +24,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The two hold the same rows in any order, doubles being equal up to rounding."""
-    found, wanted = (rows_of(side) if isinstance(side, DataFrame) else sorted(side, key=_order) for side in (actual, expected))
+    found, wanted = (
+        rows_of(side) if isinstance(side, DataFrame) else sorted(side, key=_order) for side in (actual, expected)
+    )
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_is_close, one, other)), f"found {one}, expected {other}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
@@ -56,4 +58,6 @@ def _is_close(one: object, other: object) -> bool:
 def _order(row: Sequence) -> tuple:
     """Sort by the exact values first, so that rounding in a double cannot pair up the wrong rows."""
     exact = ["" if isinstance(value, (int, float)) else str(value) for value in row]
-    return exact, [float(f"{value:.7g}") if isinstance(value, float) else value for value in row if isinstance(value, (int, float))]
+    return exact, [
+        float(f"{value:.7g}") if isinstance(value, float) else value for value in row if isinstance(value, (int, float))
+    ]

@@ -90,8 +90,12 @@ class _OddMarket:
     def history(self) -> Iterator[Row]:
         for asset_id in self.ids:
             for since in self.days(self.rng.randrange(4)):
-                described = {"isin": self.pick(*ISINS, *[None] * 20), "name": self.name(), "currency": self.pick(*CURRENCIES)}
-                row = {"asset_id": asset_id, "valid_from": since, "country_domicile": self.pick("US", None), **described}
+                described = {
+                    "isin": self.pick(*ISINS, *[None] * 20), "name": self.name(), "currency": self.pick(*CURRENCIES)
+                }
+                row = {
+                    "asset_id": asset_id, "valid_from": since, "country_domicile": self.pick("US", None), **described
+                }
                 yield from [row] * self.pick(1, 1, 2)
 
     def prices(self) -> Iterator[Row]:
@@ -126,7 +130,12 @@ class _OddMarket:
         for asset_id in self.ids:
             for on in self.days(self.pick(0, 25)):
                 for value in self.rng.sample((0.25, 0.5, 2.0, 0.0, -1.0, 999_999.99), self.pick(1, 2)):
-                    yield {"asset_id": asset_id, "date": on, "value": value, "unadjusted_value": self.pick(None, 0.125, 0.0)}
+                    yield {
+                        "asset_id": asset_id,
+                        "date": on,
+                        "value": value,
+                        "unadjusted_value": self.pick(None, 0.125, 0.0),
+                    }
 
     def statements(self) -> Iterator[Row]:
         quarter_ends = [date(year, month, 1) - timedelta(1) for year in range(2018, 2024) for month in (3, 6, 9, 12)]
@@ -201,14 +210,21 @@ class _OddMarket:
         def symbol() -> dict:
             kind = self.pick("Common Stock", "Common Stock", "ETF", "etf", "", None)
             described = {"Name": self.name(), "Isin": self.pick(*ISINS), "Currency": self.pick(*CURRENCIES)}
-            return record(Code=self.pick("", f"T{self.rng.randrange(40)}"), Type=kind, Country=self.pick("US", ""), **described)
+            return record(
+                Code=self.pick("", f"T{self.rng.randrange(40)}"), Type=kind, Country=self.pick("US", ""), **described
+            )
 
         def trade() -> dict:
             return record(date=sent_day(), transactionDate=sent_day(), transactionShares=number(), ownerName="")
 
         def document() -> dict:
-            periods = {name: keyed(lambda: record(filing_date=sent_day(), cash=number())) for name in ("yearly", "daily")}
-            counts = {name: keyed(lambda: record(dateFormatted=sent_day(), shares=number())) for name in ("annual", "quarterly")}
+            periods = {
+                name: keyed(lambda: record(filing_date=sent_day(), cash=number())) for name in ("yearly", "daily")
+            }
+            counts = {
+                name: keyed(lambda: record(dateFormatted=sent_day(), shares=number()))
+                for name in ("annual", "quarterly")
+            }
             return record(
                 Financials={"Cash_Flow": {**periods, "currency_symbol": "USD"}, "Notes": periods, "Balance_Sheet": 3},
                 Earnings={"History": keyed(lambda: record(reportDate=sent_day(), epsActual=number()))},

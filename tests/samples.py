@@ -68,7 +68,9 @@ def exchange(code: str, **columns: Any) -> Row:
 def asset(asset_id: str, **columns: Any) -> Row:
     code, ticker, asset_class = asset_id.split(":")
     usual = {"currency": "USD", "is_active": True, "vendor_type": "Common Stock"}
-    return {"asset_id": asset_id, "exchange_code": code, "ticker": ticker, "asset_class": asset_class, **usual, **columns}
+    return {
+        "asset_id": asset_id, "exchange_code": code, "ticker": ticker, "asset_class": asset_class, **usual, **columns
+    }
 
 
 def bar(asset_id: str, on: str | date, price: float | None, **columns: Any) -> Row:

@@ -68,7 +68,8 @@ def test_loadings_equal_least_squares(spark, data_dir):
     observations = f"""
         WITH daily AS (SELECT * FROM ({definition("preferred_factors")}) WHERE frequency = 'daily'),
         served AS (
-            SELECT asset_id, if(region IN (SELECT region FROM daily WHERE factor_name = 'mkt_rf'), region, 'Global') AS region
+            SELECT asset_id,
+                   if(region IN (SELECT region FROM daily WHERE factor_name = 'mkt_rf'), region, 'Global') AS region
             FROM ({definition("asset_regions")})),
         wide AS (
             SELECT region, date, list(value ORDER BY factor_name) AS factors FROM daily
@@ -104,7 +105,9 @@ def test_collinear_or_constant_factors_give_no_loadings(make_store, value_factor
 
 
 def _roc_area(scores, labels):
-    failures, others = (np.array([s for s, label in zip(scores, labels) if label is wanted]) for wanted in (True, False))
+    failures, others = (
+        np.array([s for s, label in zip(scores, labels) if label is wanted]) for wanted in (True, False)
+    )
     return float(np.mean(np.sign(failures[:, None] - others) / 2 + 0.5))
 
 
@@ -140,7 +143,9 @@ def test_the_delisting_model_is_undecided_without_both_labels(make_store):
 
 
 def test_fingerprints_ignore_order_and_notice_every_change(spark):
-    one, two = bar("a", "2024-01-02", 1.0, open=3.0, exchange_code="US"), bar("a", "2024-01-03", 2.0, exchange_code="US")
+    one, two = bar("a", "2024-01-02", 1.0, open=3.0, exchange_code="US"), bar(
+        "a", "2024-01-03", 2.0, exchange_code="US"
+    )
     variants = [
         [one, two],
         [two, one, {**one, "exchange_code": "LN"}],
@@ -151,7 +156,9 @@ def test_fingerprints_ignore_order_and_notice_every_change(spark):
         [{**one, "close": 2.0}, {**two, "close": 1.0}],
     ]
     digests = union_all(
-        provenance.fingerprints(spark.createDataFrame(arrow_table(tables.CLEAN_PRICES, rows))).selectExpr(f"{n} AS n", "*")
+        provenance.fingerprints(
+            spark.createDataFrame(arrow_table(tables.CLEAN_PRICES, rows))
+        ).selectExpr(f"{n} AS n", "*")
         for n, rows in enumerate(variants)
     )
     by_variant = sorted(rows_of(digests.where("exchange_code = 'US'"), "n", "fingerprint"))

@@ -1,6 +1,5 @@
 """The building blocks against brute force."""
 
-import math
 import random
 from collections import defaultdict
 
@@ -25,7 +24,9 @@ def _converted(spark, expression, texts):
 
 
 def test_only_real_days_in_full_form_are_dates(spark):
-    junk = ["", "None", "2024", "2024-1-5", "0000-00-00", "2025-02-29", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00:00"]
+    junk = [
+        "", "None", "2024", "2024-1-5", "0000-00-00", "2025-02-29", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00:00"
+    ]
     expected = {"2024-02-29": day("2024-02-29"), **dict.fromkeys(junk)}
     assert _converted(spark, as_date("text"), expected) == expected
 
@@ -58,7 +59,9 @@ def test_correlation_is_null_for_constant_or_short_series(spark):
         "constant": [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (7.0, None)],
         "short": [(1.0, 1.0), (2.0, 2.0)],
     }
-    rows = frame(spark, "name string, x double, y double", [(n, *pair) for n, pairs in series.items() for pair in pairs])
+    rows = frame(
+        spark, "name string, x double, y double", [(n, *pair) for n, pairs in series.items() for pair in pairs]
+    )
     assert_rows(aggregate(rows, ["name"], correlation("x", "y")), [("line", 1.0), ("constant", None), ("short", None)])
 
 
@@ -88,7 +91,9 @@ def test_rolling_variance_of_a_constant_is_exactly_zero(spark):
 def test_ranks_are_exact_when_a_hot_group_of_ties_spans_many_slices(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(5)
-    rows = [(rng.choice(["hot"] * 20 + ["a", "b", f"only {n}"]), rng.choice([0.0, rng.random()]), n) for n in range(900)]
+    rows = [
+        (rng.choice(["hot"] * 20 + ["a", "b", f"only {n}"]), rng.choice([0.0, rng.random()]), n) for n in range(900)
+    ]
     result = ranked(frame(spark, "g string, x double, id int", rows), ["g"], ["x", "id"])
 
     groups = defaultdict(list)
@@ -110,7 +115,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     rng = random.Random(9)
     chain = rng.sample(range(100), 60)
     edges = [*zip(chain, chain[1:]), *((700, leaf) for leaf in range(200, 400)), (900, 900), (801, 800), (800, 801)]
-    expected = [(node, min(part)) for part in (chain, [700, *range(200, 400)], [800, 801]) for node in part if node > min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, [700, *range(200, 400)], [800, 801]) for node in part if node > min(part)
+    ]
     assert_rows(connected_components(frame(spark, "a int, b int", edges), "a", "b"), expected)
 
 
@@ -121,7 +128,9 @@ def test_group_totals_reach_every_row_of_a_salted_group(spark):
 
 
 def test_asof_join_takes_history_rows_whole(spark):
-    rows = frame(spark, "k string, d date", [(k, day(f"2024-01-0{n}")) for k, n in (("a", 1), ("a", 2), ("a", 5), ("b", 5))])
+    rows = frame(
+        spark, "k string, d date", [(k, day(f"2024-01-0{n}")) for k, n in (("a", 1), ("a", 2), ("a", 5), ("b", 5))]
+    )
     history = frame(spark, "k string, d date, v int", [("a", day("2024-01-02"), 7), ("a", day("2024-01-04"), None)])
     joined = asof_join(rows, history, key="k", on="d")
     assert_rows(joined.selectExpr("k", "day(d)", "v"), [("a", 1, None), ("a", 2, 7), ("a", 5, None), ("b", 5, None)])
@@ -132,7 +141,9 @@ def test_lookup_carries_the_last_value_on_but_never_backwards(spark):
     asked = {"2024-01-09": None, "2024-01-10": 1, "2024-02-29": 1, "2024-03-01": 2, "2090-01-01": 2}
     rows = frame(spark, "key string, at date", [(key, day(at)) for at in asked for key in ("a", "b", None)])
     found = AsOfLookup(series, "k", "d", "v").attach(rows, "key", "at", "v")
-    assert_rows(found, [(key, day(at), v if key == "a" else None) for at, v in asked.items() for key in ("a", "b", None)])
+    assert_rows(
+        found, [(key, day(at), v if key == "a" else None) for at, v in asked.items() for key in ("a", "b", None)]
+    )
 
 
 def test_spells_cover_only_months_that_exist_and_begin_inside_them(spark):
@@ -154,5 +165,7 @@ def test_spells_cover_only_months_that_exist_and_begin_inside_them(spark):
 def test_new_rows_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(keyed, "SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    stored, incoming = (frame(spark, "k int, date date", [(1, day(f"2024-01-0{n}")) for n in ns]) for ns in ((1, 2, 4), (2, 3, 4)))
+    stored, incoming = (
+        frame(spark, "k int, date date", [(1, day(f"2024-01-0{n}")) for n in ns]) for ns in ((1, 2, 4), (2, 3, 4))
+    )
     assert_rows(keyed.not_stored(incoming, stored, ["k", "date"]), [(1, day("2024-01-03"))])

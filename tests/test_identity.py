@@ -21,7 +21,9 @@ def store(spark, tmp_path_factory):
         "US:VOTING:equity": ({"isin": "US444444101", "name": "Twin Class A"}, "2020-01-06", [1.0]),
         "US:SILENT:equity": ({"isin": "US555555101", "name": "TWIN, class C"}, "2020-01-06", [1.0]),
         "US:AWAY:equity": ({"isin": "GB666666101", "country_domicile": "GB"}, "2020-01-06", [900.0, 900.0, 990.0]),
-        "LN:HOME:equity": ({"isin": "GB666666101", "country_domicile": "GB", "currency": "GBX"}, "2020-01-06", [4.0, 5.0]),
+        "LN:HOME:equity": (
+            {"isin": "GB666666101", "country_domicile": "GB", "currency": "GBX"}, "2020-01-06", [4.0, 5.0]
+        ),
         "US:PLAIN:equity": ({"name": "No-Code Ltd."}, "2020-01-06", [1.0]),
         "US:NEAR:equity": ({"name": "nocode ltd", "isin": ""}, "2020-04-03", [1.0]),
         "US:FAR:equity": ({"name": "nocode ltd"}, "2020-07-03", [1.0]),
@@ -36,7 +38,9 @@ def store(spark, tmp_path_factory):
         ],
         symbol_history=[
             {"asset_id": "US:REUSED:equity", "valid_from": day(since), "isin": isin, "name": name, "currency": "USD"}
-            for since, isin, name in (("2010-01-01", "US111111101", "Failed"), ("2019-01-01", "US222222101", "Newcomer"))
+            for since, isin, name in (
+                ("2010-01-01", "US111111101", "Failed"), ("2019-01-01", "US222222101", "Newcomer")
+            )
         ],
         raw_fx_daily=[rate("GBP", "2020-01-01", 1.3)],
     )
@@ -71,7 +75,15 @@ def test_returns_follow_the_security_and_prefer_its_home_line(store):
     series = identity.entity_returns(data.listings, data.primary_listings, data.daily_returns, data.converter)
     assert_rows(
         series.where("entity_return <> 0").selectExpr("split_part(listing_id, ':', 2)", "entity_return"),
-        [("REUSED", -0.5), ("REUSED", 0.2), ("BEFORE", 0.1), ("AFTER", 1.0), ("AFTER", 0.5), ("HOME", 0.25), ("AWAY", 0.1)],
+        [
+            ("REUSED", -0.5),
+            ("REUSED", 0.2),
+            ("BEFORE", 0.1),
+            ("AFTER", 1.0),
+            ("AFTER", 0.5),
+            ("HOME", 0.25),
+            ("AWAY", 0.1),
+        ],
     )
 
 

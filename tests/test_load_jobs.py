@@ -28,7 +28,9 @@ def campaign(make_store):
         raw_price_daily=[bar(A, "2024-01-02", 9.0)],
         landed_payload=[
             payload(1, "prices", A, {"error": "limit"}),
-            payload(2, "prices", A, [*_sent("2024-01-02", "2024-01-03", "1984-12-31"), *_sent("2024-01-03", "x", close=2)]),
+            payload(
+                2, "prices", A, [*_sent("2024-01-02", "2024-01-03", "1984-12-31"), *_sent("2024-01-03", "x", close=2)]
+            ),
             payload(3, "prices", A, _sent("2024-01-04")),
             payload(4, "prices", B, []),
             payload(5, "prices", BANNED, _sent("2024-01-05", "2024-02-05")),
@@ -41,7 +43,9 @@ def campaign(make_store):
 def test_backfill_logs_each_attempt_and_retries_only_what_is_not_done(campaign):
     first = histories.backfill_prices(campaign)
     assert_rows(first.rows.select("asset_id", "date", "close"), [(A, day("2024-01-03"), 1.0)])
-    assert first.counts == {"added": 1, "attempts": 3, "ok": 1, "failed": 1, "no_data": 1, "rejected_records": 1, "skipped": 0}
+    assert first.counts == {
+        "added": 1, "attempts": 3, "ok": 1, "failed": 1, "no_data": 1, "rejected_records": 1, "skipped": 0
+    }
 
     again = histories.backfill_prices(campaign)
     assert (again.counts["added"], again.counts["skipped"]) == (0, 1)
@@ -83,7 +87,13 @@ def test_the_complete_load_chains_its_steps_and_resumes(campaign, stop_before_pu
     assert rows_of(campaign.read(tables.DIVIDENDS), "asset_id", "value") == [(A, 1.0), (A, 2.0)]
     assert_rows(
         campaign.read(tables.LOAD_LOG).select("data_type", "status", "record_count"),
-        [("prices", "failed", 0), ("prices", "ok", 4), ("prices", "no_data", 0), ("splits", "ok", 0), ("dividends", "ok", 4)],
+        [
+            ("prices", "failed", 0),
+            ("prices", "ok", 4),
+            ("prices", "no_data", 0),
+            ("splits", "ok", 0),
+            ("dividends", "ok", 4),
+        ],
     )
 
 
@@ -109,7 +119,10 @@ def test_the_complete_load_equals_its_steps_definitions_run_in_turn(spark, data_
         "raw_fx_daily": f"({definition('load_fx_rates')})",
         "raw_macro_indicator": f"({definition('load_macro')})",
     }
-    expected = {name: run_sql(f"{after_earlier_steps} SELECT count(*) FROM {rows}", data_dir)[1][0][0] for name, rows in added.items()}
+    expected = {
+        name: run_sql(f"{after_earlier_steps} SELECT count(*) FROM {rows}", data_dir)[1][0][0]
+        for name, rows in added.items()
+    }
     expected["factor_return"] = series.load_factors(Store.branch(spark, data_dir)).counts["added"]
     for table in ingest.LOADED_TABLES:
         total = store.read(table).count()
@@ -121,7 +134,9 @@ def test_universe_merge_keeps_what_lists_cannot_know(make_store, tmp_path):
     listed = [{"Code": "A", "Type": "Common Stock", "Name": "Renamed", "Isin": ""}, {"Code": "N", "Type": "ETF"}]
     store = make_store(
         dim_exchange=EXCHANGES,
-        dim_asset=[asset(A, isin="US0000000101", first_seen=day("2020-01-01"), venue="NYSE", is_active=False), asset(B)],
+        dim_asset=[
+            asset(A, isin="US0000000101", first_seen=day("2020-01-01"), venue="NYSE", is_active=False), asset(B)
+        ],
         landed_payload=[
             payload(1, "symbols_active", "page-0", listed),
             payload(2, "symbols_delisted", "page-0", [{"Code": "A", "Type": "Fund"}, {"Code": "D"}]),
@@ -131,7 +146,9 @@ def test_universe_merge_keeps_what_lists_cannot_know(make_store, tmp_path):
         ],
     )
     registry = tmp_path / "exchanges.json"
-    registry.write_text(json.dumps([exchange("US", tier=2), exchange("NW", tier=2), exchange("XB"), exchange("FAR", tier=3)]))
+    registry.write_text(
+        json.dumps([exchange("US", tier=2), exchange("NW", tier=2), exchange("XB"), exchange("FAR", tier=3)])
+    )
     report = universe.build_universe(store, tier=2, registry=str(registry))
 
     assert report.counts == {"rows": 4, "active": 2, "delisted": 1, "total": 3, "new": 2, "updated": 1}
@@ -177,7 +194,9 @@ def test_the_daily_update_can_take_one_day_and_reports_failed_files(make_store):
     store = make_store(
         dim_asset=[asset(A, is_active=False), asset("US:A:fund")],
         landed_payload=[
-            payload(1, "bulk_prices", "2024-01-02/page-0", [{"code": code, "date": "2024-01-02"} for code in ("A", "a")]),
+            payload(
+                1, "bulk_prices", "2024-01-02/page-0", [{"code": code, "date": "2024-01-02"} for code in ("A", "a")]
+            ),
             payload(2, "bulk_prices", "2024-01-02/page-1", None),
             payload(3, "bulk_prices", "2024-01-03/page-0", [{"code": "A", "date": "2024-01-03"}]),
         ],
@@ -203,7 +222,9 @@ def test_a_second_run_adds_nothing(spark, data_dir, job):
 
 
 def test_the_legacy_import_registers_its_exchange_and_counts_rejects(make_store):
-    store = make_store(landed_payload=[payload(1, "legacy_dividends", "d.csv", "ticker,date,value\nA,2024-01-02,1\nA,2024-01-02,\n")])
+    store = make_store(
+        landed_payload=[payload(1, "legacy_dividends", "d.csv", "ticker,date,value\nA,2024-01-02,1\nA,2024-01-02,\n")]
+    )
     first, second = ingest.migrate_legacy_csv(store), ingest.migrate_legacy_csv(store)
     assert first.counts["raw_dividend"] == {"added": 1, "rejected": 1}
     assert second.rows.isEmpty()

@@ -27,7 +27,9 @@ def _market(returns, **columns):
 def test_returns_bridge_dropped_bars_and_flags_remove_nothing(make_store):
     histories = {A: [100.0, None, 0.0, float("inf"), 110.0], B: [10.0, 30.0, 91.0], LONDON: [50.0, 99_999.0, 50.0]}
     prices = [row for asset_id, closes in histories.items() for row in bars(asset_id, "2024-01-01", closes)]
-    store = make_store(dim_asset=map(asset, histories), raw_price_daily=[*prices, bar("US:STRAY:equity", "2024-01-01", 1.0)])
+    store = make_store(
+        dim_asset=map(asset, histories), raw_price_daily=[*prices, bar("US:STRAY:equity", "2024-01-01", 1.0)]
+    )
     report = layers.clean_prices(store)
     assert report.counts == {"rows": 8, "clean": 6, "extreme": 1, "sentinel": 1}
     assert_rows(
@@ -58,7 +60,9 @@ def test_pence_take_the_pound_rate_and_a_currency_without_rates_gives_null(make_
         make_store(
             dim_asset=[asset(LONDON, currency="GBX"), asset(A, currency="ISK")],
             raw_price_daily=[*bars(LONDON, "2024-01-30", [100.0, 110.0, 121.0]), *bars(A, "2024-01-30", [1.0, 2.0])],
-            raw_fx_daily=[rate(code, f"2024-01-0{n + 1}", close) for code in quotes for n, close in enumerate(quotes[code])],
+            raw_fx_daily=[
+                rate(code, f"2024-01-0{n + 1}", close) for code in quotes for n, close in enumerate(quotes[code])
+            ],
         )
     )
     converted = currency.with_currency_returns(data.monthly_returns, data.clean_fx)
@@ -88,7 +92,9 @@ def test_betas_with_other_windows_equal_pandas_and_forget_a_placeholder(make_sto
     market = pd.Series(rng.normal(0, 0.01, 300), pd.to_datetime(weekdays("2019-01-01", 300)))
     closes = pd.Series(_walk(1.5 * market + rng.normal(0, 0.01, 300)), market.index)
     closes.iloc[70] = 999_999.99
-    store = make_store(dim_asset=[asset(A)], raw_price_daily=bars(A, "2019-01-01", list(closes)), factor_return=_market(market))
+    store = make_store(
+        dim_asset=[asset(A)], raw_price_daily=bars(A, "2019-01-01", list(closes)), factor_return=_market(market)
+    )
 
     returns = closes.pct_change()
     own, index = (np.log1p(series).rolling(3).sum() for series in (returns, market))
@@ -102,7 +108,9 @@ def test_a_month_keeps_its_last_beta_when_the_price_freezes(make_store):
     returns = np.random.default_rng(3).normal(0, 0.01, 200)
     closes = _walk(returns[:70])
     store = make_store(
-        dim_asset=[asset(A)], raw_price_daily=bars(A, "2019-01-01", closes + closes[-1:] * 130), factor_return=_market(returns)
+        dim_asset=[asset(A)],
+        raw_price_daily=bars(A, "2019-01-01", closes + closes[-1:] * 130),
+        factor_return=_market(returns),
     )
     data = Datasets(store, SHORT_WINDOWS)
     last_day_with_a_move_in_view = weekdays("2019-01-01", 72 + 60)[-1]
@@ -116,7 +124,9 @@ def test_the_risk_free_rate_counts_each_day_once(make_store):
     rates = [factor("rf", on, 0.0001, model=model) for on in weekdays("2024-01-01", 20) for model in ("FF3", "FF5")]
     store = make_store(dim_asset=[asset(A)], raw_price_daily=bars(A, "2024-01-01", [1.0, 4.0]), factor_return=rates)
     panel = layers.build_panel(store, ["US"]).rows
-    assert_rows(panel.select("excess_return_local", "excess_return_usd", "data_quality_flag"), [(2.998, 2.998, "no_beta")])
+    assert_rows(
+        panel.select("excess_return_local", "excess_return_usd", "data_quality_flag"), [(2.998, 2.998, "no_beta")]
+    )
 
 
 def test_settings_reject_windows_that_cannot_be_filled():
@@ -127,16 +137,23 @@ def test_settings_reject_windows_that_cannot_be_filled():
 def test_quality_scores_of_a_half_complete_history(make_store):
     sessions = [on.date() for on in pd.date_range("2024-01-01", periods=202)]
     prices = [bar(A, on, 10.0 if n < 50 else 40.0) for n, on in enumerate(sessions[:201:2])]
-    store = make_store(dim_asset=[asset(A), asset(B)], raw_price_daily=[*prices, *(bar(B, on, None) for on in sessions)])
+    store = make_store(
+        dim_asset=[asset(A), asset(B)], raw_price_daily=[*prices, *(bar(B, on, None) for on in sessions)]
+    )
     report = layers.score_quality(store, as_of=day("2024-07-29"))
-    scores = {"completeness": 0.5, "consistency": 0.99, "timeliness": 0.8, "accuracy": 1.0, "depth": 0.1, "total": 0.7275}
+    scores = {
+        "completeness": 0.5, "consistency": 0.99, "timeliness": 0.8, "accuracy": 1.0, "depth": 0.1, "total": 0.7275
+    }
     assert_rows(report.rows.select("dimension", "score"), scores.items())
     assert report.counts["median_total"] == 0.7275
 
 
 @pytest.mark.parametrize(("faults", "verdict"), [(100, "PASS"), (101, "FAIL\n- nonpositive_adjusted_close: 101")])
 def test_the_audit_tolerates_a_hundred_nonpositive_prices(make_store, faults, verdict):
-    store = make_store(dim_asset=[asset(A), asset(LONDON)], raw_price_daily=[*bars(A, "2024-01-01", [0.0] * faults), bar(LONDON, "2024-01-01", None)])
+    store = make_store(
+        dim_asset=[asset(A), asset(LONDON)],
+        raw_price_daily=[*bars(A, "2024-01-01", [0.0] * faults), bar(LONDON, "2024-01-01", None)],
+    )
     report = audits.audit_store(store, ["US"])
     text = store.root.read_text(report.counts["report"].removeprefix(store.root.path("")))
     assert text.split("## Verdict\n\n")[1].startswith(verdict)

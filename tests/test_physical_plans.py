@@ -30,7 +30,15 @@ def _above_the_bars(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["monthly_betas", "rolling_correlation", "compound_monthly_returns", "liquidity_measures", "coverage_gates", "factor_loadings", "usd_prices"],
+    [
+        "monthly_betas",
+        "rolling_correlation",
+        "compound_monthly_returns",
+        "liquidity_measures",
+        "coverage_gates",
+        "factor_loadings",
+        "usd_prices",
+    ],
 )
 def test_the_bars_are_shuffled_once_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
@@ -61,4 +69,6 @@ def test_large_lookups_are_shuffled_instead_with_the_same_result(spark, data_dir
     assert "BroadcastExchange" in plan_of("compound_monthly_returns")
     monkeypatch.setattr(joins, "BROADCAST_SOURCE_BYTES", 0)
     assert "BroadcastExchange" not in plan_of("compound_monthly_returns")
-    assert_matches_definition(QUERIES["compound_monthly_returns"](spark, data_dir), "compound_monthly_returns", data_dir)
+    assert_matches_definition(
+        QUERIES["compound_monthly_returns"](spark, data_dir), "compound_monthly_returns", data_dir
+    )

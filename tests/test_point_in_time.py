@@ -24,7 +24,9 @@ def _dividend(on, value, paid=None):
 
 def _shares(report_date, value, filed=None):
     series = {"period_type": "quarterly", "statement_type": "Balance_Sheet", "line_item": "sharesOutstanding"}
-    return {"asset_id": A, "report_date": day(report_date), "value": value, "filing_date": filed and day(filed), **series}
+    return {
+        "asset_id": A, "report_date": day(report_date), "value": value, "filing_date": filed and day(filed), **series
+    }
 
 
 def test_screens_flag_a_reversed_spike_a_stale_run_and_penny_prices(make_store):
@@ -54,7 +56,9 @@ def test_actions_take_effect_on_the_next_priced_bar(make_store):
             _split("2024-01-08", "2.0/1.0"),
             _split("2024-01-10", "9/1"),
         ],
-        raw_dividend=[_dividend("2024-01-06", 9.0, paid=0.25), _dividend("2024-01-06", 0.75), _dividend("2024-01-09", -1.0)],
+        raw_dividend=[
+            _dividend("2024-01-06", 9.0, paid=0.25), _dividend("2024-01-06", 0.75), _dividend("2024-01-09", -1.0)
+        ],
     )
     assert_rows(
         layers.build_total_returns(store).rows.selectExpr("day(date)", "split_factor", "dividend", "return_pit", "tri"),
@@ -88,13 +92,17 @@ def test_planted_spinoffs_are_flagged_and_ordinary_actions_are_not(make_store):
 
 
 def test_a_retired_currency_follows_its_successor(make_store):
-    retirement = {"default_currency": "EUR", "retired_currency": "OLD", "retired_on": day("2024-01-03"), "retired_per_unit": 4.0}
+    retirement = {
+        "default_currency": "EUR", "retired_currency": "OLD", "retired_on": day("2024-01-03"), "retired_per_unit": 4.0
+    }
     data = Datasets(
         make_store(
             dim_exchange=[exchange("US", **retirement)],
             dim_asset=[asset(A, currency="OLD")],
             raw_price_daily=bars(A, "2024-01-01", [10.0] * 3),
-            raw_fx_daily=[rate("OLD", "2024-01-02", 0.25), rate("EUR", "2023-12-01", 1.2), rate("EUR", "2024-01-04", 9.0)],
+            raw_fx_daily=[
+                rate("OLD", "2024-01-02", 0.25), rate("EUR", "2023-12-01", 1.2), rate("EUR", "2024-01-04", 9.0)
+            ],
         )
     )
     converted = currency.with_usd_prices(data.bars, data.converter).selectExpr("day(date)", "close_usd")
@@ -102,7 +110,9 @@ def test_a_retired_currency_follows_its_successor(make_store):
 
 
 def test_a_late_filing_never_displaces_a_newer_report(make_store):
-    statements = [_shares("2023-06-30", 1.0), _shares("2023-09-30", 2.0, filed="2024-04-15"), _shares("2023-12-31", 3.0)]
+    statements = [
+        _shares("2023-06-30", 1.0), _shares("2023-09-30", 2.0, filed="2024-04-15"), _shares("2023-12-31", 3.0)
+    ]
     prices = [bar(A, f"2024-0{month}-15", 1.0) for month in (3, 4, 5)]
     data = Datasets(make_store(dim_asset=[asset(A)], raw_price_daily=prices, raw_fundamental=statements))
     known = point_in_time.fundamentals_asof(data.monthly_returns, data[tables.STATEMENTS])
@@ -112,8 +122,14 @@ def test_a_late_filing_never_displaces_a_newer_report(make_store):
 def test_the_full_build_uses_only_what_was_known_and_can_be_restarted(make_store, stop_before_publishing):
     closes = {"2024-01-31": 40.0, "2024-02-29": 22.0, "2024-03-28": 11.0, "2024-05-31": 11.0}
     store = make_store(
-        dim_asset=[asset(A, delist_date=day("2024-06-10"), delist_reason="performance", venue="OTC"), asset(B, name="B Warrant")],
-        raw_price_daily=[*(bar(asset_id, on, close) for on, close in closes.items() for asset_id in (A, B)), bar(A, "2024-04-02", 0.0)],
+        dim_asset=[
+            asset(A, delist_date=day("2024-06-10"), delist_reason="performance", venue="OTC"),
+            asset(B, name="B Warrant"),
+        ],
+        raw_price_daily=[
+            *(bar(asset_id, on, close) for on, close in closes.items() for asset_id in (A, B)),
+            bar(A, "2024-04-02", 0.0),
+        ],
         raw_split=[_split("2024-02-10", "2/1")],
         raw_fundamental=[_shares("2023-09-30", 100.0), _shares("2023-12-31", 999.0)],
         factor_return=[factor("mkt_rf", "2024-02-01", 0.05, frequency="monthly")],
@@ -123,7 +139,9 @@ def test_the_full_build_uses_only_what_was_known_and_can_be_restarted(make_store
         builds.build_point_in_time_panel(store, run_id="monthly")
     report = builds.build_point_in_time_panel(store, run_id="monthly")
 
-    columns = ("string(month)", "return_pit", "mktcap_beg", "delisting_return", "mkt_rf", "mkt_rf_known", "in_clean_view")
+    columns = (
+        "string(month)", "return_pit", "mktcap_beg", "delisting_return", "mkt_rf", "mkt_rf_known", "in_clean_view"
+    )
     assert_rows(
         report.rows.selectExpr(*columns),
         [

@@ -117,7 +117,9 @@ def test_odd_archives(spark):
 def test_q_factors_are_always_percent_and_the_spread_never_is(spark):
     files = _payloads(
         spark,
-        payload(1, "q_factors", "US/Q/monthly", " Year ,MONTH,mkt,R_eg,R_F\n2024,1,0.5,2.0,9\n2024,13,1,1,1\n2024,2,-999,,1"),
+        payload(
+            1, "q_factors", "US/Q/monthly", " Year ,MONTH,mkt,R_eg,R_F\n2024,1,0.5,2.0,9\n2024,13,1,1,1\n2024,2,-999,,1"
+        ),
         payload(2, "q_factors", "US/Q/monthly", "month,R_MKT\n1,4"),
         payload(3, "ted_spread", "US/Spread/monthly", "TEDRATE,DATE\r\n0.51,2024-01-01\r\n.,2024-02-01\r\n"),
         payload(4, "ted_spread", "US/Spread/monthly", "date,tedrate\n2024-03-01,1"),
@@ -127,7 +129,8 @@ def test_q_factors_are_always_percent_and_the_spread_never_is(spark):
 
 
 def test_csv_cells_may_hold_commas_quotes_and_line_breaks(spark):
-    body = '﻿Name,Code,is_delisted\r\n"Alder ""A"", Inc.",AL,TRUE\r\n"Two\nlines",TW,no\n\n5" Disks,DI\n"",,true,extra\n'
+    lines = '"Alder ""A"", Inc.",AL,TRUE\r\n"Two\nlines",TW,no\n\n5" Disks,DI\n"",,true,extra\n'
+    body = "\N{BYTE ORDER MARK}Name,Code,is_delisted\r\n" + lines
     files = _payloads(spark, payload(1, "legacy_universe", "a.csv", body), payload(2, "legacy_universe", "b.csv", ""))
     assert_rows(
         legacy.read_universe(files, date.min).select("asset_id", "name", "is_active"),
@@ -142,11 +145,19 @@ def test_csv_cells_may_hold_commas_quotes_and_line_breaks(spark):
 
 def test_only_a_whole_valid_array_is_a_good_response(spark):
     one_bar = '[{"date": "2024-01-02"}]'
-    broken = [None, "", "<html>", '{"error": "limit"}', one_bar[:-1], one_bar + " x", one_bar * 2, one_bar.replace('"', "'")]
-    good = {"[]": ("no_data", 0), f" {one_bar}\n": ("ok", 1), json.dumps([None, 3, one_bar[1:-1], {"Date": "2024-01-02"}]): ("ok", 0)}
+    broken = [
+        None, "", "<html>", '{"error": "limit"}', one_bar[:-1], one_bar + " x", one_bar * 2, one_bar.replace('"', "'")
+    ]
+    good = {
+        "[]": ("no_data", 0),
+        f" {one_bar}\n": ("ok", 1),
+        json.dumps([None, 3, one_bar[1:-1], {"Date": "2024-01-02"}]): ("ok", 0),
+    }
     bodies = {**dict.fromkeys(broken, ("failed", 0)), **good}
     log = market_data.payload_load_log(_payloads(spark, *(payload(n, "prices", "a", b) for n, b in enumerate(bodies))))
-    assert_rows(log.select("arrival", "status", "record_count"), [(n, *grade) for n, grade in enumerate(bodies.values())])
+    assert_rows(
+        log.select("arrival", "status", "record_count"), [(n, *grade) for n, grade in enumerate(bodies.values())]
+    )
 
 
 def test_a_reverse_pair_is_inverted_only_without_a_direct_one(spark):
@@ -168,7 +179,9 @@ def test_the_record_written_first_wins_and_quarterly_beats_annual(spark):
         "Earnings": {"History": {"9": {"reportDate": "2024-05-01", "epsActual": 1}, "2024-05-01": {"epsActual": 2}}},
         "outstandingShares": {"annual": {"0": {**same_day, "shares": 5}}, "quarterly": {"1": 7, "0": same_day}},
     }
-    responses = _payloads(spark, payload(2, "fundamentals", "a", document), payload(1, "fundamentals", "a", {"error": None}))
+    responses = _payloads(
+        spark, payload(2, "fundamentals", "a", document), payload(1, "fundamentals", "a", {"error": None})
+    )
     documents = fundamentals.read_documents(responses)
     assert rows_of(fundamentals.read_section(fundamentals.EARNINGS, documents), "eps_actual") == [(1.0,)]
     assert rows_of(fundamentals.read_section(fundamentals.SHARE_COUNTS, documents), "shares_raw") == [(None,)]

@@ -33,7 +33,9 @@ def deliver(tmp_path):
 
 def test_an_earlier_bulk_file_wins_though_delivered_after_a_stop(make_store, deliver, stop_before_publishing):
     def bulk_file(arrival, close, *days):
-        return payload(arrival, "bulk_prices", "day", [{"code": "A", "date": f"2024-01-0{n}", "close": close} for n in days])
+        return payload(
+            arrival, "bulk_prices", "day", [{"code": "A", "date": f"2024-01-0{n}", "close": close} for n in days]
+        )
 
     store = make_store(dim_asset=[asset(A)], raw_price_daily=[bar(A, "2024-01-01", 1.0)])
     inbox = deliver(tables.PAYLOADS, bulk_file(5, 5, 1, 2, 3), payload(6, "bulk_prices", "day", None))
@@ -60,7 +62,10 @@ def test_a_late_bar_repairs_its_successor_and_a_bad_earlier_version_undoes_that(
         apply(bar(A, "2023-12-01", 20.0, arrival=2), bar(A, "2023-06-01", 7.0, arrival=3))
     assert_rows(
         store.read(tables.CLEAN_PRICES).select("close", "daily_return", "return_flag"),
-        [(close, change, "clean") for close, change in ((5.0, None), (10.0, 1.0), (20.0, 1.0), (40.0, 1.0), (40.0, 0.0), (44.0, 0.1))],
+        [
+            (close, change, "clean")
+            for close, change in ((5.0, None), (10.0, 1.0), (20.0, 1.0), (40.0, 1.0), (40.0, 0.0), (44.0, 0.1))
+        ],
     )
     apply(bar(A, "2023-12-01", 0.0, arrival=1))
     assert_rows(store.read(tables.CLEAN_PRICES), original)
