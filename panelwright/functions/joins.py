@@ -11,7 +11,7 @@ from panelwright.functions.frames import aggregate, observed
 from panelwright.session import pinned
 
 BROADCAST_SOURCE_BYTES = 32 * 1024 * 1024
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 SALTS = 256
 
 
@@ -30,6 +30,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_SOURCE_BYTES else lookup
 
 
+def as_build_side(smaller: DataFrame) -> DataFrame:
+    """Join by hashing this side within each partition, for one that grows but is always far the smaller.
+
+    Neither side is sorted or broadcast. Left to its estimates, Spark can take a derived table of instruments
+    for larger than their bars, and broadcast the bars.
+    """
+    return smaller.hint("shuffle_hash")
+
+
 class Counted:
     """Rows computed once into a checkpoint, with their number and further aggregates taken on the way.
 

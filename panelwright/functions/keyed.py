@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import Counted, source_bytes
+from panelwright.functions.text import literal
 
 SMALL_TABLE_BYTES = 1024 * 1024
 
@@ -36,15 +37,19 @@ def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
 
 class KeyedBatch(Counted):
-    """Rows whose number and dates are known, used to read little of a large table."""
+    """Rows whose number and key range are known, used to read little of a large table."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        dates = {"first": "string(min(date))", "last": "string(max(date))"} if "date" in key else {}
-        super().__init__(rows, **dates)
-        self._key = list(key)
+        super().__init__(rows, **{f"{end}_{name}": f"string({end}({name}))" for name in key for end in ("min", "max")})
+        self._types = {name: kind for name, kind in rows.dtypes if name in key}
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` with a key in the batch."""
-        if self.counts.get("first"):
-            table = table.where(f"date BETWEEN DATE '{self.counts['first']}' AND DATE '{self.counts['last']}'")
-        return table.join(self.broadcast_if_few(self.rows.selectExpr(*self._key)), self._key, "left_semi")
+        """The rows of ``table`` with a key in the batch. The range reaches the scan, where it skips whole files."""
+        in_range = (
+            f"{name} {comparison} CAST({literal(limit)} AS {kind})"
+            for name, kind in self._types.items()
+            for comparison, limit in ((">=", self.counts[f"min_{name}"]), ("<=", self.counts[f"max_{name}"]))
+            if limit is not None
+        )
+        keys = self.broadcast_if_few(self.rows.selectExpr(*self._types))
+        return table.where(" AND ".join(in_range) or "false").join(keys, list(self._types), "left_semi")

@@ -15,7 +15,7 @@ from panelwright.conventions import ALL_ROWS, BY_DATE, EARLIER_ROWS
 from panelwright.functions.asof import asof_join
 from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.functions.graph import connected_components
-from panelwright.functions.joins import salt, spread, with_group_total
+from panelwright.functions.joins import as_build_side, salt, spread, with_group_total
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
@@ -173,7 +173,7 @@ def primary_listings(
     listings: DataFrame, entities: DataFrame, bars: DataFrame, exchanges: DataFrame, converter: UsdConverter
 ) -> DataFrame:
     """Rank each entity's listings: home market first, then by median dollar volume."""
-    traded = bars.join(listings.selectExpr("asset_id", "start_date", "end_date"), "asset_id")
+    traded = bars.join(as_build_side(listings.selectExpr("asset_id", "start_date", "end_date")), "asset_id")
     traded = traded.where("date BETWEEN start_date AND end_date")
     # A listing has at most one bar a day, so the calendar bounds its list.
     volumes = aggregate(
@@ -201,7 +201,7 @@ def entity_returns(listings: DataFrame, primaries: DataFrame, returns: DataFrame
     A listing's first bar is measured in USD against the entity's previous row, so a series survives a change
     of ticker or currency and never reaches back to a stranger that once had the ticker.
     """
-    days = returns.join(_reigns(listings.join(primaries, "listing_id")), "asset_id")
+    days = returns.join(as_build_side(_reigns(listings.join(primaries, "listing_id"))), "asset_id")
     handover = "try_divide(close_usd, lag(close_usd) OVER (PARTITION BY entity_id ORDER BY date)) - 1"
     return with_usd_prices(days.where("date BETWEEN reign_start AND reign_end"), converter).selectExpr(
         "entity_id",

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from panelwright.functions.frames import aggregate
-from panelwright.functions.joins import broadcast_if_small
+from panelwright.functions.joins import as_build_side, broadcast_if_small
 from panelwright.operators.factors import THREE_FACTORS, factor_table
 from panelwright.operators.risk import market_sources
 from panelwright.operators.universe import with_instrument
@@ -28,7 +28,7 @@ def factor_loadings(
     One aggregate gives each instrument's covariance matrix, and Cramer's rule solves it in place. The
     estimates are null if a factor is constant or the factors are collinear.
     """
-    served = regions.join(broadcast_if_small(market_sources(factors, exchanges)), "region")
+    served = as_build_side(regions.join(broadcast_if_small(market_sources(factors, exchanges)), "region"))
     daily = factor_table(factors, "daily", THREE_FACTORS).dropna().withColumnRenamed("region", "market_region")
     usable = with_instrument(
         returns.where("return_flag = 'clean' AND daily_return IS NOT NULL"), served, "market_region"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
-from panelwright.functions.joins import broadcast_if_small
+from panelwright.functions.joins import as_build_side, broadcast_if_small
 from panelwright.functions.rolling import Count, Moments, rolling
 from panelwright.functions.text import literal
 from panelwright.operators.factors import fama_french, preferred_columns
@@ -70,7 +70,7 @@ def paired_with_market(returns: DataFrame, regions: DataFrame, market: DataFrame
 
     ``regions`` gives each ``asset_id`` its ``region``.
     """
-    bars = with_instrument(returns.selectExpr("asset_id", "date", "daily_return"), regions, "region")
+    bars = with_instrument(returns.selectExpr("asset_id", "date", "daily_return"), as_build_side(regions), "region")
     paired = bars.join(broadcast_if_small(market), ["region", "date"])
     paired = paired.selectExpr("*", "log1p(daily_return) AS log_growth").selectExpr(
         "asset_id",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.conventions import NON_PANEL_EXCHANGES
 from panelwright.functions.frames import where_in
+from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import (
     calendars,
     cleaning,
@@ -97,7 +98,8 @@ class Datasets:
     def prices(self) -> DataFrame:
         if self._exchange_codes is None:
             return self[tables.PRICES]
-        return self[tables.PRICES].join(self.assets, "asset_id", "left_semi")
+        # Ids begin with their exchange, so the range of the chosen ones lets the scan skip the other exchanges.
+        return KeyedBatch(self.assets.selectExpr("asset_id"), ["asset_id"]).narrow(self[tables.PRICES])
 
     @_dataset
     def bars(self) -> DataFrame:

@@ -48,5 +48,5 @@ def bulk_files(store: Store, payloads: DataFrame) -> DataFrame:
 
 def bulk_bars(store: Store, files: DataFrame) -> DataFrame:
     """The first version in ``files`` of each known instrument's bar."""
-    bars = match_tickers(market_data.read_bulk_bars(files), store.read(tables.ASSETS))
-    return first_per_key(bars, tables.BAR_KEY, LANDING_ORDER)
+    bars = first_per_key(market_data.read_bulk_bars(files), ["exchange_code", "ticker", "date"], LANDING_ORDER)
+    return match_tickers(bars, store.read(tables.ASSETS))

@@ -15,6 +15,8 @@ K = TypeVar("K")
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+# Sixty years of bars. A window keeps this many rows in a plain buffer before it turns to a spillable one.
+LONGEST_HISTORY = 16_384
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,6 +26,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.windowExec.buffer.in.memory.threshold", LONGEST_HISTORY)
         .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS, LANDING_ORDER, MONTH
+from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import KeyedBatch, first_per_key
@@ -56,11 +56,23 @@ def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
     batch = KeyedBatch(bulk_bars(store, bulk_files(store, payloads)), _BAR_KEY)
     if not batch.counts["rows"]:
         return
-    rivals = batch.narrow(store.read(tables.BULK_BAR_VERSIONS))
-    settled = batch.narrow(store.read(tables.PRICES)).join(rivals, _BAR_KEY, "left_anti")
-    contenders = store.append(tables.BULK_BAR_VERSIONS, batch.rows.join(settled, _BAR_KEY, "left_anti")).rows
-    winners = first_per_key(contenders.unionByName(rivals), _BAR_KEY, LANDING_ORDER)
-    store.upsert(tables.PRICES, winners, keys=rivals)
+    # A version begins with its landing order, so the smallest one is the first.
+    version = f"struct({', '.join(tables.BULK_BAR_VERSIONS.columns)}) AS version"
+    claims = _by_origin(
+        arrived=batch.rows.selectExpr(*_BAR_KEY, version),
+        earlier=batch.narrow(store.read(tables.BULK_BAR_VERSIONS)).selectExpr(*_BAR_KEY, version),
+        stored=batch.narrow(store.read(tables.PRICES)).selectExpr(*_BAR_KEY, "NULL AS version"),
+    )
+    days = aggregate(
+        claims,
+        _BAR_KEY,
+        "min(version) AS winner",
+        "bool_or(origin = 'earlier') AS was_streamed",
+        "bool_or(origin = 'stored') AS is_stored",
+    )
+    winners = pinned(days.where("was_streamed OR NOT is_stored").selectExpr("winner.*", "is_stored"))
+    store.append(tables.BULK_BAR_VERSIONS, winners)
+    store.upsert(tables.PRICES, winners, keys=winners.where("is_stored"))
 
 
 def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Settings()) -> None:
@@ -71,13 +83,11 @@ def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Se
     touched = Counted(touched, rows="coalesce(sum(size(months)), 0)")
     instruments = touched.broadcast_if_few(touched.rows)
 
-    origins = {
-        "raw": _near_months(store.read(tables.PRICES).join(instruments, "asset_id")).selectExpr("*", "NULL AS arrival"),
-        "earlier": earlier.join(instruments, "asset_id"),
-        "arrived": arrived,
-    }
-    versions = union_all(
-        rows.selectExpr(*_BAR_KEY, *_BAR_VALUES, "arrival", f"'{name}' AS origin") for name, rows in origins.items()
+    bar = (*_BAR_KEY, *_BAR_VALUES)
+    versions = _by_origin(
+        raw=_near_months(store.read(tables.PRICES).join(instruments, "asset_id")).selectExpr(*bar, "NULL AS arrival"),
+        earlier=earlier.join(instruments, "asset_id").selectExpr(*bar, "arrival"),
+        arrived=arrived.selectExpr(*bar, "arrival"),
     )
     days = aggregate(
         versions,
@@ -106,6 +116,10 @@ def update_months(store: Store, staged: DataFrame) -> None:
     store.upsert(tables.MONTH_TO_DATE, with_instrument(summaries, store.read(tables.ASSETS)), keys=months.rows)
 
 
+def _by_origin(**frames: DataFrame) -> DataFrame:
+    return union_all(rows.selectExpr("*", f"'{origin}' AS origin") for origin, rows in frames.items())
+
+
 def _near_months(prices: DataFrame) -> DataFrame:
     """Thin the raw bars down to those that can be neighbours of a bar in their instrument's ``months``.
 
