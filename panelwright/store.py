@@ -110,9 +110,8 @@ class Store:
     def append(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Add the rows as they are. In every write, columns of the table that ``rows`` lack become null."""
         path, written = self._write(table, rows, **extras)
-        segments = self._segments(table)
-        if written.counts["rows"] or not segments:
-            self._publish(table, [*segments, _Segment(path)])
+        if written.counts["rows"] or not self.has(table):
+            self._publish(table, _Segment(path))
         return written
 
     def insert_new(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
@@ -126,22 +125,22 @@ class Store:
     ) -> Written:
         """Let the rows stand in for the given exchanges, or for the whole table if none are named."""
         path, written = self._write(table, rows, **extras)
-        kept = [] if exchanges is None else self._segments(table)
-        self._publish(table, [*kept, _Segment(path, replaces_exchanges=list(exchanges) if kept else ())])
+        self._publish(table, _Segment(path, replaces_exchanges=list(exchanges or ())), alone=exchanges is None)
         return written
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, **extras: Unpack[Extras]) -> Written:
         """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``."""
-        segments = self._segments(table)
+        if not self.has(table):
+            return self.append(table, rows, **extras)
         writes = {"rows": partial(self._write, table, rows, **extras)}
-        if segments and keys is not None:
+        if keys is not None:
             writes["keys"] = partial(self._write, _key_table(table), keys)
         done = concurrently(self.spark, writes)
-        path, written = done["rows"]
-        key_path, replaced = done.get("keys", done["rows"])
-        replaces = segments and replaced.counts["rows"]
-        if replaces or written.counts["rows"] or not segments:
-            self._publish(table, [*segments, _Segment(path, replaces_keys_in=key_path if replaces else None)])
+        (path, written), (key_path, replaced) = done["rows"], done.get("keys", done["rows"])
+        if replaced.counts["rows"]:
+            self._publish(table, _Segment(path, replaces_keys_in=key_path))
+        elif written.counts["rows"]:
+            self._publish(table, _Segment(path))
         return written
 
     def compact(self, table: Table) -> Written:
@@ -183,18 +182,22 @@ class Store:
         unsure = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self.root.exists(_version_file(table, n)))
 
-    def _segments(self, table: Table) -> list[_Segment]:
-        if version := self._version(table):
+    def _segments(self, table: Table, version: int | None = None) -> list[_Segment]:
+        version = self._version(table) if version is None else version
+        if version:
             return [_Segment(**entry) for entry in json.loads(self.root.read_text(_version_file(table, version)))]
         plain = f"{table.name}.parquet"
         if self.root.exists(plain):
             return [_Segment(self.root.path(plain))]
         return self._seed._segments(table) if self._seed else []
 
-    def _publish(self, table: Table, segments: Sequence[_Segment]) -> None:
-        text = json.dumps([asdict(segment) for segment in segments], indent=1)
-        self.root.publish_text(_version_file(table, self._version(table) + 1), text)
-        if sum(segment.replaces for segment in segments) > MAX_REPLACEMENTS:
+    def _publish(self, table: Table, segment: _Segment, alone: bool = False) -> None:
+        """Make a written folder visible. If another writer takes the next version first, this one fails."""
+        version = self._version(table)
+        earlier = [] if alone else self._segments(table, version)
+        segments = [*earlier, segment] if earlier else [_Segment(segment.path)]
+        self.root.publish_text(_version_file(table, version + 1), json.dumps(list(map(asdict, segments)), indent=1))
+        if sum(each.replaces for each in segments) > MAX_REPLACEMENTS:
             self.compact(table)
 
 

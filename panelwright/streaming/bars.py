@@ -18,7 +18,7 @@ from panelwright import tables
 from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.joins import Counted
-from panelwright.functions.keyed import KeyedBatch, first_per_key
+from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import cleaning, returns
 from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
@@ -109,9 +109,9 @@ def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Se
 
 def update_months(store: Store, staged: DataFrame) -> None:
     """Apply one batch of staged bars: summarise its months again. A month left without a valid bar goes."""
-    arrived = store.append(tables.MONTHLY_BAR_VERSIONS, staged).rows
-    months = KeyedBatch(arrived.selectExpr("asset_id", MONTH).distinct(), tables.MONTH_TO_DATE.key)
-    versions = months.narrow(store.read(tables.MONTHLY_BAR_VERSIONS).selectExpr("*", MONTH)).drop("month")
+    arrived = store.append(tables.MONTHLY_BAR_VERSIONS, staged.selectExpr("*", MONTH)).rows
+    months = KeyedBatch(arrived.selectExpr("asset_id", "month").distinct(), tables.MONTH_TO_DATE.key)
+    versions = months.narrow(store.read(tables.MONTHLY_BAR_VERSIONS)).drop("month")
     summaries = returns.month_summaries(cleaning.valid_bars(cleaning.first_versions(versions)))
     store.upsert(tables.MONTH_TO_DATE, with_instrument(summaries, store.read(tables.ASSETS)), keys=months.rows)
 

@@ -230,7 +230,7 @@ CLEANING_BAR_VERSIONS = Table("stream_cleaning_versions", (), STAGED_PRICES.sche
 MONTHLY_BAR_VERSIONS = Table(
     "stream_monthly_versions",
     (),
-    "arrival bigint, asset_id string, date date, close double, adjusted_close double, volume bigint",
+    "arrival bigint, asset_id string, month date, date date, close double, adjusted_close double, volume bigint",
 )
 MONTH_TO_DATE = Table(
     "panel_month_to_date",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelwright import Store, build_session
-from tests.samples import write_tables
+from tests.samples import Stopped, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -55,10 +55,6 @@ def configure(spark) -> Callable[[str, str], None]:
         spark.conf.set(name, value)
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
 @pytest.fixture
 def stop_before_publishing(monkeypatch) -> Callable[..., None]:
     """Makes one write to a table die after its files are written and before they become visible."""
@@ -67,10 +63,10 @@ def stop_before_publishing(monkeypatch) -> Callable[..., None]:
     def arm(table, after_writes: int = 0) -> None:
         writes = count()
 
-        def interrupted(store, written_table, segments):
+        def interrupted(store, written_table, *segment, **how):
             if written_table == table and next(writes) == after_writes:
                 raise Stopped
-            publish(store, written_table, segments)
+            publish(store, written_table, *segment, **how)
 
         monkeypatch.setattr(Store, "_publish", interrupted)
 

@@ -9,8 +9,7 @@ from panelwright.plans import histories, ingest, prices, series, universe
 from panelwright.queries.definitions import definition
 from panelwright.settings import DateRange
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.conftest import Stopped
-from tests.samples import asset, attempt, bar, day, exchange, payload
+from tests.samples import Stopped, asset, attempt, bar, day, exchange, payload
 
 A, B, BANNED = "US:A:equity", "US:B:etf", "XB:C:equity"
 EXCHANGES = [exchange("US", tier=1, country_iso2="US"), exchange("XB", is_blacklisted=True)]

@@ -9,8 +9,7 @@ from panelwright.operators import currency, risk
 from panelwright.plans import audits, builds, layers
 from panelwright.settings import BetaSettings, Settings
 from tests.compare import assert_rows, rows_of
-from tests.conftest import Stopped
-from tests.samples import asset, bar, bars, day, factor, rate, weekdays
+from tests.samples import Stopped, asset, bar, bars, day, factor, rate, weekdays
 
 A, B, LONDON = "US:A:equity", "US:B:equity", "LN:C:equity"
 SHORT_WINDOWS = Settings(betas=BetaSettings(vol_window=23, vol_min_obs=10, corr_window=61, corr_min_obs=40))

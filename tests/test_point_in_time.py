@@ -8,8 +8,7 @@ from panelwright.operators.screens import Screen
 from panelwright.plans import builds, layers
 from panelwright.settings import ScreenSettings, Settings
 from tests.compare import assert_rows, rows_of
-from tests.conftest import Stopped
-from tests.samples import asset, bar, bars, day, exchange, factor, rate
+from tests.samples import Stopped, asset, bar, bars, day, exchange, factor, rate
 
 A, B = "US:A:equity", "US:B:equity"
 

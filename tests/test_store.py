@@ -7,8 +7,7 @@ from panelwright import Store, tables
 from panelwright import store as store_module
 from panelwright.session import shared_folder
 from tests.compare import assert_rows, rows_of
-from tests.conftest import Stopped
-from tests.samples import bar, day, frame, write_tables
+from tests.samples import Stopped, bar, day, frame, write_tables
 
 SCORES = tables.QUALITY_SCORES
 
