@@ -49,10 +49,11 @@ class Counted:
         rows, observation = observed(rows, {"rows": "count(*)", **measures})
         self.rows = pinned(rows)
         self.counts = observation.get
+        self.is_few = self.counts["rows"] <= BROADCAST_ROWS
 
     def broadcast_if_few(self, keys: DataFrame) -> DataFrame:
         """Broadcast a few narrow columns of these rows if the count allows it, else leave the join to shuffle."""
-        return F.broadcast(keys) if self.counts["rows"] <= BROADCAST_ROWS else keys
+        return F.broadcast(keys) if self.is_few else keys
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

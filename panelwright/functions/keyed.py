@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelwright.functions.daymask import day_masks
 from panelwright.functions.frames import aggregate
-from panelwright.functions.joins import Counted, source_bytes
+from panelwright.functions.joins import Counted, as_build_side, source_bytes
 from panelwright.functions.text import literal
 
 SMALL_TABLE_BYTES = 1024 * 1024
@@ -26,14 +28,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is absent from ``stored``.
 
-    A daily update is tiny next to the table that it joins. So the incoming rows are measured first, and
-    the table is narrowed to their keys while it is scanned instead of being shuffled whole.
+    An update is small next to the table that it joins, so the table's keys are never shuffled one by one.
+    Few incoming keys are broadcast to its scan. For many, its dates are first packed into monthly masks.
     """
     stored_keys = stored.selectExpr(*key)
-    if source_bytes(stored) > SMALL_TABLE_BYTES:
-        batch = KeyedBatch(incoming, key)
-        incoming, stored_keys = batch.rows, batch.narrow(stored_keys)
-    return incoming.join(stored_keys, list(key), "left_anti")
+    if source_bytes(stored) <= SMALL_TABLE_BYTES:
+        return incoming.join(stored_keys, list(key), "left_anti")
+    batch = KeyedBatch(incoming, key)
+    if batch.is_few or "date" not in key:
+        return batch.rows.join(batch.narrow(stored_keys), list(key), "left_anti")
+    series = [name for name in key if name != "date"]
+    months = batch.rows.selectExpr("*", "trunc(date, 'month') AS month")
+    masked = months.join(day_masks(batch.in_range(stored_keys), series), [*series, "month"], "left")
+    return masked.where("days IS NULL OR bit_get(days, dayofmonth(date)) = 0").selectExpr(*incoming.columns)
 
 
 class KeyedBatch(Counted):
@@ -43,13 +50,18 @@ class KeyedBatch(Counted):
         super().__init__(rows, **{f"{end}_{name}": f"string({end}({name}))" for name in key for end in ("min", "max")})
         self._types = {name: kind for name, kind in rows.dtypes if name in key}
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` with a key in the batch. The range reaches the scan, where it skips whole files."""
-        in_range = (
+    def in_range(self, table: DataFrame) -> DataFrame:
+        """Limit ``table`` to the batch's range in every key column, which lets its scan skip whole files."""
+        limits = (
             f"{name} {comparison} CAST({literal(limit)} AS {kind})"
             for name, kind in self._types.items()
             for comparison, limit in ((">=", self.counts[f"min_{name}"]), ("<=", self.counts[f"max_{name}"]))
             if limit is not None
         )
-        keys = self.broadcast_if_few(self.rows.selectExpr(*self._types))
-        return table.where(" AND ".join(in_range) or "false").join(keys, list(self._types), "left_semi")
+        return table.where(" AND ".join(limits) or "false")
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` with a key in the batch."""
+        keys = self.rows.selectExpr(*self._types)
+        keys = F.broadcast(keys) if self.is_few else as_build_side(keys)
+        return self.in_range(table).join(keys, list(self._types), "left_semi")

@@ -1,95 +1,72 @@
-"""Sliding-window statistics at constant cost per row.
+"""Sliding-window sums at a cost per row that does not depend on the window's length.
 
-Spark re-aggregates a bounded frame for every row, so a five-year window costs 1,260 steps per bar.
-Subtracting running sums is fast, but one huge value then ruins every later result. Here a series is cut
-into blocks as long as the window. Any window is the tail of one block plus the head of the next, both are
-growing frames that Spark updates incrementally, and no value outside the window ever enters the result.
+Spark re-aggregates a bounded frame for every row, so a five-year window takes 1,260 steps per bar. The
+difference of two running totals takes one. But a plain total rounds, and after one huge value it has no
+digits left for the small ones that follow. So each value is split into parts on fixed binary grids, whose
+totals add up without rounding. A value that has left the window then leaves no trace.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+# Grids 36 bits apart leave 17 bits of a double for the count, which is centuries of days.
+ORDINARY_GRIDS = (1.0, 2.0**-36)
+# With this one, totals stay exact up to 6e26 instead of 9e15.
+HUGE_GRIDS = (2.0**36, *ORDINARY_GRIDS)
+
+# Bounds on what rounding leaves of a constant's variance: from squaring it, and from the parts off the grids.
+_RELATIVE_NOISE = 2e-15
+_ABSOLUTE_NOISE = 1e-23
+
 
 @dataclass(frozen=True)
-class Count:
-    """How many values of ``column`` are not null."""
-
-    column: str
-
-    def over(self, frame: str) -> str:
-        return f"count({self.column}) OVER ({frame})"
-
-    def merge(self, left: str, right: str) -> str:
-        return f"coalesce({left}, 0) + {right}"
-
-
-class Moments:
-    """Centred moments of columns that are null in the same rows.
-
-    The result is a struct with ``n``, and ``mean_a``, ``ss_a`` and ``sp_a_b`` (sums of squared deviations
-    and of their products) for columns named ``a`` and ``b``. ``ss_a`` is exactly 0 if ``a`` is constant.
-    """
-
-    def __init__(self, **columns: str) -> None:
-        self._columns = columns
-
-    def over(self, frame: str) -> str:
-        window = f"OVER ({frame})"
-        n = f"count({next(iter(self._columns.values()))}) {window}"
-        fields = [f"{n} AS n"]
-        for name, column in self._columns.items():
-            variance = f"var_pop({column}) {window}"
-            # Summing equal values rounds, which would make a constant series look as if it varied.
-            mean = f"IF({variance} = 0, max({column}) {window}, avg({column}) {window})"
-            fields += [f"{mean} AS mean_{name}", f"{variance} * {n} AS ss_{name}"]
-        for (a, first), (b, second) in combinations(self._columns.items(), 2):
-            fields.append(f"covar_pop({first}, {second}) {window} * {n} AS sp_{a}_{b}")
-        return f"struct({', '.join(fields)})"
-
-    def merge(self, left: str, right: str) -> str:
-        """The pairwise update of Chan, Golub and LeVeque (1983)."""
-        n = f"({left}.n + {right}.n)"
-        weight = f"({left}.n * {right}.n / {n})"
-        shift = {name: f"({right}.mean_{name} - {left}.mean_{name})" for name in self._columns}
-
-        def pooled(field: str, a: str, b: str) -> str:
-            return f"{left}.{field} + {right}.{field} + {shift[a]} * {shift[b]} * {weight} AS {field}"
-
-        fields = [f"{n} AS n"]
-        for name in self._columns:
-            fields.append(f"{left}.mean_{name} + {shift[name]} * {right}.n / {n} AS mean_{name}")
-            fields.append(pooled(f"ss_{name}", name, name))
-        fields += [pooled(f"sp_{a}_{b}", a, b) for a, b in combinations(self._columns, 2)]
-        return f"""
-            CASE WHEN {left} IS NULL OR {left}.n = 0 THEN {right} WHEN {right}.n = 0 THEN {left}
-            ELSE struct({", ".join(fields)}) END"""
-
-
-def rolling(rows: DataFrame, key: str, position: str, length: int, **summaries: Count | Moments) -> DataFrame:
-    """Add each summary, taken over the row and the ``length - 1`` rows of its key before it.
-
-    ``position`` must number a key's rows consecutively. Rows already partitioned by ``key`` stay put.
-    """
-    kept = rows.columns
-    tail = f"PARTITION BY {key}, _block ORDER BY {position} DESC ROWS UNBOUNDED PRECEDING"
-    head = f"PARTITION BY {key}, _block ORDER BY {position} ROWS UNBOUNDED PRECEDING"
-    # Ordering by block as well lets this window share the sort of the heads.
-    series = f"PARTITION BY {key} ORDER BY _block, {position}"
-    fills_block = f"{position} % {length} = {length - 1}"
-
-    rows = rows.selectExpr("*", f"int({position} div {length}) AS _block")
-    rows = rows.selectExpr("*", *(f"{summary.over(tail)} AS _tail_{name}" for name, summary in summaries.items()))
-    rows = rows.selectExpr(
-        *kept,
-        *(f"{summary.over(head)} AS _right_{name}" for name, summary in summaries.items()),
-        *(
-            f"IF({fills_block}, NULL, lag(_tail_{name}, {length - 1}) OVER ({series})) AS _left_{name}"
-            for name in summaries
-        ),
+class TrailingSum:
+    """The sum of ``value``, nulls counting as 0, over a row and the ``length - 1`` rows before it."""
+
+    value: str
+    length: int
+    grids: tuple[float, ...] = ORDINARY_GRIDS
+
+    @classmethod
+    def count(cls, value: str, length: int) -> TrailingSum:
+        """The number of values that are not null. Whole numbers add exactly as they are."""
+        return cls(f"int({value} IS NOT NULL)", length, grids=())
+
+    @property
+    def parts(self) -> list[str]:
+        rounded = [*(f"rint(({self.value}) * {1 / grid}D) * {grid}D" for grid in self.grids), f"({self.value})"]
+        return [rounded[0], *(f"{finer} - {coarser}" for coarser, finer in pairwise(rounded))]
+
+
+def with_trailing_sums(rows: DataFrame, window: str, **sums: TrailingSum) -> DataFrame:
+    """Add the named sums over ``window``, a partitioning and order. All of them share its one sort."""
+    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    totals: dict[int, list[str]] = {}
+    for name, each in sums.items():
+        running = (f"coalesce(sum({part}) {so_far}, 0) AS {name}_{n}" for n, part in enumerate(each.parts))
+        totals.setdefault(each.length, []).extend(running)
+    timeline = rows.selectExpr("*", *(f"struct({', '.join(totals[length])}) AS _now_{length}" for length in totals))
+    timeline = timeline.selectExpr(
+        "*", *(f"lag(_now_{length}, {length}) OVER ({window}) AS _then_{length}" for length in totals)
     )
-    merged = (f"{summary.merge(f'_left_{name}', f'_right_{name}')} AS {name}" for name, summary in summaries.items())
-    return rows.selectExpr(*kept, *merged)
+
+    def gained(name: str, each: TrailingSum) -> str:
+        fields = (f"{each.length}.{name}_{n}" for n in range(len(each.parts)))
+        return " + ".join(f"(_now_{field} - coalesce(_then_{field}, 0))" for field in fields)
+
+    return timeline.selectExpr(*rows.columns, *(f"{gained(name, each)} AS {name}" for name, each in sums.items()))
+
+
+def co_deviation(n: str, sum_x: str, sum_y: str, sum_xy: str) -> str:
+    """The sum of products of deviations from the means."""
+    return f"({sum_xy} - try_divide({sum_x} * {sum_y}, {n}))"
+
+
+def squared_deviation(n: str, sum_x: str, sum_xx: str) -> str:
+    """The sum of squared deviations from the mean. It is exactly 0 for values that agree to about eight digits."""
+    deviation = co_deviation(n, sum_x, sum_x, sum_xx)
+    return f"IF({deviation} > {_RELATIVE_NOISE}D * {sum_xx} + {_ABSOLUTE_NOISE}D * {n}, {deviation}, 0)"

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright import tables
-from panelwright.conventions import MONTH
+from panelwright.functions.daymask import day_masks
 from panelwright.functions.frames import aggregate, as_metrics, exprs, union_all
-from panelwright.operators.calendars import DAY_MASK
 from panelwright.operators.universe import with_instrument
 from panelwright.operators.worklists import currencies_in_use
 from panelwright.settings import ScreenSettings
@@ -148,8 +147,8 @@ def integrity_checks(frames: Mapping[tables.Table, DataFrame], monthly: DataFram
 
 def _dated_key_counts(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
     """Rows and distinct keys by month. A bit mask counts the distinct days without shuffling every key."""
-    undated = [name for name in key if name != "date"]
-    return aggregate(rows, [*undated, MONTH], "count(*) AS n_rows", f"bit_count({DAY_MASK}) AS n_keys", *measures)
+    masks = day_masks(rows, [name for name in key if name != "date"], "count(*) AS n_rows", *measures)
+    return masks.selectExpr("*", "bit_count(days) AS n_keys")
 
 
 def _total(count: str) -> str:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelwright.conventions import MONTH, NON_PANEL_EXCHANGES
+from panelwright.conventions import NON_PANEL_EXCHANGES
+from panelwright.functions.daymask import day_masks
 from panelwright.functions.frames import aggregate
 from panelwright.operators.universe import outside, with_exchange, with_instrument
 
-# The days of a month on which a group has rows, as bits 1 to 31 of one number.
-DAY_MASK = "bit_or(shiftleft(1L, dayofmonth(date)))"
 IS_WEEKDAY = "weekday(date) < 5"
 
 
@@ -19,7 +18,7 @@ def daily_bar_counts(prices: DataFrame, assets: DataFrame) -> DataFrame:
     An instrument's month is packed into a bit mask before anything is shuffled or joined, and instruments
     that traded on the same days are counted together.
     """
-    months = aggregate(prices, ["asset_id", MONTH], f"{DAY_MASK} AS days")
+    months = day_masks(prices, ["asset_id"])
     patterns = aggregate(
         with_instrument(months, outside(assets, NON_PANEL_EXCHANGES), "exchange_code"),
         ["exchange_code", "month", "days"],

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS, LANDING_ORDER, MONTH
+from panelwright.conventions import BY_DATE, BY_MONTH, EARLIER_ROWS, LANDING_ORDER, MONTH
 from panelwright.functions.asof import AsOfLookup
+from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of, weekday_mask
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.keyed import KeyedBatch, first_per_key
 from panelwright.functions.text import literal
-from panelwright.operators.calendars import DAY_MASK, IS_WEEKDAY
+from panelwright.operators.calendars import IS_WEEKDAY
 from panelwright.operators.cleaning import is_sentinel
 from panelwright.operators.universe import with_instrument
 from panelwright.session import pinned
@@ -18,50 +19,76 @@ from panelwright.settings import Anchors, GateSettings, ScreenSettings
 
 SPLIT_FACTOR_TOLERANCE = 1e-9
 
-# Mondays to Fridays from an arbitrary Monday through the date.
-_WEEKDAYS_SO_FAR = "(datediff(date, DATE '1970-01-05') - weekday(date)) div 7 * 5 + least(weekday(date) + 1, 5)"
+# The Mondays to Fridays between an arbitrary Monday and the month's first day.
+_WEEKDAYS_BEFORE = "(datediff(month, DATE '1970-01-05') - weekday(month)) div 7 * 5 + least(weekday(month), 5)"
 
 
 def coverage_gates(
     bars: DataFrame, assets: DataFrame, exchanges: DataFrame, gates: GateSettings = GateSettings()
 ) -> DataFrame:
-    """Each instrument's completeness over its own life, against its exchange's announced calendar."""
-    days = _with_session_numbers(
-        with_instrument(bars.selectExpr("asset_id", "date"), assets, "exchange_code"), exchanges
+    """Each instrument's completeness over its own life, against its exchange's announced calendar.
+
+    The exchange's sessions are numbered, so a gap is the difference between two sessions that have a bar.
+    """
+
+    def session(day: str) -> str:
+        """The number of the first session on or after a day of the month."""
+        return f"first_session + bit_count({days_before('sessions', day)})"
+
+    months = _with_sessions(with_instrument(day_masks(bars, ["asset_id"]), assets, "exchange_code"), exchanges)
+    first, last = first_day_of("days"), last_day_of("days")
+    months = months.selectExpr(
+        "*",
+        "days & sessions AS present",
+        "bit_count(present) AS n_present",
+        f"IF(present = 0, NULL, {session(first_day_of('present'))}) AS first_present",
+        f"IF(present = 0, NULL, {session(last_day_of('present'))}) AS last_present",
+    )
+    numbers = f"transform({days_of('present')}, day -> {session('day')})"
+    # Only a month with a session missing between two bars needs a look at its single days.
+    months = months.selectExpr("*", f"IF(last_present - first_present < n_present, NULL, {numbers}) AS numbers")
+    steps = months.selectExpr(
+        "*",
+        f"first_present - max(last_present) OVER ({BY_MONTH} {EARLIER_ROWS}) AS step_in",
+        "array_max(transform(numbers, (number, n) -> number - get(numbers, n - 1))) AS step_within",
     )
-    last_present = f"max(IF(is_session, session, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})"
-    before_life = f"min(sessions_before) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
     lives = aggregate(
-        days.selectExpr("*", f"sessions_before - coalesce({last_present}, {before_life}) AS missed"),
+        steps,
         ["asset_id", "exchange_code"],
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-        "max(session) - min(sessions_before) AS n_expected",
-        "count_if(is_session) AS n_present",
-        "max(missed) AS longest_gap",
+        f"min(month + ({first} - 1)) AS first_date",
+        f"max(month + ({last} - 1)) AS last_date",
+        f"min({session(first)}) AS born",
+        f"max({session(f'{last} + 1')}) AS gone",
+        "min(first_present) AS first_present",
+        "max(last_present) AS last_present",
+        "sum(n_present) AS n_present",
+        "max(greatest(step_in, step_within)) - 1 AS inner_gap",
     )
     return lives.selectExpr(
-        "* EXCEPT (longest_gap)",
+        "asset_id",
+        "exchange_code",
+        "first_date",
+        "last_date",
+        "gone - born AS n_expected",
+        "n_present",
         "try_divide(n_present, n_expected) AS completeness",
-        "longest_gap",
+        "coalesce(greatest(first_present - born, inner_gap, gone - last_present - 1), n_expected) AS longest_gap",
         f"100 * n_present >= {gates.min_completeness_pct:d} * n_expected AS passed",
     )
 
 
-def _with_session_numbers(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Count the exchange's announced sessions through each bar's date, so that gaps become subtractions."""
-    closures = exchanges.selectExpr("exchange_code", "explode(holidays) AS date").where(IS_WEEKDAY)
-    months = aggregate(closures, ["exchange_code", MONTH], f"{DAY_MASK} AS days").selectExpr(
+def _with_sessions(months: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Add the mask of the month's announced ``sessions``, and the running number of its ``first_session``."""
+    holidays = exchanges.selectExpr("exchange_code", "explode(holidays) AS date").where(IS_WEEKDAY)
+    closures = day_masks(holidays, ["exchange_code"]).selectExpr(
         "*", "sum(bit_count(days)) OVER (PARTITION BY exchange_code ORDER BY month) AS total"
     )
-    closed = AsOfLookup(months, "exchange_code", "month", "struct(month, days, total)", step="MONTH")
-    return closed.attach(bars.selectExpr("*", MONTH), "exchange_code", "month", "closed").selectExpr(
-        *bars.columns,
+    latest = AsOfLookup(closures, "exchange_code", "month", "struct(month, days, total)", step="MONTH")
+    return latest.attach(months, "exchange_code", "month", "closed").selectExpr(
+        *months.columns,
         "IF(closed.month = month, closed.days, 0) AS closed_days",
-        "coalesce(closed.total, 0) - bit_count(shiftright(closed_days, dayofmonth(date) + 1)) AS closures",
-        f"{_WEEKDAYS_SO_FAR} - closures AS session",
-        f"{IS_WEEKDAY} AND bit_get(closed_days, dayofmonth(date)) = 0 AS is_session",
-        "session - int(is_session) AS sessions_before",
+        f"{weekday_mask('month')} & ~closed_days AS sessions",
+        f"{_WEEKDAYS_BEFORE} - coalesce(closed.total, 0) + bit_count(closed_days) AS first_session",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelwright import tables
 from panelwright.conventions import ALL_ROWS, BY_DATE, EARLIER_ROWS
 from panelwright.functions.asof import asof_join
+from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of
 from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.functions.graph import connected_components
 from panelwright.functions.joins import as_build_side, salt, spread, with_group_total
@@ -36,29 +37,23 @@ _LISTING_ID = "concat(asset_id, '@', start_date)"
 def listing_intervals(bars: DataFrame, assets: DataFrame, history: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """Cut each known instrument's valid bars at long gaps and at changes of ISIN or currency.
 
-    The pass over the bars carries only dates. Names and identifiers join the few bars at which a listing
-    could start.
+    Only dates are carried at first. Names and identifiers join the few places at which a listing could start.
     """
     described = f"struct({', '.join(_ATTRIBUTES)})"
     versions = history.selectExpr("asset_id", "valid_from", f"{described} AS then_known").distinct()
-    dated = asof_join(
-        bars.selectExpr("asset_id", "date"),
-        versions.selectExpr("asset_id", "valid_from AS date", "valid_from"),
-        key="asset_id",
-        on="date",
-    )
-    whole_life = f"OVER ({BY_DATE} {ALL_ROWS})"
-    steps = dated.selectExpr(
+    changes = versions.selectExpr("asset_id", "valid_from AS date", "valid_from")
+    stretches = asof_join(_unbroken_stretches(bars, changes, gap_days), changes, key="asset_id", on="date")
+    stretches = stretches.selectExpr(
         "*",
-        f"lag(date) OVER ({BY_DATE}) AS previous_date",
+        f"lag(last_date) OVER ({BY_DATE}) AS previous_date",
         f"lag(valid_from) OVER ({BY_DATE}) AS previous_version",
-        f"row_number() OVER ({BY_DATE}) - 1 AS bars_before",
-        f"count(*) {whole_life} AS all_bars",
-        f"max(date) {whole_life} AS last_date",
+        f"coalesce(sum(n_bars) OVER ({BY_DATE} {EARLIER_ROWS}), 0) AS bars_before",
+        f"sum(n_bars) OVER ({BY_DATE} {ALL_ROWS}) AS all_bars",
+        f"max(last_date) OVER ({BY_DATE} {ALL_ROWS}) AS final_date",
     )
     after_gap = f"previous_date IS NULL OR datediff(date, previous_date) > {gap_days:d}"
     candidates = (
-        steps.where(f"{after_gap} OR valid_from IS DISTINCT FROM previous_version")
+        stretches.where(f"{after_gap} OR valid_from IS DISTINCT FROM previous_version")
         .join(assets.selectExpr("asset_id", "exchange_code", "ticker", f"{described} AS now_known"), "asset_id")
         .join(versions, ["asset_id", "valid_from"], "left")
         .selectExpr("*", *(f"nullif(coalesce(then_known, now_known).{name}, '') AS {name}" for name in _ATTRIBUTES))
@@ -66,14 +61,38 @@ def listing_intervals(bars: DataFrame, assets: DataFrame, history: DataFrame, ga
     changed = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER ({BY_DATE})" for name in ("isin", "currency"))
     starts = candidates.selectExpr("*", f"{after_gap} OR {changed} AS starts").where("starts")
     return starts.selectExpr(
-        "*",
+        "* EXCEPT (n_bars)",
         "date AS start_date",
         f"{_LISTING_ID} AS listing_id",
-        f"coalesce(lead(previous_date) OVER ({BY_DATE}), last_date) AS end_date",
+        f"coalesce(lead(previous_date) OVER ({BY_DATE}), final_date) AS end_date",
         f"coalesce(lead(bars_before) OVER ({BY_DATE}), all_bars) - bars_before AS n_bars",
     ).selectExpr(*tables.LISTINGS.columns)
 
 
+def _unbroken_stretches(bars: DataFrame, changes: DataFrame, gap_days: int) -> DataFrame:
+    """Reduce the bars to stretches, from ``date`` through ``last_date``, inside which no listing can start.
+
+    A stretch is a month, cut at the days on which the instrument changed. If a gap could fit inside a month,
+    every day is a stretch.
+    """
+    months = day_masks(bars, ["asset_id"]).join(
+        day_masks(changes, ["asset_id"]).withColumnRenamed("days", "changed"), ["asset_id", "month"], "left"
+    )
+    if gap_days < 30:
+        months = months.selectExpr("* EXCEPT (changed)", "days AS changed")
+    cuts = f"concat(array(0), {days_of('changed')}, array(32))"
+    months = months.selectExpr("*", f"IF(changed IS NULL, NULL, {cuts}) AS cuts")
+    between_cuts = f"{days_before('days', 'cut')} - {days_before('days', 'get(cuts, n - 1)')}"
+    masks = f"coalesce(transform(cuts, (cut, n) -> {between_cuts}), array(days))"
+    parts = months.selectExpr("asset_id", "month", f"explode({masks}) AS part")
+    return parts.where("part > 0").selectExpr(
+        "asset_id",
+        f"month + ({first_day_of('part')} - 1) AS date",
+        f"month + ({last_day_of('part')} - 1) AS last_date",
+        "bit_count(part) AS n_bars",
+    )
+
+
 def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     """Find the evidence that links listings, for :func:`resolve_entities` and :func:`entity_links`.
 

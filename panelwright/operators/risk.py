@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import as_build_side, broadcast_if_small
-from panelwright.functions.rolling import Count, Moments, rolling
+from panelwright.functions.rolling import HUGE_GRIDS, TrailingSum, co_deviation, squared_deviation, with_trailing_sums
 from panelwright.functions.text import literal
 from panelwright.operators.factors import fama_french, preferred_columns
 from panelwright.operators.universe import with_instrument
@@ -66,11 +66,15 @@ def market_series(factors: DataFrame, exchanges: DataFrame, betas: BetaSettings
 
 
 def paired_with_market(returns: DataFrame, regions: DataFrame, market: DataFrame, min_bars: int) -> DataFrame:
-    """The daily returns on their market's days, numbered from 0, for instruments with enough of them.
+    """The daily returns on their market's days, for instruments with enough of them.
 
     ``regions`` gives each ``asset_id`` its ``region``.
     """
-    bars = with_instrument(returns.selectExpr("asset_id", "date", "daily_return"), as_build_side(regions), "region")
+    length = f"count(*) OVER ({BY_DATE} {ALL_ROWS}) AS n_bars"
+    is_long_enough = f"n_bars >= {min_bars:d}"
+    # Pairing only loses bars, so histories that are too short already can go before the joins.
+    bars = returns.selectExpr("asset_id", "date", "daily_return", length).where(is_long_enough).drop("n_bars")
+    bars = with_instrument(bars, as_build_side(regions), "region")
     paired = bars.join(broadcast_if_small(market), ["region", "date"])
     paired = paired.selectExpr("*", "log1p(daily_return) AS log_growth").selectExpr(
         "asset_id",
@@ -79,31 +83,37 @@ def paired_with_market(returns: DataFrame, regions: DataFrame, market: DataFrame
         f"{_three_day_sum('log_growth', BY_DATE)} AS r3_stock",
         "r3_mkt",
         "sigma_m",
-        f"row_number() OVER ({BY_DATE}) - 1 AS position",
-        f"count(*) OVER ({BY_DATE} {ALL_ROWS}) AS n_bars",
+        length,
     )
-    return paired.where(f"n_bars >= {min_bars:d}").drop("n_bars")
+    return paired.where(is_long_enough).drop("n_bars")
 
 
-def with_volatility(paired: DataFrame, betas: BetaSettings = BetaSettings()) -> DataFrame:
-    """Add ``sigma_i``, the daily standard deviation of the excess return, and its count ``n_daily``."""
-    rows = rolling(paired, "asset_id", "position", betas.vol_window, spread=Moments(x="ret_excess"))
-    return rows.selectExpr(
-        "* EXCEPT (spread)",
-        "int(spread.n) AS n_daily",
-        f"IF(spread.n >= {betas.vol_min_obs}, sqrt(spread.ss_x / (spread.n - 1)), NULL) AS sigma_i",
-    )
-
+def rolling_statistics(paired: DataFrame, betas: BetaSettings = BetaSettings()) -> DataFrame:
+    """Add the volatility ``sigma_i`` and the market correlation ``rho_im`` to each paired bar.
 
-def with_correlation(paired: DataFrame, betas: BetaSettings = BetaSettings()) -> DataFrame:
-    """Add ``rho_im``, the correlation with the market, and ``n_3day``, the count of the instrument's returns."""
-    pairs = Moments(x="IF(r3_mkt IS NULL, NULL, r3_stock)", y="IF(r3_stock IS NULL, NULL, r3_mkt)")
-    rows = rolling(paired, "asset_id", "position", betas.corr_window, pairs=pairs, n_returns=Count("r3_stock"))
-    rho = "try_divide(pairs.sp_x_y, sqrt(pairs.ss_x * pairs.ss_y))"
-    return rows.selectExpr(
-        "* EXCEPT (pairs, n_returns)",
-        "int(n_returns) AS n_3day",
-        f"IF(pairs.n >= {betas.corr_min_obs}, {rho}, NULL) AS rho_im",
+    ``n_daily`` and ``n_3day`` count the instrument's returns in the two windows. Nothing is annualised.
+    """
+    year, years = betas.vol_window, betas.corr_window
+    pairs = paired.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
+    sums = with_trailing_sums(
+        pairs,
+        BY_DATE,
+        n_daily=TrailingSum.count("ret_excess", year),
+        sum_r=TrailingSum("ret_excess", year),
+        sum_rr=TrailingSum("ret_excess * ret_excess", year, HUGE_GRIDS),
+        n_3day=TrailingSum.count("r3_stock", years),
+        n_pairs=TrailingSum.count("x", years),
+        **{f"sum_{term}": TrailingSum(" * ".join(term), years) for term in ("x", "y", "xx", "yy", "xy")},
+    )
+    variance = f"{squared_deviation('n_daily', 'sum_r', 'sum_rr')} / (n_daily - 1)"
+    spreads = " * ".join(squared_deviation("n_pairs", f"sum_{side}", f"sum_{side}{side}") for side in "xy")
+    rho = f"try_divide({co_deviation('n_pairs', 'sum_x', 'sum_y', 'sum_xy')}, sqrt({spreads}))"
+    return sums.selectExpr(
+        *paired.columns,
+        "int(n_daily) AS n_daily",
+        f"IF(n_daily >= {betas.vol_min_obs}, sqrt({variance}), NULL) AS sigma_i",
+        "int(n_3day) AS n_3day",
+        f"IF(n_pairs >= {betas.corr_min_obs}, {rho}, NULL) AS rho_im",
     )
 
 
@@ -112,18 +122,14 @@ def monthly_betas(
 ) -> DataFrame:
     """Each month's last known beta and ingredients, for the months that have a beta."""
     paired = paired_with_market(returns, regions, market, max(betas.vol_min_obs, betas.corr_min_obs))
-    # No earlier bar can have a beta, and a month that has one takes nothing from before it.
-    first_beta = betas.corr_min_obs - 1
-    recent = with_correlation(paired, betas).where(f"position > {first_beta - betas.vol_window}")
     prior = (1 - betas.shrinkage_weight) * betas.beta_prior
-    seasoned = with_volatility(recent, betas).where(f"position >= {first_beta}")
-    seasoned = seasoned.selectExpr(
+    daily = rolling_statistics(paired, betas).selectExpr(
         "*",
         "try_divide(rho_im * sigma_i, sigma_m) AS beta_local_ts",
         f"{betas.shrinkage_weight}D * beta_local_ts + {prior}D AS beta_local",
     )
     last_known = (f"max_by({name}, IF({name} IS NULL, NULL, date)) AS {name}" for name in BETA_COLUMNS)
-    return aggregate(seasoned, ["asset_id", MONTH], *last_known).where("beta_local IS NOT NULL")
+    return aggregate(daily, ["asset_id", MONTH], *last_known).where("beta_local IS NOT NULL")
 
 
 def global_betas(

@@ -141,10 +141,11 @@ class Datasets:
         return risk.market_series(self[tables.FACTORS], self[tables.EXCHANGES], self.settings.betas)
 
     @_dataset
-    def market_days(self) -> DataFrame:
-        """The daily returns paired with their market, for instruments with enough of them for a volatility."""
-        minimum = self.settings.betas.vol_min_obs
-        return risk.paired_with_market(self.daily_returns, self.regions, self.market_series, minimum)
+    def daily_risk(self) -> DataFrame:
+        """Rolling volatility and market correlation, for instruments with enough bars for a volatility."""
+        betas = self.settings.betas
+        paired = risk.paired_with_market(self.daily_returns, self.regions, self.market_series, betas.vol_min_obs)
+        return risk.rolling_statistics(paired, betas)
 
     @_dataset
     def monthly_betas(self) -> DataFrame:

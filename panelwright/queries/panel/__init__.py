@@ -75,13 +75,13 @@ def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily excess returns and their one-year rolling volatility."""
-    days = risk.with_volatility(Datasets.at(spark, data_dir).market_days)
+    days = Datasets.at(spark, data_dir).daily_risk
     return days.selectExpr("asset_id", "date", "ret_excess", "n_daily", "sigma_i")
 
 
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-day log returns and their five-year rolling correlation with the market's."""
-    days = risk.with_correlation(Datasets.at(spark, data_dir).market_days)
+    days = Datasets.at(spark, data_dir).daily_risk
     return days.selectExpr("asset_id", "date", "r3_stock", "n_3day", "rho_im")
 
 

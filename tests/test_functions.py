@@ -13,7 +13,7 @@ from panelwright.functions.graph import connected_components
 from panelwright.functions.numeric import correlation
 from panelwright.functions.parsing import as_date, as_number, as_whole
 from panelwright.functions.ranking import percentile_of_ranked, ranked, top_places
-from panelwright.functions.rolling import Count, Moments, rolling
+from panelwright.functions.rolling import HUGE_GRIDS, TrailingSum, co_deviation, squared_deviation, with_trailing_sums
 from panelwright.functions.text import literal
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame
@@ -65,13 +65,27 @@ def test_correlation_is_null_for_constant_or_short_series(spark):
     assert_rows(aggregate(rows, ["name"], correlation("x", "y")), [("line", 1.0), ("constant", None), ("short", None)])
 
 
+def _trailing_moments(rows, length):
+    sums = with_trailing_sums(
+        rows,
+        "PARTITION BY k ORDER BY p",
+        n=TrailingSum.count("x", length),
+        sx=TrailingSum("x", length),
+        sy=TrailingSum("y", length),
+        sxx=TrailingSum("x * x", length, HUGE_GRIDS),
+        sxy=TrailingSum("x * y", length),
+    )
+    spread, together = squared_deviation("n", "sx", "sxx"), co_deviation("n", "sx", "sy", "sxy")
+    return sums.selectExpr("k", "p", "n", f"IF(n > 0, {spread}, NULL) AS ss_x", f"{together} AS sp_x_y")
+
+
 @pytest.mark.parametrize("length", [2, 7, 50])
 def test_rolling_moments_equal_those_of_each_window(spark, length):
     rng = random.Random(length)
     pairs = [(rng.gauss(0, 0.01), rng.gauss(0, 0.01)) if rng.random() < 0.8 else (None, None) for _ in range(130)]
     pairs[20] = (1e9, 0.5)
     rows = frame(spark, "k int, p int, x double, y double", [(k, p, *xy) for k in (1, 2) for p, xy in enumerate(pairs)])
-    result = rolling(rows, "k", "p", length, m=Moments(x="x", y="y"), n=Count("x"))
+    result = _trailing_moments(rows, length)
 
     expected = []
     for p in range(len(pairs)):
@@ -79,13 +93,18 @@ def test_rolling_moments_equal_those_of_each_window(spark, length):
         x, y = (window - window.mean(axis=0)).T if len(window) else (None, None)
         sums = (None, None) if x is None else (float(x @ x), float(x @ y))
         expected += [(f"{k}/{p}", len(window), *sums) for k in (1, 2)]
-    assert_rows(result.selectExpr("concat(k, '/', p)", "n", "m.ss_x", "m.sp_x_y"), expected)
+    assert_rows(result.selectExpr("concat(k, '/', p)", "n", "ss_x", "sp_x_y"), expected)
 
 
-def test_rolling_variance_of_a_constant_is_exactly_zero(spark):
-    rows = frame(spark, "k int, p int, x double", [(1, p, 1e7 if p == 3 else -0.0003) for p in range(80)])
-    result = rolling(rows, "k", "p", 21, m=Moments(x="x")).where("p >= 24")
-    assert set(rows_of(result, "m.ss_x")) == {(0.0,)}
+def test_rolling_variance_of_a_constant_is_exactly_zero_after_a_long_wild_history(spark):
+    rng = random.Random(8)
+    constants = (
+        -0.0003, 0.0, 1e-6, 2.6e-6, 1 / 3, 12345.678, *(rng.gauss(0, 10 ** -rng.randrange(7)) for _ in range(20))
+    )
+    history = [rng.choice([1e7, 1e12, 3.0, *[rng.gauss(0, 0.02)] * 500]) for _ in range(3000)]
+    series = [(k, p, x, x) for k, constant in enumerate(constants) for p, x in enumerate(history + [constant] * 7000)]
+    result = _trailing_moments(frame(spark, "k int, p int, x double, y double", series), 252)
+    assert rows_of(result.where("p >= 3251").select("ss_x").distinct()) == [(0.0,)]
 
 
 def test_ranks_are_exact_when_a_hot_group_of_ties_spans_many_slices(spark, configure):

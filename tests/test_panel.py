@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from panelwright import Datasets, tables
-from panelwright.operators import currency, risk
+from panelwright.operators import currency
 from panelwright.plans import audits, builds, layers
 from panelwright.settings import BetaSettings, Settings
 from tests.compare import assert_rows, rows_of
@@ -81,7 +81,7 @@ def test_the_market_itself_has_beta_one_and_a_constant_price_has_none(make_store
         )
     )
     first_beta = weekdays("2019-01-01", 753)[-1]
-    correlated = risk.with_correlation(data.market_days).where("rho_im IS NOT NULL")
+    correlated = data.daily_risk.where("rho_im IS NOT NULL")
     assert rows_of(correlated, "min(date)", "count(*)") == [(first_beta, 48)]
     assert_rows(data.monthly_betas.select("asset_id", "beta_local", "rho_im"), [(A, 1.0, 1.0)] * 3)
 

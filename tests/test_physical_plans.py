@@ -35,7 +35,6 @@ def _above_the_bars(plan):
         "rolling_correlation",
         "compound_monthly_returns",
         "liquidity_measures",
-        "coverage_gates",
         "factor_loadings",
         "usd_prices",
     ],
@@ -47,7 +46,9 @@ def test_the_bars_are_shuffled_once_and_stay_in_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["monthly_returns", "exchange_ranking", "calendar_crosscheck", "integrity_checks"])
+@pytest.mark.parametrize(
+    "name", ["monthly_returns", "exchange_ranking", "calendar_crosscheck", "integrity_checks", "coverage_gates"]
+)
 def test_the_bars_are_reduced_before_any_shuffle(plan_of, name):
     path = _above_the_bars(plan_of(name))
     first_shuffle = next(n for n, node in enumerate(path) if node.startswith("Exchange"))
