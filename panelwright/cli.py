@@ -120,6 +120,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command per job in ``JOBS``, and ``query``. An option that is left out takes the job's own default."""
     parser = argparse.ArgumentParser(prog="panelwright", description="Build and check an equity research database.")
     parser.add_argument("--store", required=True, help="the folder that holds the store")
     parser.add_argument("--seed", help="a read-only folder of <table>.parquet that the store's tables start as")
@@ -144,6 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, and return 1 if an acceptance gate rejected the build."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -58,11 +58,13 @@ MONTH = "trunc(date, 'month') AS month"
 
 
 def asset_class_of(vendor_type: str) -> str:
+    """The asset class of a vendor type, matched exactly."""
     cases = (f"WHEN {vendor_type} IN ({literals(types)}) THEN {literal(name)}" for name, types in VENDOR_TYPES.items())
     return f"CASE {' '.join(cases)} ELSE 'other' END"
 
 
 def asset_id_of(exchange: str, ticker: str, asset_class: str) -> str:
+    """The canonical id. It includes the class because a ticker can exist in two."""
     return f"concat({exchange}, ':', {ticker}, ':', {asset_class})"
 
 
@@ -73,4 +75,5 @@ def major_currency(currency: str) -> str:
 
 
 def units_per_major(currency: str) -> str:
+    """How many units of a quote currency make one of its major currency."""
     return f"IF({currency} IN ({literals(MINOR_CURRENCIES)}), 100, 1)"

@@ -11,10 +11,12 @@ def finite(value: str) -> str:
 
 
 def is_positive(value: str) -> str:
+    """Whether ``value`` is a finite number above 0."""
     return f"({value} > 0 AND {value} < double('inf'))"
 
 
 def compounded(first: str, second: str) -> str:
+    """The return over two periods in a row."""
     return f"((1 + {first}) * (1 + {second}) - 1)"
 
 
@@ -39,4 +41,5 @@ def correlation(x: str, y: str, over: str = "") -> str:
 
 
 def weighted_mean(value: str, weight: str, among: str = "true") -> str:
+    """An aggregate over the rows for which ``among`` holds; null if there are none."""
     return f"try_divide(sum(IF({among}, {value} * {weight}, NULL)), sum(IF({among}, {weight}, NULL)))"

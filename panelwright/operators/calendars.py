@@ -37,6 +37,7 @@ def trading_calendar(prices: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def calendar_spans(calendar: DataFrame) -> DataFrame:
+    """Each exchange's first and last day, and its numbers of days and trading days."""
     return aggregate(
         calendar,
         ["exchange_code"],

@@ -55,6 +55,7 @@ def clean_prices(prices: DataFrame, assets: DataFrame, screens: ScreenSettings =
 
 
 def flag_counts(cleaned: DataFrame) -> DataFrame:
+    """How many of each exchange's cleaned bars carry each flag."""
     counts = (f"{count} AS n_{flag}" for flag, count in FLAG_COUNTS.items())
     return aggregate(cleaned, ["exchange_code"], "count(*) AS n_rows", *counts)
 

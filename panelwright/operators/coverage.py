@@ -26,6 +26,7 @@ _SPAN = ("min(date) AS first_date", "max(date) AS last_date")
 
 
 def table_sizes(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows in each named table."""
     return union_all(
         rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS n_rows") for name, rows in frames.items()
     )
@@ -56,6 +57,7 @@ def survivorship_mix(assets: DataFrame) -> DataFrame:
 
 
 def currency_ranking(assets: DataFrame, places: int = 15) -> DataFrame:
+    """The most common quote currencies, exactly as they are stored."""
     counts = aggregate(assets.where("currency IS NOT NULL"), ["currency"], "count(*) AS n_assets")
     return top_places(counts, places, "n_assets", "currency").selectExpr("currency", "place", "n_assets")
 
@@ -87,10 +89,12 @@ def fx_coverage(rates: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def factor_coverage(factors: DataFrame) -> DataFrame:
+    """The number and span of stored factor values per region, model and frequency."""
     return aggregate(factors, ["region", "model", "frequency"], "count(*) AS n_rows", *_SPAN)
 
 
 def price_spans(prices: DataFrame) -> DataFrame:
+    """Each instrument's number of raw bars and their span."""
     return aggregate(prices, ["asset_id"], "count(*) AS n_bars", *_SPAN)
 
 
@@ -122,6 +126,7 @@ def universe_growth(prices: DataFrame, assets: DataFrame, exchanges: DataFrame)
 
 
 def exit_years(prices: DataFrame) -> DataFrame:
+    """The number of instruments whose last bar falls in each year."""
     return aggregate(price_spans(prices), ["year(last_date) AS last_year"], "count(*) AS n_assets")
 
 

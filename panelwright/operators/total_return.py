@@ -154,6 +154,7 @@ def with_converted_returns(months: DataFrame, converter: UsdConverter) -> DataFr
 
 
 def with_euro_returns(months: DataFrame, converter: UsdConverter) -> DataFrame:
+    """Add ``return_eur`` to months that have a ``return_usd``, again with the rates of their own days."""
     rated = converter.with_euro_rates(months, start_euro="start_date", end_euro="end_date")
     return rated.selectExpr(*months.columns, "(1 + return_usd) * start_euro / end_euro - 1 AS return_eur")
 

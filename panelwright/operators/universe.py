@@ -44,10 +44,12 @@ def with_factor_region(assets: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 
 def outside(rows: DataFrame, exchange_codes: Sequence[str]) -> DataFrame:
+    """The rows of all other exchanges."""
     return rows.where(f"exchange_code NOT IN ({literals(exchange_codes)})")
 
 
 def not_blacklisted(rows: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The rows of exchanges that the registry does not blacklist, unregistered ones included."""
     return rows.join(broadcast_if_small(exchanges.where("is_blacklisted")), "exchange_code", "left_anti")
 
 
@@ -59,6 +61,7 @@ def choose_exchanges(registry: DataFrame, codes: Sequence[str] | None = None, ti
 
 
 def exchanges_with_active_list(symbols: DataFrame) -> DataFrame:
+    """The exchanges for which at least one page of active symbols could be read."""
     return symbols.where("is_active AND is_readable").selectExpr("exchange_code").distinct()
 
 

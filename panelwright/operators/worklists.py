@@ -53,6 +53,7 @@ def load_status(
 
 
 def pending_downloads(assets: DataFrame, log: DataFrame, registry: DataFrame) -> DataFrame:
+    """The feeds that each instrument is due for and not done with: the downloader's work list."""
     pending = load_status(assets, log, registry).where("NOT is_done")
     return pending.selectExpr("asset_id", "data_type", "exchange_code", "ticker_api", "attempts")
 

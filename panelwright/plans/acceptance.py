@@ -46,9 +46,9 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
     evidence = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
 
     expected = one_row(spark, f"explode(array({literals(checks)})) AS gate")
-    judged = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
-    per_gate = pinned(aggregate(evidence.unionByName(expected, allowMissingColumns=True), ["gate"], *judged))
-    verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *judged))
+    tally = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
+    per_gate = pinned(aggregate(evidence.unionByName(expected, allowMissingColumns=True), ["gate"], *tally))
+    verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *tally))
     failed = sorted(row.gate for row in per_gate.where("NOT passed").collect())
 
     examples = aggregate(evidence.where("NOT passed"), ["gate"], "count(*) AS n_failed", "min(evidence) AS example")

@@ -96,6 +96,7 @@ class Datasets:
 
     @_dataset
     def prices(self) -> DataFrame:
+        """The raw bars."""
         if self._exchange_codes is None:
             return self[tables.PRICES]
         # Ids begin with their exchange, so the range of the chosen ones lets the scan skip the other exchanges.
@@ -115,6 +116,7 @@ class Datasets:
 
     @_dataset
     def clean_prices(self) -> DataFrame:
+        """The cleaned layer: the known instruments' :attr:`daily_returns`, with their exchange."""
         return self._stored_or(
             tables.CLEAN_PRICES, lambda: cleaning.clean_prices(self.prices, self.assets, self.settings.screens)
         )
@@ -167,6 +169,7 @@ class Datasets:
 
     @_dataset
     def histories(self) -> DataFrame:
+        """The span and flag counts of each instrument's cleaned bars."""
         return quality.history_stats(self.clean_prices)
 
     @_dataset
@@ -191,6 +194,7 @@ class Datasets:
 
     @_dataset
     def total_returns(self) -> DataFrame:
+        """The known instruments' priced bars with their rebuilt returns and index."""
         return with_instrument(self.bars_with_total_returns.where("is_priced"), self.assets)
 
     @_dataset
@@ -238,6 +242,7 @@ class Datasets:
 
     @_dataset
     def listing_matches(self) -> DataFrame:
+        """The evidence that links :attr:`listings`."""
         return pinned(identity.match_listings(self.listings))
 
     @_dataset

@@ -89,7 +89,7 @@ def build_total_returns(store: Store, settings: Settings = Settings()) -> Report
 
 
 def reconcile_returns(store: Store, settings: Settings = Settings()) -> Report:
-    """Store the days on which rebuilt and vendor returns diverge. The rows judge each instrument."""
+    """Store the days on which rebuilt and vendor returns diverge. The rows give a verdict per instrument."""
     daily = pinned(Datasets(store, settings).total_returns.selectExpr(*tables.DIVERGENT_DAYS.columns))
     written = store.replace(tables.DIVERGENT_DAYS, total_return.divergent_days(daily, settings.gates))
     verdicts = total_return.reconcile_returns(daily, settings.gates)

@@ -39,8 +39,10 @@ class Report:
         return f"{self.job}: {', '.join(f'{name}={value}' for name, value in self.counts.items()) or 'done'}"
 
     def render(self) -> str:
+        """The counts and details as Markdown."""
+        counts = "".join(f"\n- {name}: {value}" for name, value in self.counts.items())
         sections = (render_section(title, rows) for title, rows in self.details.items())
-        return "\n\n".join([self.headline, *sections])
+        return "\n\n".join([f"# {self.job}{counts}", *sections])
 
 
 def render_section(title: str, rows: DataFrame) -> str:

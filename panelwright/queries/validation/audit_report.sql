@@ -8,9 +8,9 @@ WITH metrics AS (
     UNION ALL SELECT 'extreme_rows', count(*) FROM clean_prices WHERE return_flag = 'extreme'
     UNION ALL SELECT 'sentinel_rows', count(*) FROM clean_prices WHERE return_flag = 'sentinel'
     UNION ALL SELECT 'missing_fx', count(*) FROM missing_fx
-), judged AS (
+), graded AS (
     SELECT *, (metric IN ('null_adjusted_close', 'sentinel_dividends', 'missing_fx') AND n > 0)
               OR (metric = 'nonpositive_adjusted_close' AND n > 100) AS is_issue
     FROM metrics
 )
-SELECT * FROM judged UNION ALL SELECT 'issues', count(*), count(*) > 0 FROM judged WHERE is_issue
+SELECT * FROM graded UNION ALL SELECT 'issues', count(*), count(*) > 0 FROM graded WHERE is_issue

@@ -67,13 +67,10 @@ def read_newest_documents(payloads: DataFrame) -> DataFrame:
 
 def profiles(documents: DataFrame) -> DataFrame:
     """One wide row of scalars per document."""
-    sections = documents.selectExpr(
-        "asset_id",
-        *(f"{_section(name, fields)} AS _{name}" for name, fields in PROFILE_SECTIONS.items()),
-    )
-    return sections.selectExpr(
-        "asset_id", *(field.typed(f"_{name}") for name, fields in PROFILE_SECTIONS.items() for field in fields)
-    )
+    sections = ", ".join(f"{_section(name, fields)} AS {name}" for name, fields in PROFILE_SECTIONS.items())
+    columns = ", ".join(field.typed(f"sent.{name}") for name, fields in PROFILE_SECTIONS.items() for field in fields)
+    # As plain columns, so many conversions would compile to one method too long for the JVM to optimise.
+    return documents.selectExpr("asset_id", f"inline(transform(array(struct({sections})), sent -> struct({columns})))")
 
 
 def statement_records(documents: DataFrame) -> DataFrame:
@@ -101,6 +98,7 @@ def statement_records(documents: DataFrame) -> DataFrame:
 
 
 def earnings_records(documents: DataFrame) -> DataFrame:
+    """Reported against expected earnings per share, exactly as sent."""
     history = documents.selectExpr("arrival", "asset_id", f"{_ordered_members('Earnings', 'History')} AS members")
     return _dated_members(history, Field("report_date", sent_as="reportDate"), EARNINGS_FIELDS)
 
@@ -128,6 +126,7 @@ def insider_trade_records(documents: DataFrame) -> DataFrame:
 
 
 def holding_records(documents: DataFrame) -> DataFrame:
+    """A fund's constituents. Weights stay in percent and are not rescaled."""
     holdings = _section("ETF_Data.Holdings", HOLDING_FIELDS, "map<string, {}>")
     return _records(documents, f"map_values({holdings})").selectExpr(
         "arrival",
@@ -167,6 +166,7 @@ def storable(section: Section, records: DataFrame) -> DataFrame:
 
 
 def read_section(section: Section, documents: DataFrame) -> DataFrame:
+    """The rows that the documents give the section's table."""
     return storable(section, section.records(documents))
 
 

@@ -10,7 +10,7 @@ _FILE_SCHEMA = """path string, modificationTime timestamp, length bigint, conten
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One payload row per file. Files that are named otherwise are left out.
+    """One payload row per file. Empty files, and files that are named otherwise, are left out.
 
     The layout is ``vintage_id=<id>/data_type=<type>/exchange_code=<code>/<arrival>_<key>.<json|csv|zip>``,
     where the key is URL-encoded and feeds without an exchange use the code ``-``.

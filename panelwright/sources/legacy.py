@@ -33,6 +33,7 @@ def legacy_exchange(spark: SparkSession) -> DataFrame:
 
 
 def read_universe(payloads: DataFrame, as_of: date) -> DataFrame:
+    """The export's instruments, first and last seen on ``as_of``. A line without a code has a null id."""
     fields = (
         Field("ticker", sent_as="Code"),
         Field("vendor_type", sent_as="Type"),
@@ -55,16 +56,19 @@ def read_universe(payloads: DataFrame, as_of: date) -> DataFrame:
 
 
 def read_prices(payloads: DataFrame) -> DataFrame:
+    """The export's bars, which have no open, high or low."""
     fields = (Field("close", "double"), Field("adjusted_close", "double"), Field("volume", "bigint"))
     origin = (f"{_EXCHANGE} AS exchange_code", "fetched_at AS downloaded_at")
     return _read_facts(payloads, "legacy_prices", fields, origin)
 
 
 def read_splits(payloads: DataFrame) -> DataFrame:
+    """The export's splits, with the ratio as written."""
     return _read_facts(payloads, "legacy_splits", (Field("split_ratio"),))
 
 
 def read_dividends(payloads: DataFrame) -> DataFrame:
+    """The export's dividends, which have only the split-adjusted amount."""
     dates = (Field(name, "date") for name in ("declaration_date", "record_date", "payment_date"))
     return _read_facts(payloads, "legacy_dividends", (Field("value", "double"), Field("currency"), *dates))
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from panelwright.functions.parsing import as_type
 from panelwright.functions.text import literal, literals
 
-# Spark's JSON parser ignores text after the first value. Inside this envelope, such text is an error.
+# Spark's JSON parser ignores text after the first value. Inside this envelope, such text is an error. It also
+# rejects bodies over 128 MB and, unless spark.sql.variant.allowDuplicateKeys is set, objects that repeat a key.
 PARSED_BODY = """try_parse_json(concat('[{"body":', body, '}]'))"""
 BODY_PATH = "$[0].body"
 
@@ -35,6 +36,7 @@ class Field:
 
 
 def of_type(payloads: DataFrame, *data_types: str) -> DataFrame:
+    """The payloads of the given feeds."""
     return payloads.where(f"data_type IN ({literals(data_types)})")
 
 
@@ -54,6 +56,7 @@ def json_entries(fields: Sequence[Field]) -> str:
 
 
 def array_length(parsed: str) -> str:
+    """The number of elements in a parsed body; null unless it is an array."""
     return f"array_size(try_variant_get({parsed}, '{BODY_PATH}', 'array<struct<>>'))"
 
 

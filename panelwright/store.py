@@ -93,6 +93,7 @@ class Store:
         return cls(spark, fresh_folder(spark, "store"), seed)
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever written or seeded."""
         return bool(self._segments(table))
 
     def read(self, table: Table) -> DataFrame:

@@ -27,7 +27,7 @@ def test_a_job_takes_its_scope_and_settings_and_prints_its_report(spark, run, tm
     settings.write_text("as_of = 2024-02-01\n[screens]\nextreme_return = 0.5\n")
     output = str(tmp_path / "out")
     assert run("--output", output, "clean-prices", "--exchanges", "US", "--settings", str(settings)) == 0
-    assert "clean=2, extreme=1" in capsys.readouterr().out
+    assert "- clean: 2\n- extreme: 1" in capsys.readouterr().out
     assert spark.read.parquet(output).count() == 3
 
     assert run("price-history", "--asset-id", A, "--start", "2024-01-02") == 0

@@ -9,7 +9,7 @@ from panelwright.plans import identity as identity_jobs
 from panelwright.queries import identity as identity_queries
 from panelwright.queries.definitions import definition
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.samples import asset, bars, day, exchange, rate, write_tables
+from tests.samples import asset, bar, bars, day, exchange, rate, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +115,11 @@ def test_an_isin_shared_by_thousands_needs_only_as_many_links(spark):
     assert identity.entity_links(matches).count() == 4999
     entities = identity.resolve_entities(matches).select("entity_id", "n_listings").distinct()
     assert rows_of(entities) == [("US:T0:equity@2020-01-01", 5000)]
+
+
+@pytest.mark.parametrize(("gap_days", "lengths"), [(3, [2, 1, 1]), (29, [3, 1]), (30, [4])])
+def test_the_gap_that_ends_a_listing_is_a_setting(make_store, gap_days, lengths):
+    prices = [bar("US:A:equity", on, 1.0) for on in ("2024-01-01", "2024-01-04", "2024-01-31", "2024-03-01")]
+    data = Datasets(make_store(dim_asset=[asset("US:A:equity")], raw_price_daily=prices))
+    listings = identity.listing_intervals(data.bars, data.assets, data[tables.SYMBOL_HISTORY], gap_days)
+    assert [n_bars for _, n_bars in rows_of(listings, "start_date", "n_bars")] == lengths
