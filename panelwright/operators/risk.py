@@ -95,15 +95,20 @@ def rolling_statistics(paired: DataFrame, betas: BetaSettings = BetaSettings())
     """
     year, years = betas.vol_window, betas.corr_window
     pairs = paired.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
+    # A placeholder price makes a simple return huge, while a log return stays small.
     sums = with_trailing_sums(
         pairs,
         BY_DATE,
         n_daily=TrailingSum.count("ret_excess", year),
-        sum_r=TrailingSum("ret_excess", year),
+        sum_r=TrailingSum("ret_excess", year, HUGE_GRIDS),
         sum_rr=TrailingSum("ret_excess * ret_excess", year, HUGE_GRIDS),
         n_3day=TrailingSum.count("r3_stock", years),
         n_pairs=TrailingSum.count("x", years),
-        **{f"sum_{term}": TrailingSum(" * ".join(term), years) for term in ("x", "y", "xx", "yy", "xy")},
+        sum_x=TrailingSum("x", years),
+        sum_y=TrailingSum("y", years),
+        sum_xx=TrailingSum("x * x", years),
+        sum_yy=TrailingSum("y * y", years),
+        sum_xy=TrailingSum("x * y", years),
     )
     variance = f"{squared_deviation('n_daily', 'sum_r', 'sum_rr')} / (n_daily - 1)"
     spreads = " * ".join(squared_deviation("n_pairs", f"sum_{side}", f"sum_{side}{side}") for side in "xy")

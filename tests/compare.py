@@ -56,8 +56,7 @@ def _is_close(one: object, other: object) -> bool:
 
 
 def _order(row: Sequence) -> tuple:
-    """Sort by the exact values first, so that rounding in a double cannot pair up the wrong rows."""
+    """Sort by text and dates first, so that rounding in a double cannot pair up the wrong rows."""
     exact = ["" if isinstance(value, (int, float)) else str(value) for value in row]
-    return exact, [
-        float(f"{value:.7g}") if isinstance(value, float) else value for value in row if isinstance(value, (int, float))
-    ]
+    numbers = (value for value in row if isinstance(value, (int, float)))
+    return exact, [float(f"{value:.7g}") if isinstance(value, float) else value for value in numbers]

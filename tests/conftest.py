@@ -17,7 +17,9 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -155,12 +155,8 @@ def test_fingerprints_ignore_order_and_notice_every_change(spark):
         [{**one, "open": None, "high": 3.0}, two],
         [{**one, "close": 2.0}, {**two, "close": 1.0}],
     ]
-    digests = union_all(
-        provenance.fingerprints(
-            spark.createDataFrame(arrow_table(tables.CLEAN_PRICES, rows))
-        ).selectExpr(f"{n} AS n", "*")
-        for n, rows in enumerate(variants)
-    )
+    frames = (spark.createDataFrame(arrow_table(tables.CLEAN_PRICES, rows)) for rows in variants)
+    digests = union_all(provenance.fingerprints(rows).selectExpr(f"{n} AS n", "*") for n, rows in enumerate(frames))
     by_variant = sorted(rows_of(digests.where("exchange_code = 'US'"), "n", "fingerprint"))
     original, reordered, *changed = (fingerprint for _, fingerprint in by_variant)
     assert original == reordered

@@ -170,3 +170,18 @@ def test_a_restarted_build_skips_its_finished_stages(make_store, stop_before_pub
 
     assert_rows(builds.rebuild_database(store, run_id="weekly").rows, [("US", 5, 2, 2, 1, 0, 6, 0.5, None)])
     assert (store.folders_in_use(tables.PRICES), store.folders_in_use(tables.CLEAN_PRICES)) == (raw, cleaned)
+
+
+def test_an_absurd_price_leaves_no_trace_in_later_volatility(make_store):
+    rng = np.random.default_rng(7)
+    closes = _walk(rng.choice([0.9, -0.5, 0.01], 120))
+    spiked = [*closes[:5], 1e25, *closes[6:]]
+    store = make_store(
+        dim_asset=[asset(A), asset(B)],
+        raw_price_daily=[*bars(A, "2019-01-01", closes), *bars(B, "2019-01-01", spiked)],
+        factor_return=_market(rng.normal(0, 0.01, 120)),
+    )
+    later = Datasets(store, SHORT_WINDOWS).daily_risk.where(f"date >= DATE '{weekdays('2019-01-01', 30)[-1]}'")
+    volatilities = [sigma for _, _, sigma in rows_of(later, "asset_id", "date", "sigma_i")]
+    assert len(volatilities) == 2 * 91
+    assert volatilities[:91] == volatilities[91:]
