@@ -20,9 +20,8 @@ def compounded(first: str, second: str) -> str:
     return f"((1 + {first}) * (1 + {second}) - 1)"
 
 
-def middle(ordered: str) -> str:
-    """The median of a sorted array, null if it is empty."""
-    size = f"size({ordered})"
+def middle(ordered: str, size: str) -> str:
+    """The median of the first ``size`` elements of a sorted array, null if there are none."""
     return f"(get({ordered}, int(({size} - 1) div 2)) + get({ordered}, int({size} div 2))) / 2"
 
 

@@ -199,7 +199,7 @@ def primary_listings(
         with_usd_prices(traded, converter),
         ["asset_id", "start_date"],
         "sort_array(collect_list(dollar_volume)) AS days",
-    ).selectExpr(f"{_LISTING_ID} AS listing_id", f"{middle('days')} AS median_dollar_volume")
+    ).selectExpr(f"{_LISTING_ID} AS listing_id", f"{middle('days', 'size(days)')} AS median_dollar_volume")
     lines = with_exchange(_with_entity(listings, entities), exchanges, "country_iso2")
     lines = lines.join(volumes, "listing_id", "left").selectExpr(
         "listing_id",

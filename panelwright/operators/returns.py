@@ -9,6 +9,9 @@ from panelwright.functions.frames import aggregate
 from panelwright.functions.numeric import middle
 from panelwright.operators.universe import with_instrument
 
+# A slot per day keeps the aggregate fixed-width and hashed. Collecting a list would make Spark sort all bars.
+_CLOSE_BY_DAY = f"array({', '.join(f'max(close) FILTER (WHERE day = {day})' for day in range(1, 32))})"
+
 
 def month_summaries(bars: DataFrame) -> DataFrame:
     """One row per instrument and month of valid bars.
@@ -17,16 +20,16 @@ def month_summaries(bars: DataFrame) -> DataFrame:
     it. Compounded month-end to month-end returns are in :mod:`panelwright.operators.total_return`.
     """
     months = aggregate(
-        bars,
+        bars.selectExpr("*", "dayofmonth(date) AS day"),
         ["asset_id", MONTH],
         "min(date) AS first_date",
         "max(date) AS last_date",
         "int(count(*)) AS trading_days",
         "max_by(adjusted_close, date) / min_by(adjusted_close, date) - 1 AS return_local",
         "avg(volume) AS mean_volume",
-        "sort_array(collect_list(close)) AS closes",
+        f"sort_array({_CLOSE_BY_DAY}, false) AS closes",
     )
-    return months.selectExpr("* EXCEPT (closes)", f"{middle('closes')} AS median_price_local")
+    return months.selectExpr("* EXCEPT (closes)", f"{middle('closes', 'trading_days')} AS median_price_local")
 
 
 def monthly_returns(bars: DataFrame, assets: DataFrame) -> DataFrame:
