@@ -70,7 +70,7 @@ def integrity_checks(data: Datasets) -> DataFrame:
 
 def extract_crosscheck(data: Datasets) -> DataFrame:
     """The known instruments' returns against those of the legacy price files, which come from another source."""
-    extract = with_instrument(legacy.read_prices(data[tables.PAYLOADS]), data.assets)
+    extract = with_instrument(legacy.read_prices(legacy.landed_export(data[tables.PAYLOADS])), data.assets)
     return gates.benchmark_crosscheck(extract, data.bars, data.settings.gates)
 
 

@@ -87,9 +87,15 @@ def load_all_feeds(
     return Report("load_all_feeds", sizes, outcomes, {"Table sizes": sizes})
 
 
-def migrate_legacy_csv(store: Store, as_of: date = SAMPLE_END) -> Report:
-    """Import the landed legacy CSV files. The rows are all added rows, with their table as ``target``."""
-    payloads = store.read(tables.PAYLOADS)
+def migrate_legacy_csv(store: Store, folder: str | None = None, as_of: date = SAMPLE_END) -> Report:
+    """Import an older CSV export of the US market.
+
+    It is read from the landed payloads or, for files too large for those, from ``universe.csv``, ``prices.csv``,
+    ``splits.csv`` and ``dividends.csv`` in ``folder``. The rows are all added rows, with their table as ``target``.
+    """
+    export = legacy.landed_export(store.read(tables.PAYLOADS))
+    if folder is not None:
+        export = legacy.folder_export(store.spark, folder, otherwise=export)
     files = {
         tables.ASSETS: partial(legacy.read_universe, as_of=as_of),
         tables.PRICES: legacy.read_prices,
@@ -99,7 +105,7 @@ def migrate_legacy_csv(store: Store, as_of: date = SAMPLE_END) -> Report:
 
     def load(table: tables.Table) -> Written:
         lacks_key = " OR ".join(f"{name} IS NULL" for name in table.key)
-        lines = Counted(files[table](payloads), rejected=f"count_if({lacks_key})")
+        lines = Counted(files[table](export), rejected=f"count_if({lacks_key})")
         added = store.insert_new(table, first_per_key(lines.rows.where(f"NOT ({lacks_key})"), table.key, LANDING_ORDER))
         return Written(added.rows, {"added": added.counts["rows"], "rejected": lines.counts["rejected"]})
 

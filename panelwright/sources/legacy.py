@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.conventions import LANDING_ORDER, asset_class_of, asset_id_of
+from panelwright.conventions import asset_class_of, asset_id_of
+from panelwright.files import Folder
 from panelwright.functions.frames import one_row
 from panelwright.functions.text import literal
 from panelwright.sources.market_data import DATE_FIELD
-from panelwright.sources.records import Field, csv_records, of_type
+from panelwright.sources.records import Field, csv_file_records, csv_records, of_type
 
 EXCHANGE = "US"
 _EXCHANGE = literal(EXCHANGE)
 
+# Gives the lines of one kind of file, with the given fields, their landing order and ``fetched_at``.
+Export = Callable[[str, Sequence[Field]], DataFrame]
+
+
+def landed_export(payloads: DataFrame) -> Export:
+    """The export as it lies in the payload table, in any number of small files."""
+    return lambda kind, fields: csv_records(of_type(payloads, f"legacy_{kind}"), fields, ["fetched_at"])
+
+
+def folder_export(spark: SparkSession, location: str, otherwise: Export) -> Export:
+    """The export as one large ``<kind>.csv`` per kind. A kind without such a file is taken from ``otherwise``."""
+    folder = Folder(spark, location)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {location}.")
+
+    def lines(kind: str, fields: Sequence[Field]) -> DataFrame:
+        name = f"{kind}.csv"
+        return csv_file_records(spark, folder.path(name), fields) if folder.exists(name) else otherwise(kind, fields)
+
+    return lines
+
 
 def legacy_exchange(spark: SparkSession) -> DataFrame:
     """The registry row of the one exchange that the export covers."""
@@ -32,7 +54,7 @@ def legacy_exchange(spark: SparkSession) -> DataFrame:
     )
 
 
-def read_universe(payloads: DataFrame, as_of: date) -> DataFrame:
+def read_universe(export: Export, as_of: date) -> DataFrame:
     """The export's instruments, first and last seen on ``as_of``. A line without a code has a null id."""
     fields = (
         Field("ticker", sent_as="Code"),
@@ -44,7 +66,7 @@ def read_universe(payloads: DataFrame, as_of: date) -> DataFrame:
         Field("country_domicile", sent_as="home_category"),
         Field("ticker_api"),
     )
-    return csv_records(of_type(payloads, "legacy_universe"), fields).selectExpr(
+    return export("universe", fields).selectExpr(
         "* EXCEPT (is_delisted)",
         f"{_EXCHANGE} AS exchange_code",
         f"{asset_class_of('vendor_type')} AS asset_class",
@@ -55,26 +77,25 @@ def read_universe(payloads: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def read_prices(payloads: DataFrame) -> DataFrame:
+def read_prices(export: Export) -> DataFrame:
     """The export's bars, which have no open, high or low."""
     fields = (Field("close", "double"), Field("adjusted_close", "double"), Field("volume", "bigint"))
-    origin = (f"{_EXCHANGE} AS exchange_code", "fetched_at AS downloaded_at")
-    return _read_facts(payloads, "legacy_prices", fields, origin)
+    bars = _read_facts(export, "prices", fields)
+    return bars.selectExpr("*", f"{_EXCHANGE} AS exchange_code", "fetched_at AS downloaded_at")
 
 
-def read_splits(payloads: DataFrame) -> DataFrame:
+def read_splits(export: Export) -> DataFrame:
     """The export's splits, with the ratio as written."""
-    return _read_facts(payloads, "legacy_splits", (Field("split_ratio"),))
+    return _read_facts(export, "splits", (Field("split_ratio"),))
 
 
-def read_dividends(payloads: DataFrame) -> DataFrame:
+def read_dividends(export: Export) -> DataFrame:
     """The export's dividends, which have only the split-adjusted amount."""
     dates = (Field(name, "date") for name in ("declaration_date", "record_date", "payment_date"))
-    return _read_facts(payloads, "legacy_dividends", (Field("value", "double"), Field("currency"), *dates))
+    return _read_facts(export, "dividends", (Field("value", "double"), Field("currency"), *dates))
 
 
-def _read_facts(payloads: DataFrame, data_type: str, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+def _read_facts(export: Export, kind: str, fields: Sequence[Field]) -> DataFrame:
     """The fact files name no instrument type, so their tickers are taken to be equities."""
-    lines = csv_records(of_type(payloads, data_type), (Field("ticker"), DATE_FIELD, *fields), keep)
     asset_id = asset_id_of(_EXCHANGE, "ticker", literal("equity"))
-    return lines.selectExpr(*LANDING_ORDER, f"{asset_id} AS asset_id", "* EXCEPT (arrival, entry_no, ticker)")
+    return export(kind, (Field("ticker"), DATE_FIELD, *fields)).selectExpr("*", f"{asset_id} AS asset_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.parsing import as_type
 from panelwright.functions.text import literal, literals
@@ -96,6 +96,19 @@ def csv_records(
     return typed_entries(files, f"transform({lines}, cells -> struct({cells}))", fields, kept)
 
 
+def csv_file_records(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """Like :func:`csv_records`, for one file of any size, which many tasks read. Its cells hold no line breaks."""
+    lines = spark.read.csv(path, header=True, escape='"')
+    sent = {field: f"`{field.source}`" if field.source in lines.columns else "string(NULL)" for field in fields}
+    numbered = lines.selectExpr(
+        "_metadata.file_block_start AS arrival",
+        "monotonically_increasing_id() AS entry_no",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        f"struct({', '.join(f'{cell} AS {field.column}' for field, cell in sent.items())}) AS entry",
+    )
+    return numbered.selectExpr("* EXCEPT (entry)", *(field.typed("entry") for field in fields))
+
+
 def _cells(line: str) -> str:
     raw = f"regexp_extract_all(concat(',', {line}), r',({_CSV_CELL})', 1)"
     unquoted = """IF(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""

@@ -230,6 +230,21 @@ def test_the_legacy_import_registers_its_exchange_and_counts_rejects(make_store)
     assert rows_of(store.read(tables.EXCHANGES), "exchange_code") == [("US",)]
 
 
+def test_a_large_export_file_is_read_in_parts_and_its_earliest_line_wins(make_store, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    lines = [f"{n},2024-01-02,T{n % 250},12.9" for n in range(1000)]
+    (tmp_path / "prices.csv").write_text("\n".join(["close,date,ticker,volume", *lines, "1,2024-02-30,T0,1"]))
+    (tmp_path / "universe.csv").write_text('Code,Type,Name\nT0,ETF,"Alder ""A"", Inc."\n')
+    store = make_store()
+    report = ingest.migrate_legacy_csv(store, str(tmp_path))
+    assert report.counts["raw_price_daily"] == {"added": 250, "rejected": 1}
+    assert_rows(
+        store.read(tables.PRICES).select("asset_id", "close", "adjusted_close", "volume"),
+        [(f"US:T{n}:equity", float(n), None, 12) for n in range(250)],
+    )
+    assert rows_of(store.read(tables.ASSETS), "asset_id", "name") == [("US:T0:etf", 'Alder "A", Inc.')]
+
+
 def test_a_purge_needs_confirmation_and_a_blacklisting_and_survives_a_stop(make_store, stop_before_publishing):
     store = make_store(
         dim_exchange=[*EXCHANGES, exchange("XE", is_blacklisted=True)],

@@ -133,7 +133,7 @@ def test_csv_cells_may_hold_commas_quotes_and_line_breaks(spark):
     body = "\N{BYTE ORDER MARK}Name,Code,is_delisted\r\n" + lines
     files = _payloads(spark, payload(1, "legacy_universe", "a.csv", body), payload(2, "legacy_universe", "b.csv", ""))
     assert_rows(
-        legacy.read_universe(files, date.min).select("asset_id", "name", "is_active"),
+        legacy.read_universe(legacy.landed_export(files), date.min).select("asset_id", "name", "is_active"),
         [
             ("US:AL:other", 'Alder "A", Inc.', False),
             ("US:TW:other", "Two\nlines", True),
