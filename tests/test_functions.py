@@ -188,3 +188,11 @@ def test_new_rows_are_the_same_with_and_without_a_broadcast(spark, monkeypatch,
         frame(spark, "k int, date date", [(1, day(f"2024-01-0{n}")) for n in ns]) for ns in ((1, 2, 4), (2, 3, 4))
     )
     assert_rows(keyed.not_stored(incoming, stored, ["k", "date"]), [(1, day("2024-01-03"))])
+
+
+@pytest.mark.parametrize("bloom_words", [1, 2**19])
+def test_a_large_batch_narrows_exactly_however_full_its_filter_is(spark, monkeypatch, bloom_words):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keyed, "BLOOM_WORDS", bloom_words)
+    narrowed = keyed.KeyedBatch(spark.range(0, 3000, 7), ["id"]).narrow(spark.range(2000))
+    assert_rows(narrowed, [(n,) for n in range(0, 2000, 7)])
