@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._new_path(self.path(name)))
 
+    def latest(self, name_of: Callable[[int], str]) -> int:
+        """The last of files numbered from 1 without gaps, or 0. It is found by doubling and bisecting."""
+        beyond = 1
+        while self.exists(name_of(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self.exists(name_of(number)))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self.path(name)))
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +74,24 @@ def with_group_total(
     The measure is taken per salt, the salts' results are merged by the aggregate function ``combine``,
     and the total is joined back on key and salt. Rows with a null key are dropped.
     """
+    return with_group_totals(rows, keys, {name: (measure, combine)}, spread_by)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[str, str]], spread_by: str
+) -> DataFrame:
+    """:func:`with_group_total` for several totals at once, each named with its measure and combining function."""
+    salted = rows.selectExpr("*", f"{salt(spread_by)} AS _salt")
+    parts = aggregate(salted, [*keys, "_salt"], *(f"{measure} AS _{name}" for name, (measure, _) in totals.items()))
+    whole = (f"{how}(_{name}) OVER (PARTITION BY {', '.join(keys)}) AS {name}" for name, (_, how) in totals.items())
+    return salted.join(parts.selectExpr(*keys, "_salt", *whole), [*keys, "_salt"]).drop("_salt")
+
+
+def with_group_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``facts``, which hold one row per key, to rows among which a key may be hot.
+
+    A fact is copied only to the salts that its group occupies, so small groups cost nothing extra.
+    """
     salted = rows.selectExpr("*", f"{salt(spread_by)} AS _salt")
-    totals = aggregate(salted, [*keys, "_salt"], f"{measure} AS _part").selectExpr(
-        *keys, "_salt", f"{combine}(_part) OVER (PARTITION BY {', '.join(keys)}) AS {name}"
-    )
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt")
+    copies = salted.selectExpr(*keys, "_salt").distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
