@@ -1,72 +1,56 @@
-"""Sliding-window sums at a cost per row that does not depend on the window's length.
+"""Sliding-window moments at a cost per row that does not depend on the window's length.
 
-Spark re-aggregates a bounded frame for every row, so a five-year window takes 1,260 steps per bar. The
-difference of two running totals takes one. But a plain total rounds, and after one huge value it has no
-digits left for the small ones that follow. So each value is split into parts on fixed binary grids, whose
-totals add up without rounding. A value that has left the window then leaves no trace.
+Spark re-aggregates a bounded frame for every row, and a difference of running totals loses its digits to any
+huge value that came before. So each series is cut into blocks as long as the window. A window is then the end of
+one block and the beginning of the next, whose running moments are merged (Chan, Golub and LeVeque 1979).
+Only values inside the window enter its result, and a constant window has moments of exactly zero.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-# Grids 36 bits apart leave 17 bits of a double for the count, which is centuries of days.
-ORDINARY_GRIDS = (1.0, 2.0**-36)
-# With this one, totals stay exact up to 6e26 instead of 9e15.
-HUGE_GRIDS = (2.0**36, *ORDINARY_GRIDS)
 
-# Bounds on what rounding leaves of a constant's variance: from squaring it, and from the parts off the grids.
-_RELATIVE_NOISE = 2e-15
-_ABSOLUTE_NOISE = 1e-23
-
-
-@dataclass(frozen=True)
-class TrailingSum:
-    """The sum of ``value``, nulls counting as 0, over a row and the ``length - 1`` rows before it."""
-
-    value: str
-    length: int
-    grids: tuple[float, ...] = ORDINARY_GRIDS
-
-    @classmethod
-    def count(cls, value: str, length: int) -> TrailingSum:
-        """The number of values that are not null. Whole numbers add exactly as they are."""
-        return cls(f"int({value} IS NOT NULL)", length, grids=())
-
-    @property
-    def parts(self) -> list[str]:
-        rounded = [*(f"rint(({self.value}) * {1 / grid}D) * {grid}D" for grid in self.grids), f"({self.value})"]
-        return [rounded[0], *(f"{finer} - {coarser}" for coarser, finer in pairwise(rounded))]
-
-
-def with_trailing_sums(rows: DataFrame, window: str, **sums: TrailingSum) -> DataFrame:
-    """Add the named sums over ``window``, a partitioning and order. All of them share its one sort."""
-    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    totals: dict[int, list[str]] = {}
-    for name, each in sums.items():
-        running = (f"coalesce(sum({part}) {so_far}, 0) AS {name}_{n}" for n, part in enumerate(each.parts))
-        totals.setdefault(each.length, []).extend(running)
-    timeline = rows.selectExpr("*", *(f"struct({', '.join(totals[length])}) AS _now_{length}" for length in totals))
-    timeline = timeline.selectExpr(
-        "*", *(f"lag(_now_{length}, {length}) OVER ({window}) AS _then_{length}" for length in totals)
+def with_trailing_moments(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    length: int,
+    counts: Mapping[str, str],
+    moments: Mapping[str, tuple[str, str]],
+) -> DataFrame:
+    """Add statistics over each row and the ``length - 1`` rows of its ``key`` that precede it in ``order``.
+
+    ``counts`` names the numbers of non-null values of columns. ``moments`` names, for pairs of columns that are
+    null together, the sums of products of their deviations from the window's means. One shuffle by key serves all.
+    """
+    centred = list(dict.fromkeys(column for pair in moments.values() for column in pair))
+    counted = dict.fromkeys([*counts.values(), *centred])
+
+    def with_running_state(blocks: DataFrame, state: str, direction: str) -> DataFrame:
+        # Values are measured from the first one met, so that nearly constant series keep all their digits.
+        so_far = f"OVER (PARTITION BY {key}, _block ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING)"
+        anchored = blocks.selectExpr("*", *(f"first({x}, true) {so_far} AS _origin_{x}" for x in centred))
+        fields = (
+            *(f"count({x}) {so_far} AS n_{x}" for x in counted),
+            *(f"_origin_{x} AS origin_{x}, avg({x} - _origin_{x}) {so_far} AS mean_{x}" for x in centred),
+            *(f"regr_sxy({x} - _origin_{x}, {y} - _origin_{y}) {so_far} AS {n}" for n, (x, y) in moments.items()),
+        )
+        return anchored.selectExpr(*blocks.columns, f"struct({', '.join(fields)}) AS {state}")
+
+    def merged(name: str, x: str, y: str) -> str:
+        gaps = (f"((_head.origin_{z} - _tail.origin_{z}) + (_head.mean_{z} - _tail.mean_{z}))" for z in (x, y))
+        between = f"{' * '.join(gaps)} * try_divide(_head.n_{x} * _tail.n_{x}, _head.n_{x} + _tail.n_{x})"
+        return f"coalesce(_head.{name}, 0) + coalesce(_tail.{name}, 0) + coalesce({between}, 0) AS {name}"
+
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _row")
+    blocks = numbered.selectExpr("*", f"(_row - 1) div {length:d} AS _block")
+    states = with_running_state(with_running_state(blocks, "_rest", "DESC"), "_head", "ASC")
+    at_window_start = f"lag(_rest, {length - 1:d}) OVER (PARTITION BY {key} ORDER BY _block, {order})"
+    return states.selectExpr("*", f"IF(_row % {length:d} = 0, NULL, {at_window_start}) AS _tail").selectExpr(
+        *rows.columns,
+        *(f"_head.n_{x} + coalesce(_tail.n_{x}, 0) AS {name}" for name, x in counts.items()),
+        *(merged(name, *pair) for name, pair in moments.items()),
     )
-
-    def gained(name: str, each: TrailingSum) -> str:
-        fields = (f"{each.length}.{name}_{n}" for n in range(len(each.parts)))
-        return " + ".join(f"(_now_{field} - coalesce(_then_{field}, 0))" for field in fields)
-
-    return timeline.selectExpr(*rows.columns, *(f"{gained(name, each)} AS {name}" for name, each in sums.items()))
-
-
-def co_deviation(n: str, sum_x: str, sum_y: str, sum_xy: str) -> str:
-    """The sum of products of deviations from the means."""
-    return f"({sum_xy} - try_divide({sum_x} * {sum_y}, {n}))"
-
-
-def squared_deviation(n: str, sum_x: str, sum_xx: str) -> str:
-    """The sum of squared deviations from the mean. It is exactly 0 for values that agree to about eight digits."""
-    deviation = co_deviation(n, sum_x, sum_x, sum_xx)
-    return f"IF({deviation} > {_RELATIVE_NOISE}D * {sum_xx} + {_ABSOLUTE_NOISE}D * {n}, {deviation}, 0)"

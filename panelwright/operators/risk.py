@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import as_build_side, broadcast_if_small
-from panelwright.functions.rolling import HUGE_GRIDS, TrailingSum, co_deviation, squared_deviation, with_trailing_sums
+from panelwright.functions.rolling import with_trailing_moments
 from panelwright.functions.text import literal
 from panelwright.operators.factors import fama_french, preferred_columns
 from panelwright.operators.universe import with_instrument
@@ -93,32 +93,18 @@ def rolling_statistics(paired: DataFrame, betas: BetaSettings = BetaSettings())
 
     ``n_daily`` and ``n_3day`` count the instrument's returns in the two windows. Nothing is annualised.
     """
-    year, years = betas.vol_window, betas.corr_window
-    pairs = paired.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
-    # A placeholder price makes a simple return huge, while a log return stays small.
-    sums = with_trailing_sums(
-        pairs,
-        BY_DATE,
-        n_daily=TrailingSum.count("ret_excess", year),
-        sum_r=TrailingSum("ret_excess", year, HUGE_GRIDS),
-        sum_rr=TrailingSum("ret_excess * ret_excess", year, HUGE_GRIDS),
-        n_3day=TrailingSum.count("r3_stock", years),
-        n_pairs=TrailingSum.count("x", years),
-        sum_x=TrailingSum("x", years),
-        sum_y=TrailingSum("y", years),
-        sum_xx=TrailingSum("x * x", years),
-        sum_yy=TrailingSum("y * y", years),
-        sum_xy=TrailingSum("x * y", years),
-    )
-    variance = f"{squared_deviation('n_daily', 'sum_r', 'sum_rr')} / (n_daily - 1)"
-    spreads = " * ".join(squared_deviation("n_pairs", f"sum_{side}", f"sum_{side}{side}") for side in "xy")
-    rho = f"try_divide({co_deviation('n_pairs', 'sum_x', 'sum_y', 'sum_xy')}, sqrt({spreads}))"
-    return sums.selectExpr(
+    counts, moments = {"n_daily": "ret_excess"}, {"rr": ("ret_excess", "ret_excess")}
+    year = with_trailing_moments(paired, "asset_id", "date", betas.vol_window, counts, moments).selectExpr(
         *paired.columns,
         "int(n_daily) AS n_daily",
-        f"IF(n_daily >= {betas.vol_min_obs}, sqrt({variance}), NULL) AS sigma_i",
+        f"IF(n_daily >= {betas.vol_min_obs}, sqrt(rr / (n_daily - 1)), NULL) AS sigma_i",
+    )
+    pairs = year.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
+    counts, moments = {"n_3day": "r3_stock", "n_pairs": "x"}, {"xx": ("x", "x"), "yy": ("y", "y"), "xy": ("x", "y")}
+    return with_trailing_moments(pairs, "asset_id", "date", betas.corr_window, counts, moments).selectExpr(
+        *year.columns,
         "int(n_3day) AS n_3day",
-        f"IF(n_pairs >= {betas.corr_min_obs}, {rho}, NULL) AS rho_im",
+        f"IF(n_pairs >= {betas.corr_min_obs}, try_divide(xy, sqrt(xx) * sqrt(yy)), NULL) AS rho_im",
     )
 
 
