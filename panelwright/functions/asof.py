@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import broadcast_if_small
 
+LONGEST_FILL = 7
+
 
 def asof_join(rows: DataFrame, *histories: DataFrame, key: str, on: str) -> DataFrame:
     """Give each row the other columns of its key's latest row in each history, as of the date column ``on``.
@@ -32,23 +34,28 @@ def asof_join(rows: DataFrame, *histories: DataFrame, key: str, on: str) -> Data
 class AsOfLookup:
     """The latest value on or before a date, for series with few keys, such as currencies or regions.
 
-    The series is filled to one row per key and ``step``, which the calendar bounds. A lookup is then an
-    equi-join that leaves the large side where it is, however many of its rows share one key.
+    A value that soon has a successor is repeated for each ``step`` until then, and found by an equi-join. The
+    few that hold for longer stay intervals. So the lookup is at most ``LONGEST_FILL`` times its series, whatever
+    the dates are, and the large side stays where it is, however many of its rows share one key.
     """
 
     def __init__(self, series: DataFrame, key: str, date: str, value: str, step: str = "DAY") -> None:
         points = series.selectExpr(f"{key} AS _key", f"{date} AS _from", f"{value} AS _value")
-        self._ends = broadcast_if_small(aggregate(points, ["_key AS _end_key"], "max(_from) AS _end"))
         spells = points.selectExpr("*", "lead(_from) OVER (PARTITION BY _key ORDER BY _from) - 1 AS _until")
-        days = f"explode(sequence(_from, coalesce(_until, _from), INTERVAL 1 {step})) AS _date"
-        self._filled = broadcast_if_small(spells.selectExpr("_key", days, "_value"))
+        is_short = f"(_until < _from + INTERVAL {LONGEST_FILL} {step}) IS TRUE"
+        days = f"explode(sequence(_from, _until, INTERVAL 1 {step})) AS _date"
+        self.filled = broadcast_if_small(spells.where(is_short).selectExpr("_key", days, "_value"), LONGEST_FILL)
+        self.lasting = broadcast_if_small(
+            spells.where(f"NOT ({is_short})").selectExpr("_key AS _held_key", "_from", "_until", "_value AS _held")
+        )
 
     def attach(self, rows: DataFrame, key: str, date: str, name: str) -> DataFrame:
         """Add the column ``name``, null where the series of ``key`` has not begun by ``date``."""
+        is_within = f"{key} = _held_key AND {date} >= _from AND ({date} > _until) IS NOT TRUE"
         return (
-            rows.join(self._ends, F.expr(f"{key} = _end_key"), "left")
-            .join(self._filled, F.expr(f"{key} = _key AND least({date}, _end) = _date"), "left")
-            .selectExpr("* EXCEPT (_end_key, _end, _key, _date, _value)", f"_value AS {name}")
+            rows.join(self.filled, F.expr(f"{key} = _key AND {date} = _date"), "left")
+            .join(self.lasting, F.expr(is_within), "left")
+            .selectExpr(*rows.columns, f"coalesce(_value, _held) AS {name}")
         )
 
 

@@ -21,13 +21,14 @@ def source_bytes(rows: DataFrame) -> int:
     return max(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, growth: int = 1) -> DataFrame:
     """Broadcast a lookup built from registries, rates or factors, provided those tables really are small.
 
     Spark's own estimate is far too high once a lookup has passed through a join, and would have the daily
-    bars shuffled for it. If the tables are large, the join is left to shuffle.
+    bars shuffled for it. If the tables are large, the join is left to shuffle. ``growth`` is the most rows
+    that the lookup makes of one stored row.
     """
-    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_SOURCE_BYTES else lookup
+    return F.broadcast(lookup) if source_bytes(lookup) * growth <= BROADCAST_SOURCE_BYTES else lookup
 
 
 def as_build_side(smaller: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ from panelwright.functions.joins import Counted, as_build_side, source_bytes
 from panelwright.functions.text import literal
 
 SMALL_TABLE_BYTES = 1024 * 1024
-# Four megabytes of bits, which stop most rows for up to about ten million keys.
-BLOOM_WORDS = 2**19
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -66,15 +64,4 @@ class KeyedBatch(Counted):
         """The rows of ``table`` with a key in the batch."""
         key, candidates = list(self._types), self.in_range(table)
         keys = self.rows.selectExpr(*key)
-        if self.is_few:
-            return candidates.join(F.broadcast(keys), key, "left_semi")
-        return _probable_matches(candidates, keys).join(as_build_side(keys), key, "left_semi")
-
-
-def _probable_matches(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Pass ``table`` through a Bloom filter of fixed size. It keeps every match, and more others as it fills up."""
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word = f"pmod({hashed}, {BLOOM_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (52, 58))
-    bloom = aggregate(keys, [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
-    return table.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+        return candidates.join(F.broadcast(keys) if self.is_few else as_build_side(keys), key, "left_semi")

@@ -1,7 +1,9 @@
 """The building blocks against brute force."""
 
 import random
+import statistics
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from panelwright.functions.graph import connected_components
 from panelwright.functions.numeric import correlation
 from panelwright.functions.parsing import as_date, as_number, as_whole
 from panelwright.functions.ranking import percentile_of_ranked, ranked, top_places
-from panelwright.functions.rolling import HUGE_GRIDS, TrailingSum, co_deviation, squared_deviation, with_trailing_sums
+from panelwright.functions.rolling import with_trailing_moments
 from panelwright.functions.text import literal
 from tests.compare import assert_rows, rows_of
 from tests.samples import day, frame
@@ -66,17 +68,27 @@ def test_correlation_is_null_for_constant_or_short_series(spark):
 
 
 def _trailing_moments(rows, length):
-    sums = with_trailing_sums(
-        rows,
-        "PARTITION BY k ORDER BY p",
-        n=TrailingSum.count("x", length),
-        sx=TrailingSum("x", length),
-        sy=TrailingSum("y", length),
-        sxx=TrailingSum("x * x", length, HUGE_GRIDS),
-        sxy=TrailingSum("x * y", length),
+    moments = {"xx": ("x", "x"), "yy": ("y", "y"), "xy": ("x", "y")}
+    return with_trailing_moments(rows, "k", "p", length, {"n": "x"}, moments).selectExpr(
+        "*", "IF(n > 0, xx, NULL) AS ss_x", "IF(n > 0, xy, NULL) AS sp_x_y"
     )
-    spread, together = squared_deviation("n", "sx", "sxx"), co_deviation("n", "sx", "sy", "sxy")
-    return sums.selectExpr("k", "p", "n", f"IF(n > 0, {spread}, NULL) AS ss_x", f"{together} AS sp_x_y")
+
+
+def test_rolling_moments_keep_their_digits_after_two_spikes_and_when_nearly_constant(spark):
+    def accruing(rate, decimals):
+        return [b / a - 1 for a, b in pairwise(round(100 * (1 + rate) ** n, decimals) for n in range(901))]
+
+    rng = random.Random(3)
+    market, spiked = ([rng.gauss(0, 0.01) for _ in range(900)] for _ in range(2))
+    spiked[10], spiked[600] = 1e14, 1e6
+    series = [spiked, accruing(0.0002, 6), accruing(0.001, 9)]
+    rows = [(k, p, x, market[p]) for k, values in enumerate(series) for p, x in enumerate(values)]
+    result = _trailing_moments(frame(spark, "k int, p int, x double, y double", rows), 252)
+    checked = result.where("p % 40 = 0 AND n > 2")
+    for k, p, deviation, rho in rows_of(checked, "k", "p", "sqrt(xx / (n - 1))", "xy / sqrt(xx * yy)"):
+        x, y = (values[max(p - 251, 0) : p + 1] for values in (series[k], market))
+        assert deviation == pytest.approx(statistics.stdev(x), rel=1e-12, abs=0)
+        assert rho == pytest.approx(statistics.correlation(x, y), rel=0, abs=1e-9)
 
 
 @pytest.mark.parametrize("length", [2, 7, 50])
@@ -165,6 +177,15 @@ def test_lookup_carries_the_last_value_on_but_never_backwards(spark):
     )
 
 
+def test_a_far_future_value_does_not_inflate_the_lookup(spark):
+    dates = ("2024-01-05", "2024-01-08", "9999-12-31")
+    series = frame(spark, "k string, d date, v int", [("a", day(on), n) for n, on in enumerate(dates)])
+    lookup = AsOfLookup(series, "k", "d", "v")
+    assert (lookup.filled.count(), lookup.lasting.count()) == (3, 2)
+    rows = frame(spark, "key string, at date", [("a", day(at)) for at in ("2024-01-07", "5000-01-01", dates[2])])
+    assert rows_of(lookup.attach(rows, "key", "at", "v"), "year(at)", "v") == [(2024, 0), (5000, 1), (9999, 2)]
+
+
 def test_spells_cover_only_months_that_exist_and_begin_inside_them(spark):
     months = frame(spark, "k string, month date", [("a", day(f"2024-0{n}-01")) for n in (1, 2, 3, 6, 7)])
     spells = frame(
@@ -190,9 +211,7 @@ def test_new_rows_are_the_same_with_and_without_a_broadcast(spark, monkeypatch,
     assert_rows(keyed.not_stored(incoming, stored, ["k", "date"]), [(1, day("2024-01-03"))])
 
 
-@pytest.mark.parametrize("bloom_words", [1, 2**19])
-def test_a_large_batch_narrows_exactly_however_full_its_filter_is(spark, monkeypatch, bloom_words):
+def test_a_batch_too_large_to_broadcast_narrows_exactly(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(keyed, "BLOOM_WORDS", bloom_words)
     narrowed = keyed.KeyedBatch(spark.range(0, 3000, 7), ["id"]).narrow(spark.range(2000))
     assert_rows(narrowed, [(n,) for n in range(0, 2000, 7)])
