@@ -134,6 +134,7 @@ def signal_returns(
 
     Every score uses only what was known when the month began. Momentum is the return over the eleven
     months before the last (Jegadeesh and Titman 1993); the other signals follow Fama and French (2015).
+    The world's sort takes the equities of all regions.
     """
     months = with_quarterly_items(
         equity_months, statements, lags, book=BOOK_EQUITY, income=NET_INCOME, assets=TOTAL_ASSETS
@@ -146,7 +147,9 @@ def signal_returns(
         f"max(assets) {year_ago} AS assets_year_ago",
     )
     scores = {name: signal.score for name, signal in SIGNALS.items()}
-    sorts = _ranked_by(months.where(_IS_INVESTABLE), ["region"], scores).selectExpr("*", f"{_TERCILE} AS tercile")
+    in_own_and_world = f"explode(array_distinct(array(region, {literal(WORLD_REGION)}))) AS region"
+    members = months.where(_IS_INVESTABLE).selectExpr("* EXCEPT (region)", in_own_and_world)
+    sorts = _ranked_by(members, ["region"], scores).selectExpr("*", f"{_TERCILE} AS tercile")
     long, short = (_portfolio_return(f"tercile = '{tercile}'") for tercile in ("high", "low"))
     spreads = aggregate(sorts, ["signal", "region", "month"], "count(*) AS n_assets", f"{long} - {short} AS own_return")
     return spreads.where("own_return IS NOT NULL")

@@ -11,9 +11,12 @@ past AS (
     FROM months m JOIN months p ON p.asset_id = m.asset_id AND date_diff('month', p.month, m.month) BETWEEN 2 AND 12
     GROUP BY ALL HAVING count(p.return_pit) = 11
 ), scored AS (
-    SELECT m.*, unnest(['size', 'value', 'momentum', 'profitability', 'investment']) AS signal,
+    SELECT m.* REPLACE (r.region AS region),
+           unnest(['size', 'value', 'momentum', 'profitability', 'investment']) AS signal,
            unnest([-m.mktcap_beg, m.book / m.mktcap_local, growth, m.income / m.book, -m.assets / y.assets]) AS score
-    FROM months m LEFT JOIN past p ON p.asset_id = m.asset_id AND p.month = m.month
+    FROM months m
+    JOIN (SELECT asset_id, region FROM months UNION SELECT asset_id, 'Global' FROM months) r ON r.asset_id = m.asset_id
+    LEFT JOIN past p ON p.asset_id = m.asset_id AND p.month = m.month
     LEFT JOIN months y ON y.asset_id = m.asset_id AND y.month = m.month - INTERVAL 1 YEAR
     WHERE m.return_usd IS NOT NULL AND m.mktcap_beg IS NOT NULL
 ), sorted AS (
