@@ -12,6 +12,17 @@ from panelwright.functions.text import literals
 from panelwright.settings import DelistingSettings
 
 
+def failure_return(conventions: DelistingSettings) -> str:
+    """The conventional loss of a failed firm on an instrument's venue."""
+    is_dealer = f"array_contains(array({literals(conventions.dealer_venues)}), venue)"
+    return f"IF({is_dealer}, {conventions.dealer_return}D, {conventions.exchange_return}D)"
+
+
+def final_return(conventions: DelistingSettings) -> str:
+    """A delisted instrument's realised payout, else the conventional loss if it failed."""
+    return f"coalesce(realized_return, IF(delist_reason = 'performance', {failure_return(conventions)}, NULL))"
+
+
 def delisting_returns(
     assets: DataFrame, months: DataFrame, conventions: DelistingSettings = DelistingSettings()
 ) -> DataFrame:
@@ -19,12 +30,10 @@ def delisting_returns(
 
     A realised payout is used where known. Otherwise only a firm that failed is given the conventional loss.
     """
-    is_dealer = f"array_contains(array({literals(conventions.dealer_venues)}), venue)"
-    imputed = f"IF({is_dealer}, {conventions.dealer_return}D, {conventions.exchange_return}D)"
     delisted = assets.where("delist_date IS NOT NULL").selectExpr(
         "asset_id",
         "delist_date",
-        f"coalesce(realized_return, IF(delist_reason = 'performance', {imputed}, NULL)) AS delisting_return",
+        f"{final_return(conventions)} AS delisting_return",
         """CASE WHEN realized_return IS NOT NULL THEN 'realized'
                 WHEN delist_reason = 'performance' THEN 'imputed' ELSE 'missing' END AS delisting_flag""",
     )

@@ -16,7 +16,7 @@ from panelwright.functions.asof import asof_join
 from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of
 from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.functions.graph import connected_components
-from panelwright.functions.joins import as_build_side, salt, spread, with_group_total
+from panelwright.functions.joins import as_build_side, spread, with_group_facts, with_group_total
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
@@ -98,7 +98,7 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
 
     Listings are comparable if they share an ISIN or, lacking one, a name, domicile and currency. A sweep in
     start order chains the comparable ones that are at most ``gap_days`` apart into a ``spell``, named after
-    its earliest listing. The sweep runs over one row per start day and salt, which the calendar bounds.
+    its earliest listing. The sweep runs over one row per start day, which the calendar bounds.
     A ticker that returns with its old ISIN also links back to its earlier self, however long it was away.
     """
     name = f"nullif(array_join({words('name')}, ''), '')"
@@ -111,9 +111,8 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
         f"""CASE WHEN isin IS NOT NULL THEN array('isin', isin)
                  WHEN concat({name}, country_domicile, currency) IS NULL THEN array('alone', listing_id)
                  ELSE array('name', {name}, country_domicile, currency) END AS peers""",
-        f"{salt('listing_id')} AS salt",
     )
-    cell = ["peers", "start_date", "salt"]
+    cell = ["peers", "start_date"]
     cells = aggregate(comparable, cell, "min(listing_id) AS first_id", "max(struct(end_date, listing_id)) AS longest")
     sweep = "PARTITION BY peers ORDER BY start_date, first_id"
     cells = cells.selectExpr("*", f"max(longest) OVER ({sweep} {EARLIER_ROWS}) AS furthest").selectExpr(
@@ -126,7 +125,7 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
         f"last(IF(reached_by IS NULL, first_id, NULL), true) OVER ({sweep} ROWS UNBOUNDED PRECEDING) AS spell",
     )
     same_ticker = "OVER (PARTITION BY asset_id, isin ORDER BY start_date)"
-    return comparable.join(cells, cell).selectExpr(
+    return with_group_facts(comparable, cells, cell, spread_by="listing_id").selectExpr(
         "listing_id",
         "asset_id",
         "isin",
@@ -220,14 +219,19 @@ def entity_returns(listings: DataFrame, primaries: DataFrame, returns: DataFrame
     A listing's first bar is measured in USD against the entity's previous row, so a series survives a change
     of ticker or currency and never reaches back to a stranger that once had the ticker.
     """
-    days = returns.join(as_build_side(_reigns(listings.join(primaries, "listing_id"))), "asset_id")
+    days = with_usd_prices(representative_bars(returns, listings.join(primaries, "listing_id")), converter)
     handover = "try_divide(close_usd, lag(close_usd) OVER (PARTITION BY entity_id ORDER BY date)) - 1"
-    return with_usd_prices(days.where("date BETWEEN reign_start AND reign_end"), converter).selectExpr(
-        "entity_id",
-        "date",
-        f"{_LISTING_ID} AS listing_id",
-        f"IF(date = start_date, {handover}, daily_return) AS entity_return",
-    )
+    stitched = f"IF(date = start_date, {handover}, daily_return) AS entity_return"
+    return days.selectExpr("entity_id", "date", "listing_id", stitched)
+
+
+def representative_bars(bars: DataFrame, lines: DataFrame) -> DataFrame:
+    """The bars of each entity's best-ranked live listing, with ``entity_id``, ``listing_id`` and ``start_date``.
+
+    ``lines`` are the listings with the columns of :func:`primary_listings`.
+    """
+    days = bars.join(as_build_side(_reigns(lines)), "asset_id").where("date BETWEEN reign_start AND reign_end")
+    return days.selectExpr("* EXCEPT (reign_start, reign_end)", f"{_LISTING_ID} AS listing_id")
 
 
 def identity_report(listings: DataFrame, entities: DataFrame, companies: DataFrame) -> DataFrame:

@@ -85,6 +85,7 @@ def with_market_caps(
     return opened.join(history, "asset_id", "left").selectExpr(
         "* EXCEPT (reported, reported_date, opening, splits)",
         "opening.end_date AS price_date",
+        "reported_date AS shares_date",
         f"IF(opening IS NOT NULL AND reported > 0, reported * coalesce({multiple}, 1), NULL) AS shares",
         f"shares * opening.end_close / {units_per_major('currency')} AS mktcap_local",
         "shares * (opening.end_close * opening.end_rate) AS mktcap_beg",

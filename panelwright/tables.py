@@ -10,11 +10,17 @@ from panelwright.sources.profile_fields import PROFILE_FIELDS
 
 @dataclass(frozen=True)
 class Table:
-    """``key`` names the columns by which a write finds the stored rows that it collides with."""
+    """``key`` names the columns by which a write finds the stored rows that it collides with.
+
+    A large table that changes in parts is ``partitioned_by`` its instrument's exchange, and perhaps by a date.
+    A derived table goes out of date when one of its ``inputs`` changes.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    partitioned_by: tuple[str, ...] = ()
+    inputs: tuple[Table, ...] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -65,12 +71,15 @@ PROFILES = Table(
     "dim_asset_profile",
     ("asset_id",),
     ", ".join(["asset_id string", *(f"{field.column} {field.type}" for field in PROFILE_FIELDS)]),
+    partitioned_by=("asset_id",),
 )
-CALENDAR = Table("dim_calendar", ("exchange_code", "date"), "exchange_code string, date date, is_trading_day boolean")
 
 # The raw layer: vendor data as first received.
 PRICES = Table(
-    "raw_price_daily", BAR_KEY, f"asset_id string, date date, exchange_code string, {_BAR}, downloaded_at timestamp_ntz"
+    "raw_price_daily",
+    BAR_KEY,
+    f"asset_id string, date date, exchange_code string, {_BAR}, downloaded_at timestamp_ntz",
+    partitioned_by=BAR_KEY,
 )
 SPLITS = Table("raw_split", BAR_KEY, "asset_id string, date date, split_ratio string")
 DIVIDENDS = Table(
@@ -79,6 +88,12 @@ DIVIDENDS = Table(
     """asset_id string, date date, value double, unadjusted_value double, currency string, declaration_date date,
     record_date date, payment_date date, period string""",
 )
+ACTION_NOTICES = Table(
+    "raw_action_notice",
+    (),
+    """notice_id bigint, action_id bigint, asset_id string, ex_date date, kind string, status string,
+    split_ratio string, announced_at timestamp_ntz""",
+)
 STATEMENTS = Table(
     "raw_fundamental",
     ("asset_id", "report_date", "period_type", "statement_type", "line_item"),
@@ -99,12 +114,14 @@ INSIDER_TRADES = Table(
     ("asset_id",),
     """asset_id string, date date, owner_name string, transaction_type string, shares bigint, value double,
     owner_title string, security_name string""",
+    partitioned_by=("asset_id",),
 )
 ETF_HOLDINGS = Table(
     "raw_etf_holding",
     ("asset_id",),
     """asset_id string, holding_code string, holding_name string, holding_isin string, weight_pct double,
     sector string, country string, asset_class string""",
+    partitioned_by=("asset_id",),
 )
 FX = Table(
     "raw_fx_daily",
@@ -123,14 +140,26 @@ MACRO = Table(
 )
 
 # The cleaned layer.
+CALENDAR = Table(
+    "dim_calendar",
+    ("exchange_code", "date"),
+    "exchange_code string, date date, is_trading_day boolean",
+    inputs=(PRICES, ASSETS),
+)
 CLEAN_PRICES = Table(
     "clean_price_daily",
     BAR_KEY,
     f"""asset_id string, date date, exchange_code string, {_BAR}, daily_return double, log_return double,
     return_flag string""",
+    partitioned_by=BAR_KEY,
+    inputs=(PRICES, ASSETS),
 )
+_BARS = (PRICES, ASSETS, CLEAN_PRICES)
 CLEAN_FX = Table(
-    "clean_fx_daily", FX.key, "date date, base_currency string, quote_currency string, rate double, log_return double"
+    "clean_fx_daily",
+    FX.key,
+    "date date, base_currency string, quote_currency string, rate double, log_return double",
+    inputs=(FX,),
 )
 ASSET_SCREENS = Table(
     "clean_asset_screen",
@@ -152,6 +181,7 @@ DAILY_LAYER = Table(
     BAR_KEY,
     """asset_id string, date date, close double, is_priced boolean, previous_date date, return_pit double,
     return_vendor double, daily_return double, screen_flags int""",
+    inputs=(PRICES, ASSETS, EXCHANGES, SPLITS, DIVIDENDS),
 )
 
 # The panel layer.
@@ -163,12 +193,15 @@ PANEL = Table(
     excess_return_eur double, beta_local double, beta_local_ts double, sigma_i double, sigma_m double,
     rho_im double, beta_global double, median_price_local double, mean_volume double, trading_days int,
     turnover_ratio double, n_daily int, n_3day int, data_quality_flag string""",
+    partitioned_by=("asset_id",),
+    inputs=(*_BARS, EXCHANGES, FX, FACTORS),
 )
 DELISTING_RETURNS = Table(
     "panel_delisting",
     ("asset_id",),
     """asset_id string, delist_date date, delisting_return double, delisting_flag string, month date,
     return_pit double, adjusted_return double""",
+    inputs=(*_BARS, SPLITS, DIVIDENDS),
 )
 TAIL_FLAGS = Table(
     "panel_tail_flag",
@@ -190,18 +223,35 @@ LISTINGS = Table(
     ("listing_id",),
     """listing_id string, asset_id string, exchange_code string, ticker string, start_date date, end_date date,
     n_bars bigint, isin string, name string, country_domicile string, currency string""",
+    inputs=(*_BARS, SYMBOL_HISTORY),
 )
 ENTITIES = Table(
     "dim_entity",
     ("listing_id",),
     "listing_id string, asset_id string, entity_id string, n_listings bigint, match_method string, confidence double",
+    inputs=LISTINGS.inputs,
 )
 ENTITY_LINKS = Table(
     "dim_entity_link",
     ("listing_id", "linked_listing_id"),
     "listing_id string, linked_listing_id string, match_method string, confidence double",
 )
-COMPANIES = Table("dim_company", ("entity_id",), "entity_id string, company_id string, n_entities bigint")
+COMPANIES = Table(
+    "dim_company", ("entity_id",), "entity_id string, company_id string, n_entities bigint", inputs=LISTINGS.inputs
+)
+ENTITY_PANEL = Table(
+    "panel_entity",
+    ("entity_id", "month"),
+    """entity_id string, month date, company_id string, listing_id string, asset_id string, n_bars bigint,
+    return_usd double, mktcap_beg double, delisting_return double""",
+    inputs=(*LISTINGS.inputs, EXCHANGES, SPLITS, DIVIDENDS, STATEMENTS, FX),
+)
+COMPANY_PANEL = Table(
+    "panel_company",
+    ("company_id", "month"),
+    """company_id string, month date, n_entities bigint, n_valued bigint, lead_entity_id string, mktcap_beg double,
+    return_usd double, book_equity_usd double, book_to_market double""",
+)
 
 # Bookkeeping.
 LOAD_LOG = Table(
@@ -211,7 +261,11 @@ LOAD_LOG = Table(
     error_message string, completed_at timestamp_ntz""",
 )
 QUALITY_SCORES = Table(
-    "meta_data_quality", ("asset_id", "dimension"), "asset_id string, dimension string, score double, detail string"
+    "meta_data_quality",
+    ("asset_id", "dimension"),
+    "asset_id string, dimension string, score double, detail string",
+    partitioned_by=("asset_id",),
+    inputs=_BARS,
 )
 MANIFEST = Table(
     "meta_manifest",
@@ -223,20 +277,27 @@ DIVERGENT_DAYS = Table(
     "meta_return_divergence", BAR_KEY, "asset_id string, date date, return_pit double, return_vendor double"
 )
 GATE_EVIDENCE = Table("meta_gate_evidence", (), "gate string, passed boolean, evidence string")
+BUILD_DIGESTS = Table(
+    "meta_build_digest", ("run_id", "subject"), "run_id string, vintage_id string, subject string, digest string"
+)
 
 # Kept by the streams. The version tables remember every bar received, so that a late one can be ranked.
-BULK_BAR_VERSIONS = Table("stream_bulk_versions", (), f"arrival bigint, entry_no int, {PRICES.schema}")
-CLEANING_BAR_VERSIONS = Table("stream_cleaning_versions", (), STAGED_PRICES.schema)
+BULK_BAR_VERSIONS = Table(
+    "stream_bulk_versions", (), f"arrival bigint, entry_no int, {PRICES.schema}", partitioned_by=BAR_KEY
+)
+CLEANING_BAR_VERSIONS = Table("stream_cleaning_versions", (), STAGED_PRICES.schema, partitioned_by=("asset_id",))
 MONTHLY_BAR_VERSIONS = Table(
     "stream_monthly_versions",
     (),
     "arrival bigint, asset_id string, month date, date date, close double, adjusted_close double, volume bigint",
+    partitioned_by=PANEL.key,
 )
 MONTH_TO_DATE = Table(
     "panel_month_to_date",
     PANEL.key,
     """asset_id string, month date, first_date date, last_date date, trading_days int, return_local double,
     mean_volume double""",
+    partitioned_by=PANEL.key,
 )
 LOAD_PROGRESS = Table(
     "meta_load_progress",
