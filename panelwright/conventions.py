@@ -45,6 +45,7 @@ CORE_CURRENCIES = tuple(
 )
 
 WORLD_REGION = "Global"
+NO_COUNTRY = "XX"
 
 # Which of two records came first: the response that landed earlier, then the position within it.
 LANDING_ORDER = ("arrival", "entry_no")

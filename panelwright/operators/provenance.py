@@ -7,27 +7,28 @@ from pyspark.sql import DataFrame
 from panelwright import tables
 from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import KeyedBatch, first_per_key
+from panelwright.sources.json_text import BODY_DOCUMENT, BODY_ELEMENTS
 from panelwright.sources.market_data import HISTORY_TYPES
-from panelwright.sources.records import PARSED_BODY, array_length, is_document, of_type
+from panelwright.sources.records import of_type
 
 
 def payload_manifest(payloads: DataFrame) -> DataFrame:
     """The digest, size and record count of every response, failed ones included."""
     described = ("arrival", "data_type", "source_key", "fetched_at", "vintage_id")
-    contents = payloads.selectExpr(*described, "coalesce(binary(body), archive) AS content", f"{PARSED_BODY} AS parsed")
+    contents = payloads.selectExpr(*described, "coalesce(binary(body), archive) AS content", "body")
     return contents.selectExpr(
         *described,
         "sha2(content, 256) AS response_sha256",
         "bigint(length(content)) AS n_bytes",
-        f"bigint(IF({is_document('parsed')}, 1, {array_length('parsed')})) AS n_rows",
+        f"bigint(IF({BODY_DOCUMENT} IS NULL, array_size({BODY_ELEMENTS}), 1)) AS n_rows",
     )
 
 
 def vintage_snapshot(payloads: DataFrame) -> DataFrame:
     """The response that was current for each instrument and feed as of every download campaign."""
     feed = ["data_type", "source_key"]
-    is_good = f"IF(data_type = 'fundamentals', {is_document('parsed')}, {array_length('parsed')} IS NOT NULL)"
-    good = of_type(payloads, *HISTORY_TYPES, "fundamentals").where(f"exists(array({PARSED_BODY}), parsed -> {is_good})")
+    is_good = f"IF(data_type = 'fundamentals', {BODY_DOCUMENT} IS NOT NULL, {BODY_ELEMENTS} IS NOT NULL)"
+    good = of_type(payloads, *HISTORY_TYPES, "fundamentals").where(is_good)
     fetches = aggregate(
         good.selectExpr(
             *feed, "vintage_id", "struct(arrival, vintage_id, sha2(body, 256) AS response_sha256) AS response"
@@ -88,3 +89,10 @@ def fingerprints(cleaned: DataFrame) -> DataFrame:
         "max(last_date) AS last_date",
         f"lower(concat({', '.join(parts)})) AS fingerprint",
     )
+
+
+def build_digests(manifest: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """What identifies a build, by ``subject``: one ``digest`` of all its responses, and each exchange's fingerprint."""
+    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(arrival, data_type, source_key, response_sha256))))"
+    outputs = fingerprints(cleaned).selectExpr("concat('cleaned/', exchange_code) AS subject", "fingerprint AS digest")
+    return manifest.selectExpr("'responses' AS subject", f"{digest} AS digest").unionByName(outputs)

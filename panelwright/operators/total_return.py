@@ -6,34 +6,37 @@ These returns use only the traded close and the splits and dividends up to each
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwright.conventions import EARLIER_ROWS, MONTH
 from panelwright.functions.frames import aggregate
+from panelwright.functions.keyed import first_per_key
 from panelwright.functions.numeric import correlation, is_positive
 from panelwright.operators.currency import UsdConverter
 from panelwright.settings import GateSettings, ScreenSettings
 
 _DECIMAL = r" *(\d+\.?\d*|\.\d+) *"
 _SPLIT_RATIO = rf"r'^{_DECIMAL}/{_DECIMAL}\z'"
+_NEW, _OLD = (f"try_cast(regexp_extract(split_ratio, {_SPLIT_RATIO}, {side}) AS double)" for side in (1, 2))
+_RATIO = f"try_divide({_NEW}, {_OLD})"
 
-# A share ratio that is this close to 1 is usually a price adjustment booked as a split.
-FRACTIONAL_SPLIT_LIMIT = 1.25
+# Splits and stock dividends give a few new shares for a few old ones, or a whole percentage. A ratio with none of
+# these denominators is a price adjustment booked as a split.
+SPLIT_DENOMINATORS = (*range(1, 21), 100)
 # A payout of this share of the price is usually paid in kind.
 LARGE_PAYOUT_YIELD = 0.10
 # How far the vendor's return must exceed the rebuilt one to suggest an event that it did not report.
 HIDDEN_ADJUSTMENT = 0.02
-# An unreported factor this close to 1.5, 2, 2.5 and so on is an ordinary split that the feed missed.
-SPLIT_TOLERANCE = 0.01
+# An unreported factor is an ordinary action that the feed missed if it is this near to halves, thirds or twentieths.
+MISSED_SPLIT_TOLERANCES = {2: 0.01, 3: 0.002, 20: 0.002}
 
 
 def split_factors(splits: DataFrame) -> DataFrame:
     """The splits with a readable ratio, as new shares per old share."""
-    new, old = (f"try_cast(regexp_extract(split_ratio, {_SPLIT_RATIO}, {side}) AS double)" for side in (1, 2))
-    return splits.selectExpr("asset_id", "date", f"try_divide({new}, {old}) AS ratio").where(is_positive("ratio"))
+    return splits.selectExpr("asset_id", "date", f"{_RATIO} AS ratio").where(is_positive("ratio"))
 
 
 def cash_amounts(dividends: DataFrame, screens: ScreenSettings = ScreenSettings()) -> DataFrame:
@@ -72,6 +75,7 @@ def with_total_returns(
     follows_a_bar = "is_priced AND previous_date IS NOT NULL"
     days = days.where("is_priced IS NOT NULL").selectExpr(
         "*",
+        f"{follows_a_bar} AND ratio IS NOT NULL AS has_split",
         f"IF({follows_a_bar}, coalesce(ratio, 1), 1) AS split_factor",
         f"IF({follows_a_bar}, coalesce(amount, 0), 0) AS dividend",
     )
@@ -103,12 +107,26 @@ def reconcile_returns(daily: DataFrame, gates: GateSettings = GateSettings()) ->
     return agreement.selectExpr("*", f"coalesce(correlation > {gates.vendor_correlation}D, false) AS passed")
 
 
-def flag_spinoffs(daily: DataFrame) -> DataFrame:
+def announced_distributions(notices: DataFrame) -> DataFrame:
+    """The spin-offs and rights issues that stand by their last notice, with their price ``ratio`` if it is readable.
+
+    An action that is typed as a split or as other counts too if its ratio is irregular.
+    """
+    latest = first_per_key(notices, ["action_id"], ["-notice_id"])
+    standing = latest.where("ex_date IS NOT NULL AND lower(status) IS DISTINCT FROM 'cancelled'")
+    rated = standing.selectExpr("*", f"IF({is_positive(_RATIO)}, {_RATIO}, NULL) AS ratio")
+    is_mistyped = f"lower(kind) IN ('split', 'other') AND {_is_irregular('ratio')}"
+    distributions = rated.where(f"lower(kind) IN ('spinoff', 'rights') OR ({is_mistyped})")
+    return distributions.select("asset_id", "ex_date", "ratio")
+
+
+def flag_spinoffs(daily: DataFrame, notices: DataFrame) -> DataFrame:
     """The returns that a spin-off or rights issue has probably distorted.
 
-    The feeds have no record for either event, so they show only by their traces:
+    The price feeds have no record for either event, so they show only in issuers' notices or by their traces:
 
-    * ``fractional_split``: a ratio slightly above 1, which adjusts the price without splitting the share;
+    * ``announced``: the first priced bar on or after the ex-date of one of the :func:`announced_distributions`;
+    * ``fractional_split``: an irregular ratio above 1, such as 1319/1000, which adjusts only the price;
     * ``large_payout``: a dividend too large to be cash out of earnings;
     * ``hidden_adjustment``: the price fell, and the vendor adjusted the fall away by a factor that is no split
       ratio, without reporting any action.
@@ -119,9 +137,14 @@ def flag_spinoffs(daily: DataFrame) -> DataFrame:
     hidden = "try_divide(1 + return_vendor, 1 + return_pit)"
     is_hidden = f"""
         split_factor = 1 AND dividend = 0 AND abs(return_vendor) < -return_pit AND {hidden} > 1 + {HIDDEN_ADJUSTMENT}D
-        AND abs({hidden} - round(2 * {hidden}) / 2) > {SPLIT_TOLERANCE}D * {hidden}"""
+        AND NOT {_is_fraction(hidden, MISSED_SPLIT_TOLERANCES)}"""
+    distributions = announced_distributions(notices)
+    actions = aggregate(distributions, ["asset_id"], "collect_set(struct(ex_date, ratio)) AS actions")
+    due = "filter(actions, action -> action.ex_date > previous_date AND action.ex_date <= date)"
+    announced = f"reduce({due}, 1D, (total, action) -> total * action.ratio)"
     traces = {
-        "fractional_split": (f"split_factor > 1 AND split_factor < {FRACTIONAL_SPLIT_LIMIT}D", "split_factor"),
+        "announced": (f"array_size({due}) > 0", f"greatest(coalesce({announced}, 1 / (1 + return_pit)), 1)"),
+        "fractional_split": (_is_irregular("split_factor"), "split_factor"),
         "large_payout": (f"dividend * split_factor >= {LARGE_PAYOUT_YIELD}D * previous_close", "1 + dividend / close"),
         "hidden_adjustment": (is_hidden, hidden),
     }
@@ -129,8 +152,8 @@ def flag_spinoffs(daily: DataFrame) -> DataFrame:
         f"WHEN {test} THEN struct('{reason}' AS reason, {factor} AS adjustment_factor)"
         for reason, (test, factor) in traces.items()
     )
-    traced = daily.selectExpr("*", f"CASE {cases} END AS trace").where("trace IS NOT NULL")
-    return traced.selectExpr(
+    traced = daily.join(actions, "asset_id", "left").selectExpr("*", f"CASE {cases} END AS trace")
+    return traced.where("trace IS NOT NULL").selectExpr(
         "asset_id", "date", "return_pit", "return_vendor", "trace.*", "1 / trace.adjustment_factor AS confidence"
     )
 
@@ -159,6 +182,16 @@ def with_euro_returns(months: DataFrame, converter: UsdConverter) -> DataFrame:
     return rated.selectExpr(*months.columns, "(1 + return_usd) * start_euro / end_euro - 1 AS return_eur")
 
 
+def _is_irregular(ratio: str) -> str:
+    return f"{ratio} > 1 AND NOT {_is_fraction(ratio, dict.fromkeys(SPLIT_DENOMINATORS, 1e-6))}"
+
+
+def _is_fraction(factor: str, tolerances: Mapping[int, float]) -> str:
+    """Whether ``factor`` is a whole number over one of the denominators, within that one's relative tolerance."""
+    allowed = ", ".join(f"struct({parts} AS parts, {tolerance}D AS slack)" for parts, tolerance in tolerances.items())
+    return f"exists(array({allowed}), a -> abs({factor} - rint({factor} * a.parts) / a.parts) <= a.slack * {factor})"
+
+
 def _so_far(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

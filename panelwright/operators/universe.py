@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from panelwright import conventions
-from panelwright.conventions import CATALOGUE_EXCHANGES, UNLISTED_EXCHANGES, WORLD_REGION
+from panelwright.conventions import CATALOGUE_EXCHANGES, NO_COUNTRY, PSEUDO_EXCHANGES, UNLISTED_EXCHANGES, WORLD_REGION
 from panelwright.functions.frames import aggregate, where_in
 from panelwright.functions.joins import broadcast_if_small
 from panelwright.functions.text import literal, literals
@@ -65,6 +65,21 @@ def exchanges_with_active_list(symbols: DataFrame) -> DataFrame:
     return symbols.where("is_active AND is_readable").selectExpr("exchange_code").distinct()
 
 
+def infer_exchanges(symbols: DataFrame) -> DataFrame:
+    """A registry row for each exchange with an active list: its entries' commonest country and currency."""
+    is_pseudo = f"exchange_code IN ({literals(PSEUDO_EXCHANGES)})"
+    country, currency = (
+        f"mode(IF(ticker <> '', nullif({name}, ''), NULL), true)" for name in ("country_domicile", "currency")
+    )
+    return aggregate(
+        symbols.where("exchange_code IS NOT NULL"),
+        ["exchange_code"],
+        f"IF({is_pseudo}, '{NO_COUNTRY}', coalesce({country}, '{NO_COUNTRY}')) AS country_iso2",
+        f"IF({is_pseudo}, 'USD', {currency}) AS default_currency",
+        "count_if(ticker <> '') AS n_entries",
+    ).join(exchanges_with_active_list(symbols), "exchange_code", "left_semi")
+
+
 def classify_symbols(symbols: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Give every list entry of the chosen exchanges its asset class and canonical id.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.functions.frames import aggregate, one_row, union_all
 from panelwright.functions.text import literal, literals
-from panelwright.operators import audit, gates, identity, portfolios, total_return
+from panelwright.operators import audit, delisting, evidence, gates, identity, portfolios, total_return
 from panelwright.operators.universe import with_instrument
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report, render_section, save_report
+from panelwright.plans.report import Report, Section, save_report, save_section, save_sections
 from panelwright.session import concurrently, pinned
 from panelwright.settings import Anchors, Settings
 from panelwright.sources import legacy
@@ -24,6 +24,8 @@ from panelwright.store import Store
 
 logger = logging.getLogger(__name__)
 
+_TALLY = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
+
 
 class BuildRejected(Exception):
     """An acceptance gate failed. ``report`` has every gate's verdict."""
@@ -43,26 +45,61 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
     spark = store.spark
     checks = _checks(Datasets(store, settings, shared=["equity_months"]), anchors)
     gathered = concurrently(spark, {gate: partial(_evidence, spark, gate, check) for gate, check in checks.items()})
-    evidence = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
+    checked = store.replace(tables.GATE_EVIDENCE, union_all(gathered.values())).rows
 
-    expected = one_row(spark, f"explode(array({literals(checks)})) AS gate")
-    tally = ("count(passed) AS n_checked", "count_if(NOT passed) AS n_failed", "bool_and(passed) IS TRUE AS passed")
-    per_gate = pinned(aggregate(evidence.unionByName(expected, allowMissingColumns=True), ["gate"], *tally))
-    verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *tally))
+    per_gate = pinned(_verdicts(checked, checks))
+    verdicts = per_gate.unionByName(per_gate.selectExpr("'all' AS gate", *_TALLY))
     failed = sorted(row.gate for row in per_gate.where("NOT passed").collect())
 
-    examples = aggregate(evidence.where("NOT passed"), ["gate"], "count(*) AS n_failed", "min(evidence) AS example")
-    sections = [
-        render_section("Gates", verdicts),
-        render_section(f"Evidence (in full in {tables.GATE_EVIDENCE.name})", examples),
-    ]
-    path = save_report(store, "Validation", sections, f"FAIL: {', '.join(failed)}" if failed else "PASS")
-    report = Report("benchmark_suite", verdicts, {"failed_gates": failed, "report": path}, {"Gates": verdicts})
+    examples = aggregate(checked.where("NOT passed"), ["gate"], "count(*) AS n_failed", "min(evidence) AS example")
+    sections = save_sections(store, {"Gates": verdicts, f"Evidence (in full in {tables.GATE_EVIDENCE.name})": examples})
+    path = save_report(store, "Validation", sections, _conclusion(failed))
+    report = Report("benchmark_suite", verdicts, {"failed_gates": failed, "report": path}, sections[:1])
     if failed and enforce:
         raise BuildRejected(report)
     return report
 
 
+def acceptance_evidence(store: Store, settings: Settings = Settings()) -> Report:
+    """Check signals, delisting bias, every split and survivorship, and save all findings in a validation report.
+
+    A gate passes if it has rows and all of them pass. One that breaks gives a single failed row and does not stop
+    the others. No table of the store changes. The rows are every gate's findings.
+    """
+    data, appendices = Datasets(store, settings, shared=["equity_months"]), []
+
+    def signals() -> DataFrame:
+        spreads = portfolios.signal_returns(data.equity_months, data[tables.STATEMENTS], settings.lags)
+        return evidence.signals_replicate(portfolios.signal_replication(spreads, data[tables.FACTORS]), settings.gates)
+
+    def delisting_bias() -> DataFrame:
+        final_returns = delisting.delisting_returns(data.assets, data.equity_months, settings.delisting)
+        bias = delisting.delisting_bias(data.equity_months, final_returns)
+        appendices.append(save_section(store, "Delisting bias by size", bias))
+        return evidence.small_firms_lose_on_delisting(appendices[0].rows)
+
+    def run(gate: str, check: Callable[[], DataFrame]) -> Section:
+        try:
+            return save_section(store, gate, check().selectExpr(f"'{gate}' AS gate", "*"))
+        except (PySparkException, Py4JJavaError):
+            logger.exception("The gate %s could not be evaluated.", gate)
+            broken = f"'{gate}' AS gate", "'error' AS subject", "double(NULL) AS observed", "false AS passed"
+            return save_section(store, gate, one_row(store.spark, *broken))
+
+    checks = {
+        "signals": signals,
+        "delisting_bias": delisting_bias,
+        "split_anchors": lambda: evidence.splits_leave_no_jump(data.total_returns, settings.gates),
+        "survivorship": lambda: evidence.dead_firms_are_present(data.bars, data.assets),
+    }
+    findings = concurrently(store.spark, {gate: partial(run, gate, check) for gate, check in checks.items()}).values()
+    rows = union_all(section.rows for section in findings)
+    verdicts = save_section(store, "Gates", _verdicts(rows, checks))
+    failed = sorted(row.gate for row in verdicts.rows.where("NOT passed").collect())
+    path = save_report(store, "Validation", [verdicts, *findings, *appendices], _conclusion(failed))
+    return Report("acceptance_evidence", rows, {"failed_gates": failed, "report": path}, [verdicts, *appendices])
+
+
 def integrity_checks(data: Datasets) -> DataFrame:
     """Key, orphan and gap counts across the store."""
     return audit.integrity_checks({table: data[table] for table in audit.CHECKED_TABLES}, data.monthly_returns)
@@ -108,3 +145,13 @@ def _evidence(spark: SparkSession, gate: str, check: Callable[[], DataFrame]) ->
         logger.exception("The gate %s could not be evaluated.", gate)
         reason = literal(str(error).splitlines()[0])
         return one_row(spark, f"'{gate}' AS gate", "false AS passed", f"{reason} AS evidence")
+
+
+def _verdicts(checked: DataFrame, names: Iterable[str]) -> DataFrame:
+    """One row per gate, also for one that had nothing to check."""
+    expected = one_row(checked.sparkSession, f"explode(array({literals(names)})) AS gate")
+    return aggregate(checked.unionByName(expected, allowMissingColumns=True), ["gate"], *_TALLY)
+
+
+def _conclusion(failed: Sequence[str]) -> str:
+    return f"FAIL: {', '.join(failed)}" if failed else "PASS"

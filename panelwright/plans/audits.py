@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from panelwright import tables
 from panelwright.operators import audit, coverage, panel, quality
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report, render_section, save_report
+from panelwright.plans.report import Report, Section, save_report, save_section, save_sections
 from panelwright.session import concurrently, pinned
 from panelwright.settings import Settings
 from panelwright.store import Store
@@ -21,8 +21,8 @@ def database_status(store: Store, derived: bool = False) -> Report:
     data = Datasets(store)
     built = filter(store.has, tables.ALL_TABLES) if derived else ()
     sizes = _table_sizes(data, (*tables.SOURCE_TABLES, *built))
-    details = {"Tables": sizes, "Universe": coverage.universe_summary(data.assets)}
-    return Report("database_status", sizes, details=details)
+    sections = save_sections(store, {"Tables": sizes, "Universe": coverage.universe_summary(data.assets)})
+    return Report("database_status", sections[0].rows, sections=sections)
 
 
 def audit_store(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
@@ -38,12 +38,12 @@ def audit_store(store: Store, exchanges: Sequence[str] | None = None, settings:
         "Factors": lambda: coverage.factor_coverage(data[tables.FACTORS]),
     }
 
-    def describe(title: str) -> str:
-        return render_section(title, overviews[title]())
+    def describe(title: str) -> Section:
+        return save_section(store, title, overviews[title]())
 
     actions = {title: partial(describe, title) for title in overviews} | {"Metrics": partial(_metrics, data)}
     *sections, metrics = concurrently(store.spark, actions).values()
-    sections.append(render_section("Metrics", metrics))
+    sections.append(save_section(store, "Metrics", metrics))
 
     issues = sorted(metrics.where("is_issue AND metric <> 'issues'").collect())
     verdict = "FAIL" if issues else "PASS"

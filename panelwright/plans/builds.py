@@ -13,7 +13,7 @@ from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
 from panelwright.plans.audits import audit_store
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
 from panelwright.plans.stages import run_stages
 from panelwright.settings import Settings
 from panelwright.store import Store
@@ -33,8 +33,8 @@ def rebuild_database(store: Store, settings: Settings = Settings(), run_id: str
         "audit": partial(audit_store, store, settings=settings),
     }
     outcomes = run_stages(store, "rebuild_database", stages, run_id)
-    summary = _built_per_exchange(Datasets(store))
-    return Report("rebuild_database", summary, outcomes, {"Exchanges": summary})
+    sections = save_sections(store, {"Exchanges": _built_per_exchange(Datasets(store))})
+    return Report("rebuild_database", sections[0].rows, outcomes, sections)
 
 
 def build_point_in_time_panel(store: Store, settings: Settings = Settings(), run_id: str | None = None) -> Report:
@@ -48,8 +48,8 @@ def build_point_in_time_panel(store: Store, settings: Settings = Settings(), run
     }
     outcomes = run_stages(store, "build_point_in_time_panel", stages, run_id)
     data = Datasets(store, settings)
-    details = {"Rows removed or flagged by each rule": _rule_impact(data)}
-    return Report("build_point_in_time_panel", data[tables.POINT_IN_TIME_PANEL], outcomes, details)
+    sections = save_sections(store, {"Rows removed or flagged by each rule": _rule_impact(data)})
+    return Report("build_point_in_time_panel", data[tables.POINT_IN_TIME_PANEL], outcomes, sections)
 
 
 def _build_daily_layer(store: Store, settings: Settings) -> Report:

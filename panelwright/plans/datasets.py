@@ -13,11 +13,13 @@ from panelwright import tables
 from panelwright.conventions import NON_PANEL_EXCHANGES
 from panelwright.functions.frames import where_in
 from panelwright.functions.keyed import KeyedBatch
+from panelwright.functions.text import literals
 from panelwright.operators import (
     calendars,
     cleaning,
     currency,
     delisting,
+    entity_panels,
     identity,
     panel,
     point_in_time,
@@ -51,10 +53,11 @@ def _dataset(derive: Callable[[Datasets], Any]) -> property:
 class Datasets:
     """The tables of a store and everything that follows from them, as DataFrames.
 
-    A derived table is read from the store once a job has built it there, and is computed from the raw
-    tables until then. ``rebuilding`` names tables to compute even so. ``exchanges`` narrows the instruments,
-    and with them the bars, before anything is shuffled. ``shared`` names the properties that several actions
-    will read, which are then computed once into a checkpoint.
+    A derived table is read from the store only if it was built for all the exchanges asked for, and none of its
+    inputs has changed since. Otherwise it is computed from the raw tables, as are those in ``rebuilding``.
+    ``exchanges`` and the condition ``instruments`` narrow the instruments, and with them the bars, before
+    anything is shuffled. ``shared`` names the properties that several actions will read, which are then computed
+    once into a checkpoint.
     """
 
     def __init__(
@@ -64,12 +67,14 @@ class Datasets:
         exchanges: Sequence[str] | None = None,
         rebuilding: Sequence[Table] = (),
         shared: Sequence[str] = (),
+        instruments: str | None = None,
     ) -> None:
         self.store = store
         self.settings = settings
         self._exchange_codes = exchanges
         self._rebuilding = rebuilding
         self._shared = shared
+        self._instruments = instruments
         self._read: dict[Table, DataFrame] = {}
         self._derived: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
@@ -85,9 +90,21 @@ class Datasets:
             self._read[table] = self.store.read(table)
         return self._read[table]
 
+    def among(self, instruments: str) -> Datasets:
+        """The same datasets for only those instruments whose row meets a condition."""
+        condition = f"({self._instruments or 'true'}) AND ({instruments})"
+        narrowed = Datasets(self.store, self.settings, self._exchange_codes, self._rebuilding, instruments=condition)
+        narrowed._read = self._read
+        return narrowed
+
     @_dataset
     def assets(self) -> DataFrame:
-        return where_in(self[tables.ASSETS], "exchange_code", self._exchange_codes)
+        return where_in(self[tables.ASSETS], "exchange_code", self._exchange_codes).where(self._instruments or "true")
+
+    @_dataset
+    def _chosen(self) -> KeyedBatch:
+        # Ids begin with their exchange, so the range of the chosen ones lets a scan skip the other exchanges.
+        return KeyedBatch(self.assets.selectExpr("asset_id"), ["asset_id"])
 
     @_dataset
     def regions(self) -> DataFrame:
@@ -97,10 +114,7 @@ class Datasets:
     @_dataset
     def prices(self) -> DataFrame:
         """The raw bars."""
-        if self._exchange_codes is None:
-            return self[tables.PRICES]
-        # Ids begin with their exchange, so the range of the chosen ones lets the scan skip the other exchanges.
-        return KeyedBatch(self.assets.selectExpr("asset_id"), ["asset_id"]).narrow(self[tables.PRICES])
+        return self._narrowed(tables.PRICES)
 
     @_dataset
     def bars(self) -> DataFrame:
@@ -155,11 +169,12 @@ class Datasets:
 
     @_dataset
     def panel(self) -> DataFrame:
+        listed = self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})")
         return self._stored_or(
             tables.PANEL,
             lambda: panel.monthly_panel(
-                self.monthly_returns,
-                self.monthly_betas,
+                listed.monthly_returns,
+                listed.monthly_betas,
                 self.clean_fx,
                 self[tables.FACTORS],
                 self[tables.EXCHANGES],
@@ -218,7 +233,8 @@ class Datasets:
     @_dataset
     def equity_months(self) -> DataFrame:
         """The :attr:`sized_months` of equities, with their factor region: what portfolios are formed from."""
-        return with_instrument(self.sized_months, self.regions.where("asset_class = 'equity'"), "region").selectExpr(
+        equities = self.among("asset_class = 'equity'")
+        return with_instrument(equities.sized_months, equities.regions, "region").selectExpr(
             "asset_id", "month", "region", "return_pit", "return_usd", "mktcap_local", "mktcap_beg"
         )
 
@@ -228,9 +244,10 @@ class Datasets:
 
     @_dataset
     def delisting_returns(self) -> DataFrame:
+        delisted = self.among("delist_date IS NOT NULL")
         return self._stored_or(
             tables.DELISTING_RETURNS,
-            lambda: delisting.delisting_returns(self.assets, self.compounded_months, self.settings.delisting),
+            lambda: delisting.delisting_returns(self.assets, delisted.compounded_months, self.settings.delisting),
         )
 
     @_dataset
@@ -259,11 +276,24 @@ class Datasets:
             self.listings, self.entities, self.bars, self[tables.EXCHANGES], self.converter
         )
 
+    @_dataset
+    def entity_panel(self) -> DataFrame:
+        def derive() -> DataFrame:
+            lines = pinned(self.listings.join(self.primary_listings, "listing_id"))
+            months = entity_panels.entity_months(lines, self.bars_with_total_returns.where("is_priced"), self.converter)
+            return entity_panels.entity_panel(
+                months, lines, self.companies, self.sized_months, self.assets, self.settings.delisting
+            )
+
+        return self._stored_or(tables.ENTITY_PANEL, derive)
+
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        if table in self._rebuilding or not self.store.has(table):
+        if table in self._rebuilding or not self.store.is_current(table, self._exchange_codes):
             return derive()
-        if "exchange_code" in table.types:
+        if "exchange_code" in table.types and (self._instruments is None or "asset_id" not in table.types):
             return where_in(self[table], "exchange_code", self._exchange_codes)
-        if "asset_id" in table.types and self._exchange_codes is not None:
-            return self[table].join(self.assets, "asset_id", "left_semi")
-        return self[table]
+        return self._narrowed(table)
+
+    def _narrowed(self, table: Table) -> DataFrame:
+        is_whole = self._exchange_codes is None and self._instruments is None
+        return self[table] if is_whole or "asset_id" not in table.types else self._chosen.narrow(self[table])

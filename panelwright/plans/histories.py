@@ -26,8 +26,9 @@ from panelwright.plans.report import Report
 from panelwright.session import concurrently, pinned
 from panelwright.settings import ACTION_RANGE, PRICE_RANGE, DateRange
 from panelwright.sources import fundamentals, market_data
+from panelwright.sources.json_text import BODY_DOCUMENT
 from panelwright.sources.market_data import DIVIDEND_FEED, PRICE_FEED, SPLIT_FEED, HistoryFeed
-from panelwright.sources.records import PARSED_BODY, is_document, of_type, typed_entries
+from panelwright.sources.records import of_type, typed_entries
 from panelwright.store import Store, Written
 
 logger = logging.getLogger(__name__)
@@ -90,9 +91,9 @@ def load_fundamentals(
     """Split each pending instrument's company document into six tables. The rows are the new log rows."""
     assets = store.read(tables.ASSETS)
     campaign = _Campaign(store, "fundamentals", assets, exchanges, resume, after_arrival, asset_classes)
-    status = f"IF({is_document(PARSED_BODY)}, 'ok', 'failed') AS status"
-    graded = pinned(campaign.responses.selectExpr("*", "asset_id AS source_key", status))
-    documents = pinned(fundamentals.read_documents(campaign.first_good(graded)))
+    parsed = campaign.responses.selectExpr("* EXCEPT (body, archive)", f"{BODY_DOCUMENT} AS document")
+    graded = pinned(parsed).selectExpr("*", "IF(document IS NULL, 'failed', 'ok') AS status")
+    documents = pinned(campaign.first_good(graded).selectExpr("arrival", "asset_id", "document"))
 
     def load(section: fundamentals.Section) -> DataFrame:
         records = pinned(section.records(documents))
@@ -108,7 +109,7 @@ def load_fundamentals(
     counts = aggregate(
         records, ["arrival"], "count_if(is_accepted) AS record_count", "count_if(NOT is_accepted) AS n_rejected"
     )
-    logged = campaign.log(graded.drop("body").join(counts, "arrival", "left").fillna(0))
+    logged = campaign.log(graded.drop("document").join(counts, "arrival", "left").fillna(0))
     return Report("load_fundamentals", logged.rows, logged.counts)
 
 
@@ -177,7 +178,7 @@ def _load_feed(campaign: _Campaign, feed: HistoryFeed, dates: DateRange) -> Repo
     """Store the pending instruments' records and log the attempts. The rows are the added records."""
     keyed_fields = [field for field in feed.fields if field.column in feed.table.key]
     graded = pinned(market_data.grade_responses(campaign.responses, feed.fields))
-    origin = ["asset_id", "exchange_code", "fetched_at AS downloaded_at"]
+    origin = ["arrival", "asset_id", "exchange_code", "fetched_at AS downloaded_at"]
     entries = typed_entries(campaign.first_good(graded), "entries", feed.fields, origin)
     accepted = entries.dropna(subset=[field.column for field in keyed_fields]).where(dates.covers("date"))
     added = campaign.store.insert_new(feed.table, first_per_key(accepted, feed.table.key, ["entry_no"]))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from panelwright import tables
-from panelwright.operators import identity
+from panelwright.operators import entity_panels, identity
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
+from panelwright.plans.stages import run_stages
 from panelwright.session import concurrently
+from panelwright.settings import Settings
 from panelwright.store import Store
 
 _IS_DOUBTFUL = f"confidence < {identity.ISIN_CONFIDENCE}D"
@@ -34,7 +38,7 @@ def build_entities(store: Store) -> Report:
     }
     entities, links = concurrently(store.spark, writes).values()
     details = {"Low-confidence links": links.rows.where(_IS_DOUBTFUL)}
-    return Report("build_entities", entities.rows, {**links.counts, **entities.counts}, details)
+    return Report("build_entities", entities.rows, {**links.counts, **entities.counts}, save_sections(store, details))
 
 
 def build_companies(store: Store) -> Report:
@@ -42,3 +46,30 @@ def build_companies(store: Store) -> Report:
     companies = Datasets(store, rebuilding=[tables.COMPANIES]).companies
     written = store.replace(tables.COMPANIES, companies, tally={"companies": "count_if(entity_id = company_id)"})
     return Report("build_companies", written.rows, written.counts)
+
+
+def build_entity_panel(store: Store, settings: Settings = Settings(), run_id: str | None = None) -> Report:
+    """Store listings, securities and companies, then the monthly panel per security. The rows are that panel."""
+
+    def write_panel() -> Report:
+        data = Datasets(store, settings, rebuilding=[tables.ENTITY_PANEL])
+        tally = {"with_size": "count(mktcap_beg)", "with_delisting_return": "count(delisting_return)"}
+        written = store.replace(tables.ENTITY_PANEL, data.entity_panel, tally=tally)
+        return Report("entity panel", written.rows, written.counts)
+
+    stages = {
+        "listings": partial(build_listings, store),
+        "entities": partial(build_entities, store),
+        "companies": partial(build_companies, store),
+        "panel": write_panel,
+    }
+    outcomes = run_stages(store, "build_entity_panel", stages, run_id)
+    return Report("build_entity_panel", store.read(tables.ENTITY_PANEL), outcomes)
+
+
+def build_company_panel(store: Store, settings: Settings = Settings()) -> Report:
+    """Roll share classes up to their issuer: each company's monthly size, return and book-to-market ratio."""
+    data = Datasets(store, settings, shared=["sized_months"])
+    rows = entity_panels.company_panel(data.entity_panel, data.sized_months, data[tables.STATEMENTS], settings.lags)
+    written = store.replace(tables.COMPANY_PANEL, rows, tally={"with_book_to_market": "count(book_to_market)"})
+    return Report("build_company_panel", written.rows, written.counts)

@@ -16,7 +16,7 @@ from panelwright.functions.keyed import first_per_key
 from panelwright.operators import provenance
 from panelwright.operators.universe import choose_exchanges
 from panelwright.plans import histories, series
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
 from panelwright.plans.stages import run_stages
 from panelwright.plans.universe import build_universe
 from panelwright.session import concurrently
@@ -84,7 +84,8 @@ def load_all_feeds(
         "count_if(is_after) - count_if(NOT is_after) AS rows_added",
         "count_if(is_after) AS rows_after",
     )
-    return Report("load_all_feeds", sizes, outcomes, {"Table sizes": sizes})
+    sections = save_sections(store, {"Table sizes": sizes})
+    return Report("load_all_feeds", sections[0].rows, outcomes, sections)
 
 
 def migrate_legacy_csv(store: Store, folder: str | None = None, as_of: date = SAMPLE_END) -> Report:
@@ -118,7 +119,7 @@ def migrate_legacy_csv(store: Store, folder: str | None = None, as_of: date = SA
 
 
 def compact_table(store: Store, table: str) -> Report:
-    """Rewrite a table that many loads have added to as one folder, after which its other folders are unused."""
+    """Rewrite a table that many loads have added to, with one folder per partition. Its old folders fall out of use."""
     chosen = {known.name: known for known in tables.ALL_TABLES}[table]
     written = store.compact(chosen)
     return Report("compact_table", written.rows, {**written.counts, "folders_in_use": store.folders_in_use(chosen)})

@@ -12,17 +12,19 @@ from panelwright.operators import calendars, distribution, panel, screens, total
 from panelwright.operators.cleaning import FLAG_COUNTS
 from panelwright.plans.datasets import Datasets
 from panelwright.plans.prices import merge_staged_prices
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
 from panelwright.session import pinned
 from panelwright.settings import Settings
-from panelwright.store import Store
+from panelwright.store import ALL_EXCHANGES, Store
 
 
 def build_calendar(store: Store, exchanges: Sequence[str] | None = None) -> Report:
     """Infer the exchanges' trading days from the raw bars, replacing the stored days that it covers."""
     data = Datasets(store, exchanges=exchanges, rebuilding=[tables.CALENDAR])
-    written = store.upsert(tables.CALENDAR, data.calendar, tally={"trading_days": "count_if(is_trading_day)"})
-    return Report("build_calendar", written.rows, written.counts, {"Calendars": calendars.calendar_spans(written.rows)})
+    tally = {"trading_days": "count_if(is_trading_day)"}
+    written = store.upsert(tables.CALENDAR, data.calendar, covers=_covered(exchanges), tally=tally)
+    sections = save_sections(store, {"Calendars": calendars.calendar_spans(written.rows)})
+    return Report("build_calendar", written.rows, written.counts, sections)
 
 
 def clean_prices(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
@@ -48,7 +50,8 @@ def build_panel(store: Store, exchanges: Sequence[str] | None = None, settings:
     """Build the monthly research panel of some exchanges or all, and leave the others as stored."""
     data = Datasets(store, settings, exchanges, rebuilding=[tables.PANEL])
     written = store.replace(tables.PANEL, data.panel, exchanges, tally={"with_beta": "count(beta_local)"})
-    return Report("build_panel", written.rows, written.counts, {"Panel": panel.panel_profile(written.rows)})
+    sections = save_sections(store, {"Panel": panel.panel_profile(written.rows)})
+    return Report("build_panel", written.rows, written.counts, sections)
 
 
 def score_quality(
@@ -58,7 +61,7 @@ def score_quality(
     data = Datasets(store, replace(settings, as_of=as_of or settings.as_of), exchanges, [tables.QUALITY_SCORES])
     total = "IF(dimension = 'total', score, NULL)"
     tally = {f"{name}_total": f"{name}({total})" for name in ("mean", "median", "min", "max")}
-    written = store.upsert(tables.QUALITY_SCORES, data.quality_scores, tally=tally)
+    written = store.upsert(tables.QUALITY_SCORES, data.quality_scores, covers=_covered(exchanges), tally=tally)
     return Report("score_quality", written.rows, written.counts)
 
 
@@ -93,8 +96,8 @@ def reconcile_returns(store: Store, settings: Settings = Settings()) -> Report:
     daily = pinned(Datasets(store, settings).total_returns.selectExpr(*tables.DIVERGENT_DAYS.columns))
     written = store.replace(tables.DIVERGENT_DAYS, total_return.divergent_days(daily, settings.gates))
     verdicts = total_return.reconcile_returns(daily, settings.gates)
-    details = {"Instruments": aggregate(verdicts, ["passed"], "count(*) AS n_assets")}
-    return Report("reconcile_returns", verdicts, {"divergent_days": written.counts["rows"]}, details)
+    sections = save_sections(store, {"Instruments": aggregate(verdicts, ["passed"], "count(*) AS n_assets")})
+    return Report("reconcile_returns", verdicts, {"divergent_days": written.counts["rows"]}, sections)
 
 
 def build_delisting_returns(store: Store, settings: Settings = Settings()) -> Report:
@@ -109,5 +112,9 @@ def flag_return_tails(store: Store, lower: float = 0.01, upper: float = 0.99) ->
     """Flag the monthly returns beyond their month's percentiles, and change none of them."""
     flags = distribution.tail_flags(Datasets(store).panel_returns, lower, upper)
     written = store.replace(tables.TAIL_FLAGS, flags, tally={"flagged": "count(tail)"})
-    details = {"Sensitivity": distribution.winsor_sensitivity(written.rows)}
-    return Report("flag_return_tails", written.rows, written.counts, details)
+    sections = save_sections(store, {"Sensitivity": distribution.winsor_sensitivity(written.rows)})
+    return Report("flag_return_tails", written.rows, written.counts, sections)
+
+
+def _covered(exchanges: Sequence[str] | None) -> Sequence[str]:
+    return [ALL_EXCHANGES] if exchanges is None else exchanges

@@ -13,7 +13,7 @@ from panelwright.functions.frames import aggregate, where_in
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators.cleaning import first_versions
 from panelwright.operators.universe import match_tickers, not_blacklisted, outside
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
 from panelwright.sources import market_data
 from panelwright.sources.records import of_type
 from panelwright.store import Store
@@ -38,7 +38,7 @@ def bulk_update_prices(store: Store, exchanges: Sequence[str] | None = None, day
     received = aggregate(market_data.read_bulk_bars(files), ["exchange_code"], "count(*) AS received")
     per_exchange = received.join(aggregate(added.rows, ["exchange_code"], "count(*) AS added"), "exchange_code", "left")
     details = {"Bars per exchange": per_exchange.fillna(0), "Failed files": market_data.failed_responses(files)}
-    return Report("bulk_update_prices", added.rows, {"added": added.counts["rows"]}, details)
+    return Report("bulk_update_prices", added.rows, {"added": added.counts["rows"]}, save_sections(store, details))
 
 
 def bulk_files(store: Store, payloads: DataFrame) -> DataFrame:

@@ -3,62 +3,101 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from panelwright.session import concurrently
 from panelwright.store import Store
 
 logger = logging.getLogger(__name__)
 
-SHOWN_ROWS = 500
+PREVIEW_ROWS = 100
+
+
+@dataclass(frozen=True)
+class Section:
+    """One of a report's tables: its ``rows``, saved whole, and a ``text`` that shows the first and says where."""
+
+    title: str
+    rows: DataFrame
+    text: str
 
 
 @dataclass(frozen=True)
 class Report:
-    """A job's outcome.
+    """A job's outcome, which is logged as it is made.
 
-    ``rows`` is its main result, read back from what it wrote. ``counts`` were taken while it ran and are
-    logged. ``details`` are further tables, which cost nothing until they are shown.
+    ``rows`` is its main result, read back from what it wrote. ``counts`` were taken while it ran.
     """
 
     job: str
     rows: DataFrame
     counts: Mapping[str, Any] = field(default_factory=dict)
-    details: Mapping[str, DataFrame] = field(default_factory=dict)
+    sections: Sequence[Section] = ()
 
     def __post_init__(self) -> None:
-        logger.info(self.headline)
+        logger.info(self.summary)
 
     @property
     def headline(self) -> str:
         return f"{self.job}: {', '.join(f'{name}={value}' for name, value in self.counts.items()) or 'done'}"
 
+    @property
+    def summary(self) -> str:
+        return "\n\n".join([self.headline, *(section.text for section in self.sections)])
+
+    @property
+    def details(self) -> dict[str, DataFrame]:
+        return {section.title: section.rows for section in self.sections}
+
     def render(self) -> str:
-        """The counts and details as Markdown."""
+        """The counts and sections as Markdown."""
         counts = "".join(f"\n- {name}: {value}" for name, value in self.counts.items())
-        sections = (render_section(title, rows) for title, rows in self.details.items())
-        return "\n\n".join([f"# {self.job}{counts}", *sections])
+        return "\n\n".join([f"# {self.job}{counts}", *(section.text for section in self.sections)])
 
 
-def render_section(title: str, rows: DataFrame) -> str:
-    """A summary table as Markdown under its title. One that is too long for a reader is cut, and says so."""
-    shown = rows.orderBy(*range(1, len(rows.columns) + 1)).take(SHOWN_ROWS + 1)
-    lines = [rows.columns, ["---"] * len(rows.columns), *(map(_cell, row) for row in shown[:SHOWN_ROWS])]
-    table = "\n".join(f"| {' | '.join(cells)} |" for cells in lines)
-    cut = [f"Only the first {SHOWN_ROWS} rows are shown."] if len(shown) > SHOWN_ROWS else []
-    return "\n\n".join([f"## {title}", table, *cut])
+def save_section(store: Store, title: str, rows: DataFrame) -> Section:
+    """Write a table whole into the store's reports."""
+    path = store.root.path(_report_name(title))
+    rows.write.parquet(path)
+    saved = store.spark.read.schema(rows.schema).parquet(path)
+    shown = saved.orderBy(*range(1, len(rows.columns) + 1)).take(PREVIEW_ROWS)
+    size = len(shown) if len(shown) < PREVIEW_ROWS else saved.count()
+    return Section(title, saved, f"{_markdown(title, rows.columns, shown)}\n\nAll {size} rows are in {path}")
 
 
-def save_report(store: Store, title: str, sections: Sequence[str], verdict: str) -> str:
+def save_sections(store: Store, details: Mapping[str, DataFrame]) -> list[Section]:
+    saves = {title: partial(save_section, store, title, rows) for title, rows in details.items()}
+    return list(concurrently(store.spark, saves).values())
+
+
+def summarised(job: str, rows: DataFrame, summary: DataFrame) -> Report:
+    """The report of a job that writes nothing. The figures in the one row of ``summary`` are its counts."""
+    figures = summary.first()
+    section = Section("Summary", summary, _markdown("Summary", summary.columns, [figures]))
+    return Report(job, rows, figures.asDict(), [section])
+
+
+def save_report(store: Store, title: str, sections: Sequence[Section], verdict: str) -> str:
     """Write a Markdown report that ends with its verdict into the store, and return its path."""
-    text = "\n\n".join([f"# {title}", *sections, "## Verdict", verdict]) + "\n"
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    return store.root.publish_text(f"reports/{title.lower().replace(' ', '-')}-{stamp}.md", text)
+    text = "\n\n".join([f"# {title}", *(section.text for section in sections), "## Verdict", verdict]) + "\n"
+    return store.root.publish_text(f"{_report_name(title)}.md", text)
+
+
+def _report_name(title: str) -> str:
+    return f"reports/{re.sub('[^a-z]+', '-', title.lower())}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _markdown(title: str, columns: Sequence[str], rows: Sequence[Sequence[Any]]) -> str:
+    lines = [columns, ["---"] * len(columns), *(map(_cell, row) for row in rows)]
+    return "\n".join([f"## {title}", "", *(f"| {' | '.join(cells)} |" for cells in lines)])
 
 
 def _cell(value: Any) -> str:

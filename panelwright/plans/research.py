@@ -9,7 +9,8 @@ from panelwright.functions.text import literal
 from panelwright.operators import delisting_model, factors, panel
 from panelwright.operators.universe import with_instrument
 from panelwright.plans.datasets import Datasets
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, summarised
+from panelwright.session import pinned
 from panelwright.store import Store
 
 
@@ -19,9 +20,7 @@ def price_history(store: Store, asset_id: str, start: date) -> Report:
     summary = bars.selectExpr(
         "count(*) AS n_rows", "min(date) AS first_date", "max(date) AS last_date", "max_by(close, date) AS latest_close"
     )
-    return Report(
-        "price_history", bars.selectExpr("date", *tables.PRICE_FIELDS, "volume"), details={"Summary": summary}
-    )
+    return summarised("price_history", bars.selectExpr("date", *tables.PRICE_FIELDS, "volume"), summary)
 
 
 def corporate_action_history(store: Store, asset_id: str, start: date) -> Report:
@@ -33,21 +32,21 @@ def corporate_action_history(store: Store, asset_id: str, start: date) -> Report
         dividends.selectExpr("'dividend' AS action", "date", "value", "currency"), allowMissingColumns=True
     )
     summary = dividends.selectExpr("count(*) AS n_dividends", "avg(value) AS mean_dividend")
-    return Report("corporate_action_history", actions, details={"Summary": summary})
+    return summarised("corporate_action_history", actions, summary)
 
 
 def research_sample(store: Store, exchange: str, first_month: date) -> Report:
     """One exchange's usable panel rows with plausible returns, from a month on."""
-    sample = panel.research_sample(Datasets(store, exchanges=[exchange]).panel, exchange, first_month)
+    sample = pinned(panel.research_sample(Datasets(store, exchanges=[exchange]).panel, exchange, first_month))
     summary = sample.selectExpr("count(DISTINCT asset_id) AS n_assets", "avg(return_local) AS mean_return")
-    return Report("research_sample", sample, details={"Summary": summary})
+    return summarised("research_sample", sample, summary)
 
 
 def factors_wide(store: Store, model: str, region: str, frequency: str, start: date) -> Report:
     """One model's market, size and value factors and its risk-free rate, as columns."""
     wide = factors.factors_wide(store.read(tables.FACTORS), model, region, frequency, start)
     summary = wide.selectExpr("count(*) AS n_dates", "avg(mkt_rf) AS mean_market_return")
-    return Report("factors_wide", wide, details={"Summary": summary})
+    return summarised("factors_wide", wide, summary)
 
 
 def classify_delistings(store: Store, test_from: date = delisting_model.TEST_FROM) -> Report:

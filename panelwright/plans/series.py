@@ -8,33 +8,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from panelwright import tables
-from panelwright.conventions import LANDING_ORDER
+from panelwright.conventions import LANDING_ORDER, NO_COUNTRY
 from panelwright.functions.keyed import first_per_key
 from panelwright.operators.worklists import required_currencies
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
+from panelwright.session import pinned
 from panelwright.settings import PRICE_RANGE, DateRange
 from panelwright.sources import factor_files, market_data
 from panelwright.sources.records import of_type
 from panelwright.store import Store
 
-NO_COUNTRY = "XX"
-
 
 def load_fx_rates(store: Store, dates: DateRange = PRICE_RANGE) -> Report:
     """Load USD rates for the core currencies and for every currency that an instrument is quoted in."""
     payloads, currencies = store.read(tables.PAYLOADS), required_currencies(store.read(tables.ASSETS))
     added = store.insert_new(tables.FX, market_data.read_usd_rates(payloads, currencies, dates), keep=["inverted"])
     details = {"Currencies with neither pair": market_data.unquoted_currencies(payloads, currencies)}
-    return Report("load_fx_rates", added.rows, {"added": added.counts["rows"]}, details)
+    return Report("load_fx_rates", added.rows, {"added": added.counts["rows"]}, save_sections(store, details))
 
 
 def load_factors(store: Store) -> Report:
     """Load the Fama-French archives, the q-factors and the TED spread."""
     files = of_type(store.read(tables.PAYLOADS), *factor_files.FACTOR_FILE_TYPES)
-    values = factor_files.read_factor_values(files)
+    values = pinned(factor_files.read_factor_values(files))
     added = store.insert_new(tables.FACTORS, first_per_key(values, tables.FACTORS.key, LANDING_ORDER))
     unreadable = files.selectExpr("arrival", "data_type", "source_key").join(values, "arrival", "left_anti")
-    return Report("load_factors", added.rows, {"added": added.counts["rows"]}, {"Unreadable files": unreadable})
+    details = {"Unreadable files": unreadable}
+    return Report("load_factors", added.rows, {"added": added.counts["rows"]}, save_sections(store, details))
 
 
 def load_macro(store: Store, countries: Sequence[str] | None = None) -> Report:
@@ -46,4 +46,4 @@ def load_macro(store: Store, countries: Sequence[str] | None = None) -> Report:
     payloads = of_type(store.read(tables.PAYLOADS), "macro")
     added = store.insert_new(tables.MACRO, market_data.read_macro(payloads, wanted))
     details = {"Failed responses": market_data.failed_responses(payloads)}
-    return Report("load_macro", added.rows, {"added": added.counts["rows"]}, details)
+    return Report("load_macro", added.rows, {"added": added.counts["rows"]}, save_sections(store, details))

@@ -18,7 +18,7 @@ def run_stages(
     """Run the stages in order, skipping those that an earlier attempt with the same ``run_id`` finished.
 
     Every stage can be repeated, so a restart under a new id is safe too and merely slower. Returns the id,
-    and each stage's headline by its name.
+    and each stage's headline by its name. A stage's whole report is kept under ``_runs``.
     """
     outcomes = {"run_id": run_id or uuid.uuid4().hex}
     for number, (name, stage) in enumerate(stages.items(), start=1):
@@ -27,6 +27,6 @@ def run_stages(
         state = "already done" if is_done else "starting"
         logger.info("%s %s, stage %d of %d, %s: %s", job, outcomes["run_id"], number, len(stages), name, state)
         if not is_done:
-            store.root.publish_text(marker, stage().headline)
-        outcomes[name] = f"[{store.root.read_text(marker)}]"
+            store.root.publish_text(marker, stage().summary)
+        outcomes[name] = f"[{store.root.read_text(marker).splitlines()[0]}]"
     return outcomes

@@ -13,7 +13,7 @@ from panelwright.functions.frames import aggregate, where_in
 from panelwright.functions.joins import Counted
 from panelwright.operators import universe
 from panelwright.operators.coverage import price_spans
-from panelwright.plans.report import Report
+from panelwright.plans.report import Report, save_sections
 from panelwright.session import pinned
 from panelwright.settings import SAMPLE_END
 from panelwright.sources.symbols import read_registry, read_symbol_lists
@@ -51,7 +51,29 @@ def build_universe(
     written = store.replace(tables.ASSETS, merged, keep=["outcome", "is_listed"], tally=tally)
     failed = chosen.join(universe.exchanges_with_active_list(symbols), "exchange_code", "left_anti")
     details = {"Exchanges whose active list failed or is missing": failed.selectExpr("exchange_code")}
-    return Report("build_universe", written.rows.drop("is_listed"), written.counts, details)
+    return Report("build_universe", written.rows.drop("is_listed"), written.counts, save_sections(store, details))
+
+
+def bootstrap_registry(store: Store, as_of: date = SAMPLE_END) -> Report:
+    """Start a store from its landed symbol lists alone: infer the exchanges, then load their instruments.
+
+    An exchange that is registered already keeps its row. The rows describe each exchange that has a list.
+    """
+    symbols = pinned(read_symbol_lists(store.read(tables.PAYLOADS)))
+    inferred = pinned(universe.infer_exchanges(symbols))
+    added = store.insert_new(tables.EXCHANGES, inferred.selectExpr("*", "false AS is_blacklisted"))
+    loaded = build_universe(store, as_of=as_of)
+    sizes = aggregate(loaded.rows, ["exchange_code"], "count(*) AS n_assets", "count_if(is_active) AS n_active")
+    rows = (
+        store.read(tables.EXCHANGES)
+        .selectExpr("exchange_code", "country_iso2", "default_currency")
+        .join(inferred.selectExpr("exchange_code", "n_entries"), "exchange_code")
+        .join(sizes, "exchange_code", "left")
+    )
+    left_out = symbols.selectExpr("exchange_code").dropna().distinct().join(inferred, "exchange_code", "left_anti")
+    sections = save_sections(store, {"Exchanges left out for want of an active list": left_out})
+    counts = {"new_exchanges": added.counts["rows"], "instruments": loaded.counts["rows"]}
+    return Report("bootstrap_registry", rows.fillna(0), counts, sections)
 
 
 def purge_exchanges(store: Store, exchanges: Sequence[str] | None = None, confirm: bool = False) -> Report:
@@ -72,9 +94,8 @@ def purge_exchanges(store: Store, exchanges: Sequence[str] | None = None, confir
         logger.warning("Nothing was deleted. Confirm the purge to delete %d bars.", doomed.counts["bars"])
     elif doomed.counts["rows"]:
         # The log goes first: once the bars are gone, a restart could not tell whose log to delete.
-        codes = doomed.broadcast_if_few(doomed.rows.selectExpr("exchange_code"))
-        store.replace(tables.LOAD_LOG, log.join(codes, "exchange_code", "left_anti"))
-        store.replace(tables.PRICES, prices.join(doomed_assets, "asset_id", "left_anti"))
+        store.delete(tables.LOAD_LOG, doomed.rows.selectExpr("exchange_code"))
+        store.delete(tables.PRICES, doomed_assets.selectExpr("asset_id"))
     left = _rows_per_exchange(registry, assets, store.read(tables.PRICES), store.read(tables.LOAD_LOG), "left")
     rows = doomed.rows.join(left, "exchange_code", "right").fillna(0)
     return Report("purge_exchanges", rows, {"bars_deleted" if confirm else "bars_to_delete": doomed.counts["bars"]})

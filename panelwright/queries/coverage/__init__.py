@@ -18,7 +18,7 @@ RECENT = date(2020, 1, 1)
 
 def database_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each source table."""
-    return audits.database_status(Store.open(spark, data_dir)).rows
+    return audits.database_status(Store.branch(spark, data_dir)).rows
 
 
 def price_history(

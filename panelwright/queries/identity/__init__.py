@@ -45,3 +45,13 @@ def identity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what identity resolution found, and of breaches of its two rules."""
     data = Datasets.at(spark, data_dir)
     return identity.identity_report(data.listings, data.entities, data.companies)
+
+
+def entity_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each permanent security's months: USD total return, opening market value and final return."""
+    return identity_jobs.build_entity_panel(Store.branch(spark, data_dir)).rows
+
+
+def company_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's monthly size, return and book-to-market ratio, over all its share classes."""
+    return identity_jobs.build_company_panel(Store.branch(spark, data_dir)).rows

@@ -11,7 +11,8 @@ from panelwright.plans import histories, ingest, prices, series
 from panelwright.plans import universe as universe_jobs
 from panelwright.session import pinned
 from panelwright.sources import factor_files, fundamentals, market_data
-from panelwright.sources.symbols import read_symbol_lists
+from panelwright.sources.records import of_type
+from panelwright.sources.symbols import SYMBOL_LIST_TYPES, read_symbol_lists
 from panelwright.store import Store
 
 
@@ -28,6 +29,13 @@ def build_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("venue", "delist_date", "delist_reason", "realized_return")
 
 
+def bootstrap_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchanges of a new store that receives the landed symbol lists and nothing else."""
+    store = Store.branch(spark)
+    store.append(tables.PAYLOADS, of_type(Store.open(spark, data_dir).read(tables.PAYLOADS), *SYMBOL_LIST_TYPES))
+    return universe_jobs.bootstrap_registry(store).rows
+
+
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still to be fetched per instrument and feed."""
     store = Store.open(spark, data_dir)

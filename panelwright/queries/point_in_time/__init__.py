@@ -43,7 +43,8 @@ def reconcile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_spinoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns that a spin-off or rights issue has probably distorted, with the reason and a confidence."""
-    return total_return.flag_spinoffs(Datasets.at(spark, data_dir).total_returns)
+    data = Datasets.at(spark, data_dir)
+    return total_return.flag_spinoffs(data.total_returns, data[tables.ACTION_NOTICES])
 
 
 def usd_prices(spark: SparkSession, data_dir: str) -> DataFrame:

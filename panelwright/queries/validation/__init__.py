@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
-from panelwright.operators import audit, calendars, currency, gates, provenance
+from panelwright.operators import audit, calendars, comovement, currency, gates, provenance, screens
 from panelwright.plans import acceptance, audits, ingest
+from panelwright.plans import vintage as vintage_jobs
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.coverage import FEATURED_ASSET
 from panelwright.settings import Anchors
@@ -108,3 +109,20 @@ def vendor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest of each exchange's cleaned bars, to show that two builds are identical."""
     return provenance.fingerprints(Datasets.at(spark, data_dir).clean_prices)
+
+
+def build_from_vintage(spark: SparkSession, data_dir: str, vintage: str = "v002") -> DataFrame:
+    """The cleaned bars of a build from one campaign's frozen responses, each traced to the response behind it."""
+    return vintage_jobs.build_from_vintage(Store.branch(spark, data_dir), vintage).rows
+
+
+def acceptance_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the checks of signals, delisting bias, splits and survivorship observed, and whether each passed."""
+    return acceptance.acceptance_evidence(Store.branch(spark, data_dir)).rows
+
+
+def cross_region_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the world regions' daily equity returns correlate, on the same day and with a day's lead and lag."""
+    equities = Datasets.at(spark, data_dir).among("asset_class = 'equity'")
+    screened = screens.with_screen_flags(equities.clean_prices, equities[tables.EXCHANGES])
+    return comovement.cross_region_correlations(comovement.region_returns(screened, equities[tables.EXCHANGES]))

@@ -27,7 +27,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.windowExec.buffer.in.memory.threshold", LONGEST_HISTORY)
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config(map=dict(settings or {}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
 import zlib
 
@@ -52,7 +53,7 @@ def _unzipped(archive: str) -> Column:
             with zipfile.ZipFile(io.BytesIO(content or b"")) as members:
                 name = next((name for name in members.namelist() if name.endswith((".csv", ".CSV"))), None)
                 return name and members.read(name).decode("utf-8-sig", "replace")
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
+        except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError):
             return None
 
     @F.arrow_udf("string")

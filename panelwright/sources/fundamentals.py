@@ -16,8 +16,9 @@ from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.parsing import as_date, as_number
 from panelwright.functions.text import literals
+from panelwright.sources.json_text import BODY_DOCUMENT, elements, members, scalar
 from panelwright.sources.profile_fields import PROFILE_SECTIONS
-from panelwright.sources.records import BODY_PATH, PARSED_BODY, Field, extract, is_document, of_type
+from panelwright.sources.records import Field, as_records, of_type
 
 STATEMENT_TYPES = ("Balance_Sheet", "Income_Statement", "Cash_Flow")
 PERIOD_TYPES = ("quarterly", "yearly")
@@ -53,10 +54,10 @@ HOLDING_FIELDS = (
 
 
 def read_documents(payloads: DataFrame) -> DataFrame:
-    """The good documents, each with its ``body`` and the same parsed as ``document``."""
+    """The good documents, each as the map ``document`` from a section's name to its JSON."""
     # Filtering inside the generator parses a body once; a separate filter would parse it again.
-    good = f"explode(filter(array({PARSED_BODY}), parsed -> {is_document('parsed')})) AS document"
-    return of_type(payloads, "fundamentals").selectExpr("arrival", "source_key AS asset_id", "body", good)
+    good = f"explode(array_compact(array({BODY_DOCUMENT}))) AS document"
+    return of_type(payloads, "fundamentals").selectExpr("arrival", "source_key AS asset_id", good)
 
 
 def read_newest_documents(payloads: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def read_newest_documents(payloads: DataFrame) -> DataFrame:
 
 def profiles(documents: DataFrame) -> DataFrame:
     """One wide row of scalars per document."""
-    sections = ", ".join(f"{_section(name, fields)} AS {name}" for name, fields in PROFILE_SECTIONS.items())
+    records = {name: as_records(f"array({_section(name)})", fields) for name, fields in PROFILE_SECTIONS.items()}
+    sections = ", ".join(f"{record}[0] AS {name}" for name, record in records.items())
     columns = ", ".join(field.typed(f"sent.{name}") for name, fields in PROFILE_SECTIONS.items() for field in fields)
     # As plain columns, so many conversions would compile to one method too long for the JVM to optimise.
     return documents.selectExpr("asset_id", f"inline(transform(array(struct({sections})), sent -> struct({columns})))")
@@ -75,23 +77,25 @@ def profiles(documents: DataFrame) -> DataFrame:
 
 def statement_records(documents: DataFrame) -> DataFrame:
     """One record per statement, period type, report date and line item."""
-    nested = "map<string, map<string, map<string, map<string, string>>>>"
-    financials = f"try_variant_get(document, '{BODY_PATH}.Financials', '{nested}')"
+    statements = ", ".join(f"'{name}', {members(f'financials.{name}')}" for name in STATEMENT_TYPES)
+    periods = ", ".join(f"'{name}', periods.{name}" for name in PERIOD_TYPES)
     reports = (
-        documents.selectExpr("arrival", "asset_id", f"explode({financials}) AS (statement_type, periods)")
-        .selectExpr("* EXCEPT (periods)", "explode(periods) AS (period_type, reports)")
-        .where(f"statement_type IN ({literals(STATEMENT_TYPES)}) AND period_type IN ({literals(PERIOD_TYPES)})")
-        .selectExpr("* EXCEPT (reports)", "explode(reports) AS (report_key, items)")
+        documents.selectExpr("arrival", "asset_id", f"{members(_section('Financials'))} AS financials")
+        .selectExpr("* EXCEPT (financials)", f"explode(map({statements})) AS (statement_type, periods)")
+        .selectExpr("* EXCEPT (periods)", f"explode(map({periods})) AS (period_type, reports)")
+        .selectExpr("* EXCEPT (reports)", f"posexplode({members('reports')}) AS (report_no, report_key, report)")
+        .selectExpr("* EXCEPT (report)", f"explode(array({members('report')})) AS items")
         .selectExpr(
             "* EXCEPT (report_key)",
             f"{as_date('report_key')} AS report_date",
             f"{as_date('items.filing_date')} AS filing_date",
-            "items.currency_symbol AS currency_symbol",
+            f"{scalar('items.currency_symbol')} AS currency_symbol",
         )
     )
-    items = reports.selectExpr("* EXCEPT (items)", "explode(items) AS (line_item, sent)")
-    return items.where(f"line_item NOT IN ({literals(PERIOD_ATTRIBUTES)})").selectExpr(
-        "* EXCEPT (sent)",
+    items = reports.selectExpr("* EXCEPT (items)", "posexplode(items) AS (entry_no, item_key, sent)")
+    return items.where(f"item_key NOT IN ({literals(PERIOD_ATTRIBUTES)})").selectExpr(
+        "* EXCEPT (item_key, sent)",
+        f"{scalar('item_key')} AS line_item",
         f"{as_number('sent')} AS value",
         "report_date IS NOT NULL AND value IS NOT NULL AS is_accepted",
     )
@@ -99,24 +103,23 @@ def statement_records(documents: DataFrame) -> DataFrame:
 
 def earnings_records(documents: DataFrame) -> DataFrame:
     """Reported against expected earnings per share, exactly as sent."""
-    history = documents.selectExpr("arrival", "asset_id", f"{_ordered_members('Earnings', 'History')} AS members")
+    history = documents.selectExpr("arrival", "asset_id", f"{_section('Earnings', 'History')} AS section")
     return _dated_members(history, Field("report_date", sent_as="reportDate"), EARNINGS_FIELDS)
 
 
 def share_count_records(documents: DataFrame) -> DataFrame:
     """Quarterly records have ``section_no`` 0 and annual ones 1."""
-    sections = ", ".join(_ordered_members("outstandingShares", name) for name in ("quarterly", "annual"))
-    counts = documents.selectExpr("arrival", "asset_id", f"posexplode(array({sections})) AS (section_no, members)")
+    sections = ", ".join(_section("outstandingShares", name) for name in ("quarterly", "annual"))
+    counts = documents.selectExpr("arrival", "asset_id", f"posexplode(array({sections})) AS (section_no, section)")
     return _dated_members(counts, Field("date", sent_as="dateFormatted"), SHARE_COUNT_FIELDS)
 
 
 def insider_trade_records(documents: DataFrame) -> DataFrame:
     """The trades, whether they were sent as a list or as a map."""
     fields = (Field("day", sent_as="date"), Field("trade_day", sent_as="transactionDate"), *TRADE_FIELDS)
-    as_list = _section("InsiderTransactions", fields, "array<{}>")
-    as_map = _section("InsiderTransactions", fields, "map<string, {}>")
+    sent = _section("InsiderTransactions")
     day = f"IF(coalesce(record.day, '') IN ({literals(UNKNOWN_TRADE_DATES)}), record.trade_day, record.day)"
-    return _records(documents, f"coalesce({as_list}, map_values({as_map}))").selectExpr(
+    return _records(documents, f"coalesce({elements(sent)}, map_values({members(sent)}))", fields).selectExpr(
         "arrival",
         "asset_id",
         f"{as_date(day)} AS date",
@@ -127,8 +130,8 @@ def insider_trade_records(documents: DataFrame) -> DataFrame:
 
 def holding_records(documents: DataFrame) -> DataFrame:
     """A fund's constituents. Weights stay in percent and are not rescaled."""
-    holdings = _section("ETF_Data.Holdings", HOLDING_FIELDS, "map<string, {}>")
-    return _records(documents, f"map_values({holdings})").selectExpr(
+    holdings = members(_section("ETF_Data", "Holdings"))
+    return _records(documents, f"map_values({holdings})", HOLDING_FIELDS).selectExpr(
         "arrival",
         "asset_id",
         *(field.typed("record") for field in HOLDING_FIELDS),
@@ -149,7 +152,7 @@ class Section:
     precedence: Sequence[str] = ()
 
 
-STATEMENTS = Section(tables.STATEMENTS, statement_records, ("arrival",))
+STATEMENTS = Section(tables.STATEMENTS, statement_records, ("arrival", "report_no", "entry_no"))
 EARNINGS = Section(tables.EARNINGS, earnings_records, ("arrival", "entry_no"))
 SHARE_COUNTS = Section(tables.SHARE_COUNTS, share_count_records, ("arrival", "section_no", "entry_no"))
 INSIDER_TRADES = Section(tables.INSIDER_TRADES, insider_trade_records)
@@ -170,23 +173,22 @@ def read_section(section: Section, documents: DataFrame) -> DataFrame:
     return storable(section, section.records(documents))
 
 
-def _section(path: str, fields: Sequence[Field], shape: str = "{}") -> str:
-    return extract("document", f"{BODY_PATH}.{path}", fields, shape)
+def _section(name: str, part: str | None = None) -> str:
+    """The JSON of one of the document's sections, or of a part of it."""
+    whole = f"document['{name}']"
+    return whole if part is None else f"{members(whole)}['{part}']"
 
 
-def _records(documents: DataFrame, array: str) -> DataFrame:
-    return documents.selectExpr("arrival", "asset_id", f"explode({array}) AS record")
-
-
-def _ordered_members(section: str, name: str) -> str:
-    """A nested object's members in written order, which a variant would lose by sorting its keys."""
-    return f"from_json(body, 'struct<{section}: struct<{name}: map<string, variant>>>').{section}.{name}"
+def _records(documents: DataFrame, values: str, fields: Sequence[Field]) -> DataFrame:
+    return documents.selectExpr("arrival", "asset_id", f"explode({as_records(values, fields)}) AS record")
 
 
 def _dated_members(sections: DataFrame, day: Field, fields: Sequence[Field]) -> DataFrame:
-    """The records of the map ``members``. One that leaves its date blank is dated by its key."""
-    as_records = f"transform_values(members, (key, member) -> {extract('member', '$', (day, *fields))})"
-    records = sections.selectExpr("* EXCEPT (members)", f"posexplode({as_records}) AS (entry_no, member_key, record)")
+    """The records of the object ``section``. One that leaves its date blank is dated by its key."""
+    entries = f"posexplode({members('section')}) AS (entry_no, member_key, member)"
+    records = sections.selectExpr("* EXCEPT (section)", entries).selectExpr(
+        "* EXCEPT (member)", f"explode({as_records('array(member)', (day, *fields))}) AS record"
+    )
     sent_day = f"coalesce(nullif(record.{day.column}, ''), member_key)"
     return records.selectExpr(
         "* EXCEPT (member_key, record)",

@@ -12,7 +12,8 @@ from panelwright.conventions import LANDING_ORDER
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.parsing import as_date, as_number
 from panelwright.settings import DateRange
-from panelwright.sources.records import PARSED_BODY, Field, array_length, json_entries, json_records, of_type
+from panelwright.sources.json_text import BODY_ELEMENTS
+from panelwright.sources.records import Field, json_entries, json_records, of_type
 
 DATE_FIELD = Field("date", "date")
 BAR_FIELDS = (DATE_FIELD, *(Field(name, "double") for name in tables.PRICE_FIELDS), Field("volume", "bigint"))
@@ -70,7 +71,7 @@ def payload_load_log(payloads: DataFrame) -> DataFrame:
 
 def failed_responses(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is not a JSON array."""
-    failed = payloads.where(f"{array_length(PARSED_BODY)} IS NULL")
+    failed = payloads.where(f"{BODY_ELEMENTS} IS NULL")
     return failed.selectExpr("arrival", "data_type", "exchange_code", "source_key")
 
 
@@ -97,13 +98,13 @@ def read_usd_rates(payloads: DataFrame, currencies: DataFrame, dates: DateRange)
         for name, source in opposite.items()
     )
     return days.where("is_best_pair AND date IS NOT NULL").selectExpr(
-        "date", "base_currency", "'USD' AS quote_currency", *prices, "volume", "inverted"
+        "date", "base_currency", "'USD' AS quote_currency", *prices, "volume", "inverted", "arrival"
     )
 
 
 def unquoted_currencies(payloads: DataFrame, currencies: DataFrame) -> DataFrame:
     """The currencies for which neither the direct nor the reverse pair has landed with any content."""
-    quoted = _pair_responses(payloads, currencies).where(f"{array_length(PARSED_BODY)} > 0")
+    quoted = _pair_responses(payloads, currencies).where(f"array_size({BODY_ELEMENTS}) > 0")
     return currencies.join(quoted.selectExpr("base_currency AS currency").distinct(), "currency", "left_anti")
 
 

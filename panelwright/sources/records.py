@@ -9,11 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.parsing import as_type
 from panelwright.functions.text import literal, literals
-
-# Spark's JSON parser ignores text after the first value. Inside this envelope, such text is an error. It also
-# rejects bodies over 128 MB and, unless spark.sql.variant.allowDuplicateKeys is set, objects that repeat a key.
-PARSED_BODY = """try_parse_json(concat('[{"body":', body, '}]'))"""
-BODY_PATH = "$[0].body"
+from panelwright.sources.json_text import BODY_ELEMENTS, members, scalar
 
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n\x{{FEFF}}]){_CSV_CELL}(?:,{_CSV_CELL})*+"
@@ -40,30 +36,16 @@ def of_type(payloads: DataFrame, *data_types: str) -> DataFrame:
     return payloads.where(f"data_type IN ({literals(data_types)})")
 
 
-def extract(variant: str, path: str, fields: Sequence[Field], shape: str = "{}") -> str:
-    """The JSON at ``path`` as a struct of text, or as a ``shape`` of them such as ``array<{}>``.
-
-    Whatever has another shape becomes null and leaves its neighbours alone.
-    """
-    sent = shape.format(f"struct<{', '.join(f'`{field.source}`: string' for field in fields)}>")
-    named = shape.format(f"struct<{', '.join(f'`{field.column}`: string' for field in fields)}>")
-    return f"CAST(try_variant_get({variant}, '{path}', '{sent}') AS {named})"
+def as_records(values: str, fields: Sequence[Field]) -> str:
+    """An array of JSON values as structs of text. Whatever is no object becomes null."""
+    picked = ", ".join(f"{scalar(f'sent[{literal(field.source)}]')} AS {field.column}" for field in fields)
+    objects = f"transform({values}, element -> {members('element')})"
+    return f"transform({objects}, sent -> IF(sent IS NULL, NULL, struct({picked})))"
 
 
 def json_entries(fields: Sequence[Field]) -> str:
     """The body's elements as structs of text; null unless the body is a valid JSON array."""
-    return extract(PARSED_BODY, BODY_PATH, fields, "array<{}>")
-
-
-def array_length(parsed: str) -> str:
-    """The number of elements in a parsed body; null unless it is an array."""
-    return f"array_size(try_variant_get({parsed}, '{BODY_PATH}', 'array<struct<>>'))"
-
-
-def is_document(parsed: str) -> str:
-    """Whether the parsed body is a JSON object other than the vendor's error message."""
-    is_object = f"try_variant_get({parsed}, '{BODY_PATH}', 'struct<>') IS NOT NULL"
-    return f"({is_object} AND try_variant_get({parsed}, '{BODY_PATH}.error') IS NULL)"
+    return as_records(BODY_ELEMENTS, fields)
 
 
 def typed_entries(responses: DataFrame, entries: str, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.sources.records import Field, json_entries, of_type
 
+SYMBOL_LIST_TYPES = ("symbols_active", "symbols_delisted")
 SYMBOL_FIELDS = (
     Field("ticker", sent_as="Code"),
     Field("name", sent_as="Name"),
@@ -30,7 +31,7 @@ def read_symbol_lists(payloads: DataFrame) -> DataFrame:
     A page without entries gives one row with a null ticker, in which ``is_readable`` tells an empty list
     from a failed response.
     """
-    pages = of_type(payloads, "symbols_active", "symbols_delisted").selectExpr(
+    pages = of_type(payloads, *SYMBOL_LIST_TYPES).selectExpr(
         "arrival",
         "exchange_code",
         "data_type = 'symbols_active' AS is_active",

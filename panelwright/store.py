@@ -4,32 +4,48 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any, TypedDict, Unpack
+from typing import Any, Self, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.files import Folder
 from panelwright.functions.frames import observed
+from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import not_stored
 from panelwright.functions.numeric import finite
-from panelwright.session import concurrently, fresh_folder
+from panelwright.session import fresh_folder
 from panelwright.tables import Table
 
-# Every partial replacement adds a step to the table's read plan. Beyond this many, it is rewritten whole.
-MAX_REPLACEMENTS = 24
+ALL_EXCHANGES = "*"
 
 _SEED_FILE = "_seed"
+# The one partition of a small table, and that of a seed's plain file, which may hold any rows.
+_UNDIVIDED = ""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely the large tables are partitioned. Choose more groups and fewer years as a store grows."""
+
+    exchange_groups: int = 4
+    years: int = 5
+
+    def partition(self, columns: Sequence[str]) -> str:
+        """A row's partition, from its instrument and perhaps a date. Without the date, its name is cut short."""
+        asset_id, *dates = columns
+        group = f"pmod(xxhash64(substring_index({asset_id}, ':', 1)), {self.exchange_groups:d})"
+        first_years = "".join(f", year({date}) - year({date}) % {self.years:d}" for date in dates)
+        return f"concat_ws('', 'g', {group}, '-'{first_years})"
 
 
 class Extras(TypedDict, total=False):
     """What any write can do on the side.
 
-    ``keep`` names further columns to hand back with the written rows; they are no part of the table.
+    ``keep`` names further columns to write and hand back with the rows; they are no part of the table.
     ``tally`` names aggregates to take while writing.
     """
 
@@ -39,39 +55,39 @@ class Extras(TypedDict, total=False):
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, read back from its files, and the counts taken while they were written."""
+    """The rows of one write, read back from its files, the counts taken meanwhile, and its folder per partition."""
 
     rows: DataFrame
     counts: dict[str, Any]
+    folders: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class _Segment:
-    """One write's Parquet folder, and which rows of earlier writes it stands in for."""
-
-    path: str
-    replaces_exchanges: Sequence[str] = ()
-    replaces_keys_in: str | None = None
+class _Pointer:
+    """A table's folders by partition. ``built_from`` tells, by exchange, which versions of its inputs it shows."""
 
-    @property
-    def replaces(self) -> bool:
-        return bool(self.replaces_exchanges or self.replaces_keys_in)
+    folders: dict[str, list[str]]
+    layout: Layout
+    version: str = ""
+    built_from: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Store:
-    """Tables under one root folder, for one writer at a time.
+    """Partitioned Parquet tables under one root folder, for one writer at a time.
 
-    A write puts its rows in a new Parquet folder and then publishes a small version file that lists the
-    table's folders. So a job that stops midway leaves the table as it was, a write costs what it changes
-    rather than what the table holds, and a DataFrame keeps showing the version it was read from.
+    A write puts its rows in new folders and then publishes one small file that points to the table's folders.
+    So a job that stops midway leaves the table as it was, and a read is a plain scan that keeps showing the
+    version it began with. Changing stored rows rewrites the partitions that hold them, and no others.
 
     Until it is first written, a table is the plain ``<root>/<name>.parquet`` if that exists, else the table of
     the store's seed, else empty. The seed is another store or plain folder. It is remembered and only read.
+    A table keeps its partitioning until it is replaced whole by a store with another ``layout``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, layout: Layout | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self.layout = layout
         remembered = self.root.read_text(_SEED_FILE) if self.root.exists(_SEED_FILE) else None
         self._seed = Store.open(spark, seed or remembered) if seed or remembered else None
         if seed and self._seed.root.location != remembered:
@@ -80,7 +96,7 @@ class Store:
             self.root.publish_text(_SEED_FILE, self._seed.root.location)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Store:
+    def open(cls, spark: SparkSession, root: str) -> Self:
         """A store or plain folder of tables that must exist already."""
         store = cls(spark, root)
         if not store.root.exists():
@@ -88,31 +104,37 @@ class Store:
         return store
 
     @classmethod
-    def branch(cls, spark: SparkSession, seed: str) -> Store:
-        """A new store in the session's shared folder that starts as the tables in ``seed``."""
+    def branch(cls, spark: SparkSession, seed: str | None = None) -> Self:
+        """A new store in the session's shared folder that starts as the tables in ``seed``, or empty."""
         return cls(spark, fresh_folder(spark, "store"), seed)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or seeded."""
-        return bool(self._segments(table))
+        pointer = self._pointer(table)
+        return bool(pointer.version or pointer.folders)
+
+    def is_current(self, table: Table, exchanges: Sequence[str] | None = None) -> bool:
+        """Whether a derived table was built for these exchanges, or for all, from its inputs as they are now."""
+        built_from = self._pointer(table).built_from
+        if not built_from:
+            return False
+        inputs = self._input_versions(table)
+        wanted = [ALL_EXCHANGES] if exchanges is None else exchanges
+        return all(inputs in (built_from.get(code), built_from.get(ALL_EXCHANGES)) for code in wanted)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with NaN and infinite values read as null."""
-        earlier, paths = None, []
-        for segment in self._segments(table):
-            if segment.replaces:
-                earlier, paths = self._without_replaced(table, self._scan(table, paths, earlier), segment), []
-            paths.append(segment.path)
-        if not paths:
-            return self.spark.range(0).selectExpr(*_conformed(table, [])).limit(0)
-        columns = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items())
-        return self._scan(table, paths, earlier).selectExpr(*columns)
+        return self._scan(table, self._pointer(table).folders)
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Only the partitions in which ``rows`` would lie. Rows without a date lie in all years of their group."""
+        return self._scan(table, self._folders_near(table, rows))
 
     def append(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Add the rows as they are. In every write, columns of the table that ``rows`` lack become null."""
-        path, written = self._write(table, rows, **extras)
-        if written.counts["rows"] or not self.has(table):
-            self._publish(table, _Segment(path))
+        written = self._write(table, rows, **extras)
+        if written.folders or not self.has(table):
+            self._publish(table, [written])
         return written
 
     def insert_new(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
@@ -125,89 +147,154 @@ class Store:
         self, table: Table, rows: DataFrame, exchanges: Sequence[str] | None = None, **extras: Unpack[Extras]
     ) -> Written:
         """Let the rows stand in for the given exchanges, or for the whole table if none are named."""
-        path, written = self._write(table, rows, **extras)
-        self._publish(table, _Segment(path, replaces_exchanges=list(exchanges or ())), alone=exchanges is None)
+        folders = self._pointer(table).folders
+        if exchanges is None:
+            written = self._write(table, rows, self.layout, **extras)
+            self._publish(table, [written], folders, [ALL_EXCHANGES], self.layout)
+            return written
+        written = self._write(table, rows, **extras)
+        is_chosen = F.col("exchange_code").isin(list(exchanges)).eqNullSafe(True)
+        touched, remainder = self._without(table, folders, lambda stored, wanted: stored.where(is_chosen == wanted))
+        self._publish(table, [*remainder, written], touched, exchanges)
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None, **extras: Unpack[Extras]) -> Written:
-        """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``."""
-        if not self.has(table):
-            return self.append(table, rows, **extras)
-        writes = {"rows": partial(self._write, table, rows, **extras)}
-        if keys is not None:
-            writes["keys"] = partial(self._write, _key_table(table), keys)
-        done = concurrently(self.spark, writes)
-        (path, written), (key_path, replaced) = done["rows"], done.get("keys", done["rows"])
-        if replaced.counts["rows"]:
-            self._publish(table, _Segment(path, replaces_keys_in=key_path))
-        elif written.counts["rows"]:
-            self._publish(table, _Segment(path))
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        covers: Sequence[str] = (),
+        **extras: Unpack[Extras],
+    ) -> Written:
+        """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``.
+
+        ``covers`` names the exchanges for which this makes a derived table current.
+        """
+        written = self._write(table, rows, **extras)
+        displacing = (written.rows if keys is None else keys).selectExpr(*table.key)
+        touched, remainder = self._without_keys(table, displacing)
+        if written.folders or touched or covers or not self.has(table):
+            self._publish(table, [*remainder, written], touched, covers)
         return written
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``keys`` in all its columns."""
+        touched, remainder = self._without_keys(table, keys)
+        if touched:
+            self._publish(table, remainder, touched)
+
     def compact(self, table: Table) -> Written:
-        """Rewrite the table as a single folder."""
-        return self.replace(table, self.read(table))
+        """Rewrite the table with one folder per partition, in the store's layout if it names one."""
+        pointer = self._pointer(table)
+        written = self._write(table, self._scan(table, pointer.folders), self.layout)
+        self._publish(table, [written], pointer.folders, layout=self.layout, version=pointer.version)
+        return written
 
     def folders_in_use(self, table: Table) -> list[str]:
         """The data folders of the current version. Whoever runs the store may expire the table's other ones."""
-        paths = (path for segment in self._segments(table) for path in (segment.path, segment.replaces_keys_in))
-        return sorted(set(filter(None, paths)))
+        return sorted(path for paths in self._pointer(table).folders.values() for path in paths)
+
+    def _scan(self, table: Table, folders: Mapping[str, Sequence[str]], *further: str) -> DataFrame:
+        paths = [path for paths in folders.values() for path in paths]
+        if not paths:
+            return self.spark.range(0).selectExpr(*_conformed(table, [])).limit(0)
+        columns = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items())
+        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*columns, *further)
 
     def _write(
-        self, table: Table, rows: DataFrame, keep: Sequence[str] = (), tally: Mapping[str, str] | None = None
-    ) -> tuple[str, Written]:
-        """Write a new folder, sorted by key so that Parquet statistics can skip instruments and exchanges."""
+        self,
+        table: Table,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        keep: Sequence[str] = (),
+        tally: Mapping[str, str] | None = None,
+    ) -> Written:
+        """Write new folders, sorted by key so that Parquet statistics can skip instruments and exchanges."""
         path = self.root.path(f"{table.name}/{uuid.uuid4().hex}")
         rows = rows.selectExpr(*_conformed(table, rows.columns), *keep)
-        if table.key:
-            rows = rows.sortWithinPartitions(*map(F.expr, table.key))
-        rows, counts = observed(rows, {"rows": "count(*)", **(tally or {})})
-        rows.write.parquet(path)
-        return path, Written(self.spark.read.schema(rows.schema).parquet(path), counts.get)
-
-    def _scan(self, table: Table, paths: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows if earlier is None else earlier.unionByName(rows)
-
-    def _without_replaced(self, table: Table, rows: DataFrame, segment: _Segment) -> DataFrame:
-        if segment.replaces_keys_in:
-            return rows.join(self._scan(_key_table(table), [segment.replaces_keys_in]), list(table.key), "left_anti")
-        exchange = F.col("exchange_code")
-        return rows.where(exchange.isNull() | ~exchange.isin(*segment.replaces_exchanges))
-
-    def _version(self, table: Table) -> int:
-        """Versions count from 1 without gaps, so the latest is found by doubling and bisecting."""
-        beyond = 1
-        while self.root.exists(_version_file(table, beyond)):
-            beyond *= 2
-        unsure = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unsure, True, key=lambda n: not self.root.exists(_version_file(table, n)))
-
-    def _segments(self, table: Table, version: int | None = None) -> list[_Segment]:
-        version = self._version(table) if version is None else version
-        if version:
-            return [_Segment(**entry) for entry in json.loads(self.root.read_text(_version_file(table, version)))]
+        schema, measures, divided_by = rows.schema, {"rows": "count(*)", **(tally or {})}, []
+        if table.partitioned_by:
+            partition = (layout or self._pointer(table).layout).partition(table.partitioned_by)
+            rows, divided_by = rows.selectExpr("*", f"{partition} AS part"), ["part"]
+            measures["parts"] = "array_join(collect_set(part), ' ')"
+        rows, observation = observed(rows, measures)
+        if divided_by or table.key:
+            rows = rows.sortWithinPartitions(*map(F.expr, [*divided_by, *table.key]))
+        rows.write.parquet(path, partitionBy=divided_by)
+        counts = dict(observation.get)
+        if divided_by:
+            folders = {name: f"{path}/part={name}" for name in counts.pop("parts").split()}
+        else:
+            folders = {_UNDIVIDED: path} if counts["rows"] else {}
+        return Written(self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True), counts, folders)
+
+    def _folders_near(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        pointer = self._pointer(table)
+        known = [name for name in table.partitioned_by if name in rows.columns]
+        if "asset_id" not in known or not pointer.folders.keys() - {_UNDIVIDED}:
+            return pointer.folders
+        beginnings = tuple(name for (name,) in rows.selectExpr(pointer.layout.partition(known)).distinct().collect())
+        near = (name for name in pointer.folders if name == _UNDIVIDED or name.startswith(beginnings))
+        return {name: pointer.folders[name] for name in near}
+
+    def _without_keys(self, table: Table, keys: DataFrame) -> tuple[Collection[str], list[Written]]:
+        if not self._pointer(table).folders:
+            return (), []
+        counted = Counted(keys)
+        lookup = counted.broadcast_if_few(counted.rows)
+
+        def matching(stored: DataFrame, wanted: bool) -> DataFrame:
+            return stored.join(lookup, keys.columns, "left_semi" if wanted else "left_anti")
+
+        return self._without(table, self._folders_near(table, counted.rows) if counted.counts["rows"] else {}, matching)
+
+    def _without(
+        self, table: Table, folders: Mapping[str, list[str]], matching: Callable[[DataFrame, bool], DataFrame]
+    ) -> tuple[Collection[str], list[Written]]:
+        """Find the partitions among ``folders`` that hold ``matching`` rows, and write their other rows anew."""
+        if not folders:
+            return (), []
+        located = self._scan(table, folders, "regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$', 1) AS part")
+        touched = {name: folders[name] for (name,) in matching(located, True).select("part").distinct().collect()}
+        return touched, [self._write(table, matching(self._scan(table, touched), False))] if touched else []
+
+    def _pointer(self, table: Table) -> _Pointer:
+        if number := self.root.latest(partial(_pointer_file, table)):
+            fields = json.loads(self.root.read_text(_pointer_file(table, number)))
+            return _Pointer(**fields | {"layout": Layout(**fields["layout"])})
         plain = f"{table.name}.parquet"
         if self.root.exists(plain):
-            return [_Segment(self.root.path(plain))]
-        return self._seed._segments(table) if self._seed else []
-
-    def _publish(self, table: Table, segment: _Segment, alone: bool = False) -> None:
-        """Make a written folder visible. If another writer takes the next version first, this one fails."""
-        version = self._version(table)
-        earlier = [] if alone else self._segments(table, version)
-        segments = [*earlier, segment] if earlier else [_Segment(segment.path)]
-        self.root.publish_text(_version_file(table, version + 1), json.dumps(list(map(asdict, segments)), indent=1))
-        if sum(each.replaces for each in segments) > MAX_REPLACEMENTS:
-            self.compact(table)
-
-
-def _version_file(table: Table, version: int) -> str:
-    return f"{table.name}/_versions/{version:08d}.json"
-
-
-def _key_table(table: Table) -> Table:
-    return Table(table.name, table.key, ", ".join(f"{name} {table.types[name]}" for name in table.key))
+            return _Pointer({_UNDIVIDED: [self.root.path(plain)]}, self.layout or Layout())
+        seeded = self._seed._pointer(table) if self._seed else _Pointer({}, Layout())
+        is_partitioned = seeded.version or seeded.folders.keys() - {_UNDIVIDED}
+        return seeded if is_partitioned else _Pointer(seeded.folders, self.layout or Layout())
+
+    def _input_versions(self, table: Table) -> list[str]:
+        return [self._pointer(source).version for source in table.inputs]
+
+    def _publish(
+        self,
+        table: Table,
+        writes: Sequence[Written],
+        dropped: Collection[str] = (),
+        covers: Sequence[str] = (),
+        layout: Layout | None = None,
+        version: str | None = None,
+    ) -> None:
+        """Swap the ``dropped`` partitions for the written folders. If another writer publishes first, this fails."""
+        number, earlier = self.root.latest(partial(_pointer_file, table)), self._pointer(table)
+        folders = {name: paths for name, paths in earlier.folders.items() if name not in dropped}
+        for written in writes:
+            for name, path in written.folders.items():
+                folders.setdefault(name, []).append(path)
+        built_from = earlier.built_from | dict.fromkeys(covers, self._input_versions(table))
+        version = uuid.uuid4().hex if version is None else version
+        pointer = _Pointer(folders, layout or earlier.layout, version, built_from)
+        self.root.publish_text(_pointer_file(table, number + 1), json.dumps(asdict(pointer), indent=1))
+
+
+def _pointer_file(table: Table, number: int) -> str:
+    return f"{table.name}/_versions/{number:08d}.json"
 
 
 def _conformed(table: Table, present: Sequence[str]) -> list[str]:

@@ -3,8 +3,8 @@
 No bar is ever too late, and of several versions the one with the lowest arrival wins even if it is
 delivered last. A watermark would drop such bars, and state without one would grow on the executors for
 ever. So each stream appends the versions it receives to a table, picks the winners of the keys that a batch
-touches from there, and rewrites only the rows that they affect. That is the same whatever the order of the
-batches and however often one is repeated.
+touches from there, and rewrites only the partitions in which they displace a row. That is the same whatever the
+order of the batches and however often one is repeated.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
     version = f"struct({', '.join(tables.BULK_BAR_VERSIONS.columns)}) AS version"
     claims = _by_origin(
         arrived=batch.rows.selectExpr(*_BAR_KEY, version),
-        earlier=batch.narrow(store.read(tables.BULK_BAR_VERSIONS)).selectExpr(*_BAR_KEY, version),
-        stored=batch.narrow(store.read(tables.PRICES)).selectExpr(*_BAR_KEY, "NULL AS version"),
+        earlier=batch.narrow(store.read_near(tables.BULK_BAR_VERSIONS, batch.rows)).selectExpr(*_BAR_KEY, version),
+        stored=batch.narrow(store.read_near(tables.PRICES, batch.rows)).selectExpr(*_BAR_KEY, "NULL AS version"),
     )
     days = aggregate(
         claims,
@@ -77,15 +77,16 @@ def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
 
 def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Settings()) -> None:
     """Apply one batch of staged bars: write each new bar, and the next bar, whose return it changes."""
-    earlier = store.read(tables.CLEANING_BAR_VERSIONS)
+    earlier = store.read_near(tables.CLEANING_BAR_VERSIONS, staged)
     arrived = store.append(tables.CLEANING_BAR_VERSIONS, staged).rows
     touched = aggregate(arrived, ["asset_id"], "sort_array(collect_set(trunc(date, 'month'))) AS months")
     touched = Counted(touched, rows="coalesce(sum(size(months)), 0)")
     instruments = touched.broadcast_if_few(touched.rows)
 
     bar = (*_BAR_KEY, *_BAR_VALUES)
+    raw = store.read_near(tables.PRICES, touched.rows).join(instruments, "asset_id")
     versions = _by_origin(
-        raw=_near_months(store.read(tables.PRICES).join(instruments, "asset_id")).selectExpr(*bar, "NULL AS arrival"),
+        raw=_near_months(raw).selectExpr(*bar, "NULL AS arrival"),
         earlier=earlier.join(instruments, "asset_id").selectExpr(*bar, "arrival"),
         arrived=arrived.selectExpr(*bar, "arrival"),
     )
@@ -111,7 +112,7 @@ def update_months(store: Store, staged: DataFrame) -> None:
     """Apply one batch of staged bars: summarise its months again. A month left without a valid bar goes."""
     arrived = store.append(tables.MONTHLY_BAR_VERSIONS, staged.selectExpr("*", MONTH)).rows
     months = KeyedBatch(arrived.selectExpr("asset_id", "month").distinct(), tables.MONTH_TO_DATE.key)
-    versions = months.narrow(store.read(tables.MONTHLY_BAR_VERSIONS)).drop("month")
+    versions = months.narrow(store.read_near(tables.MONTHLY_BAR_VERSIONS, months.rows)).drop("month")
     summaries = returns.month_summaries(cleaning.valid_bars(cleaning.first_versions(versions)))
     store.upsert(tables.MONTH_TO_DATE, with_instrument(summaries, store.read(tables.ASSETS)), keys=months.rows)
 

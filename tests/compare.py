@@ -35,8 +35,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the source tables in ``data_dir``."""
     connection = duckdb.connect()
-    for table in tables.SOURCE_TABLES:
-        connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{Path(data_dir, table.name)}.parquet'")
+    for table in (*tables.SOURCE_TABLES, tables.ACTION_NOTICES):
+        if table.name in statement:
+            connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{Path(data_dir, table.name)}.parquet'")
     result = connection.sql(statement)
     return list(result.columns), result.fetchall()
 

@@ -1,11 +1,12 @@
 """The load jobs: scopes, logs, reruns and restarts."""
 
 import json
+from hashlib import sha256
 
 import pytest
 
 from panelwright import Store, tables
-from panelwright.plans import histories, ingest, prices, series, universe
+from panelwright.plans import histories, ingest, prices, series, universe, vintage
 from panelwright.queries.definitions import definition
 from panelwright.settings import DateRange
 from tests.compare import assert_rows, rows_of, run_sql
@@ -262,3 +263,57 @@ def test_a_purge_needs_confirmation_and_a_blacklisting_and_survives_a_stop(make_
     assert universe.purge_exchanges(store, confirm=True).counts == {"bars_deleted": 1}
     assert rows_of(store.read(tables.PRICES), "asset_id") == [(A,), ("XB:STRAY:equity",)]
     assert rows_of(store.read(tables.LOAD_LOG), "exchange_code") == [("US",), ("XE",)]
+
+
+def test_all_of_many_failed_files_are_saved(spark, make_store):
+    store = make_store(landed_payload=[payload(n, "bulk_prices", "day", "") for n in range(600)])
+    report = prices.bulk_update_prices(store)
+    assert spark.read.parquet(report.render().split("All 600 rows are in ")[1]).count() == 600
+
+
+def test_a_registry_is_inferred_from_the_symbol_lists_alone(make_store):
+    def entry(code, country, currency):
+        return {"Code": code, "Country": country, "Currency": currency}
+
+    store = make_store(
+        landed_payload=[
+            payload(1, "symbols_active", "0", [entry("A", "US", "USD"), entry("B", "CA", ""), entry("", "US", "X")]),
+            payload(2, "symbols_delisted", "0", [entry("A", "", "CAD"), entry("D", None, "CAD")]),
+            payload(3, "symbols_active", "0", [], exchange_code="NEW"),
+            payload(4, "symbols_active", "0", [entry("OIL", "GB", "GBP")], exchange_code="COMM"),
+            payload(5, "symbols_active", "0", "<html>", exchange_code="BAD"),
+            payload(6, "symbols_delisted", "0", [entry("Z", "FR", "EUR")], exchange_code="BAD"),
+        ]
+    )
+    for new_exchanges in (3, 0):
+        report = universe.bootstrap_registry(store)
+        assert report.counts == {"new_exchanges": new_exchanges, "instruments": 3}
+        assert_rows(
+            report.rows, [("US", "CA", "CAD", 4, 3, 2), ("NEW", "XX", None, 0, 0, 0), ("COMM", "XX", "USD", 1, 0, 0)]
+        )
+    assert [rows_of(rows) for rows in report.details.values()] == [[("BAD",)]]
+
+
+def test_a_pinned_build_traces_its_bars_and_is_reproduced_after_a_later_campaign(make_store):
+    history = _sent("2024-01-02", "2024-01-03")
+    daily = [{"code": "A", **sent} for sent in _sent("2024-01-03", "2024-01-04", close=2)]
+    history, daily = ([{**sent, "adjusted_close": 1} for sent in bars] for bars in (history, daily))
+    store = make_store(
+        dim_exchange=EXCHANGES,
+        dim_asset=[asset(A), asset(B)],
+        raw_price_daily=[bar(A, "2024-01-02", 9.0)],
+        landed_payload=[payload(5, "prices", A, history), payload(6, "bulk_prices", "d", daily, vintage_id="v002")],
+    )
+    first = vintage.build_from_vintage(store, "v002")
+    digests = [sha256(json.dumps(body).encode()).hexdigest() for body in (history, daily)]
+    assert_rows(
+        first.rows.selectExpr("day(date)", "close", "arrival", "vintage_id", "response_sha256"),
+        [(2, 9.0, None, None, None), (3, 1.0, 5, "v001", digests[0]), (4, 2.0, 6, "v002", digests[1])],
+    )
+    later = store.read(tables.PAYLOADS).where("arrival = 5").drop("arrival", "source_key", "vintage_id")
+    store.append(tables.PAYLOADS, later.selectExpr("*", "1 AS arrival", f"'{B}' AS source_key", "'v003' AS vintage_id"))
+    second = vintage.build_from_vintage(store, "v002")
+    assert (first.counts["reproduced"], second.counts["reproduced"]) == (None, True)
+    assert_rows(second.rows, first.rows)
+    with pytest.raises(ValueError, match="campaign after v001"):
+        vintage.build_from_vintage(store, "v001")

@@ -6,7 +6,7 @@ import pytest
 
 from panelwright import Datasets, tables
 from panelwright.operators import currency
-from panelwright.plans import audits, builds, layers
+from panelwright.plans import audits, builds, layers, prices, research
 from panelwright.settings import BetaSettings, Settings
 from tests.compare import assert_rows, rows_of
 from tests.samples import Stopped, asset, bar, bars, day, factor, rate, weekdays
@@ -25,9 +25,9 @@ def _market(returns, **columns):
 
 def test_returns_bridge_dropped_bars_and_flags_remove_nothing(make_store):
     histories = {A: [100.0, None, 0.0, float("inf"), 110.0], B: [10.0, 30.0, 91.0], LONDON: [50.0, 99_999.0, 50.0]}
-    prices = [row for asset_id, closes in histories.items() for row in bars(asset_id, "2024-01-01", closes)]
+    stored = [row for asset_id, closes in histories.items() for row in bars(asset_id, "2024-01-01", closes)]
     store = make_store(
-        dim_asset=map(asset, histories), raw_price_daily=[*prices, bar("US:STRAY:equity", "2024-01-01", 1.0)]
+        dim_asset=map(asset, histories), raw_price_daily=[*stored, bar("US:STRAY:equity", "2024-01-01", 1.0)]
     )
     report = layers.clean_prices(store)
     assert report.counts == {"rows": 8, "clean": 6, "extreme": 1, "sentinel": 1}
@@ -53,6 +53,33 @@ def test_rebuilding_an_exchange_leaves_the_others_and_clears_an_empty_one(make_s
     assert rows_of(store.read(tables.CLEAN_PRICES), "asset_id") == [(LONDON,)]
 
 
+def test_a_partial_or_outdated_layer_never_shrinks_a_later_build(make_store):
+    store = make_store(
+        dim_asset=[asset(A), asset(LONDON)],
+        raw_price_daily=[bar(A, "2024-01-02", 1.0), bar(LONDON, "2024-01-02", 1.0)],
+        raw_price_staging=[bar(LONDON, "2024-02-01", 2.0, arrival=1)],
+    )
+    layers.clean_prices(store, ["US"])
+    assert store.is_current(tables.CLEAN_PRICES, ["US"]) and not store.is_current(tables.CLEAN_PRICES)
+    for derived in (Datasets(store).histories, Datasets(store).listings):
+        assert rows_of(derived, "asset_id") == [(LONDON,), (A,)]
+
+    layers.clean_prices(store)
+    assert store.is_current(tables.CLEAN_PRICES)
+    prices.merge_staged_prices(store)
+    profile = layers.build_panel(store).details["Panel"]
+    assert rows_of(profile, "exchange_code", "n_rows", "n_assets") == [("(all)", 3, 2), ("LN", 2, 1), ("US", 1, 1)]
+
+
+def test_a_job_logs_its_figures_without_being_asked(make_store, caplog):
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=bars(A, "2024-01-05", [1.0, 2.5]))
+    with caplog.at_level("INFO", "panelwright"):
+        research.price_history(store, A, day("2024-01-01"))
+        layers.build_calendar(store)
+    assert "n_rows=2, first_date=2024-01-05, last_date=2024-01-08, latest_close=2.5" in caplog.text
+    assert "| US | 2024-01-05 | 2024-01-08 | 4 | 2 |" in caplog.text
+
+
 def test_pence_take_the_pound_rate_and_a_currency_without_rates_gives_null(make_store):
     quotes = {"GBP": (1.25, 1.30), "EUR": (1.0, 1.1)}
     data = Datasets(
@@ -135,9 +162,9 @@ def test_settings_reject_windows_that_cannot_be_filled():
 
 def test_quality_scores_of_a_half_complete_history(make_store):
     sessions = [on.date() for on in pd.date_range("2024-01-01", periods=202)]
-    prices = [bar(A, on, 10.0 if n < 50 else 40.0) for n, on in enumerate(sessions[:201:2])]
+    stored = [bar(A, on, 10.0 if n < 50 else 40.0) for n, on in enumerate(sessions[:201:2])]
     store = make_store(
-        dim_asset=[asset(A), asset(B)], raw_price_daily=[*prices, *(bar(B, on, None) for on in sessions)]
+        dim_asset=[asset(A), asset(B)], raw_price_daily=[*stored, *(bar(B, on, None) for on in sessions)]
     )
     report = layers.score_quality(store, as_of=day("2024-07-29"))
     scores = {

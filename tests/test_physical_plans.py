@@ -55,6 +55,12 @@ def test_the_bars_are_reduced_before_any_shuffle(plan_of, name):
     assert "partial_" in path[first_shuffle - 1]
 
 
+def test_other_classes_leave_before_the_bars_are_shuffled(plan_of):
+    path = _above_the_bars(plan_of("value_weighted_returns"))
+    first_shuffle = next(n for n, node in enumerate(path) if node.startswith("Exchange"))
+    assert any("LeftSemi" in node for node in path[:first_shuffle])
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert "EqualTo(asset_id,US:ZQXA:equity), GreaterThanOrEqual(date,2020-01-01)" in plan_of("price_history")
     assert "ReadSchema: struct<asset_id:string,date:date>" in plan_of("exit_years")
@@ -62,7 +68,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_a_response_is_parsed_once(plan_of):
-    assert plan_of("payload_load_log").count("parseJson") == 1
+    assert plan_of("payload_load_log").count("from_json(ArrayType") == 1
     assert plan_of("parse_factor_archives").count("ArrowEvalPython") == 1
 
 

@@ -1,5 +1,7 @@
 """Screens, total returns and the absence of look-ahead, on cases worked out by hand."""
 
+import math
+
 import pytest
 
 from panelwright import Datasets, tables
@@ -74,10 +76,24 @@ def test_a_missed_split_is_stored_as_a_divergent_day(make_store):
     assert_rows(store.read(tables.DIVERGENT_DAYS), [(A, day("2024-01-03"), 12 / 22 - 1, 1 / 11)])
 
 
+def _spinoffs(store):
+    return total_return.flag_spinoffs(Datasets(store).total_returns, store.read(tables.ACTION_NOTICES))
+
+
+def test_only_the_last_notice_of_an_action_decides_whether_its_day_is_flagged(spark, make_store):
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=bars(A, "2024-01-03", [10.0, 10.0, 10.0, 8.0]))
+    notices = spark.sql(f"""SELECT *, '{A}' AS asset_id FROM VALUES
+        (1, 1, DATE '2024-01-04', 'rights', 'announced', '11/10'), (2, 1, DATE '2024-01-04', 'rights', 'CANCELLED', ''),
+        (3, 2, DATE '2024-01-05', 'split', 'confirmed', '2/1'), (4, 3, DATE '2024-01-06', 'SPINOFF', NULL, '5/4')
+        AS t(notice_id, action_id, ex_date, kind, status, split_ratio)""")
+    store.append(tables.ACTION_NOTICES, notices)
+    assert_rows(_spinoffs(store).selectExpr("day(date)", "reason", "confidence"), [(8, "announced", 0.8)])
+
+
 def test_planted_spinoffs_are_flagged_and_ordinary_actions_are_not(make_store):
-    closes = [100.0, 50.0, 49.0, 46.0, 36.0, 27.0, 13.5, 10.0, 9.0]
+    closes = [100.0, 50.0, 49.0, 46.0, 36.0, 28.26, 14.13, 10.0, 9.0]
     # The last three days are a missed two-for-one split, a true loss and a placeholder.
-    adjusted = [20.0] * 7 + [20 * 10 / 13.5, 99_999.0]
+    adjusted = [20.0] * 7 + [20 * 10 / 14.13, 99_999.0]
     store = make_store(
         dim_asset=[asset(A)],
         raw_price_daily=[{**row, "adjusted_close": a} for row, a in zip(bars(A, "2024-01-01", closes), adjusted)],
@@ -85,9 +101,21 @@ def test_planted_spinoffs_are_flagged_and_ordinary_actions_are_not(make_store):
         raw_dividend=[_dividend("2024-01-03", 1.0), _dividend("2024-01-05", 10.0)],
     )
     assert_rows(
-        total_return.flag_spinoffs(Datasets(store).total_returns).selectExpr("day(date)", "reason", "confidence"),
-        [(4, "fractional_split", 1 / 1.065), (5, "large_payout", 36 / 46), (8, "hidden_adjustment", 0.75)],
+        _spinoffs(store).selectExpr("day(date)", "reason", "confidence"),
+        [(4, "fractional_split", 1 / 1.065), (5, "large_payout", 36 / 46), (8, "hidden_adjustment", 0.785)],
+    )
+
+
+def test_stock_dividends_are_no_spinoffs_but_a_large_irregular_ratio_is(make_store):
+    # The last two days are a stock dividend and a four-for-three split that the feed missed.
+    closes = [100 / math.prod((1.05, 1.319, 1.05, 4 / 3)[:n]) for n in range(5)]
+    store = make_store(
+        dim_asset=[asset(A)],
+        raw_price_daily=bars(A, "2024-01-01", closes, adjusted_close=20.0),
+        raw_split=[_split("2024-01-02", "21/20"), _split("2024-01-03", "1319/1000")],
     )
+    flagged = _spinoffs(store)
+    assert rows_of(flagged, "day(date)", "reason") == [(3, "fractional_split")]
 
 
 def test_a_retired_currency_follows_its_successor(make_store):

@@ -148,7 +148,9 @@ def test_only_a_whole_valid_array_is_a_good_response(spark):
     broken = [
         None, "", "<html>", '{"error": "limit"}', one_bar[:-1], one_bar + " x", one_bar * 2, one_bar.replace('"', "'")
     ]
+    broken += [f'{one_bar},"a":1', f"{one_bar},[0]]", r'[{"date": "\q"}]', "[NaN]", json.dumps(one_bar)]
     good = {
+        '[{"date": "2024-01-02", "x": 1, "x": 2}, {"date": "2024-01-03"}]': ("ok", 2),
         "[]": ("no_data", 0),
         f" {one_bar}\n": ("ok", 1),
         json.dumps([None, 3, one_bar[1:-1], {"Date": "2024-01-02"}]): ("ok", 0),
@@ -160,6 +162,31 @@ def test_only_a_whole_valid_array_is_a_good_response(spark):
     )
 
 
+def test_a_body_of_140_megabytes_with_very_long_strings_is_read_in_full(spark):
+    entry = """concat('{"date": "2024-01-02", "note": "', repeat('x', 23500000 + int(id)), '"},')"""
+    huge = spark.range(1, numPartitions=1).selectExpr(f"concat('[', repeat({entry}, 6), '{{}}]') AS body")
+    graded = market_data.grade_responses(huge.selectExpr("*", "'prices' AS data_type", "NULL AS archive"))
+    assert rows_of(graded, "status", "record_count") == [("ok", 6)]
+
+
+def test_of_a_repeated_key_the_first_counts_and_text_in_brackets_stays_text(spark):
+    history = '"2024-05-01": {"epsActual": 1}, "2024-05-01": {"epsActual": 2}, "2024-06-01": "{}"'
+    general = json.dumps({"Sector": '{"a": "[b]"}'})
+    body = f'{{"Earnings": {{"History": {{{history}}}}}, "General": {general}}}'
+    documents = fundamentals.read_documents(_payloads(spark, payload(1, "fundamentals", "a", body)))
+    assert rows_of(fundamentals.read_section(fundamentals.EARNINGS, documents), "eps_actual") == [(1.0,)]
+    assert rows_of(fundamentals.profiles(documents), "sector") == [('{"a": "[b]"}',)]
+
+
+def test_a_corrupt_lzma_member_gives_nothing(spark):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("a.csv", "20240102,0.5\n" * 50)
+    corrupt = content.getvalue()[:44] + b"\xff" * 8 + content.getvalue()[52:]
+    files = _payloads(spark, payload(1, "factor_archive", "US/Momentum/daily", corrupt))
+    assert factor_files.read_factor_archives(files).isEmpty()
+
+
 def test_a_reverse_pair_is_inverted_only_without_a_direct_one(spark):
     quote = {"date": "2024-01-02", "open": 0, "high": 200, "low": 100, "close": 125}
     responses = _payloads(

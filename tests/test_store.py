@@ -4,8 +4,8 @@ from types import SimpleNamespace
 import pytest
 
 from panelwright import Store, tables
-from panelwright import store as store_module
 from panelwright.session import shared_folder
+from panelwright.store import Layout
 from tests.compare import assert_rows, rows_of
 from tests.samples import Stopped, bar, day, frame, write_tables
 
@@ -64,13 +64,30 @@ def test_a_write_that_dies_leaves_the_table_as_it_was(spark, make_store, stop_be
     assert _stored(store) == {"a": 1.0}
 
 
-def test_many_replacements_are_folded_into_one_folder(spark, make_store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_REPLACEMENTS", 2)
-    store = make_store()
-    for n in range(4):
-        store.upsert(SCORES, _scores(spark, shared=float(n), **{f"own{n}": 0.0}))
-    assert len(store.folders_in_use(SCORES)) == 1
-    assert _stored(store) == {"shared": 3.0, **{f"own{n}": 0.0 for n in range(4)}}
+def _bars(spark, close, *keys):
+    return frame(spark, "asset_id string, date date, close double", [(name, day(on), close) for name, on in keys])
+
+
+def test_small_changes_read_and_rewrite_only_their_partition(spark, make_store):
+    store, recent, old = make_store(), ("US:A:equity", "2024-01-02"), ("US:A:equity", "2004-01-02")
+    store.replace(tables.PRICES, _bars(spark, 1.0, recent, old))
+    old_folder, _ = store.folders_in_use(tables.PRICES)
+    for close in range(2, 6):
+        store.upsert(tables.PRICES, _bars(spark, float(close), recent))
+    assert old_folder in store.folders_in_use(tables.PRICES) and len(store.folders_in_use(tables.PRICES)) == 2
+    assert rows_of(store.read(tables.PRICES), "close") == [(1.0,), (5.0,)]
+    assert "Join" not in store.read(tables.PRICES)._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(store.read_near(tables.PRICES, _bars(spark, 0.0, old)), "close") == [(1.0,)]
+
+
+def test_compaction_changes_the_layout_and_later_writers_follow_it(spark, make_store):
+    store = make_store(raw_price_daily=[bar("US:A:equity", f"{year}-01-02", 1.0) for year in (2021, 2022, 2023)])
+    Store(spark, store.root.location, layout=Layout(exchange_groups=1, years=1)).compact(tables.PRICES)
+    store.upsert(tables.PRICES, _bars(spark, 2.0, ("US:A:equity", "2022-01-02")))
+    assert sorted(path.split("=")[-1] for path in store.folders_in_use(tables.PRICES)) == [
+        "g0-2021", "g0-2022", "g0-2023"
+    ]
+    assert rows_of(store.read(tables.PRICES), "year(date)", "close") == [(2021, 1.0), (2022, 2.0), (2023, 1.0)]
 
 
 def test_the_seed_is_never_touched(spark, tmp_path):
