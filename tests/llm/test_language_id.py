@@ -42,7 +42,8 @@ def test_the_query_agrees_with_the_language_in_each_path(spark, data_dir):
 
 def test_markup_gives_the_content_and_the_declared_language(make_pages):
     pages = [
-        "<HTML data-lang='xx' LANG='de-AT'><script>a('</p>')</script><nav><b>menu</b></nav><!-- c -->1 < 2<footer>f</footer>",
+        "<HTML data-lang='xx' LANG='de-AT'><script>a('</p>')</script>"
+        "<nav><b>menu</b></nav><!-- c -->1 < 2<footer>f</footer>",
         '<meta content="fr" http-equiv="Content-Language"><nav>never closed <style>p{}',
         None,
     ]

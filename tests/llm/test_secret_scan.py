@@ -116,11 +116,8 @@ def test_hostile_texts_take_linear_time():
 
 
 def test_the_query_matches_the_plain_patterns(spark, data_dir):
-    patterns = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-        ("access", "AKIA[A-Z0-9]+", 0, 18),
-        ("hex", "[0-9a-f]+", 0, 16),
-    ]
+    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     expected = Counter()
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
         spans = [

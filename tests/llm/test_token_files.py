@@ -62,7 +62,8 @@ def test_the_query_matches_one_sequential_encoding(spark, data_dir, library_ids)
 @pytest.mark.parametrize("end_id, id_type", [(2, "<u2"), (2**32 - 1, "<u4")])
 def test_numpy_alone_can_map_the_files(make_table, tokenizer_file, library_ids, tmp_path, end_id, id_type):
     rows, folder = [(number, prose(number, 9)) for number in range(30)], tmp_path / "with space"
-    manifest = write_token_files(make_table(rows), tokenizer_file, str(folder), end_id, parts=3).sort("number").collect()
+    written = write_token_files(make_table(rows), tokenizer_file, str(folder), end_id, parts=3)
+    manifest = written.sort("number").collect()
     found, stream = [], []
     for part in manifest:
         assert (part.id_type, part.first_document, part.first_token) == (id_type, len(found), len(stream))
