@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from panelwright.llm.batches import RUN_BYTES, even_spans, in_runs, offsets_of, once_per_worker
+from panelwright.llm.batches import even_spans, in_runs, offsets_of, once_per_worker
 from panelwright.llm.corpus import TEXT
 from panelwright.llm.perfect_hash import PerfectHash
 from panelwright.llm.pieces import SPLIT_PATTERN, PieceEncoder, id_lists, regrouped
@@ -26,6 +26,9 @@ _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 # A heap entry is one integer: a merge's rank above the position of its left part.
 _POSITION_BITS = 32
 _POSITION = 2**_POSITION_BITS - 1
+# Every new piece of a run is several Python objects at once, so runs and memo are kept small.
+_RUN_BYTES = 1024 * 1024
+_MEMO_BYTES = 16 * 1024 * 1024
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -48,11 +51,12 @@ def encode_documents(documents: DataFrame, tokens: list[bytes], round_trip: bool
     codec = once_per_worker(documents.sparkSession, Codec, tokens)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in in_runs(batches):
+        for run in in_runs(batches, _RUN_BYTES):
             columns = {"doc_id": run["doc_id"], "ids": codec().encode(run["text"])}
             if round_trip:
                 columns["decoded"] = codec().decode(columns["ids"])
             yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else ""))
@@ -67,7 +71,7 @@ def decode_documents(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, beyond in even_spans(batch["ids"].value_lengths().to_numpy(), RUN_BYTES // 4):
+            for first, beyond in even_spans(batch["ids"].value_lengths().to_numpy(), _RUN_BYTES // 4):
                 run = batch.slice(first, beyond - first)
                 yield pa.record_batch({"doc_id": run["doc_id"], "decoded": codec().decode(run["ids"])})
 
@@ -89,7 +93,7 @@ class Codec:
             for cut in range(1, len(token)):
                 if token[:cut] in rank_of and token[cut:] in rank_of:
                     self._merges[rank_of[token[:cut]]][rank_of[token[cut:]]] = rank
-        self.encode = PieceEncoder(self._encode_pieces)
+        self.encode = PieceEncoder(self._encode_pieces, _MEMO_BYTES)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -152,19 +153,28 @@ def ftrl_proximal(
 
 def _fit_learner(table: pa.Table, training: Training) -> pa.Table:
     """Fit one share of the sample, over the features that at least two of its toxic texts have."""
-    table = table.sort_by("turn")
-    texts, is_toxic = table["text"], table["toxic"].to_numpy() == 1
-    in_toxic = [hashed_features(text.as_py()) for text in texts.filter(is_toxic)]
-    seen, toxic_counts = np.unique(np.concatenate([[_INTERCEPT] * 2, *in_toxic]), return_counts=True)
-    features, toxic_counts = seen[toxic_counts >= 2], toxic_counts[toxic_counts >= 2]
+    turns = np.argsort(table["turn"].to_numpy())
+    texts, is_toxic = [table["text"][row] for row in turns], table["toxic"].to_numpy()[turns] == 1
+    features, toxic_counts = _recurring_features(compress(texts, is_toxic))
     examples = [_places(features, hashed_features(text.as_py())).astype(np.int32) for text in texts]
-    values = _evidence(toxic_counts, np.bincount(np.concatenate(examples), minlength=len(features)), is_toxic.mean())
+    counts = np.zeros(len(features), np.int64)
+    for active in examples:
+        counts[active] += 1
+    values = _evidence(toxic_counts, counts, is_toxic.mean())
     values[features == _INTERCEPT] = 1
     telling = [active[values[active] > 0] for active in examples]
     weights = ftrl_proximal(telling, is_toxic.astype(int).tolist(), values, training) * values
     return pa.table({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
+def _recurring_features(texts: Iterable[pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    """The intercept and the features that several of the texts have, with their number of occurrences."""
+    seen = np.concatenate([[_INTERCEPT] * 2, *(hashed_features(text.as_py()) for text in texts)])
+    seen.sort()
+    features, repeats = np.unique(seen[1:][seen[1:] == seen[:-1]], return_counts=True)
+    return features, repeats + 1
+
+
 def _evidence(toxic_counts: np.ndarray, counts: np.ndarray, toxic_share: float) -> np.ndarray:
     """The value of a present feature: how far its share of toxic texts lies beyond two standard errors of chance.
 
