@@ -12,45 +12,64 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from panelwright.conventions import ALL_ROWS
+
 
 def with_trailing_moments(
     rows: DataFrame,
     key: str,
-    order: str,
+    number: str,
     length: int,
     counts: Mapping[str, str],
     moments: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Add statistics over each row and the ``length - 1`` rows of its ``key`` that precede it in ``order``.
+    """Add statistics over each row and the ``length - 1`` rows of its ``key`` that precede it.
 
-    ``counts`` names the numbers of non-null values of columns. ``moments`` names, for pairs of columns that are
-    null together, the sums of products of their deviations from the window's means. One shuffle by key serves all.
+    The column ``number`` counts the rows of a key without gaps, from zero or above. ``counts`` names the numbers
+    of non-null values of columns. ``moments`` names, for pairs of columns that are null together, the sums of
+    products of their deviations from the window's means. One shuffle by key serves all.
     """
     centred = list(dict.fromkeys(column for pair in moments.values() for column in pair))
     counted = dict.fromkeys([*counts.values(), *centred])
+    forwards, backwards = (f"PARTITION BY {key}, _block ORDER BY {number} {way}" for way in ("ASC", "DESC"))
+
+    def running(side: str, window: str) -> list[str]:
+        so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        offset = {x: f"{x} - {side}_origin_{x}" for x in centred}
+        return [
+            *(f"count({x}) {so_far} AS {side}_n_{x}" for x in counted),
+            *(f"sum({offset[x]}) {so_far} AS {side}_sum_{x}" for x in centred),
+            *(f"covar_pop({offset[x]}, {offset[y]}) {so_far} AS {side}_{name}" for name, (x, y) in moments.items()),
+        ]
 
-    def with_running_state(blocks: DataFrame, state: str, direction: str) -> DataFrame:
-        # Values are measured from the first one met, so that nearly constant series keep all their digits.
-        so_far = f"OVER (PARTITION BY {key}, _block ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING)"
-        anchored = blocks.selectExpr("*", *(f"first({x}, true) {so_far} AS _origin_{x}" for x in centred))
-        fields = (
-            *(f"count({x}) {so_far} AS n_{x}" for x in counted),
-            *(f"_origin_{x} AS origin_{x}, avg({x} - _origin_{x}) {so_far} AS mean_{x}" for x in centred),
-            *(f"regr_sxy({x} - _origin_{x}, {y} - _origin_{y}) {so_far} AS {n}" for n, (x, y) in moments.items()),
-        )
-        return anchored.selectExpr(*blocks.columns, f"struct({', '.join(fields)}) AS {state}")
+    def gap(x: str) -> str:
+        head, tail = (f"{side}_sum_{x} / {side}_n_{x}" for side in ("_head", "_tail"))
+        return f"((_head_origin_{x} - _tail_origin_{x}) + ({head} - {tail}))"
 
     def merged(name: str, x: str, y: str) -> str:
-        gaps = (f"((_head.origin_{z} - _tail.origin_{z}) + (_head.mean_{z} - _tail.mean_{z}))" for z in (x, y))
-        between = f"{' * '.join(gaps)} * try_divide(_head.n_{x} * _tail.n_{x}, _head.n_{x} + _tail.n_{x})"
-        return f"coalesce(_head.{name}, 0) + coalesce(_tail.{name}, 0) + coalesce({between}, 0) AS {name}"
-
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _row")
-    blocks = numbered.selectExpr("*", f"(_row - 1) div {length:d} AS _block")
-    states = with_running_state(with_running_state(blocks, "_rest", "DESC"), "_head", "ASC")
-    at_window_start = f"lag(_rest, {length - 1:d}) OVER (PARTITION BY {key} ORDER BY _block, {order})"
-    return states.selectExpr("*", f"IF(_row % {length:d} = 0, NULL, {at_window_start}) AS _tail").selectExpr(
+        within = " + ".join(f"coalesce({side}_{name} * {side}_n_{x}, 0)" for side in ("_head", "_tail"))
+        across = f"{gap(x)} * {gap(y)} * (_head_n_{x} * _tail_n_{x} / (_head_n_{x} + _tail_n_{x}))"
+        return f"{within} + IF(_head_n_{x} * _tail_n_{x} > 0, {across}, 0) AS {name}"
+
+    # Blocks are numbered downwards, so that the backward pass leaves each whole series in one order.
+    blocks = rows.selectExpr("*", f"-({number} div {length:d}) AS _block")
+    # Values are measured from the first one that a pass meets, so that nearly constant series keep all their digits.
+    origins = (
+        f"{end}({x}, true) OVER ({forwards} {ALL_ROWS}) AS {side}_origin_{x}"
+        for x in centred
+        for side, end in (("_head", "first"), ("_rest", "last"))
+    )
+    heads = blocks.selectExpr("*", *origins).selectExpr("*", *running("_head", forwards))
+    states = heads.selectExpr("*", *running("_rest", backwards))
+    newest_first = f"OVER (PARTITION BY {key} ORDER BY _block, {number} DESC)"
+    tails = (
+        f"IF(({number} + 1) % {length:d} = 0, NULL, lead({name}, {length - 1:d}) {newest_first})"
+        f" AS _tail{name.removeprefix('_rest')}"
+        for name in states.columns
+        if name.startswith("_rest_")
+    )
+    return states.selectExpr("*", *tails).selectExpr(
         *rows.columns,
-        *(f"_head.n_{x} + coalesce(_tail.n_{x}, 0) AS {name}" for name, x in counts.items()),
+        *(f"_head_n_{x} + coalesce(_tail_n_{x}, 0) AS {name}" for name, x in counts.items()),
         *(merged(name, *pair) for name, pair in moments.items()),
     )

@@ -7,6 +7,8 @@ its market has a value. The bars are shuffled once, by instrument, and the marke
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
@@ -15,12 +17,12 @@ from panelwright.functions.joins import as_build_side, broadcast_if_small
 from panelwright.functions.rolling import with_trailing_moments
 from panelwright.functions.text import literal
 from panelwright.operators.factors import fama_french, preferred_columns
-from panelwright.operators.universe import with_instrument
 from panelwright.settings import BetaSettings
 
 BETA_COLUMNS = ("beta_local", "beta_local_ts", "sigma_i", "sigma_m", "rho_im", "n_daily", "n_3day")
 
 _WORLD = literal(WORLD_REGION)
+_PER_INSTRUMENT = ("asset_id",)
 # About one task per region. The series are so small that Spark would otherwise roll them all in one.
 _MARKET_TASKS = 8
 
@@ -65,43 +67,49 @@ def market_series(factors: DataFrame, exchanges: DataFrame, betas: BetaSettings
     )
 
 
-def paired_with_market(returns: DataFrame, regions: DataFrame, market: DataFrame, min_bars: int) -> DataFrame:
-    """The daily returns on their market's days, for instruments with enough of them.
+def paired_with_market(
+    returns: DataFrame, regions: DataFrame, market: DataFrame, min_bars: int, series: Sequence[str] = _PER_INSTRUMENT
+) -> DataFrame:
+    """The daily returns on their market's days, numbered as ``bar_number``, for instruments with enough of them.
 
-    ``regions`` gives each ``asset_id`` its ``region``.
+    ``regions`` gives each ``asset_id`` its ``region``. If it gives several, ``series`` names its key columns.
     """
-    length = f"count(*) OVER ({BY_DATE} {ALL_ROWS}) AS n_bars"
     is_long_enough = f"n_bars >= {min_bars:d}"
     # Pairing only loses bars, so histories that are too short already can go before the joins.
-    bars = returns.selectExpr("asset_id", "date", "daily_return", length).where(is_long_enough).drop("n_bars")
-    bars = with_instrument(bars, as_build_side(regions), "region")
-    paired = bars.join(broadcast_if_small(market), ["region", "date"])
+    bars = returns.selectExpr("asset_id", "date", "daily_return", f"count(*) OVER ({BY_DATE} {ALL_ROWS}) AS n_bars")
+    placed = bars.where(is_long_enough).join(as_build_side(regions.selectExpr(*series, "region")), "asset_id")
+    paired = placed.join(broadcast_if_small(market), ["region", "date"])
+    by_date = f"PARTITION BY {', '.join(series)} ORDER BY date"
     paired = paired.selectExpr("*", "log1p(daily_return) AS log_growth").selectExpr(
-        "asset_id",
+        *series,
         "date",
         "daily_return - rf AS ret_excess",
-        f"{_three_day_sum('log_growth', BY_DATE)} AS r3_stock",
+        f"{_three_day_sum('log_growth', by_date)} AS r3_stock",
         "r3_mkt",
         "sigma_m",
-        length,
+        f"row_number() OVER ({by_date}) AS bar_number",
+        f"count(*) OVER ({by_date} {ALL_ROWS}) AS n_bars",
     )
     return paired.where(is_long_enough).drop("n_bars")
 
 
-def rolling_statistics(paired: DataFrame, betas: BetaSettings = BetaSettings()) -> DataFrame:
+def rolling_statistics(
+    paired: DataFrame, betas: BetaSettings = BetaSettings(), series: Sequence[str] = _PER_INSTRUMENT
+) -> DataFrame:
     """Add the volatility ``sigma_i`` and the market correlation ``rho_im`` to each paired bar.
 
     ``n_daily`` and ``n_3day`` count the instrument's returns in the two windows. Nothing is annualised.
     """
+    key = ", ".join(series)
     counts, moments = {"n_daily": "ret_excess"}, {"rr": ("ret_excess", "ret_excess")}
-    year = with_trailing_moments(paired, "asset_id", "date", betas.vol_window, counts, moments).selectExpr(
+    year = with_trailing_moments(paired, key, "bar_number", betas.vol_window, counts, moments).selectExpr(
         *paired.columns,
         "int(n_daily) AS n_daily",
         f"IF(n_daily >= {betas.vol_min_obs}, sqrt(rr / (n_daily - 1)), NULL) AS sigma_i",
     )
     pairs = year.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
     counts, moments = {"n_3day": "r3_stock", "n_pairs": "x"}, {"xx": ("x", "x"), "yy": ("y", "y"), "xy": ("x", "y")}
-    return with_trailing_moments(pairs, "asset_id", "date", betas.corr_window, counts, moments).selectExpr(
+    return with_trailing_moments(pairs, key, "bar_number", betas.corr_window, counts, moments).selectExpr(
         *year.columns,
         "int(n_3day) AS n_3day",
         f"IF(n_pairs >= {betas.corr_min_obs}, try_divide(xy, sqrt(xx) * sqrt(yy)), NULL) AS rho_im",
@@ -109,29 +117,41 @@ def rolling_statistics(paired: DataFrame, betas: BetaSettings = BetaSettings())
 
 
 def monthly_betas(
-    returns: DataFrame, regions: DataFrame, market: DataFrame, betas: BetaSettings = BetaSettings()
+    returns: DataFrame,
+    regions: DataFrame,
+    market: DataFrame,
+    betas: BetaSettings = BetaSettings(),
+    series: Sequence[str] = _PER_INSTRUMENT,
 ) -> DataFrame:
     """Each month's last known beta and ingredients, for the months that have a beta."""
-    paired = paired_with_market(returns, regions, market, max(betas.vol_min_obs, betas.corr_min_obs))
+    paired = paired_with_market(returns, regions, market, max(betas.vol_min_obs, betas.corr_min_obs), series)
     prior = (1 - betas.shrinkage_weight) * betas.beta_prior
-    daily = rolling_statistics(paired, betas).selectExpr(
+    daily = rolling_statistics(paired, betas, series).selectExpr(
         "*",
         "try_divide(rho_im * sigma_i, sigma_m) AS beta_local_ts",
         f"{betas.shrinkage_weight}D * beta_local_ts + {prior}D AS beta_local",
     )
     last_known = (f"max_by({name}, IF({name} IS NULL, NULL, date)) AS {name}" for name in BETA_COLUMNS)
-    return aggregate(daily, ["asset_id", MONTH], *last_known).where("beta_local IS NOT NULL")
+    return aggregate(daily, [*series, MONTH], *last_known).where("beta_local IS NOT NULL")
 
 
 def global_betas(
     returns: DataFrame, regions: DataFrame, market: DataFrame, betas: BetaSettings = BetaSettings()
 ) -> DataFrame:
-    """The beta against the world market, in local currency, next to the regional one."""
-    world = monthly_betas(returns, regions.selectExpr("asset_id", f"{_WORLD} AS region"), market, betas).selectExpr(
-        "asset_id", "month", "beta_local AS beta_global", "beta_local_ts AS beta_global_ts", "rho_im AS rho_global"
+    """The beta against the world market, in local currency, next to the regional one.
+
+    Both are rolled in one pass over the bars. An instrument whose region is the world's has only one series.
+    """
+    markets = regions.selectExpr("asset_id", f"posexplode(array_distinct(array(region, {_WORLD}))) AS (n, region)")
+    markets = markets.selectExpr("asset_id", "region", "n = 0 AS is_home", f"region = {_WORLD} AS is_world")
+    renamed = {"beta_global": "beta_local", "beta_global_ts": "beta_local_ts", "rho_global": "rho_im"}
+    side_by_side = aggregate(
+        monthly_betas(returns, markets, market, betas, ["asset_id", "is_home", "is_world"]),
+        ["asset_id", "month"],
+        *(f"max({column}) FILTER (WHERE is_world) AS {name}" for name, column in renamed.items()),
+        "max(beta_local) FILTER (WHERE is_home) AS beta_local",
     )
-    regional = monthly_betas(returns, regions, market, betas).selectExpr("asset_id", "month", "beta_local")
-    return world.join(regional, ["asset_id", "month"], "left")
+    return side_by_side.where("beta_global IS NOT NULL")
 
 
 def _three_day_sum(value: str, window: str) -> str:
