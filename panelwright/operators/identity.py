@@ -16,7 +16,7 @@ from panelwright.functions.asof import asof_join
 from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of
 from panelwright.functions.frames import aggregate, as_metrics, union_all
 from panelwright.functions.graph import connected_components
-from panelwright.functions.joins import as_build_side, spread, with_group_facts, with_group_total
+from panelwright.functions.joins import Counted, as_build_side, spread, with_group_facts, with_group_total
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
@@ -217,12 +217,13 @@ def entity_returns(listings: DataFrame, primaries: DataFrame, returns: DataFrame
     """One daily return series per entity, taken each day from its best-ranked live listing.
 
     A listing's first bar is measured in USD against the entity's previous row, so a series survives a change
-    of ticker or currency and never reaches back to a stranger that once had the ticker.
+    of ticker or currency and never reaches back to a stranger that once had the ticker. Those handovers are worked
+    out from one row per reign, so the bars are never shuffled by entity.
     """
-    days = with_usd_prices(representative_bars(returns, listings.join(primaries, "listing_id")), converter)
-    handover = "try_divide(close_usd, lag(close_usd) OVER (PARTITION BY entity_id ORDER BY date)) - 1"
-    stitched = f"IF(date = start_date, {handover}, daily_return) AS entity_return"
-    return days.selectExpr("entity_id", "date", "listing_id", stitched)
+    reigns = pinned(_reigns(pinned(listings.join(primaries, "listing_id"))))
+    priced = reigns.join(_handovers(reigns, returns, converter), ["entity_id", "reign_start"], "left")
+    stitched = "IF(date = start_date, handover, daily_return) AS entity_return"
+    return _bars_within(returns, as_build_side(priced)).selectExpr("entity_id", "date", "listing_id", stitched)
 
 
 def representative_bars(bars: DataFrame, lines: DataFrame) -> DataFrame:
@@ -230,8 +231,7 @@ def representative_bars(bars: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``lines`` are the listings with the columns of :func:`primary_listings`.
     """
-    days = bars.join(as_build_side(_reigns(lines)), "asset_id").where("date BETWEEN reign_start AND reign_end")
-    return days.selectExpr("* EXCEPT (reign_start, reign_end)", f"{_LISTING_ID} AS listing_id")
+    return _bars_within(bars, as_build_side(_reigns(lines))).drop("n_listings", "reign_start", "reign_end")
 
 
 def identity_report(listings: DataFrame, entities: DataFrame, companies: DataFrame) -> DataFrame:
@@ -275,21 +275,50 @@ def identity_violations(listings: DataFrame, entities: DataFrame) -> DataFrame:
 def _reigns(lines: DataFrame) -> DataFrame:
     """The stretches of days on which each listing is its entity's best-ranked live one.
 
-    The contest is held per entity and day with a partial aggregate, and only for entities that have rivals.
+    The winner can change only where one of the entity's listings starts or ends. So the contest is held once per
+    period between two such days, with a partial aggregate. The calendar bounds an entity's list of periods.
     """
     primary = lines.where("is_primary").selectExpr(
-        "entity_id", "asset_id", "start_date", "start_date AS reign_start", "end_date AS reign_end"
+        "entity_id", "asset_id", "n_listings", "start_date", "start_date AS reign_start", "end_date AS reign_end"
     )
-    contender = ["entity_id", "listing_rank"]
-    claims = spread(lines.where("n_listings > 1"), "listing_id").selectExpr(
-        *contender, "explode(sequence(start_date, end_date)) AS day"
+    rivals, contender = lines.where("n_listings > 1"), ["entity_id", "listing_rank"]
+    cuts = rivals.selectExpr("entity_id", "explode(array(start_date, end_date + 1)) AS cut")
+    periods = aggregate(cuts, ["entity_id"], "sort_array(collect_set(cut)) AS cuts").selectExpr(
+        "entity_id", "transform(cuts, (cut, n) -> struct(n AS turn, cut AS opens, get(cuts, n + 1) AS ends)) AS periods"
     )
-    won = aggregate(claims, ["entity_id", "day"], "min(listing_rank) AS listing_rank").where("listing_rank > 1")
-    runs = won.selectExpr("*", "day - row_number() OVER (PARTITION BY entity_id, listing_rank ORDER BY day) AS run")
-    stretches = aggregate(runs, [*contender, "run"], "min(day) AS reign_start", "max(day) AS reign_end")
+    claims = with_group_facts(spread(rivals, "listing_id"), periods, ["entity_id"], spread_by="listing_id").selectExpr(
+        *contender, "inline(filter(periods, period -> period.opens >= start_date AND period.opens <= end_date))"
+    )
+    won = aggregate(claims, ["entity_id", "turn", "opens", "ends"], "min(listing_rank) AS listing_rank")
+    runs = won.where("listing_rank > 1").selectExpr(
+        "*", "turn - row_number() OVER (PARTITION BY entity_id, listing_rank ORDER BY turn) AS run"
+    )
+    stretches = aggregate(runs, [*contender, "run"], "min(opens) AS reign_start", "max(ends) - 1 AS reign_end")
     return primary.unionByName(stretches.join(lines, contender).selectExpr(*primary.columns))
 
 
+def _bars_within(bars: DataFrame, reigns: DataFrame) -> DataFrame:
+    days = bars.join(reigns, "asset_id").where("date BETWEEN reign_start AND reign_end")
+    return days.selectExpr("*", f"{_LISTING_ID} AS listing_id")
+
+
+def _handovers(reigns: DataFrame, bars: DataFrame, converter: UsdConverter) -> DataFrame:
+    """Each reign's USD return from the entity's last bar before it to its own first bar."""
+    contested = Counted(reigns.where("n_listings > 1"))
+    edges = aggregate(
+        _bars_within(bars.selectExpr("asset_id", "date", "close"), contested.broadcast_if_few(contested.rows)),
+        ["asset_id", "entity_id", "reign_start"],
+        "min(date) AS first_date",
+        "max(date) AS last_date",
+        "min_by(close, date) AS first_close",
+        "max_by(close, date) AS last_close",
+    )
+    before = "lag(last_close * last_rate) OVER (PARTITION BY entity_id ORDER BY reign_start)"
+    return converter.with_instrument_rates(edges, first_rate="first_date", last_rate="last_date").selectExpr(
+        "entity_id", "reign_start", f"try_divide(first_close * first_rate, {before}) - 1 AS handover"
+    )
+
+
 def _with_entity(listings: DataFrame, entities: DataFrame) -> DataFrame:
     return listings.join(entities.selectExpr("listing_id", "entity_id", "n_listings"), "listing_id")
 

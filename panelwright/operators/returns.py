@@ -13,6 +13,18 @@ from panelwright.operators.universe import with_instrument
 _CLOSE_BY_DAY = f"array({', '.join(f'max(close) FILTER (WHERE day = {day})' for day in range(1, 32))})"
 
 
+def by_instrument(bars: DataFrame) -> DataFrame:
+    """The bars' closes and volumes behind one shuffle by instrument, which all readers in a plan then share.
+
+    The values cross the shuffle as one array. As columns they would be pruned to what each reader needs, and
+    Spark would scan and shuffle the bars once per reader.
+    """
+    values = ("close", "adjusted_close", "volume")
+    keyed = bars.where("asset_id IS NOT NULL AND date IS NOT NULL")
+    packed = keyed.selectExpr("asset_id", "date", f"array({', '.join(values)}) AS bar").repartition("asset_id")
+    return packed.selectExpr("asset_id", "date", *(f"bar[{n}] AS {name}" for n, name in enumerate(values)))
+
+
 def month_summaries(bars: DataFrame) -> DataFrame:
     """One row per instrument and month of valid bars.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.conventions import NON_PANEL_EXCHANGES
 from panelwright.functions.frames import where_in
+from panelwright.functions.joins import as_build_side
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.functions.text import literals
 from panelwright.operators import (
@@ -169,18 +170,22 @@ class Datasets:
 
     @_dataset
     def panel(self) -> DataFrame:
-        listed = self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})")
-        return self._stored_or(
-            tables.PANEL,
-            lambda: panel.monthly_panel(
-                listed.monthly_returns,
-                listed.monthly_betas,
+        """The research panel. Its months and its betas come from one scan and one shuffle of the bars."""
+
+        def derive() -> DataFrame:
+            listed = self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})")
+            bars = returns.by_instrument(listed.bars)
+            daily = cleaning.with_daily_returns(bars, self.settings.screens)
+            return panel.monthly_panel(
+                returns.monthly_returns(bars, as_build_side(self.assets)),
+                risk.monthly_betas(daily, self.regions, self.market_series, self.settings.betas),
                 self.clean_fx,
                 self[tables.FACTORS],
                 self[tables.EXCHANGES],
                 self.settings.screens,
-            ),
-        )
+            )
+
+        return self._stored_or(tables.PANEL, derive)
 
     @_dataset
     def histories(self) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from panelwright.functions import joins
+from panelwright.plans.datasets import Datasets
 from panelwright.queries.catalogue import QUERIES
 from tests.compare import assert_matches_definition
 
@@ -32,6 +33,7 @@ def _above_the_bars(plan):
     "name",
     [
         "monthly_betas",
+        "global_betas",
         "rolling_correlation",
         "compound_monthly_returns",
         "liquidity_measures",
@@ -55,6 +57,23 @@ def test_the_bars_are_reduced_before_any_shuffle(plan_of, name):
     assert "partial_" in path[first_shuffle - 1]
 
 
+def test_the_panel_scans_and_shuffles_the_bars_once_for_months_and_betas(spark, data_dir, plan_of):
+    panel = Datasets.at(spark, data_dir).panel
+    panel.collect()
+    final_plan = panel._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall("FileScan.*raw_price_daily", final_plan)) == 1
+    assert re.search(r"ReusedExchange \[asset_id#\d+, date#\d+, bar#", final_plan)
+
+
+def test_world_and_regional_betas_share_one_chain_of_windows(plan_of):
+    assert plan_of("global_betas").count("Window [") == plan_of("monthly_betas").count("Window [")
+
+
+def test_entity_returns_shuffle_the_bars_once(plan_of):
+    shuffles = [node for node in _above_the_bars(plan_of("entity_returns")) if node.startswith("Exchange")]
+    assert len(shuffles) == 1 and "entity_id" not in shuffles[0]
+
+
 def test_other_classes_leave_before_the_bars_are_shuffled(plan_of):
     path = _above_the_bars(plan_of("value_weighted_returns"))
     first_shuffle = next(n for n, node in enumerate(path) if node.startswith("Exchange"))
