@@ -30,7 +30,8 @@ LOADED_TABLES = (tables.ASSETS, tables.PRICES, tables.SPLITS, tables.DIVIDENDS,
 
 def land_files(store: Store, folder: str) -> Report:
     """Add the response files in a landing folder to the payload table, each arrival once."""
-    files = first_per_key(read_landing_folder(store.spark, folder), tables.PAYLOADS.key, ["fetched_at", "source_key"])
+    earliest = ["fetched_at IS NULL", "fetched_at", "source_key"]
+    files = first_per_key(read_landing_folder(store.spark, folder), tables.PAYLOADS.key, earliest)
     added = store.insert_new(tables.PAYLOADS, files)
     return Report("land_files", added.rows, {"added": added.counts["rows"]})
 

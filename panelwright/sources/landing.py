@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _FILE_NAME = r"r'^(\d+)_(.+)\.(json|csv|zip)$'"
@@ -10,13 +13,15 @@ _FILE_SCHEMA = """path string, modificationTime timestamp, length bigint, conten
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One payload row per file. Empty files, and files that are named otherwise, are left out.
+    """One payload row per file. An empty file is a failed response, without a ``fetched_at``.
 
     The layout is ``vintage_id=<id>/data_type=<type>/exchange_code=<code>/<arrival>_<key>.<json|csv|zip>``,
-    where the key is URL-encoded and feeds without an exchange use the code ``-``.
+    where the key is URL-encoded and feeds without an exchange use the code ``-``. Files that are named otherwise
+    are no responses, so a download should get its name only once it is complete.
     """
     arrival, key, extension = (f"regexp_extract(file_name, {_FILE_NAME}, {group})" for group in (1, 2, 3))
     files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    files = files.unionByName(_empty_files(files), allowMissingColumns=True)
     files = files.selectExpr("*", "substring_index(path, '/', -1) AS file_name").where(f"file_name RLIKE {_FILE_NAME}")
     return files.selectExpr(
         f"bigint({arrival}) AS arrival",
@@ -28,3 +33,15 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         f"IF({extension} = 'zip', NULL, make_valid_utf8(string(content))) AS body",
         f"IF({extension} = 'zip', content, NULL) AS archive",
     )
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan but gives no row for. No content is read to find them."""
+    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    place = "substring_index(path, '/', -4) AS place"
+    listed = files.sparkSession.createDataFrame(listing).selectExpr("path", place)
+    folders = (
+        f"try_url_decode(replace(regexp_extract(place, '{name}=([^/]*)', 1), '+', '%2B')) AS {name}"
+        for name in ("vintage_id", "data_type", "exchange_code")
+    )
+    return listed.join(files.selectExpr(place), "place", "left_anti").selectExpr("path", "X'' AS content", *folders)
