@@ -39,9 +39,9 @@ _WEIGHT_SCHEMA = "feature bigint, weight double"
 class Training:
     """The learning rate's ``alpha`` and ``beta``, the penalties, and the bound on the training sample.
 
-    Labelled rows are dealt by a hash of their id to learners of about ``examples_per_learner`` rows, which run
-    side by side and whose weights are averaged. Rows dealt beyond ``max_learners`` are not used, so the sample
-    holds about the product of the two at most.
+    Labelled rows are dealt by a hash of id and text to learners, which run side by side and whose weights are
+    averaged. There are so many that each gets about ``examples_per_learner`` rows and ``bytes_per_learner`` of
+    text at most. Rows dealt beyond ``max_learners`` are not used, which bounds the sample in both respects.
     """
 
     alpha: float = 10.0
@@ -50,6 +50,7 @@ class Training:
     l2: float = 0.01
     epochs: int = 4
     examples_per_learner: int = 8_000
+    bytes_per_learner: int = 64 * 1024 * 1024
     max_learners: int = 32
 
 
@@ -92,25 +93,42 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     Null labels and ids are ignored, and an id labelled both ways counts as toxic. The model does not depend on
     how the tables are partitioned. Without any labelled document it has no weights, and scores every text 0.5.
     """
-    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) > 0) AS toxic").dropna()
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    labelled = Counted(aggregate(known, ["doc_id"], "max(toxic) AS toxic").join(texts, "doc_id", "left_semi"))
-    shares = max(math.ceil(labelled.counts["rows"] / training.examples_per_learner), 1)
-    dealt = labelled.rows.selectExpr("*", f"int(pmod(xxhash64(doc_id), {shares})) AS learner")
-    sample = Counted(dealt.where(f"learner < {training.max_learners}"))
-    learners = min(shares, training.max_learners)
-    examples = texts.join(sample.broadcast_if_few(sample.rows), "doc_id").repartitionById(learners, "learner")
+    examples, learners = deal_examples(documents, labels, training)
 
     def fit(table: pa.Table) -> pa.Table:
         return _fit_learner(table, training)
 
-    # A repeated row is one example, so that no learner outgrows its share.
-    shuffled = examples.distinct().selectExpr("learner", "xxhash64(doc_id, text) AS turn", "text", "toxic")
-    weights = shuffled.groupBy("learner").applyInArrow(fit, _WEIGHT_SCHEMA)
+    weights = examples.groupBy("learner").applyInArrow(fit, _WEIGHT_SCHEMA)
     in_fixed_order = "aggregate(sort_array(collect_list(weight)), 0D, (total, weight) -> total + weight)"
     return ToxicityModel.from_weights(aggregate(weights, ["feature"], f"{in_fixed_order} / {learners} AS weight"))
 
 
+def deal_examples(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> tuple[DataFrame, int]:
+    """The training sample as ``learner``, ``turn``, ``text`` and ``toxic``, and the number of learners.
+
+    A repeated row is one example, and the texts of one id spread over all learners, so none outgrows its share.
+    """
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) > 0) AS toxic").dropna()
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    texts = texts.selectExpr("*", "xxhash64(doc_id, text) AS turn")
+    sizes = texts.selectExpr("doc_id", "turn", "octet_length(text) AS bytes")
+    sizes = sizes.join(aggregate(known, ["doc_id"], "max(toxic) AS toxic"), "doc_id")
+    labelled = Counted(aggregate(sizes, sizes.columns, "count(*) AS repeats"), bytes="coalesce(sum(bytes), 0)")
+    shares = max(
+        math.ceil(labelled.counts["rows"] / training.examples_per_learner),
+        math.ceil(labelled.counts["bytes"] / training.bytes_per_learner),
+        1,
+    )
+    learners = min(shares, training.max_learners)
+    dealt = labelled.rows.selectExpr("*", f"int(pmod(turn, {shares})) AS learner")
+    sample = Counted(dealt.where(f"learner < {learners}"), repeated="count_if(repeats > 1)")
+    examples = texts.join(sample.broadcast_if_few(sample.rows), ["doc_id", "turn"])
+    examples = examples.select("learner", "turn", "text", "toxic")
+    if sample.counts["repeated"]:
+        examples = examples.distinct()
+    return examples.repartitionById(learners, "learner"), learners
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row, repeated or not: ``doc_id``, ``score``, and ``predicted``, 1 from ``threshold`` upwards."""
     scores = documents.select("doc_id", model.score(documents.sparkSession).alias("score"))

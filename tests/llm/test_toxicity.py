@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 
 from panelwright.llm import queries
-from panelwright.llm.toxicity import ToxicityModel, Training, drop_toxic, fit_toxicity, ftrl_proximal, score_toxicity
+from panelwright.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    deal_examples,
+    drop_toxic,
+    fit_toxicity,
+    ftrl_proximal,
+    score_toxicity,
+)
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, prose, table_rows
 
 SMALL_LEARNERS = Training(examples_per_learner=200)
@@ -62,6 +70,15 @@ def test_the_model_ignores_partitioning_repeats_and_null_labels(spark, labelled,
     assert np.array_equal(saved.features, again.features) and np.array_equal(saved.weights, again.weights)
 
 
+@pytest.mark.parametrize("training", [Training(examples_per_learner=100), Training(bytes_per_learner=100_000)])
+def test_neither_one_id_with_many_texts_nor_long_texts_overfill_a_learner(spark, make_table, training):
+    documents = make_table([(7, str(number).ljust(1000)) for number in range(600)] * 2)
+    examples, learners = deal_examples(documents, spark.sql("SELECT 7 AS doc_id, 1 AS toxic"), training)
+    shares = bag(examples, "learner")
+    assert learners == len(shares) == 6
+    assert shares.total() == 600 and max(shares.values()) < 140
+
+
 def test_without_labels_every_text_scores_one_half(labelled, odd_documents, no_documents):
     model = fit_toxicity(no_documents, labelled[1])
     assert bag(score_toxicity(odd_documents, model), "score", "predicted") == {(0.5, 0): len(ODD_ROWS)}
