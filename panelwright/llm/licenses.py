@@ -3,7 +3,9 @@
 A text is reduced to a canonical form, after the SPDX matching guidelines: case, punctuation, spacing, list
 markers and copyright lines go, and equivalent spellings become one. The SHA-256 of the entire text is then
 hash-joined to the digests of known licences. So are those of its paragraphs and lines, which finds a notice
-within a longer text. A text that differs from a licence by a single word is not that licence.
+within a longer text. Where a line opens like a long licence, the passage of that licence's length is looked up
+too, which finds a header of several paragraphs above code. A text that differs from a licence by a single word
+is not that licence.
 """
 
 from __future__ import annotations
@@ -14,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import Counted
 from panelwright.functions.text import literals
-from panelwright.llm.corpus import ROW_KEY, TEXT_HASH
+from panelwright.llm.corpus import ROW_KEY, TEXT_HASH, with_row_facts
 from panelwright.llm.known_licenses import wordings
+from panelwright.session import pinned
+
+# In canonical characters: the opening by which a passage is noticed, and the shortest licence sought as a passage.
+OPENING_SIZE = 24
+PASSAGE_SIZE = 120
 
 # Words that mean the same in a licence, with the spelling that stands for both.
 EQUIVALENT_SPELLINGS = {
@@ -54,13 +61,13 @@ _LIST_MARKER = rf"{_DECORATION}\(?(?:\d{{1,2}}|[a-h]|i{{1,3}}|iv)[.)](?=\h)"
 
 
 def digest_catalogue(texts: DataFrame) -> DataFrame:
-    """The ``digest`` of each known ``text``, with its ``license_id``.
+    """The ``digest`` of each known ``text``, with its ``license_id`` and its canonical ``opening`` and ``size``.
 
     Texts without words or without an id are left out. Of ids that share a digest, the smallest stands for all.
     """
     whole = _canonical_lines(texts, "license_id").selectExpr("license_id", "array_join(lines, '') AS wording")
-    digests = whole.selectExpr("license_id", "sha2(wording, 256) AS digest")
-    catalogue = aggregate(digests, ["digest"], "min(license_id) AS license_id")
+    traits = ["sha2(wording, 256) AS digest", f"left(wording, {OPENING_SIZE}) AS opening", "length(wording) AS size"]
+    catalogue = aggregate(whole, traits, "min(license_id) AS license_id")
     return catalogue.where("license_id IS NOT NULL AND digest <> sha2('', 256)")
 
 
@@ -79,21 +86,21 @@ def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(documents: DataFrame, known_texts: DataFrame | None = None) -> DataFrame:
     """Look every document up among the ``known_texts`` (``license_id``, ``text``), by default the built-in ones.
 
-    The result has the ``licenses`` found in the whole text, a paragraph or a line, the ``whole_text_license`` if
-    the document is nothing but a licence, and its ``canonical_sha256``. Null and empty texts have no licence.
-    Rows equal in both id and text are reported once. Only one digest per document and the matches are shuffled,
-    unless the catalogue is too large to broadcast.
+    The result has the ``licenses`` found in the whole text, a passage, a paragraph or a line, the
+    ``whole_text_license`` if the document is nothing but a licence, and its ``canonical_sha256``. Null and empty
+    texts have no licence. Rows equal in both id and text are reported once. Only one digest per document and the
+    matches are shuffled, unless the catalogue or the list of passages to look at is too large to broadcast.
     """
     known_texts = built_in_texts(documents.sparkSession) if known_texts is None else known_texts
     catalogue = Counted(digest_catalogue(known_texts))
-    lines = _canonical_lines(documents, "doc_id", TEXT_HASH)
-    paragraphs = "split(array_join(transform(lines, line -> IF(line = '', ' ', line)), ''), ' ')"
-    parts = f"array_remove(array_union(lines, {paragraphs}), '')"
-    units = lines.selectExpr(*ROW_KEY, f"posexplode(array_union(array(array_join(lines, '')), {parts})) AS (n, unit)")
-    digests = units.selectExpr(*ROW_KEY, "n = 0 AS is_whole", "sha2(unit, 256) AS digest")
-    looked_up = digests.join(catalogue.broadcast_if_few(catalogue.rows), "digest", "left")
+    long_texts = catalogue.rows.where(f"size >= {PASSAGE_SIZE}")
+    by_opening = catalogue.broadcast_if_few(aggregate(long_texts, ["opening"], "collect_set(size) AS sizes"))
+    by_digest = catalogue.broadcast_if_few(catalogue.rows.select("digest", "license_id"))
+    looked_up = _unit_digests(documents).join(by_digest, "digest", "left").join(by_opening, "opening", "left")
+    hits = pinned(looked_up.where("is_whole OR license_id IS NOT NULL OR sizes IS NOT NULL"))
+    openings = hits.selectExpr(*ROW_KEY, "opening", "explode(sizes) AS size")
     return aggregate(
-        looked_up.where("is_whole OR license_id IS NOT NULL"),
+        hits.unionByName(_passage_digests(documents, openings).join(by_digest, "digest"), allowMissingColumns=True),
         ROW_KEY,
         "sort_array(collect_set(license_id)) AS licenses",
         "min(license_id) FILTER (WHERE is_whole) AS whole_text_license",
@@ -101,6 +108,32 @@ def scan_licenses(documents: DataFrame, known_texts: DataFrame | None = None) ->
     ).drop("text_hash")
 
 
+def _unit_digests(documents: DataFrame) -> DataFrame:
+    """The ``digest`` and ``opening`` of each whole text, and of its distinct paragraphs and lines."""
+    lines = _canonical_lines(documents, "doc_id", TEXT_HASH)
+    paragraphs = "split(array_join(transform(lines, line -> IF(line = '', ' ', line)), ''), ' ')"
+    parts = f"array_remove(array_union(lines, {paragraphs}), '')"
+    units = lines.selectExpr(*ROW_KEY, f"posexplode(array_union(array(array_join(lines, '')), {parts})) AS (n, unit)")
+    opening = f"left(unit, {OPENING_SIZE}) AS opening"
+    return units.selectExpr(*ROW_KEY, "n = 0 AS is_whole", "sha2(unit, 256) AS digest", opening)
+
+
+def _passage_digests(documents: DataFrame, openings: DataFrame) -> DataFrame:
+    """The ``digest`` of each run of whole lines that begins with an ``opening`` and has ``size`` characters.
+
+    A run cannot reach past the next line with the same opening, so the work stays linear in the text.
+    Only the documents that have such an opening are brought into canonical form again.
+    """
+    leads = aggregate(openings, ROW_KEY, "collect_set(struct(opening, size)) AS leads")
+    leads = Counted(leads, rows="coalesce(sum(size(leads)), 0)")
+    texts = with_row_facts(documents.selectExpr("doc_id", TEXT_HASH, "text"), leads.broadcast_if_few(leads.rows))
+    sought = _canonical_lines(texts.where("leads IS NOT NULL"), *ROW_KEY, "leads").selectExpr("*", "inline(leads)")
+    before_opening = "concat(' (?=', array_join(split(opening, ''), ' *+'), ')')"
+    onwards = sought.selectExpr("*", f"explode(split(array_join(lines, ' '), {before_opening})) AS onward")
+    passage = "regexp_extract(onward, concat('^(?: *+[^ ]){', size, '}+(?= |$)'), 0)"
+    return onwards.selectExpr(*ROW_KEY, f"sha2(replace({passage}, ' ', ''), 256) AS digest")
+
+
 def _canonical_lines(texts: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep``, and each line of ``text`` as its bare letters and digits in canonical spelling."""
     bare = f"regexp_replace(lower(coalesce(text, '')), r'(?md)^(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})', '')"

@@ -62,3 +62,18 @@ def test_the_query_finds_every_notice_that_stands_on_a_line(spark, data_dir):
     )
     assert any(names for _, names in expected)
     assert bag(queries.document_licenses(spark, data_dir), "doc_id", "licenses") == expected
+
+
+def test_licences_of_several_paragraphs_are_found_within_longer_texts(make_table):
+    def header(license_id):
+        return "# " + FULL_TEXTS[license_id][0].replace("\n", "\n# ").replace(". ", ".\n#\n# ")
+
+    texts = {
+        f"#!/bin/sh\n# Copyright 2020 Nobody\n{header('MIT')}\necho done": "MIT",
+        f"Notices\n\n{header('BSD-2-Clause')}\n{header('BSD-3-Clause')}\nThe end": "BSD-2-Clause BSD-3-Clause",
+        f"{header('Apache-2.0')}\nimport os": "Apache-2.0",
+        f"{header('MIT').replace('free of charge', 'for a charge')}\nimport os": "",
+    }
+    found = scan_licenses(make_table([*enumerate(texts)] * 2)).sort("doc_id").collect()
+    assert [" ".join(row.licenses) for row in found] == list(texts.values())
+    assert not any(row.whole_text_license for row in found)
