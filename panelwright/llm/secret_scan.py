@@ -47,11 +47,11 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """The same rows and columns, with each stretch of ``text`` that spans cover replaced by ``mask``."""
+    """The same rows and columns, with each secret in ``text`` replaced by ``mask``. An assignment keeps its name."""
 
     def redacted(text: str) -> str | None:
         kept, covered = [], 0
-        for _, start, end, _ in find_secrets(text):
+        for _, start, end, _ in find_secrets(text, values_only=True):
             if start >= covered:
                 kept.append(text[covered:start])
             covered = max(covered, end)
@@ -60,13 +60,14 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return documents.withColumn("text", F.coalesce(per_text(redacted, "string"), F.col("text")))
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, values_only: bool = False) -> list[Span]:
     """Each secret's kind, start, exclusive end and confirmed format, in code points and ordered by start and kind.
 
-    Matches of one pattern do not overlap, but spans of different kinds may. The span of an assignment is its value.
+    Matches of one pattern do not overlap, but spans of different kinds may. The span of an assignment runs from its
+    name to the end of its value, or covers just the value with ``values_only``.
     """
     spans: list[Span] = [
-        (kind, *match.span(group), None)
+        (kind, *match.span(group if values_only else 0), None)
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

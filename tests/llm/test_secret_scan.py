@@ -106,7 +106,9 @@ def test_damaged_keys_never_raise(data, at, junk):
 
 def test_plain_patterns_count_code_points_and_drop_short_matches():
     text = f"🙂 API_KEY': '{'ab' * 8}' token=secret='x' AKIA{'Z' * 14} AKIA{'Z' * 13} toKen={'y' * 12}"
-    assert find_secrets(text) == [("assign", 13, 29, None), ("hex", 13, 29, None), ("access", 48, 66, None)]
+    others = [("hex", 13, 29, None), ("access", 48, 66, None)]
+    assert find_secrets(text) == [("assign", 2, 29, None), *others]
+    assert find_secrets(text, values_only=True) == [("assign", 13, 29, None), *others]
     assert find_secrets(f"token=secret: {'y' * 12}") == []
 
 
@@ -121,7 +123,7 @@ def test_the_query_matches_the_plain_patterns(spark, data_dir):
     expected = Counter()
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
         spans = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, pattern, group, least in patterns
         ]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(sum(spans, []), key=lambda s: s[1]))
