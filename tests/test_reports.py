@@ -58,6 +58,17 @@ def test_the_dividend_summary_covers_one_instrument_from_the_start_date(make_sto
     assert report.counts == {"n_dividends": 2, "mean_dividend": 1.5}
 
 
+def test_the_sample_summary_covers_plausible_returns_of_one_exchange(make_store):
+    growth = {A: 1.1, B: 0.7, FUND: 4.0, LONDON: 1.5}
+    store = make_store(
+        dim_exchange=[exchange("US"), exchange("LN")],
+        dim_asset=map(asset, growth),
+        raw_price_daily=[row for name, last in growth.items() for row in bars(name, "2024-01-02", [1.0, last])],
+    )
+    report = research.research_sample(store, "US", day("2024-01-01"))
+    assert report.counts == {"n_assets": 2, "mean_return": pytest.approx(-0.1)}
+
+
 def test_the_mean_market_return_skips_other_models_and_days_without_one(make_store):
     store = make_store(
         factor_return=[
