@@ -7,12 +7,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.text import literals
-from panelwright.llm import byte_bpe, exact_dedup, secret_scan, simhash, token_files, toxicity
+from panelwright.llm import byte_bpe, exact_dedup, secret_scan, sentence_pieces, simhash, token_files, toxicity
 from panelwright.llm.corpus import TEXT_HASH, read_table, vocabulary_file, with_row_facts
 from panelwright.llm.decontamination import find_contamination
+from panelwright.llm.filter_audit import audit_filters
 from panelwright.llm.language_id import identify_pages
 from panelwright.llm.language_model import fit_language_model
 from panelwright.llm.licenses import scan_licenses
+from panelwright.llm.piece_model import read_piece_model
 from panelwright.llm.sharding import SlotMapHistory, shard_index
 from panelwright.session import fresh_folder
 
@@ -20,12 +22,13 @@ SHARDS = 8
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 # The third of the documents whose labels the toxicity model never sees.
 HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 
 
 def definition(name: str) -> str:
-    """The DuckDB statement, over a view ``documents``, that gives the same rows as the query ``name``."""
+    """The DuckDB statement, over views named like the tables, that gives the same rows as the query ``name``."""
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -124,3 +127,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = simhash.find_near_copies(read_table(spark, data_dir, "documents"))
     in_hex = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
     return verdicts.selectExpr("doc_id", in_hex, "keep_id AS component_id", "group_size", "kept")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode it, and give digests of the ids and of the text."""
+    documents, model = read_table(spark, data_dir, "documents"), read_piece_model(vocabulary_file(PIECE_MODEL))
+    return sentence_pieces.encode_documents(documents, model, packed=True, round_trip=True).selectExpr(
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove from each language, step by step in all their orders, with Shapley values."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
