@@ -1,75 +1,126 @@
-"""Sliding-window moments at a cost per row that does not depend on the window's length.
+"""Sliding-window moments in one vectorised pass over sorted rows, at a cost that does not depend on the window.
 
 Spark re-aggregates a bounded frame for every row, and a difference of running totals loses its digits to any
-huge value that came before. So each series is cut into blocks as long as the window. A window is then the end of
-one block and the beginning of the next, whose running moments are merged (Chan, Golub and LeVeque 1979).
+huge value that came before. So this is the two-stack scheme (Tangwongsan, Hirzel and Schneider 2017) with both stacks
+turned over at fixed places: each series is cut into blocks as long as the window. A window is then the end of one
+block and the beginning of the next, whose running moments are merged (Chan, Golub and LeVeque 1979).
 Only values inside the window enter its result, and a constant window has moments of exactly zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from panelwright.conventions import ALL_ROWS
+# Tasks carry this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def with_trailing_moments(
     rows: DataFrame,
     key: str,
-    number: str,
-    length: int,
+    order: str,
+    length: int | Mapping[str, int],
     counts: Mapping[str, str],
     moments: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
-    """Add statistics over each row and the ``length - 1`` rows of its ``key`` that precede it.
+    """Add statistics over each row and the ``length - 1`` rows of its ``key`` that precede it by ``order``.
 
-    The column ``number`` counts the rows of a key without gaps, from zero or above. ``counts`` names the numbers
-    of non-null values of columns. ``moments`` names, for pairs of columns that are null together, the sums of
-    products of their deviations from the window's means. One shuffle by key serves all.
+    ``counts`` names the numbers of non-null values of columns. ``moments`` names, for pairs of columns that are null
+    together, the sums of products of their deviations from the window's means. ``length`` may differ by name.
+    Rows that are already partitioned by key and sorted are neither shuffled nor sorted again. A task holds one batch
+    and one window of rows, and the results do not depend on where batches end.
     """
-    centred = list(dict.fromkeys(column for pair in moments.values() for column in pair))
-    counted = dict.fromkeys([*counts.values(), *centred])
-    forwards, backwards = (f"PARTITION BY {key}, _block ORDER BY {number} {way}" for way in ("ASC", "DESC"))
-
-    def running(side: str, window: str) -> list[str]:
-        so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        offset = {x: f"{x} - {side}_origin_{x}" for x in centred}
-        return [
-            *(f"count({x}) {so_far} AS {side}_n_{x}" for x in counted),
-            *(f"sum({offset[x]}) {so_far} AS {side}_sum_{x}" for x in centred),
-            *(f"covar_pop({offset[x]}, {offset[y]}) {so_far} AS {side}_{name}" for name, (x, y) in moments.items()),
-        ]
-
-    def gap(x: str) -> str:
-        head, tail = (f"{side}_sum_{x} / {side}_n_{x}" for side in ("_head", "_tail"))
-        return f"((_head_origin_{x} - _tail_origin_{x}) + ({head} - {tail}))"
-
-    def merged(name: str, x: str, y: str) -> str:
-        within = " + ".join(f"coalesce({side}_{name} * {side}_n_{x}, 0)" for side in ("_head", "_tail"))
-        across = f"{gap(x)} * {gap(y)} * (_head_n_{x} * _tail_n_{x} / (_head_n_{x} + _tail_n_{x}))"
-        return f"{within} + IF(_head_n_{x} * _tail_n_{x} > 0, {across}, 0) AS {name}"
-
-    # Blocks are numbered downwards, so that the backward pass leaves each whole series in one order.
-    blocks = rows.selectExpr("*", f"-({number} div {length:d}) AS _block")
-    # Values are measured from the first one that a pass meets, so that nearly constant series keep all their digits.
-    origins = (
-        f"{end}({x}, true) OVER ({forwards} {ALL_ROWS}) AS {side}_origin_{x}"
-        for x in centred
-        for side, end in (("_head", "first"), ("_rest", "last"))
-    )
-    heads = blocks.selectExpr("*", *origins).selectExpr("*", *running("_head", forwards))
-    states = heads.selectExpr("*", *running("_rest", backwards))
-    newest_first = f"OVER (PARTITION BY {key} ORDER BY _block, {number} DESC)"
-    tails = (
-        f"IF(({number} + 1) % {length:d} = 0, NULL, lead({name}, {length - 1:d}) {newest_first})"
-        f" AS _tail{name.removeprefix('_rest')}"
-        for name in states.columns
-        if name.startswith("_rest_")
-    )
-    return states.selectExpr("*", *tails).selectExpr(
-        *rows.columns,
-        *(f"_head_n_{x} + coalesce(_tail_n_{x}, 0) AS {name}" for name, x in counts.items()),
-        *(merged(name, *pair) for name, pair in moments.items()),
-    )
+    lengths = dict(length) if isinstance(length, Mapping) else dict.fromkeys([*counts, *moments], length)
+    lookback = max(lengths.values()) - 1
+
+    def roll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in batches:
+            seen = pa.Table.from_batches([*earlier, batch])
+            windows = {size: _Windows(seen, size) for size in set(lengths.values())}
+            results = {name: windows[lengths[name]].count(column) for name, column in counts.items()}
+            with np.errstate(over="ignore", invalid="ignore"):
+                results |= {name: windows[lengths[name]].moment(*pair) for name, pair in moments.items()}
+            batch = batch.drop_columns("_place")
+            for name, values in results.items():
+                batch = batch.append_column(name, pa.array(values[len(seen) - len(batch) :], from_pandas=True))
+            earlier = seen.slice(max(len(seen) - lookback, 0)).to_batches()
+            yield batch
+
+    placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1 AS _place")
+    added = (*(f"bigint(NULL) AS {name}" for name in counts), *(f"double(NULL) AS {name}" for name in moments))
+    in_order = placed.sortWithinPartitions(*map(str.strip, f"{key}, {order}".split(",")))
+    return in_order.mapInArrow(roll, rows.selectExpr("*", *added).schema)
+
+
+class _Windows:
+    """Each row's window as the ``head`` of its own block and, where that falls short, the ``tail`` of the last."""
+
+    def __init__(self, rows: pa.Table, length: int) -> None:
+        place, index = rows["_place"].to_numpy(), np.arange(len(rows))
+        bounds = np.append(np.flatnonzero((place % length == 0) | (index == 0)), len(rows))
+        self._head, self._tail = _Stack(rows, bounds, 1), _Stack(rows, len(rows) - bounds[::-1], -1)
+        self._oldest = np.maximum(index - (length - 1), 0)
+        self._has_tail = (place >= length) & ((place + 1) % length > 0)
+
+    def count(self, column: str) -> np.ndarray:
+        return self._head.counts(column) + self._of_tail(self._tail.counts(column))
+
+    def moment(self, x: str, y: str) -> np.ndarray:
+        in_head, in_tail = self._head.counts(x), self._of_tail(self._tail.counts(x))
+        within = self._head.moments(x, y) + self._of_tail(self._tail.moments(x, y))
+        across = self._gap(x) * self._gap(y) * (in_head * in_tail / np.maximum(in_head + in_tail, 1))
+        return within + np.where(in_head * in_tail > 0, across, 0)
+
+    def _gap(self, column: str) -> np.ndarray:
+        (head_origin, head_mean, _), (tail_origin, tail_mean, _) = self._head.means(column), self._tail.means(column)
+        return (head_origin - self._of_tail(tail_origin)) + (head_mean - self._of_tail(tail_mean))
+
+    def _of_tail(self, backwards: np.ndarray) -> np.ndarray:
+        return np.where(self._has_tail, backwards[::-1][self._oldest], 0)
+
+
+class _Stack:
+    """Running statistics from one end of each block. They are in the order of the ``step``: forwards or backwards."""
+
+    def __init__(self, rows: pa.Table, bounds: np.ndarray, step: int) -> None:
+        self._rows, self._bounds, self._step = rows, bounds, step
+        self.counts, self.means = cache(self._counts), cache(self._means)
+
+    def moments(self, x: str, y: str) -> np.ndarray:
+        """Welford's increments, which are summed without any subtraction of large totals."""
+        seen = self.counts(x)
+        return self._running(self.means(x)[2] * self.means(y)[2] * (seen / np.maximum(seen - 1, 1)))
+
+    def _counts(self, column: str) -> np.ndarray:
+        return self._running(np.isfinite(self._values(column)).astype(np.int64))
+
+    def _means(self, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block's first value, the mean so far as measured from it, and each value's deviation from that mean.
+
+        Measuring from the first value lets a nearly constant series keep all its digits.
+        """
+        values = self._values(column)
+        is_present = np.isfinite(values)
+        present = np.append(np.flatnonzero(is_present), len(values) - 1)
+        origins = np.repeat(values[present[np.searchsorted(present, self._bounds[:-1])]], np.diff(self._bounds))
+        offsets = np.where(is_present, values - origins, 0)
+        means = self._running(offsets) / np.maximum(self.counts(column), 1)
+        return origins, means, np.where(is_present, offsets - means, 0)
+
+    def _values(self, column: str) -> np.ndarray:
+        return self._rows[column].cast(pa.float64()).to_numpy()[:: self._step]
+
+    def _running(self, values: np.ndarray) -> np.ndarray:
+        sums = np.empty_like(values)
+        for first, beyond in pairwise(self._bounds.tolist()):
+            values[first:beyond].cumsum(out=sums[first:beyond])
+        return sums

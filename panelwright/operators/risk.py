@@ -2,7 +2,8 @@
 
 Volatility uses daily returns over a year. Correlation uses overlapping three-day log returns over five
 years, which offsets markets that close at different times. Windows count an instrument's bars on the days
-its market has a value. The bars are shuffled once, by instrument, and the market series joins them there.
+its market has a value. The bars are shuffled and sorted once, by instrument. The market series joins them there, and
+both windows are rolled in one pass.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def market_series(factors: DataFrame, exchanges: DataFrame, betas: BetaSettings
 def paired_with_market(
     returns: DataFrame, regions: DataFrame, market: DataFrame, min_bars: int, series: Sequence[str] = _PER_INSTRUMENT
 ) -> DataFrame:
-    """The daily returns on their market's days, numbered as ``bar_number``, for instruments with enough of them.
+    """The daily returns on their market's days, for instruments with enough of them.
 
     ``regions`` gives each ``asset_id`` its ``region``. If it gives several, ``series`` names its key columns.
     """
@@ -87,7 +88,6 @@ def paired_with_market(
         f"{_three_day_sum('log_growth', by_date)} AS r3_stock",
         "r3_mkt",
         "sigma_m",
-        f"row_number() OVER ({by_date}) AS bar_number",
         f"count(*) OVER ({by_date} {ALL_ROWS}) AS n_bars",
     )
     return paired.where(is_long_enough).drop("n_bars")
@@ -100,17 +100,14 @@ def rolling_statistics(
 
     ``n_daily`` and ``n_3day`` count the instrument's returns in the two windows. Nothing is annualised.
     """
-    key = ", ".join(series)
-    counts, moments = {"n_daily": "ret_excess"}, {"rr": ("ret_excess", "ret_excess")}
-    year = with_trailing_moments(paired, key, "bar_number", betas.vol_window, counts, moments).selectExpr(
-        *paired.columns,
+    pairs = paired.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
+    counts = {"n_daily": "ret_excess", "n_3day": "r3_stock", "n_pairs": "x"}
+    moments = {"rr": ("ret_excess", "ret_excess"), "xx": ("x", "x"), "yy": ("y", "y"), "xy": ("x", "y")}
+    lengths = {name: betas.vol_window if name in ("n_daily", "rr") else betas.corr_window for name in counts | moments}
+    return with_trailing_moments(pairs.drop("r3_mkt"), ", ".join(series), "date", lengths, counts, moments).selectExpr(
+        *(name for name in paired.columns if name != "r3_mkt"),
         "int(n_daily) AS n_daily",
         f"IF(n_daily >= {betas.vol_min_obs}, sqrt(rr / (n_daily - 1)), NULL) AS sigma_i",
-    )
-    pairs = year.selectExpr("*", "IF(r3_mkt IS NULL, NULL, r3_stock) AS x", "IF(r3_stock IS NULL, NULL, r3_mkt) AS y")
-    counts, moments = {"n_3day": "r3_stock", "n_pairs": "x"}, {"xx": ("x", "x"), "yy": ("y", "y"), "xy": ("x", "y")}
-    return with_trailing_moments(pairs, key, "bar_number", betas.corr_window, counts, moments).selectExpr(
-        *year.columns,
         "int(n_3day) AS n_3day",
         f"IF(n_pairs >= {betas.corr_min_obs}, try_divide(xy, sqrt(xx) * sqrt(yy)), NULL) AS rho_im",
     )

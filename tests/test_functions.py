@@ -91,6 +91,26 @@ def test_rolling_moments_keep_their_digits_after_two_spikes_and_when_nearly_cons
         assert rho == pytest.approx(statistics.correlation(x, y), rel=0, abs=1e-9)
 
 
+def test_rolling_moments_of_two_lengths_do_not_depend_on_the_batches(spark, configure):
+    rng = random.Random(5)
+    places = ((k, p) for k in range(9) for p in range(k * 9 + 40))
+    values = [(k, p, rng.choice([None, 0.1, rng.gauss(0, 1)]) if k else 0.1) for k, p in places]
+    rows = frame(spark, "k int, p int, x double", values)
+
+    def rolled(batch_rows):
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+        lengths, moments = {"n": 1, "short": 4, "long": 30}, dict.fromkeys(("short", "long"), ("x", "x"))
+        return rows_of(with_trailing_moments(rows, "k", "p", lengths, {"n": "x"}, moments))
+
+    result = rolled(7)
+    assert result == rolled(10_000)
+    series = {k: [x for key, _, x in values if key == k] for k in range(9)}
+    for k, p, x, n, *found in result:
+        windows = ([x for x in series[k][max(p + 1 - size, 0) : p + 1] if x is not None] for size in (4, 30))
+        expected = [len(window) * statistics.pvariance(window or [0]) for window in windows]
+        assert n == (x is not None) and found == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 @pytest.mark.parametrize("length", [2, 7, 50])
 def test_rolling_moments_equal_those_of_each_window(spark, length):
     rng = random.Random(length)
