@@ -22,17 +22,18 @@ from panelwright.plans.universe import build_universe
 from panelwright.session import concurrently
 from panelwright.settings import SAMPLE_END
 from panelwright.sources import legacy
-from panelwright.sources.landing import read_landing_folder
+from panelwright.sources.landing import list_responses, read_responses
 from panelwright.store import Store, Written
 
 LOADED_TABLES = (tables.ASSETS, tables.PRICES, tables.SPLITS, tables.DIVIDENDS, tables.FX, tables.FACTORS, tables.MACRO)
 
 
 def land_files(store: Store, folder: str) -> Report:
-    """Add the response files in a landing folder to the payload table, each arrival once."""
-    earliest = ["fetched_at IS NULL", "fetched_at", "source_key"]
-    files = first_per_key(read_landing_folder(store.spark, folder), tables.PAYLOADS.key, earliest)
-    added = store.insert_new(tables.PAYLOADS, files)
+    """Add the response files in a landing folder to the payload table, each arrival once. Only new files are read."""
+    earliest = ["n_bytes = 0", "fetched_at", "path"]
+    listed = first_per_key(list_responses(store.spark, folder), tables.PAYLOADS.key, earliest)
+    unseen = listed.join(store.read(tables.PAYLOADS), "arrival", "left_anti")
+    added = store.append(tables.PAYLOADS, read_responses(unseen, folder))
     return Report("land_files", added.rows, {"added": added.counts["rows"]})
 
 
@@ -120,7 +121,7 @@ def migrate_legacy_csv(store: Store, folder: str | None = None, as_of: date = SA
 
 
 def compact_table(store: Store, table: str) -> Report:
-    """Rewrite a table that many loads have added to, with one folder per partition. Its old folders fall out of use."""
+    """Rewrite a table that many loads have added to, as a single folder. Its old folders fall out of use."""
     chosen = {known.name: known for known in tables.ALL_TABLES}[table]
     written = store.compact(chosen)
     return Report("compact_table", written.rows, {**written.counts, "folders_in_use": store.folders_in_use(chosen)})

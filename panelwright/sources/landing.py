@@ -1,47 +1,121 @@
-"""Response files as a downloader leaves them."""
+"""Response files as a downloader leaves them.
+
+The layout is ``vintage_id=<id>/data_type=<type>/exchange_code=<code>/<arrival>_<key>.<json|csv|zip>``, where the
+key is URL-encoded and feeds without an exchange use the code ``-``. Files that are named otherwise are no responses,
+so a download should get its name only once it is complete.
+
+There are millions of small files, and Spark's own file sources list them all on the driver and skip the empty ones.
+Here the driver sees only the folders. Tasks list them, and other tasks read the files that are still wanted.
+The folder must be one that ``pyarrow.fs`` can open: a shared mount, HDFS or an object store.
+"""
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from panelwright.functions.joins import spread
+
+# Tasks carry this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FOLDER_LEVELS = ("vintage_id", "data_type", "exchange_code")
 
 _FILE_NAME = r"r'^(\d+)_(.+)\.(json|csv|zip)$'"
-_FILE_SCHEMA = """path string, modificationTime timestamp, length bigint, content binary,
-    vintage_id string, data_type string, exchange_code string"""
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One payload row per file. An empty file is a failed response, without a ``fetched_at``.
-
-    The layout is ``vintage_id=<id>/data_type=<type>/exchange_code=<code>/<arrival>_<key>.<json|csv|zip>``,
-    where the key is URL-encoded and feeds without an exchange use the code ``-``. Files that are named otherwise
-    are no responses, so a download should get its name only once it is complete.
-    """
-    arrival, key, extension = (f"regexp_extract(file_name, {_FILE_NAME}, {group})" for group in (1, 2, 3))
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    files = files.unionByName(_empty_files(files), allowMissingColumns=True)
+class LandingFolders(DataSource):
+    """The files of a landing folder without their contents, in one partition per campaign, feed and exchange."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing_folders"
+
+    def schema(self) -> str:
+        levels = ", ".join(f"{level} string" for level in FOLDER_LEVELS)
+        return f"path string, n_bytes bigint, modified_micros bigint, {levels}"
+
+    def reader(self, schema: object) -> DataSourceReader:
+        return _FolderLister(self.options["path"])
+
+
+class _FolderLister(DataSourceReader):
+    def __init__(self, location: str) -> None:
+        self._location = location
+
+    def partitions(self) -> list[InputPartition]:
+        system, root = _file_system(self._location)
+        folders = [root]
+        for level in FOLDER_LEVELS:
+            entries = (entry for folder in folders for entry in system.get_file_info(fs.FileSelector(folder)))
+            folders = [entry.path for entry in entries if not entry.is_file and entry.base_name.startswith(f"{level}=")]
+        return [InputPartition(folder) for folder in sorted(folders)]
+
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is not None:
+            labels = [unquote(name.partition("=")[2]) for name in partition.value.split("/")[-len(FOLDER_LEVELS) :]]
+            for entry in _file_system(self._location)[0].get_file_info(fs.FileSelector(partition.value)):
+                if entry.is_file:
+                    yield entry.path, entry.size, entry.mtime_ns // 1000, *labels
+
+
+def list_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per response file, empty ones included, with its ``path`` and all that a payload has but its content."""
+    spark.dataSource.register(LandingFolders)
+    files = spark.read.format(LandingFolders.name()).load(folder)
     files = files.selectExpr("*", "substring_index(path, '/', -1) AS file_name").where(f"file_name RLIKE {_FILE_NAME}")
+    arrival, key = (f"regexp_extract(file_name, {_FILE_NAME}, {group})" for group in (1, 2))
     return files.selectExpr(
         f"bigint({arrival}) AS arrival",
         "data_type",
         "nullif(exchange_code, '-') AS exchange_code",
         f"coalesce(try_url_decode({key}), {key}) AS source_key",
-        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        "CAST(timestamp_micros(modified_micros) AS timestamp_ntz) AS fetched_at",
         "vintage_id",
-        f"IF({extension} = 'zip', NULL, make_valid_utf8(string(content))) AS body",
-        f"IF({extension} = 'zip', content, NULL) AS archive",
+        "path",
+        "n_bytes",
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files that Spark has listed for a scan but gives no row for. No content is read to find them."""
-    listing = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    place = "substring_index(path, '/', -4) AS place"
-    listed = files.sparkSession.createDataFrame(listing).selectExpr("path", place)
-    folders = (
-        f"try_url_decode(replace(regexp_extract(place, '{name}=([^/]*)', 1), '+', '%2B')) AS {name}"
-        for name in ("vintage_id", "data_type", "exchange_code")
+def read_responses(listed: DataFrame, folder: str) -> DataFrame:
+    """The payloads of some :func:`list_responses` of ``folder``. A full folder's files are read by all tasks."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _file_system(folder)
+        for batch in batches:
+            contents, held = [], 0
+            for beyond, path in enumerate(batch["path"].to_pylist(), start=1):
+                with system.open_input_stream(path, compression=None) as file:
+                    contents.append(file.readall())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or beyond == len(batch):
+                    yield batch[beyond - len(contents) : beyond].append_column("content", pa.array(contents))
+                    contents, held = [], 0
+
+    files = spread(listed, "path").mapInArrow(read, listed.selectExpr("*", "binary(NULL) AS content").schema)
+    return files.selectExpr(
+        "* EXCEPT (path, n_bytes, content)",
+        "IF(endswith(path, '.zip'), NULL, make_valid_utf8(string(content))) AS body",
+        "IF(endswith(path, '.zip'), content, NULL) AS archive",
     )
-    return listed.join(files.selectExpr(place), "place", "left_anti").selectExpr("path", "X'' AS content", *folders)
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One payload row per response file. An empty file has an empty body, which every loader grades as failed."""
+    return read_responses(list_responses(spark, folder), folder)
+
+
+def _file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the path within it. Hadoop's spellings are understood too."""
+    if re.match(r"(?!file:)\w+://", location):
+        return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+    return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", location)
