@@ -30,8 +30,8 @@ from panelwright.plans import (
 from panelwright.queries.catalogue import QUERIES
 from panelwright.session import build_session
 from panelwright.settings import Anchors, DateRange, load_settings
-from panelwright.store import Layout, Store
-from panelwright.streaming import bars, progress
+from panelwright.store import Store
+from panelwright.streaming import bars, months, progress
 from panelwright.streaming.inbox import Inbox
 
 JOBS: tuple[Callable[..., Any], ...] = (
@@ -85,7 +85,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     research.classify_delistings,
     bars.stream_bulk_prices,
     bars.stream_clean_prices,
-    bars.stream_monthly_returns,
+    months.stream_monthly_returns,
     progress.stream_load_progress,
 )
 
@@ -94,10 +94,6 @@ def _date_range(text: str) -> DateRange:
     return DateRange(*map(date.fromisoformat, text.split("..")))
 
 
-def _layout(text: str) -> Layout:
-    return Layout(*map(int, text.split(",")))
-
-
 def _anchors(text: str) -> Anchors:
     asset_id, day, factor = text.rsplit(",", 2)
     return Anchors(asset_id, date.fromisoformat(day), float(factor))
@@ -134,7 +130,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelwright", description="Build and check an equity research database.")
     parser.add_argument("--store", required=True, help="the folder that holds the store")
     parser.add_argument("--seed", help="a read-only folder of <table>.parquet that the store's tables start as")
-    parser.add_argument("--layout", type=_layout, metavar="GROUPS,YEARS", help="how to partition large tables anew")
     parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of the result")
     parser.add_argument("--output", help="a new folder to write the result to as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -162,7 +157,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
     root, seed, shown, output = (options.pop(name) for name in ("store", "seed", "show", "output"))
-    store = Store(spark, root, seed, options.pop("layout"))
+    store = Store(spark, root, seed)
     try:
         rows = QUERIES[options["query"]](spark, root) if "query" in options else _run(store, **options)
     except acceptance.BuildRejected as rejection:

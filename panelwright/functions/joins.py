@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.frames import aggregate, observed
-from panelwright.session import pinned
+from panelwright.session import pinned, shuffle_partitions
 
 BROADCAST_SOURCE_BYTES = 32 * 1024 * 1024
 BROADCAST_ROWS = 500_000
@@ -16,9 +16,9 @@ SALTS = 256
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table behind ``rows``, from file listings alone; huge if unknown."""
+    """The stored size of all the scans behind ``rows``, from file listings alone; huge if unknown."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def broadcast_if_small(lookup: DataFrame, growth: int = 1) -> DataFrame:
@@ -59,7 +59,7 @@ class Counted:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Spread rows that are about to be multiplied over all shuffle partitions; Spark sizes tasks by their input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.expr(key))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.expr(key))
 
 
 def salt(spread_by: str) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.conventions import MONTH
 from panelwright.functions.daymask import day_masks
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import Counted, as_build_side, source_bytes
@@ -31,37 +32,51 @@ def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     An update is small next to the table that it joins, so the table's keys are never shuffled one by one.
     Few incoming keys are broadcast to its scan. For many, its dates are first packed into monthly masks.
     """
-    stored_keys = stored.selectExpr(*key)
     if source_bytes(stored) <= SMALL_TABLE_BYTES:
-        return incoming.join(stored_keys, list(key), "left_anti")
+        return incoming.join(stored.selectExpr(*key), list(key), "left_anti")
     batch = KeyedBatch(incoming, key)
     if batch.is_few or "date" not in key:
-        return batch.rows.join(batch.narrow(stored_keys), list(key), "left_anti")
+        return batch.rows.join(batch.narrow(stored).selectExpr(*key), list(key), "left_anti")
     series = [name for name in key if name != "date"]
-    months = batch.rows.selectExpr("*", "trunc(date, 'month') AS month")
-    masked = months.join(day_masks(batch.in_range(stored_keys), series), [*series, "month"], "left")
+    months = batch.rows.selectExpr("*", MONTH)
+    masked = months.join(day_masks(batch.in_range(stored), series), [*series, "month"], "left")
     return masked.where("days IS NULL OR bit_get(days, dayofmonth(date)) = 0").selectExpr(*incoming.columns)
 
 
 class KeyedBatch(Counted):
-    """Rows whose number and key range are known, used to read little of a large table."""
+    """Rows whose number, key range and months are known, used to read little of a large table."""
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        super().__init__(rows, **{f"{end}_{name}": f"string({end}({name}))" for name in key for end in ("min", "max")})
+    def __init__(self, rows: DataFrame, key: Sequence[str], /, **measures: str) -> None:
+        measures |= {f"{end}_{name}": f"string({end}({name}))" for name in key for end in ("min", "max")}
+        for day in {"date", "month"}.intersection(key):
+            measures["months"] = f"array_join(collect_set(string(trunc({day}, 'month'))), ' ')"
+        super().__init__(rows, **measures)
         self._types = {name: kind for name, kind in rows.dtypes if name in key}
 
     def in_range(self, table: DataFrame) -> DataFrame:
-        """Limit ``table`` to the batch's range in every key column, which lets its scan skip whole files."""
-        limits = (
+        """Limit ``table`` to the batch's range in every key column, and its ``month`` to the batch's months.
+
+        From these plain filters Spark prunes monthly partitions, and skips files by their statistics.
+        """
+        limits = [
             f"{name} {comparison} CAST({literal(limit)} AS {kind})"
             for name, kind in self._types.items()
             for comparison, limit in ((">=", self.counts[f"min_{name}"]), ("<=", self.counts[f"max_{name}"]))
             if limit is not None
-        )
+        ]
+        if self.counts.get("months") and "month" in table.columns:
+            limits.append(f"month IN ({', '.join(f'DATE {literal(m)}' for m in self.counts['months'].split())})")
         return table.where(" AND ".join(limits) or "false")
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` with a key in the batch."""
-        key, candidates = list(self._types), self.in_range(table)
-        keys = self.rows.selectExpr(*key)
-        return candidates.join(F.broadcast(keys) if self.is_few else as_build_side(keys), key, "left_semi")
+        return self.in_range(table).join(self._keys, list(self._types), "left_semi")
+
+    def without(self, table: DataFrame) -> DataFrame:
+        """The other rows of ``table``."""
+        return table.join(self._keys, list(self._types), "left_anti")
+
+    @property
+    def _keys(self) -> DataFrame:
+        keys = self.rows.selectExpr(*self._types)
+        return F.broadcast(keys) if self.is_few else as_build_side(keys)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 _WORD = r"r'[\p{L}\p{Nd}]+'"
 
@@ -17,6 +17,12 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def is_among(value: str, texts: Collection[str | None]) -> str:
+    """Whether ``value`` is one of ``texts``, which may be none at all, or include None for null."""
+    named = literals(sorted(text for text in texts if text is not None))
+    return f"({f'{value} IN ({named})' if named else 'false'}{f' OR {value} IS NULL' if None in texts else ''})"
+
+
 def words(text: str) -> str:
     """The upper-cased runs of Unicode letters and digits. Null text has none."""
     return f"regexp_extract_all(upper(coalesce({text}, '')), {_WORD}, 0)"

@@ -58,7 +58,7 @@ def _build_daily_layer(store: Store, settings: Settings) -> Report:
     bars = with_instrument(data.bars_with_total_returns, data.assets, "exchange_code")
     cleaned = cleaning.with_daily_returns(bars, settings.screens)
     screened = screens.with_screen_flags(cleaned, data[tables.EXCHANGES], settings.screens)
-    written = store.replace(tables.DAILY_LAYER, screened, tally=screens.SCREEN_COUNTS)
+    written = data.replace(tables.DAILY_LAYER, screened, tally=screens.SCREEN_COUNTS)
     return Report("daily layer", written.rows, written.counts)
 
 

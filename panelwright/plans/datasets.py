@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import wraps
 from threading import Lock
-from typing import Any
+from typing import Any, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +31,10 @@ from panelwright.operators import (
     total_return,
 )
 from panelwright.operators.universe import outside, with_factor_region, with_instrument
+from panelwright.plans.freshness import is_current, origin
 from panelwright.session import pinned
 from panelwright.settings import Settings
-from panelwright.store import Store
+from panelwright.store import Extras, Store, Written
 from panelwright.tables import Table
 
 
@@ -54,8 +55,8 @@ def _dataset(derive: Callable[[Datasets], Any]) -> property:
 class Datasets:
     """The tables of a store and everything that follows from them, as DataFrames.
 
-    A derived table is read from the store only if it was built for all the exchanges asked for, and none of its
-    inputs has changed since. Otherwise it is computed from the raw tables, as are those in ``rebuilding``.
+    A derived table is read from the store only if it was built for all the exchanges asked for, with these
+    settings, and none of its inputs has changed there since. Otherwise it is derived, as are those in ``rebuilding``.
     ``exchanges`` and the condition ``instruments`` narrow the instruments, and with them the bars, before
     anything is shuffled. ``shared`` names the properties that several actions will read, which are then computed
     once into a checkpoint.
@@ -98,6 +99,23 @@ class Datasets:
         narrowed._read = self._read
         return narrowed
 
+    def is_stored(self, table: Table) -> bool:
+        """Whether a derived table is read from the store."""
+        return table not in self._rebuilding and is_current(self.store, table, self.settings, self._exchange_codes)
+
+    def replace(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
+        """Store ``rows``, derived from these datasets, in place of the table's rows of their exchanges."""
+        return self._vouched(table, self.store.replace(table, rows, self._exchange_codes, **extras))
+
+    def upsert(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
+        """Store ``rows``, derived from these datasets, in place of the table's rows with the same keys."""
+        return self._vouched(table, self.store.upsert(table, rows, **extras))
+
+    def narrowed(self, table: Table) -> DataFrame:
+        """The stored rows of the chosen instruments."""
+        is_whole = self._exchange_codes is None and self._instruments is None
+        return self[table] if is_whole or "asset_id" not in table.types else self._chosen.narrow(self[table])
+
     @_dataset
     def assets(self) -> DataFrame:
         return where_in(self[tables.ASSETS], "exchange_code", self._exchange_codes).where(self._instruments or "true")
@@ -115,7 +133,7 @@ class Datasets:
     @_dataset
     def prices(self) -> DataFrame:
         """The raw bars."""
-        return self._narrowed(tables.PRICES)
+        return self.narrowed(tables.PRICES)
 
     @_dataset
     def bars(self) -> DataFrame:
@@ -170,12 +188,14 @@ class Datasets:
 
     @_dataset
     def panel(self) -> DataFrame:
-        """The research panel. Its months and its betas come from one scan and one shuffle of the bars."""
+        """The research panel. The stored cleaned bars are not shuffled for it, and raw ones once."""
 
         def derive() -> DataFrame:
-            listed = self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})")
-            bars = returns.by_instrument(listed.bars)
-            daily = cleaning.with_daily_returns(bars, self.settings.screens)
+            if self.is_stored(tables.CLEAN_PRICES):
+                bars = daily = outside(self.clean_prices, NON_PANEL_EXCHANGES)
+            else:
+                bars = returns.by_instrument(self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})").bars)
+                daily = cleaning.with_daily_returns(bars, self.settings.screens)
             return panel.monthly_panel(
                 returns.monthly_returns(bars, as_build_side(self.assets)),
                 risk.monthly_betas(daily, self.regions, self.market_series, self.settings.betas),
@@ -293,12 +313,12 @@ class Datasets:
         return self._stored_or(tables.ENTITY_PANEL, derive)
 
     def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        if table in self._rebuilding or not self.store.is_current(table, self._exchange_codes):
+        if not self.is_stored(table):
             return derive()
         if "exchange_code" in table.types and (self._instruments is None or "asset_id" not in table.types):
             return where_in(self[table], "exchange_code", self._exchange_codes)
-        return self._narrowed(table)
+        return self.narrowed(table)
 
-    def _narrowed(self, table: Table) -> DataFrame:
-        is_whole = self._exchange_codes is None and self._instruments is None
-        return self[table] if is_whole or "asset_id" not in table.types else self._chosen.narrow(self[table])
+    def _vouched(self, table: Table, written: Written) -> Written:
+        self.store.vouch(table, origin(self.store, table, self.settings, self._exchange_codes))
+        return written

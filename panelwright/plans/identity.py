@@ -19,7 +19,7 @@ _IS_DOUBTFUL = f"confidence < {identity.ISIN_CONFIDENCE}D"
 def build_listings(store: Store) -> Report:
     """Cut the instruments' histories into listings."""
     data = Datasets(store)
-    written = store.replace(
+    written = data.replace(
         tables.LISTINGS, identity.listing_intervals(data.bars, data.assets, data[tables.SYMBOL_HISTORY])
     )
     return Report("build_listings", written.rows, written.counts)
@@ -27,9 +27,10 @@ def build_listings(store: Store) -> Report:
 
 def build_entities(store: Store) -> Report:
     """Resolve listings into permanent securities, and store the links that this rests on."""
-    matches = Datasets(store).listing_matches
+    data = Datasets(store)
+    matches = data.listing_matches
     writes = {
-        "entities": lambda: store.replace(
+        "entities": lambda: data.replace(
             tables.ENTITIES, identity.resolve_entities(matches), tally={"entities": "count_if(listing_id = entity_id)"}
         ),
         "links": lambda: store.replace(
@@ -43,8 +44,8 @@ def build_entities(store: Store) -> Report:
 
 def build_companies(store: Store) -> Report:
     """Group the securities of one issuer under a permanent company."""
-    companies = Datasets(store, rebuilding=[tables.COMPANIES]).companies
-    written = store.replace(tables.COMPANIES, companies, tally={"companies": "count_if(entity_id = company_id)"})
+    data = Datasets(store, rebuilding=[tables.COMPANIES])
+    written = data.replace(tables.COMPANIES, data.companies, tally={"companies": "count_if(entity_id = company_id)"})
     return Report("build_companies", written.rows, written.counts)
 
 
@@ -54,7 +55,7 @@ def build_entity_panel(store: Store, settings: Settings = Settings(), run_id: st
     def write_panel() -> Report:
         data = Datasets(store, settings, rebuilding=[tables.ENTITY_PANEL])
         tally = {"with_size": "count(mktcap_beg)", "with_delisting_return": "count(delisting_return)"}
-        written = store.replace(tables.ENTITY_PANEL, data.entity_panel, tally=tally)
+        written = data.replace(tables.ENTITY_PANEL, data.entity_panel, tally=tally)
         return Report("entity panel", written.rows, written.counts)
 
     stages = {

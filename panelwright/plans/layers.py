@@ -15,14 +15,14 @@ from panelwright.plans.prices import merge_staged_prices
 from panelwright.plans.report import Report, save_sections
 from panelwright.session import pinned
 from panelwright.settings import Settings
-from panelwright.store import ALL_EXCHANGES, Store
+from panelwright.store import Store
 
 
 def build_calendar(store: Store, exchanges: Sequence[str] | None = None) -> Report:
     """Infer the exchanges' trading days from the raw bars, replacing the stored days that it covers."""
     data = Datasets(store, exchanges=exchanges, rebuilding=[tables.CALENDAR])
     tally = {"trading_days": "count_if(is_trading_day)"}
-    written = store.upsert(tables.CALENDAR, data.calendar, covers=_covered(exchanges), tally=tally)
+    written = data.upsert(tables.CALENDAR, data.calendar, tally=tally)
     sections = save_sections(store, {"Calendars": calendars.calendar_spans(written.rows)})
     return Report("build_calendar", written.rows, written.counts, sections)
 
@@ -30,7 +30,7 @@ def build_calendar(store: Store, exchanges: Sequence[str] | None = None) -> Repo
 def clean_prices(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
     """Build the cleaned bars of some exchanges or all, and leave the others as stored."""
     data = Datasets(store, settings, exchanges, rebuilding=[tables.CLEAN_PRICES])
-    written = store.replace(tables.CLEAN_PRICES, data.clean_prices, exchanges, tally=FLAG_COUNTS)
+    written = data.replace(tables.CLEAN_PRICES, data.clean_prices, tally=FLAG_COUNTS)
     return Report("clean_prices", written.rows, written.counts)
 
 
@@ -42,14 +42,15 @@ def refresh_exchange(store: Store, exchange: str, settings: Settings = Settings(
 
 def clean_fx(store: Store) -> Report:
     """Build the cleaned exchange rates."""
-    written = store.replace(tables.CLEAN_FX, Datasets(store, rebuilding=[tables.CLEAN_FX]).clean_fx)
+    data = Datasets(store, rebuilding=[tables.CLEAN_FX])
+    written = data.replace(tables.CLEAN_FX, data.clean_fx)
     return Report("clean_fx", written.rows, written.counts)
 
 
 def build_panel(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
     """Build the monthly research panel of some exchanges or all, and leave the others as stored."""
     data = Datasets(store, settings, exchanges, rebuilding=[tables.PANEL])
-    written = store.replace(tables.PANEL, data.panel, exchanges, tally={"with_beta": "count(beta_local)"})
+    written = data.replace(tables.PANEL, data.panel, tally={"with_beta": "count(beta_local)"})
     sections = save_sections(store, {"Panel": panel.panel_profile(written.rows)})
     return Report("build_panel", written.rows, written.counts, sections)
 
@@ -61,7 +62,7 @@ def score_quality(
     data = Datasets(store, replace(settings, as_of=as_of or settings.as_of), exchanges, [tables.QUALITY_SCORES])
     total = "IF(dimension = 'total', score, NULL)"
     tally = {f"{name}_total": f"{name}({total})" for name in ("mean", "median", "min", "max")}
-    written = store.upsert(tables.QUALITY_SCORES, data.quality_scores, covers=_covered(exchanges), tally=tally)
+    written = data.upsert(tables.QUALITY_SCORES, data.quality_scores, tally=tally)
     return Report("score_quality", written.rows, written.counts)
 
 
@@ -104,7 +105,7 @@ def build_delisting_returns(store: Store, settings: Settings = Settings()) -> Re
     """Give every delisted instrument its final return, imputing those of failed firms."""
     data = Datasets(store, settings, rebuilding=[tables.DELISTING_RETURNS])
     tally = {flag: f"count_if(delisting_flag = '{flag}')" for flag in ("realized", "imputed", "missing")}
-    written = store.replace(tables.DELISTING_RETURNS, data.delisting_returns, tally=tally)
+    written = data.replace(tables.DELISTING_RETURNS, data.delisting_returns, tally=tally)
     return Report("build_delisting_returns", written.rows, written.counts)
 
 
@@ -114,7 +115,3 @@ def flag_return_tails(store: Store, lower: float = 0.01, upper: float = 0.99) ->
     written = store.replace(tables.TAIL_FLAGS, flags, tally={"flagged": "count(tail)"})
     sections = save_sections(store, {"Sensitivity": distribution.winsor_sensitivity(written.rows)})
     return Report("flag_return_tails", written.rows, written.counts, sections)
-
-
-def _covered(exchanges: Sequence[str] | None) -> Sequence[str]:
-    return [ALL_EXCHANGES] if exchanges is None else exchanges

@@ -14,8 +14,8 @@ from panelwright.functions.keyed import first_per_key
 from panelwright.operators.cleaning import first_versions
 from panelwright.operators.universe import match_tickers, not_blacklisted, outside
 from panelwright.plans.report import Report, save_sections
+from panelwright.session import pinned
 from panelwright.sources import market_data
-from panelwright.sources.records import of_type
 from panelwright.store import Store
 
 
@@ -33,17 +33,20 @@ def bulk_update_prices(store: Store, exchanges: Sequence[str] | None = None, day
     files = where_in(bulk_files(store, store.read(tables.PAYLOADS)), "exchange_code", exchanges)
     if day is not None:
         files = files.where(f"startswith(source_key, '{day:%Y-%m-%d}')")
+    files = pinned(files)
     added = store.insert_new(tables.PRICES, bulk_bars(store, files))
 
     received = aggregate(market_data.read_bulk_bars(files), ["exchange_code"], "count(*) AS received")
     per_exchange = received.join(aggregate(added.rows, ["exchange_code"], "count(*) AS added"), "exchange_code", "left")
-    details = {"Bars per exchange": per_exchange.fillna(0), "Failed files": market_data.failed_responses(files)}
+    failed = files.where("entries IS NULL").selectExpr(*market_data.RESPONSE_LABELS)
+    details = {"Bars per exchange": per_exchange.fillna(0), "Failed files": failed}
     return Report("bulk_update_prices", added.rows, {"added": added.counts["rows"]}, save_sections(store, details))
 
 
 def bulk_files(store: Store, payloads: DataFrame) -> DataFrame:
-    """The daily files of real exchanges that are not blacklisted."""
-    return not_blacklisted(outside(of_type(payloads, "bulk_prices"), PSEUDO_EXCHANGES), store.read(tables.EXCHANGES))
+    """The parsed daily files of real exchanges that are not blacklisted."""
+    wanted = not_blacklisted(outside(payloads, PSEUDO_EXCHANGES), store.read(tables.EXCHANGES))
+    return market_data.parse_bulk_files(wanted)
 
 
 def bulk_bars(store: Store, files: DataFrame) -> DataFrame:

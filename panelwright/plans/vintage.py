@@ -29,7 +29,7 @@ class PinnedStore(Store):
     """
 
     def __init__(self, store: Store, vintage: str) -> None:
-        super().__init__(store.spark, store.root.location, layout=store.layout)
+        super().__init__(store.spark, store.root.location)
         self.vintage = vintage
 
     def read(self, table: Table) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.sources.records import of_type
 from panelwright.store import Store
-from panelwright.streaming import bars, progress
+from panelwright.streaming import bars, months, progress
 from panelwright.streaming.inbox import replay
 
 BATCHES = 3
@@ -32,7 +32,8 @@ def stream_clean_prices(spark: SparkSession, data_dir: str, batches: int = BATCH
 def stream_monthly_returns(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Month-to-date returns and volumes of the streamed staged bars."""
     store = Store.branch(spark, data_dir)
-    bars.stream_monthly_returns(store, replay(store.read(tables.STAGED_PRICES), batches, "arrival")).awaitTermination()
+    inbox = replay(store.read(tables.STAGED_PRICES), batches, "arrival")
+    months.stream_monthly_returns(store, inbox).awaitTermination()
     return store.read(tables.MONTH_TO_DATE)
 
 

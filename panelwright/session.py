@@ -17,6 +17,8 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 # Sixty years of bars. A window keeps this many rows in a plain buffer before it turns to a spillable one.
 LONGEST_HISTORY = 16_384
+# A table has a few hundred monthly folders. Spark would start a task to list each.
+LISTING_TASKS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.windowExec.buffer.in.memory.threshold", LONGEST_HISTORY)
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config(map=dict(settings or {}))
@@ -34,6 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings. The caller's own session stays as it is."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
+        session.conf.set(name, value)
+    return session
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

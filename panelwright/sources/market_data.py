@@ -13,10 +13,13 @@ from panelwright.functions.keyed import first_per_key
 from panelwright.functions.parsing import as_date, as_number
 from panelwright.settings import DateRange
 from panelwright.sources.json_text import BODY_ELEMENTS
-from panelwright.sources.records import Field, json_entries, json_records, of_type
+from panelwright.sources.records import Field, json_entries, json_records, of_type, typed_entries
 
 DATE_FIELD = Field("date", "date")
 BAR_FIELDS = (DATE_FIELD, *(Field(name, "double") for name in tables.PRICE_FIELDS), Field("volume", "bigint"))
+RESPONSE_LABELS = ("arrival", "data_type", "exchange_code", "source_key")
+
+_BULK_FIELDS = (Field("ticker", sent_as="code"), *BAR_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -71,15 +74,20 @@ def payload_load_log(payloads: DataFrame) -> DataFrame:
 
 def failed_responses(payloads: DataFrame) -> DataFrame:
     """The payloads whose body is not a JSON array."""
-    failed = payloads.where(f"{BODY_ELEMENTS} IS NULL")
-    return failed.selectExpr("arrival", "data_type", "exchange_code", "source_key")
+    return payloads.where(f"{BODY_ELEMENTS} IS NULL").selectExpr(*RESPONSE_LABELS)
+
+
+def parse_bulk_files(payloads: DataFrame) -> DataFrame:
+    """The exchanges' daily files with their ``entries`` in place of a body. Those of a failed file are null."""
+    files = of_type(payloads, "bulk_prices")
+    return files.selectExpr("* EXCEPT (body, archive)", f"{json_entries(_BULK_FIELDS)} AS entries")
 
 
-def read_bulk_bars(payloads: DataFrame) -> DataFrame:
-    """The dated bars in the exchanges' daily files, by ticker."""
-    fields = (Field("ticker", sent_as="code"), *BAR_FIELDS)
-    bars = json_records(of_type(payloads, "bulk_prices"), fields, ["exchange_code", "fetched_at AS downloaded_at"])
-    return bars.where("date IS NOT NULL")
+def read_bulk_bars(parsed: DataFrame) -> DataFrame:
+    """The dated bars in :func:`parse_bulk_files`, by ticker."""
+    origin = ["arrival", "exchange_code", "fetched_at AS downloaded_at"]
+    # Wrapped in a function, the column gives Spark no filter to push down, which would parse each body again.
+    return typed_entries(parsed, "coalesce(entries, array())", _BULK_FIELDS, origin).where("date IS NOT NULL")
 
 
 def read_usd_rates(payloads: DataFrame, currencies: DataFrame, dates: DateRange) -> DataFrame:

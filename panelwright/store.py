@@ -3,51 +3,31 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, Self, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwright.files import Folder
-from panelwright.functions.frames import observed
-from panelwright.functions.joins import Counted
-from panelwright.functions.keyed import not_stored
+from panelwright.functions.frames import union_all
+from panelwright.functions.keyed import KeyedBatch, not_stored
 from panelwright.functions.numeric import finite
-from panelwright.session import fresh_folder
-from panelwright.tables import Table
+from panelwright.functions.text import is_among
+from panelwright.layout import DataFolder, scan_folders, write_folder
+from panelwright.session import concurrently, fresh_folder
+from panelwright.tables import ALL_TABLES, ASSETS, Table
 
 ALL_EXCHANGES = "*"
-
-_SEED_FILE = "_seed"
-# The one partition of a small table, and that of a seed's plain file, which may hold any rows.
-_UNDIVIDED = ""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How finely the large tables are partitioned. Choose more groups and fewer years as a store grows."""
-
-    exchange_groups: int = 4
-    years: int = 5
-
-    def partition(self, columns: Sequence[str]) -> str:
-        """A row's partition, from its instrument and perhaps a date. Without the date, its name is cut short."""
-        asset_id, *dates = columns
-        group = f"pmod(xxhash64(substring_index({asset_id}, ':', 1)), {self.exchange_groups:d})"
-        first_years = "".join(f", year({date}) - year({date}) % {self.years:d}" for date in dates)
-        return f"concat_ws('', 'g', {group}, '-'{first_years})"
+# A table that outgrows this many folders has the smaller half of them merged into one.
+MAX_FOLDERS = 24
 
 
 class Extras(TypedDict, total=False):
-    """What any write can do on the side.
-
-    ``keep`` names further columns to write and hand back with the rows; they are no part of the table.
-    ``tally`` names aggregates to take while writing.
-    """
+    """``keep`` names further columns to write beside the table's, and ``tally`` aggregates to take while writing."""
 
     keep: Sequence[str]
     tally: Mapping[str, str]
@@ -55,45 +35,41 @@ class Extras(TypedDict, total=False):
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, read back from its files, the counts taken meanwhile, and its folder per partition."""
+    """The rows of one write, read back from its files, the counts taken meanwhile, and its folder unless empty."""
 
     rows: DataFrame
     counts: dict[str, Any]
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Sequence[DataFolder] = ()
 
 
 @dataclass(frozen=True)
-class _Pointer:
-    """A table's folders by partition. ``built_from`` tells, by exchange, which versions of its inputs it shows."""
+class Version:
+    """A table's folders and, by exchange, a mark of its last change and what its builder says it was built from."""
 
-    folders: dict[str, list[str]]
-    layout: Layout
-    version: str = ""
-    built_from: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[DataFolder] = field(default_factory=list)
+    changes: dict[str, str] = field(default_factory=dict)
+    built_from: dict[str, str] = field(default_factory=dict)
 
 
 class Store:
-    """Partitioned Parquet tables under one root folder, for one writer at a time.
+    """Parquet tables under one root folder, for one writer at a time.
 
-    A write puts its rows in new folders and then publishes one small file that points to the table's folders.
-    So a job that stops midway leaves the table as it was, and a read is a plain scan that keeps showing the
-    version it began with. Changing stored rows rewrites the partitions that hold them, and no others.
+    A write puts its rows in a new folder and then publishes one small file that points to the table's folders.
+    So a job that stops midway leaves the table as it was, and a read keeps showing the version it began with.
 
     Until it is first written, a table is the plain ``<root>/<name>.parquet`` if that exists, else the table of
     the store's seed, else empty. The seed is another store or plain folder. It is remembered and only read.
-    A table keeps its partitioning until it is replaced whole by a store with another ``layout``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, layout: Layout | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
-        self.layout = layout
-        remembered = self.root.read_text(_SEED_FILE) if self.root.exists(_SEED_FILE) else None
+        remembered = self.root.read_text("_seed") if self.root.exists("_seed") else None
         self._seed = Store.open(spark, seed or remembered) if seed or remembered else None
         if seed and self._seed.root.location != remembered:
             if remembered or self._seed.root.location == self.root.location:
                 raise ValueError(f"{root} cannot take {seed} as its seed.")
-            self.root.publish_text(_SEED_FILE, self._seed.root.location)
+            self.root.publish_text("_seed", self._seed.root.location)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
@@ -108,194 +84,148 @@ class Store:
         """A new store in the session's shared folder that starts as the tables in ``seed``, or empty."""
         return cls(spark, fresh_folder(spark, "store"), seed)
 
+    def version(self, table: Table) -> Version:
+        if number := self.root.latest(partial(_version_file, table)):
+            fields = json.loads(self.root.read_text(_version_file(table, number)))
+            return Version(**fields | {"folders": [DataFolder(**folder) for folder in fields["folders"]]})
+        if self.root.exists(f"{table.name}.parquet"):
+            return Version([DataFolder(self.root.path(f"{table.name}.parquet"))])
+        return self._seed.version(table) if self._seed else Version()
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or seeded."""
-        pointer = self._pointer(table)
-        return bool(pointer.version or pointer.folders)
-
-    def is_current(self, table: Table, exchanges: Sequence[str] | None = None) -> bool:
-        """Whether a derived table was built for these exchanges, or for all, from its inputs as they are now."""
-        built_from = self._pointer(table).built_from
-        if not built_from:
-            return False
-        inputs = self._input_versions(table)
-        wanted = [ALL_EXCHANGES] if exchanges is None else exchanges
-        return all(inputs in (built_from.get(code), built_from.get(ALL_EXCHANGES)) for code in wanted)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with NaN and infinite values read as null."""
-        return self._scan(table, self._pointer(table).folders)
-
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only the partitions in which ``rows`` would lie. Rows without a date lie in all years of their group."""
-        return self._scan(table, self._folders_near(table, rows))
+        return self.version(table) != Version()
+
+    def folders_in_use(self, table: Table) -> list[str]:
+        """The data folders of the current version. Whoever runs the store may expire the table's other ones."""
+        return [folder.path for folder in self.version(table).folders]
+
+    def read(self, table: Table, *further: str) -> DataFrame:
+        """The table's current rows, with NaN and infinite values read as null. Ask for ``month`` to prune by it."""
+        columns = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items())
+        return self._scan(table, self.version(table).folders).selectExpr(*columns, *further)
 
     def append(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Add the rows as they are. In every write, columns of the table that ``rows`` lack become null."""
-        written = self._write(table, rows, **extras)
+        folders = self.version(table).folders
+        written = self._write(table, rows, folders, **extras)
         if written.folders or not self.has(table):
-            self._publish(table, [written])
+            self._publish(table, [*folders, *written.folders], self._exchanges_of(table, written.rows))
         return written
 
     def insert_new(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Add those of the distinctly keyed rows whose key is not stored yet. Stored rows never change."""
-        if self.has(table):
-            rows = not_stored(rows, self.read(table), table.key)
+        if folders := self.version(table).folders:
+            rows = not_stored(rows, self._scan(table, folders), table.key)
         return self.append(table, rows, **extras)
 
     def replace(
         self, table: Table, rows: DataFrame, exchanges: Sequence[str] | None = None, **extras: Unpack[Extras]
     ) -> Written:
-        """Let the rows stand in for the given exchanges, or for the whole table if none are named."""
-        folders = self._pointer(table).folders
-        if exchanges is None:
-            written = self._write(table, rows, self.layout, **extras)
-            self._publish(table, [written], folders, [ALL_EXCHANGES], self.layout)
-            return written
-        written = self._write(table, rows, **extras)
-        is_chosen = F.col("exchange_code").isin(list(exchanges)).eqNullSafe(True)
-        touched, remainder = self._without(table, folders, lambda stored, wanted: stored.where(is_chosen == wanted))
-        self._publish(table, [*remainder, written], touched, exchanges)
+        """Let the rows stand in for the given exchanges, or for the whole table. No other row is rewritten."""
+        others = [] if exchanges is None else self._without_parts(table, {"exchange_code": list(exchanges)})
+        written = self._write(table, rows, others, **extras)
+        unvouched = dict.fromkeys([ALL_EXCHANGES] if exchanges is None else exchanges, "")
+        self._publish(table, [*others, *written.folders], exchanges, unvouched)
         return written
 
     def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keys: DataFrame | None = None,
-        covers: Sequence[str] = (),
-        **extras: Unpack[Extras],
+        self, table: Table, rows: DataFrame, keys: DataFrame | KeyedBatch | None = None, **extras: Unpack[Extras]
     ) -> Written:
         """Let the rows stand in for the stored rows with the same keys, or for those with the given ``keys``.
 
-        ``covers`` names the exchanges for which this makes a derived table current.
+        Only the table's ``parts`` that hold such a row are written again. If there is none, this is a plain append.
         """
-        written = self._write(table, rows, **extras)
-        displacing = (written.rows if keys is None else keys).selectExpr(*table.key)
-        touched, remainder = self._without_keys(table, displacing)
-        if written.folders or touched or covers or not self.has(table):
-            self._publish(table, [*remainder, written], touched, covers)
+        written = self._write(table, rows, self.version(table).folders, **extras)
+        self._displace(table, written.rows.select(*table.key) if keys is None else keys, table.key, written)
         return written
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that agree with a row of ``keys`` in all its columns."""
-        touched, remainder = self._without_keys(table, keys)
-        if touched:
-            self._publish(table, remainder, touched)
+        self._displace(table, keys, keys.columns, Written(keys.limit(0), {}))
 
     def compact(self, table: Table) -> Written:
-        """Rewrite the table with one folder per partition, in the store's layout if it names one."""
-        pointer = self._pointer(table)
-        written = self._write(table, self._scan(table, pointer.folders), self.layout)
-        self._publish(table, [written], pointer.folders, layout=self.layout, version=pointer.version)
+        """Rewrite the table as one folder. A bucketed one gets as many buckets as the session shuffles into."""
+        written = self._rewrite(table, self._scan(table, self.version(table).folders), [])
+        self._publish(table, written.folders, [])
         return written
 
-    def folders_in_use(self, table: Table) -> list[str]:
-        """The data folders of the current version. Whoever runs the store may expire the table's other ones."""
-        return sorted(path for paths in self._pointer(table).folders.values() for path in paths)
-
-    def _scan(self, table: Table, folders: Mapping[str, Sequence[str]], *further: str) -> DataFrame:
-        paths = [path for paths in folders.values() for path in paths]
-        if not paths:
-            return self.spark.range(0).selectExpr(*_conformed(table, [])).limit(0)
-        columns = (f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items())
-        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*columns, *further)
-
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        layout: Layout | None = None,
-        keep: Sequence[str] = (),
-        tally: Mapping[str, str] | None = None,
-    ) -> Written:
-        """Write new folders, sorted by key so that Parquet statistics can skip instruments and exchanges."""
-        path = self.root.path(f"{table.name}/{uuid.uuid4().hex}")
-        rows = rows.selectExpr(*_conformed(table, rows.columns), *keep)
-        schema, measures, divided_by = rows.schema, {"rows": "count(*)", **(tally or {})}, []
-        if table.partitioned_by:
-            partition = (layout or self._pointer(table).layout).partition(table.partitioned_by)
-            rows, divided_by = rows.selectExpr("*", f"{partition} AS part"), ["part"]
-            measures["parts"] = "array_join(collect_set(part), ' ')"
-        rows, observation = observed(rows, measures)
-        if divided_by or table.key:
-            rows = rows.sortWithinPartitions(*map(F.expr, [*divided_by, *table.key]))
-        rows.write.parquet(path, partitionBy=divided_by)
-        counts = dict(observation.get)
-        if divided_by:
-            folders = {name: f"{path}/part={name}" for name in counts.pop("parts").split()}
-        else:
-            folders = {_UNDIVIDED: path} if counts["rows"] else {}
-        return Written(self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True), counts, folders)
-
-    def _folders_near(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        pointer = self._pointer(table)
-        known = [name for name in table.partitioned_by if name in rows.columns]
-        if "asset_id" not in known or not pointer.folders.keys() - {_UNDIVIDED}:
-            return pointer.folders
-        beginnings = tuple(name for (name,) in rows.selectExpr(pointer.layout.partition(known)).distinct().collect())
-        near = (name for name in pointer.folders if name == _UNDIVIDED or name.startswith(beginnings))
-        return {name: pointer.folders[name] for name in near}
-
-    def _without_keys(self, table: Table, keys: DataFrame) -> tuple[Collection[str], list[Written]]:
-        if not self._pointer(table).folders:
-            return (), []
-        counted = Counted(keys)
-        lookup = counted.broadcast_if_few(counted.rows)
-
-        def matching(stored: DataFrame, wanted: bool) -> DataFrame:
-            return stored.join(lookup, keys.columns, "left_semi" if wanted else "left_anti")
-
-        return self._without(table, self._folders_near(table, counted.rows) if counted.counts["rows"] else {}, matching)
-
-    def _without(
-        self, table: Table, folders: Mapping[str, list[str]], matching: Callable[[DataFrame, bool], DataFrame]
-    ) -> tuple[Collection[str], list[Written]]:
-        """Find the partitions among ``folders`` that hold ``matching`` rows, and write their other rows anew."""
-        if not folders:
-            return (), []
-        located = self._scan(table, folders, "regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$', 1) AS part")
-        touched = {name: folders[name] for (name,) in matching(located, True).select("part").distinct().collect()}
-        return touched, [self._write(table, matching(self._scan(table, touched), False))] if touched else []
-
-    def _pointer(self, table: Table) -> _Pointer:
-        if number := self.root.latest(partial(_pointer_file, table)):
-            fields = json.loads(self.root.read_text(_pointer_file(table, number)))
-            return _Pointer(**fields | {"layout": Layout(**fields["layout"])})
-        plain = f"{table.name}.parquet"
-        if self.root.exists(plain):
-            return _Pointer({_UNDIVIDED: [self.root.path(plain)]}, self.layout or Layout())
-        seeded = self._seed._pointer(table) if self._seed else _Pointer({}, Layout())
-        is_partitioned = seeded.version or seeded.folders.keys() - {_UNDIVIDED}
-        return seeded if is_partitioned else _Pointer(seeded.folders, self.layout or Layout())
-
-    def _input_versions(self, table: Table) -> list[str]:
-        return [self._pointer(source).version for source in table.inputs]
+    def vouch(self, table: Table, built_from: Mapping[str, str]) -> None:
+        """Record, by exchange, what the table's rows were built from."""
+        self._publish(table, self.version(table).folders, [], built_from)
+
+    def _scan(self, table: Table, folders: Sequence[DataFolder]) -> DataFrame:
+        return scan_folders(self.spark, table, folders)
+
+    def _write(self, table: Table, rows: DataFrame, beside: Sequence[DataFolder], **extras: Unpack[Extras]) -> Written:
+        path, buckets = self.root.path(f"{table.name}/{uuid.uuid4().hex}"), beside[0].buckets if beside else 0
+        folder, counts = write_folder(rows, table, path, buckets, extras.get("keep", ()), extras.get("tally", {}))
+        read_back = self._scan(table, [folder]).selectExpr(*table.columns, *folder.kept)
+        return Written(read_back, counts, [folder] if folder.rows else [])
+
+    def _rewrite(self, table: Table, stored: DataFrame, beside: Sequence[DataFolder]) -> Written:
+        return self._write(table, stored, beside, keep=stored.drop(*table.types, "month", "folder_id").columns)
+
+    def _displace(self, table: Table, keys: DataFrame | KeyedBatch, key: Sequence[str], written: Written) -> None:
+        folders, touching, hits = self.version(table).folders, [written.rows], []
+        if folders:
+            batch = keys if isinstance(keys, KeyedBatch) else KeyedBatch(keys.select(*key), key)
+            stored = self._scan(table, folders)
+            hits = batch.narrow(stored).selectExpr(*table.parts, "true").distinct().collect()
+        if hits:
+            parts = {part: list(set(values)) for part, values in zip(table.parts, zip(*hits))}
+            rest = batch.without(stored.where(_is_within(parts)))
+            steps = partial(self._without_parts, table, parts), lambda: self._rewrite(table, rest, folders).folders
+            others, rewritten = concurrently(self.spark, dict(enumerate(steps))).values()
+            folders, touching = [*others, *rewritten], [*touching, batch.rows]
+        if hits or written.folders or not self.has(table):
+            self._publish(table, [*folders, *written.folders], self._exchanges_of(table, *touching))
+
+    def _without_parts(self, table: Table, parts: Mapping[str, list]) -> list[DataFolder]:
+        """The table's folders, with the finest of ``parts`` marked as replaced. A folder left without rows goes."""
+        if not parts:
+            return []
+        folders, finest = {folder.id: folder for folder in self.version(table).folders}, list(parts)[-1]
+        within = self._scan(table, list(folders.values())).where(_is_within(parts))
+        for name, lost in within.groupBy("folder_id").count().collect():
+            old = folders[name]
+            replaced = old.replaced | {finest: list({*old.replaced.get(finest, ()), *parts[finest]})}
+            folders[name] = replace(old, rows=None if old.is_plain else old.rows - lost, replaced=replaced)
+        return [folder for folder in folders.values() if folder.rows != 0]
+
+    def _exchanges_of(self, table: Table, *changed: DataFrame) -> list[str] | None:
+        """The exchanges of the changed instruments, if any stored table was built from this one. None means all."""
+        if not (table.by_exchange and any(self.version(t).built_from for t in ALL_TABLES if table in t.inputs)):
+            return None
+        instruments = union_all(rows.select("asset_id") for rows in changed).distinct()
+        codes = self.read(ASSETS).join(instruments, "asset_id", "left_semi").select("exchange_code").distinct()
+        return [code for (code,) in codes.collect()]
 
     def _publish(
         self,
         table: Table,
-        writes: Sequence[Written],
-        dropped: Collection[str] = (),
-        covers: Sequence[str] = (),
-        layout: Layout | None = None,
-        version: str | None = None,
+        folders: Sequence[DataFolder],
+        changed: Sequence[str] | None,
+        built_from: Mapping[str, str] | None = None,
     ) -> None:
-        """Swap the ``dropped`` partitions for the written folders. If another writer publishes first, this fails."""
-        number, earlier = self.root.latest(partial(_pointer_file, table)), self._pointer(table)
-        folders = {name: paths for name, paths in earlier.folders.items() if name not in dropped}
-        for written in writes:
-            for name, path in written.folders.items():
-                folders.setdefault(name, []).append(path)
-        built_from = earlier.built_from | dict.fromkeys(covers, self._input_versions(table))
-        version = uuid.uuid4().hex if version is None else version
-        pointer = _Pointer(folders, layout or earlier.layout, version, built_from)
-        self.root.publish_text(_pointer_file(table, number + 1), json.dumps(asdict(pointer), indent=1))
-
-
-def _pointer_file(table: Table, number: int) -> str:
+        """Make these the table's folders. If another writer publishes first, this fails."""
+        number, earlier = self.root.latest(partial(_version_file, table)), self.version(table)
+        if len(folders) > MAX_FOLDERS:
+            by_size = sorted(folders, key=lambda folder: -(folder.rows or math.inf))
+            large, small = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            folders = [*large, *self._rewrite(table, self._scan(table, small), large).folders]
+        marks = dict.fromkeys([ALL_EXCHANGES] if changed is None else changed, uuid.uuid4().hex)
+        version = Version(list(folders), _updated(earlier.changes, marks), _updated(earlier.built_from, built_from))
+        self.root.publish_text(_version_file(table, number + 1), json.dumps(asdict(version), indent=1))
+
+
+def _version_file(table: Table, number: int) -> str:
     return f"{table.name}/_versions/{number:08d}.json"
 
 
-def _conformed(table: Table, present: Sequence[str]) -> list[str]:
-    return [f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in table.types.items()]
+def _is_within(parts: Mapping[str, list]) -> str:
+    return " AND ".join(is_among(part, values) for part, values in parts.items()) or "true"
+
+
+def _updated(earlier: dict[str, str], later: Mapping[str, str] | None) -> dict[str, str]:
+    return dict(later) if later and ALL_EXCHANGES in later else earlier | dict(later or {})

@@ -1,10 +1,9 @@
 """Streams of daily bars.
 
 No bar is ever too late, and of several versions the one with the lowest arrival wins even if it is
-delivered last. A watermark would drop such bars, and state without one would grow on the executors for
-ever. So each stream appends the versions it receives to a table, picks the winners of the keys that a batch
-touches from there, and rewrites only the partitions in which they displace a row. That is the same whatever the
-order of the batches and however often one is repeated.
+delivered last. A watermark would drop such bars. So each stream appends the versions it receives to a table, picks
+the winners of the keys that a batch touches, and writes again only the months in which they displace a row. That is
+the same whatever the order of the batches and however often one is repeated.
 """
 
 from __future__ import annotations
@@ -15,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
+from panelwright.conventions import BY_DATE, EARLIER_ROWS
 from panelwright.functions.frames import aggregate, union_all
-from panelwright.functions.joins import Counted
 from panelwright.functions.keyed import KeyedBatch
-from panelwright.operators import cleaning, returns
+from panelwright.operators import cleaning
 from panelwright.operators.universe import with_instrument
 from panelwright.plans import layers
+from panelwright.plans.datasets import Datasets
+from panelwright.plans.freshness import origin, stale_exchanges
 from panelwright.plans.prices import bulk_bars, bulk_files
 from panelwright.session import pinned
 from panelwright.settings import Settings
@@ -33,61 +33,84 @@ _BAR_VALUES = (*tables.PRICE_FIELDS, "volume")
 
 
 def stream_bulk_prices(store: Store, inbox: Inbox) -> StreamingQuery:
-    """Add the bars of the exchanges' daily files to the price table as their payloads land."""
+    """Add the bars of the exchanges' daily files to the price table as their payloads land.
+
+    A price table that is still a seed's plain file is first partitioned by month, once, so that no batch reads it all.
+    """
+    if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
+        store.compact(tables.PRICES)
     return inbox.start(inbox.read(store.spark, tables.PAYLOADS), store, "bulk_prices", partial(add_bulk_bars, store))
 
 
 def stream_clean_prices(store: Store, inbox: Inbox, settings: Settings = Settings()) -> StreamingQuery:
-    """Keep the cleaned layer current as staged bars arrive, building it first if the store has none."""
-    if not store.has(tables.CLEAN_PRICES):
-        layers.clean_prices(store, settings=settings)
-    staged = inbox.read(store.spark, tables.STAGED_PRICES)
-    return inbox.start(staged, store, "clean_prices", partial(repair_cleaned_bars, store, settings=settings))
+    """Keep the cleaned layer current as staged bars arrive.
 
-
-def stream_monthly_returns(store: Store, inbox: Inbox) -> StreamingQuery:
-    """Keep month-to-date returns and volumes current from the staged bars alone."""
+    Exchanges whose cleaned bars are missing, out of date or built with other settings are cleaned first. Wherever
+    that, or any other job, has overwritten the bars that were streamed earlier, these are applied again.
+    """
+    if (stale := stale_exchanges(store, tables.CLEAN_PRICES, settings)) != []:
+        layers.clean_prices(store, stale, settings)
+    overwritten = stale_exchanges(store, tables.CLEANING_BAR_VERSIONS)
+    if overwritten != [] and store.has(tables.CLEANING_BAR_VERSIONS):
+        streamed = Datasets(store, exchanges=overwritten).narrowed(tables.CLEANING_BAR_VERSIONS)
+        _repair(store, streamed, streamed, settings)
     staged = inbox.read(store.spark, tables.STAGED_PRICES)
-    return inbox.start(staged, store, "monthly_returns", partial(update_months, store))
+    return inbox.start(staged, store, "clean_prices", partial(repair_cleaned_bars, store, settings=settings))
 
 
 def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
-    """Apply one batch of payloads. Only bars that this stream added can be displaced by an earlier version."""
+    """Apply one batch of payloads. Unless an earlier version displaces a streamed bar, this only appends."""
     batch = KeyedBatch(bulk_bars(store, bulk_files(store, payloads)), _BAR_KEY)
-    if not batch.counts["rows"]:
-        return
+    if batch.counts["rows"]:
+        winners = pinned(bulk_winners(store, batch))
+        store.append(tables.BULK_BAR_VERSIONS, winners.where("is_new_version"))
+        store.upsert(tables.PRICES, winners.where("differs"), keys=winners.where("differs AND is_stored"))
+
+
+def bulk_winners(store: Store, batch: KeyedBatch) -> DataFrame:
+    """The first version of each bar of the batch that no other job has stored. Only the batch's months are read."""
+    bar = f"struct({', '.join(tables.PRICES.columns)})"
     # A version begins with its landing order, so the smallest one is the first.
-    version = f"struct({', '.join(tables.BULK_BAR_VERSIONS.columns)}) AS version"
+    version = (*_BAR_KEY, f"struct(arrival, entry_no, {bar} AS bar) AS version", "NULL AS stored")
+    stored = (*_BAR_KEY, "NULL AS version", f"{bar} AS stored")
     claims = _by_origin(
-        arrived=batch.rows.selectExpr(*_BAR_KEY, version),
-        earlier=batch.narrow(store.read_near(tables.BULK_BAR_VERSIONS, batch.rows)).selectExpr(*_BAR_KEY, version),
-        stored=batch.narrow(store.read_near(tables.PRICES, batch.rows)).selectExpr(*_BAR_KEY, "NULL AS version"),
+        arrived=batch.rows.selectExpr(*version),
+        earlier=batch.narrow(store.read(tables.BULK_BAR_VERSIONS, "month")).selectExpr(*version),
+        table=batch.narrow(store.read(tables.PRICES, "month")).selectExpr(*stored),
     )
     days = aggregate(
         claims,
         _BAR_KEY,
         "min(version) AS winner",
-        "bool_or(origin = 'earlier') AS was_streamed",
-        "bool_or(origin = 'stored') AS is_stored",
+        "min(version) FILTER (WHERE origin = 'earlier') AS streamed",
+        "min(stored) AS stored",
+    )
+    return days.where("streamed IS NOT NULL OR stored IS NULL").selectExpr(
+        "winner.arrival",
+        "winner.entry_no",
+        "winner.bar.*",
+        "winner IS DISTINCT FROM streamed AS is_new_version",
+        "winner.bar IS DISTINCT FROM stored AS differs",
+        "stored IS NOT NULL AS is_stored",
     )
-    winners = pinned(days.where("was_streamed OR NOT is_stored").selectExpr("winner.*", "is_stored"))
-    store.append(tables.BULK_BAR_VERSIONS, winners)
-    store.upsert(tables.PRICES, winners, keys=winners.where("is_stored"))
 
 
 def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Settings()) -> None:
     """Apply one batch of staged bars: write each new bar, and the next bar, whose return it changes."""
-    earlier = store.read_near(tables.CLEANING_BAR_VERSIONS, staged)
-    arrived = store.append(tables.CLEANING_BAR_VERSIONS, staged).rows
+    earlier = store.read(tables.CLEANING_BAR_VERSIONS)
+    _repair(store, store.append(tables.CLEANING_BAR_VERSIONS, staged).rows, earlier, settings)
+
+
+def _repair(store: Store, arrived: DataFrame, earlier: DataFrame, settings: Settings) -> None:
     touched = aggregate(arrived, ["asset_id"], "sort_array(collect_set(trunc(date, 'month'))) AS months")
-    touched = Counted(touched, rows="coalesce(sum(size(months)), 0)")
+    touched = KeyedBatch(touched, ["asset_id"], rows="coalesce(sum(size(months)), 0)")
     instruments = touched.broadcast_if_few(touched.rows)
 
     bar = (*_BAR_KEY, *_BAR_VALUES)
-    raw = store.read_near(tables.PRICES, touched.rows).join(instruments, "asset_id")
+    raw = touched.in_range(store.read(tables.PRICES)).join(instruments, "asset_id")
     versions = _by_origin(
         raw=_near_months(raw).selectExpr(*bar, "NULL AS arrival"),
-        earlier=earlier.join(instruments, "asset_id").selectExpr(*bar, "arrival"),
+        earlier=touched.in_range(earlier).join(instruments, "asset_id").selectExpr(*bar, "arrival"),
         arrived=arrived.selectExpr(*bar, "arrival"),
     )
     days = aggregate(
@@ -106,15 +129,7 @@ def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Se
     repaired = cleaning.with_daily_returns(cleaning.valid_bars(days), settings.screens).where("changes")
     repaired = with_instrument(repaired, store.read(tables.ASSETS), "exchange_code")
     store.upsert(tables.CLEAN_PRICES, repaired, keys=days.where("changes AND was_known"))
-
-
-def update_months(store: Store, staged: DataFrame) -> None:
-    """Apply one batch of staged bars: summarise its months again. A month left without a valid bar goes."""
-    arrived = store.append(tables.MONTHLY_BAR_VERSIONS, staged.selectExpr("*", MONTH)).rows
-    months = KeyedBatch(arrived.selectExpr("asset_id", "month").distinct(), tables.MONTH_TO_DATE.key)
-    versions = months.narrow(store.read_near(tables.MONTHLY_BAR_VERSIONS, months.rows)).drop("month")
-    summaries = returns.month_summaries(cleaning.valid_bars(cleaning.first_versions(versions)))
-    store.upsert(tables.MONTH_TO_DATE, with_instrument(summaries, store.read(tables.ASSETS)), keys=months.rows)
+    store.vouch(tables.CLEANING_BAR_VERSIONS, origin(store, tables.CLEANING_BAR_VERSIONS, settings))
 
 
 def _by_origin(**frames: DataFrame) -> DataFrame:

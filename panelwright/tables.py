@@ -12,15 +12,22 @@ from panelwright.sources.profile_fields import PROFILE_FIELDS
 class Table:
     """``key`` names the columns by which a write finds the stored rows that it collides with.
 
-    A large table that changes in parts is ``partitioned_by`` its instrument's exchange, and perhaps by a date.
-    A derived table goes out of date when one of its ``inputs`` changes.
+    Daily rows are either partitioned ``by_month``, or ``bucketed`` and sorted by instrument. A change to stored rows
+    writes the table again, or only their ``parts``: texts of the row, coarsest first, with few distinct values.
+
+    A derived table goes out of date with its ``inputs`` and with the named ``settings``. If it is ``by_exchange``,
+    that happens one exchange at a time.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str
-    partitioned_by: tuple[str, ...] = ()
+    by_month: bool = False
+    bucketed: bool = False
+    parts: tuple[str, ...] = ()
     inputs: tuple[Table, ...] = ()
+    settings: tuple[str, ...] = ()
+    by_exchange: bool = False
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -34,6 +41,10 @@ class Table:
 PRICE_FIELDS = ("open", "high", "low", "close", "adjusted_close")
 BAR_KEY = ("asset_id", "date")
 _BAR = "open double, high double, low double, close double, adjusted_close double, volume bigint"
+_MONTHS = ("string(month)",)
+_EXCHANGES = ("exchange_code",)
+_EXCHANGE_MONTHS = ("exchange_code", "concat_ws('/', exchange_code, string(year(date) * 100 + month(date)))")
+_ID_PREFIXES = ("substring_index(asset_id, ':', 1)",)
 
 # What has come in and is not loaded yet.
 PAYLOADS = Table(
@@ -71,7 +82,7 @@ PROFILES = Table(
     "dim_asset_profile",
     ("asset_id",),
     ", ".join(["asset_id string", *(f"{field.column} {field.type}" for field in PROFILE_FIELDS)]),
-    partitioned_by=("asset_id",),
+    parts=_ID_PREFIXES,
 )
 
 # The raw layer: vendor data as first received.
@@ -79,7 +90,9 @@ PRICES = Table(
     "raw_price_daily",
     BAR_KEY,
     f"asset_id string, date date, exchange_code string, {_BAR}, downloaded_at timestamp_ntz",
-    partitioned_by=BAR_KEY,
+    by_month=True,
+    parts=_MONTHS,
+    by_exchange=True,
 )
 SPLITS = Table("raw_split", BAR_KEY, "asset_id string, date date, split_ratio string")
 DIVIDENDS = Table(
@@ -114,14 +127,14 @@ INSIDER_TRADES = Table(
     ("asset_id",),
     """asset_id string, date date, owner_name string, transaction_type string, shares bigint, value double,
     owner_title string, security_name string""",
-    partitioned_by=("asset_id",),
+    parts=_ID_PREFIXES,
 )
 ETF_HOLDINGS = Table(
     "raw_etf_holding",
     ("asset_id",),
     """asset_id string, holding_code string, holding_name string, holding_isin string, weight_pct double,
     sector string, country string, asset_class string""",
-    partitioned_by=("asset_id",),
+    parts=_ID_PREFIXES,
 )
 FX = Table(
     "raw_fx_daily",
@@ -144,15 +157,20 @@ CALENDAR = Table(
     "dim_calendar",
     ("exchange_code", "date"),
     "exchange_code string, date date, is_trading_day boolean",
+    parts=_EXCHANGES,
     inputs=(PRICES, ASSETS),
+    by_exchange=True,
 )
 CLEAN_PRICES = Table(
     "clean_price_daily",
     BAR_KEY,
     f"""asset_id string, date date, exchange_code string, {_BAR}, daily_return double, log_return double,
     return_flag string""",
-    partitioned_by=BAR_KEY,
+    bucketed=True,
+    parts=_EXCHANGE_MONTHS,
     inputs=(PRICES, ASSETS),
+    settings=("screens",),
+    by_exchange=True,
 )
 _BARS = (PRICES, ASSETS, CLEAN_PRICES)
 CLEAN_FX = Table(
@@ -181,7 +199,10 @@ DAILY_LAYER = Table(
     BAR_KEY,
     """asset_id string, date date, close double, is_priced boolean, previous_date date, return_pit double,
     return_vendor double, daily_return double, screen_flags int""",
+    bucketed=True,
     inputs=(PRICES, ASSETS, EXCHANGES, SPLITS, DIVIDENDS),
+    settings=("screens",),
+    by_exchange=True,
 )
 
 # The panel layer.
@@ -193,8 +214,10 @@ PANEL = Table(
     excess_return_eur double, beta_local double, beta_local_ts double, sigma_i double, sigma_m double,
     rho_im double, beta_global double, median_price_local double, mean_volume double, trading_days int,
     turnover_ratio double, n_daily int, n_3day int, data_quality_flag string""",
-    partitioned_by=("asset_id",),
+    parts=_EXCHANGES,
     inputs=(*_BARS, EXCHANGES, FX, FACTORS),
+    settings=("screens", "betas"),
+    by_exchange=True,
 )
 DELISTING_RETURNS = Table(
     "panel_delisting",
@@ -202,6 +225,8 @@ DELISTING_RETURNS = Table(
     """asset_id string, delist_date date, delisting_return double, delisting_flag string, month date,
     return_pit double, adjusted_return double""",
     inputs=(*_BARS, SPLITS, DIVIDENDS),
+    settings=("screens", "delisting"),
+    by_exchange=True,
 )
 TAIL_FLAGS = Table(
     "panel_tail_flag",
@@ -245,6 +270,7 @@ ENTITY_PANEL = Table(
     """entity_id string, month date, company_id string, listing_id string, asset_id string, n_bars bigint,
     return_usd double, mktcap_beg double, delisting_return double""",
     inputs=(*LISTINGS.inputs, EXCHANGES, SPLITS, DIVIDENDS, STATEMENTS, FX),
+    settings=("screens", "delisting", "lags"),
 )
 COMPANY_PANEL = Table(
     "panel_company",
@@ -264,8 +290,10 @@ QUALITY_SCORES = Table(
     "meta_data_quality",
     ("asset_id", "dimension"),
     "asset_id string, dimension string, score double, detail string",
-    partitioned_by=("asset_id",),
+    parts=_ID_PREFIXES,
     inputs=_BARS,
+    settings=("screens", "as_of"),
+    by_exchange=True,
 )
 MANIFEST = Table(
     "meta_manifest",
@@ -283,21 +311,18 @@ BUILD_DIGESTS = Table(
 
 # Kept by the streams. The version tables remember every bar received, so that a late one can be ranked.
 BULK_BAR_VERSIONS = Table(
-    "stream_bulk_versions", (), f"arrival bigint, entry_no int, {PRICES.schema}", partitioned_by=BAR_KEY
+    "stream_bulk_versions", BAR_KEY, f"arrival bigint, entry_no int, {PRICES.schema}", by_month=True
 )
-CLEANING_BAR_VERSIONS = Table("stream_cleaning_versions", (), STAGED_PRICES.schema, partitioned_by=("asset_id",))
-MONTHLY_BAR_VERSIONS = Table(
-    "stream_monthly_versions",
-    (),
-    "arrival bigint, asset_id string, month date, date date, close double, adjusted_close double, volume bigint",
-    partitioned_by=PANEL.key,
+# This is current where the cleaned layer still shows these versions: where no other job has written it since.
+CLEANING_BAR_VERSIONS = Table(
+    "stream_cleaning_versions", BAR_KEY, STAGED_PRICES.schema, inputs=(CLEAN_PRICES,), by_exchange=True
 )
 MONTH_TO_DATE = Table(
     "panel_month_to_date",
     PANEL.key,
     """asset_id string, month date, first_date date, last_date date, trading_days int, return_local double,
     mean_volume double""",
-    partitioned_by=PANEL.key,
+    parts=_MONTHS,
 )
 LOAD_PROGRESS = Table(
     "meta_load_progress",

@@ -32,6 +32,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan, before adaptive execution has changed it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the source tables in ``data_dir``."""
     connection = duckdb.connect()

@@ -7,6 +7,7 @@ import pytest
 from panelwright import Datasets, tables
 from panelwright.operators import currency
 from panelwright.plans import audits, builds, layers, prices, research
+from panelwright.plans.freshness import is_current
 from panelwright.settings import BetaSettings, Settings
 from tests.compare import assert_rows, rows_of
 from tests.samples import Stopped, asset, bar, bars, day, factor, rate, weekdays
@@ -60,12 +61,12 @@ def test_a_partial_or_outdated_layer_never_shrinks_a_later_build(make_store):
         raw_price_staging=[bar(LONDON, "2024-02-01", 2.0, arrival=1)],
     )
     layers.clean_prices(store, ["US"])
-    assert store.is_current(tables.CLEAN_PRICES, ["US"]) and not store.is_current(tables.CLEAN_PRICES)
+    assert is_current(store, tables.CLEAN_PRICES, exchanges=["US"]) and not is_current(store, tables.CLEAN_PRICES)
     for derived in (Datasets(store).histories, Datasets(store).listings):
         assert rows_of(derived, "asset_id") == [(LONDON,), (A,)]
 
     layers.clean_prices(store)
-    assert store.is_current(tables.CLEAN_PRICES)
+    assert is_current(store, tables.CLEAN_PRICES)
     prices.merge_staged_prices(store)
     profile = layers.build_panel(store).details["Panel"]
     assert rows_of(profile, "exchange_code", "n_rows", "n_assets") == [("(all)", 3, 2), ("LN", 2, 1), ("US", 1, 1)]

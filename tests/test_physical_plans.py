@@ -1,13 +1,16 @@
 """The plans keep the shapes that matter on a cluster."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
+from panelwright import Store, tables
 from panelwright.functions import joins
+from panelwright.plans import layers
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.catalogue import QUERIES
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, plan_text
 
 
 @pytest.fixture
@@ -15,32 +18,35 @@ def plan_of(spark, data_dir, configure):
     """A query's physical plan when no table that grows is small enough to be broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.maxMetadataStringLength", "2000")
-    return lambda name: QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    return lambda name: plan_text(QUERIES[name](spark, data_dir))
 
 
-def _above_the_bars(plan):
-    """The operators that the daily bars pass through, from their scan upwards."""
+def _above_scans(plan, table):
+    """For each scan of a table, the operators that its rows pass through, from the scan upwards."""
     lines = [re.match(r"([ :+-]*)(.*)", line).groups() for line in plan.splitlines()]
-    scan = next(n for n, (_, node) in enumerate(lines) if node.startswith("FileScan") and "raw_price_daily" in node)
-    path = [lines[scan]]
-    for indent, node in reversed(lines[:scan]):
-        if len(indent) < len(path[-1][0]):
-            path.append((indent, node))
-    return [node for _, node in path]
+    for scan in (n for n, (_, node) in enumerate(lines) if node.startswith("FileScan") and table.name in node):
+        path = [lines[scan]]
+        for indent, node in reversed(lines[:scan]):
+            if len(indent) < len(path[-1][0]):
+                path.append((indent, node))
+        yield [node for _, node in path]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "monthly_betas",
-        "global_betas",
-        "rolling_correlation",
-        "compound_monthly_returns",
-        "liquidity_measures",
-        "factor_loadings",
-        "usd_prices",
-    ],
-)
+def _above_the_bars(plan):
+    return next(_above_scans(plan, tables.PRICES))
+
+
+@pytest.mark.parametrize("name", ["monthly_betas", "global_betas", "rolling_correlation"])
+def test_rolling_statistics_take_one_shuffle_and_one_pass(plan_of, name):
+    path = [node.split()[0] for node in _above_the_bars(plan_of(name))]
+    daily = list(takewhile(lambda node: "Aggregate" not in node, path))
+    # The second market doubles the bars, which are then sorted by market.
+    sorts = 2 if name == "global_betas" else 1
+    assert [daily.count(node) for node in ("Exchange", "Sort", "MapInArrow")] == [1, sorts, 1]
+    assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["compound_monthly_returns", "liquidity_measures", "factor_loadings", "usd_prices"])
 def test_the_bars_are_shuffled_once_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     shuffles = [node for node in _above_the_bars(plan) if "Exchange" in node.split()[0]]
@@ -65,6 +71,20 @@ def test_the_panel_scans_and_shuffles_the_bars_once_for_months_and_betas(spark,
     assert re.search(r"ReusedExchange \[asset_id#\d+, date#\d+, bar#", final_plan)
 
 
+def test_the_panel_from_the_stored_layer_shuffles_no_bars(spark, data_dir, plan_of, configure):
+    store = Store.branch(spark, data_dir)
+    layers.clean_prices(store)
+    configure("spark.sql.shuffle.partitions", "11")
+    layers.clean_prices(store, ["US"])
+    panel = Datasets(store).panel
+    paths = list(_above_scans(plan_text(panel), tables.CLEAN_PRICES))
+    assert len(paths) == 2 and tables.PRICES.name not in plan_text(panel)
+    for path in paths:
+        daily = list(takewhile(lambda node: "partial_" not in node, path))
+        assert "Bucketed: true" in daily[0] and not any("Exchange" in node.split()[0] for node in daily)
+    assert_matches_definition(panel, "monthly_panel", data_dir)
+
+
 def test_world_and_regional_betas_share_one_chain_of_windows(plan_of):
     assert plan_of("global_betas").count("Window [") == plan_of("monthly_betas").count("Window [")
 

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from panelwright import Store, tables
+from panelwright.functions.keyed import KeyedBatch
 from panelwright.session import shared_folder
-from panelwright.store import Layout
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_text, rows_of
 from tests.samples import Stopped, bar, day, frame, write_tables
 
 SCORES = tables.QUALITY_SCORES
@@ -68,26 +68,48 @@ def _bars(spark, close, *keys):
     return frame(spark, "asset_id string, date date, close double", [(name, day(on), close) for name, on in keys])
 
 
-def test_small_changes_read_and_rewrite_only_their_partition(spark, make_store):
+def _months_in(folder):
+    return sorted(path.name for path in Path(folder.removeprefix("file:")).glob("month=*"))
+
+
+def test_small_changes_read_and_rewrite_only_their_month(spark, make_store):
     store, recent, old = make_store(), ("US:A:equity", "2024-01-02"), ("US:A:equity", "2004-01-02")
-    store.replace(tables.PRICES, _bars(spark, 1.0, recent, old))
-    old_folder, _ = store.folders_in_use(tables.PRICES)
-    for close in range(2, 6):
+    store.replace(tables.PRICES, _bars(spark, 1.0, recent, old, ("LN:B:equity", "2024-01-31")))
+    (first_folder,) = store.folders_in_use(tables.PRICES)
+    for close in range(2, 5):
         store.upsert(tables.PRICES, _bars(spark, float(close), recent))
-    assert old_folder in store.folders_in_use(tables.PRICES) and len(store.folders_in_use(tables.PRICES)) == 2
-    assert rows_of(store.read(tables.PRICES), "close") == [(1.0,), (5.0,)]
-    assert "Join" not in store.read(tables.PRICES)._jdf.queryExecution().optimizedPlan().toString()
-    assert rows_of(store.read_near(tables.PRICES, _bars(spark, 0.0, old)), "close") == [(1.0,)]
-
-
-def test_compaction_changes_the_layout_and_later_writers_follow_it(spark, make_store):
-    store = make_store(raw_price_daily=[bar("US:A:equity", f"{year}-01-02", 1.0) for year in (2021, 2022, 2023)])
-    Store(spark, store.root.location, layout=Layout(exchange_groups=1, years=1)).compact(tables.PRICES)
-    store.upsert(tables.PRICES, _bars(spark, 2.0, ("US:A:equity", "2022-01-02")))
-    assert sorted(path.split("=")[-1] for path in store.folders_in_use(tables.PRICES)) == [
-        "g0-2021", "g0-2022", "g0-2023"
-    ]
-    assert rows_of(store.read(tables.PRICES), "year(date)", "close") == [(2021, 1.0), (2022, 2.0), (2023, 1.0)]
+    kept, *rewritten = store.folders_in_use(tables.PRICES)
+    assert kept == first_folder and list(map(_months_in, rewritten)) == [["month=2024-01-01"]] * 2
+    assert rows_of(store.read(tables.PRICES), "close") == [(1.0,), (1.0,), (4.0,)]
+    assert "Join" not in plan_text(store.read(tables.PRICES))
+    near = KeyedBatch(_bars(spark, 0.0, old), tables.BAR_KEY).in_range(store.read(tables.PRICES, "month"))
+    assert rows_of(near, "close") == [(1.0,)]
+
+
+def test_compaction_changes_the_buckets_and_later_writers_follow_it(spark, make_store, configure):
+    store, instruments = make_store(), [f"US:{n}:equity" for n in range(20)]
+    store.replace(tables.CLEAN_PRICES, _bars(spark, 1.0, *((name, "2024-01-02") for name in instruments)))
+    configure("spark.sql.shuffle.partitions", "3")
+    store.compact(tables.CLEAN_PRICES)
+    configure("spark.sql.shuffle.partitions", "5")
+    store.append(tables.CLEAN_PRICES, _bars(spark, 2.0, *((name, "2024-01-03") for name in instruments[:2])))
+    assert [folder.buckets for folder in store.version(tables.CLEAN_PRICES).folders] == [3, 3]
+    lengths = store.read(tables.CLEAN_PRICES).groupBy("asset_id").count()
+    assert "Exchange" not in plan_text(lengths)
+    assert_rows(lengths, [(name, 2 if name in instruments[:2] else 1) for name in instruments])
+    assert spark.catalog.listTables() == []
+
+
+def test_many_small_writes_are_merged_with_their_kept_columns(spark, make_store, monkeypatch):
+    monkeypatch.setattr("panelwright.store.MAX_FOLDERS", 3)
+    store = make_store()
+    store.append(SCORES, _scores(spark, **dict.fromkeys("stuvwxyz", 0.0)))
+    (large,) = store.folders_in_use(SCORES)
+    for name in "abcde":
+        store.append(SCORES, _scores(spark, **{name: 1.0}).selectExpr("*", "upper(asset_id) AS tag"), keep=["tag"])
+        assert len(store.folders_in_use(SCORES)) <= 3 and large in store.folders_in_use(SCORES)
+    assert rows_of(store.read(SCORES, "tag").where("score = 1"), "tag") == list(zip("ABCDE"))
+    assert len(_stored(store)) == 13
 
 
 def test_the_seed_is_never_touched(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Late, repeated and interrupted deliveries."""
 
+import random
+import re
 from datetime import datetime
 from itertools import count
 
@@ -7,15 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelwright import tables
+from panelwright import Store, tables
+from panelwright.functions.keyed import KeyedBatch
 from panelwright.plans.layers import clean_prices
+from panelwright.plans.prices import bulk_bars, bulk_files
 from panelwright.streaming import bars as bar_streams
 from panelwright.streaming.inbox import Inbox, replay
+from panelwright.streaming.months import STATE_ON_DISK, stream_monthly_returns
 from panelwright.streaming.progress import stream_load_progress
-from tests.compare import assert_rows, rows_of
-from tests.samples import arrow_table, asset, attempt, bar, payload
+from tests.compare import assert_rows, plan_text, rows_of
+from tests.samples import arrow_table, asset, attempt, bar, day, payload
 
-A = "US:A:equity"
+A, LONDON = "US:A:equity", "LN:C:equity"
 
 
 @pytest.fixture
@@ -49,6 +54,90 @@ def test_an_earlier_bulk_file_wins_though_delivered_after_a_stop(make_store, del
     assert rows_of(store.read(tables.PRICES), "day(date)", "close") == [(1, 1.0), (2, 4.0), (3, 5.0), (4, 7.0)]
 
 
+def _frame(spark, table, rows):
+    return spark.createDataFrame(arrow_table(table, rows), table.schema)
+
+
+def _rows_written(store, table, action):
+    before = store.folders_in_use(table)
+    action()
+    return sum(folder.rows for folder in store.version(table).folders if folder.path not in before)
+
+
+def test_a_bulk_batch_reads_and_rewrites_only_the_months_it_touches(spark, make_store, deliver, configure):
+    def bulk_file(arrival, on):
+        return payload(arrival, "bulk_prices", "day", [{"code": "A", "date": on, "close": arrival}])
+
+    def written_for(*files):
+        batch = _frame(spark, tables.PAYLOADS, files)
+        return _rows_written(store, tables.PRICES, lambda: bar_streams.add_bulk_bars(store, batch))
+
+    history = [bar(A, f"2024-{month:02d}-0{n}", 1.0) for month in range(1, 13) for n in (1, 2, 3)]
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=history)
+    bar_streams.stream_bulk_prices(store, deliver(tables.PAYLOADS, bulk_file(5, "2024-03-09"))).awaitTermination()
+
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    files = bulk_files(store, _frame(spark, tables.PAYLOADS, [bulk_file(4, "2024-03-09")]))
+    plan = plan_text(bar_streams.bulk_winners(store, KeyedBatch(bulk_bars(store, files), tables.BAR_KEY)))
+    filters = re.findall(r"FileScan.*PartitionFilters: \[(.*?)\]", plan)
+    assert len(filters) == 3 and all(re.search(r"month#\d+ = 2024-03-01", one) for one in filters)
+
+    assert written_for(bulk_file(6, "2024-03-09"), bulk_file(7, "2024-04-01")) == 0
+    assert written_for(bulk_file(8, "2024-05-09")) == 1
+    assert written_for(bulk_file(4, "2024-03-09")) == 4
+    assert rows_of(store.read(tables.PRICES), "close") == [(1.0,)] * 36 + [(4.0,), (8.0,)]
+
+
+def test_a_small_batch_rewrites_a_small_share_of_the_cleaned_layer(spark, data_dir):
+    store = Store.branch(spark, data_dir)
+    size = clean_prices(store).counts["rows"]
+    batch = store.read(tables.STAGED_PRICES).where("pmod(xxhash64(arrival), 100) = 0")
+    written = _rows_written(store, tables.CLEAN_PRICES, lambda: bar_streams.repair_cleaned_bars(store, batch))
+    assert 0 < written < size / 100
+
+
+def test_the_cleaning_stream_completes_a_partial_layer_and_restores_overwritten_bars(make_store, deliver):
+    prices = [bar(name, "2024-01-02", 1.0) for name in (A, LONDON)]
+    store = make_store(dim_asset=[asset(A), asset(LONDON)], raw_price_daily=prices)
+    staged = [bar(name, "2024-01-03", 1.5, arrival=n) for n, name in enumerate((A, LONDON))]
+    inbox = deliver(tables.STAGED_PRICES, *staged)
+    for _ in range(2):
+        clean_prices(store, ["US"])
+        bar_streams.stream_clean_prices(store, inbox).awaitTermination()
+        cleaned = store.read(tables.CLEAN_PRICES).select("asset_id", "daily_return")
+        assert_rows(cleaned, [(name, change) for name in (A, LONDON) for change in (None, 0.5)])
+    settled = store.version(tables.CLEAN_PRICES)
+    bar_streams.stream_clean_prices(store, inbox).awaitTermination()
+    assert store.version(tables.CLEAN_PRICES) == settled
+
+
+def test_months_are_kept_in_rocksdb_and_do_not_depend_on_the_delivery_order(spark, make_store, deliver):
+    rng = random.Random(2)
+    days = [day(on) for on in ("2024-01-01", "2024-01-15", "2024-01-31", "2024-02-01", "2024-02-29")]
+    versions = [
+        bar(A, rng.choice(days), rng.choice([0.0, float("nan"), *[n + 1.0] * 6]), arrival=n, volume=n % 3 or None)
+        for n in range(60)
+    ]
+    firsts = {version["date"]: version for version in reversed(versions)}
+    expected = []
+    for month in (days[0], days[3]):
+        kept = [firsts[on] for on in days if on.month == month.month and firsts[on]["close"] > 0]
+        volumes = [one["volume"] for one in kept if one["volume"]]
+        change, mean = kept[-1]["close"] / kept[0]["close"] - 1, sum(volumes) / len(volumes) if volumes else None
+        expected.append((A, month, kept[0]["date"], kept[-1]["date"], len(kept), change, mean))
+
+    store, shuffled = make_store(dim_asset=[asset(A)]), rng.sample(versions * 2, 120)
+    for first in range(0, 120, 40):
+        inbox = deliver(tables.STAGED_PRICES, *shuffled[first : first + 40])
+    stream = stream_monthly_returns(store, inbox)
+    stream.awaitTermination()
+    assert_rows(store.read(tables.MONTH_TO_DATE), expected)
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and "rocksdbGetCount" in state.customMetrics
+    assert [table for table in tables.ALL_TABLES if store.version(table).changes] == [tables.MONTH_TO_DATE]
+    assert all(spark.conf.get(name, None) != value for name, value in STATE_ON_DISK.items())
+
+
 def test_a_late_bar_repairs_its_successor_and_a_bad_earlier_version_undoes_that(spark, make_store):
     stored = {"2023-01-02": 5.0, "2023-06-01": 10.0, "2024-03-04": 40.0, "2024-03-05": 40.0, "2024-03-06": 44.0}
     store = make_store(dim_asset=[asset(A)], raw_price_daily=[bar(A, on, close) for on, close in stored.items()])
@@ -75,14 +164,14 @@ def test_a_month_goes_when_its_only_bar_loses_to_a_bad_version(make_store, deliv
     store = make_store(dim_asset=[asset(A)])
     february = bar(A, "2024-02-02", 10.0, arrival=6)
     inbox = deliver(tables.STAGED_PRICES, bar(A, "2024-01-02", 3.0, arrival=5), february)
-    bar_streams.stream_monthly_returns(store, inbox).awaitTermination()
+    stream_monthly_returns(store, inbox).awaitTermination()
     assert store.read(tables.MONTH_TO_DATE).count() == 2
 
     deliver(tables.STAGED_PRICES, bar(A, "2024-01-02", None, arrival=1), february, bar(A, "2024-02-01", 8.0, arrival=9))
     stop_before_publishing(tables.MONTH_TO_DATE)
     with pytest.raises(StreamingQueryException):
-        bar_streams.stream_monthly_returns(store, inbox).awaitTermination()
-    bar_streams.stream_monthly_returns(store, inbox).awaitTermination()
+        stream_monthly_returns(store, inbox).awaitTermination()
+    stream_monthly_returns(store, inbox).awaitTermination()
     assert rows_of(store.read(tables.MONTH_TO_DATE), "month(month)", "trading_days", "return_local") == [(2, 2, 0.25)]
 
 
