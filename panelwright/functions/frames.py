@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,12 @@ def one_row(spark: SparkSession, *columns: str) -> DataFrame:
     return spark.range(1, numPartitions=1).selectExpr(*columns)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[str]], *columns: str) -> DataFrame:
+    """A frame of a few rows of text that were given as a parameter."""
+    schema = pa.schema([(name, pa.string()) for name in columns])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 MIN_CORRELATION_PAIRS = 3
+# Denominators grow at least as fast as the Fibonacci numbers, so this many terms exhaust the digits of a double.
+_FRACTION_TERMS = 40
 
 
 def finite(value: str) -> str:
@@ -42,3 +44,21 @@ def correlation(x: str, y: str, over: str = "") -> str:
 def weighted_mean(value: str, weight: str, among: str = "true") -> str:
     """An aggregate over the rows for which ``among`` holds; null if there are none."""
     return f"try_divide(sum(IF({among}, {value} * {weight}, NULL)), sum(IF({among}, {weight}, NULL)))"
+
+
+def simplest_fraction(low: str, high: str) -> str:
+    """The ``numerator`` and ``denominator``, both as small as can be, of a fraction between two positive numbers.
+
+    Both ends are expanded into continued fractions together. The first whole number between them is the last term.
+    """
+    start = f"""struct({low} AS low, {high} AS high, 1L AS numerator, 0L AS denominator, 0L AS last_numerator,
+        1L AS last_denominator, false AS is_done)"""
+    ends = "ceil(state.low) <= state.high"
+    term = f"IF({ends}, ceil(state.low), floor(state.low))"
+    step = f"""struct(
+        try_divide(1, state.high - floor(state.low)) AS low, try_divide(1, state.low - floor(state.low)) AS high,
+        {term} * state.numerator + state.last_numerator AS numerator,
+        {term} * state.denominator + state.last_denominator AS denominator,
+        state.numerator AS last_numerator, state.denominator AS last_denominator, {ends} AS is_done)"""
+    return f"""reduce(sequence(1, {_FRACTION_TERMS}), {start}, (state, n) -> IF(state.is_done, state, {step}),
+        state -> struct(state.numerator, state.denominator))"""

@@ -78,6 +78,13 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parked(rows: DataFrame) -> DataFrame:
+    """Like :func:`pinned`, but as Parquet, whose size is known to whoever might broadcast it."""
+    folder = fresh_folder(rows.sparkSession, "parked")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

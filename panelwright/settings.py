@@ -86,9 +86,47 @@ class GateSettings:
     factor_correlation: float = 0.95
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """When rebuilt and vendor returns have jumped apart, when two jumps cancel, and how near a ratio must come."""
+
+    jump: float = 1.04
+    pairing_days: int = 30
+    pairing_tolerance: float = 0.01
+    ratio_tolerance: float = 0.001
+    largest_ratio: float = 10_000.0
+
+    def __post_init__(self) -> None:
+        if not 1e-12 <= self.ratio_tolerance < 1:
+            raise ValueError("The tolerance of a ratio must be at least 1e-12 and below 1.")
+
+
+@dataclass(frozen=True)
+class LinkSettings:
+    """Which successive listings are linked by name, and how far that is trusted. A similarity of one half is enough."""
+
+    min_similarity: float = 0.499999999
+    gap_days: int = 90
+    best_name_confidence: float = 0.95
+    trusted_confidence: float = 0.6
+
+    def __post_init__(self) -> None:
+        if self.min_similarity < 0 or self.gap_days < 1 or not 0 < self.best_name_confidence < 1:
+            raise ValueError("Links need a similarity of 0 or more, a gap of a day or more, and a confidence below 1.")
+
+
+@dataclass(frozen=True)
+class IdentityCase:
+    """A known case of ticker_reuse, ticker_change, share_classes or cross_listing. Its name defaults to its kind."""
+
+    kind: str
+    instruments: tuple[str, ...]
+    name: str | None = None
+
+
 @dataclass(frozen=True)
 class Anchors:
-    """Well-known events that a sound build shows on the right dates."""
+    """Well-known events that a sound build shows on the right dates, and known cases that it resolves rightly."""
 
     split_asset: str
     split_date: date
@@ -97,18 +135,25 @@ class Anchors:
     crash_month: date = date(2020, 3, 1)
     crash_return: float = -0.1335
     crash_tolerance: float = 0.01
+    identity_cases: tuple[IdentityCase, ...] = ()
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that shapes a build. ``as_of`` stands in for today, so that results can be repeated."""
+    """Everything that shapes a build. ``as_of`` stands in for today, so that results can be repeated.
+
+    With ``route_rates``, a currency without a USD quote of its own is converted through other currencies.
+    """
 
     as_of: date = SAMPLE_END
+    route_rates: bool = False
     screens: ScreenSettings = ScreenSettings()
     betas: BetaSettings = BetaSettings()
     delisting: DelistingSettings = DelistingSettings()
     lags: PublicationLags = PublicationLags()
     gates: GateSettings = GateSettings()
+    splits: SplitSettings = SplitSettings()
+    links: LinkSettings = LinkSettings()
 
 
 def load_settings(path: str) -> Settings:

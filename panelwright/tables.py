@@ -179,6 +179,29 @@ CLEAN_FX = Table(
     "date date, base_currency string, quote_currency string, rate double, log_return double",
     inputs=(FX,),
 )
+ROUTED_RATES = Table(
+    "clean_usd_rate_daily",
+    ("currency", "date"),
+    "date date, currency string, usd_rate double, n_steps int, route string",
+    inputs=(FX,),
+)
+_SERIES_KEY = ("asset_id", "period_type", "statement_type", "line_item")
+STATEMENT_OBSERVATIONS = Table(
+    "clean_fundamental_observation",
+    _SERIES_KEY,
+    f"""{STATEMENTS.schema}, usable_from date, fetched_at timestamp_ntz, vintage_id string, arrival bigint,
+    report_no int, entry_no int""",
+    inputs=(STATEMENTS, PAYLOADS),
+    settings=("lags",),
+)
+STATEMENT_TIMELINE = Table(
+    "clean_fundamental_timeline",
+    (*_SERIES_KEY, "valid_from"),
+    """asset_id string, period_type string, statement_type string, line_item string, valid_from date, valid_to date,
+    report_date date, value double, arrival bigint, is_restatement boolean""",
+    inputs=(STATEMENTS, PAYLOADS),
+    settings=("lags",),
+)
 ASSET_SCREENS = Table(
     "clean_asset_screen",
     ("asset_id",),
@@ -216,7 +239,7 @@ PANEL = Table(
     turnover_ratio double, n_daily int, n_3day int, data_quality_flag string""",
     parts=_EXCHANGES,
     inputs=(*_BARS, EXCHANGES, FX, FACTORS),
-    settings=("screens", "betas"),
+    settings=("screens", "betas", "route_rates"),
     by_exchange=True,
 )
 DELISTING_RETURNS = Table(
@@ -261,6 +284,17 @@ ENTITY_LINKS = Table(
     ("listing_id", "linked_listing_id"),
     "listing_id string, linked_listing_id string, match_method string, confidence double",
 )
+NAME_LINKS = Table(
+    "dim_name_link",
+    ("from_listing_id", "to_listing_id"),
+    """from_listing_id string, to_listing_id string, similarity double, gap_days int, match_method string,
+    confidence double""",
+)
+LINKED_ENTITIES = Table(
+    "dim_linked_entity",
+    ("entity_id",),
+    "entity_id string, linked_entity_id string, n_entities bigint, is_contested boolean",
+)
 COMPANIES = Table(
     "dim_company", ("entity_id",), "entity_id string, company_id string, n_entities bigint", inputs=LISTINGS.inputs
 )
@@ -270,7 +304,7 @@ ENTITY_PANEL = Table(
     """entity_id string, month date, company_id string, listing_id string, asset_id string, n_bars bigint,
     return_usd double, mktcap_beg double, delisting_return double""",
     inputs=(*LISTINGS.inputs, EXCHANGES, SPLITS, DIVIDENDS, STATEMENTS, FX),
-    settings=("screens", "delisting", "lags"),
+    settings=("screens", "delisting", "lags", "route_rates"),
 )
 COMPANY_PANEL = Table(
     "panel_company",
@@ -304,6 +338,37 @@ MANIFEST = Table(
 DIVERGENT_DAYS = Table(
     "meta_return_divergence", BAR_KEY, "asset_id string, date date, return_pit double, return_vendor double"
 )
+SPLIT_FINDINGS = Table(
+    "meta_split_finding",
+    BAR_KEY,
+    """asset_id string, date date, diagnosis string, booked_date date, implied_ratio double, new_shares bigint,
+    old_shares bigint""",
+)
+CLEANING_LEDGER = Table(
+    "meta_cleaning_ledger",
+    BAR_KEY,
+    """asset_id string, date date, exchange_code string, rule string, outcome string, close double,
+    adjusted_close double""",
+)
+HASH_TREE = Table(
+    "meta_hash_tree",
+    ("level", "exchange_code", "asset_id", "month"),
+    """level int, exchange_code string, asset_id string, month date, n_rows bigint, first_date date, last_date date,
+    digest_1 bigint, digest_2 bigint""",
+    inputs=(CLEAN_PRICES,),
+    by_exchange=True,
+)
+FINGERPRINTS = Table(
+    "meta_fingerprint",
+    ("exchange_code",),
+    "exchange_code string, n_rows bigint, n_assets bigint, first_date date, last_date date, fingerprint string",
+)
+BUILD_DIFFERENCES = Table(
+    "meta_build_difference",
+    BAR_KEY,
+    """asset_id string, date date, exchange_code string, change string, changed_columns string, old_return double,
+    new_return double""",
+)
 GATE_EVIDENCE = Table("meta_gate_evidence", (), "gate string, passed boolean, evidence string")
 BUILD_DIGESTS = Table(
     "meta_build_digest", ("run_id", "subject"), "run_id string, vintage_id string, subject string, digest string"
