@@ -17,19 +17,22 @@ from panelwright.plans import (
     acceptance,
     audits,
     builds,
+    comparison,
     histories,
     identity,
     ingest,
     layers,
     prices,
+    refresh,
     research,
     series,
+    statements,
     universe,
     vintage,
 )
 from panelwright.queries.catalogue import QUERIES
 from panelwright.session import build_session
-from panelwright.settings import Anchors, DateRange, load_settings
+from panelwright.settings import Anchors, DateRange, IdentityCase, load_settings
 from panelwright.store import Store
 from panelwright.streaming import bars, months, progress
 from panelwright.streaming.inbox import Inbox
@@ -58,26 +61,38 @@ JOBS: tuple[Callable[..., Any], ...] = (
     layers.clean_prices,
     layers.refresh_exchange,
     layers.clean_fx,
+    layers.route_usd_rates,
     layers.build_panel,
     layers.score_quality,
     layers.screen_instruments,
     layers.screen_bars,
     layers.build_total_returns,
     layers.reconcile_returns,
+    layers.diagnose_splits,
     layers.build_delisting_returns,
     layers.flag_return_tails,
+    statements.build_fundamentals_timeline,
+    statements.statements_known_on,
     identity.build_listings,
     identity.build_entities,
+    identity.build_name_links,
+    identity.link_entities,
     identity.build_companies,
     identity.build_entity_panel,
     identity.build_company_panel,
     builds.rebuild_database,
+    refresh.refresh_database,
     builds.build_point_in_time_panel,
     vintage.build_from_vintage,
+    comparison.record_fingerprints,
+    comparison.diff_builds,
+    comparison.preview_revisions,
     audits.database_status,
     audits.audit_store,
     acceptance.benchmark_suite,
     acceptance.acceptance_evidence,
+    acceptance.check_identity_anchors,
+    acceptance.build_cleaning_ledger,
     research.price_history,
     research.corporate_action_history,
     research.research_sample,
@@ -99,6 +114,16 @@ def _anchors(text: str) -> Anchors:
     return Anchors(asset_id, date.fromisoformat(day), float(factor))
 
 
+def _manual_link(text: str) -> tuple[str, str]:
+    earlier, later = text.split(",")
+    return earlier, later
+
+
+def _identity_case(text: str) -> IdentityCase:
+    kind, instruments = text.split("=", 1)
+    return IdentityCase(kind, tuple(instruments.split(",")), name=text)
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 # How each job parameter is given on the command line. Those not listed are plain text.
@@ -117,6 +142,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "enforce": {**_SWITCH, "help": "exit with an error if a gate fails"},
     "settings": {"type": load_settings, "metavar": "FILE.toml"},
     "anchors": {"type": _anchors, "metavar": "ASSET_ID,DATE,FACTOR", "help": "a split that the build must show"},
+    "cases": {"nargs": "+", "type": _identity_case, "metavar": "KIND=ASSET_ID,...", "help": "known identities"},
+    "manual_links": {"nargs": "+", "type": _manual_link, "metavar": "ASSET_ID,ASSET_ID"},
+    "baseline": {"help": "the store of the older build"},
     "run_id": {"help": "the id of a stopped run, to skip the stages that it finished"},
     "inbox": {"help": "the folder of Parquet files to read"},
     "lower": {"type": float},

@@ -21,23 +21,44 @@ _ASSET_MONTH = ["asset_id", "month"]
 def entity_months(lines: DataFrame, total_returns: DataFrame, converter: UsdConverter) -> DataFrame:
     """Compound each entity's daily USD total returns by month. Across a change of listing, prices are compared.
 
-    An entity has at most one row a day, so the calendar bounds its windows. ``final_listing_id`` is set only in
-    its last month.
+    The bars stay partitioned by instrument, and are compounded per reign and month. Only those stretches are laid
+    out by entity, where the rates of their ends and the handovers join them. ``final_listing_id`` is set only in
+    the entity's last month.
     """
-    bars = representative_bars(total_returns.selectExpr("asset_id", "date", "close", "return_pit"), lines)
-    in_time = "OVER (PARTITION BY entity_id ORDER BY date)"
-    days = converter.with_instrument_rates(bars, usd_rate="date").selectExpr(
-        "*", f"lag(struct(listing_id, close, usd_rate)) {in_time} AS before", f"lead(date) {in_time} AS next_date"
+    daily = total_returns.selectExpr("asset_id", "date", "previous_date", "close", "return_pit")
+    bars = converter.with_instrument_rates(representative_bars(daily, lines), usd_rate="date")
+    stretches = aggregate(
+        bars.selectExpr("*", "(previous_date >= reign_start) IS TRUE AS is_inside"),
+        ["asset_id", "entity_id", "listing_id", "reign_start", MONTH],
+        "count(*) AS n_bars",
+        "count(usd_rate) = count(*) AS is_rated",
+        "bool_and(is_inside) AS continues",
+        *(f"min_by({name}, date) AS first_{name}" for name in ("close", "usd_rate", "return_pit")),
+        *(f"max_by({name}, date) AS last_{name}" for name in ("close", "usd_rate")),
+        F.product(F.expr("IF(is_inside, 1 + return_pit, 1)")).alias("inner_growth"),
+    )
+    in_time = "OVER (PARTITION BY entity_id ORDER BY month, reign_start)"
+    linked = stretches.selectExpr(
+        "*",
+        f"lag(struct(listing_id, last_close, last_usd_rate)) {in_time} AS before",
+        f"lead(month) {in_time} IS NULL AS is_final",
+    )
+    handover = """CASE WHEN continues OR before IS NULL THEN 1
+        WHEN listing_id = before.listing_id THEN 1 + first_return_pit ELSE first_close / before.last_close END"""
+    currency_move = "try_divide(last_usd_rate, IF(before IS NULL, first_usd_rate, before.last_usd_rate))"
+    grown = linked.selectExpr(
+        "*",
+        "n_bars > 1 OR before IS NOT NULL AS has_return",
+        f"IF(has_return AND is_rated, inner_growth * {handover} * {currency_move}, NULL) AS growth",
     )
-    move = "IF(listing_id = before.listing_id, 1 + return_pit, close / before.close)"
     months = aggregate(
-        days.selectExpr("*", f"{move} * try_divide(usd_rate, before.usd_rate) AS growth"),
-        ["entity_id", MONTH],
-        "min_by(listing_id, date) AS listing_id",
-        "min_by(asset_id, date) AS asset_id",
-        "max(IF(next_date IS NULL, listing_id, NULL)) AS final_listing_id",
-        "count(*) AS n_bars",
-        "count(growth) = count(before) AS is_complete",
+        grown,
+        ["entity_id", "month"],
+        "min_by(listing_id, reign_start) AS listing_id",
+        "min_by(asset_id, reign_start) AS asset_id",
+        "max(IF(is_final, listing_id, NULL)) AS final_listing_id",
+        "sum(n_bars) AS n_bars",
+        "count(growth) = count_if(has_return) AS is_complete",
         F.product("growth").alias("growth"),
     )
     return months.selectExpr("* EXCEPT (is_complete, growth)", "IF(is_complete, growth - 1, NULL) AS return_usd")

@@ -7,6 +7,8 @@ them into one task. Each member is linked to one partner, which connects exactly
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from panelwright import tables
 from panelwright.conventions import ALL_ROWS, BY_DATE, EARLIER_ROWS
 from panelwright.functions.asof import asof_join
 from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of
-from panelwright.functions.frames import aggregate, as_metrics, union_all
+from panelwright.functions.frames import aggregate, as_metrics, literal_rows, union_all, where_in
 from panelwright.functions.graph import connected_components
 from panelwright.functions.joins import Counted, as_build_side, spread, with_group_facts, with_group_total
 from panelwright.functions.numeric import middle
@@ -23,10 +25,18 @@ from panelwright.functions.text import words
 from panelwright.operators.currency import UsdConverter, with_usd_prices
 from panelwright.operators.universe import with_exchange
 from panelwright.session import pinned
+from panelwright.settings import IdentityCase
 
 GAP_DAYS = 90
 ISIN_CONFIDENCE = 1.0
 NAME_CONFIDENCE = 0.6
+# What a known case of each kind must resolve to.
+CASE_RULES = {
+    "ticker_reuse": "n_entities >= 2",
+    "ticker_change": "n_entities = 1",
+    "share_classes": "n_entities = n_instruments AND n_companies = 1",
+    "cross_listing": "n_entities = 1",
+}
 
 _ATTRIBUTES = ("isin", "name", "country_domicile", "currency")
 _METHOD = "IF(isin IS NULL, 'name_interval', 'isin')"
@@ -139,7 +149,7 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
 def resolve_entities(matches: DataFrame) -> DataFrame:
     """Give each listing the id of the earliest listing that any chain of links connects it with."""
     bridges = matches.selectExpr("spell", "first_spell")
-    members = _with_oldest_connected(matches, "spell", bridges, "entity_id")
+    members = with_oldest_connected(matches, "spell", bridges, "entity_id")
     sized = with_group_total(members, ["entity_id"], "n_listings", "count(*)", "sum", spread_by="listing_id")
     return sized.selectExpr(
         "listing_id",
@@ -177,7 +187,7 @@ def group_companies(listings: DataFrame, entities: DataFrame) -> DataFrame:
     ).where("forall(trait, part -> part IS NOT NULL)")
     oldest = f"min({_by_age('entity_id')})"
     links = with_group_total(traits, ["trait"], "oldest", oldest, "min", spread_by="entity_id")
-    members = _with_oldest_connected(
+    members = with_oldest_connected(
         entities.where("listing_id = entity_id").selectExpr("entity_id"),
         "entity_id",
         links.selectExpr("entity_id", f"{_plain_id('oldest')} AS partner"),
@@ -227,11 +237,11 @@ def entity_returns(listings: DataFrame, primaries: DataFrame, returns: DataFrame
 
 
 def representative_bars(bars: DataFrame, lines: DataFrame) -> DataFrame:
-    """The bars of each entity's best-ranked live listing, with ``entity_id``, ``listing_id`` and ``start_date``.
+    """The bars of each entity's best-ranked live listing, with ``entity_id``, ``listing_id`` and ``reign_start``.
 
     ``lines`` are the listings with the columns of :func:`primary_listings`.
     """
-    return _bars_within(bars, as_build_side(_reigns(lines))).drop("n_listings", "reign_start", "reign_end")
+    return _bars_within(bars, as_build_side(_reigns(lines))).drop("n_listings", "reign_end")
 
 
 def identity_report(listings: DataFrame, entities: DataFrame, companies: DataFrame) -> DataFrame:
@@ -272,6 +282,37 @@ def identity_violations(listings: DataFrame, entities: DataFrame) -> DataFrame:
     return union_all(map(as_metrics, summaries))
 
 
+def anchor_listings(
+    listings: DataFrame, entities: DataFrame, companies: DataFrame, cases: Sequence[IdentityCase]
+) -> DataFrame:
+    """The listings of each known case's instruments, with their entity and company. An unlisted one has nulls."""
+    names = [case.name or case.kind for case in cases]
+    if len(set(names)) < len(names) or not all(case.kind in CASE_RULES and case.instruments for case in cases):
+        raise ValueError(f"Each case needs its own name, some instruments, and a kind among {', '.join(CASE_RULES)}.")
+    rows = [(name, case.kind, asset_id) for name, case in zip(names, cases) for asset_id in set(case.instruments)]
+    named = literal_rows(listings.sparkSession, rows, "anchor", "kind", "asset_id")
+    known = where_in(_with_entity(listings, entities), "asset_id", {asset_id for *_, asset_id in rows})
+    return named.join(known.join(companies, "entity_id"), "asset_id", "left").select(
+        *named.columns, "listing_id", "start_date", "end_date", "isin", "name", "entity_id", "company_id"
+    )
+
+
+def anchor_verdicts(anchored: DataFrame) -> DataFrame:
+    """Whether each case of :func:`anchor_listings` came out as its kind demands. An unlisted instrument fails it."""
+    counted = aggregate(
+        anchored,
+        ["anchor", "kind"],
+        "count(listing_id) AS n_listings",
+        "count(DISTINCT entity_id) AS n_entities",
+        "count(DISTINCT company_id) AS n_companies",
+        "count(DISTINCT asset_id) AS n_instruments",
+        "count(*) = count(listing_id) AS is_complete",
+    )
+    rules = " ".join(f"WHEN '{kind}' THEN {rule}" for kind, rule in CASE_RULES.items())
+    passed = f"is_complete AND CASE kind {rules} END AS passed"
+    return counted.selectExpr("anchor", "n_listings", "n_entities", "n_companies", passed)
+
+
 def _reigns(lines: DataFrame) -> DataFrame:
     """The stretches of days on which each listing is its entity's best-ranked live one.
 
@@ -323,7 +364,7 @@ def _with_entity(listings: DataFrame, entities: DataFrame) -> DataFrame:
     return listings.join(entities.selectExpr("listing_id", "entity_id", "n_listings"), "listing_id")
 
 
-def _with_oldest_connected(rows: DataFrame, column: str, links: DataFrame, name: str) -> DataFrame:
+def with_oldest_connected(rows: DataFrame, column: str, links: DataFrame, name: str) -> DataFrame:
     """Add the earliest listing id that the two-column ``links`` connect with the one in ``column``."""
     one, other = links.columns
     edges = links.selectExpr(f"{_by_age(one)} AS one", f"{_by_age(other)} AS other")

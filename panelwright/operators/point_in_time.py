@@ -15,6 +15,7 @@ from panelwright.operators.universe import with_factor_region
 from panelwright.settings import PublicationLags
 
 SERIES = ("period_type", "statement_type", "line_item")
+IS_REPORTED = "value IS NOT NULL AND period_type IN ('quarterly', 'yearly')"
 SHARES_OUTSTANDING = ("Balance_Sheet", "sharesOutstanding")
 BOOK_EQUITY = ("Balance_Sheet", "bookEquity")
 TOTAL_ASSETS = ("Balance_Sheet", "totalAssets")
@@ -23,19 +24,19 @@ NET_INCOME = ("Income_Statement", "netIncome")
 _ASSET_MONTH = ["asset_id", "month"]
 
 
+def available_date(lags: PublicationLags) -> str:
+    """A statement value is public after the customary lag, or once it is filed if that is later."""
+    lag = f"IF(period_type = 'quarterly', {lags.quarterly:d}, {lags.yearly:d})"
+    return f"greatest(add_months(report_date, {lag}), filing_date)"
+
+
 def statement_spells(statements: DataFrame, lags: PublicationLags = PublicationLags()) -> DataFrame:
     """The days, from ``available_date`` through ``valid_to``, on which each value was its series' latest.
 
-    A value is public after the customary lag, or once filed if that is later. A report that came out only
-    after a newer one never was the latest and is left out.
+    A report that came out only after a newer one never was the latest and is left out.
     """
-    lag = f"IF(period_type = 'quarterly', {lags.quarterly:d}, {lags.yearly:d})"
-    public = statements.where("value IS NOT NULL AND period_type IN ('quarterly', 'yearly')").selectExpr(
-        "asset_id",
-        *SERIES,
-        "report_date",
-        f"greatest(add_months(report_date, {lag}), filing_date) AS available_date",
-        "value",
+    public = statements.where(IS_REPORTED).selectExpr(
+        "asset_id", *SERIES, "report_date", f"{available_date(lags)} AS available_date", "value"
     )
     newer = f"PARTITION BY asset_id, {', '.join(SERIES)} ORDER BY report_date DESC {EARLIER_ROWS}"
     spells = public.selectExpr("*", f"min(available_date) OVER ({newer}) - 1 AS valid_to")

@@ -11,6 +11,23 @@ from panelwright.sources.json_text import BODY_DOCUMENT, BODY_ELEMENTS
 from panelwright.sources.market_data import HISTORY_TYPES
 from panelwright.sources.records import of_type
 
+_CONTENT = ", ".join(f"{name}, {name} IS NULL" for name in tables.CLEAN_PRICES.columns)
+# A group of cleaned bars in any order: its size, its span, and two independent 64-bit hashes of every row combined.
+# Spark's hash skips nulls, so whether each column is null is hashed as well.
+BAR_DIGESTS = (
+    "count(*) AS n_rows",
+    "min(date) AS first_date",
+    "max(date) AS last_date",
+    *(f"bit_xor(xxhash64({seed}, {_CONTENT})) AS digest_{seed}" for seed in (1, 2)),
+)
+# The same for a group of such groups.
+MERGED_DIGESTS = (
+    "sum(n_rows) AS n_rows",
+    "min(first_date) AS first_date",
+    "max(last_date) AS last_date",
+    *(f"bit_xor(digest_{seed}) AS digest_{seed}" for seed in (1, 2)),
+)
+
 
 def payload_manifest(payloads: DataFrame) -> DataFrame:
     """The digest, size and record count of every response, failed ones included."""
@@ -64,31 +81,24 @@ def vendor_revisions(prices: DataFrame, staged: DataFrame) -> DataFrame:
     return values.where("NOT agrees").drop("agrees")
 
 
+def revised_prices(prices: DataFrame, staged: DataFrame) -> DataFrame:
+    """The bars as they would be if the latest download of each replaced the stored one, or were added."""
+    bar = (*tables.BAR_KEY, *tables.PRICE_FIELDS, "volume")
+    latest = KeyedBatch(first_per_key(staged, tables.BAR_KEY, ["-arrival"]).select(*bar), tables.BAR_KEY)
+    return latest.without(prices.select(*bar)).unionByName(latest.rows)
+
+
 def fingerprints(cleaned: DataFrame) -> DataFrame:
-    """A digest of each exchange's cleaned bars that ignores row order and file layout.
-
-    It combines two independent 64-bit hashes of every row. Spark's hash skips nulls, so whether each
-    column is null is hashed as well.
-    """
-    content = ", ".join(f"{name}, {name} IS NULL" for name in tables.CLEAN_PRICES.columns)
-    per_asset = aggregate(
-        cleaned,
-        ["asset_id", "exchange_code"],
-        "count(*) AS n_rows",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-        *(f"bit_xor(xxhash64({seed}, {content})) AS digest_{seed}" for seed in (1, 2)),
-    )
-    parts = (f"lpad(hex({part}), 16, '0')" for part in ("sum(n_rows)", "bit_xor(digest_1)", "bit_xor(digest_2)"))
-    return aggregate(
-        per_asset,
-        ["exchange_code"],
-        "sum(n_rows) AS n_rows",
-        "count(*) AS n_assets",
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
-        f"lower(concat({', '.join(parts)})) AS fingerprint",
-    )
+    """A digest of each exchange's cleaned bars that ignores row order and file layout."""
+    return exchange_fingerprints(aggregate(cleaned, ["asset_id", "exchange_code"], *BAR_DIGESTS))
+
+
+def exchange_fingerprints(instruments: DataFrame) -> DataFrame:
+    """The :func:`fingerprints` from the :data:`BAR_DIGESTS` of each instrument."""
+    parts = (f"lpad(hex({part}), 16, '0')" for part in ("n_rows", "digest_1", "digest_2"))
+    merged = aggregate(instruments, ["exchange_code"], "count(*) AS n_assets", *MERGED_DIGESTS)
+    signed = merged.selectExpr("*", f"lower(concat({', '.join(parts)})) AS fingerprint")
+    return signed.selectExpr(*tables.FINGERPRINTS.columns)
 
 
 def build_digests(manifest: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ _RATIO = f"try_divide({_NEW}, {_OLD})"
 # Splits and stock dividends give a few new shares for a few old ones, or a whole percentage. A ratio with none of
 # these denominators is a price adjustment booked as a split.
 SPLIT_DENOMINATORS = (*range(1, 21), 100)
+# How near to 1 a fall in price, times the ratio that was announced for it, must come.
+FALL_TOLERANCE = 0.01
 # A payout of this share of the price is usually paid in kind.
 LARGE_PAYOUT_YIELD = 0.10
 # How far the vendor's return must exceed the rebuilt one to suggest an event that it did not report.
@@ -80,7 +82,7 @@ def with_total_returns(
         f"IF({follows_a_bar}, coalesce(amount, 0), 0) AS dividend",
     )
     days = days.selectExpr(
-        "* EXCEPT (ratio, amount, previous_adjusted_close)",
+        "* EXCEPT (ratio, amount)",
         "IF(is_priced, (close + dividend) * split_factor / previous_close - 1, NULL) AS return_pit",
         "IF(is_priced, adjusted_close / previous_adjusted_close - 1, NULL) AS return_vendor",
     )
@@ -107,20 +109,51 @@ def reconcile_returns(daily: DataFrame, gates: GateSettings = GateSettings()) ->
     return agreement.selectExpr("*", f"coalesce(correlation > {gates.vendor_correlation}D, false) AS passed")
 
 
+def standing_actions(notices: DataFrame) -> DataFrame:
+    """Each dated action as its last notice gives it, unless that cancels it, with its ``ratio`` if that is readable."""
+    latest = first_per_key(notices, ["action_id"], ["-notice_id"])
+    standing = latest.where("ex_date IS NOT NULL AND lower(status) IS DISTINCT FROM 'cancelled'")
+    ratio = f"IF({is_positive(_RATIO)}, {_RATIO}, NULL) AS ratio"
+    return standing.selectExpr("asset_id", "ex_date", "lower(kind) AS kind", ratio)
+
+
+def flag_spinoffs(daily: DataFrame, notices: DataFrame) -> DataFrame:
+    """Mark every total return on which a spin-off or rights issue falls as ``low_confidence``, and change none.
+
+    An action falls on the first priced bar from its ex-date on. One that is typed as a split, as other or not at all
+    is ``suspected`` if no split is booked on that bar and the vendor's price fell by just its announced ratio.
+    """
+    is_vague = "coalesce(kind, 'other') IN ('split', 'other') AND ratio > 1"
+    relevant = standing_actions(notices).where(f"kind IN ('spinoff', 'rights') OR ({is_vague})")
+    alike = aggregate(
+        relevant,
+        ["asset_id", "ex_date", f"IF({is_vague}, 'suspected', kind) AS sort", f"IF({is_vague}, ratio, NULL) AS fall"],
+        "count(*) AS n",
+    )
+    actions = aggregate(alike, ["asset_id"], "collect_list(struct(ex_date, sort, fall, n)) AS actions")
+    shows = f"split_factor = 1 AND return_vendor < 0 AND abs((1 + return_vendor) * one.fall - 1) <= {FALL_TOLERANCE}D"
+    counts = f"one.ex_date > previous_date AND one.ex_date <= date AND (one.sort <> 'suspected' OR ({shows}))"
+    days = daily.join(actions, "asset_id", "left").selectExpr("*", f"filter(actions, one -> {counts}) AS due")
+    return days.selectExpr(
+        "asset_id",
+        "date",
+        "return_pit",
+        "coalesce(reduce(due.n, 0L, (total, n) -> total + n), 0) AS n_actions",
+        "get(array_intersect(array('spinoff', 'rights', 'suspected'), due.sort), 0) AS action_kind",
+        "n_actions > 0 AS low_confidence",
+    )
+
+
 def announced_distributions(notices: DataFrame) -> DataFrame:
     """The spin-offs and rights issues that stand by their last notice, with their price ``ratio`` if it is readable.
 
     An action that is typed as a split or as other counts too if its ratio is irregular.
     """
-    latest = first_per_key(notices, ["action_id"], ["-notice_id"])
-    standing = latest.where("ex_date IS NOT NULL AND lower(status) IS DISTINCT FROM 'cancelled'")
-    rated = standing.selectExpr("*", f"IF({is_positive(_RATIO)}, {_RATIO}, NULL) AS ratio")
-    is_mistyped = f"lower(kind) IN ('split', 'other') AND {_is_irregular('ratio')}"
-    distributions = rated.where(f"lower(kind) IN ('spinoff', 'rights') OR ({is_mistyped})")
-    return distributions.select("asset_id", "ex_date", "ratio")
+    is_mistyped = f"kind IN ('split', 'other') AND {_is_irregular('ratio')}"
+    return standing_actions(notices).where(f"kind IN ('spinoff', 'rights') OR ({is_mistyped})").drop("kind")
 
 
-def flag_spinoffs(daily: DataFrame, notices: DataFrame) -> DataFrame:
+def spinoff_traces(daily: DataFrame, notices: DataFrame) -> DataFrame:
     """The returns that a spin-off or rights issue has probably distorted.
 
     The price feeds have no record for either event, so they show only in issuers' notices or by their traces:
@@ -170,6 +203,12 @@ def compound_months(daily: DataFrame) -> DataFrame:
     )
 
 
+def month_ends(bars: DataFrame, screens: ScreenSettings = ScreenSettings()) -> DataFrame:
+    """Each month's last priced bar. This needs no window, so the bars are reduced before they are shuffled."""
+    priced = bars.where(f"close < {screens.sentinel_price}D")
+    return aggregate(priced, ["asset_id", MONTH], "max(date) AS end_date", "max_by(close, date) AS end_close")
+
+
 def with_converted_returns(months: DataFrame, converter: UsdConverter) -> DataFrame:
     """Add ``return_usd``, using the rates of the very days on which each return starts and ends."""
     rated = converter.with_instrument_rates(months, start_rate="start_date", end_rate="end_date")

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright import tables
 from panelwright.functions.frames import aggregate, one_row, union_all
 from panelwright.functions.text import literal, literals
-from panelwright.operators import audit, delisting, evidence, gates, identity, portfolios, total_return
+from panelwright.operators import audit, delisting, evidence, gates, identity, ledger, portfolios, screens, total_return
 from panelwright.operators.universe import with_instrument
 from panelwright.plans.datasets import Datasets
 from panelwright.plans.report import Report, Section, save_report, save_section, save_sections
 from panelwright.session import concurrently, pinned
-from panelwright.settings import Anchors, Settings
+from panelwright.settings import Anchors, IdentityCase, Settings
 from panelwright.sources import legacy
 from panelwright.store import Store
 
@@ -35,6 +35,10 @@ class BuildRejected(Exception):
         self.report = report
 
 
+class GateBroken(BuildRejected):
+    """A gate could not be evaluated, so ``report`` lacks its findings."""
+
+
 def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Settings(), enforce: bool = True) -> Report:
     """Run every acceptance gate and say whether the build is fit for publication.
 
@@ -63,10 +67,10 @@ def benchmark_suite(store: Store, anchors: Anchors, settings: Settings = Setting
 def acceptance_evidence(store: Store, settings: Settings = Settings()) -> Report:
     """Check signals, delisting bias, every split and survivorship, and save all findings in a validation report.
 
-    A gate passes if it has rows and all of them pass. One that breaks gives a single failed row and does not stop
-    the others. No table of the store changes. The rows are every gate's findings.
+    A gate passes if it has rows and all of them pass. If one breaks, the others finish and the report is saved,
+    and then :class:`GateBroken` is raised. No table of the store changes. The rows are every gate's findings.
     """
-    data, appendices = Datasets(store, settings, shared=["equity_months"]), []
+    data, appendices, errors = Datasets(store, settings, shared=["equity_months"]), [], []
 
     def signals() -> DataFrame:
         spreads = portfolios.signal_returns(data.equity_months, data[tables.STATEMENTS], settings.lags)
@@ -81,8 +85,9 @@ def acceptance_evidence(store: Store, settings: Settings = Settings()) -> Report
     def run(gate: str, check: Callable[[], DataFrame]) -> Section:
         try:
             return save_section(store, gate, check().selectExpr(f"'{gate}' AS gate", "*"))
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
             logger.exception("The gate %s could not be evaluated.", gate)
+            errors.append(error)
             broken = f"'{gate}' AS gate", "'error' AS subject", "double(NULL) AS observed", "false AS passed"
             return save_section(store, gate, one_row(store.spark, *broken))
 
@@ -97,7 +102,46 @@ def acceptance_evidence(store: Store, settings: Settings = Settings()) -> Report
     verdicts = save_section(store, "Gates", _verdicts(rows, checks))
     failed = sorted(row.gate for row in verdicts.rows.where("NOT passed").collect())
     path = save_report(store, "Validation", [verdicts, *findings, *appendices], _conclusion(failed))
-    return Report("acceptance_evidence", rows, {"failed_gates": failed, "report": path}, [verdicts, *appendices])
+    report = Report("acceptance_evidence", rows, {"failed_gates": failed, "report": path}, [verdicts, *appendices])
+    if errors:
+        raise GateBroken(report) from errors[0]
+    return report
+
+
+def check_identity_anchors(store: Store, cases: Sequence[IdentityCase], enforce: bool = True) -> Report:
+    """Test identity resolution on known cases, and save each verdict with its listings in a validation report.
+
+    No table changes. With ``enforce``, a failed case then raises :class:`BuildRejected`. The rows are the verdicts.
+    """
+    anchored = save_section(store, "Listings", _anchor_listings(Datasets(store), cases))
+    verdicts = save_section(store, "Identity anchors", identity.anchor_verdicts(anchored.rows))
+    failed = sorted(row.anchor for row in verdicts.rows.where("NOT passed").collect())
+    path = save_report(store, "Validation", [verdicts, anchored], _conclusion(failed))
+    report = Report("check_identity_anchors", verdicts.rows, {"failed": failed, "report": path}, [verdicts, anchored])
+    if failed and enforce:
+        raise BuildRejected(report)
+    return report
+
+
+def build_cleaning_ledger(store: Store, settings: Settings = Settings()) -> Report:
+    """Store the rule behind every raw bar that is removed or has no usable return, and save the counts in a report.
+
+    If the cleaned and the removed bars do not add up to the raw ones, :class:`BuildRejected` is raised afterwards.
+    """
+    data = Datasets(store, settings, rebuilding=[tables.CLEAN_PRICES])
+    screened = screens.with_screen_flags(data.clean_prices, data[tables.EXCHANGES], settings.screens)
+    entries = ledger.cleaning_ledger(data.prices, data.assets, screened)
+    written = store.replace(tables.CLEANING_LEDGER, entries, tally={"removed": "count_if(outcome = 'removed')"})
+    counts = written.counts | concurrently(store.spark, {"raw": data.prices.count, "cleaned": data.clean_prices.count})
+    is_balanced = counts["cleaned"] + counts["removed"] == counts["raw"]
+    by_rule = aggregate(written.rows, ["exchange_code", "rule", "outcome"], "count(*) AS n_bars")
+    sections = save_sections(store, {"Bars per exchange and rule": by_rule})
+    balance = "{cleaned} cleaned and {removed} removed bars, of {raw} raw ones".format(**counts)
+    path = save_report(store, "Validation", sections, f"{'PASS' if is_balanced else 'FAIL'}: {balance}")
+    report = Report("build_cleaning_ledger", written.rows, {**counts, "report": path}, sections)
+    if not is_balanced:
+        raise BuildRejected(report)
+    return report
 
 
 def integrity_checks(data: Datasets) -> DataFrame:
@@ -111,6 +155,10 @@ def extract_crosscheck(data: Datasets) -> DataFrame:
     return gates.benchmark_crosscheck(extract, data.bars, data.settings.gates)
 
 
+def _anchor_listings(data: Datasets, cases: Sequence[IdentityCase]) -> DataFrame:
+    return identity.anchor_listings(data.listings, data.entities, data.companies, cases)
+
+
 def _checks(data: Datasets, anchors: Anchors) -> dict[str, Callable[[], DataFrame]]:
     settings, limits, factors = data.settings, data.settings.gates, data[tables.FACTORS]
 
@@ -121,6 +169,9 @@ def _checks(data: Datasets, anchors: Anchors) -> dict[str, Callable[[], DataFram
     def identity_rules_hold() -> DataFrame:
         return identity.identity_violations(data.listings, data.entities).selectExpr("*", "n = 0 AS passed")
 
+    def known_cases_resolve() -> DataFrame:
+        return identity.anchor_verdicts(_anchor_listings(data, anchors.identity_cases))
+
     def factors_replicate() -> DataFrame:
         statements = data[tables.STATEMENTS]
         months = portfolios.factor_replication(data.equity_months, statements, factors, settings.lags, limits)
@@ -129,6 +180,7 @@ def _checks(data: Datasets, anchors: Anchors) -> dict[str, Callable[[], DataFram
     return {
         "integrity": stored_tables_are_sound,
         "identity": identity_rules_hold,
+        **({"identity_anchors": known_cases_resolve} if anchors.identity_cases else {}),
         "completeness": lambda: gates.coverage_gates(data.bars, data.assets, data[tables.EXCHANGES], limits),
         "breadth": lambda: gates.breadth_gates(data.bars, data.assets, data.calendar, settings.screens, limits),
         "anchors": lambda: gates.anchor_checks(data.total_returns, factors, data.market_lead_lag, anchors, limits),

@@ -26,13 +26,15 @@ from panelwright.operators import (
     point_in_time,
     portfolios,
     quality,
+    restatements,
     returns,
     risk,
+    routing,
     total_return,
 )
 from panelwright.operators.universe import outside, with_factor_region, with_instrument
 from panelwright.plans.freshness import is_current, origin
-from panelwright.session import pinned
+from panelwright.session import parked, pinned
 from panelwright.settings import Settings
 from panelwright.store import Extras, Store, Written
 from panelwright.tables import Table
@@ -158,6 +160,29 @@ class Datasets:
     def clean_fx(self) -> DataFrame:
         return self._stored_or(tables.CLEAN_FX, lambda: cleaning.clean_fx(self[tables.FX]))
 
+    @_dataset
+    def routed_rates(self) -> DataFrame:
+        return self._stored_or(tables.ROUTED_RATES, lambda: routing.routed_usd_rates(self.clean_fx))
+
+    @_dataset
+    def conversion_rates(self) -> DataFrame:
+        """The rates that prices and returns are converted with: as quoted, or routed if the settings say so."""
+        return parked(routing.as_usd_quotes(self.routed_rates)) if self.settings.route_rates else self.clean_fx
+
+    @_dataset
+    def statement_observations(self) -> DataFrame:
+        """Every version of every statement value."""
+        sources = self[tables.STATEMENTS], self[tables.PAYLOADS]
+        return self._stored_or(
+            tables.STATEMENT_OBSERVATIONS, lambda: restatements.statement_observations(*sources, self.settings.lags)
+        )
+
+    @_dataset
+    def statement_timeline(self) -> DataFrame:
+        return self._stored_or(
+            tables.STATEMENT_TIMELINE, lambda: restatements.fundamentals_timeline(self.statement_observations)
+        )
+
     @_dataset
     def calendar(self) -> DataFrame:
         return self._stored_or(tables.CALENDAR, lambda: calendars.trading_calendar(self.prices, self.assets))
@@ -199,7 +224,7 @@ class Datasets:
             return panel.monthly_panel(
                 returns.monthly_returns(bars, as_build_side(self.assets)),
                 risk.monthly_betas(daily, self.regions, self.market_series, self.settings.betas),
-                self.clean_fx,
+                self.conversion_rates,
                 self[tables.FACTORS],
                 self[tables.EXCHANGES],
                 self.settings.screens,
@@ -220,7 +245,7 @@ class Datasets:
 
     @_dataset
     def converter(self) -> currency.UsdConverter:
-        return currency.UsdConverter(self.clean_fx, self.assets, self[tables.EXCHANGES])
+        return currency.UsdConverter(self.conversion_rates, self.assets, self[tables.EXCHANGES])
 
     @_dataset
     def bars_with_total_returns(self) -> DataFrame:
@@ -255,6 +280,13 @@ class Datasets:
             self.converted_months, self[tables.STATEMENTS], self[tables.SPLITS], self.settings.lags
         )
 
+    @_dataset
+    def market_caps(self) -> DataFrame:
+        """The market values of :attr:`sized_months`, without the cost of its returns."""
+        ends = total_return.month_ends(self.bars, self.settings.screens)
+        rated = self.converter.with_instrument_rates(ends, end_rate="end_date")
+        return point_in_time.with_market_caps(rated, self[tables.STATEMENTS], self[tables.SPLITS], self.settings.lags)
+
     @_dataset
     def equity_months(self) -> DataFrame:
         """The :attr:`sized_months` of equities, with their factor region: what portfolios are formed from."""
@@ -307,7 +339,7 @@ class Datasets:
             lines = pinned(self.listings.join(self.primary_listings, "listing_id"))
             months = entity_panels.entity_months(lines, self.bars_with_total_returns.where("is_priced"), self.converter)
             return entity_panels.entity_panel(
-                months, lines, self.companies, self.sized_months, self.assets, self.settings.delisting
+                months, lines, self.companies, self.market_caps, self.assets, self.settings.delisting
             )
 
         return self._stored_or(tables.ENTITY_PANEL, derive)

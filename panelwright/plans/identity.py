@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from panelwright import tables
-from panelwright.operators import entity_panels, identity
+from panelwright.operators import entity_panels, identity, name_links
 from panelwright.plans.datasets import Datasets
 from panelwright.plans.report import Report, save_sections
 from panelwright.plans.stages import run_stages
@@ -42,6 +43,31 @@ def build_entities(store: Store) -> Report:
     return Report("build_entities", entities.rows, {**links.counts, **entities.counts}, save_sections(store, details))
 
 
+def build_name_links(
+    store: Store, manual_links: Sequence[tuple[str, str]] = (), settings: Settings = Settings()
+) -> Report:
+    """Store graded links between successive listings with similar names, and those made by hand between instruments."""
+    graded = name_links.graded_name_links(Datasets(store).listings, manual_links, settings.links)
+    is_doubtful = f"confidence < {settings.links.trusted_confidence}D"
+    tally = {"manual": "count_if(match_method = 'manual')", "low_confidence": f"count_if({is_doubtful})"}
+    written = store.replace(tables.NAME_LINKS, graded, tally=tally)
+    sections = save_sections(store, {"Low-confidence links": written.rows.where(is_doubtful)})
+    return Report("build_name_links", written.rows, written.counts, sections)
+
+
+def link_entities(
+    store: Store, manual_links: Sequence[tuple[str, str]] = (), settings: Settings = Settings()
+) -> Report:
+    """Grade the links by name, and store which securities are one once the trusted and the manual ones are accepted."""
+    if not Datasets(store).is_stored(tables.LISTINGS):
+        build_listings(store)
+    graded, data = build_name_links(store, manual_links, settings), Datasets(store)
+    linked = name_links.linked_entities(data.listings, data.entities, graded.rows, settings.links)
+    tally = {"merged": "count_if(entity_id <> linked_entity_id)", "contested": "count_if(is_contested)"}
+    written = store.replace(tables.LINKED_ENTITIES, linked, tally=tally)
+    return Report("link_entities", written.rows, written.counts, graded.sections)
+
+
 def build_companies(store: Store) -> Report:
     """Group the securities of one issuer under a permanent company."""
     data = Datasets(store, rebuilding=[tables.COMPANIES])
@@ -70,7 +96,7 @@ def build_entity_panel(store: Store, settings: Settings = Settings(), run_id: st
 
 def build_company_panel(store: Store, settings: Settings = Settings()) -> Report:
     """Roll share classes up to their issuer: each company's monthly size, return and book-to-market ratio."""
-    data = Datasets(store, settings, shared=["sized_months"])
-    rows = entity_panels.company_panel(data.entity_panel, data.sized_months, data[tables.STATEMENTS], settings.lags)
+    data = Datasets(store, settings, shared=["market_caps"])
+    rows = entity_panels.company_panel(data.entity_panel, data.market_caps, data[tables.STATEMENTS], settings.lags)
     written = store.replace(tables.COMPANY_PANEL, rows, tally={"with_book_to_market": "count(book_to_market)"})
     return Report("build_company_panel", written.rows, written.counts)

@@ -8,7 +8,7 @@ from datetime import date
 
 from panelwright import tables
 from panelwright.functions.frames import aggregate
-from panelwright.operators import calendars, distribution, panel, screens, total_return
+from panelwright.operators import calendars, distribution, panel, screens, split_diagnosis, total_return
 from panelwright.operators.cleaning import FLAG_COUNTS
 from panelwright.plans.datasets import Datasets
 from panelwright.plans.prices import merge_staged_prices
@@ -47,6 +47,14 @@ def clean_fx(store: Store) -> Report:
     return Report("clean_fx", written.rows, written.counts)
 
 
+def route_usd_rates(store: Store) -> Report:
+    """Give every quoted currency a daily USD rate, through other currencies where it has no direct quote."""
+    data = Datasets(store, rebuilding=[tables.ROUTED_RATES])
+    tally = {"indirect": "count_if(n_steps > 1)", "unreachable": "count_if(route IS NULL)"}
+    written = data.replace(tables.ROUTED_RATES, data.routed_rates, tally=tally)
+    return Report("route_usd_rates", written.rows, written.counts)
+
+
 def build_panel(store: Store, exchanges: Sequence[str] | None = None, settings: Settings = Settings()) -> Report:
     """Build the monthly research panel of some exchanges or all, and leave the others as stored."""
     data = Datasets(store, settings, exchanges, rebuilding=[tables.PANEL])
@@ -101,6 +109,15 @@ def reconcile_returns(store: Store, settings: Settings = Settings()) -> Report:
     return Report("reconcile_returns", verdicts, {"divergent_days": written.counts["rows"]}, sections)
 
 
+def diagnose_splits(store: Store, settings: Settings = Settings()) -> Report:
+    """Store which splits are confirmed, unconfirmed, missed or misdated, with their true date and ratio."""
+    daily = Datasets(store, settings).total_returns
+    tally = {name: f"count_if(diagnosis = '{name}')" for name in split_diagnosis.DIAGNOSES}
+    findings = split_diagnosis.diagnose_splits(daily, settings.splits, settings.screens)
+    written = store.replace(tables.SPLIT_FINDINGS, findings, tally=tally)
+    return Report("diagnose_splits", written.rows, written.counts)
+
+
 def build_delisting_returns(store: Store, settings: Settings = Settings()) -> Report:
     """Give every delisted instrument its final return, imputing those of failed firms."""
     data = Datasets(store, settings, rebuilding=[tables.DELISTING_RETURNS])

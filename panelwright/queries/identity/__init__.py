@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.operators import identity
+from panelwright.plans import acceptance
 from panelwright.plans import identity as identity_jobs
 from panelwright.plans.datasets import Datasets
+from panelwright.settings import IdentityCase
 from panelwright.store import Store
 
+MANUAL_LINKS = (("ILAQ:HPGFP:equity", "CHAQ:HPGFP:equity"),)
+KNOWN_CASES = (
+    IdentityCase("ticker_reuse", ("GBAQ:QWMVS:equity",)),
+    IdentityCase("ticker_change", ("DEAQ:NLTYI:equity", "DEAQ:KAACZ:equity")),
+    IdentityCase("share_classes", ("ISAQ:BTTLV:equity", "ISAQ:BTTLV-B:equity")),
+    IdentityCase("cross_listing", ("ILAQ:HPGFP:equity", "CHAQ:HPGFP:equity")),
+)
+
 
 def listing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's history cut at long gaps and at changes of ISIN or currency."""
@@ -25,6 +35,21 @@ def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.entity_links(Datasets.at(spark, data_dir).listing_matches)
 
 
+def graded_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between listings that follow one another under similar names, or made by hand, with their confidence."""
+    return identity_jobs.build_name_links(Store.branch(spark, data_dir), MANUAL_LINKS).rows
+
+
+def linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which securities are one once the trusted and the manual links are accepted, no name ever joining two ISINs."""
+    return identity_jobs.link_entities(Store.branch(spark, data_dir), MANUAL_LINKS).rows
+
+
+def identity_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether known cases of ticker reuse, ticker change, share classes and cross-listing resolve as they should."""
+    return acceptance.check_identity_anchors(Store.branch(spark, data_dir), KNOWN_CASES, enforce=False).rows
+
+
 def primary_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's listings ranked by home market, then by how much they trade."""
     return Datasets.at(spark, data_dir).primary_listings.drop("n_listings")

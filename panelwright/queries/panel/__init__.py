@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
 from panelwright.operators import cleaning, currency, factors, loadings, panel, portfolios, returns, risk
-from panelwright.plans import builds, layers, research
+from panelwright.plans import builds, layers, refresh, research
 from panelwright.plans.datasets import Datasets
 from panelwright.store import Store
 
@@ -33,6 +33,11 @@ def clean_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.clean_fx(Store.branch(spark, data_dir)).rows
 
 
+def routed_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quoted currency's daily USD rate, by the shortest route through that day's quotes."""
+    return layers.route_usd_rates(Store.branch(spark, data_dir)).rows
+
+
 def refresh_exchange(spark: SparkSession, data_dir: str, exchange: str = "US") -> DataFrame:
     """The whole cleaned table after one exchange was rebuilt with the staged bars and the others were not."""
     store = Store.branch(spark, data_dir)
@@ -138,3 +143,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complete build and audit, and return what it holds per exchange."""
     return builds.rebuild_database(Store.branch(spark, data_dir)).rows
+
+
+def refresh_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole panel after the end-of-day run, with what each month gained and whether its exchange was touched."""
+    return refresh.refresh_database(Store.branch(spark, data_dir)).rows

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
-from panelwright.operators import currency, delisting, factors, point_in_time, portfolios, screens, total_return
+from panelwright.operators import (
+    currency,
+    delisting,
+    factors,
+    point_in_time,
+    portfolios,
+    restatements,
+    screens,
+    total_return,
+)
 from panelwright.operators.universe import with_factor_region
-from panelwright.plans import builds, layers, research
+from panelwright.plans import builds, layers, research, statements
 from panelwright.plans.datasets import Datasets
 from panelwright.session import pinned
 from panelwright.sources.market_data import read_index_spells
@@ -41,12 +50,23 @@ def reconcile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.reconcile_returns(Store.branch(spark, data_dir)).rows
 
 
+def diagnose_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which splits the vendor's prices confirm, and which are missed or misdated, with their true date and ratio."""
+    return layers.diagnose_splits(Store.branch(spark, data_dir)).rows
+
+
 def flag_spinoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns that a spin-off or rights issue has probably distorted, with the reason and a confidence."""
+    """Every total return, marked as less trustworthy where a notified spin-off or rights issue falls on it."""
     data = Datasets.at(spark, data_dir)
     return total_return.flag_spinoffs(data.total_returns, data[tables.ACTION_NOTICES])
 
 
+def spinoff_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns that a spin-off or rights issue has probably distorted, with the reason and a confidence."""
+    data = Datasets.at(spark, data_dir)
+    return total_return.spinoff_traces(data.total_returns, data[tables.ACTION_NOTICES])
+
+
 def usd_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned close in USD, at the rate known that day."""
     data = Datasets.at(spark, data_dir)
@@ -90,6 +110,17 @@ def fundamentals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.fundamentals_asof(data.monthly_returns, data[tables.STATEMENTS])
 
 
+def fundamentals_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which each statement series showed one value, restatements counting from their fetch."""
+    return statements.build_fundamentals_timeline(Store.branch(spark, data_dir)).rows
+
+
+def fundamentals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instrument-month's latest statement values, as restated up to its first day and no further."""
+    data = Datasets.at(spark, data_dir)
+    return restatements.fundamentals_as_known(data.monthly_returns, data.statement_timeline)
+
+
 def align_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument-month's factors, as realised in it and as published when it began."""
     data = Datasets.at(spark, data_dir)
@@ -107,7 +138,7 @@ def index_membership_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's market value at the start of each month."""
-    sized = Datasets.at(spark, data_dir).sized_months
+    sized = Datasets.at(spark, data_dir).market_caps
     return sized.selectExpr("asset_id", "month", "price_date", "shares", "mktcap_local", "mktcap_beg")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import tables
 from panelwright.operators import audit, calendars, comovement, currency, gates, provenance, screens
-from panelwright.plans import acceptance, audits, ingest
+from panelwright.plans import acceptance, audits, comparison, ingest
 from panelwright.plans import vintage as vintage_jobs
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.coverage import FEATURED_ASSET
@@ -111,6 +111,16 @@ def cleaned_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return provenance.fingerprints(Datasets.at(spark, data_dir).clean_prices)
 
 
+def diff_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned bar that the vendor's staged revisions would add, remove or change."""
+    return comparison.preview_revisions(Store.branch(spark, data_dir)).rows
+
+
+def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw bar that is removed or left without a usable return, with the one rule responsible."""
+    return acceptance.build_cleaning_ledger(Store.branch(spark, data_dir)).rows
+
+
 def build_from_vintage(spark: SparkSession, data_dir: str, vintage: str = "v002") -> DataFrame:
     """The cleaned bars of a build from one campaign's frozen responses, each traced to the response behind it."""
     return vintage_jobs.build_from_vintage(Store.branch(spark, data_dir), vintage).rows

@@ -94,6 +94,12 @@ def test_entity_returns_shuffle_the_bars_once(plan_of):
     assert len(shuffles) == 1 and "entity_id" not in shuffles[0]
 
 
+def test_the_entity_panel_shuffles_the_bars_once(spark, data_dir, plan_of):
+    paths = _above_scans(plan_text(Datasets.at(spark, data_dir).entity_panel), tables.PRICES)
+    daily = (takewhile(lambda node: "partial_" not in node, path) for path in paths)
+    assert sorted(sum(node.startswith("Exchange") for node in nodes) for nodes in daily) == [0, 1]
+
+
 def test_other_classes_leave_before_the_bars_are_shuffled(plan_of):
     path = _above_the_bars(plan_of("value_weighted_returns"))
     first_shuffle = next(n for n, node in enumerate(path) if node.startswith("Exchange"))

@@ -77,7 +77,7 @@ def test_a_missed_split_is_stored_as_a_divergent_day(make_store):
 
 
 def _spinoffs(store):
-    return total_return.flag_spinoffs(Datasets(store).total_returns, store.read(tables.ACTION_NOTICES))
+    return total_return.spinoff_traces(Datasets(store).total_returns, store.read(tables.ACTION_NOTICES))
 
 
 def test_only_the_last_notice_of_an_action_decides_whether_its_day_is_flagged(spark, make_store):
@@ -90,6 +90,25 @@ def test_only_the_last_notice_of_an_action_decides_whether_its_day_is_flagged(sp
     assert_rows(_spinoffs(store).selectExpr("day(date)", "reason", "confidence"), [(8, "announced", 0.8)])
 
 
+def test_actions_count_on_their_first_bar_and_vague_ones_only_with_their_fall_in_price(spark, make_store):
+    store = make_store(
+        dim_asset=[asset(A)],
+        raw_price_daily=bars(A, "2024-01-03", [10.0, 8.0, 8.0, 4.0, 2.0]),
+        raw_split=[_split("2024-01-09", "2/1")],
+    )
+    notices = spark.sql(f"""SELECT *, '{A}' AS asset_id, make_date(2024, 1, day) AS ex_date FROM VALUES
+        (1, 1, 3, 'spinoff', NULL, NULL), (2, 2, 4, NULL, NULL, ' 5 / 4'), (3, 3, 5, 'Other', NULL, '5/4'),
+        (4, 4, 5, 'rights ', NULL, '5/4'), (5, 5, 6, 'RIGHTS', 'cancelled ', ''), (6, 6, 7, 'spinoff', NULL, NULL),
+        (6, 6, 7, 'spinoff', NULL, NULL), (7, 7, 8, 'split', NULL, '2/1'), (8, 8, 9, 'split', NULL, '2/1'),
+        (9, 9, 9, 'rights', NULL, NULL), (10, 9, 9, 'rights', 'Cancelled', NULL), (11, 10, 10, 'rights', NULL, NULL)
+        AS t(notice_id, action_id, day, kind, status, split_ratio)""")
+    flagged = total_return.flag_spinoffs(Datasets(store).total_returns, notices)
+    assert_rows(
+        flagged.selectExpr("day(date)", "n_actions", "action_kind", "low_confidence"),
+        [(4, 1, "suspected", True), (8, 3, "spinoff", True), *((on, 0, None, False) for on in (3, 5, 9))],
+    )
+
+
 def test_planted_spinoffs_are_flagged_and_ordinary_actions_are_not(make_store):
     closes = [100.0, 50.0, 49.0, 46.0, 36.0, 28.26, 14.13, 10.0, 9.0]
     # The last three days are a missed two-for-one split, a true loss and a placeholder.
