@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from heapq import heapify, heapreplace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.files import Folder
@@ -24,13 +24,19 @@ VIRTUAL_SLOTS = 4096
 # A record's size is its UTF-8 text and one separator.
 SIZE = "bigint(coalesce(octet_length(text), 0)) + 1"
 
+_TEXT_HASH = "xxhash64(coalesce(text, ''))"
+# A text is scattered only if its copies fill this share of a shard, and if that takes this share off the excess bytes.
+_HEAVY_SHARE = 0.1
+_LEAST_RELIEF = 0.05
+
 
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the layout.
 
-    A record's home slot is a hash of its text, so that equal texts share a shard. A home slot that would fill
-    half a shard by itself is ``scattered``: its records are hashed over all slots by text and id together.
+    A record's slot is a hash of its text, so that equal texts share a shard. Only where the copies of one text keep
+    the shards from holding equal bytes is that text's hash listed as ``scattered``. Its records are then hashed over
+    all slots by text and id together, and the other texts of its slot stay where they are.
     """
 
     version: int
@@ -60,18 +66,26 @@ class SlotMapHistory:
         """Weigh the slots, edit the latest map until ``shards`` hold near-equal bytes, and store it as the next.
 
         A shard gives up slots only if it exceeds its fair share by more than ``tolerance``. The number of
-        ``slots`` is fixed by the first version. Only one row per slot is collected.
+        ``slots`` is fixed by the first version. Which texts are scattered is decided anew each time: the heaviest of
+        every shard that stays overfull, if it fills a tenth of one and that helps. Only a row per slot is collected.
         """
         latest = self.load() or SlotMap(0, 0, [-1] * slots, [])
-        slots, scattered = len(latest.shard_of_slot), latest.scattered
+        slots = len(latest.shard_of_slot)
         if not 1 <= shards <= slots:
             raise ValueError(f"The number of shards must be between 1 and {slots}.")
-        loads = _slot_loads(documents, slots, scattered)
-        if heavy := _too_heavy(loads, shards).difference(scattered):
-            scattered = sorted(heavy.union(scattered))
-            loads = _slot_loads(documents, slots, scattered)
-        sizes = Counter({load.slot: load.bytes for load in loads})
-        edited = SlotMap(latest.version + 1, shards, _balanced(latest, sizes, shards, tolerance), scattered)
+
+        def attempt(scattered: list[int], sizes: Counter[int]) -> tuple[SlotMap, Counter[int]]:
+            layout = SlotMap(latest.version + 1, shards, _balanced(latest, sizes, shards, tolerance), scattered)
+            return layout, _excess(layout, sizes, tolerance)
+
+        whole = _slot_sizes(documents, slots, [])
+        edited, excess = attempt([], whole)
+        while excess and (heavy := _heaviest_copies(documents, edited, excess, _HEAVY_SHARE * whole.total() / shards)):
+            scattered = sorted([*edited.scattered, *heavy])
+            split, excess_left = attempt(scattered, _slot_sizes(documents, slots, scattered))
+            if excess_left.total() > (1 - _LEAST_RELIEF) * excess.total():
+                break
+            edited, excess = split, excess_left
         self._folder.publish_text(_map_file(edited.version), json.dumps(asdict(edited)))
         return edited
 
@@ -87,7 +101,10 @@ def assign_shards(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
 
 
 def shard_index(documents: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Each row's id, ``size``, ``text_crc32``, slot and shard, and its ``position`` in the shard, from 0 by id."""
+    """Each row's id, ``size``, ``text_crc32``, slot and shard, and its ``position`` in the shard.
+
+    Positions count from 0 by id, nulls last. Rows of one id follow their checksum and size, and repeats each other.
+    """
     entries = assign_shards(documents, slot_map).selectExpr(
         "doc_id", f"{SIZE} AS size", "crc32(binary(coalesce(text, ''))) AS text_crc32", "virtual_slot", "shard"
     )
@@ -106,22 +123,35 @@ def _map_file(version: int) -> str:
 
 
 def _slot(slots: int, scattered: Sequence[int]) -> str:
-    home = f"int(pmod(xxhash64(coalesce(text, '')), {slots}))"
-    anywhere = f"int(pmod(xxhash64(coalesce(text, ''), bigint(doc_id)), {slots}))"
-    return f"IF({home} IN ({', '.join(map(str, scattered))}), {anywhere}, {home})" if scattered else home
+    anywhere = "xxhash64(coalesce(text, ''), bigint(doc_id))"
+    key = f"IF({_TEXT_HASH} IN ({_numbers(scattered)}), {anywhere}, {_TEXT_HASH})" if scattered else _TEXT_HASH
+    return f"int(pmod({key}, {slots}))"
+
 
+def _numbers(values: Iterable[int]) -> str:
+    return ", ".join(f"{value}L" for value in values)
 
-def _slot_loads(documents: DataFrame, slots: int, scattered: Sequence[int]) -> list[Row]:
-    sized = documents.selectExpr(f"{_slot(slots, scattered)} AS slot", f"{SIZE} AS size")
-    return aggregate(sized, ["slot"], "sum(size) AS bytes", "count(*) AS records").collect()
 
+def _slot_sizes(documents: DataFrame, slots: int, scattered: Sequence[int]) -> Counter[int]:
+    return Counter(dict(aggregate(documents, [_slot(slots, scattered)], f"sum({SIZE})").collect()))
 
-def _too_heavy(loads: Sequence[Row], shards: int) -> set[int]:
-    """The slots of several records that hold over half of a shard's fair share, in bytes or in records."""
-    most_bytes = sum(load.bytes for load in loads) / shards / 2
-    most_records = sum(load.records for load in loads) / shards / 2
-    shared = (load for load in loads if load.records > 1)
-    return {load.slot for load in shared if load.bytes > most_bytes or load.records > most_records}
+
+def _excess(slot_map: SlotMap, sizes: Counter[int], tolerance: float) -> Counter[int]:
+    """By how many bytes each overfull shard exceeds what it may hold."""
+    excess = Counter(dict.fromkeys(range(slot_map.shards), -sizes.total() / slot_map.shards * (1 + tolerance)))
+    for slot, size in sizes.items():
+        excess[slot_map.shard_of_slot[slot]] += size
+    return +excess
+
+
+def _heaviest_copies(documents: DataFrame, slot_map: SlotMap, shards: Iterable[int], least_bytes: float) -> list[int]:
+    """For each of the shards, the hash of its heaviest text that several ids share and that is not scattered yet."""
+    held = assign_shards(documents.select("doc_id", "text"), slot_map).where(f"shard IN ({_numbers(shards)})")
+    texts = aggregate(
+        held, ["shard", f"{_TEXT_HASH} AS hash"], f"sum({SIZE}) AS bytes", "min(doc_id) < max(doc_id) AS is_shared"
+    )
+    divisible = texts.where(f"is_shared AND bytes > {least_bytes}D").where(~F.col("hash").isin(slot_map.scattered))
+    return [heaviest for _, heaviest in aggregate(divisible, ["shard"], "max(struct(bytes, hash)).hash").collect()]
 
 
 def _balanced(earlier: SlotMap, sizes: Counter[int], shards: int, tolerance: float) -> list[int]:

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from panelwright.llm import queries
 from panelwright.llm.sharding import SlotMapHistory, assign_shards, shard_index, write_shards
@@ -36,13 +37,37 @@ def test_the_query_fills_eight_equal_shards_and_keeps_copies_together(spark, dat
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
 
 
-@pytest.mark.parametrize("hot_text", [prose(0, 30), ""])
-def test_a_text_that_fills_a_third_of_the_rows_is_scattered(make_table, history, hot_text):
-    documents = make_table((number, prose(number, 30) if number % 3 else hot_text) for number in range(1500))
-    slot_map = history.rebalance(documents, 8)
+def test_slots_map_and_positions_equal_a_plain_greedy_packing(spark, data_dir):
+    documents = sorted(table_rows(data_dir, "documents", "doc_id", "text"))
+    slots, sizes = {doc_id: xxh64_intdigest(text.encode(), 42) % 4096 for doc_id, text in documents}, Counter()
+    for doc_id, text in documents:
+        sizes[slots[doc_id]] += len(text.encode()) + 1
+    loads, shard_of, filled, expected = [0] * 8, {}, Counter(), Counter()
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += sizes[slot]
+    for doc_id, slot in slots.items():
+        expected[doc_id, slot, shard_of[slot], filled[shard_of[slot]]] += 1
+        filled[shard_of[slot]] += 1
+    assert bag(queries.document_shards(spark, data_dir), "doc_id", "virtual_slot", "shard", "slot") == expected
+
+
+def test_a_text_with_a_third_of_the_bytes_is_scattered_alone_and_only_while_it_is_heavy(make_table, history):
+    documents = make_table((number, prose(number % 3 and number // 3 + 1, 30)) for number in range(1500))
+    slot_map = history.rebalance(documents, 8, slots=128)
     rows = shard_index(documents, slot_map).collect()
     assert len(slot_map.scattered) == 1
     assert len({row.shard for row in rows if row.doc_id % 3 == 0}) > 1
+    assert len({(row.text_crc32, row.shard) for row in rows if row.doc_id % 3}) == 500
+    assert_balanced_and_gapless(rows, 8)
+    assert history.rebalance(documents.where("doc_id % 3 > 0 OR doc_id < 9"), 8).scattered == []
+
+
+@pytest.mark.parametrize("frequent_text, every", [("", 3), ("Page not found", 3), (prose(0, 30), 9)])
+def test_a_frequent_text_that_fits_a_shard_stays_in_one(make_table, history, frequent_text, every):
+    documents = make_table((number, prose(number, 30) if number % every else frequent_text) for number in range(1500))
+    rows = shard_index(documents, history.rebalance(documents, 8)).collect()
+    assert len({row.shard for row in rows if row.doc_id % every == 0}) == 1
     assert_balanced_and_gapless(rows, 8)
 
 
