@@ -1,15 +1,18 @@
 """Finding benchmark questions in a corpus, even when their numbers, names or units were changed.
 
 Every text is read in two views: its lower-cased words, and its template, in which numbers, names and units are
-typed placeholders. Windows of both views are hash-joined to those of the benchmark. A template match counts
-only if its slots are consistent: the document repeats a value exactly where the question repeats one.
+typed placeholders, however many words they have. Windows of both views are hash-joined to those of the benchmark.
+Template windows that overlap form a chain, which counts only if its slots are consistent from end to end: the
+document repeats a value exactly where the question repeats one (Baker 1993).
 All of this is SQL. The benchmark's windows are broadcast, so only matches are ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,26 +38,46 @@ SENTENCE_OPENERS = """a after all an and as at before but by calculate compute d
     what when where which while who why with you""".split()
 
 _UNSPACED = r"぀-ヿ一-鿿"
-# A word, a number, a single kana or Chinese character, or a sign of money or percentage.
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{Nd}}+(?:[.,]\p{{Nd}}+){{0,6}}|[{_UNSPACED}\p{{Sc}}%]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_UNITS = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
+_NO_NAMES = [word for word in (*NUMBER_WORDS, *_UNITS, *SENTENCE_OPENERS) if word.isalpha()]
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of these whole words in any case. Grouping them by initial spares most comparisons."""
+    groups = groupby(sorted(words), key=lambda word: word[0])
+    choices = (f"{initial}(?:{'|'.join(word[1:] for word in alike)})" for initial, alike in groups)
+    return f"(?i:{'|'.join(choices)})(?!{_LETTER})"
+
+
+_NUMBER = rf"(?:\p{{Nd}}+(?:[.,]\p{{Nd}}+){{0,6}}|{_one_of(NUMBER_WORDS)})(?:[ \n-]{_one_of(NUMBER_WORDS)}){{0,7}}"
+_NAME_WORD = rf"(?=\p{{Lu}})(?!{_one_of(_NO_NAMES)}){_LETTER}++"
+# A number or name of one or several words, any other word, a single kana or Chinese character, or a sign.
+_TOKEN = rf"(?=\S)(?:{_NUMBER}|{_NAME_WORD}(?:[ \n-]{_NAME_WORD}){{0,7}}|{_LETTER}+|[{_UNSPACED}\p{{Sc}}%])"
 _PLACEHOLDER = f"""CASE
-    WHEN substring(word, 1, 1) IN ({literals("0123456789")}) OR word IN ({literals(NUMBER_WORDS)}) THEN '<number>'
-    WHEN word IN ({literals([*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)])}) THEN '<unit>'
-    WHEN token <> word AND word NOT IN ({literals(SENTENCE_OPENERS)}) THEN '<name>'
-    ELSE word END"""
+    WHEN (term >= '0' AND term < ':') OR substring_index(term, ' ', 1) IN ({literals(NUMBER_WORDS)}) THEN '<number>'
+    WHEN term IN ({literals(_UNITS)}) THEN '<unit>'
+    WHEN token <> term AND term NOT IN ({literals(SENTENCE_OPENERS)}) THEN '<name>'
+    ELSE term END"""
+# A window is hashed only where its first words, at most this many, open a window of the benchmark.
+_ANCHOR_WORDS = 3
+_KEY = "xxhash64(templated, width, slice(view, start, width)) AS key"
+_KINDS = ("verbatim", "reparameterised", "inconsistent", "short")
 
 
 @dataclass(frozen=True)
 class Matching:
     """How much of a benchmark item makes a match.
 
-    A window has ``window_words`` words. A shorter item is matched whole, unless it has fewer than ``min_words``
-    and so could turn up anywhere. A template window needs ``min_fixed_share`` of words that are no placeholders.
-    One broadcast holds about ``windows_per_pass`` windows of 24 bytes; a larger benchmark takes several passes.
+    A window has ``window_words`` words, and a shorter item is matched whole. One of fewer than ``short_words`` is
+    matched word for word only, and counted apart. If it has fewer than ``telling_words``, such as a bare "Yes", it is
+    still counted but condemns no document. A template window needs ``min_fixed_share`` of words that are no
+    placeholders. One broadcast holds about ``windows_per_pass`` windows; a larger benchmark takes several passes.
     """
 
     window_words: int = 10
-    min_words: int = 5
+    short_words: int = 5
+    telling_words: int = 3
     min_fixed_share: float = 0.5
     windows_per_pass: int = 4_000_000
 
@@ -62,15 +85,16 @@ class Matching:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Say of every document whether it is ``contaminated`` by the ``benchmark`` (``item_id``, ``text``).
 
-    It is if any window is ``verbatim``, but for case and punctuation, or ``reparameterised``. Windows whose slots
-    are ``inconsistent`` are only counted. In ``item_ids``, a window that several items share stands for the first
-    of them. Null and empty texts are clean, and rows equal in both id and text are reported once.
+    It is if any window is ``verbatim``, but for case and punctuation, or ``reparameterised``, or if it quotes a
+    ``short`` item. Windows of a chain whose slots are ``inconsistent`` are only counted. In ``item_ids``, a window
+    that several items share stands for the first of them. Null and empty texts are clean, items without words match
+    nothing, and rows equal in both id and text are reported once.
     """
     rows = documents.selectExpr("doc_id", TEXT_HASH).distinct()
     return with_row_facts(rows, _findings(documents, benchmark, matching)).selectExpr(
         "doc_id",
         "coalesce(contaminated, false) AS contaminated",
-        *(f"coalesce(n_{kind}, 0) AS n_{kind}" for kind in ("verbatim", "reparameterised", "inconsistent")),
+        *(f"coalesce(n_{kind}, 0) AS n_{kind}" for kind in _KINDS),
         "coalesce(item_ids, array()) AS item_ids",
     )
 
@@ -81,66 +105,113 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def with_template(texts: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep``, and the ``words`` and ``template`` of each ``text`` as arrays of equal length."""
+    """The columns ``keep``, and of each ``text`` its ``words``, its ``template`` and the ``terms`` behind that."""
     tokens = texts.selectExpr(*keep, f"regexp_extract_all(coalesce(text, ''), r'{_TOKEN}', 0) AS tokens")
-    words = tokens.selectExpr("*", "transform(tokens, token -> lower(token)) AS words")
-    return words.selectExpr("*", f"zip_with(tokens, words, (token, word) -> {_PLACEHOLDER}) AS template").drop("tokens")
+    lowered = r"replace(replace(lower(array_join(tokens, '\t')), '-', ' '), '\n', ' ') AS lowered"
+    return tokens.selectExpr("*", lowered, r"IF(lowered = '', array(), split(lowered, '\t')) AS terms").selectExpr(
+        "* EXCEPT (tokens, lowered)",
+        r"IF(contains(lowered, ' '), split(replace(lowered, ' ', '\t'), '\t'), terms) AS words",
+        f"zip_with(tokens, terms, (token, term) -> {_PLACEHOLDER}) AS template",
+    )
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per document in which any window matches."""
-    index = Counted(_benchmark_windows(benchmark, matching), widths="array_join(collect_set(string(width)), ', ')")
-    widths = f"explode(array({index.counts['widths'] or matching.window_words})) AS width"
-    windows = _windows(with_template(documents, "doc_id", TEXT_HASH).selectExpr("*", widths))
+    matches = _matches(documents, benchmark, matching)
+    kind = f"IF(width < {min(matching.short_words, matching.window_words)}, 'short', 'verbatim') AS kind"
+    quoted = matches.where("NOT templated").selectExpr(*ROW_KEY, "start", "width", kind, "item_id").distinct()
+    condemns = f"kind <> 'inconsistent' AND (kind <> 'short' OR width >= {matching.telling_words})"
+    return aggregate(
+        quoted.unionByName(_judged_in_chains(matches.where("templated").distinct())),
+        ROW_KEY,
+        f"bool_or({condemns}) AS contaminated",
+        *(f"count_if(kind = '{kind}') AS n_{kind}" for kind in _KINDS),
+        "sort_array(collect_set(item_id)) AS item_ids",
+    )
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each document window that the benchmark has too, once for every way in which items repeat values in it."""
+    probe = "concat('struct(', templated, ' AS templated, ', anchor_words, ' AS anchor_words)')"
+    index = Counted(_benchmark_windows(benchmark, matching), probes=f"array_join(collect_set({probe}), ', ')")
+    probes = f"inline(array({index.counts['probes'] or 'struct(false AS templated, 1 AS anchor_words)'}))"
+    places = _places(with_template(documents, "doc_id", TEXT_HASH).selectExpr("*", probes), "anchor_words")
     passes = max(math.ceil(index.counts["rows"] / matching.windows_per_pass), 1)
 
     def matches_in_pass(number: int) -> DataFrame:
-        share = index.rows.where(f"pmod(shape, {passes}) = {number}").selectExpr("key", "shape AS wanted", "item_id")
-        found = _with_shape(windows.join(F.broadcast(share), "key"))
-        return pinned(found.selectExpr(*ROW_KEY, "start", "width", "templated", "shape = wanted AS fits", "item_id"))
-
-    per_window = aggregate(
-        union_all(map(matches_in_pass, range(passes))),
-        [*ROW_KEY, "start", "width"],
-        "bool_or(fits AND NOT templated) AS verbatim",
+        share = index.rows.where(f"pmod(wording, {passes}) = {number}")
+        anchors = aggregate(share, ["anchor"], "collect_set(width) AS widths")
+        # Wording that many items share is one row, so matches do not multiply with the items.
+        windows = aggregate(share, ["key", "echoes"], "min(item_id) AS item_id")
+        wordings = share.where("templated").selectExpr("wording", "true AS is_quoted").distinct()
+        opened = places.join(F.broadcast(anchors), "anchor").selectExpr("*", "explode(widths) AS width")
+        found = _with_slots(opened.selectExpr("*", _KEY).join(F.broadcast(windows), "key"))
+        found = found.join(F.broadcast(wordings), "wording", "left")
+        return pinned(found.select(*ROW_KEY, "templated", "start", "width", "slots", "echoes", "is_quoted", "item_id"))
+
+    return union_all(map(matches_in_pass, range(passes)))
+
+
+def _judged_in_chains(matches: DataFrame) -> DataFrame:
+    """The ``kind`` of each template window whose values are not an item's own.
+
+    One renaming turns a chain's values into the item's exactly if, at every slot, the same value was last seen equally
+    far back in both, or in neither within the chain. No group here is larger than one document's matches.
+    """
+    line, window = f"{', '.join(ROW_KEY)}, width", [*ROW_KEY, "width", "chain", "start"]
+    before = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    overlaps = f"max(start) OVER (PARTITION BY {line} ORDER BY start {before}) + width > start AS overlaps"
+    chain = f"max(IF(overlaps, NULL, start)) OVER (PARTITION BY {line} ORDER BY start) AS chain"
+    slots = matches.selectExpr("*", overlaps).selectExpr("*", chain).selectExpr("*", "posexplode(slots) AS (n, slot)")
+    placed = slots.where("slot.term <> slot.phrase").selectExpr("*", "start + n AS place", "echoes[n] AS echo")
+    seen = f"max(place) OVER (PARTITION BY {line}, chain, slot.term ORDER BY place {before})"
+    checked = placed.selectExpr("*", f"{seen} <=> IF(echo > 0 AND place - echo >= chain, place - echo, NULL) AS fits")
+    readings = aggregate(checked, [*window, "echoes", "item_id", "is_quoted"], "bool_and(fits) AS fits")
+    windows = aggregate(
+        readings,
+        window,
         "bool_or(fits) AS fits",
-        "coalesce(min(IF(fits AND NOT templated, item_id, NULL)), min(IF(fits, item_id, NULL))) AS item_id",
+        "bool_or(is_quoted) AS is_quoted",
+        "min(IF(fits, item_id, NULL)) AS item_id",
     )
-    return aggregate(
-        per_window,
-        ROW_KEY,
-        "bool_or(fits) AS contaminated",
-        "count_if(verbatim) AS n_verbatim",
-        "count_if(fits AND NOT verbatim) AS n_reparameterised",
-        "count_if(NOT fits) AS n_inconsistent",
-        "sort_array(collect_set(item_id)) AS item_ids",
+    judged = windows.selectExpr("*", f"bool_and(fits) OVER (PARTITION BY {line}, chain) AS is_consistent")
+    return judged.where("is_quoted IS NULL").selectExpr(
+        *ROW_KEY,
+        "start",
+        "width",
+        "IF(is_consistent, 'reparameterised', 'inconsistent') AS kind",
+        "IF(is_consistent, item_id, NULL) AS item_id",
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct windows of all items. Wording that many items share is one row, so matches never multiply."""
-    items = with_template(benchmark, "item_id").selectExpr("*", f"least(size(words), {matching.window_words}) AS width")
-    windows = _with_shape(_windows(items.where(f"size(words) >= {max(matching.min_words, 1)}")))
-    telling = windows.where(f"NOT templated OR size(slots) BETWEEN 1 AND width * {1 - matching.min_fixed_share}")
-    return aggregate(telling, ["key", "shape", "width"], "min(item_id) AS item_id")
-
-
-def _windows(texts: DataFrame) -> DataFrame:
-    """One row per view and ``start``, with the ``phrase``, its hash as ``key``, and the words that it stands for."""
-    views = texts.selectExpr("*", "explode(array(false, true)) AS templated")
-    starts = "explode(IF(size(words) >= width, sequence(1, size(words) - width + 1), array())) AS start"
-    sliced = views.selectExpr("*", starts).selectExpr(
+    """The windows of all items. ``echoes`` tells of each slot how far back the item last had its value, or 0."""
+    echo = "IF(term = template[n], 0, int(array_position(reverse(slice(terms, 1, n)), term)))"
+    items = with_template(benchmark, "item_id").selectExpr("*", f"transform(terms, (term, n) -> {echo}) AS distances")
+    views = items.selectExpr("*", "explode(array(false, true)) AS templated").selectExpr(
         "*",
-        "slice(IF(templated, template, words), start, width) AS phrase",
-        "slice(words, start, width) AS wording",
+        f"least(size(IF(templated, template, words)), {matching.window_words}) AS width",
+        f"least(width, {_ANCHOR_WORDS}) AS anchor_words",
+    )
+    shortest = f"IF(templated, {min(matching.short_words, matching.window_words)}, 1)"
+    windows = _with_slots(_places(views.where(f"width >= {shortest}"), "width").selectExpr("*", _KEY))
+    placeholders = "size(filter(slots, slot -> slot.term <> slot.phrase))"
+    telling = windows.where(f"NOT templated OR {placeholders} BETWEEN 1 AND width * {1 - matching.min_fixed_share}")
+    echoes = "IF(templated, slice(distances, start, width), NULL) AS echoes"
+    return telling.selectExpr("templated", "anchor_words", "anchor", "width", "key", "wording", echoes, "item_id")
+
+
+def _places(views: DataFrame, room: str) -> DataFrame:
+    """One row per ``start`` in a view that has ``room`` words left, with the hash of its first ones as ``anchor``."""
+    chosen = views.selectExpr("* EXCEPT (words, template)", "IF(templated, template, words) AS view")
+    starts = f"explode(IF(size(view) >= {room}, sequence(1, size(view) - {room} + 1), array())) AS start"
+    opening = ", ".join(f"IF(anchor_words > {n}, get(view, start - 1 + {n}), NULL)" for n in range(_ANCHOR_WORDS))
+    return chosen.selectExpr("*", starts).selectExpr("*", f"xxhash64(templated, {opening}) AS anchor")
+
+
+def _with_slots(windows: DataFrame) -> DataFrame:
+    """Add the hash of a window's very ``wording`` and, in a template, each ``term`` beside its ``phrase`` word."""
+    cut = "IF(templated, slice(terms, start, width), NULL) AS term", "slice(view, start, width) AS phrase"
+    return windows.selectExpr("*", *cut).selectExpr(
+        "* EXCEPT (terms, view)", "arrays_zip(term, phrase) AS slots", "xxhash64(key, term) AS wording"
     )
-    return sliced.drop("words", "template").selectExpr("*", "xxhash64(templated, phrase) AS key")
-
-
-def _with_shape(windows: DataFrame) -> DataFrame:
-    """Add the values in the ``slots``, and a ``shape``: the phrase with each slot's first slot of equal value.
-
-    Two windows have the same shape if a one-to-one renaming turns one's values into the other's (Baker 1993).
-    """
-    slots = windows.selectExpr("*", "filter(wording, (word, n) -> word <> phrase[n]) AS slots")
-    return slots.selectExpr("*", "xxhash64(transform(slots, slot -> array_position(slots, slot)), phrase) AS shape")

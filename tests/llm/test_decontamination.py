@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -10,12 +11,14 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, table_rows
 # Questions made up for the test.
 TRAIN = "A train with {} on board covers {} {} in {} {} and then slowly returns to the station."
 LOAN = "{} lends {} a pen and {} soon wants it"
+APPLES = "{} buys {} apples and gives {} apples to {}. How many apples does {} have?"
 ITEMS = [
     (1, TRAIN.format("Alice", 120, "km", 2, "hours")),
     (2, LOAN.format("Ann", "Bob", "Ann")),
     (3, "Which planet has the most moons?"),
     (4, "Too short here"),
     (5, None),
+    (6, APPLES.format("Tom", 5, 2, "Anna", "Tom")),
     (None, "an item that has no id at all"),
 ]
 
@@ -42,14 +45,45 @@ def test_each_kind_of_match_is_told_apart(make_table, benchmark, matching):
         LOAN.format("Kim", "Lee", "Max"): ("inconsistent", []),
         LOAN.format("Kim", "7", "Kim"): (None, []),
         f"{LONG_TEXT} which planet has the most moons": ("verbatim", [3]),
-        "Too short here": (None, []),
+        "It is too short here.": ("short", [4]),
+        APPLES.format("Mary Ann", "twenty-five", "two hundred", "Jean-Luc", "Mary\nAnn"): ("reparameterised", [6]),
+        APPLES.format("Kim", 7, 3, "Lee", "Lee"): ("inconsistent", []),
+        f"{APPLES.format('Kim', 7, 3, 'Lee', 'Kim')} {LOAN.format('Lee', 'Kim', 'Lee')}": ("reparameterised", [2, 6]),
         "just an item that has no id at all": ("verbatim", []),
     }
     rows = find_contamination(make_table(enumerate(cases)), benchmark, matching).sort("doc_id").collect()
     for row, (kind, item_ids) in zip(rows, cases.values(), strict=True):
-        kinds = [name for name in ("verbatim", "reparameterised", "inconsistent") if row[f"n_{name}"]]
+        kinds = [name for name in ("verbatim", "reparameterised", "inconsistent", "short") if row[f"n_{name}"]]
         assert (kinds, row.item_ids) == ([kind] if kind else [], item_ids)
-        assert row.contaminated == (kind in ("verbatim", "reparameterised"))
+        assert row.contaminated == (kind in ("verbatim", "reparameterised", "short"))
+    assert (rows[9].n_reparameterised, rows[10].n_inconsistent) == (7, 7)
+
+
+def test_items_of_any_length_are_found_and_only_the_shortest_condemn_nothing(make_table):
+    benchmark = make_table([(1, "Who wrote Moby Dick?"), (2, "Yes"), (3, "Who else?")], "item_id")
+    documents = make_table(enumerate(["Quiz: who wrote Moby-Dick", "Who wrote Emma?", "yes, who else, yes", "who"]))
+    assert bag(find_contamination(documents, benchmark), "doc_id", "contaminated", "n_short", "item_ids") == Counter(
+        [(0, True, 1, (1,)), (1, False, 0, ()), (2, False, 3, (2, 3)), (3, False, 0, ())]
+    )
+
+
+def test_a_variant_counts_exactly_if_one_renaming_gives_the_values_of_an_item(make_table):
+    question = "{} had {} pens when {} came by with {} more and later asked {} to hand {} over to {} again"
+    dice = random.Random(7)
+
+    def values(names, numbers):
+        return [dice.choice(numbers if place % 2 else names) for place in range(7)]
+
+    def is_renaming(one, other):
+        return len(set(one)) == len(set(other)) == len(set(zip(one, other)))
+
+    items = [values(["Ann", "Bob"], ["1", "2"]) for _ in range(8)]
+    variants = [values(["Kim", "Mary Lou", "Kim"], ["7.5", "forty-two", "7.5"]) for _ in range(300)]
+    expected = [any(is_renaming(variant, item) for item in items) for variant in variants]
+    benchmark = make_table(((n, question.format(*item)) for n, item in enumerate(items)), "item_id")
+    documents = make_table((n, f"Kim said: {question.format(*variant)}") for n, variant in enumerate(variants))
+    assert 30 < sum(expected) < 270
+    assert bag(find_contamination(documents, benchmark), "doc_id", "contaminated") == Counter(enumerate(expected))
 
 
 def test_a_template_of_placeholders_alone_matches_nothing(make_table):
