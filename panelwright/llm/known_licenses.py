@@ -75,6 +75,30 @@ FULL_TEXTS = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", []),
 }
 
+# The long licences as ``digest_catalogue`` sees their published texts: identifier, size, opening and digest.
+# Where a licence has two lines, the second is its text without the appendix on how to apply it.
+LONG_LICENSES = """
+Apache-2.0 8267 apachelicenseversion20ja 4426a547b4264070f686c0df9978fb807565f4df7c5d752101e55e4b893dfee4
+Apache-2.0 7422 apachelicenseversion20ja 2c46a310bf49ee6562249dce3315af02734b9487d52d8267c3644481cc0a67c7
+Artistic-1.0-Perl 4836 theartisticlicensepreamb e87cf48f8040b683df8b8b98961958631fd6508b0781da2fa5b56671df7b5301
+CC0-1.0 5575 creativecommonslegalcode e90fb380c36c631702e334563b1873b1dba9a847c9bbd95fbb50a6f0bb1ce212
+GFDL-1.2-only 16204 gnufreedocumentationlice f9b827d2b03789a0d26d7e9a4d77daefc6e49862525515019c8e7f9308fce72f
+GFDL-1.3-only 18248 gnufreedocumentationlice 1734599e7eff000c83da6c1b4fdc7f2eb3c4186bc0bb3c1f5e5ee524f0982eca
+GPL-1.0-only 9434 gnugeneralpubliclicensev 4b6fb02356672aa632d7f394384dcc5eb47231abf2e6148d3dd12bb968d17a7b
+GPL-1.0-only 7651 gnugeneralpubliclicensev 04a4e136dfb0874c7655c4c5fa0ef8fa4c0cb3b456cce1d44e2faa9456a55911
+GPL-2.0-only 13871 gnugeneralpubliclicensev 702d619f50264c43bfe01626874d63741a2917e8cc3121c149740ddbcb3de47d
+GPL-2.0-only 11849 gnugeneralpubliclicensev a6b2000beac1456ba65c24bc19e4aabb379cc72df97313a7c3f71ca57fbb0c25
+GPL-3.0-only 27387 gnugeneralpubliclicensev 43a52faf415e8793a342efb759b57ee5a81ee7b2ae4e99c6f76e6a6b9a7240aa
+GPL-3.0-only 25522 gnugeneralpubliclicensev dc32c2613f7a445437be6bcfac3124c8eaef9cdf3e4b228ca172e68a8f5ce801
+LGPL-2.0-only 19684 gnulibrarygeneralpublicl fe9db8ff99c585460c46bae938982a67ebf17374f7fab293e7cd7d94c6a77841
+LGPL-2.0-only 18270 gnulibrarygeneralpublicl 5d8d5cec9940365cba8f9c592f97658ea4d63201fdff9147fa10982d1d647e4b
+LGPL-2.1-only 20565 gnulessergeneralpublicli b8d783b32310afa0a2043ef5e7ee943ad1b734f3c16b0b25596279914a153975
+LGPL-2.1-only 19153 gnulessergeneralpublicli e4f077f48d88b4d00773ae734249bcb1b12eefa8ef7553b08c23f1a73ff0d8c6
+LGPL-3.0-only 5854 gnulessergeneralpublicli a8afee8633f22eb88d21e147d6d7a9211fd052364f78a1714bb6b148c385e4a4
+MPL-1.1 18589 mozillapubliclicensevers f5c4c1a9d8717aea5dc850400df243579f12216199129d3eefc5089406b31670
+MPL-2.0 11885 mozillapubliclicensevers ba2378e0f6c558da0fd838f8ef42949cf274c5f4e95102151dadfdc2cc406033
+"""
+
 _GNU_LICENSES = {
     "GPL": ("General", ["2.0", "3.0"]),
     "LGPL": ("Lesser General", ["2.1", "3.0"]),

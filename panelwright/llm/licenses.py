@@ -1,23 +1,22 @@
 """Licence scans by canonical digest.
 
 A text is reduced to a canonical form, after the SPDX matching guidelines: case, punctuation, spacing, list
-markers and copyright lines go, and equivalent spellings become one. The SHA-256 of the entire text is then
-hash-joined to the digests of known licences. So are those of its paragraphs and lines, which finds a notice
-within a longer text. Where a line opens like a long licence, the passage of that licence's length is looked up
-too, which finds a header of several paragraphs above code. A text that differs from a licence by a single word
-is not that licence.
+markers, copyright statements and the holder's name go, and equivalent spellings become one, however the lines are
+wrapped. The SHA-256 of the entire text is then hash-joined to the digests of known licences. So are those of its
+paragraphs and lines, which finds a notice within a longer text. Where a line opens like a long licence, the passage
+of that licence's length is looked up too, which finds a header of several paragraphs above code. A text that differs
+from a licence by a single other word is not that licence.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.functions.frames import aggregate
+from panelwright.functions.frames import aggregate, literal_rows
 from panelwright.functions.joins import Counted
 from panelwright.functions.text import literals
 from panelwright.llm.corpus import ROW_KEY, TEXT_HASH, with_row_facts
-from panelwright.llm.known_licenses import wordings
+from panelwright.llm.known_licenses import LONG_LICENSES, wordings
 from panelwright.session import pinned
 
 # In canonical characters: the opening by which a passage is noticed, and the shortest licence sought as a passage.
@@ -51,13 +50,31 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _DECORATION = r"[^\p{L}\p{N}\n©(]*+"
-# Running text can wrap so that a line begins with "copyright". The word after it tells such a line from a statement.
+_GAP = r"[^\p{L}\p{N}]{1,200}+"
+# The word after "copyright" tells running text from a statement.
 _PROSE_AFTER_COPYRIGHT = r"notice|holder|owner|law|licen[cs]e|interest|and\b|or\b|on\b|in\b|for\b|to\b|is\b"
-_COPYRIGHT_LINE = (
-    rf"{_DECORATION}(?:copyright(?=\h*[^\s,.;])(?!\h*(?:{_PROSE_AFTER_COPYRIGHT}))\b|©|\(c\)\h*(?:\d{{4}}|copyright))"
-    rf"[^\n]*(?:\n{_DECORATION}all rights reserved\.?)?"
+# A copyright statement has none of the words in which conditions are set, and ends where a licence's wording begins.
+_WORDS_OF_TERMS = "not|no|only|must|shall|use|used|except|without|prohibited|forbidden|terms|version"
+_LICENCE_WORDING = (
+    r"permission|everyone is permitted|redistribution|spdx|licen[cs]e:|comes with|contributor\(s\)"
+    r"|this (?:program|library|software|work|project|file|code|source)\b"
+    r"|(?:licen[cs]ed|released|distributed|available) under"
+).replace(" ", _GAP)
+_CLAIM = rf"(?:copyright\b(?!{_GAP}(?:{_PROSE_AFTER_COPYRIGHT}))|©|\(c\)(?=\s*(?:\d{{4}}|copyright)))"
+_NAME_WORD = rf"(?!(?:{_WORDS_OF_TERMS})\b)[\p{{L}}\p{{N}}]++"
+_STATEMENT_BEFORE_LICENCE = rf"{_CLAIM}(?:{_GAP})?(?:{_NAME_WORD}{_GAP}){{0,40}}?(?={_LICENCE_WORDING})"
+# Any other statement opens the text, or a line with a sign or year, and ends with its sentence or line.
+_OTHER_STATEMENT = (
+    rf"(?md)(?:\A{_DECORATION}|^{_DECORATION}(?!copyright(?!\h*[(©\d\[<]))){_CLAIM}"
+    rf"[^\n]*?(?:(?<=\w\w)(?<!inc|ltd|corp|\bco)\.(?=\h)|$)(?:{_GAP}all rights reserved\.?)?"
+)
+_MARKER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?!\S)"
+_LIST_MARKER = rf"(?<!\S)(?={_MARKER})(?<!version\W{{1,30}}){_MARKER}"
+# The three places in which the BSD licences name their holder.
+_HOLDER = "|".join(
+    rf"({before} )(?:[\p{{L}}\p{{N}}]++ ){{1,15}}?(?={after}\b)".replace(" ", _GAP)
+    for before, after in (("neither the name of", "nor"), ("provided by", "as is"), ("no event shall", "be liable"))
 )
-_LIST_MARKER = rf"{_DECORATION}\(?(?:\d{{1,2}}|[a-h]|i{{1,3}}|iv)[.)](?=\h)"
 
 
 def digest_catalogue(texts: DataFrame) -> DataFrame:
@@ -71,10 +88,12 @@ def digest_catalogue(texts: DataFrame) -> DataFrame:
     return catalogue.where("license_id IS NOT NULL AND digest <> sha2('', 256)")
 
 
-def built_in_texts(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, common file headers, and the usual one-sentence notices."""
-    license_ids, texts = zip(*wordings())
-    return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
+def built_in_catalogue(spark: SparkSession) -> DataFrame:
+    """The :func:`digest_catalogue` of the common licences in full, their file headers and one-sentence notices."""
+    entries = map(str.split, LONG_LICENSES.strip().splitlines())
+    digested = literal_rows(spark, entries, "license_id", "size", "opening", "digest")
+    written_out = digest_catalogue(literal_rows(spark, wordings(), "license_id", "text"))
+    return written_out.unionByName(digested.selectExpr("* EXCEPT (size)", "int(size) AS size"))
 
 
 def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,21 +110,24 @@ def scan_licenses(documents: DataFrame, known_texts: DataFrame | None = None) ->
     texts have no licence. Rows equal in both id and text are reported once. Only one digest per document and the
     matches are shuffled, unless the catalogue or the list of passages to look at is too large to broadcast.
     """
-    known_texts = built_in_texts(documents.sparkSession) if known_texts is None else known_texts
-    catalogue = Counted(digest_catalogue(known_texts))
+    known = built_in_catalogue(documents.sparkSession) if known_texts is None else digest_catalogue(known_texts)
+    catalogue = Counted(known)
     long_texts = catalogue.rows.where(f"size >= {PASSAGE_SIZE}")
     by_opening = catalogue.broadcast_if_few(aggregate(long_texts, ["opening"], "collect_set(size) AS sizes"))
     by_digest = catalogue.broadcast_if_few(catalogue.rows.select("digest", "license_id"))
     looked_up = _unit_digests(documents).join(by_digest, "digest", "left").join(by_opening, "opening", "left")
     hits = pinned(looked_up.where("is_whole OR license_id IS NOT NULL OR sizes IS NOT NULL"))
     openings = hits.selectExpr(*ROW_KEY, "opening", "explode(sizes) AS size")
-    return aggregate(
+    found = aggregate(
         hits.unionByName(_passage_digests(documents, openings).join(by_digest, "digest"), allowMissingColumns=True),
         ROW_KEY,
         "sort_array(collect_set(license_id)) AS licenses",
         "min(license_id) FILTER (WHERE is_whole) AS whole_text_license",
         "min(digest) FILTER (WHERE is_whole) AS canonical_sha256",
-    ).drop("text_hash")
+    )
+    # The sample notices that a licence quotes are no further licences.
+    licenses = "IF(whole_text_license IS NULL, licenses, array(whole_text_license)) AS licenses"
+    return found.selectExpr("doc_id", licenses, "whole_text_license", "canonical_sha256")
 
 
 def _unit_digests(documents: DataFrame) -> DataFrame:
@@ -136,8 +158,11 @@ def _passage_digests(documents: DataFrame, openings: DataFrame) -> DataFrame:
 
 def _canonical_lines(texts: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep``, and each line of ``text`` as its bare letters and digits in canonical spelling."""
-    bare = f"regexp_replace(lower(coalesce(text, '')), r'(?md)^(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})', '')"
+    bare = "replace(lower(coalesce(text, '')), '&', ' and ')"
+    removals = {_LIST_MARKER: "", _STATEMENT_BEFORE_LICENCE: r"\n", _OTHER_STATEMENT: "", _HOLDER: "$1$2$3"}
+    for pattern, replacement in removals.items():
+        bare = f"regexp_replace({bare}, r'{pattern}', '{replacement}')"
     spellings = f"map({literals(word for pair in EQUIVALENT_SPELLINGS.items() for word in pair)})"
     respelled = f"word -> IF(word IN ({literals(EQUIVALENT_SPELLINGS)}), {spellings}[word], word)"
     canonical = rf"line -> array_join(transform(regexp_extract_all(line, r'[\p{{L}}\p{{N}}]+', 0), {respelled}), '')"
-    return texts.selectExpr(*keep, rf"transform(split(replace({bare}, '&', ' and '), '\n'), {canonical}) AS lines")
+    return texts.selectExpr(*keep, rf"transform(split({bare}, '\n'), {canonical}) AS lines")

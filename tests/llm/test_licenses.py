@@ -1,6 +1,9 @@
 import textwrap
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from panelwright.llm import queries
 from panelwright.llm.known_licenses import FULL_TEXTS
@@ -9,6 +12,15 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, table_rows
 
 MIT, BSD = FULL_TEXTS["MIT"][0], FULL_TEXTS["BSD-3-Clause"][0]
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# The licence files that Debian and its relatives install, with their identifiers.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
 
 
 def test_a_whole_licence_is_recognised_through_harmless_changes_only(make_table):
@@ -18,6 +30,9 @@ def test_a_whole_licence_is_recognised_through_harmless_changes_only(make_table)
         (f"© Nobody\r\n{MIT.upper().replace(' AND ', ' & ').replace('SUBLICENSE', 'sub-licence')}", "MIT"),
         (f"Copyright The Nobody Authors\nAll rights reserved.\n{numbered.replace('holder', 'owner')}", "BSD-3-Clause"),
         *((textwrap.indent(textwrap.fill(BSD, width), " * "), "BSD-3-Clause") for width in range(30, 90)),
+        (" ".join(f"MIT License Copyright (c) 2031 J. Nobody and others {MIT}".split()), "MIT"),
+        (BSD.replace("the copyright holder", "Nobody & Son"), "BSD-3-Clause"),
+        (f"Copyright 2031 Nobody\nNot for sale.\n{MIT} Ask first.", None),
         (MIT.replace("free of charge", "for a fee"), None),
         (f"{MIT} The Software shall be used for good.", None),
     ]
@@ -26,6 +41,30 @@ def test_a_whole_licence_is_recognised_through_harmless_changes_only(make_table)
     assert bag(found, "doc_id", "whole_text_license", "licenses") == expected
 
 
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="This system has no folder of licence texts.")
+def test_real_licence_files_are_recognised_whole_however_they_are_wrapped(make_table):
+    cases = []
+    for name, license_id in SYSTEM_FILES.items():
+        text = (SYSTEM_FOLDER / name).read_text()
+        line = " ".join(text.split())
+        wrapped = (textwrap.fill(line, width, break_long_words=False, break_on_hyphens=False) for width in (1, 37, 64))
+        cases += [(form, license_id) for form in (text, line.upper(), *(textwrap.indent(one, "# ") for one in wrapped))]
+        cases.append((text.replace(" and ", " or "), None))
+    found = scan_licenses(make_table(enumerate(text for text, _ in cases))).sort("doc_id").collect()
+    mistaken = {row.doc_id: name for row, (_, name) in zip(found, cases, strict=True) if row.whole_text_license != name}
+    assert not mistaken, mistaken
+    assert all(row.licenses == [row.whole_text_license] for row in found if row.whole_text_license)
+
+
+def test_a_notice_is_found_after_a_copyright_sentence(make_table):
+    texts = {
+        "Copyright 2020 Nobody. Released under the MIT License.": ("MIT",),
+        "x = 1\n// © Nobody Inc., licensed under the GNU General Public License, version 2. \ny": ("GPL-2.0-only",),
+        "Copyright 2020 Nobody. Not released under the MIT License.": (),
+    }
+    assert bag(scan_licenses(make_table(enumerate(texts))), "doc_id", "licenses") == Counter(enumerate(texts.values()))
+
+
 def test_odd_rows_have_none_and_a_long_text_shows_its_paragraphs_and_lines(make_table, no_documents):
     licensed = (20, f"{LONG_TEXT}\n\n{MIT}\n\nmore\n// SPDX-License-Identifier: GPL-2.0-or-later\nend")
     found = scan_licenses(make_table([*ODD_ROWS, licensed]))
