@@ -17,8 +17,6 @@ from panelwright.llm.batches import in_runs, per_text
 from panelwright.llm.corpus import TEXT
 
 BUCKETS = 2**16
-# With this many languages the model has 64 MB.
-MAX_LANGUAGES = 256
 
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
@@ -55,12 +53,16 @@ class LanguageModel:
         return per_text(weigh, "array<double>")
 
 
-def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Count the n-grams of every ``text`` by its ``lang``. Rows without a language or without letters add nothing."""
+def fit_language_model(documents: DataFrame, max_languages: int = 256) -> LanguageModel:
+    """Count the n-grams of every ``text`` by its ``lang``. Rows without a language or without letters add nothing.
+
+    The model is broadcast, and has 256 KB per language. ``max_languages`` bounds that: a corpus with more is refused
+    before anything is counted, and no language is ever left out.
+    """
     labelled = documents.selectExpr("lower(trim(lang)) AS lang", f"{TEXT} AS text").where("lang <> ''")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"There are over {max_languages} languages. Clean the labels, or raise max_languages.")
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS), np.int64)

@@ -25,7 +25,6 @@ from panelwright.llm.batches import per_text
 from panelwright.llm.corpus import TEXT
 
 THRESHOLD = 0.7
-MAX_WEIGHTS = 2_000_000
 
 _WORD = re.compile(r"\w+")
 _PAIR_DISTANCES = (1, 2, 3)
@@ -42,6 +41,8 @@ class Training:
     Labelled rows are dealt by a hash of id and text to learners, which run side by side and whose weights are
     averaged. There are so many that each gets about ``examples_per_learner`` rows and ``bytes_per_learner`` of
     text at most. Rows dealt beyond ``max_learners`` are not used, which bounds the sample in both respects.
+
+    The model is broadcast, at 16 bytes a weight. One of more than ``max_weights`` is refused, never cut down.
     """
 
     alpha: float = 10.0
@@ -52,6 +53,7 @@ class Training:
     examples_per_learner: int = 8_000
     bytes_per_learner: int = 64 * 1024 * 1024
     max_learners: int = 32
+    max_weights: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,16 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def from_weights(cls, weights: DataFrame) -> ToxicityModel:
+    def from_weights(cls, weights: DataFrame, max_weights: int = Training.max_weights) -> ToxicityModel:
         counted = Counted(weights)
-        if counted.counts["rows"] > MAX_WEIGHTS:
-            raise ValueError(f"A model of over {MAX_WEIGHTS} weights is too large to broadcast. Raise the L1 penalty.")
+        if counted.counts["rows"] > max_weights:
+            raise ValueError(f"The model has over {max_weights} weights. Raise the L1 penalty, or max_weights.")
         table = counted.rows.toArrow().sort_by("feature")
         return cls(table["feature"].to_numpy(), table["weight"].to_numpy())
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
-        return cls.from_weights(spark.read.schema(_WEIGHT_SCHEMA).parquet(folder))
+    def load(cls, spark: SparkSession, folder: str, max_weights: int = Training.max_weights) -> ToxicityModel:
+        return cls.from_weights(spark.read.schema(_WEIGHT_SCHEMA).parquet(folder), max_weights)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         spark.createDataFrame(pa.table({"feature": self.features, "weight": self.weights})).write.parquet(folder)
@@ -100,7 +102,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
     weights = examples.groupBy("learner").applyInArrow(fit, _WEIGHT_SCHEMA)
     in_fixed_order = "aggregate(sort_array(collect_list(weight)), 0D, (total, weight) -> total + weight)"
-    return ToxicityModel.from_weights(aggregate(weights, ["feature"], f"{in_fixed_order} / {learners} AS weight"))
+    averaged = aggregate(weights, ["feature"], f"{in_fixed_order} / {learners} AS weight")
+    return ToxicityModel.from_weights(averaged, training.max_weights)
 
 
 def deal_examples(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> tuple[DataFrame, int]:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import duckdb
 import pyarrow as pa
@@ -8,13 +9,18 @@ import pyarrow as pa
 from panelwright.llm import queries
 from panelwright.llm.exact_dedup import _mark_runs, drop_copies, find_copies, name_documents
 from tests.compare import assert_rows
-from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag
+from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, table_rows
 
 
-def test_the_query_matches_its_definition(spark, data_dir):
+def test_the_query_matches_its_definition_and_a_plain_grouping(spark, data_dir):
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
-    assert_rows(queries.exact_copies(spark, data_dir), connection.sql(queries.definition("exact_copies")).fetchall())
+    found = queries.exact_copies(spark, data_dir).collect()
+    assert_rows(found, connection.sql(queries.definition("exact_copies")).fetchall())
+    groups = defaultdict(list)
+    for doc_id, text in sorted(table_rows(data_dir, "documents", "doc_id", "text")):
+        groups[sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text).encode()).hexdigest()].append(doc_id)
+    assert_rows(found, [(n, ids[0], len(ids), n == ids[0], digest) for digest, ids in groups.items() for n in ids])
 
 
 def test_tiny_blocks_and_a_hot_text_give_the_groups_of_plain_comparison(make_table):

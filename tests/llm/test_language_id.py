@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from panelwright.llm import queries
 from panelwright.llm.corpus import read_table
 from panelwright.llm.language_id import identify_documents, identify_pages, page_evidence
-from panelwright.llm.language_model import fit_language_model
+from panelwright.llm.language_model import BUCKETS, fit_language_model, hashed_grams
 from tests.llm.texts import ODD_ROWS, bag, table_rows
 
 ENGLISH = "the weather with which they thought of going through the night was nothing short of wonderful"
@@ -85,6 +86,48 @@ def test_a_host_prior_is_its_other_pages_smoothed_towards_the_crawl(model, make_
     assert (silent.language, silent.confidence) == ("de", pytest.approx((2 + 2 * crawl_share) / (2 + 2)))
 
 
+def test_posteriors_equal_bayes_rule_applied_page_by_page(model, make_pages):
+    def scaled(vector):
+        return vector / vector.sum() if vector.any() else vector
+
+    def likelihood(text):
+        grams, counts = hashed_grams(text), [Counter(hashed_grams(sample)) for sample in (GERMAN, ENGLISH)]
+        logs = [sum(np.log(0.95 * seen[gram] / seen.total() + 0.05 / BUCKETS) for gram in grams) for seen in counts]
+        return scaled(np.exp(np.array(logs) / len(grams) ** 0.5)) if text else np.zeros(2)
+
+    def vote(place):
+        """What a page, host or domain says, each given as the path to it from its suffix."""
+        members = {path[: len(place) + 1] for path in by_text if path[: len(place)] == place}
+        return by_text[place] if place in by_text else scaled(sum(map(vote, members)))
+
+    dice, words = random.Random(11), [*ENGLISH.split(), *GERMAN.split(), *[""] * 9]
+    paths = [(dice.choice(["at", "example"]), dice.choice("abc"), dice.choice("xyz"), n) for n in range(80)]
+    pages = {path: (dice.choice(words), dice.choice(["de", "en", "en", ""])) for path in paths}
+    by_text = {path: likelihood(text) for path, (text, _) in pages.items()}
+    mix = scaled(sum(by_text.values()) + 2)
+    claims = {"de": 4 * np.array([0.9, 0.1]), "en": 4 * np.array([0.1, 0.9])}
+    claims = {name: sum((by_text[p] for p in paths if pages[p][1] == name), start) for name, start in claims.items()}
+    rows = [(n, f"http://{h}.{d}.{s}/", "<html lang={1}>{0}".format(*pages[s, d, h, n])) for s, d, h, n in paths]
+    for path, row in zip(paths, identify_pages(make_pages(rows), model).sort("page_id").collect(), strict=True):
+        prior = 0.8 * np.array([1, 0]) + 0.2 * mix if path[0] == "at" else mix
+        for depth in (1, 2, 3):
+            others = {other[: depth + 1] for other in paths if other[:depth] == path[:depth]} - {path[: depth + 1]}
+            prior = scaled(sum(map(vote, others), 4 * prior))
+        text, declared = pages[path]
+        by_claim = claims[declared] / sum(claims.values()) if declared else 1
+        posterior = scaled(prior * (by_text[path] if text else 1) * by_claim)
+        assert row.language == model.languages[posterior.argmax()]
+        assert row.confidence == pytest.approx(posterior.max(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_languages_are_refused(make_table):
+    twins = make_table([(1, ENGLISH, "sco"), (2, ENGLISH, "en")], texts=("text", "lang"))
+    found = identify_documents(twins, fit_language_model(twins, max_languages=2))
+    assert bag(found, "language", "confidence") == {("en", 0.5): 2}
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(twins, max_languages=1)
+
+
 def test_odd_rows_are_all_answered(model, odd_documents, no_documents):
     found = identify_documents(odd_documents, model).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in ODD_ROWS)

@@ -54,6 +54,22 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tables, tmp_p
     assert bag(encoded, "doc_id", "decoded_sha256") == digests
 
 
+def test_a_used_folder_is_refused_for_other_inputs_or_parameters(spark, data_dir, tables, tmp_path, monkeypatch):
+    def assert_refused(folder):
+        with pytest.raises(ValueError, match="other inputs or parameters"):
+            corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _spark, docs, _folder: docs)])
+    corpus_pipeline.run(spark, tables, str(tmp_path))
+    assert_refused(data_dir)
+    with monkeypatch.context() as changed:
+        changed.setitem(corpus_pipeline.NEAR_COPIES, "max_distance", 3)
+        assert_refused(tables)
+    corpus_pipeline.run(spark, tables, str(tmp_path))
+    pq.write_table(pq.read_table(f"{tables}/documents.parquet")[:5], f"{tables}/documents.parquet")
+    assert_refused(tables)
+
+
 @pytest.mark.parametrize("number, rows_left", list(enumerate([13, 10, 9, 13, 13])))
 def test_each_stage_copes_with_odd_rows_and_with_none(spark, data_dir, odd_documents, no_documents, number, rows_left):
     _, stage = corpus_pipeline.STAGES[number]

@@ -1,9 +1,11 @@
 import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from panelwright.llm import queries
 from panelwright.llm.toxicity import (
@@ -49,6 +51,53 @@ def test_held_out_documents_are_ranked_well_and_clean_ones_are_kept(spark, data_
     assert (toxic >= 0.7).mean() > 0.5 and (clean >= 0.7).mean() < 0.02
 
 
+def test_the_querys_scores_equal_a_plain_learner_over_word_tuples(spark, data_dir):
+    def features(text):
+        words = re.findall(r"\w+", text.lower())
+        return {(), *words, *((gap, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:]))}
+
+    def turn(row):
+        seed = xxh64_intdigest(row[0].to_bytes(8, "little", signed=True), 42)
+        return (xxh64_intdigest(row[1].encode(), seed) + 2**63) % 2**64
+
+    documents, rule = table_rows(data_dir, "documents", "doc_id", "text"), Training()
+    known = table_rows(data_dir, "labels", "doc_id", "toxic")
+    labels = {n: toxic for n, toxic in known if zlib.crc32(str(n).encode()) % 3 != 1}
+    examples = [(features(text), labels[n]) for n, text in sorted(documents, key=turn) if n in labels]
+    share = sum(toxic for _, toxic in examples) / len(examples)
+    in_all = Counter(feature for present, _ in examples for feature in present)
+    in_toxic = Counter(feature for present, toxic in examples if toxic for feature in present)
+    value = {}
+    for feature, n in ((feature, in_all[feature]) for feature in in_toxic if in_toxic[feature] > 1):
+        surplus = abs(in_toxic[feature] - n * share) - 2 * math.sqrt(n * share * (1 - share))
+        value[feature] = max(surplus, 0) / (n * max(share, 1 - share)) if feature else 1
+    pull, squares = Counter(), Counter()
+
+    def weight(feature):
+        rate = rule.alpha / (rule.beta + math.sqrt(squares[feature]))
+        return -math.copysign(max(abs(pull[feature]) - rule.l1, 0), pull[feature]) / (1 / rate + rule.l2)
+
+    def score(present):
+        return 1 / (1 + math.exp(-sum(weight(feature) * value[feature] for feature in present & value.keys())))
+
+    for present, toxic in examples * rule.epochs:
+        error = score(present) - toxic
+        for feature in present & value.keys():
+            gradient = error * value[feature]
+            slowing = (math.sqrt(squares[feature] + gradient**2) - math.sqrt(squares[feature])) / rule.alpha
+            pull[feature] += gradient - slowing * weight(feature)
+            squares[feature] += gradient**2
+    found = dict(queries.toxicity_scores(spark, data_dir).select("doc_id", "score").collect())
+    assert found == pytest.approx({n: score(features(text)) for n, text in documents}, abs=1e-9)
+
+
+def test_a_model_with_too_many_weights_is_refused_whole(labelled):
+    size = len(fit_toxicity(*labelled).weights)
+    assert len(fit_toxicity(*labelled, Training(max_weights=size)).weights) == size
+    with pytest.raises(ValueError, match="max_weights"):
+        fit_toxicity(*labelled, Training(max_weights=size - 1))
+
+
 def test_words_and_skip_grams_are_found_at_the_end_of_a_long_text(labelled, make_table):
     model = fit_toxicity(*labelled, SMALL_LEARNERS)
     toxic = [(20, f"{LONG_TEXT} GRUMPKIN!"), (21, "Oh, you utter turnip.")]
