@@ -10,17 +10,26 @@ those are called. A null text counts as empty, ids may be null or repeat, and no
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import uuid
+from dataclasses import asdict
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.files import Folder
+from panelwright.functions.frames import union_all
 from panelwright.llm import byte_bpe, decontamination, exact_dedup, simhash, toxicity
 from panelwright.llm.corpus import read_table, vocabulary_file
 from panelwright.llm.queries import RANKS, toxicity_model
 from panelwright.session import build_session, fresh_folder
 
+NEAR_COPIES = {"shingle_words": 3, "max_distance": 2}
+
+_INPUTS = ("documents", "labels", "benchmark")
+_RECIPE_FILE = "recipe.json"
 _log = logging.getLogger("panelwright.corpus_pipeline")
 
 
@@ -36,7 +45,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, once, of each group whose three-word fingerprints link at two differing bits or fewer."""
-    return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
+    return simhash.drop_near_copies(docs, **NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +73,13 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
 
     The tables go to ``folder``, or to a new one in the session's shared folder. A finished stage leaves a file
     that names its table, so a run that was stopped carries on there when it is given the same folder again.
+    A folder that was used for other input files or other parameters is refused.
     """
-    output = Folder(spark, folder or fresh_folder(spark, "corpus"))
+    output, recipe = Folder(spark, folder or fresh_folder(spark, "corpus")), _recipe(spark, sf_dir)
+    if not any(output.exists(name) for name in (_RECIPE_FILE, f"{STAGES[0][0]}.done")):
+        output.publish_text(_RECIPE_FILE, recipe)
+    elif not output.exists(_RECIPE_FILE) or output.read_text(_RECIPE_FILE) != recipe:
+        raise ValueError(f"{output.location} holds a run over other inputs or parameters. Name a new folder.")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not output.exists(f"{name}.done"):
@@ -78,6 +92,21 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     return docs
 
 
+def _recipe(spark: SparkSession, sf_dir: str) -> str:
+    """All that a run's result depends on: the parameters, and a digest of the inputs' paths, sizes and times."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    files = union_all(read_table(spark, sf_dir, name).selectExpr(stamp) for name in _INPUTS).distinct()
+    recipe = {
+        "inputs": files.selectExpr("bit_xor(stamp)").first()[0],
+        "stages": [name for name, _ in STAGES],
+        "toxicity": [toxicity.THRESHOLD, asdict(toxicity.Training())],
+        "near_copies": NEAR_COPIES,
+        "benchmark": asdict(decontamination.Matching()),
+        "vocabulary": sha256(Path(vocabulary_file(RANKS)).read_bytes()).hexdigest(),
+    }
+    return json.dumps(recipe, indent=1)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it for training.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
