@@ -11,6 +11,7 @@ from operator import or_
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.conventions import MONTH
 from panelwright.functions.frames import observed
@@ -70,7 +71,8 @@ def write_folder(
     kept, months = dict(rows.dtypes[len(table.types) :]), ["month"] if table.by_month else []
     buckets = (buckets or tasks) if table.bucketed else 0
     if months:
-        rows = rows.selectExpr("*", MONTH).repartitionByRange(tasks, "month", "asset_id")
+        # In order of time, the many sparse months of late bars would all fall to the first task.
+        rows = rows.selectExpr("*", MONTH).repartitionByRange(tasks, F.xxhash64("month"), "asset_id")
     if buckets:
         rows = rows.repartition(buckets, "asset_id").selectExpr("*", f"'{basename(path)}' AS folder_id")
     rows, observation = observed(rows, {"rows": "count(*)", **tally})

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelwright import tables
 from panelwright.functions.frames import aggregate, union_all
 from panelwright.functions.joins import Counted
 from panelwright.functions.numeric import finite
@@ -14,7 +13,7 @@ _DAY_CURRENCY = ["date", "currency"]
 
 
 def conversion_steps(rates: DataFrame) -> DataFrame:
-    """What one ``currency`` is ``worth`` in the ``next`` each day. A pair is inverted only if its opposite is absent."""
+    """Each day's ``worth`` of a ``currency`` in the ``next``. A pair is inverted only if its opposite is absent."""
     both_ways = rates.where("base_currency <> quote_currency").selectExpr(
         "date",
         """stack(2, base_currency, quote_currency, rate, false, quote_currency, base_currency, 1 / rate, true)
@@ -44,9 +43,7 @@ def routed_usd_rates(rates: DataFrame) -> DataFrame:
         best = aggregate(onwards, _DAY_CURRENCY, f"min_by(struct({longer}), next) AS best")
         found = best.join(union_all(layers[-2:]), _DAY_CURRENCY, "left_anti").selectExpr(*_DAY_CURRENCY, "best.*")
     routed = steps.select(*_DAY_CURRENCY).distinct().join(union_all(layers), _DAY_CURRENCY, "left")
-    return routed.selectExpr("* EXCEPT (usd_rate)", f"{finite('usd_rate')} AS usd_rate").select(
-        *tables.ROUTED_RATES.columns
-    )
+    return routed.selectExpr(*_DAY_CURRENCY, f"{finite('usd_rate')} AS usd_rate", "n_steps", "route")
 
 
 def as_usd_quotes(routed: DataFrame) -> DataFrame:

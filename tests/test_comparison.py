@@ -26,7 +26,7 @@ def test_two_builds_that_differ_in_one_bar_compare_only_its_month(spark, data_di
     assert own < inherited / 4
 
     report = comparison.diff_builds(new, old.root.location)
-    assert_rows(report.rows.select("asset_id", "date", "changed_columns"), chosen.selectExpr(*tables.BAR_KEY, "'volume'"))
+    assert rows_of(report.rows, *tables.BAR_KEY, "changed_columns") == rows_of(chosen, *tables.BAR_KEY, "'volume'")
     assert report.counts == {"rows": 1, "added": 0, "removed": 0, "changed": 1, "months_compared": 1}
     assert_rows(report.details["Exchanges"].where("NOT agree").select("exchange_code"), chosen.select("exchange_code"))
 

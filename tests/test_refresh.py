@@ -32,7 +32,8 @@ def test_the_four_tables_equal_a_fresh_build_over_the_updated_prices(spark, data
         assert_matches_definition(store.read(table), name, str(tmp_path))
     gains = f"""SELECT asset_id, date_trunc('month', date)::DATE, count(*) FROM {added}
         WHERE close > 0 AND adjusted_close > 0 GROUP BY ALL"""
-    assert_rows(report.rows.where("n_added_bars > 0").select(*tables.PANEL.key, "n_added_bars"), run_sql(gains, data_dir)[1])
+    grown = report.rows.where("n_added_bars > 0").select(*tables.PANEL.key, "n_added_bars")
+    assert_rows(grown, run_sql(gains, data_dir)[1])
     _, touched = run_sql(f"SELECT DISTINCT exchange_code FROM {added}", data_dir)
     assert_rows(report.rows.where("is_refreshed").select("exchange_code").distinct(), touched)
 

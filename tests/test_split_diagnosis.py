@@ -29,8 +29,9 @@ def _store(make_store, **histories):
 
 
 def _findings(report):
-    rows = rows_of(report.rows, "split(asset_id, ':')[1]", "date", "diagnosis", "booked_date", "new_shares", "old_shares")
-    return [(name, DAYS.index(on), kind, booked and DAYS.index(booked), *ratio) for name, on, kind, booked, *ratio in rows]
+    found = report.rows.selectExpr("split(asset_id, ':')[1]", "* EXCEPT (asset_id, implied_ratio)")
+    numbers = {on: n for n, on in enumerate(DAYS)}
+    return [(name, numbers[on], kind, numbers.get(booked), *ratio) for name, on, kind, booked, *ratio in rows_of(found)]
 
 
 def test_each_kind_of_fault_is_named(make_store):
