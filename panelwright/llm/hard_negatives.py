@@ -105,10 +105,11 @@ def _bands(anchors: int, positives: pa.Table, mining: Mining) -> _Bands:
 
 def _search(rows: DataFrame, block: pa.Table, bands: _Bands, same_label: bool, places: int, scale: int) -> DataFrame:
     """The best rows in each ``band`` of each anchor of the block, with their ``rank``."""
-    shared = rows.sparkSession.sparkContext.broadcast((block, bands))
+    # As plain arrays, the bands can be read by a worker that lacks this package.
+    shared = rows.sparkSession.sparkContext.broadcast((block, vars(bands)))
 
     def leaders_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, sought = shared.value
+        anchors, sought = shared.value[0], _Bands(**shared.value[1])
         firsts = range(0, len(anchors), TILE_ANCHORS)
         tiles = [_Tile(anchors.slice(first, TILE_ANCHORS), scale) for first in firsts]
         spans = (slice(first, first + TILE_ANCHORS) for first in firsts)

@@ -7,12 +7,12 @@ vectorised rounds. Nothing is shuffled, and only the model is broadcast.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.llm.batches import RUN_BYTES, even_spans, in_runs, offsets_of, once_per_worker
 from panelwright.llm.corpus import TEXT
@@ -32,7 +32,7 @@ def encode_documents(
     text. Of merges with equal scores the leftmost goes first. ``packed`` ids are one binary value of little-endian
     unsigned 32-bit integers instead of an array. With ``round_trip``, ``decoded`` is what the ids decode to.
     """
-    codec = once_per_worker(documents.sparkSession, PieceCodec, model)
+    codec = _shared_codec(documents.sparkSession, model)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in in_runs(batches):
@@ -50,7 +50,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null array gives an empty text. Begin and end ids give nothing, and a byte that is no part of a valid character
     gives U+FFFD. An id that is null or outside the vocabulary is read as the unknown piece.
     """
-    codec = once_per_worker(encoded.sparkSession, PieceCodec, model)
+    codec = _shared_codec(encoded.sparkSession, model)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,6 +142,11 @@ class PieceCodec:
         return np.where(own_piece == GONE, self._of_byte[data], own_piece)[is_symbol], offsets_of(is_symbol)[bounds]
 
 
+def _shared_codec(spark: SparkSession, model: PieceModel) -> Callable[[], PieceCodec]:
+    """The model is broadcast as plain values, which a worker can read without this package."""
+    return once_per_worker(spark, lambda fields: PieceCodec(PieceModel(**fields)), vars(model))
+
+
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, int)

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,18 @@ def small_tasks(configure) -> None:
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
 
 
+@pytest.fixture(autouse=True)
+def portable_broadcasts(monkeypatch) -> None:
+    """The test's workers can import the package, but a cluster's need not. So no broadcast may name it."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"panelwright" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture
 def make_table(spark) -> Callable[..., DataFrame]:
     """Builds a table of a numeric id and text columns, with a further column under every clashing name."""
