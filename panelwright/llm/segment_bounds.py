@@ -19,8 +19,9 @@ LOWEST_SCORE, HIGHEST_SCORE = -(2**63) + 1, 2**63 - 1
 
 # Bounds are widened by this share of the two vectors' lengths, which is far more than rounding can shift them.
 _SLACK = 1e-9
-# A matrix product is so much faster per pair that it pays until only this share of its pairs is wanted.
+# Bounds are so much faster as a matrix product that this pays until only such a share of the pairs is still open.
 _SPARSE_SHARE = 0.02
+_PAIRS_AT_ONCE = 1024
 
 
 class Summaries:
@@ -108,6 +109,9 @@ def _may_reach(centre: np.ndarray, spread: np.ndarray, lowest: np.ndarray, highe
 
 
 def _products(ours: np.ndarray, theirs: np.ndarray, our_rows: np.ndarray, their_rows: np.ndarray) -> np.ndarray:
-    if len(our_rows) > _SPARSE_SHARE * len(ours) * len(theirs):
-        return (ours @ theirs.T)[our_rows, their_rows]
-    return np.einsum("ij,ij->i", ours[our_rows], theirs[their_rows])
+    """The inner products of only the listed pairs, so few at a time that their vectors stay in the cache."""
+    products = np.empty(len(our_rows))
+    for first in range(0, len(products), _PAIRS_AT_ONCE):
+        some = slice(first, first + _PAIRS_AT_ONCE)
+        products[some] = np.einsum("ij,ij->i", ours.take(our_rows[some], axis=0), theirs.take(their_rows[some], axis=0))
+    return products
