@@ -111,6 +111,9 @@ class Datasets:
 
     def upsert(self, table: Table, rows: DataFrame, **extras: Unpack[Extras]) -> Written:
         """Store ``rows``, derived from these datasets, in place of the table's rows with the same keys."""
+        # The old origin goes first, or a stop after the write would leave it standing for the new rows.
+        if self.store.has(table):
+            self.store.vouch(table, dict.fromkeys(origin(self.store, table, self.settings, self._exchange_codes), ""))
         return self._vouched(table, self.store.upsert(table, rows, **extras))
 
     def narrowed(self, table: Table) -> DataFrame:

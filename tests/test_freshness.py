@@ -1,11 +1,13 @@
 """A stored layer answers only for the inputs and settings that it was built from."""
 
+import pytest
+
 from panelwright import Datasets, Store, tables
 from panelwright.plans import layers, prices
 from panelwright.plans.freshness import is_current, stale_exchanges
 from panelwright.settings import BetaSettings, ScreenSettings, Settings
 from tests.compare import rows_of
-from tests.samples import asset, bar, bars
+from tests.samples import Stopped, asset, bar, bars, day
 
 A, LONDON = "US:A:equity", "LN:C:equity"
 CLEANED = tables.CLEAN_PRICES
@@ -52,3 +54,13 @@ def test_rows_of_unknown_origin_are_not_current(make_store):
     cleaned = layers.clean_prices(store).rows
     store.replace(CLEANED, cleaned.limit(1), ["US"])
     assert stale_exchanges(store, CLEANED) == ["US"]
+
+
+def test_scores_of_a_run_that_stopped_after_its_write_answer_for_no_settings(make_store, stop_before_publishing):
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=bars(A, "2024-01-02", [1.0, 1.1]))
+    layers.score_quality(store)
+    stop_before_publishing(tables.QUALITY_SCORES, after_writes=2)
+    with pytest.raises(Stopped):
+        layers.score_quality(store, as_of=day("2024-01-04"))
+    assert rows_of(store.read(tables.QUALITY_SCORES).where("dimension = 'timeliness'"), "score") == [(1.0,)]
+    assert not is_current(store, tables.QUALITY_SCORES)
