@@ -62,7 +62,8 @@ def test_odd_rows_borderline_texts_and_a_hot_text(spark, make_table):
     def numbered(distinct, words):
         return " ".join(f"w{n % distinct}" for n in range(words))
 
-    borderline = [numbered(199, 199), numbered(100, 200), numbered(99, 200), "AAA" + "🙂" * 97, "AAA" + "🙂" * 96, "a\xa0a|"]
+    borderline = [numbered(199, 199), numbered(100, 200), numbered(99, 200)]
+    borderline += ["AAA" + "🙂" * 97, "AAA" + "🙂" * 96, "a\xa0a|"]
     documents = [
         *((doc_id, text, [None, "", "en"][n % 3]) for n, (doc_id, text) in enumerate(ODD_ROWS)),
         *((100 + n, text, "de") for n, text in enumerate(borderline)),
