@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
 from panelwright.conventions import BY_DATE, EARLIER_ROWS
-from panelwright.functions.frames import aggregate, union_all
+from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import cleaning
 from panelwright.operators.universe import with_instrument
@@ -27,18 +27,14 @@ from panelwright.session import pinned
 from panelwright.settings import Settings
 from panelwright.store import Store
 from panelwright.streaming.inbox import Inbox
+from panelwright.streaming.neighbours import by_origin, with_neighbours
 
 _BAR_KEY = list(tables.BAR_KEY)
-_BAR_VALUES = (*tables.PRICE_FIELDS, "volume")
 
 
 def stream_bulk_prices(store: Store, inbox: Inbox) -> StreamingQuery:
-    """Add the bars of the exchanges' daily files to the price table as their payloads land.
-
-    A price table that is still a seed's plain file is first partitioned by month, once, so that no batch reads it all.
-    """
-    if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
-        store.compact(tables.PRICES)
+    """Add the bars of the exchanges' daily files to the price table as their payloads land."""
+    _partition_prices(store)
     return inbox.start(inbox.read(store.spark, tables.PAYLOADS), store, "bulk_prices", partial(add_bulk_bars, store))
 
 
@@ -50,10 +46,11 @@ def stream_clean_prices(store: Store, inbox: Inbox, settings: Settings = Setting
     """
     if (stale := stale_exchanges(store, tables.CLEAN_PRICES, settings)) != []:
         layers.clean_prices(store, stale, settings)
+    _partition_prices(store)
     overwritten = stale_exchanges(store, tables.CLEANING_BAR_VERSIONS)
     if overwritten != [] and store.has(tables.CLEANING_BAR_VERSIONS):
         streamed = Datasets(store, exchanges=overwritten).narrowed(tables.CLEANING_BAR_VERSIONS)
-        _repair(store, streamed, streamed, settings)
+        _repair(store, streamed, store.read(tables.CLEANING_BAR_VERSIONS, "month"), settings)
     staged = inbox.read(store.spark, tables.STAGED_PRICES)
     return inbox.start(staged, store, "clean_prices", partial(repair_cleaned_bars, store, settings=settings))
 
@@ -73,7 +70,7 @@ def bulk_winners(store: Store, batch: KeyedBatch) -> DataFrame:
     # A version begins with its landing order, so the smallest one is the first.
     version = (*_BAR_KEY, f"struct(arrival, entry_no, {bar} AS bar) AS version", "NULL AS stored")
     stored = (*_BAR_KEY, "NULL AS version", f"{bar} AS stored")
-    claims = _by_origin(
+    claims = by_origin(
         arrived=batch.rows.selectExpr(*version),
         earlier=batch.narrow(store.read(tables.BULK_BAR_VERSIONS, "month")).selectExpr(*version),
         table=batch.narrow(store.read(tables.PRICES, "month")).selectExpr(*stored),
@@ -97,29 +94,12 @@ def bulk_winners(store: Store, batch: KeyedBatch) -> DataFrame:
 
 def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Settings()) -> None:
     """Apply one batch of staged bars: write each new bar, and the next bar, whose return it changes."""
-    earlier = store.read(tables.CLEANING_BAR_VERSIONS)
+    earlier = store.read(tables.CLEANING_BAR_VERSIONS, "month")
     _repair(store, store.append(tables.CLEANING_BAR_VERSIONS, staged).rows, earlier, settings)
 
 
 def _repair(store: Store, arrived: DataFrame, earlier: DataFrame, settings: Settings) -> None:
-    touched = aggregate(arrived, ["asset_id"], "sort_array(collect_set(trunc(date, 'month'))) AS months")
-    touched = KeyedBatch(touched, ["asset_id"], rows="coalesce(sum(size(months)), 0)")
-    instruments = touched.broadcast_if_few(touched.rows)
-
-    bar = (*_BAR_KEY, *_BAR_VALUES)
-    raw = touched.in_range(store.read(tables.PRICES)).join(instruments, "asset_id")
-    versions = _by_origin(
-        raw=_near_months(raw).selectExpr(*bar, "NULL AS arrival"),
-        earlier=touched.in_range(earlier).join(instruments, "asset_id").selectExpr(*bar, "arrival"),
-        arrived=arrived.selectExpr(*bar, "arrival"),
-    )
-    days = aggregate(
-        versions,
-        _BAR_KEY,
-        f"min_by(struct({', '.join(_BAR_VALUES)}), struct(origin <> 'raw', arrival)) AS bar",
-        "bool_or(origin = 'arrived') AND NOT bool_or(origin = 'raw') AS is_touched",
-        "bool_or(origin <> 'arrived') AS was_known",
-    ).selectExpr("* EXCEPT (bar)", "bar.*")
+    days = with_neighbours(arrived, store.read(tables.PRICES, "month"), earlier)
     last_touched, last_valid = (
         f"max(IF({test}, date, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})" for test in ("is_touched", cleaning.IS_VALID_BAR)
     )
@@ -132,26 +112,7 @@ def _repair(store: Store, arrived: DataFrame, earlier: DataFrame, settings: Sett
     store.vouch(tables.CLEANING_BAR_VERSIONS, origin(store, tables.CLEANING_BAR_VERSIONS, settings))
 
 
-def _by_origin(**frames: DataFrame) -> DataFrame:
-    return union_all(rows.selectExpr("*", f"'{origin}' AS origin") for origin, rows in frames.items())
-
-
-def _near_months(prices: DataFrame) -> DataFrame:
-    """Thin the raw bars down to those that can be neighbours of a bar in their instrument's ``months``.
-
-    Elsewhere, each month keeps only its first and last valid bar, and so does all that precedes the first
-    of those months. Invalid bars stay, because they hide streamed versions. This happens before the shuffle.
-    """
-    stretch = f"""
-        CASE WHEN array_contains(months, trunc(date, 'month')) OR ({cleaning.IS_VALID_BAR}) IS NOT TRUE THEN NULL
-             WHEN date < months[0] THEN months[0] ELSE trunc(date, 'month') END"""
-    ends = (
-        f"struct({end}(date) AS date, {', '.join(f'{end}_by({name}, date) AS {name}' for name in _BAR_VALUES)})"
-        for end in ("min", "max")
-    )
-    stretches = aggregate(
-        prices.selectExpr("*", f"{stretch} AS stretch"),
-        ["asset_id", "stretch", "IF(stretch IS NULL, date, NULL)"],
-        f"array({', '.join(ends)}) AS ends",
-    )
-    return stretches.selectExpr("asset_id", "inline(array_distinct(ends))")
+def _partition_prices(store: Store) -> None:
+    """Partition a price table that is still a seed's plain file by month, once, so that no batch reads it all."""
+    if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
+        store.compact(tables.PRICES)

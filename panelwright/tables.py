@@ -380,7 +380,7 @@ BULK_BAR_VERSIONS = Table(
 )
 # This is current where the cleaned layer still shows these versions: where no other job has written it since.
 CLEANING_BAR_VERSIONS = Table(
-    "stream_cleaning_versions", BAR_KEY, STAGED_PRICES.schema, inputs=(CLEAN_PRICES,), by_exchange=True
+    "stream_cleaning_versions", BAR_KEY, STAGED_PRICES.schema, by_month=True, inputs=(CLEAN_PRICES,), by_exchange=True
 )
 MONTH_TO_DATE = Table(
     "panel_month_to_date",

@@ -3,7 +3,8 @@
 import random
 import re
 from datetime import datetime
-from itertools import count
+from itertools import count, product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from panelwright.functions.keyed import KeyedBatch
 from panelwright.plans.layers import clean_prices
 from panelwright.plans.prices import bulk_bars, bulk_files
 from panelwright.streaming import bars as bar_streams
+from panelwright.streaming import neighbours
 from panelwright.streaming.inbox import Inbox, replay
 from panelwright.streaming.months import STATE_ON_DISK, stream_monthly_returns
 from panelwright.streaming.progress import stream_load_progress
@@ -96,6 +98,58 @@ def test_a_small_batch_rewrites_a_small_share_of_the_cleaned_layer(spark, data_d
     assert 0 < written < size / 100
 
 
+def test_a_cleaning_batch_reads_no_month_beyond_its_neighbours(spark, make_store):
+    history = [bar(A, on, 1.0) for on in ("2023-05-02", "2024-01-31", "2024-02-29")]
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=history)
+    clean_prices(store)
+    store.compact(tables.PRICES)
+    store.append(tables.CLEANING_BAR_VERSIONS, _frame(spark, tables.STAGED_PRICES, [history[0] | {"arrival": 1}]))
+    # The older months' files are corrupted for the test, so that a batch which opens one fails.
+    old_files = [
+        file
+        for table in (tables.PRICES, tables.CLEANING_BAR_VERSIONS)
+        for folder in store.folders_in_use(table)
+        for file in Path(folder.removeprefix("file:")).glob("month=*/*.parquet")
+        if file.parent.name < "month=2024-02"
+    ]
+    assert len(old_files) == 3
+    for file in old_files:
+        file.write_text("unreadable")
+
+    bar_streams.repair_cleaned_bars(store, _frame(spark, tables.STAGED_PRICES, [bar(A, "2024-03-01", 1.5, arrival=2)]))
+    assert rows_of(store.read(tables.CLEAN_PRICES).where("date = '2024-03-01'"), "daily_return") == [(0.5,)]
+
+
+def test_bars_streamed_into_sparse_histories_give_what_a_plain_cleaning_gives(spark, make_store, monkeypatch):
+    rng = random.Random(5)
+    names = [f"US:S{n}:equity" for n in range(200)]
+    days = [day(f"2024-{month:02d}-{n}") for month in range(1, 10) for n in ("01", "15", "28")]
+
+    def some_bars(shares):
+        share_of = {name: rng.choice(shares) for name in names}
+        keys = [(name, on) for name, on in product(names, days) if rng.random() < share_of[name]]
+        return [bar(name, on, rng.choice([None, 0.0, *[rng.uniform(1, 2)] * 3])) for name, on in keys]
+
+    raw, batches = some_bars([0, 0.1, 0.3, 0.7]), [some_bars([0, 0.1, 0.6]), some_bars([0.05, 0.2])]
+    staged = [*batches[0], *batches[1]]
+    rng.shuffle(staged)
+    for arrival, version in enumerate(staged):
+        version["arrival"] = arrival
+    closes = {(one["asset_id"], one["date"]): one["close"] for one in [*reversed(staged), *raw]}
+    expected, last_close = [], {}
+    for (name, on), close in sorted(closes.items()):
+        if close:
+            expected.append((name, on, close, close / last_close[name] - 1 if name in last_close else None))
+            last_close[name] = close
+
+    store = make_store(dim_asset=[asset(name) for name in names], raw_price_daily=raw)
+    clean_prices(store)
+    for batch, named_instruments in zip(batches, (0, len(names))):
+        monkeypatch.setattr(neighbours, "NAMED_INSTRUMENTS", named_instruments)
+        bar_streams.repair_cleaned_bars(store, _frame(spark, tables.STAGED_PRICES, batch))
+    assert_rows(store.read(tables.CLEAN_PRICES).select("asset_id", "date", "close", "daily_return"), expected)
+
+
 def test_the_cleaning_stream_completes_a_partial_layer_and_restores_overwritten_bars(make_store, deliver):
     prices = [bar(name, "2024-01-02", 1.0) for name in (A, LONDON)]
     store = make_store(dim_asset=[asset(A), asset(LONDON)], raw_price_daily=prices)
