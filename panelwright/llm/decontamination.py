@@ -88,14 +88,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     It is if any window is ``verbatim``, but for case and punctuation, or ``reparameterised``, or if it quotes a
     ``short`` item. Windows of a chain whose slots are ``inconsistent`` are only counted. In ``item_ids``, a window
     that several items share stands for the first of them. Null and empty texts are clean, items without words match
-    nothing, and rows equal in both id and text are reported once.
+    nothing, and rows equal in both id and text are reported once, with their number in ``repeats``.
     """
-    rows = documents.selectExpr("doc_id", TEXT_HASH).distinct()
+    rows = aggregate(documents, ["doc_id", TEXT_HASH], "count(*) AS repeats")
     return with_row_facts(rows, _findings(documents, benchmark, matching)).selectExpr(
         "doc_id",
         "coalesce(contaminated, false) AS contaminated",
         *(f"coalesce(n_{kind}, 0) AS n_{kind}" for kind in _KINDS),
         "coalesce(item_ids, array()) AS item_ids",
+        "repeats",
     )
 
 

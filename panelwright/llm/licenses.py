@@ -107,8 +107,10 @@ def scan_licenses(documents: DataFrame, known_texts: DataFrame | None = None) ->
 
     The result has the ``licenses`` found in the whole text, a passage, a paragraph or a line, the
     ``whole_text_license`` if the document is nothing but a licence, and its ``canonical_sha256``. Null and empty
-    texts have no licence. Rows equal in both id and text are reported once. Only one digest per document and the
-    matches are shuffled, unless the catalogue or the list of passages to look at is too large to broadcast.
+    texts have no licence. Rows equal in both id and text are reported once, with their number in ``repeats``.
+
+    Only one digest per document and the matches are shuffled, unless the catalogue or the list of passages to look
+    at is too large to broadcast.
     """
     known = built_in_catalogue(documents.sparkSession) if known_texts is None else digest_catalogue(known_texts)
     catalogue = Counted(known)
@@ -124,10 +126,11 @@ def scan_licenses(documents: DataFrame, known_texts: DataFrame | None = None) ->
         "sort_array(collect_set(license_id)) AS licenses",
         "min(license_id) FILTER (WHERE is_whole) AS whole_text_license",
         "min(digest) FILTER (WHERE is_whole) AS canonical_sha256",
+        "count_if(is_whole) AS repeats",
     )
     # The sample notices that a licence quotes are no further licences.
     licenses = "IF(whole_text_license IS NULL, licenses, array(whole_text_license)) AS licenses"
-    return found.selectExpr("doc_id", licenses, "whole_text_license", "canonical_sha256")
+    return found.selectExpr("doc_id", licenses, "whole_text_license", "canonical_sha256", "repeats")
 
 
 def _unit_digests(documents: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     digests = documents.selectExpr("doc_id", TEXT_HASH, f"sha2({exact_dedup.NORMALISED_TEXT}, 256) AS text_sha256")
     verdicts = with_row_facts(exact_dedup.find_copies(documents), digests.distinct())
-    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "text_sha256", "repeats")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id that close fingerprints connect it to."""
     verdicts = simhash.find_near_copies(read_table(spark, data_dir, "documents"))
     in_hex = "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint"
-    return verdicts.selectExpr("doc_id", in_hex, "keep_id AS component_id", "group_size", "kept")
+    return verdicts.selectExpr("doc_id", in_hex, "keep_id AS component_id", "group_size", "kept", "repeats")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

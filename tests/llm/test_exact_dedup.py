@@ -20,7 +20,7 @@ def test_the_query_matches_its_definition_and_a_plain_grouping(spark, data_dir):
     groups = defaultdict(list)
     for doc_id, text in sorted(table_rows(data_dir, "documents", "doc_id", "text")):
         groups[sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text).encode()).hexdigest()].append(doc_id)
-    assert_rows(found, [(n, ids[0], len(ids), n == ids[0], digest) for digest, ids in groups.items() for n in ids])
+    assert_rows(found, [(n, ids[0], len(ids), n == ids[0], digest, 1) for digest, ids in groups.items() for n in ids])
 
 
 def test_tiny_blocks_and_a_hot_text_give_the_groups_of_plain_comparison(make_table):
