@@ -150,6 +150,15 @@ def test_bars_streamed_into_sparse_histories_give_what_a_plain_cleaning_gives(sp
     assert_rows(store.read(tables.CLEAN_PRICES).select("asset_id", "date", "close", "daily_return"), expected)
 
 
+def test_a_batch_without_a_new_bar_leaves_the_cleaned_layer_alone(spark, make_store):
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=[bar(A, "2024-01-02", 1.0)])
+    clean_prices(store)
+    settled = store.version(tables.CLEAN_PRICES)
+    for batch in ([], [bar(A, "2024-01-02", 2.0, arrival=1)]):
+        bar_streams.repair_cleaned_bars(store, _frame(spark, tables.STAGED_PRICES, batch))
+    assert store.version(tables.CLEAN_PRICES) == settled
+
+
 def test_the_cleaning_stream_completes_a_partial_layer_and_restores_overwritten_bars(make_store, deliver):
     prices = [bar(name, "2024-01-02", 1.0) for name in (A, LONDON)]
     store = make_store(dim_asset=[asset(A), asset(LONDON)], raw_price_daily=prices)
