@@ -31,7 +31,11 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The ``pieces`` by id, with their ``scores`` and ``kinds``. Of two merges, the higher score goes first."""
+    """The ``pieces`` by id, with their ``scores`` and ``kinds``. Of two merges, the higher score goes first.
+
+    A ``character_map`` holds compiled rules such as NFKC. Squeezing drops the spaces at both ends and repeated ones.
+    Unless the model ``falls_back_to_bytes``, a run of characters without a piece is one unknown piece.
+    """
 
     pieces: list[str]
     scores: list[float]
@@ -40,10 +44,13 @@ class PieceModel:
     end_id: int
     adds_leading_space: bool = True
     unknown_surface: str = " ⁇ "
+    character_map: bytes = b""
+    squeezes_spaces: bool = False
+    falls_back_to_bytes: bool = True
 
 
 def read_piece_model(path: str) -> PieceModel:
-    """Read a BPE model that has byte fallback and leaves texts as they are. Any other is refused with the reason."""
+    """Read a BPE model. One whose ids could not be reproduced exactly is refused with the reason."""
     sections = {number: [] for number in (_PIECE, _TRAINER, _NORMALISER, _DENORMALISER)}
     for number, value in _fields(Path(path).read_bytes()):
         sections.get(number, []).append(value)
@@ -54,9 +61,7 @@ def read_piece_model(path: str) -> PieceModel:
     ordinary = {piece for piece, kind in zip(pieces, kinds) if kind == Kind.NORMAL}
     objections = {
         "is no BPE model": trainer.get(_ALGORITHM) != _BPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-        "drops spaces": normaliser.get(_SQUEEZE_SPACES, True),
+        "rewrites decoded texts": denormaliser.get(_CHARACTER_MAP),
         "does not mark spaces at the front": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARK_SPACES, True),
         "has user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
         "has pieces that span words": any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ordinary),
@@ -72,6 +77,9 @@ def read_piece_model(path: str) -> PieceModel:
         pieces.index(trainer.get(_END_PIECE, b"</s>").decode()),
         bool(normaliser.get(_LEADING_SPACE, True)),
         trainer.get(_UNKNOWN_SURFACE, PieceModel.unknown_surface.encode()).decode(),
+        normaliser.get(_CHARACTER_MAP, b""),
+        bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        bool(trainer.get(_BYTE_FALLBACK)),
     )
 
 

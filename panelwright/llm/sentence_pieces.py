@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, with the ids and texts that the ``sentencepiece`` library gives.
 
-A task takes a few megabytes of texts at a time, cuts them into words, and merges the distinct words together in
-vectorised rounds. Nothing is shuffled, and only the model is broadcast.
+A task takes a few megabytes of texts at a time, normalises them, cuts them into words, and merges the distinct words
+together in vectorised rounds. Nothing is shuffled, and only the model is broadcast.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from panelwright.llm.batches import RUN_BYTES, even_spans, in_runs, offsets_of,
 from panelwright.llm.corpus import TEXT
 from panelwright.llm.merge_rounds import GONE, WINDOW, Merger
 from panelwright.llm.piece_model import SPACE_MARK, Kind, PieceModel
+from panelwright.llm.piece_normaliser import Normaliser, bytes_of
 from panelwright.llm.pieces import id_lists, regrouped
 
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
@@ -66,7 +67,7 @@ class PieceCodec:
     """A model's lookup tables, applied to whole Arrow arrays without nulls."""
 
     def __init__(self, model: PieceModel, window: int = WINDOW) -> None:
-        self._model = model
+        self._model, self._normalised = model, Normaliser(model)
         kinds = np.array(model.kinds)
         self._is_control, self._is_byte = kinds == Kind.CONTROL, kinds == Kind.BYTE
         self._unknown_id = model.kinds.index(Kind.UNKNOWN)
@@ -86,7 +87,12 @@ class PieceCodec:
                 self._of_character[ord(text)] = piece_id
         # The second half has each piece as it reads at the start of a text.
         at_start = (text[1:] if opens else text for text, opens in zip(surfaces, self._opens_word))
-        self._surfaces = pa.array([*surfaces, *(at_start if model.adds_leading_space else surfaces)], pa.binary())
+        drops_first_space = model.adds_leading_space or model.squeezes_spaces
+        self._surfaces = pa.array([*surfaces, *(at_start if drops_first_space else surfaces)], pa.binary())
+        # The pieces after which a text is still at its start.
+        self._is_blank = self._is_control.copy()
+        if model.squeezes_spaces:
+            self._is_blank[ordinary[" "]] = True
 
     def encode(self, texts: pa.Array, framed: bool = True) -> pa.ListArray:
         words, first_words = self._words(texts)
@@ -106,10 +112,9 @@ class PieceCodec:
         offsets = offsets_of(pc.list_value_length(lists).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._is_byte)), ids, self._unknown_id)
-        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
-        openers = visible[np.searchsorted(visible, offsets[:-1])]
+        visible_before = offsets_of(~self._is_blank[ids])
         readings = ids.astype(np.int32)
-        readings[openers[openers < offsets[1:]]] += len(self._is_byte)
+        readings[visible_before[:-1] == np.repeat(visible_before[offsets[:-1]], np.diff(offsets))] += len(self._is_byte)
         surfaces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self._surfaces.take(readings))
         if not (self._is_control[ids[:-1]] & self._is_byte[ids[1:]]).any():
             try:
@@ -121,10 +126,7 @@ class PieceCodec:
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words, each with the spaces before it, and the index of each text's first, followed by their number."""
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
-        if self._model.adds_leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
-        data, bounds = _bytes_of(texts)
+        data, bounds = bytes_of(self._normalised(texts))
         is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[bounds] = True
@@ -133,13 +135,18 @@ class PieceCodec:
         return words, np.searchsorted(cuts, bounds)
 
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The piece of every character, or those of its bytes if it has none, and the words' bounds among them."""
-        data, bounds = _bytes_of(words)
+        """The piece of every character, or what stands in if it has none, and the words' bounds among them."""
+        data, bounds = bytes_of(words)
         characters = self._of_character[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")]
         is_lead = data & 0xC0 != 0x80
         own_piece = characters[np.cumsum(is_lead) - 1]
-        is_symbol = is_lead | (own_piece == GONE)
-        return np.where(own_piece == GONE, self._of_byte[data], own_piece)[is_symbol], offsets_of(is_symbol)[bounds]
+        is_unknown = own_piece == GONE
+        if self._model.falls_back_to_bytes:
+            stand_ins, is_symbol = self._of_byte[data], is_lead | is_unknown
+        else:
+            stand_ins, is_symbol = self._unknown_id, is_lead & ~(is_unknown & np.roll(is_unknown, 1))
+            is_symbol[bounds[:-1]] = True
+        return np.where(is_unknown, stand_ins, own_piece)[is_symbol], offsets_of(is_symbol)[bounds]
 
 
 def _shared_codec(spark: SparkSession, model: PieceModel) -> Callable[[], PieceCodec]:
@@ -147,12 +154,6 @@ def _shared_codec(spark: SparkSession, model: PieceModel) -> Callable[[], PieceC
     return once_per_worker(spark, lambda fields: PieceCodec(PieceModel(**fields)), vars(model))
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, int)
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _mended(surfaces: list[bytes], is_control: np.ndarray) -> str:
     """The text with U+FFFD for each stray byte. No character reaches across a control id."""
     cuts = np.flatnonzero(is_control).tolist()

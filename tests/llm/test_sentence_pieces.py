@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from panelwright.llm import queries
 from panelwright.llm.batches import offsets_of
 from panelwright.llm.corpus import vocabulary_file
 from panelwright.llm.merge_rounds import GONE, Merger
-from panelwright.llm.piece_model import read_piece_model
+from panelwright.llm.piece_model import Kind, read_piece_model
 from panelwright.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 from tests.llm.texts import ODD_ROWS, TRICKY_TEXTS, bag, prose, table_rows
 
@@ -26,6 +26,8 @@ FRAGMENTS = [" ", "    ", "▁", "a", "aaa", "the", "ing", "=", "-", "\r", "\n",
 # The unknown and control pieces, bytes that can add up to characters, and pieces that begin with spaces.
 TRICKY_IDS = [0, 1, 2, 35, 68, 132, 153, 172, 198, 229, 259, 272, 28705]
 RUNS = strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=5)
+# Characters that NFKC composes, widens, drops or turns into spaces, and some for which there is no piece.
+UNNORMALISED = "   ▁\t\n\x00\x01\xa0\u3000\u200baeA\u0301\u0323\u0302\u00a8ﬁ½Ａｶﾞ\u1100\u1161\u11a8\ufdfa梦🦩🪿"
 
 
 def assert_like_the_library(codec, texts, library=LIBRARY):
@@ -83,8 +85,55 @@ def test_options_in_the_model_file_are_followed_or_refused(tmp_path):
     assert_like_the_library(PieceCodec(read_piece_model(bare)), ["the end", " the end", "", " "], library)
     with pytest.raises(ValueError, match="is no BPE model"):
         read_piece_model(with_option(2, 3, 1))
-    with pytest.raises(ValueError, match="drops spaces"):
-        read_piece_model(with_option(3, 4, 1))
+    with pytest.raises(ValueError, match="does not mark spaces"):
+        read_piece_model(with_option(3, 5, 0))
+
+
+def write_variant(path, rules, squeezes, leading_space, byte_fallback):
+    """The model's pieces under other options, as a protocol buffer. A section that comes again is merged."""
+
+    def section(number, content):
+        return bytes([number * 8 + 2, len(content)]) + content
+
+    pieces = b"".join(
+        section(1, section(1, text.encode()) + struct.pack("<BfBB", 2 * 8 + 5, score, 3 * 8, kind))
+        for text, score, kind in zip(MODEL.pieces, MODEL.scores, MODEL.kinds)
+        if byte_fallback or kind != Kind.BYTE
+    )
+    trainer = section(2, bytes([3 * 8, 2, 0x98, 0x02, byte_fallback]))
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    spaces = section(3, bytes([3 * 8, leading_space, 4 * 8, squeezes, 5 * 8, True]))
+    path.write_bytes(pieces + trainer + character_map + spaces)
+    return read_piece_model(str(path)), SentencePieceProcessor(model_file=str(path), add_bos=True, add_eos=True)
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        ("nmt_nfkc", True, True, False),
+        ("nmt_nfkc", False, True, True),
+        ("nfkc_cf", True, False, False),
+        ("identity", True, True, True),
+        ("identity", False, False, False),
+    ],
+)
+def test_models_that_normalise_or_lack_bytes_equal_the_library(tmp_path, options):
+    model, library = write_variant(tmp_path / "variant.model", *options)
+    codec, dice = PieceCodec(model), random.Random(3)
+    texts = ["".join(dice.choices(UNNORMALISED, k=dice.randrange(12))) for _ in range(5000)]
+    blocks = ["".join(map(chr, range(first, first + 256))) for first in (*range(0, 0x3400, 256), 0xFB00, 0xFF00)]
+    for batch in ([*texts, *blocks, prose(4, 2000)], [""], []):
+        assert_like_the_library(codec, batch, library)
+    ids = [0, 1, 2, *map(model.pieces.index, ["▁", "▁▁", "▁the", "a"])]
+    rows = [dice.choices(ids, k=dice.randint(1, 5)) for _ in range(1000)]
+    assert codec.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == library.decode(rows)
+
+
+def test_a_model_with_the_trainers_defaults_encodes_odd_rows(odd_documents, tmp_path):
+    model, library = write_variant(tmp_path / "default.model", "nmt_nfkc", True, True, False)
+    encoded = [(doc_id, library.encode(text or "")) for doc_id, text in ODD_ROWS]
+    found = bag(encode_documents(odd_documents, model, round_trip=True), "doc_id", "ids", "decoded")
+    assert found == Counter((doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in encoded)
 
 
 def test_the_query_gives_the_librarys_digests(spark, data_dir):
