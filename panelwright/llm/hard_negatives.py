@@ -1,15 +1,16 @@
 """Mining triplets for contrastive training: an anchor, a close row of its label, and nearly as close rows of others.
 
-The search is exact. Anchors are broadcast in blocks of bounded size, and the table is scanned where it lies, twice
-per block: for the positives, and then for the negatives in the bands of scores that those set. Segment summaries
-spare a task most exact scores, and it sends on only its own leaders. No vector but an anchor's is ever shuffled, so a
-label or vector that very many rows share weighs on no single task.
+The search is exact. Every vector is stored once with its segments' means and deviations. Anchors are broadcast in
+blocks of bounded size, and that table is scanned where it lies, twice per block: for the positives, and then for the
+negatives in the bands of scores that those set. The summaries spare a task exact scores, and it sends on only its own
+leaders. No vector but an anchor's is ever shuffled, so a label or vector that very many rows share weighs on no task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,23 @@ from pyspark.sql import DataFrame
 
 from panelwright.functions.frames import union_all
 from panelwright.functions.joins import Counted
-from panelwright.llm.segment_bounds import HIGHEST_SCORE, LOWEST_SCORE, Leaders, Summaries
-from panelwright.session import pinned
+from panelwright.llm.batches import offsets_of
+from panelwright.llm.segment_bounds import (
+    HIGHEST_SCORE,
+    LOWEST_SCORE,
+    SEGMENT_LENGTHS,
+    Leaders,
+    Summaries,
+    summarise_segments,
+)
+from panelwright.session import parked, pinned
 
 # A task compares so many anchors with so many rows at a time.
 TILE_ANCHORS, TILE_ROWS = 256, 1024
 
 # What an anchor's id, label and bands weigh in a block, in components.
 _ANCHOR_OVERHEAD = 16
+_SUMMARY_COLUMNS = {length: (f"means_{length}", f"deviations_{length}") for length in SEGMENT_LENGTHS}
 _HIT_SCHEMA = "band bigint, anchor_id bigint, positive_id bigint, positive_score bigint, vec_id bigint, score bigint"
 
 
@@ -63,18 +73,46 @@ def mine_hard_negatives(embeddings: DataFrame, anchors: DataFrame, mining: Minin
     id and score. A pair whose score exceeds 64 bits is passed over. A positive with a negative score has no
     negatives, and an empty table gives no rows.
     """
-    rows = _usable(embeddings)
-    weight = f"coalesce(sum(size(embedding) + {_ANCHOR_OVERHEAD}), 0)"
-    counted = Counted(_usable(anchors).distinct(), components=weight)
+    stored = parked(summarise_embeddings(embeddings, mining.scale))
+    return mine_summarised(stored, summarise_embeddings(anchors, mining.scale), mining)
+
+
+def summarise_embeddings(embeddings: DataFrame, scale: int = Mining.scale) -> DataFrame:
+    """The ``vec_id``, ``label`` and scaled ``vector`` of the rows that take part, with their segments' summaries.
+
+    Those of length 8 are in ``means_8`` and ``deviations_8``, and so on. A row's summaries depend on no other row,
+    so a saved table can be appended to, and searched by :func:`mine_summarised` any number of times.
+    """
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_tiles(batches):
+            rows = _finite(rows, scale)
+            sizes = pc.list_value_length(rows["embedding"]).to_numpy()
+            vectors = _padded(np.floor(_scaled(rows, scale)), sizes)
+            columns = {"vec_id": rows["vec_id"], "label": rows["label"], "vector": _lists(vectors, sizes)}
+            with np.errstate(over="ignore", invalid="ignore"):
+                for length, parts in summarise_segments(vectors).items():
+                    columns |= zip(_SUMMARY_COLUMNS[length], (_lists(part, -(-sizes // length)) for part in parts))
+            yield pa.record_batch(columns)
+
+    summaries = ", ".join(f"{name} array<double>" for names in _SUMMARY_COLUMNS.values() for name in names)
+    usable = embeddings.selectExpr("bigint(vec_id) AS vec_id", "bigint(label) AS label", "embedding").dropna()
+    return usable.mapInArrow(summarise, f"vec_id bigint, label bigint, vector array<double>, {summaries}")
+
+
+def mine_summarised(rows: DataFrame, anchors: DataFrame, mining: Mining = Mining()) -> DataFrame:
+    """:func:`mine_hard_negatives` for two tables that :func:`summarise_embeddings` has made with one scale."""
+    weight = f"coalesce(sum(size(vector) + {_ANCHOR_OVERHEAD}), 0)"
+    counted = Counted(anchors.select("vec_id", "label", "vector").distinct(), components=weight)
     blocks = max(math.ceil(counted.counts["components"] / mining.block_components), 1)
 
     def mine_block(number: int) -> DataFrame:
-        block = counted.rows.where(f"pmod(xxhash64(vec_id, label, embedding), {blocks}) = {number}").toArrow()
-        block = _finite(block, mining.scale)
-        positives = _search(rows, block, _open_bands(len(block)), True, mining.positives, mining.scale).toArrow()
-        negatives = _search(rows, block, _bands(len(block), positives, mining), False, mining.negatives, mining.scale)
+        block = counted.rows.where(f"pmod(xxhash64(vec_id, label, vector), {blocks}) = {number}").toArrow()
+        with _search(rows, block, _open_bands(len(block)), True, mining.positives) as positives:
+            bands = _bands(len(block), positives.toArrow(), mining)
         named = "vec_id AS negative_id", "positive_score", "score AS negative_score"
-        return pinned(negatives.selectExpr("anchor_id", "positive_id", "rank", *named))
+        with _search(rows, block, bands, False, mining.negatives) as negatives:
+            return pinned(negatives.selectExpr("anchor_id", "positive_id", "rank", *named))
 
     return union_all(map(mine_block, range(blocks)))
 
@@ -103,22 +141,24 @@ def _bands(anchors: int, positives: pa.Table, mining: Mining) -> _Bands:
     return bands
 
 
-def _search(rows: DataFrame, block: pa.Table, bands: _Bands, same_label: bool, places: int, scale: int) -> DataFrame:
-    """The best rows in each ``band`` of each anchor of the block, with their ``rank``."""
+@contextmanager
+def _search(rows: DataFrame, block: pa.Table, bands: _Bands, same_label: bool, places: int) -> Iterator[DataFrame]:
+    """The best rows in each ``band`` of each anchor of the block, with their ``rank``.
+
+    They must be computed within the context. Its end frees the broadcast, or those of all blocks would pile up.
+    """
     # As plain arrays, the bands can be read by a worker that lacks this package.
     shared = rows.sparkSession.sparkContext.broadcast((block, vars(bands)))
 
     def leaders_of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, sought = shared.value[0], _Bands(**shared.value[1])
         firsts = range(0, len(anchors), TILE_ANCHORS)
-        tiles = [_Tile(anchors.slice(first, TILE_ANCHORS), scale) for first in firsts]
+        tiles = [_Tile(anchors.slice(first, TILE_ANCHORS)) for first in firsts]
         spans = (slice(first, first + TILE_ANCHORS) for first in firsts)
         boards = [Leaders(sought.lowest[span], sought.highest[span], places) for span in spans]
-        for batch in batches:
-            for first in range(0, len(batch), TILE_ROWS):
-                candidates = _Tile(_finite(batch.slice(first, TILE_ROWS), scale), scale)
-                for tile, leaders in zip(tiles, boards):
-                    tile.meet(candidates, leaders, same_label)
+        for candidates in map(_Tile, _in_tiles(batches)):
+            for tile, leaders in zip(tiles, boards):
+                tile.meet(candidates, leaders, same_label)
         per_anchor = sought.lowest.shape[1]
         for first, tile, leaders in zip(firsts, tiles, boards):
             own_band, scores, ids = leaders.hits
@@ -129,19 +169,29 @@ def _search(rows: DataFrame, block: pa.Table, bands: _Bands, same_label: bool, p
 
     # Spark applies the limit on the rank on both sides of the shuffle. Repeats share a rank, and are folded after it.
     rank = "dense_rank() OVER (PARTITION BY band ORDER BY score DESC, vec_id) AS rank"
-    return rows.mapInArrow(leaders_of_task, _HIT_SCHEMA).selectExpr("*", rank).where(f"rank <= {places:d}").distinct()
+    ranked = rows.mapInArrow(leaders_of_task, _HIT_SCHEMA).selectExpr("*", rank)
+    try:
+        yield ranked.where(f"rank <= {places:d}").distinct()
+    finally:
+        shared.destroy()
 
 
 class _Tile:
-    """Some rows' ids and labels, and the summaries of their scaled vectors."""
+    """Some rows' ids, labels, vectors and summaries. Anchors come without those, to keep their broadcast small."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
+        def matrix(name: str) -> np.ndarray:
+            values = pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False)
+            return _padded(values, pc.list_value_length(rows[name]).to_numpy())
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, scale: int) -> None:
         self.ids, self.labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        sizes = pc.list_value_length(rows["embedding"]).to_numpy()
-        vectors = np.zeros((len(sizes), sizes.max(initial=0)))
-        vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = np.floor(_scaled(rows, scale))
+        self._stored = {
+            length: (matrix(means), matrix(deviations))
+            for length, (means, deviations) in _SUMMARY_COLUMNS.items()
+            if means in rows.column_names
+        }
         with np.errstate(over="ignore", invalid="ignore"):
-            self._summaries = Summaries(vectors)
+            self._summaries = Summaries(matrix("vector"), self._stored)
 
     def meet(self, candidates: _Tile, leaders: Leaders, same_label: bool) -> None:
         is_kin = self.labels[:, None] == candidates.labels
@@ -153,19 +203,31 @@ class _Tile:
     def _cut_to(self, width: int) -> Summaries:
         """Components beyond the other side's longest vector would only meet zeros."""
         vectors = self._summaries.vectors
-        return self._summaries if width == vectors.shape[1] else Summaries(vectors[:, :width])
+        return self._summaries if width == vectors.shape[1] else Summaries(vectors, self._stored, width)
+
+
+def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, TILE_ROWS) for batch in batches for first in range(0, len(batch), TILE_ROWS))
+
+
+def _padded(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Consecutive lists of these sizes as the rows of a matrix, continued with zeros."""
+    matrix = np.zeros((len(sizes), sizes.max(initial=0)))
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    return embeddings.selectExpr("bigint(vec_id) AS vec_id", "bigint(label) AS label", "embedding").dropna()
+def _lists(matrix: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    offsets = pa.array(offsets_of(sizes), pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix[np.arange(matrix.shape[1]) < sizes[:, None]])
 
 
-def _scaled(rows: pa.Table | pa.RecordBatch, scale: int) -> np.ndarray:
+def _scaled(rows: pa.RecordBatch, scale: int) -> np.ndarray:
     components = pc.list_flatten(rows["embedding"]).cast(pa.float64())
     return pc.multiply(components, float(scale)).to_numpy(zero_copy_only=False)
 
 
-def _finite(rows: pa.Table | pa.RecordBatch, scale: int) -> pa.Table | pa.RecordBatch:
+def _finite(rows: pa.RecordBatch, scale: int) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["embedding"]).to_numpy())
     is_sound = np.ones(len(rows), bool)
     is_sound[owners[~np.isfinite(_scaled(rows, scale))]] = False

@@ -8,13 +8,13 @@ that no level rules out are scored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-# How many segments a segment is cut into on the next level, and the length of the finest.
-BRANCHING = 4
-FINEST_SEGMENT = 2
+# The lengths of the segments on each level, from coarse to fine.
+SEGMENT_LENGTHS = (128, 32, 8, 2)
 LOWEST_SCORE, HIGHEST_SCORE = -(2**63) + 1, 2**63 - 1
 
 # Bounds are widened by this share of the two vectors' lengths, which is far more than rounding can shift them.
@@ -24,25 +24,36 @@ _SPARSE_SHARE = 0.02
 _PAIRS_AT_ONCE = 1024
 
 
+def summarise_segments(vectors: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By their length, the means and deviations of the segments of each row. The last is filled up with zeros."""
+    summaries = {}
+    for length in SEGMENT_LENGTHS:
+        padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % length)))
+        segments = padded.reshape(len(padded), padded.shape[1] // length, length)
+        summaries[length] = segments.mean(axis=2), segments.std(axis=2)
+    return summaries
+
+
 class Summaries:
     """Vectors of whole numbers, as the rows of a matrix of doubles, with their segments' summaries, coarsest first.
 
-    Means and deviations are kept times the root of the segment's length, so that bounds are plain products.
+    Those are computed unless they are ``stored``, and kept times the root of the segment's length, so that bounds are
+    plain products. Give the ``width`` of the other side's vectors if that is less, as the rest would only meet zeros.
     """
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.vectors = vectors
+    def __init__(
+        self,
+        vectors: np.ndarray,
+        stored: Mapping[int, tuple[np.ndarray, np.ndarray]] | None = None,
+        width: int | None = None,
+    ) -> None:
+        self.vectors = vectors[:, :width]
         self.norms = np.linalg.norm(vectors, axis=1)
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        width, length = vectors.shape[1], FINEST_SEGMENT
-        while length < width:
-            starts = np.arange(0, width, length)
-            sizes = np.diff(starts, append=width)
-            means = np.add.reduceat(vectors, starts, axis=1) / sizes
-            squares = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, starts, axis=1)
-            deviations = np.column_stack([np.sqrt(squares), self.norms * np.sqrt(_SLACK)])
-            self.levels.insert(0, (means * np.sqrt(sizes), deviations))
-            length *= BRANCHING
+        for length, summary in (stored or summarise_segments(vectors)).items():
+            if (segments := -(-self.vectors.shape[1] // length)) > 1:
+                means, deviations = (part[:, :segments] * np.sqrt(length) for part in summary)
+                self.levels.append((means, np.column_stack([deviations, self.norms * np.sqrt(_SLACK)])))
 
 
 def scores_within(

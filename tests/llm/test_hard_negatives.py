@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelwright.llm.hard_negatives import TILE_ANCHORS, Mining, mine_hard_negatives
+from panelwright.llm.hard_negatives import (
+    TILE_ANCHORS,
+    Mining,
+    mine_hard_negatives,
+    mine_summarised,
+    summarise_embeddings,
+)
 from panelwright.llm.segment_bounds import Summaries, scores_within
 from tests.llm.texts import bag, table_rows
 
@@ -87,6 +93,29 @@ def test_odd_rows_and_scores_beyond_the_digits_of_a_double(make_vectors):
     assert bag(mine_hard_negatives(make_vectors(rows), make_vectors(rows)), *COLUMNS) == expected
 
 
+def test_each_segments_mean_and_deviation_are_stored_whatever_rows_lie_beside_it(make_vectors):
+    table = make_vectors([(1, 0, [1.0, 3.0, -2.0, -2.0, 8.9]), (2, 0, [5.0] * 40), (3, 0, [math.nan])]).coalesce(1)
+    stored = {row.vec_id: row for row in summarise_embeddings(table, scale=1).collect()}
+    assert stored.keys() == {1, 2} and stored[1].vector == [1, 3, -2, -2, 8]
+    assert (stored[1].means_2, stored[1].deviations_2) == ([2, -2, 4], [1, 0, 4])
+    assert (stored[1].means_8, stored[1].deviations_8) == ([1], [math.sqrt(9.25)])
+    assert stored[2].means_32 == [5, 1.25]
+
+
+def test_saved_summaries_can_be_appended_to_and_steer_the_search(spark, make_vectors, tmp_path):
+    dice, folder, mining = random.Random(6), str(tmp_path / "summaries"), Mining(scale=1)
+    rows = [(n, n % 3, [dice.randint(-2, 5) for _ in range(dice.choice([3, 37, 150]))]) for n in range(120)]
+    for part in (rows[:70], rows[70:]):
+        summarise_embeddings(make_vectors(part), scale=1).write.parquet(folder, mode="append")
+    saved = spark.read.parquet(folder)
+    anchors = saved.where("size(vector) = 37")
+    expected = all_pairs(rows, [row for row in rows if len(row[2]) == 37], mining)
+    assert bag(mine_summarised(saved, anchors, mining), *COLUMNS) == expected != Counter()
+    # Falsified for the test: these summaries say that every score is zero.
+    blank = saved.withColumns({name: F.expr(f"transform({name}, x -> 0D)") for name in ("means_2", "deviations_2")})
+    assert bag(mine_summarised(blank, anchors, mining), *COLUMNS) < expected
+
+
 def test_empty_tables_give_no_rows(make_vectors):
     some, none = make_vectors([(1, 0, [1.0])]), make_vectors([])
     assert mine_hard_negatives(some, none).count() == mine_hard_negatives(none, some).count() == 0
