@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,19 +40,20 @@ def with_trailing_moments(
     """
     lengths = dict(length) if isinstance(length, Mapping) else dict.fromkeys([*counts, *moments], length)
     lookback = max(lengths.values()) - 1
+    inputs = list(dict.fromkeys(chain(["_place"], counts.values(), *moments.values())))
 
     def roll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = []
+        earlier = np.empty((len(inputs), 0))
         for batch in batches:
-            seen = pa.Table.from_batches([*earlier, batch])
-            windows = {size: _Windows(seen, size) for size in set(lengths.values())}
+            seen = np.hstack([earlier, _from_arrow(batch.select(inputs))])
+            windows = {size: _Windows(dict(zip(inputs, seen)), size) for size in set(lengths.values())}
             results = {name: windows[lengths[name]].count(column) for name, column in counts.items()}
             with np.errstate(over="ignore", invalid="ignore"):
                 results |= {name: windows[lengths[name]].moment(*pair) for name, pair in moments.items()}
             batch = batch.drop_columns("_place")
             for name, values in results.items():
-                batch = batch.append_column(name, pa.array(values[len(seen) - len(batch) :], from_pandas=True))
-            earlier = seen.slice(max(len(seen) - lookback, 0)).to_batches()
+                batch = batch.append_column(name, _to_arrow(values[earlier.shape[1] :]))
+            earlier = seen[:, max(seen.shape[1] - lookback, 0) :]
             yield batch
 
     placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1 AS _place")
@@ -61,13 +62,24 @@ def with_trailing_moments(
     return in_order.mapInArrow(roll, rows.selectExpr("*", *added).schema)
 
 
+def _from_arrow(columns: pa.RecordBatch) -> np.ndarray:
+    """A row of doubles per column, with NaN for null. Arrow's usual conversions would load pandas in every worker."""
+    return columns.to_tensor(null_to_nan=True, row_major=False).to_numpy().T
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    buffers = np.packbits(~np.isnan(values), bitorder="little"), values
+    return pa.Array.from_buffers(pa.from_numpy_dtype(values.dtype), len(values), list(map(pa.py_buffer, buffers)))
+
+
 class _Windows:
     """Each row's window as the ``head`` of its own block and, where that falls short, the ``tail`` of the last."""
 
-    def __init__(self, rows: pa.Table, length: int) -> None:
-        place, index = rows["_place"].to_numpy(), np.arange(len(rows))
-        bounds = np.append(np.flatnonzero((place % length == 0) | (index == 0)), len(rows))
-        self._head, self._tail = _Stack(rows, bounds, 1), _Stack(rows, len(rows) - bounds[::-1], -1)
+    def __init__(self, columns: Mapping[str, np.ndarray], length: int) -> None:
+        place = columns["_place"].astype(np.int64)
+        index = np.arange(len(place))
+        bounds = np.append(np.flatnonzero((place % length == 0) | (index == 0)), len(place))
+        self._head, self._tail = _Stack(columns, bounds, 1), _Stack(columns, len(place) - bounds[::-1], -1)
         self._oldest = np.maximum(index - (length - 1), 0)
         self._has_tail = (place >= length) & ((place + 1) % length > 0)
 
@@ -91,8 +103,8 @@ class _Windows:
 class _Stack:
     """Running statistics from one end of each block. They are in the order of the ``step``: forwards or backwards."""
 
-    def __init__(self, rows: pa.Table, bounds: np.ndarray, step: int) -> None:
-        self._rows, self._bounds, self._step = rows, bounds, step
+    def __init__(self, columns: Mapping[str, np.ndarray], bounds: np.ndarray, step: int) -> None:
+        self._columns, self._bounds, self._step = columns, bounds, step
         self.counts, self.means = cache(self._counts), cache(self._means)
 
     def moments(self, x: str, y: str) -> np.ndarray:
@@ -117,7 +129,7 @@ class _Stack:
         return origins, means, np.where(is_present, offsets - means, 0)
 
     def _values(self, column: str) -> np.ndarray:
-        return self._rows[column].cast(pa.float64()).to_numpy()[:: self._step]
+        return self._columns[column][:: self._step]
 
     def _running(self, values: np.ndarray) -> np.ndarray:
         sums = np.empty_like(values)

@@ -32,12 +32,17 @@ def is_sentinel(screens: ScreenSettings) -> str:
     return f"greatest(close, adjusted_close) > {screens.sentinel_price}D"
 
 
+def daily_growth(window: str = BY_DATE) -> str:
+    """A valid bar's adjusted close over that of the bar before it."""
+    return f"adjusted_close / lag(adjusted_close) OVER ({window})"
+
+
 def with_daily_returns(bars: DataFrame, screens: ScreenSettings = ScreenSettings()) -> DataFrame:
     """Add ``daily_return``, ``log_return`` and ``return_flag`` to valid bars.
 
     A return reaches back to the previous bar however old it is, so gaps are bridged and never filled.
     """
-    grown = bars.selectExpr("*", f"adjusted_close / lag(adjusted_close) OVER ({BY_DATE}) AS growth")
+    grown = bars.selectExpr("*", f"{daily_growth()} AS growth")
     return grown.selectExpr(
         "* EXCEPT (growth)",
         "growth - 1 AS daily_return",

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelwright.conventions import ALL_ROWS, BY_DATE, MONTH, WORLD_REGION
+from panelwright.conventions import ALL_ROWS, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import as_build_side, broadcast_if_small
 from panelwright.functions.rolling import with_trailing_moments
 from panelwright.functions.text import literal
+from panelwright.operators.cleaning import daily_growth
 from panelwright.operators.factors import fama_french, preferred_columns
 from panelwright.settings import BetaSettings
 
@@ -69,18 +70,23 @@ def market_series(factors: DataFrame, exchanges: DataFrame, betas: BetaSettings
 
 
 def paired_with_market(
-    returns: DataFrame, regions: DataFrame, market: DataFrame, min_bars: int, series: Sequence[str] = _PER_INSTRUMENT
+    returns: DataFrame,
+    regions: DataFrame | None,
+    market: DataFrame,
+    min_bars: int,
+    series: Sequence[str] = _PER_INSTRUMENT,
 ) -> DataFrame:
     """The daily returns on their market's days, for instruments with enough of them.
 
-    ``regions`` gives each ``asset_id`` its ``region``. If it gives several, ``series`` names its key columns.
+    ``regions`` gives each ``asset_id`` its ``region``, unless the returns name it. ``series`` are their keys.
     """
     is_long_enough = f"n_bars >= {min_bars:d}"
+    by_date = _by_date(series)
     # Pairing only loses bars, so histories that are too short already can go before the joins.
-    bars = returns.selectExpr("asset_id", "date", "daily_return", f"count(*) OVER ({BY_DATE} {ALL_ROWS}) AS n_bars")
-    placed = bars.where(is_long_enough).join(as_build_side(regions.selectExpr(*series, "region")), "asset_id")
-    paired = placed.join(broadcast_if_small(market), ["region", "date"])
-    by_date = f"PARTITION BY {', '.join(series)} ORDER BY date"
+    bars = returns.selectExpr("*", f"count(*) OVER ({by_date} {ALL_ROWS}) AS n_bars").where(is_long_enough)
+    if regions is not None:
+        bars = bars.join(as_build_side(regions.selectExpr("asset_id", "region")), "asset_id")
+    paired = bars.join(broadcast_if_small(market), ["region", "date"])
     paired = paired.selectExpr("*", "log1p(daily_return) AS log_growth").selectExpr(
         *series,
         "date",
@@ -115,7 +121,7 @@ def rolling_statistics(
 
 def monthly_betas(
     returns: DataFrame,
-    regions: DataFrame,
+    regions: DataFrame | None,
     market: DataFrame,
     betas: BetaSettings = BetaSettings(),
     series: Sequence[str] = _PER_INSTRUMENT,
@@ -133,17 +139,21 @@ def monthly_betas(
 
 
 def global_betas(
-    returns: DataFrame, regions: DataFrame, market: DataFrame, betas: BetaSettings = BetaSettings()
+    bars: DataFrame, regions: DataFrame, market: DataFrame, betas: BetaSettings = BetaSettings()
 ) -> DataFrame:
     """The beta against the world market, in local currency, next to the regional one.
 
-    Both are rolled in one pass over the bars. An instrument whose region is the world's has only one series.
+    The valid ``bars`` are copied per market after their shuffle and before their sort, so both betas take one of
+    each, and one pass. An instrument whose region is the world's has only one series.
     """
     markets = regions.selectExpr("asset_id", f"posexplode(array_distinct(array(region, {_WORLD}))) AS (n, region)")
     markets = markets.selectExpr("asset_id", "region", "n = 0 AS is_home", f"region = {_WORLD} AS is_world")
+    series = ["asset_id", "is_home", "is_world"]
+    per_market = bars.select("asset_id", "date", "adjusted_close").join(as_build_side(markets), "asset_id")
+    returns = per_market.selectExpr(*series, "region", "date", f"{daily_growth(_by_date(series))} - 1 AS daily_return")
     renamed = {"beta_global": "beta_local", "beta_global_ts": "beta_local_ts", "rho_global": "rho_im"}
     side_by_side = aggregate(
-        monthly_betas(returns, markets, market, betas, ["asset_id", "is_home", "is_world"]),
+        monthly_betas(returns, None, market, betas, series),
         ["asset_id", "month"],
         *(f"max({column}) FILTER (WHERE is_world) AS {name}" for name, column in renamed.items()),
         "max(beta_local) FILTER (WHERE is_home) AS beta_local",
@@ -151,5 +161,9 @@ def global_betas(
     return side_by_side.where("beta_global IS NOT NULL")
 
 
+def _by_date(series: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(series)} ORDER BY date"
+
+
 def _three_day_sum(value: str, window: str) -> str:
     return f"lag({value}, 2) OVER ({window}) + lag({value}, 1) OVER ({window}) + {value}"

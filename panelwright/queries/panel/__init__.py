@@ -98,7 +98,7 @@ def monthly_betas(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_betas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beta against the world market, next to the regional one."""
     data = Datasets.at(spark, data_dir)
-    return risk.global_betas(data.daily_returns, data.regions, data.market_series)
+    return risk.global_betas(data.bars, data.regions, data.market_series)
 
 
 def factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

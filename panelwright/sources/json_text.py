@@ -15,15 +15,16 @@ _MARK = r"'﷐'"
 _MARKED_BODY = rf"""regexp_replace(body, r'"(?=[{{\[]|\\u00[57][bB])(?<!\\")', concat('"', {_MARK}))"""
 
 
-def _whole_body(opening: str, kind: str) -> str:
-    """The body read as ``kind``, or null unless it is one valid value that begins with ``opening``.
+def _whole_body(opening: str, kind: str, text: str = _MARKED_BODY) -> str:
+    """The body's ``text`` read as ``kind``, or null unless it is one valid value that begins with ``opening``.
 
     The parser ignores what follows a value. So the body is read as the first of two elements, and the second,
     which is made from the body's own hash, must come out intact.
     """
-    seal = "concat('[', xxhash64(body), ']')"
-    pair = f"from_json(concat('[', {_MARKED_BODY}, ',', {seal}, ']'), 'array<{kind}>', {_STRICT})"
-    checked = f"transform(array({pair}), two -> IF(size(two) = 2 AND string(two[1]) = {seal}, two[0], NULL))[0]"
+    seal = "string(xxhash64(body))"
+    pair = f"""from_json(concat('[', {text}, ',[{{"seal":', {seal}, '}}]]'), 'array<{kind}>', {_STRICT})"""
+    is_intact = f"size(two) = 2 AND contains(string(two[1]), {seal})"
+    checked = f"transform(array({pair}), two -> IF({is_intact}, two[0], NULL))[0]"
     return rf"IF(startswith(ltrim(' \t\r\n', body), '{opening}'), {checked}, NULL)"
 
 
@@ -32,6 +33,11 @@ def members(text: str) -> str:
     return f"IF(startswith({text}, '{{'), from_json({text}, 'map<string, string>', {_STRICT}), NULL)"
 
 
+def members_of_each(values: str) -> str:
+    """The :func:`members` of each of an array of values."""
+    return f"transform({values}, element -> {members('element')})"
+
+
 def elements(text: str) -> str:
     """An array's elements; null for any other value."""
     return f"IF(startswith({text}, '['), from_json({text}, 'array<string>', {_STRICT}), NULL)"
@@ -44,6 +50,9 @@ def scalar(text: str) -> str:
 
 # The elements of the column ``body``; null unless it is a valid JSON array.
 BODY_ELEMENTS = _whole_body("[", "array<string>")
+# The members of each of those elements. A body that holds nothing but objects, as nearly all do, is read in one pass.
+# Only the others are cut into elements, each of which then takes a parser of its own.
+BODY_OBJECTS = f"coalesce({_whole_body('[', 'array<map<string, string>>', 'body')}, {members_of_each(BODY_ELEMENTS)})"
 # The members of the column ``body``; null unless it is a valid JSON object other than the vendor's error message.
 BODY_DOCUMENT = f"""get(filter(transform(array({_whole_body("{", "string")}), whole -> {members("whole")}),
     sections -> NOT map_contains_key(sections, 'error')), 0)"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.functions.parsing import as_type
 from panelwright.functions.text import literal, literals
-from panelwright.sources.json_text import BODY_ELEMENTS, members, scalar
+from panelwright.sources.json_text import BODY_OBJECTS, members_of_each, scalar
 
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n\x{{FEFF}}]){_CSV_CELL}(?:,{_CSV_CELL})*+"
@@ -38,14 +38,12 @@ def of_type(payloads: DataFrame, *data_types: str) -> DataFrame:
 
 def as_records(values: str, fields: Sequence[Field]) -> str:
     """An array of JSON values as structs of text. Whatever is no object becomes null."""
-    picked = ", ".join(f"{scalar(f'sent[{literal(field.source)}]')} AS {field.column}" for field in fields)
-    objects = f"transform({values}, element -> {members('element')})"
-    return f"transform({objects}, sent -> IF(sent IS NULL, NULL, struct({picked})))"
+    return _structs(members_of_each(values), fields)
 
 
 def json_entries(fields: Sequence[Field]) -> str:
     """The body's elements as structs of text; null unless the body is a valid JSON array."""
-    return as_records(BODY_ELEMENTS, fields)
+    return _structs(BODY_OBJECTS, fields)
 
 
 def typed_entries(responses: DataFrame, entries: str, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
@@ -91,6 +89,11 @@ def csv_file_records(spark: SparkSession, path: str, fields: Sequence[Field]) ->
     return numbered.selectExpr("* EXCEPT (entry)", *(field.typed("entry") for field in fields))
 
 
+def _structs(objects: str, fields: Sequence[Field]) -> str:
+    picked = ", ".join(f"{scalar(f'sent[{literal(field.source)}]')} AS {field.column}" for field in fields)
+    return f"transform({objects}, sent -> IF(sent IS NULL, NULL, struct({picked})))"
+
+
 def _cells(line: str) -> str:
     raw = f"regexp_extract_all(concat(',', {line}), r',({_CSV_CELL})', 1)"
     unquoted = """IF(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""

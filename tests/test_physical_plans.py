@@ -40,9 +40,7 @@ def _above_the_bars(plan):
 def test_rolling_statistics_take_one_shuffle_and_one_pass(plan_of, name):
     path = [node.split()[0] for node in _above_the_bars(plan_of(name))]
     daily = list(takewhile(lambda node: "Aggregate" not in node, path))
-    # The second market doubles the bars, which are then sorted by market.
-    sorts = 2 if name == "global_betas" else 1
-    assert [daily.count(node) for node in ("Exchange", "Sort", "MapInArrow")] == [1, sorts, 1]
+    assert [daily.count(node) for node in ("Exchange", "Sort", "MapInArrow")] == [1, 1, 1]
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan_of(name))
 
 
@@ -113,7 +111,10 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_a_response_is_parsed_once(plan_of):
-    assert plan_of("payload_load_log").count("from_json(ArrayType") == 1
+    # The second reading is the lazy side of a coalesce, for the bodies that the first one rejects.
+    plan = plan_of("payload_load_log")
+    assert re.findall(r"from_json\((?:ArrayType\()+(\w+)", plan) == ["MapType", "StringType"]
+    assert "transform(coalesce(" in plan.partition("from_json(ArrayType")[0]
     assert plan_of("parse_factor_archives").count("ArrowEvalPython") == 1
 
 
