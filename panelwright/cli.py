@@ -130,6 +130,8 @@ _SWITCH = {"action": argparse.BooleanOptionalAction}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "exchanges": {"nargs": "+", "help": "exchange codes (default: all)"},
     "asset_classes": {"nargs": "+"},
+    "vintages": {"nargs": "+", "help": "download campaigns (default: all)"},
+    "feeds": {"nargs": "+", "help": "feeds such as bulk_prices (default: all)"},
     "countries": {"nargs": "+", "help": "two-letter codes (default: all that have an exchange)"},
     "tier": {"type": int, "help": "the highest exchange tier to cover"},
     "registry": {"help": "a JSON or Parquet file of exchanges (default: the stored ones)"},

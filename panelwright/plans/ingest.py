@@ -28,10 +28,19 @@ from panelwright.store import Store, Written
 LOADED_TABLES = (tables.ASSETS, tables.PRICES, tables.SPLITS, tables.DIVIDENDS, tables.FX, tables.FACTORS, tables.MACRO)
 
 
-def land_files(store: Store, folder: str) -> Report:
-    """Add the response files in a landing folder to the payload table, each arrival once. Only new files are read."""
-    earliest = ["n_bytes = 0", "fetched_at", "path"]
-    listed = first_per_key(list_responses(store.spark, folder), tables.PAYLOADS.key, earliest)
+def land_files(
+    store: Store,
+    folder: str,
+    vintages: Sequence[str] | None = None,
+    feeds: Sequence[str] | None = None,
+    exchanges: Sequence[str] | None = None,
+) -> Report:
+    """Add the response files in a landing folder to the payload table, each arrival once. Only new files are read.
+
+    A daily run should name its campaign or feed, so that the millions of older files are not even listed.
+    """
+    files = list_responses(store.spark, folder, vintages, feeds, exchanges)
+    listed = first_per_key(files, tables.PAYLOADS.key, ["n_bytes = 0", "fetched_at", "path"])
     unseen = listed.join(store.read(tables.PAYLOADS), "arrival", "left_anti")
     added = store.append(tables.PAYLOADS, read_responses(unseen, folder))
     return Report("land_files", added.rows, {"added": added.counts["rows"]})

@@ -11,9 +11,10 @@ The folder must be one that ``pyarrow.fs`` can open: a shared mount, HDFS or an
 
 from __future__ import annotations
 
+import json
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -34,7 +35,10 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
 class LandingFolders(DataSource):
-    """The files of a landing folder without their contents, in one partition per campaign, feed and exchange."""
+    """The files of a landing folder without their contents, in one partition per campaign, feed and exchange.
+
+    An option named after a level holds a JSON array of the values that are wanted there. No other folder is entered.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -45,12 +49,14 @@ class LandingFolders(DataSource):
         return f"path string, n_bytes bigint, modified_micros bigint, {levels}"
 
     def reader(self, schema: object) -> DataSourceReader:
-        return _FolderLister(self.options["path"])
+        wanted = {level: set(json.loads(self.options[level])) for level in FOLDER_LEVELS if level in self.options}
+        return _FolderLister(self.options["path"], wanted)
 
 
 class _FolderLister(DataSourceReader):
-    def __init__(self, location: str) -> None:
+    def __init__(self, location: str, wanted: Mapping[str, Collection[str]]) -> None:
         self._location = location
+        self._wanted = wanted
 
     def partitions(self) -> list[InputPartition]:
         system, root = _file_system(self._location)
@@ -58,24 +64,38 @@ class _FolderLister(DataSourceReader):
         for level in FOLDER_LEVELS:
             entries = (entry for folder in folders for entry in system.get_file_info(fs.FileSelector(folder)))
             folders = [entry.path for entry in entries if not entry.is_file and entry.base_name.startswith(f"{level}=")]
+            if level in self._wanted:
+                folders = [folder for folder in folders if _label(folder) in self._wanted[level]]
         return [InputPartition(folder) for folder in sorted(folders)]
 
     def read(self, partition: InputPartition | None) -> Iterator[tuple]:
         if partition is not None:
-            labels = [unquote(name.partition("=")[2]) for name in partition.value.split("/")[-len(FOLDER_LEVELS) :]]
+            labels = [_label(name) for name in partition.value.split("/")[-len(FOLDER_LEVELS) :]]
             for entry in _file_system(self._location)[0].get_file_info(fs.FileSelector(partition.value)):
                 if entry.is_file:
                     yield entry.path, entry.size, entry.mtime_ns // 1000, *labels
 
 
-def list_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response file, empty ones included, with its ``path`` and all that a payload has but its content."""
+def list_responses(
+    spark: SparkSession,
+    folder: str,
+    vintages: Collection[str] | None = None,
+    feeds: Collection[str] | None = None,
+    exchanges: Collection[str] | None = None,
+) -> DataFrame:
+    """One row per response file, empty ones included, with its ``path`` and all that a payload has but its content.
+
+    Only the folders of the given campaigns, feeds and exchanges are listed. A number beyond 64 bits is no arrival.
+    """
+    wanted = dict(zip(FOLDER_LEVELS, (vintages, feeds, exchanges)))
+    if any(isinstance(values, str) for values in wanted.values()):
+        raise TypeError("Pass lists of campaigns, feeds and exchanges, not single texts.")
+    options = {level: json.dumps(list(values)) for level, values in wanted.items() if values is not None}
     spark.dataSource.register(LandingFolders)
-    files = spark.read.format(LandingFolders.name()).load(folder)
-    files = files.selectExpr("*", "substring_index(path, '/', -1) AS file_name").where(f"file_name RLIKE {_FILE_NAME}")
-    arrival, key = (f"regexp_extract(file_name, {_FILE_NAME}, {group})" for group in (1, 2))
+    files = spark.read.format(LandingFolders.name()).options(**options).load(folder)
+    arrival, key = (f"regexp_extract(substring_index(path, '/', -1), {_FILE_NAME}, {group})" for group in (1, 2))
     return files.selectExpr(
-        f"bigint({arrival}) AS arrival",
+        f"try_cast({arrival} AS bigint) AS arrival",
         "data_type",
         "nullif(exchange_code, '-') AS exchange_code",
         f"coalesce(try_url_decode({key}), {key}) AS source_key",
@@ -83,7 +103,7 @@ def list_responses(spark: SparkSession, folder: str) -> DataFrame:
         "vintage_id",
         "path",
         "n_bytes",
-    )
+    ).where("arrival IS NOT NULL")
 
 
 def read_responses(listed: DataFrame, folder: str) -> DataFrame:
@@ -114,6 +134,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_responses(list_responses(spark, folder), folder)
 
 
+def _label(folder: str) -> str:
+    return unquote(folder.rpartition("/")[2].partition("=")[2])
+
+
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or address, and the path within it. Hadoop's spellings are understood too."""
     if re.match(r"(?!file:)\w+://", location):

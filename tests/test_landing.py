@@ -19,8 +19,8 @@ def drop(tmp_path):
     root = tmp_path / "landing zone"
     root.mkdir()
 
-    def write(code, name, content=b"[]", feed="prices"):
-        path = root / f"vintage_id=v1/data_type={feed}/exchange_code={code}/{name}"
+    def write(code, name, content=b"[]", feed="prices", vintage="v1"):
+        path = root / f"vintage_id={vintage}/data_type={feed}/exchange_code={code}/{name}"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
         os.utime(path, (86_400, 86_400))
@@ -60,3 +60,21 @@ def test_a_second_landing_takes_only_new_arrivals_and_prefers_a_file_with_conten
     drop("US", "1_B.json", b"[9]")
     assert land_files(store, drop("LN", "2_C.json", b"[2]")).counts == {"added": 1}
     assert rows_of(store.read(tables.PAYLOADS), "body") == [("[1]",), ("[2]",)]
+
+
+def test_a_landing_lists_only_the_chosen_campaigns_feeds_and_exchanges(spark, make_store, drop):
+    drop("US", "1_A.json", vintage="v1")
+    drop("US", "2_A.json", vintage="v2")
+    drop("X%2B", "3_A.json", vintage="v2")
+    folder = drop("US", "4_A.json", feed="splits", vintage="v2")
+    listed = list_responses(spark, folder, vintages=["v2"], feeds=["prices"])
+    assert rows_of(listed, "arrival", "spark_partition_id()") == [(2, 0), (3, 1)]
+    assert list_responses(spark, folder, exchanges=[]).isEmpty()
+    assert rows_of(land_files(make_store(), folder, exchanges=["X+"]).rows, "arrival") == [(3,)]
+    with pytest.raises(TypeError):
+        list_responses(spark, folder, vintages="v2")
+
+
+def test_a_number_too_large_for_an_arrival_does_not_stop_the_landing(spark, drop):
+    drop("US", f"{2**63}_A.json")
+    assert rows_of(list_responses(spark, drop("US", f"{2**63 - 1}_A.json")), "arrival") == [(2**63 - 1,)]
