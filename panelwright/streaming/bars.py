@@ -2,7 +2,7 @@
 
 No bar is ever too late, and of several versions the one with the lowest arrival wins even if it is
 delivered last. A watermark would drop such bars. So each stream appends the versions it receives to a table, picks
-the winners of the keys that a batch touches, and writes again only the months in which they displace a row. That is
+the winners of the keys that a batch touches, and lets them stand in for the rows that they displace. That is
 the same whatever the order of the batches and however often one is repeated.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwright import tables
-from panelwright.conventions import BY_DATE, EARLIER_ROWS
+from panelwright.conventions import BY_DATE, EARLIER_ROWS, MONTH
 from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import cleaning
@@ -29,6 +29,9 @@ from panelwright.store import Store
 from panelwright.streaming.inbox import Inbox
 from panelwright.streaming.neighbours import by_origin, with_neighbours
 
+# A batch within this many months skips most of a price table that is partitioned by month.
+NARROW_BATCH_MONTHS = 12
+
 _BAR_KEY = list(tables.BAR_KEY)
 
 
@@ -46,7 +49,6 @@ def stream_clean_prices(store: Store, inbox: Inbox, settings: Settings = Setting
     """
     if (stale := stale_exchanges(store, tables.CLEAN_PRICES, settings)) != []:
         layers.clean_prices(store, stale, settings)
-    _partition_prices(store)
     overwritten = stale_exchanges(store, tables.CLEANING_BAR_VERSIONS)
     if overwritten != [] and store.has(tables.CLEANING_BAR_VERSIONS):
         streamed = Datasets(store, exchanges=overwritten).narrowed(tables.CLEANING_BAR_VERSIONS)
@@ -99,6 +101,7 @@ def repair_cleaned_bars(store: Store, staged: DataFrame, settings: Settings = Se
 
 
 def _repair(store: Store, arrived: DataFrame, earlier: DataFrame, settings: Settings) -> None:
+    _partition_prices_for(store, arrived)
     days = with_neighbours(arrived, store.read(tables.PRICES, "month"), earlier)
     last_touched, last_valid = (
         f"max(IF({test}, date, NULL)) OVER ({BY_DATE} {EARLIER_ROWS})" for test in ("is_touched", cleaning.IS_VALID_BAR)
@@ -112,6 +115,16 @@ def _repair(store: Store, arrived: DataFrame, earlier: DataFrame, settings: Sett
     store.vouch(tables.CLEANING_BAR_VERSIONS, origin(store, tables.CLEANING_BAR_VERSIONS, settings))
 
 
+def _partition_prices_for(store: Store, bars: DataFrame) -> None:
+    """Partition a price table that is still a seed's plain file by month, once, for the first batch that gains by it.
+
+    A backlog whose ``bars`` are spread over the years would read most of the copy anyway.
+    """
+    if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
+        if 0 < bars.selectExpr(MONTH).distinct().count() <= NARROW_BATCH_MONTHS:
+            store.compact(tables.PRICES)
+
+
 def _partition_prices(store: Store) -> None:
     """Partition a price table that is still a seed's plain file by month, once, so that no batch reads it all."""
     if any(folder.is_plain for folder in store.version(tables.PRICES).folders):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from panelwright import tables
 from panelwright.conventions import BY_DATE, MONTH
 from panelwright.functions.frames import aggregate, union_all
-from panelwright.functions.joins import Counted
-from panelwright.functions.keyed import KeyedBatch
+from panelwright.functions.joins import Counted, as_build_side
+from panelwright.functions.keyed import KeyedBatch, first_per_key
 from panelwright.functions.text import is_among, literal
 from panelwright.operators.cleaning import IS_VALID_BAR
 from panelwright.session import pinned
@@ -22,6 +22,7 @@ from panelwright.session import pinned
 NAMED_INSTRUMENTS = 1000
 
 _VALUES = (*tables.PRICE_FIELDS, "volume")
+_ASSET_MONTH = ["asset_id", "month"]
 _SIDES = {"open_before": "<", "open_after": ">"}
 
 
@@ -32,8 +33,11 @@ def with_neighbours(arrived: DataFrame, raw: DataFrame, earlier: DataFrame) -> D
     tables come with their ``month``. A bar ``is_touched`` if the batch can have changed it, and ``was_known`` if
     either table has it.
     """
-    near = pinned(_near_versions(arrived, raw, earlier))
-    return _winners(near.unionByName(_far_versions(_open_ends(_winners(near)), raw, earlier)))
+    near = pinned(_around_touched(_winners(_near_versions(arrived, raw, earlier))))
+    far = _winners(_far_versions(_open_ends(near), raw, earlier))
+    # Only the near months were read whole, so theirs is the right version of a bar that was found twice.
+    both = by_origin(near=near.select(*far.columns), far=far).repartition("asset_id")
+    return first_per_key(both, tables.BAR_KEY, ["origin = 'far'"]).drop("origin")
 
 
 def by_origin(**frames: DataFrame) -> DataFrame:
@@ -44,21 +48,28 @@ def by_origin(**frames: DataFrame) -> DataFrame:
 def _near_versions(arrived: DataFrame, raw: DataFrame, earlier: DataFrame) -> DataFrame:
     around = "explode(array(add_months(month, -1), month, add_months(month, 1))) AS month"
     adjacent = arrived.selectExpr("asset_id", MONTH).selectExpr("asset_id", around).distinct()
-    months = KeyedBatch(adjacent, ["asset_id", "month"])
+    months = KeyedBatch(adjacent, _ASSET_MONTH)
     return _versions(months.narrow(raw), earlier=months.narrow(earlier), arrived=arrived)
 
 
-def _open_ends(days: DataFrame) -> DataFrame:
-    """The instruments that lack a neighbour, with the months before and after which it must be sought."""
-    valid_date = f"IF({IS_VALID_BAR}, date, NULL)"
+def _around_touched(days: DataFrame) -> DataFrame:
+    """The touched bars and the valid one on either side, each with the dates of the valid bars before and after it."""
+    marks = {"date": f"IF({IS_VALID_BAR}, date, NULL)", "touched": "IF(is_touched, date, NULL)"}
     placed = days.selectExpr(
         "*",
-        MONTH,
-        f"lag({valid_date}) IGNORE NULLS OVER ({BY_DATE}) AS previous_date",
-        f"lead({valid_date}) IGNORE NULLS OVER ({BY_DATE}) AS next_date",
+        *(f"lag({mark}) IGNORE NULLS OVER ({BY_DATE}) AS previous_{name}" for name, mark in marks.items()),
+        *(f"lead({mark}) IGNORE NULLS OVER ({BY_DATE}) AS next_{name}" for name, mark in marks.items()),
     )
+    follows = "previous_touched >= coalesce(previous_date, previous_touched)"
+    precedes = "next_touched <= coalesce(next_date, next_touched)"
+    kept = placed.where(f"is_touched OR ({IS_VALID_BAR} AND ({follows} OR {precedes}))")
+    return kept.drop("previous_touched", "next_touched")
+
+
+def _open_ends(near: DataFrame) -> DataFrame:
+    """The instruments that lack a neighbour, with the months before and after which it must be sought."""
     return aggregate(
-        placed.where("is_touched"),
+        near.where("is_touched").selectExpr("*", MONTH),
         ["asset_id"],
         "max(IF(previous_date >= add_months(month, -1), NULL, add_months(month, -1))) AS open_before",
         "min(IF(next_date < add_months(month, 2), NULL, add_months(month, 1))) AS open_after",
@@ -79,11 +90,16 @@ def _far_versions(open_ends: DataFrame, raw: DataFrame, earlier: DataFrame) -> D
 
     is_scanned = " OR ".join(scanned(side) for side in _SIDES if ends.counts[side]) or "false"
     is_sought = " OR ".join(f"month {comparison} {side}" for side, comparison in _SIDES.items())
-    raw, earlier = (
-        table.where(is_scanned).join(ends.broadcast_if_few(ends.rows), "asset_id").where(is_sought)
-        for table in (raw, earlier)
-    )
-    return _versions(_month_edges(raw), earlier=earlier)
+
+    def sought(table: DataFrame) -> DataFrame:
+        bars = table.where(is_scanned)
+        if ends.is_few:
+            return bars.join(ends.broadcast_if_few(ends.rows), "asset_id").where(is_sought)
+        # Too many ends to broadcast meet the instruments' months in a shuffle, and not their bars.
+        months = bars.select(*_ASSET_MONTH).distinct().join(as_build_side(ends.rows), "asset_id").where(is_sought)
+        return KeyedBatch(months.select(*_ASSET_MONTH), _ASSET_MONTH).narrow(bars)
+
+    return _versions(_month_edges(sought(raw)), earlier=sought(earlier))
 
 
 def _month_edges(raw: DataFrame) -> DataFrame:
@@ -103,9 +119,9 @@ def _versions(raw: DataFrame, **streamed: DataFrame) -> DataFrame:
 
 
 def _winners(versions: DataFrame) -> DataFrame:
-    """One row per bar. A version that was read twice changes nothing."""
+    """One row per bar, partitioned by instrument for the windows that follow. A version read twice changes nothing."""
     return aggregate(
-        versions,
+        versions.repartition("asset_id"),
         tables.BAR_KEY,
         f"min_by(struct({', '.join(_VALUES)}), struct(origin <> 'raw', arrival)) AS bar",
         "bool_or(origin = 'arrived') AND NOT bool_or(origin = 'raw') AS is_touched",
