@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelwright.functions.frames import aggregate
-from panelwright.functions.joins import Counted, with_group_facts, with_group_total
+from panelwright.functions.joins import Counted, as_merge_side, with_group_facts, with_group_total
 from panelwright.session import pinned
 
 # The filters ask for this share of the threshold, so that rounding never costs a pair.
@@ -28,7 +28,7 @@ class WeightedSets:
         self.records = counted.rows.drop("_tokens")
         sets = aggregate(counted.rows, ["set_id", "_tokens"], "count(*) AS n")
         members = sets.selectExpr("set_id", "n", "explode(_tokens) AS token")
-        weighed = with_group_total(members, ["token"], "k", "sum(n)", "sum", spread_by="set_id")
+        weighed = with_group_total(as_merge_side(members), ["token"], "k", "sum(n)", "sum", spread_by="set_id")
         member = f"struct(k, token, ln(1 + {counted.counts['rows']} / k) AS weight)"
         self._sets = pinned(aggregate(weighed, ["set_id"], f"sort_array(collect_list({member})) AS members"))
 
@@ -45,20 +45,22 @@ class WeightedSets:
         prefixes = aggregate(in_prefix, ["set_id"], "collect_list(struct(token, rest, total)) AS prefix")
 
         def probes(side: DataFrame, name: str) -> DataFrame:
-            known = with_group_facts(side.select(*block, "set_id"), prefixes, ["set_id"], ", ".join(block))
+            sets = as_merge_side(side.select(*block, "set_id"))
+            known = with_group_facts(sets, prefixes, ["set_id"], ", ".join(block))
             prefix = f"inline(prefix) AS (token, {name}_rest, {name}_total)"
             return known.selectExpr(*block, f"set_id AS {name}_set", prefix)
 
-        meetings = probes(left, "left").join(probes(right, "right"), [*block, "token"])
+        meetings = probes(left, "left").join(as_merge_side(probes(right, "right")), [*block, "token"])
         hopeful = meetings.where(f"least(left_rest, right_rest) >= {share / (1 + share)}D * (left_total + right_total)")
         return hopeful.select(*block, "left_set", "right_set").distinct()
 
     def join(self, left: DataFrame, right: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
         """The :meth:`candidates` whose ``similarity``, the weight they share over that of their union, exceeds it."""
         pairs = pinned(self.candidates(left, right, block, threshold))
+        pair = ", ".join([*block, "left_set", "right_set"])
         for name in ("left", "right"):
             members = self._sets.selectExpr(f"set_id AS {name}_set", f"members AS {name}_members")
-            pairs = with_group_facts(pairs, members, [f"{name}_set"], ", ".join([*block, "left_set", "right_set"]))
+            pairs = with_group_facts(as_merge_side(pairs), members, [f"{name}_set"], pair)
         shared, either = (
             f"reduce(sort_array({operation}(left_members, right_members)), 0D, (total, one) -> total + one.weight)"
             for operation in ("array_intersect", "array_union")

@@ -18,7 +18,14 @@ from panelwright.functions.asof import asof_join
 from panelwright.functions.daymask import day_masks, days_before, days_of, first_day_of, last_day_of
 from panelwright.functions.frames import aggregate, as_metrics, literal_rows, union_all, where_in
 from panelwright.functions.graph import connected_components
-from panelwright.functions.joins import Counted, as_build_side, spread, with_group_facts, with_group_total
+from panelwright.functions.joins import (
+    Counted,
+    as_build_side,
+    as_merge_side,
+    spread,
+    with_group_facts,
+    with_group_total,
+)
 from panelwright.functions.numeric import middle
 from panelwright.functions.ranking import ranked
 from panelwright.functions.text import words
@@ -62,10 +69,11 @@ def listing_intervals(bars: DataFrame, assets: DataFrame, history: DataFrame, ga
         f"max(last_date) OVER ({BY_DATE} {ALL_ROWS}) AS final_date",
     )
     after_gap = f"previous_date IS NULL OR datediff(date, previous_date) > {gap_days:d}"
+    instruments = assets.selectExpr("asset_id", "exchange_code", "ticker", f"{described} AS now_known")
     candidates = (
         stretches.where(f"{after_gap} OR valid_from IS DISTINCT FROM previous_version")
-        .join(assets.selectExpr("asset_id", "exchange_code", "ticker", f"{described} AS now_known"), "asset_id")
-        .join(versions, ["asset_id", "valid_from"], "left")
+        .join(as_build_side(instruments), "asset_id")
+        .join(as_build_side(versions), ["asset_id", "valid_from"], "left")
         .selectExpr("*", *(f"nullif(coalesce(then_known, now_known).{name}, '') AS {name}" for name in _ATTRIBUTES))
     )
     changed = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER ({BY_DATE})" for name in ("isin", "currency"))
@@ -85,9 +93,8 @@ def _unbroken_stretches(bars: DataFrame, changes: DataFrame, gap_days: int) -> D
     A stretch is a month, cut at the days on which the instrument changed. If a gap could fit inside a month,
     every day is a stretch.
     """
-    months = day_masks(bars, ["asset_id"]).join(
-        day_masks(changes, ["asset_id"]).withColumnRenamed("days", "changed"), ["asset_id", "month"], "left"
-    )
+    changed = day_masks(changes, ["asset_id"]).withColumnRenamed("days", "changed")
+    months = day_masks(bars, ["asset_id"]).join(as_build_side(changed), ["asset_id", "month"], "left")
     if gap_days < 30:
         months = months.selectExpr("* EXCEPT (changed)", "days AS changed")
     cuts = f"concat(array(0), {days_of('changed')}, array(32))"
@@ -135,7 +142,7 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
         f"last(IF(reached_by IS NULL, first_id, NULL), true) OVER ({sweep} ROWS UNBOUNDED PRECEDING) AS spell",
     )
     same_ticker = "OVER (PARTITION BY asset_id, isin ORDER BY start_date)"
-    return with_group_facts(comparable, cells, cell, spread_by="listing_id").selectExpr(
+    return with_group_facts(as_merge_side(comparable), cells, cell, spread_by="listing_id").selectExpr(
         "listing_id",
         "asset_id",
         "isin",
@@ -149,7 +156,7 @@ def match_listings(listings: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
 def resolve_entities(matches: DataFrame) -> DataFrame:
     """Give each listing the id of the earliest listing that any chain of links connects it with."""
     bridges = matches.selectExpr("spell", "first_spell")
-    members = with_oldest_connected(matches, "spell", bridges, "entity_id")
+    members = as_merge_side(with_oldest_connected(matches, "spell", bridges, "entity_id"))
     sized = with_group_total(members, ["entity_id"], "n_listings", "count(*)", "sum", spread_by="listing_id")
     return sized.selectExpr(
         "listing_id",
@@ -370,7 +377,8 @@ def with_oldest_connected(rows: DataFrame, column: str, links: DataFrame, name:
     edges = links.selectExpr(f"{_by_age(one)} AS one", f"{_by_age(other)} AS other")
     roots = connected_components(edges, "one", "other")
     roots = roots.selectExpr(f"{_plain_id('node')} AS {column}", f"{_plain_id('root')} AS root")
-    return rows.join(roots, column, "left").selectExpr(*rows.columns, f"coalesce(root, {column}) AS {name}")
+    rooted = rows.join(as_build_side(roots), column, "left")
+    return rooted.selectExpr(*rows.columns, f"coalesce(root, {column}) AS {name}")
 
 
 def _by_age(listing_id: str) -> str:

@@ -7,7 +7,9 @@ import pytest
 from panelwright import tables
 from panelwright.functions import joins, keyed
 from panelwright.functions.keyed import KeyedBatch
+from panelwright.operators import name_links
 from panelwright.plans import layers
+from panelwright.plans.datasets import Datasets
 from panelwright.streaming import bars as bar_streams
 from panelwright.streaming.inbox import replay
 from tests.compare import assert_rows, plan_text
@@ -74,3 +76,19 @@ def test_late_bars_all_over_a_history_write_only_themselves_and_their_successors
     bar_streams.repair_cleaned_bars(store, late(0.0, 0))
     assert_rows(store.read(tables.CLEAN_PRICES), original)
     assert [folder.rows for folder in store.version(tables.CLEAN_PRICES).folders] == [len(days) - 72, 72]
+
+
+def test_linking_entities_broadcasts_no_table_of_listings_or_names(spark, data_dir, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        # The search for components holds only the links, and may broadcast them while they are few.
+        if rows.columns != ["node", "root"]:
+            plans.append(plan_text(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    data = Datasets.at(spark, data_dir)
+    linked = name_links.linked_entities(data.listings, data.entities, name_links.graded_name_links(data.listings))
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_text(linked)])
