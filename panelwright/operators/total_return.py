@@ -15,6 +15,7 @@ from panelwright.conventions import EARLIER_ROWS, MONTH
 from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.numeric import correlation, is_positive
+from panelwright.functions.tasks import in_bounded_tasks
 from panelwright.operators.currency import UsdConverter
 from panelwright.settings import GateSettings, ScreenSettings
 
@@ -63,7 +64,7 @@ def with_total_returns(
     # Actions have a null is_priced, so they sort ahead of their day's bar.
     in_time = ["date", "is_priced"]
     before = f"OVER (PARTITION BY asset_id ORDER BY {', '.join(in_time)} {EARLIER_ROWS})"
-    timeline = timeline.selectExpr(
+    timeline = in_bounded_tasks(timeline, "asset_id").selectExpr(
         "*",
         *(
             f"last(IF(is_priced, {name}, NULL), true) {before} AS previous_{name}"

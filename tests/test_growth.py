@@ -1,18 +1,20 @@
 """What a job shuffles, writes, broadcasts or holds in one task stays in proportion as its tables grow."""
 
+import re
 from itertools import product
 
 import pytest
 
-from panelwright import tables
-from panelwright.functions import joins, keyed
+from panelwright import Store, tables
+from panelwright.functions import joins, keyed, tasks
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import name_links
 from panelwright.plans import layers
 from panelwright.plans.datasets import Datasets
+from panelwright.queries.catalogue import QUERIES
 from panelwright.streaming import bars as bar_streams
 from panelwright.streaming.inbox import replay
-from tests.compare import assert_rows, plan_text
+from tests.compare import assert_matches_definition, assert_rows, plan_text
 from tests.samples import arrow_table, asset, bar
 
 A = "US:A:equity"
@@ -47,6 +49,18 @@ def large_batches(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def large_prices(spark, data_dir, monkeypatch):
+    """Makes the sample's bars fill twenty tasks, for which the session's eight partitions are doubled twice."""
+    size = joins.source_bytes(Store.open(spark, data_dir).read(tables.PRICES))
+    monkeypatch.setattr(tasks, "TASK_SOURCE_BYTES", size // 20)
+
+
+def _fixed_shuffles(rows):
+    """The task counts of the shuffles by instrument that Spark may not merge into fewer."""
+    return re.findall(r"Exchange hashpartitioning\(asset_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(rows))
+
+
 def test_a_large_batch_finds_its_rows_without_shuffling_the_table(spark, large_batches, monkeypatch):
     table = _many_bars(spark)
     wanted = table.where("volume % 97 = 0")
@@ -92,3 +106,9 @@ def test_linking_entities_broadcasts_no_table_of_listings_or_names(spark, data_d
     data = Datasets.at(spark, data_dir)
     linked = name_links.linked_entities(data.listings, data.entities, name_links.graded_name_links(data.listings))
     assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_text(linked)])
+
+
+def test_total_returns_take_more_tasks_for_more_bars(spark, data_dir, large_prices):
+    daily = Datasets.at(spark, data_dir).bars_with_total_returns
+    assert _fixed_shuffles(daily) == ["32"] and plan_text(daily).count("Exchange") == 1
+    assert_matches_definition(QUERIES["total_return_index"](spark, data_dir), "total_return_index", data_dir)
