@@ -18,8 +18,7 @@ def stream_bulk_prices(spark: SparkSession, data_dir: str, batches: int = BATCHE
     store = Store.branch(spark, data_dir)
     inbox = replay(of_type(store.read(tables.PAYLOADS), "bulk_prices"), batches, "arrival")
     bars.stream_bulk_prices(store, inbox).awaitTermination()
-    streamed = store.read(tables.PRICES).join(store.read(tables.BULK_BAR_VERSIONS), list(tables.BAR_KEY), "left_semi")
-    return streamed.drop("downloaded_at")
+    return bars.streamed_bulk_bars(store).drop("downloaded_at")
 
 
 def stream_clean_prices(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -37,10 +37,15 @@ _BAR_KEY = list(tables.BAR_KEY)
 
 def stream_bulk_prices(store: Store, inbox: Inbox) -> StreamingQuery:
     """Add the bars of the exchanges' daily files to the price table as their payloads land."""
-    _partition_prices(store)
     return inbox.start(inbox.read(store.spark, tables.PAYLOADS), store, "bulk_prices", partial(add_bulk_bars, store))
 
 
+def streamed_bulk_bars(store: Store) -> DataFrame:
+    """The rows of the price table that the stream of daily files has added."""
+    streamed = KeyedBatch(store.read(tables.BULK_BAR_VERSIONS).select(*_BAR_KEY), _BAR_KEY)
+    return streamed.narrow(store.read(tables.PRICES, "month")).drop("month")
+
+
 def stream_clean_prices(store: Store, inbox: Inbox, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the cleaned layer current as staged bars arrive.
 
@@ -61,6 +66,7 @@ def add_bulk_bars(store: Store, payloads: DataFrame) -> None:
     """Apply one batch of payloads. Unless an earlier version displaces a streamed bar, this only appends."""
     batch = KeyedBatch(bulk_bars(store, bulk_files(store, payloads)), _BAR_KEY)
     if batch.counts["rows"]:
+        _partition_prices_for(store, batch.rows)
         winners = pinned(bulk_winners(store, batch))
         store.append(tables.BULK_BAR_VERSIONS, winners.where("is_new_version"))
         store.upsert(tables.PRICES, winners.where("differs"), keys=winners.where("differs AND is_stored"))
@@ -123,9 +129,3 @@ def _partition_prices_for(store: Store, bars: DataFrame) -> None:
     if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
         if 0 < bars.selectExpr(MONTH).distinct().count() <= NARROW_BATCH_MONTHS:
             store.compact(tables.PRICES)
-
-
-def _partition_prices(store: Store) -> None:
-    """Partition a price table that is still a seed's plain file by month, once, so that no batch reads it all."""
-    if any(folder.is_plain for folder in store.version(tables.PRICES).folders):
-        store.compact(tables.PRICES)

@@ -15,7 +15,7 @@ from panelwright.queries.catalogue import QUERIES
 from panelwright.streaming import bars as bar_streams
 from panelwright.streaming.inbox import replay
 from tests.compare import assert_matches_definition, assert_rows, plan_text
-from tests.samples import arrow_table, asset, bar
+from tests.samples import arrow_table, asset, bar, payload
 
 A = "US:A:equity"
 MONTHS = [f"{year}-{month:02d}" for year, month in product(range(2018, 2024), range(1, 13))]
@@ -112,3 +112,17 @@ def test_total_returns_take_more_tasks_for_more_bars(spark, data_dir, large_pric
     daily = Datasets.at(spark, data_dir).bars_with_total_returns
     assert _fixed_shuffles(daily) == ["32"] and plan_text(daily).count("Exchange") == 1
     assert_matches_definition(QUERIES["total_return_index"](spark, data_dir), "total_return_index", data_dir)
+
+
+def test_a_backlog_of_daily_files_writes_no_stored_bar_again(spark, make_store, large_batches):
+    def files(arrival, months):
+        entries = [{"code": "A", "date": f"{month}-{n}", "close": arrival} for month in months for n in (15, 16)]
+        return _frame(spark, tables.PAYLOADS, [payload(arrival, "bulk_prices", "day", entries)])
+
+    store = make_store(dim_asset=[asset(A)], raw_price_daily=[bar(A, f"{month}-15", 1.0) for month in MONTHS])
+    (seed,) = store.version(tables.PRICES).folders
+    bar_streams.stream_bulk_prices(store, replay(files(5, MONTHS[:20]), 1, "arrival")).awaitTermination()
+    bar_streams.add_bulk_bars(store, files(4, MONTHS[:15]))
+    kept, *written = store.version(tables.PRICES).folders
+    assert kept == seed and sum(folder.rows for folder in written) == 20
+    assert_rows(bar_streams.streamed_bulk_bars(store).groupBy("close").count(), [(4.0, 15), (5.0, 5)])

@@ -86,7 +86,7 @@ def test_a_bulk_batch_reads_and_rewrites_only_the_months_it_touches(spark, make_
 
     assert written_for(bulk_file(6, "2024-03-09"), bulk_file(7, "2024-04-01")) == 0
     assert written_for(bulk_file(8, "2024-05-09")) == 1
-    assert written_for(bulk_file(4, "2024-03-09")) == 4
+    assert written_for(bulk_file(4, "2024-03-09")) == 1
     assert rows_of(store.read(tables.PRICES), "close") == [(1.0,)] * 36 + [(4.0,), (8.0,)]
 
 
