@@ -9,6 +9,7 @@ from panelwright.conventions import BY_DATE
 from panelwright.functions.frames import aggregate
 from panelwright.functions.keyed import first_per_key
 from panelwright.functions.numeric import is_positive
+from panelwright.functions.tasks import in_bounded_tasks
 from panelwright.operators.universe import with_instrument
 from panelwright.settings import ScreenSettings
 
@@ -55,7 +56,7 @@ def with_daily_returns(bars: DataFrame, screens: ScreenSettings = ScreenSettings
 
 def clean_prices(prices: DataFrame, assets: DataFrame, screens: ScreenSettings = ScreenSettings()) -> DataFrame:
     """The valid bars of known instruments, with returns, flags and the instrument's exchange."""
-    bars = with_daily_returns(valid_bars(prices), screens)
+    bars = with_daily_returns(in_bounded_tasks(valid_bars(prices), "asset_id"), screens)
     return with_instrument(bars, assets, "exchange_code").selectExpr(*tables.CLEAN_PRICES.columns)
 
 

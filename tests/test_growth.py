@@ -9,7 +9,7 @@ from panelwright import Store, tables
 from panelwright.functions import joins, keyed, tasks
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators import name_links
-from panelwright.plans import layers
+from panelwright.plans import builds, layers
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.catalogue import QUERIES
 from panelwright.streaming import bars as bar_streams
@@ -126,3 +126,12 @@ def test_a_backlog_of_daily_files_writes_no_stored_bar_again(spark, make_store,
     kept, *written = store.version(tables.PRICES).folders
     assert kept == seed and sum(folder.rows for folder in written) == 20
     assert_rows(bar_streams.streamed_bulk_bars(store).groupBy("close").count(), [(4.0, 15), (5.0, 5)])
+
+
+def test_the_daily_layers_take_more_buckets_for_more_bars(spark, data_dir, large_prices):
+    store = Store.branch(spark, data_dir)
+    assert_matches_definition(builds.build_point_in_time_panel(store).rows, "point_in_time_panel", data_dir)
+    assert _fixed_shuffles(Datasets(store).clean_prices) == ["32"]
+    layers.clean_prices(store)
+    for table in (tables.DAILY_LAYER, tables.CLEAN_PRICES):
+        assert [folder.buckets for folder in store.version(table).folders] == [32]
