@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from panelwright.conventions import MONTH
 from panelwright.functions.frames import aggregate
 from panelwright.functions.numeric import middle
+from panelwright.functions.tasks import in_bounded_tasks
 from panelwright.operators.universe import with_instrument
 
 # A slot per day keeps the aggregate fixed-width and hashed. Collecting a list would make Spark sort all bars.
@@ -22,7 +23,8 @@ def by_instrument(bars: DataFrame) -> DataFrame:
     values = ("close", "adjusted_close", "volume")
     keyed = bars.where("asset_id IS NOT NULL AND date IS NOT NULL")
     packed = keyed.selectExpr("asset_id", "date", f"array({', '.join(values)}) AS bar").repartition("asset_id")
-    return packed.selectExpr("asset_id", "date", *(f"bar[{n}] AS {name}" for n, name in enumerate(values)))
+    unpacked = (f"bar[{n}] AS {name}" for n, name in enumerate(values))
+    return in_bounded_tasks(packed, "asset_id").selectExpr("asset_id", "date", *unpacked)
 
 
 def month_summaries(bars: DataFrame) -> DataFrame:

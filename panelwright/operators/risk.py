@@ -16,6 +16,7 @@ from panelwright.conventions import ALL_ROWS, MONTH, WORLD_REGION
 from panelwright.functions.frames import aggregate
 from panelwright.functions.joins import as_build_side, broadcast_if_small
 from panelwright.functions.rolling import with_trailing_moments
+from panelwright.functions.tasks import in_bounded_tasks
 from panelwright.functions.text import literal
 from panelwright.operators.cleaning import daily_growth
 from panelwright.operators.factors import fama_french, preferred_columns
@@ -149,7 +150,8 @@ def global_betas(
     markets = regions.selectExpr("asset_id", f"posexplode(array_distinct(array(region, {_WORLD}))) AS (n, region)")
     markets = markets.selectExpr("asset_id", "region", "n = 0 AS is_home", f"region = {_WORLD} AS is_world")
     series = ["asset_id", "is_home", "is_world"]
-    per_market = bars.select("asset_id", "date", "adjusted_close").join(as_build_side(markets), "asset_id")
+    closes = in_bounded_tasks(bars.select("asset_id", "date", "adjusted_close"), "asset_id")
+    per_market = closes.join(as_build_side(markets), "asset_id")
     returns = per_market.selectExpr(*series, "region", "date", f"{daily_growth(_by_date(series))} - 1 AS daily_return")
     renamed = {"beta_global": "beta_local", "beta_global_ts": "beta_local_ts", "rho_global": "rho_im"}
     side_by_side = aggregate(

@@ -14,6 +14,7 @@ from panelwright.conventions import NON_PANEL_EXCHANGES
 from panelwright.functions.frames import where_in
 from panelwright.functions.joins import as_build_side
 from panelwright.functions.keyed import KeyedBatch
+from panelwright.functions.tasks import in_bounded_tasks
 from panelwright.functions.text import literals
 from panelwright.operators import (
     calendars,
@@ -149,7 +150,8 @@ class Datasets:
     def daily_returns(self) -> DataFrame:
         """:attr:`bars` with their returns and flags."""
         return self._stored_or(
-            tables.CLEAN_PRICES, lambda: cleaning.with_daily_returns(self.bars, self.settings.screens)
+            tables.CLEAN_PRICES,
+            lambda: cleaning.with_daily_returns(in_bounded_tasks(self.bars, "asset_id"), self.settings.screens),
         )
 
     @_dataset

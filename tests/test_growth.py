@@ -135,3 +135,10 @@ def test_the_daily_layers_take_more_buckets_for_more_bars(spark, data_dir, large
     layers.clean_prices(store)
     for table in (tables.DAILY_LAYER, tables.CLEAN_PRICES):
         assert [folder.buckets for folder in store.version(table).folders] == [32]
+
+
+@pytest.mark.parametrize("name", ["global_betas", "monthly_betas", "monthly_panel"])
+def test_rolling_betas_take_more_tasks_for_more_bars(spark, data_dir, large_prices, name):
+    rows = QUERIES[name](spark, data_dir)
+    assert set(_fixed_shuffles(rows)) == {"32"} and "REPARTITION_BY_COL" not in plan_text(rows)
+    assert_matches_definition(rows, name, data_dir)
