@@ -7,10 +7,12 @@ exchange, and only the bars of the months that disagree are ever joined.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelwright import tables
 from panelwright.conventions import MONTH
 from panelwright.functions.frames import aggregate, exprs
+from panelwright.functions.joins import as_build_side
 from panelwright.functions.keyed import KeyedBatch
 from panelwright.operators.provenance import BAR_DIGESTS, MERGED_DIGESTS
 
@@ -48,10 +50,14 @@ def differing_months(old_tree: DataFrame, new_tree: DataFrame) -> KeyedBatch:
 
 def differing_bars(old: DataFrame, new: DataFrame, months: KeyedBatch) -> DataFrame:
     """The bars of ``months`` that were added, removed or changed between two builds, with the columns that changed."""
+    # The instrument is the only join key, so that its months go to a stored build's buckets and no other bar moves.
+    suspects = as_build_side(aggregate(months.rows, ["asset_id AS suspect"], "collect_list(month) AS months"))
+    is_suspect = F.expr("asset_id = suspect AND array_contains(months, month)")
 
     def side(bars: DataFrame, name: str) -> DataFrame:
         content = f"struct(exchange_code, {', '.join(_COMPARED)}) AS {name}"
-        return months.narrow(bars.selectExpr("*", MONTH)).selectExpr(*tables.BAR_KEY, content)
+        compared = months.in_range(bars.selectExpr("*", MONTH)).join(suspects, is_suspect, "left_semi")
+        return compared.selectExpr(*tables.BAR_KEY, content)
 
     def name_if_changed(name: str) -> str:
         is_near = f"abs(old.{name} - new.{name}) <= {RETURN_TOLERANCE}D" if name in _RETURNS else "false"

@@ -8,7 +8,7 @@ import pytest
 from panelwright import Store, tables
 from panelwright.functions import joins, keyed, tasks
 from panelwright.functions.keyed import KeyedBatch
-from panelwright.operators import name_links
+from panelwright.operators import hash_tree, name_links, provenance
 from panelwright.plans import builds, layers
 from panelwright.plans.datasets import Datasets
 from panelwright.queries.catalogue import QUERIES
@@ -142,3 +142,21 @@ def test_rolling_betas_take_more_tasks_for_more_bars(spark, data_dir, large_pric
     rows = QUERIES[name](spark, data_dir)
     assert set(_fixed_shuffles(rows)) == {"32"} and "REPARTITION_BY_COL" not in plan_text(rows)
     assert_matches_definition(rows, name, data_dir)
+
+
+def test_many_revisions_replace_their_bars_without_shuffling_the_others(spark, large_batches):
+    prices, is_revised = _many_bars(spark), "volume % 97 = 0"
+    staged = prices.where(is_revised).selectExpr("* EXCEPT (close)", "2D AS close", "volume AS arrival")
+    revised = provenance.revised_prices(prices, staged)
+    assert _rows_shuffled(revised) < 2_000
+    assert_rows(revised.select("volume", "close"), prices.selectExpr("volume", f"IF({is_revised}, 2D, 1D) AS close"))
+
+
+def test_comparing_builds_shuffles_only_the_bars_of_differing_months(spark, make_store, large_batches):
+    prices = _many_bars(spark)
+    changed = prices.selectExpr("* EXCEPT (close)", "IF(volume IN (0, 19999), 2D, 1D) AS close")
+    old, new = (make_store().replace(tables.CLEAN_PRICES, rows).rows for rows in (prices, changed))
+    months = hash_tree.differing_months(*(hash_tree.hash_tree(rows.fillna("US")) for rows in (old, new)))
+    differences = hash_tree.differing_bars(old, new, months)
+    assert _rows_shuffled(differences) < 200
+    assert_rows(differences.select("asset_id", "changed_columns"), [("US:0", "close"), ("US:99", "close")])
