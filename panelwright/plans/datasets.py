@@ -226,17 +226,21 @@ class Datasets:
             else:
                 bars = returns.by_instrument(self.among(f"exchange_code NOT IN ({literals(NON_PANEL_EXCHANGES)})").bars)
                 daily = cleaning.with_daily_returns(bars, self.settings.screens)
-            return panel.monthly_panel(
-                returns.monthly_returns(bars, as_build_side(self.assets)),
-                risk.monthly_betas(daily, self.regions, self.market_series, self.settings.betas),
-                self.conversion_rates,
-                self[tables.FACTORS],
-                self[tables.EXCHANGES],
-                self.settings.screens,
-            )
+            return self.panel_of(bars, daily)
 
         return self._stored_or(tables.PANEL, derive)
 
+    def panel_of(self, bars: DataFrame, daily: DataFrame) -> DataFrame:
+        """The panel's rows for whole histories of valid ``bars``, which ``daily`` gives with their returns."""
+        return panel.monthly_panel(
+            returns.monthly_returns(bars, as_build_side(self.assets)),
+            risk.monthly_betas(daily, self.regions, self.market_series, self.settings.betas),
+            self.conversion_rates,
+            self[tables.FACTORS],
+            self[tables.EXCHANGES],
+            self.settings.screens,
+        )
+
     @_dataset
     def histories(self) -> DataFrame:
         """The span and flag counts of each instrument's cleaned bars."""

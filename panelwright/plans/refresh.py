@@ -6,13 +6,22 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from panelwright import tables
+from panelwright.conventions import BY_DATE, BY_MONTH, MONTH, NON_PANEL_EXCHANGES
 from panelwright.functions.frames import aggregate, where_in
+from panelwright.functions.joins import as_build_side
+from panelwright.functions.keyed import KeyedBatch
 from panelwright.functions.text import is_among
+from panelwright.operators import cleaning
+from panelwright.operators.universe import outside, with_instrument
 from panelwright.plans import layers
-from panelwright.plans.freshness import stale_exchanges
+from panelwright.plans.datasets import Datasets
+from panelwright.plans.freshness import is_current, stale_exchanges
 from panelwright.plans.prices import bulk_update_prices
 from panelwright.plans.report import Report, save_sections
+from panelwright.session import pinned
 from panelwright.settings import Settings
 from panelwright.store import Store
 
@@ -24,7 +33,8 @@ def refresh_database(
 
     A table that the store lacks is first built whole. After that, only the exchanges for which a table is out of
     date are built again, and the others' rows are neither computed nor written. The store itself knows which those
-    are, so a run that was stopped anywhere is finished by running again.
+    are, so a run that was stopped anywhere is finished by running again. Where this run's bars are all that the cleaned
+    layer and the panel lack, only the instruments that gained them are computed.
 
     The rows are the whole panel, with the cleaned bars that each month gained and whether its exchange was refreshed.
     """
@@ -39,7 +49,12 @@ def refresh_database(
         if not store.has(table):
             build()
     earlier_panel = store.read(tables.PANEL)
+    was_current = all(is_current(store, table, settings, exchanges) for table in (tables.CLEAN_PRICES, tables.PANEL))
     update = bulk_update_prices(store, exchanges, day)
+    # A cleaned layer that a stream has fed holds bars which the price table lacks, so it is no base to build on.
+    if was_current and not store.has(tables.CLEANING_BAR_VERSIONS):
+        builders[tables.CLEAN_PRICES] = partial(_extend_cleaned, store, update.rows, settings)
+        builders[tables.PANEL] = partial(_extend_panel, store, update.rows, settings)
     refreshed = {}
     for table, build in builders.items():
         refreshed[table] = stale_exchanges(store, table, settings, exchanges)
@@ -60,3 +75,25 @@ def refresh_database(
     sections = [*save_sections(store, {"Touched exchanges": gains.fillna(0)}), *update.sections]
     counts = {**update.counts, "touched": "all" if touched is None else touched}
     return Report("refresh_database", rows, counts, sections)
+
+
+def _extend_cleaned(store: Store, added: DataFrame, settings: Settings, exchanges: Sequence[str] | None) -> None:
+    """Clean the valid added bars among their stored neighbours, and write them and the bar after each."""
+    data, bar = Datasets(store, settings, exchanges), (*tables.BAR_KEY, *tables.PRICE_FIELDS, "volume", MONTH)
+    stored = where_in(data[tables.CLEAN_PRICES], "exchange_code", exchanges).selectExpr(*bar, "false AS is_new")
+    new, key = cleaning.valid_bars(added).selectExpr(*bar, "true AS is_new"), ["asset_id", "month"]
+    # Each of these months has a valid bar, so a bar's neighbours lie in its own or the next one on either side.
+    months = aggregate(stored.union(new), key, "bool_or(is_new) AS gains")
+    is_near = f"bool_or(gains) OVER ({BY_MONTH} ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS is_near"
+    near = KeyedBatch(months.selectExpr(*key, is_near).where("is_near"), key)
+    bars = near.narrow(stored).unionByName(new).selectExpr("*", f"is_new OR lag(is_new) OVER ({BY_DATE}) AS changes")
+    changed = cleaning.with_daily_returns(bars, settings.screens).where("changes")
+    data.upsert(tables.CLEAN_PRICES, with_instrument(changed, data.assets, "exchange_code"))
+
+
+def _extend_panel(store: Store, added: DataFrame, settings: Settings, exchanges: Sequence[str] | None) -> None:
+    """Build the rows of the instruments that gained bars again. No instrument's rows depend on another's bars."""
+    data, grown = Datasets(store, settings, exchanges), as_build_side(added.select("asset_id").distinct())
+    bars = outside(data.clean_prices, NON_PANEL_EXCHANGES).join(grown, "asset_id", "left_semi")
+    others = where_in(data[tables.PANEL], "exchange_code", exchanges).join(grown, "asset_id", "left_anti")
+    data.replace(tables.PANEL, data.panel_of(bars, bars).unionByName(others))

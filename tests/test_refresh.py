@@ -61,3 +61,20 @@ def test_a_stopped_run_is_finished_by_the_next_and_other_exchanges_stay_as_writt
     again = refresh_database(store)
     assert again.counts == {"added": 0, "touched": []} and again.rows.where("is_refreshed").isEmpty()
     assert [store.version(table) for table in DEFINITIONS] == settled
+
+
+def test_an_update_replaces_only_the_cleaned_bars_that_it_changes(make_store):
+    quiet, listed = "US:B:equity", "US:N:equity"
+    late = [("A", "2024-01-10", 2.0), ("A", "2024-01-20", 0.0), ("N", "2024-01-10", 3.0)]
+    entries = [{"code": code, "date": on, "close": close, "adjusted_close": close} for code, on, close in late]
+    store = make_store(
+        dim_asset=[asset(A), asset(quiet), asset(listed)],
+        raw_price_daily=[bar(name, f"2024-01-{n:02d}", 1.0) for name in (A, quiet) for n in (2, 3, 15, 16, 25)],
+        landed_payload=[payload(1, "bulk_prices", "2024-01-25/page-0", entries)],
+    )
+    panel = refresh_database(store).rows
+    assert rows_of(panel, "asset_id", "trading_days", "n_added_bars") == [(A, 6, 1), (quiet, 5, 0), (listed, 1, 1)]
+    assert [folder.rows for folder in store.version(tables.CLEAN_PRICES).folders] == [9, 3]
+    moves = store.read(tables.CLEAN_PRICES).where("daily_return <> 0")
+    assert rows_of(moves, "asset_id", "day(date)", "daily_return") == [(A, 10, 1.0), (A, 15, -0.5)]
+    assert refresh_database(store).counts == {"added": 0, "touched": []}
