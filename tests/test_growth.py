@@ -139,7 +139,7 @@ def test_the_daily_layers_take_more_buckets_for_more_bars(spark, data_dir, large
 
 @pytest.mark.parametrize("name", ["global_betas", "monthly_betas", "monthly_panel"])
 def test_rolling_betas_take_more_tasks_for_more_bars(spark, data_dir, large_prices, name):
-    rows = QUERIES[name](spark, data_dir)
+    rows = Datasets.at(spark, data_dir).panel if name == "monthly_panel" else QUERIES[name](spark, data_dir)
     assert set(_fixed_shuffles(rows)) == {"32"} and "REPARTITION_BY_COL" not in plan_text(rows)
     assert_matches_definition(rows, name, data_dir)
 
